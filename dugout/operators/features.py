@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.core import quoted
-from dugout.operators.columns import with_expressions
+from dugout.operators.columns import summarise, with_expressions
+from dugout.operators.joins import lookup
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -25,6 +26,22 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.fillna(means) if means else df
 
 
+def impute_running_mean(df: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
+    """Fill the nulls of double columns with each column's mean up to the row's ``day``, never beyond it.
+
+    A column stays null until its first value. ``df`` is read twice.
+    """
+    values = df.selectExpr(quoted(day), f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
+    so_far = f"OVER (PARTITION BY position ORDER BY {quoted(day)})"
+    running = summarise(values, [day, "position"], total="sum(value)", known="count(value)").selectExpr(
+        quoted(day), f"struct(position, try_divide(sum(total) {so_far}, sum(known) {so_far}) AS mean) AS entry"
+    )
+    # One row per calendar day, of one number per column.
+    means = F.broadcast(summarise(running, [day], _means="sort_array(collect_list(entry)).mean"))
+    filled = {name: f"coalesce({quoted(name)}, _means[{position}])" for position, name in enumerate(columns)}
+    return with_expressions(lookup(df, means, {day: day}), filled).drop("_means")
+
+
 def override_current(df: DataFrame, column: str, run_date: date, pairs: Mapping[str, str]) -> DataFrame:
     """On the rows of ``run_date``, replace each column in ``pairs`` by its partner, even by a null."""
     is_today = F.col(column) == run_date

@@ -9,7 +9,7 @@ from dugout.functions.core import quoted
 from dugout.operators.columns import summarise, union_all, with_expressions
 from dugout.operators.joins import join_null_safe, lookup, splittable
 from dugout.operators.ranking import top_per_key
-from dugout.operators.rows import distinct_rows
+from dugout.operators.rows import distinct_rows, require
 from dugout.workspace import stage
 
 
@@ -40,6 +40,20 @@ def reconcile_by_name(frames: Sequence[DataFrame], name: str) -> DataFrame:
     return reduce(lambda joined, side: join_null_safe(splittable(joined), side, [name]), sides)
 
 
+def telling_pairs(left: DataFrame, right: DataFrame, clue: str = "clue") -> DataFrame:
+    """The different pairs of ids that share a ``clue`` which singles out one id on at least one side.
+
+    Both tables have an id column and a clue column. A clue that many hold on both sides, such as a common
+    name, says nothing about who is who and is left to finer clues. Pairs thus never outnumber the rows.
+    """
+    left_id, right_id = (next(name for name in df.columns if name != clue) for df in (left, right))
+    held = stage(union_all([left, right]))
+    is_telling = " OR ".join(f"min({quoted(key)}) = max({quoted(key)})" for key in (left_id, right_id))
+    telling = summarise(held, [clue], is_telling=f"({is_telling})").where("is_telling")
+    left, right = (require(held, key).select(key, clue) for key in (left_id, right_id))
+    return splittable(left.join(splittable(telling), clue, "left_semi")).join(right, clue).drop(clue).distinct()
+
+
 def mark_mutual_best(pairs: DataFrame, ids: Sequence[str], cost: str) -> DataFrame:
     """Add ``is_best``: whether a pair's SQL ``cost`` is strictly below that of every other pair of each id."""
     judged = pairs.selectExpr("*", "true AS is_best")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from dugout.operators.columns import summarise, union_all
 from dugout.operators.ranking import top_per_key
-from dugout.workspace import checkpoint, stage
+from dugout.workspace import checkpoint, ship_with_tasks, stage
+
+ship_with_tasks(__name__)
 
 # Coordinates are nudged by less than this when cutting, so that equal values cannot swell one cell.
 _NUDGE = 1e-9

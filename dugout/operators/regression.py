@@ -1,8 +1,8 @@
 """Linear models, which score as plain SQL expressions.
 
-Ridge regression fits many targets, or many periods, from one pass over the data.
-Executors sum the products of every pair of columns. Those sums hold all that least squares needs, their
-size depends only on the number of columns, and the sums of two sets of rows simply add up.
+Ridge regression fits many targets, or many periods, from one pass in which executors sum the products of
+every pair of columns. Those sums hold all that least squares needs, their size depends only on the number
+of columns, and the sums of two sets of rows simply add up.
 """
 
 from collections import defaultdict
@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +53,6 @@ def product_sums(df: DataFrame, columns: Sequence[str], group: str = "0") -> dic
     return dict(zip(parts, totals["total"].to_numpy().reshape(-1, size, size), strict=True))
 
 
-def _weighted_sum(features: Sequence[str], constant: float, slopes: Sequence[float]) -> str:
-    pairs = zip(features, slopes, strict=True)
-    terms = [f"{slope!r}D * coalesce({quoted(name)}, 0D)" for name, slope in pairs if slope]
-    return " + ".join([f"{constant!r}D", *terms])
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """For each target, ``base`` plus the weighted sum of the standardised features."""
@@ -78,7 +72,10 @@ class LinearModel:
 
     def prediction(self, target: str) -> str:
         """The prediction of one target as a SQL expression."""
-        return _weighted_sum(self.features, *self.coefficients(target))
+        constant, slopes = self.coefficients(target)
+        pairs = zip(self.features, slopes, strict=True)
+        terms = [f"{slope!r}D * coalesce({quoted(name)}, 0D)" for name, slope in pairs if slope]
+        return " + ".join([f"{constant!r}D", *terms])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``target`` and ``term``, with its ``weight`` per ``deviation`` from its ``mean``."""
@@ -147,14 +144,34 @@ def fit_ridge(
     return solve_ridge(sums[0], features, targets, penalties) if sums else None
 
 
+def standard_scores(df: DataFrame, columns: Sequence[str]) -> list[str] | None:
+    """For each column, SQL that scales it to mean 0 and population deviation 1; None without any rows.
+
+    Nulls and constant columns score 0.
+    """
+    moments = [f"struct(avg({quoted(name)}), stddev_pop({quoted(name)}))" for name in columns]
+    rows, *scales = df.selectExpr("count(*)", *moments).first()
+
+    def score(name: str, mean: float | None, deviation: float | None) -> str:
+        is_constant = mean is None or deviation**2 <= _ARITHMETIC_NOISE * mean**2
+        return "0D" if is_constant else f"coalesce(({quoted(name)} - {mean!r}D) / {deviation!r}D, 0D)"
+
+    return [score(name, *scale) for name, scale in zip(columns, scales, strict=True)] if rows else None
+
+
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: float) -> str | None:
-    """Fit the chance that the SQL condition ``label`` holds, as a SQL expression; None without any rows."""
-    if df.isEmpty():
+    """Fit the chance that the SQL condition ``label`` holds, as a SQL expression; None without any rows.
+
+    Reweighted least squares needs a handful of passes over the rows, where gradient methods need dozens.
+    """
+    scores = standard_scores(df, features)
+    if scores is None:
         return None
-    vector = array_to_vector(F.expr(f"array({', '.join(f'coalesce({quoted(name)}, 0D)' for name in features)})"))
-    examples = df.select(vector.alias("features"), F.expr(f"if({label}, 1D, 0D) AS label"))
-    model = LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-4).fit(examples)
-    if not np.isfinite(model.intercept):
-        # All labels are the same.
-        return "1D" if model.intercept > 0 else "0D"
-    return f"1 / (1 + exp(-({_weighted_sum(features, model.intercept, model.coefficients.toArray().tolist())})))"
+    vector = array_to_vector(F.expr(f"array({', '.join(scores)})"))
+    examples = df.select(vector.alias("features"), F.expr(f"if({label}, 1D, 0D) AS label")).persist()
+    try:
+        model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3).fit(examples)
+    finally:
+        examples.unpersist()
+    terms = [f"{weight!r}D * {score}" for weight, score in zip(model.coefficients.tolist(), scores, strict=True)]
+    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

@@ -1,10 +1,13 @@
 """Choosing, splitting and counting rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dugout.functions.core import quoted, text_literal
 from dugout.operators.columns import summarise, union_all
@@ -31,10 +34,17 @@ def split_by_date(df: DataFrame, column: str, run_date: date) -> tuple[DataFrame
     return df.where(~is_today), df.where(is_today)
 
 
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table. Going through Arrow spares the Python workers that a list would start."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table with its number of rows: ``stage``, ``total``."""
     spark = next(iter(stages.values())).sparkSession
-    zeros = spark.sql(f"SELECT explode(array({', '.join(map(text_literal, stages))})) AS stage, 0L AS rows")
+    zeros = local_table(spark, [(name, 0) for name in stages], "stage string, rows bigint")
     ones = [df.selectExpr(f"{text_literal(name)} AS stage", "1L AS rows") for name, df in stages.items()]
     return summarise(union_all([zeros, *ones]), ["stage"], total="sum(rows)")
 

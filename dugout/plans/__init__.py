@@ -3,3 +3,21 @@
 A module ``<topic>_sql`` states the results of the jobs in ``<topic>`` a second time, as DuckDB SQL. The
 tests compare the two.
 """
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
+
+
+def job(function: Job) -> Job:
+    """Mark a function as a job, which makes it a command of ``python -m dugout``."""
+    function.is_job = True
+    return function
+
+
+def is_job(value: object) -> bool:
+    """Whether a value was marked by ``job``."""
+    return getattr(value, "is_job", None) is True

@@ -13,6 +13,7 @@ from dugout.operators.columns import summarise
 from dugout.operators.joins import lookup, splittable
 from dugout.operators.ranking import first_per_key
 from dugout.operators.rows import distinct_rows, require
+from dugout.plans import job
 from dugout.plans.games import HAS_BATTED, hitter_rows, with_venue_and_hand
 from dugout.sources.landing import newest_page_first, read_pages
 from dugout.sources.records import parse_pages
@@ -40,6 +41,7 @@ def venue_forecasts(pages: DataFrame, team_link: DataFrame, columns: Sequence[st
     return forecasts.join(splittable(venues), "team")
 
 
+@job
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per venue, the forecasts that scoring rows use with the weather that training rows record."""
     team_link = read_table(spark, data_dir, "team_link")
@@ -63,6 +65,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def observed_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each park's factor per batting side from the season, beside the hand-kept figure.
 
@@ -92,6 +95,7 @@ def observed_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(observed.where("home_pa > 0"), listed, {"team_guru": "venue", "side": "bat_hand"})
 
 
+@job
 def weather_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise hitters' dk points by wind, warmth and handedness matchup, with subtotals marked ``all``."""
     games = with_venue_and_hand(hitter_rows(spark, data_dir, "dk_points")).withColumn("wind_sign", encode_wind())

@@ -26,6 +26,7 @@ from dugout.operators.joins import (
     splittable,
 )
 from dugout.operators.rows import distinct_rows
+from dugout.plans import job
 from dugout.plans.games import hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix_columns import BATTED_BALL_STATS, PARK_FACTORS, PITCHING_SPLIT_STATS, SEASON_STATS, WEATHER
 from dugout.settings import RUN_DATE
@@ -89,6 +90,7 @@ def attach_ballpark(games: DataFrame, tables: Tables, run_date: date, current_on
     return override_current(located, "game_date", run_date, {name: f"{name}_wt" for name in WEATHER})
 
 
+@job
 def link_batters_and_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hitter game the statistics provider's ids for the batter and the opposing starter (_pl)."""
     link = read_table(spark, data_dir, "player_link")
@@ -98,6 +100,7 @@ def link_batters_and_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def batter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each batter's season statistics (_b) beside another provider's batted-ball measurements (_sc)."""
     tables, who = StoredTables(spark, data_dir), ["fg_id", "name"]
@@ -108,6 +111,7 @@ def batter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.selectExpr(*who, "mlb_id", "* EXCEPT (fg_id, name, mlb_id)")
 
 
+@job
 def platoon_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each hitter game the batter's and the starter's rates for that very situation."""
     tables, games = StoredTables(spark, data_dir), with_situation(hitter_rows(spark, data_dir))
@@ -117,6 +121,7 @@ def platoon_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_columns(matchups, ["guru_id", "game_id", "mlb_id", "oppt_pitch_hand", "bat_hand", *rates])
 
 
+@job
 def park_and_weather_context(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Give each hitter game its park's factors for the batting side, and its weather or today's forecast."""
     games = with_venue_and_hand(validly_dated(hitter_rows(spark, data_dir)))
@@ -126,6 +131,7 @@ def park_and_weather_context(spark: SparkSession, data_dir: str, run_date: date
     return project_columns(located, [*game, *factors, *WEATHER, "wind"], factors)
 
 
+@job
 def impute_pitcher_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the pitchers' situational rates as numbers and fill their ``gaps`` with each column's mean."""
     splits = read_table(spark, data_dir, "fg_pitcher_splits")

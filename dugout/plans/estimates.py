@@ -7,6 +7,7 @@ from dugout.functions.baseball import primary_position
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise
 from dugout.operators.rows import require
+from dugout.plans import job
 from dugout.plans.games import hitter_rows
 from dugout.sources.tables import read_table
 
@@ -21,6 +22,7 @@ _PERCENTILE_STEPS = 200
 _SKETCH_BITS = 14
 
 
+@job
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the floor, middle and ceiling of dk points by position and salary band."""
     games = require(read_table(spark, data_dir, "player_games"), "dk_points", "dk_pos").where("dk_salary > 0")
@@ -35,6 +37,7 @@ def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.selectExpr("pos", "salary_band", "games", *quantiles)
 
 
+@job
 def approx_distinct_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different hitters and batter-pitcher matchups there are by club, month and overall.
 
@@ -59,6 +62,7 @@ def approx_distinct_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.fillna("").select("level", "team", "month", "row_count", "hitters", "matchups")
 
 
+@job
 def approx_batted_ball_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batter a percentile rank, good to within a point, for each batted-ball measurement."""
     board = require(read_table(spark, data_dir, "statcast_batters"), "mlb_id")

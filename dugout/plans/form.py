@@ -7,6 +7,7 @@ from dugout.operators.columns import summarise, union_all
 from dugout.operators.joins import lookup, splittable
 from dugout.operators.rows import require
 from dugout.operators.timeline import latest_as_of, totals_before
+from dugout.plans import job
 from dugout.plans.games import HAS_BATTED, dated_logs, hitter_rows
 from dugout.sources.landing import RECORD_AGE, read_pages
 from dugout.sources.records import parse_pages
@@ -15,6 +16,7 @@ from dugout.sources.registry import sources_named
 _EXPORT_STATS = ("pa", "obp", "woba", "wraa", "wrc_plus", "bb_perc", "k_perc")
 
 
+@job
 def point_in_time_batter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batter's season-to-date totals and rates on the morning of each game day."""
     counts = {name: name for name in ("pa", "h", "hr", "bb", "so", "ab", "hbp", "sf")}
@@ -26,6 +28,7 @@ def point_in_time_batter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def asof_season_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each batter's game day the record of the season export that was current on that day."""
     exports = parse_pages(read_pages(spark, data_dir), sources_named("fg_batters"), ["fg_id", *_EXPORT_STATS])
@@ -41,6 +44,7 @@ def asof_season_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rolling_batter_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each hitter's dk points over the 7 and the 30 days before every game day."""
     days = summarise(
@@ -81,6 +85,7 @@ def rolling_batter_form(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def batter_vs_pitcher_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batter's earlier record against the day's opposing starter and against the opposing club."""
     matchup = ["mlb_id", "oppt_pitch_mlb_id", "oppt"]
@@ -97,6 +102,7 @@ def batter_vs_pitcher_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
+@job
 def team_offense_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each club's batting against left- and right-handed starters, and its batters used, so far."""
     games = validly_dated(hitter_rows(spark, data_dir, "team"))

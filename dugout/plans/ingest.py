@@ -15,6 +15,7 @@ from dugout.functions.numbers import clean_numeric
 from dugout.operators.casting import parse_columns
 from dugout.operators.columns import project_columns, summarise, union_tagged, with_expressions
 from dugout.operators.rows import spread, stage_counts
+from dugout.plans import job
 from dugout.sources.formats.forecast import ALWAYS_ROOFED, ForecastPage
 from dugout.sources.landing import read_pages
 from dugout.sources.records import (
@@ -105,6 +106,7 @@ def ingest_all(
     return tables, summary.select("table_name", "pages", "row_count", "bad_records", "broken_pages", "newest_run_date")
 
 
+@job
 def ingest_all_sources(
     spark: SparkSession,
     data_dir: str,
@@ -130,6 +132,7 @@ def _per_export(sql_by_table: Mapping[str, str]) -> str:
     return f"CASE table_name {' '.join(f'WHEN {name!r} THEN {sql}' for name, sql in sql_by_table.items())} END"
 
 
+@job
 def ingest_stat_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records of all pages of the fourteen statistics exports, and list them in one shape.
 
@@ -152,12 +155,14 @@ def ingest_stat_exports(spark: SparkSession, data_dir: str, output_dir: str | No
     return listing.select(*LINEAGE, "table_name", *_EXPORT_IDS, numbers.alias("stats"))
 
 
+@job
 def ingest_game_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the records of all pages of the colon-separated player-game feed."""
     sources = sources_named("player_games")
     return _ingest_every_page(spark, data_dir, output_dir, sources, "game_feed")["player_games"]
 
 
+@job
 def ingest_salary_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the salary lists of both fantasy sites, a table each, and return them together."""
     sources = sources_named("draftkings", "fanduels")
@@ -165,18 +170,21 @@ def ingest_salary_pages(spark: SparkSession, data_dir: str, output_dir: str | No
     return project_columns(union_tagged(sites, "table_name"), [*LINEAGE, "table_name", *layouts.SALARIES])
 
 
+@job
 def ingest_batted_ball_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the batted-ball leaderboard, which its pages hold in a script variable."""
     sources = sources_named("statcast_batters")
     return _ingest_every_page(spark, data_dir, output_dir, sources, "batted_ball_board")["statcast_batters"]
 
 
+@job
 def ingest_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the betting lines and projected runs of all schedule pages."""
     stored = _ingest_every_page(spark, data_dir, output_dir, sources_named("vegas_lines"), "odds")
     return stored["vegas_lines"].drop("run_date")
 
 
+@job
 def ingest_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, always_roofed: Sequence[str] = ALWAYS_ROOFED
 ) -> DataFrame:
@@ -185,6 +193,7 @@ def ingest_forecast(
     return _ingest_every_page(spark, data_dir, output_dir, sources, "forecast")["weather_today"].drop("run_date")
 
 
+@job
 def ingest_rejects_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -201,6 +210,7 @@ def ingest_rejects_report(
     return report.drop("text")
 
 
+@job
 def stack_split_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the current situational exports of batters, pitchers and teams into one tagged table.
 

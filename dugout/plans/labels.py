@@ -9,6 +9,7 @@ from dugout.functions.baseball import BOX_SCORE, box_score_points
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import project_columns, summarise, union_tagged
 from dugout.operators.rows import distinct_rows, require
+from dugout.plans import job
 from dugout.plans.games import hitter_rows, id_pairs
 from dugout.settings import RUN_DATE
 from dugout.sources.tables import StoredTables, read_table
@@ -30,12 +31,14 @@ def _hitter_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.join(summarise(linked, day, log_rows="count(*)", **sums), day)
 
 
+@job
 def label_hitter_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Label each hitter's day, other than the run date, with its box score and fantasy points."""
     days = _hitter_days(spark, data_dir).where(F.col("game_date") != run_date)
     return project_columns(days, ["mlb_id", "game_date", "feed_rows", "log_rows", *BOX_SCORE, "dk_points", "fd_points"])
 
 
+@job
 def reconcile_fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which the feed's dk points are not those that the game logs' counts earn."""
     days = _hitter_days(spark, data_dir).select(
@@ -44,6 +47,7 @@ def reconcile_fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.where(F.expr("abs(feed_points - log_points)") > _POINTS_TOLERANCE)
 
 
+@job
 def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batters' season totals that their game logs, or either pair of splits, don't add up to."""
     tables = StoredTables(spark, data_dir)

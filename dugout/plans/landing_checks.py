@@ -11,6 +11,7 @@ from dugout.operators.joins import splittable
 from dugout.operators.ranking import first_per_key
 from dugout.operators.rows import require, spread
 from dugout.operators.timeline import with_previous
+from dugout.plans import job
 from dugout.settings import LANDING_DATE
 from dugout.sources.formats import QuotedCsv
 from dugout.sources.landing import PAGE_AGE, landing_minute, read_pages
@@ -21,6 +22,7 @@ from dugout.workspace import checkpoint
 _WATCHED_FIELDS = ("dk_points", "fd_points", "dk_salary", "fd_salary")
 
 
+@job
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find export pages whose columns were renamed or moved, which binding by position lets through.
 
@@ -50,6 +52,7 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def source_freshness(spark: SparkSession, data_dir: str, run_date: date = LANDING_DATE) -> DataFrame:
     """Show for every division and table whether its newest sound page is fresh, stale or missing.
 
@@ -78,6 +81,7 @@ def source_freshness(spark: SparkSession, data_dir: str, run_date: date = LANDIN
     )
 
 
+@job
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the points and salaries that the feed filled, cleared or corrected from one page to the next."""
     key = ["guru_id", "game_id"]

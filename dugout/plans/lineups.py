@@ -12,6 +12,7 @@ from dugout.operators.distribution import median_of_ranks, value_ranks
 from dugout.operators.ranking import first_per_key
 from dugout.operators.rosters import RosterRules, best_rosters
 from dugout.operators.rows import require
+from dugout.plans import job
 from dugout.plans.games import hitter_rows, priced_by_site
 from dugout.sources.tables import read_table
 
@@ -25,6 +26,7 @@ _PLACES = range(1, 10)
 _STACK_SIZE = 4
 
 
+@job
 def best_lineup_under_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's best possible dk lineup in hindsight, the yardstick for any projection."""
     games = validly_dated(read_table(spark, data_dir, "player_games"))
@@ -49,6 +51,7 @@ def _batting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(holders, ["game_id", "team"], **places)
 
 
+@job
 def lineup_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each club what every run of four successive hitters scores together, wrapping from 9 to 1."""
 
@@ -68,6 +71,7 @@ def lineup_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def batting_order_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how teammates' dk points move together, for each of the 36 pairs of places in the order."""
     pairs = [f"{a}, {b}, place_{a}, place_{b}" for a, b in combinations(_PLACES, 2)]

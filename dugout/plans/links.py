@@ -13,6 +13,7 @@ from dugout.operators.joins import lookup, splittable
 from dugout.operators.linking import find_unlinked, mark_mutual_best, reconcile_by_name
 from dugout.operators.ranking import sort_report
 from dugout.operators.rows import require
+from dugout.plans import job
 from dugout.plans.games import id_pairs
 from dugout.sources.commits import CommitFolder
 from dugout.sources.tables import StoredTables, Tables, read_table
@@ -53,6 +54,7 @@ def audit_links(tables: Tables) -> DataFrame:
     return sort_report(findings, [*_FINDING, *tie_breakers]).select("line_no", *_FINDING)
 
 
+@job
 def audit_player_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, in name order, the players whom the crosswalk fails to link and the ids known for them."""
     return audit_links(StoredTables(spark, data_dir))
@@ -68,6 +70,7 @@ def _unambiguous_findings(tables: Tables) -> DataFrame:
     return repairs
 
 
+@job
 def repair_player_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the audit's unambiguous findings to the crosswalk, and return all of it with each row's ``action``.
 
@@ -90,6 +93,7 @@ def repair_player_links(spark: SparkSession, data_dir: str, output_dir: str | No
     return versions.replace(union_all([existing, added]))
 
 
+@job
 def suggest_links_by_name(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Propose links between unlinked ids whose names differ by at most ``max_distance`` letters.
 
@@ -106,6 +110,7 @@ def suggest_links_by_name(spark: SparkSession, data_dir: str, max_distance: int
     return mark_mutual_best(pairs, ["mlb_id", "fg_id"], "distance")
 
 
+@job
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that the crosswalk ties together. A ``tangled`` cluster merges different players."""
     link = read_table(spark, data_dir, "player_link")
@@ -139,6 +144,7 @@ def _orphans(table: DataFrame, team_link: DataFrame, link_column: str, issue: st
     return unknown.selectExpr(f"'{issue}' AS issue", "team AS name", "0L AS game_rows")
 
 
+@job
 def audit_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the venues whose links cost the matrix park factors or forecasts, and names that nothing links to."""
     tables = StoredTables(spark, data_dir)

@@ -17,6 +17,7 @@ from dugout.operators.columns import project_columns, union_tagged
 from dugout.operators.features import blank_targets, impute_mean
 from dugout.operators.joins import join_labels, join_profile
 from dugout.operators.rows import filter_role, split_by_date, spread
+from dugout.plans import job
 from dugout.plans.context import attach_ballpark, attach_players, batter_situations, pitcher_situations, with_situation
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
@@ -106,6 +107,7 @@ def read_matrix(
     return read(f"{name}_train"), read(f"{name}_valid")
 
 
+@job
 def build_batter_matrix(
     spark: SparkSession,
     data_dir: str,

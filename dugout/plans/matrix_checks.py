@@ -9,7 +9,8 @@ from dugout.functions.text import normalize_code
 from dugout.operators.casting import date_of, with_date
 from dugout.operators.columns import summarise, union_all, union_tagged
 from dugout.operators.joins import lookup, splittable
-from dugout.operators.rows import distinct_rows, require
+from dugout.operators.rows import distinct_rows, local_table, require
+from dugout.plans import job
 from dugout.plans.games import dated_logs, hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix import LABEL_KEYS, game_outcomes, merge_features
 from dugout.plans.matrix_columns import FEATURES
@@ -31,6 +32,7 @@ _MATCH_KEYS = {
 }
 
 
+@job
 def matrix_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Count the rows at each stage of the matrix job, without building the wide rows."""
     tables = StoredTables(spark, data_dir)
@@ -50,6 +52,7 @@ def matrix_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN
     return union_all(counts.unpivot([], None, "stage", "total") for counts in (feed, matrix))
 
 
+@job
 def dropped_hitter_rows(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """List every hitter row that gives no row in the matrix, with the first ``reason`` that applies."""
     tables = StoredTables(spark, data_dir)
@@ -57,7 +60,8 @@ def dropped_hitter_rows(spark: SparkSession, data_dir: str, run_date: date = RUN
     parks = lookup(tables["team_link"], factors, {"team": "team_park"})
     # Both lookups have one row per key. The alphabet bounds the sides, and the calendar the days.
     venues = summarise(parks, ["team_guru"], has_park="count(listed) > 0", sides="collect_set(side)")
-    logs = id_pairs(tables["player_link"]).join(distinct_rows(dated_logs(spark, data_dir), *LABEL_KEYS), "fg_id", "left")
+    logged = distinct_rows(dated_logs(spark, data_dir), *LABEL_KEYS)
+    logs = id_pairs(tables["player_link"]).join(logged, "fg_id", "left")
     players = summarise(logs, ["mlb_id"], logged_days="collect_set(game_date)")
 
     games = with_date(with_venue_and_hand(hitter_rows(spark, data_dir)).selectExpr("*", "game_date AS raw_date"))
@@ -92,6 +96,7 @@ def _repeated_keys(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return summarise(variants, keys, row_count="sum(copies)", variants="count(*)").where("row_count > 1")
 
 
+@job
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that the matrix's inputs hold more than once, each of which multiplies its rows.
 
@@ -101,6 +106,7 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged({name: _repeated_keys(tables[name], key) for name, key in _MATCH_KEYS.items()}, "table_name")
 
 
+@job
 def feature_fill_rates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show for each feature how much of it is missing, overall and today, and the mean that fills it."""
     values = merge_features(StoredTables(spark, data_dir), run_date).selectExpr(
@@ -114,5 +120,5 @@ def feature_fill_rates(spark: SparkSession, data_dir: str, run_date: date = RUN_
     }
     ranges = {"fill_value": "avg(value)", "lowest": "min(value)", "highest": "max(value)"}
     rates = summarise(values, ["position"], **counts, **ranges)
-    names = spark.sql(f"SELECT posexplode(split('{' '.join(FEATURES)}', ' ')) AS (position, feature)")
+    names = local_table(spark, list(enumerate(FEATURES)), "position int, feature string")
     return names.join(rates, "position", "left").drop("position").fillna(0, list(counts))

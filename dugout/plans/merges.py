@@ -6,7 +6,6 @@ record that they came from in ``source_`` columns, which is how a late page is k
 newer one in a later run.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from dugout.operators.casting import parse_columns, with_date
 from dugout.operators.columns import project_columns, with_expressions
 from dugout.operators.merging import replace_groups
 from dugout.operators.rows import spread
+from dugout.plans import job
 from dugout.sources.commits import CommitFolder
 from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages
 from dugout.sources.records import read_records, refuse_without_key, rejects, typed_rows
@@ -25,16 +25,20 @@ from dugout.sources.registry import SOURCES, sources_named
 from dugout.sources.storage import write_current
 from dugout.sources.tables import read_table
 
+# For each table: the key that is replaced as a unit, and the age by which the newest records are chosen.
+# A feed key takes one record. Logs have no game number, so a day takes all its records on one page.
+MERGE_RULES = {
+    "player_games": (("guru_id", "game_id"), RECORD_AGE),
+    "fg_batters_daily": (("fg_id", "game_date"), PAGE_AGE),
+}
 
-def merge_pages(
-    pages: DataFrame, seed: DataFrame, name: str, keys: Sequence[str], age: Sequence[str], output_dir: str
-) -> DataFrame:
+
+def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
     """Merge the pages of table ``name`` into its last version, or into ``seed``, and return the new one.
 
-    All records of a key with the greatest ``age`` replace its stored rows. Broken pages, bad records and
-    records without a key go to ``<output_dir>/rejects/merge_<name>``.
+    Broken pages, bad records and records without a key go to ``<output_dir>/rejects/merge_<name>``.
     """
-    spark, source = pages.sparkSession, SOURCES[name]
+    spark, source, (keys, age) = pages.sparkSession, SOURCES[name], MERGE_RULES[name]
     version = {column: f"source_{column}" for column in age}
     records = refuse_without_key(read_records(pages, sources_named(name)), source, keys)
     typed = project_columns(typed_rows(records, source), [*source.layout, *age], version)
@@ -50,33 +54,26 @@ def merge_pages(
     return versions.replace(replace_groups(stored.drop("action"), incoming, keys, list(version.values())))
 
 
+def _merge_stored(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
+    root = output_dir or workspace.fresh_folder(spark, "history")
+    return merge_pages(read_pages(spark, data_dir), read_table(spark, data_dir, name), name, root)
+
+
+@job
 def upsert_game_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's late results and corrections into the player-game history, and return all of it.
 
     The newest record of a player and game replaces that game's stored rows whole, nulls included.
     """
-    merged = merge_pages(
-        read_pages(spark, data_dir),
-        read_table(spark, data_dir, "player_games"),
-        "player_games",
-        ["guru_id", "game_id"],
-        RECORD_AGE,
-        output_dir or workspace.fresh_folder(spark, "game_feed"),
-    )
+    merged = _merge_stored(spark, data_dir, "player_games", output_dir)
     return project_columns(merged, [*GAME_FEED, "action", "source_page_id"])
 
 
+@job
 def merge_game_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the batters' game logs up to date, and return the label columns of all of them.
 
-    Logs have no game number, so a player's whole day is replaced by its records on the newest page.
+    A player's whole day is replaced by its records on the newest page that has any.
     """
-    merged = merge_pages(
-        read_pages(spark, data_dir),
-        read_table(spark, data_dir, "fg_batters_daily"),
-        "fg_batters_daily",
-        ["fg_id", "game_date"],
-        PAGE_AGE,
-        output_dir or workspace.fresh_folder(spark, "game_logs"),
-    )
+    merged = _merge_stored(spark, data_dir, "fg_batters_daily", output_dir)
     return project_columns(merged, ["fg_id", "game_date", "name", "team", "pa", *BOX_SCORE, "source_page_id"])

@@ -9,6 +9,7 @@ from dugout.operators.joins import lookup
 from dugout.operators.ranking import first_per_key
 from dugout.operators.rows import require
 from dugout.operators.timeline import with_previous
+from dugout.plans import job
 from dugout.sources.landing import PAGE_AGE, landing_minute, newest_page_first, read_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
@@ -22,9 +23,9 @@ def odds_lines(pages: DataFrame) -> DataFrame:
     return parse_pages(pages, sources_named("vegas_lines"), [*MATCHUP, "projected_runs", "moneyline"])
 
 
-def quotes(pages: DataFrame) -> DataFrame:
+def first_quotes(lines: DataFrame) -> DataFrame:
     """One line with projected runs per page and matchup. Of a doubleheader's two, the first counts."""
-    return first_per_key(require(odds_lines(pages), "oppo", "projected_runs"), [*MATCHUP, "page_id"], ["record_no"])
+    return first_per_key(require(lines, "oppo", "projected_runs"), [*MATCHUP, "page_id"], ["record_no"])
 
 
 def closing_lines(lines: DataFrame) -> DataFrame:
@@ -33,11 +34,13 @@ def closing_lines(lines: DataFrame) -> DataFrame:
     return first_per_key(lower_cased, MATCHUP, newest_page_first()).select(*MATCHUP, "projected_runs", "moneyline")
 
 
+@job
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each team's projected runs and moneyline from the day's first download to its last."""
     age = f"struct({', '.join(PAGE_AGE)})"
+    quotes = first_quotes(odds_lines(read_pages(spark, data_dir)))
     return summarise(
-        with_previous(quotes(read_pages(spark, data_dir)), MATCHUP, PAGE_AGE, landing_minute(), ["projected_runs"]),
+        with_previous(quotes, MATCHUP, PAGE_AGE, landing_minute(), ["projected_runs"]),
         MATCHUP,
         quotes="count(*)",
         moves="count_if(projected_runs != previous.projected_runs)",
@@ -50,6 +53,7 @@ def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare closing odds with wins and runs, in bands of ten points of implied chance."""
     lines = require(odds_lines(read_pages(spark, data_dir)), "oppo", "projected_runs")

@@ -12,6 +12,7 @@ from dugout.operators.columns import project_columns, summarise, union_all, with
 from dugout.operators.features import blank_targets, impute_mean
 from dugout.operators.joins import join_derived_key, join_split, lookup, splittable
 from dugout.operators.rows import distinct_rows, filter_role, split_by_date
+from dugout.plans import job
 from dugout.plans.games import id_pairs
 from dugout.plans.matrix import store_matrix
 from dugout.settings import RUN_DATE
@@ -85,6 +86,7 @@ def pitcher_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[Data
     return train, blank_targets(today, PITCHER_TARGETS)
 
 
+@job
 def build_pitcher_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from dugout import workspace
 from dugout.operators.columns import project_columns, union_tagged
 from dugout.operators.features import column_means, impute_mean
 from dugout.operators.regression import LinearModel, fit_logistic, fit_ridge
+from dugout.plans import job
 from dugout.plans.matrix import label_features
 from dugout.plans.matrix_columns import COUNT_TARGETS, FEATURES, IDS, POINT_TARGETS
 from dugout.settings import HOLDOUT_START, RUN_DATE
@@ -56,6 +57,7 @@ def _publish(predictions: DataFrame, root: str, name: str, run_date: date) -> Da
     return scored
 
 
+@job
 def predict_fantasy_points(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +74,7 @@ def predict_fantasy_points(
     return _publish(predictions, root, "points_predictions", run_date)
 
 
+@job
 def predict_stat_lines(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +91,7 @@ def predict_stat_lines(
     return _publish(predictions, root, "stat_line_predictions", run_date)
 
 
+@job
 def predict_home_run(
     spark: SparkSession,
     data_dir: str,
@@ -106,6 +110,7 @@ def predict_home_run(
     return _publish(scored, root, "home_run_predictions", run_date)
 
 
+@job
 def points_model_weights(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, penalty: float = 0.1
 ) -> DataFrame:

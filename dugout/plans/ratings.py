@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dugout.functions.baseball import derive_venue
 from dugout.operators.columns import summarise, union_tagged
 from dugout.operators.rows import distinct_rows, require
+from dugout.plans import job
 from dugout.plans.games import hitter_rows
 from dugout.sources.tables import read_table
 from dugout.workspace import stage
@@ -18,6 +19,7 @@ from dugout.workspace import stage
 _ROLES = {"batter": "mlb_id", "pitcher": "oppt_pitch_mlb_id", "venue": "venue"}
 
 
+@job
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, passes: int = 10, prior_games: int = 10) -> DataFrame:
     """Separate hitters' dk points into the effects of the batter, the opposing starter and the venue.
 
@@ -52,6 +54,7 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, passes: int =
     return union_tagged(effects, "role").selectExpr("role", "entity", "games", f"{mean!r}D + effect AS rating")
 
 
+@job
 def team_strength_ratings(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Rate clubs by their wins, allowing for whom they played: a Bradley-Terry model.
 

@@ -9,6 +9,7 @@ from dugout.operators.columns import summarise
 from dugout.operators.distribution import value_ranks
 from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.operators.rows import require
+from dugout.plans import job
 from dugout.plans.games import hitter_rows, priced_by_site
 from dugout.sources.tables import read_table
 from dugout.workspace import stage
@@ -18,6 +19,7 @@ def _dated_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return validly_dated(require(read_table(spark, data_dir, "player_games"), "guru_id"))
 
 
+@job
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn daily salaries into periods of unchanged price per player and site.
 
@@ -41,6 +43,7 @@ def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def salary_value_leaders(spark: SparkSession, data_dir: str, leaders: int = 10) -> DataFrame:
     """Rank the players who gave the most points per 1,000 of salary, per day, site and position."""
     priced = priced_by_site(_dated_players(spark, data_dir), "game_date", "guru_id", sites=("dk", "fd"))
@@ -54,6 +57,7 @@ def salary_value_leaders(spark: SparkSession, data_dir: str, leaders: int = 10)
     return ranked.select(*board, "place", "guru_id", "salary", "points", "value")
 
 
+@job
 def cross_site_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hitters whose price ranks on the two sites lie a quarter of the day's field apart, or more."""
     priced = validly_dated(hitter_rows(spark, data_dir, "guru_id").where("dk_salary > 0 AND fd_salary > 0"))
@@ -77,6 +81,7 @@ def cross_site_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def salary_points_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line of points on salary per site and position: the baseline against which value is judged."""
     priced = require(priced_by_site(read_table(spark, data_dir, "player_games")), "points", "pos")

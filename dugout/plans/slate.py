@@ -7,6 +7,7 @@ from dugout.operators.columns import summarise
 from dugout.operators.joins import lookup, splittable
 from dugout.operators.ranking import first_per_key
 from dugout.operators.rows import require
+from dugout.plans import job
 from dugout.plans.ballparks import venue_forecasts
 from dugout.plans.odds import closing_lines, odds_lines
 from dugout.sources.landing import RECORD_AGE, newest_page_first, read_pages
@@ -18,6 +19,7 @@ _PLAYER = ("name", "p_h", "team", "oppt", "h_a")
 _WEATHER = ("temp", "precip_perc", "w_dir")
 
 
+@job
 def slate_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each player's salaries on both sites next to the game's latest odds and forecast, for every day."""
     pages = read_pages(spark, data_dir)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from dugout.operators.casting import select_numbers
 from dugout.operators.columns import summarise
 from dugout.operators.neighbours import nearest_neighbours
+from dugout.operators.regression import standard_scores
 from dugout.operators.rows import require
+from dugout.plans import job
 from dugout.sources.tables import read_table
 from dugout.workspace import checkpoint
 
@@ -20,16 +22,11 @@ def style_profiles(fg_batters: DataFrame) -> DataFrame:
     regulars = select_numbers(fg_batters.where(f"pa >= {MIN_PLATE_APPEARANCES}"), ["fg_id"], STYLE_STATS)
     complete = require(regulars, "fg_id", *STYLE_STATS)
     batters = checkpoint(summarise(complete, ["fg_id"], **{name: f"avg({name})" for name in STYLE_STATS}))
-    scales = batters.selectExpr(*[f"struct(avg({name}), stddev_pop({name}))" for name in STYLE_STATS]).first()
-
-    def standardised(name: str, mean: float | None, deviation: float | None) -> str:
-        is_constant = mean is None or deviation <= 1e-12 * abs(mean)
-        return "0D" if is_constant else f"({name} - {mean!r}D) / {deviation!r}D"
-
-    scores = [standardised(name, *scale) for name, scale in zip(STYLE_STATS, scales, strict=True)]
+    scores = standard_scores(batters, STYLE_STATS) or STYLE_STATS
     return batters.selectExpr("fg_id AS id", f"array({', '.join(scores)}) AS vector")
 
 
+@job
 def similar_batters(spark: SparkSession, data_dir: str, comparables: int = 5) -> DataFrame:
     """Find each batter's closest comparable hitters by style. The search is exact."""
     profiles = style_profiles(read_table(spark, data_dir, "fg_batters"))
@@ -46,6 +43,7 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     return assigned.join(F.broadcast(centres), "archetype").selectExpr("id", "vector", "archetype", distance)
 
 
+@job
 def batter_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 5, seed: int = 1) -> DataFrame:
     """Group hitters into styles by k-means, with each one's ``distance`` from the middle of the style."""
     profiles = style_profiles(read_table(spark, data_dir, "fg_batters"))

@@ -24,8 +24,8 @@ DOME_WEATHER = {**ROOF_WEATHER, "w_condition": "Dome", "temp": 80.0, "humidity":
 
 # The page's markers and phrases, and the label of the hourly row behind each column.
 _BLOCK_START = 'target="_blank" class="weather">'
-_ROOF_PHRASE = "may neutralize some weather"
-_DOME_PHRASE = "weather details are not relevant"
+ROOF_PHRASE = "may neutralize some weather"
+DOME_PHRASE = "weather details are not relevant"
 _OPENING = r"\A(?>[^\x96]*? at )\s*+([^\x96]++)\x96\s*(\d\d?:\d\d\s+\w+)\s*-"
 _WIND_SUMMARY = r"Wind: <br>([^<]*) mph<br>"
 _WIND_IMAGE = rf"/weather/wind/[^/\"<>]*+/({'|'.join(COMPASS_BEARINGS)})\.gif"
@@ -38,10 +38,29 @@ _HOURLY_LABELS = {
     "precip_perc": "Precip%:",
 }
 
-_FIELDS = ("team", "clock", "has_roof", "is_dome", "w_speed", "bearing", "slot", *_HOURLY_LABELS)
+BLOCK_FIELDS = ("team", "clock", "has_roof", "is_dome", "w_speed", "bearing", "slot", *_HOURLY_LABELS)
 _NUMBERS = ("temp", "humidity", "feels_like", "precip_perc", "w_speed")
 
 
+def after_opening(block: Column) -> Column:
+    """A block without the words that name the clubs and the start time."""
+    return F.regexp_replace(block, _OPENING, "")
+
+
+def outdoor_weather(blocks: DataFrame) -> DataFrame:
+    """Type the fields of good blocks, as if no park had a roof."""
+    return parse_columns(name_fields(blocks, BLOCK_FIELDS), dict.fromkeys(_NUMBERS, "double")).withColumns(
+        {
+            "game_time": eastern_clock("clock"),
+            "adi": F.expr("CAST(NULL AS double)"),
+            "w_condition": trim("w_condition"),
+            "w_dir": compass_to_field("bearing"),
+            "has_roof": F.expr("boolean(has_roof)"),
+            "is_dome": F.expr("boolean(is_dome)"),
+        }
+    )
+
+
 def apply_venue_overrides(
     forecasts: DataFrame, is_dome: Column, has_roof: Column, always_roofed: Sequence[str] = ALWAYS_ROOFED
 ) -> DataFrame:
@@ -73,32 +92,23 @@ class ForecastPage(PageFormat):
         return F.split(text, literal_pattern(_BLOCK_START))
 
     def fields(self, record: Column) -> Column:
-        clock, after_opening = first_match(record, _OPENING, 2), F.regexp_replace(record, _OPENING, "")
+        clock, notes = first_match(record, _OPENING, 2), after_opening(record)
         summary = F.array(
             trim(first_match(record, _OPENING, 1)),
             clock,
-            flag_nearby_phrase(after_opening, _ROOF_PHRASE).cast("string"),
-            flag_nearby_phrase(after_opening, _DOME_PHRASE).cast("string"),
+            flag_nearby_phrase(notes, ROOF_PHRASE).cast("string"),
+            flag_nearby_phrase(notes, DOME_PHRASE).cast("string"),
             first_match(record, _WIND_SUMMARY),
             first_match(record, _WIND_IMAGE),
         )
         return F.concat(summary, _at_game_time(record, clock))
 
     def record_fault(self, fields: Column, width: Column) -> Column:
-        is_outdoors = fields[_FIELDS.index("is_dome")] == "false"
-        return F.when(fields[_FIELDS.index("team")].isNull(), "no home club and start time").when(
+        is_outdoors = fields[BLOCK_FIELDS.index("is_dome")] == "false"
+        return F.when(fields[BLOCK_FIELDS.index("team")].isNull(), "no home club and start time").when(
             is_outdoors & F.exists(fields, F.isnull), "no wind summary, bearing or complete hourly rows"
         )
 
     def rows(self, records: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
-        outdoors = parse_columns(name_fields(records, _FIELDS), dict.fromkeys(_NUMBERS, "double")).withColumns(
-            {
-                "game_time": eastern_clock("clock"),
-                "adi": F.expr("CAST(NULL AS double)"),
-                "w_condition": trim("w_condition"),
-                "w_dir": compass_to_field("bearing"),
-            }
-        )
-        is_dome, has_roof = F.expr("boolean(is_dome)"), F.expr("boolean(has_roof)")
-        sheltered = apply_venue_overrides(outdoors, is_dome, has_roof, self.always_roofed)
-        return stamp_run_date(sheltered, F.col("run_date"))
+        outdoors = stamp_run_date(outdoor_weather(records), F.col("run_date"))
+        return apply_venue_overrides(outdoors, F.col("is_dome"), F.col("has_roof"), self.always_roofed)

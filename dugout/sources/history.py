@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout import workspace
 from dugout.functions.core import text_literal
 from dugout.layouts import ddl
+from dugout.operators.columns import summarise, union_tagged
 from dugout.operators.rows import spread
 from dugout.sources.commits import CommitFolder
 from dugout.sources.records import (
@@ -78,6 +79,11 @@ class PageHistory:
             for name, source in self.sources.items()
         }
 
+    def records_per_page(self) -> DataFrame:
+        """The number of stored ``records`` of each page that has any, counted from the tables themselves."""
+        stored = union_tagged({name: df.select(*LINEAGE) for name, df in self.tables().items()}, "table_name")
+        return summarise(stored, ["page_id", "table_name", "run_date"], records="count(*)")
+
     def load(self, pages: DataFrame, number: int, on_stored: Callable[[str], None] | None = None) -> list[str]:
         """Store pages as commit ``number`` and return the names of their tables.
 

@@ -5,13 +5,14 @@ executor loses none of them.
 """
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -74,6 +75,11 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones don't leave the cluster idle.
 
