@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dugout.functions.core import ColumnOrName, as_column, let
 
 _NUMBER_TEXT = r"\A[^0-9.+-]*+([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?)[^0-9.]*+\z"
+_ZERO = r"\A[-+0.]+([eE]|\z)"
 
 
 def _number_token(text: ColumnOrName) -> Column:
@@ -46,8 +47,8 @@ def whole_number(text: ColumnOrName) -> Column:
     def read(token: Column) -> Column:
         # Forms such as 12.0 and 1e3 go through a decimal, as a double would blur long ids.
         rough, exact = _token_value(token), token.try_cast("decimal(38,19)")
-        is_whole = (rough == F.rint(rough)) & (exact == F.floor(exact))
-        decorated = F.when(rough == 0, 0).when(is_whole, exact.try_cast("bigint"))
+        is_whole = F.abs(rough).between(1, 2.0**63) & (exact == F.floor(exact))
+        decorated = F.when(token.rlike(_ZERO), 0).when(is_whole, exact.try_cast("bigint"))
         return F.when(token != "", F.coalesce(token.try_cast("bigint"), decorated))
 
     return let(_number_token(text), read)

@@ -1,7 +1,7 @@
 """Giving columns their types, whether they arrive as providers' text or already typed."""
 
-from collections import defaultdict
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,33 +22,34 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     )
 
 
-def parse_columns(
-    df: DataFrame, layout: Layout, date_style: DateStyle = "iso", keep_sign: bool = True
-) -> DataFrame:
-    """Read text columns as the types in ``layout``. Unreadable and missing values become null.
-
-    All columns of one type go through one ``transform``. That keeps the plan and its generated code the
-    same size for any width, and runs faster than one regular expression operator per column.
-    """
+@cache
+def _array_reader(texts: str, kind: str, date_style: DateStyle, keep_sign: bool) -> Column:
+    """Reads an array column of texts as one type. Cached, because building it takes many calls into the JVM."""
     readers = {
         "string": null_if_missing,
         "double": lambda text: clean_numeric(text, keep_sign),
         "bigint": whole_number,
         "date": lambda text: normalize_date(text, date_style),
     }
+    return F.transform(texts, readers.get(kind, lambda text: null_if_missing(text).try_cast(kind)))
 
-    def read_all(kind: str, names: list[str]) -> Column:
-        reader = readers.get(kind, lambda text: null_if_missing(text).try_cast(kind))
-        return F.transform(F.expr(f"array({', '.join(map(quoted, names))})"), reader)
-
-    names_by_type = defaultdict(list)
-    for name, kind in layout.items():
-        names_by_type[kind].append(name)
-    arrays, unpacked = {}, {}
-    for number, (kind, names) in enumerate(names_by_type.items()):
-        arrays[f"_parsed_{number}"] = read_all(kind, names)
-        unpacked |= {name: f"_parsed_{number}[{index}]" for index, name in enumerate(names)}
-    return with_expressions(evaluate_once(df, **arrays), unpacked).drop(*arrays) if arrays else df
+
+def parse_columns(df: DataFrame, layout: Layout, date_style: DateStyle = "iso", keep_sign: bool = True) -> DataFrame:
+    """Read text columns as the types in ``layout``. Unreadable and missing values become null.
+
+    All columns of one type go through one ``transform``. That keeps the plan and its generated code the
+    same size for any width, and runs faster than one regular expression operator per column.
+    """
+    if not layout:
+        return df
+    texts, parsed, unpacked = {}, {}, {}
+    for number, kind in enumerate(sorted(set(layout.values()))):
+        names = [name for name in layout if layout[name] == kind]
+        texts[f"_texts_{number}"] = f"array({', '.join(map(quoted, names))}) AS _texts_{number}"
+        parsed[f"_parsed_{number}"] = _array_reader(f"_texts_{number}", kind, date_style, keep_sign)
+        unpacked |= {name: f"get(_parsed_{number}, {index}) AS {quoted(name)}" for index, name in enumerate(names)}
+    with_arrays = evaluate_once(df.selectExpr("*", *texts.values()), **parsed)
+    return with_arrays.selectExpr(*[unpacked.get(name, quoted(name)) for name in df.columns])
 
 
 def select_numbers(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from dugout.functions.core import quoted
 from dugout.operators.columns import summarise, with_expressions
 from dugout.operators.joins import lookup
+from dugout.operators.vectors import filled
+from dugout.workspace import checkpoint
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -26,20 +28,33 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.fillna(means) if means else df
 
 
-def impute_running_mean(df: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
-    """Fill the nulls of double columns with each column's mean up to the row's ``day``, never beyond it.
+def impute_running_mean(df: DataFrame, vector: str, day: str) -> DataFrame:
+    """Fill the nulls in a vector column with each element's mean up to the row's ``day``, never beyond it.
 
-    A column stays null until its first value. ``df`` is read twice.
+    An element stays null until its first value. The means are computed right away, so ``df`` is read twice.
     """
-    values = df.selectExpr(quoted(day), f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
+    values = df.selectExpr(quoted(day), f"posexplode({quoted(vector)}) AS (position, value)")
     so_far = f"OVER (PARTITION BY position ORDER BY {quoted(day)})"
     running = summarise(values, [day, "position"], total="sum(value)", known="count(value)").selectExpr(
         quoted(day), f"struct(position, try_divide(sum(total) {so_far}, sum(known) {so_far}) AS mean) AS entry"
     )
-    # One row per calendar day, of one number per column.
-    means = F.broadcast(summarise(running, [day], _means="sort_array(collect_list(entry)).mean"))
-    filled = {name: f"coalesce({quoted(name)}, _means[{position}])" for position, name in enumerate(columns)}
-    return with_expressions(lookup(df, means, {day: day}), filled).drop("_means")
+    # There is one vector of means per calendar day.
+    means = F.broadcast(checkpoint(summarise(running, [day], _means="sort_array(collect_list(entry)).mean")))
+    return with_expressions(lookup(df, means, {day: day}), {vector: filled(quoted(vector), "_means")}).drop("_means")
+
+
+def standardise(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Scale columns to mean 0 and population deviation 1. Nulls and constant columns become 0.
+
+    The scales are computed right away, so ``df`` is read twice.
+    """
+    scales = df.selectExpr(*[f"struct(avg({quoted(name)}), stddev_pop({quoted(name)}))" for name in columns]).first()
+
+    def score(name: str, mean: float | None, deviation: float | None) -> str:
+        is_constant = mean is None or deviation <= 1e-12 * abs(mean)
+        return "0D" if is_constant else f"coalesce(({quoted(name)} - {mean!r}D) / {deviation!r}D, 0D)"
+
+    return with_expressions(df, {name: score(name, *scale) for name, scale in zip(columns, scales, strict=True)})
 
 
 def override_current(df: DataFrame, column: str, run_date: date, pairs: Mapping[str, str]) -> DataFrame:

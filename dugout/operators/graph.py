@@ -1,8 +1,6 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Iterating over a table of edges."""
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
-passes grows with the logarithm of the longest chain, and no step lists a node's neighbours.
-"""
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +8,21 @@ from dugout.operators.columns import summarise
 from dugout.operators.joins import splittable
 from dugout.workspace import stage
 
+# Within one plan the edges are shuffled only once, but planning slows down as the plan grows.
+_STEPS_PER_PLAN = 10
+
+
+def send_along(edges: DataFrame, values: DataFrame, node: str) -> DataFrame:
+    """Attach each node's values to its edges, without sorting the edges and with hot nodes split."""
+    return edges.join(splittable(values).hint("shuffle_hash"), node)
+
+
+def run_steps(state: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps that each mention the state once, storing it now and then to cut its lineage."""
+    for done, step in enumerate(steps):
+        state = step(stage(state) if done and done % _STEPS_PER_PLAN == 0 else state)
+    return state
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the least node that it touches, or to itself."""
@@ -31,7 +44,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each ``node`` with the least node of its component, as ``root``.
 
-    Roots themselves are left out.
+    Roots themselves are left out. The method alternates the large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014). Its passes grow with the logarithm of the
+    longest chain, and none lists a node's neighbours.
     """
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     stars = stage(ordered.distinct())

@@ -1,58 +1,80 @@
-"""Linear models, which score as plain SQL expressions.
+"""Linear models on rows whose inputs are a vector column ``features``.
 
 Ridge regression fits many targets, or many periods, from one pass in which executors sum the products of
-every pair of columns. Those sums hold all that least squares needs, their size depends only on the number
-of columns, and the sums of two sets of rows simply add up.
+every pair of values. Those sums hold all that least squares needs, their size depends only on the number
+of features, and the sums of two sets of rows simply add up. Logistic regression takes a few such passes.
+A null feature counts as 0.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.functions.core import quoted
 from dugout.operators.columns import summarise
+from dugout.operators.vectors import vector_of
+from dugout.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 INTERCEPT = "intercept"
-PENALTIES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0)
 
-# A variance this small beside the squared mean is arithmetic error: the column is constant.
+_PENALTIES = (0.001, 0.01, 0.1, 0.3, 1.0, 3.0, 10.0, 100.0)
+_DEFAULT_PENALTY = 1.0
+_FOLDS = 3
+
+# A variance this small beside the squared mean is arithmetic error: the feature is constant.
 _ARITHMETIC_NOISE = 1e-12
 
+# Newton's method stops once a step moves the log-odds by less than this; the next would be far smaller.
+_SETTLED = 0.03
+_LONGEST_STEP = 2.0
+_MOST_STEPS = 25
 
-def product_sums(df: DataFrame, columns: Sequence[str], group: str = "0") -> dict[int, np.ndarray]:
-    """For each group in order, the matrix of summed products of ``[1, *columns]``. Nulls count as 0.
 
-    ``group`` is a SQL expression for an int with few values, such as the number of a week.
-    """
-    size = len(columns) + 1
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().fill_null(0.0).to_numpy().reshape(len(vectors), -1)
+
+
+def _examples(df: DataFrame, targets: Sequence[str], group: str = "0") -> DataFrame:
+    return df.selectExpr(f"int({group}) AS part", f"concat(array(1D), features, {vector_of(targets)}) AS example")
+
+
+def _sum_by_part(examples: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
+    """For each part in order, the sum of the square matrices that ``term`` makes of batches of its rows."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros((size, size)))
+        sums = defaultdict(float)
         for batch in batches:
-            groups, *values = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            design = np.nan_to_num(np.column_stack([np.ones(len(batch)), *values]), copy=False)
-            for number in np.unique(groups):
-                rows = design[groups == number]
-                sums[number] += rows.T @ rows
-        for number, total in sums.items():
+            parts, rows = batch["part"].to_numpy(), _as_matrix(batch["example"])
+            for part in np.unique(parts):
+                sums[part] += term(rows[parts == part])
+        for part, total in sums.items():
             cells = np.arange(total.size, dtype=np.int32)
-            yield pa.record_batch({"part": np.full_like(cells, number), "cell": cells, "total": total.ravel()})
+            yield pa.record_batch({"part": np.full_like(cells, part), "cell": cells, "total": total.ravel()})
 
-    numbers = df.selectExpr(f"int({group}) AS _group", *[f"double({quoted(name)})" for name in columns])
-    partial = numbers.mapInArrow(partial_sums, "part int, cell int, total double")
+    partial = examples.mapInArrow(partial_sums, "part int, cell int, total double")
     totals = summarise(partial, ["part", "cell"], total="sum(total)").toArrow()
     totals = totals.sort_by([("part", "ascending"), ("cell", "ascending")])
-    parts = totals["part"].to_numpy()[:: size * size].tolist()
+    parts = totals["part"].unique().to_pylist()
+    if not parts:
+        return {}
+    size = round((len(totals) / len(parts)) ** 0.5)
     return dict(zip(parts, totals["total"].to_numpy().reshape(-1, size, size), strict=True))
 
 
+def product_sums(df: DataFrame, targets: Sequence[str], group: str = "0") -> dict[int, np.ndarray]:
+    """For each group in order, the matrix of summed products of ``[1, *features, *targets]``.
+
+    ``group`` is a SQL expression for an int with few values, such as the number of a week.
+    """
+    return _sum_by_part(_examples(df, targets, group), lambda rows: rows.T @ rows)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """For each target, ``base`` plus the weighted sum of the standardised features."""
@@ -60,118 +82,140 @@ class LinearModel:
     features: Sequence[str]
     targets: Sequence[str]
     means: np.ndarray
-    deviations: np.ndarray
+    # One over each feature's standard deviation, or 0 if it is constant.
+    scales: np.ndarray
     base: np.ndarray
     weights: np.ndarray
 
-    def coefficients(self, target: str) -> tuple[float, list[float]]:
-        """The constant and the slopes that apply to the features as they are."""
-        index = self.targets.index(target)
-        slopes = self.weights[:, index] / self.deviations
-        return float(self.base[index] - slopes @ self.means), slopes.tolist()
+    def coefficients(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's constant, and its column of slopes for the features as they are."""
+        slopes = self.weights * self.scales[:, None]
+        return self.base - self.means @ slopes, slopes
+
+    def predictions(self) -> Column:
+        """An array with each target's prediction from the ``features`` column."""
+        constants, slopes = self.coefficients()
+
+        def predict(features: pa.Array) -> pa.Array:
+            # Unlike a matrix product, this sums every row in the same order, so equal rows score equally.
+            rows = _as_matrix(features)
+            scores = np.column_stack([(rows * column).sum(axis=1) for column in slopes.T]) + constants
+            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(constants)), scores.ravel())
 
-    def prediction(self, target: str) -> str:
-        """The prediction of one target as a SQL expression."""
-        constant, slopes = self.coefficients(target)
-        pairs = zip(self.features, slopes, strict=True)
-        terms = [f"{slope!r}D * coalesce({quoted(name)}, 0D)" for name, slope in pairs if slope]
-        return " + ".join([f"{constant!r}D", *terms])
+        return F.arrow_udf(predict, "array<double>")("features")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per ``target`` and ``term``, with its ``weight`` per ``deviation`` from its ``mean``."""
+        """One row per ``target`` and ``term``, with its ``weight`` and how it is standardised."""
         terms, repeats = [INTERCEPT, *self.features], len(self.targets)
         table = {
+            "row_no": np.arange(len(terms) * repeats),
             "target": np.repeat(self.targets, len(terms)),
             "term": terms * repeats,
             "weight": np.vstack([self.base, self.weights]).T.ravel(),
             "mean": np.tile([0.0, *self.means], repeats),
-            "deviation": np.tile([1.0, *self.deviations], repeats),
+            "scale": np.tile([1.0, *self.scales], repeats),
         }
         return spark.createDataFrame(pa.table(table))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
         """The model that ``to_table`` describes."""
-        rows = {(row.target, row.term): row for row in table.collect()}
-        targets = sorted({target for target, _ in rows})
-        features = sorted({term for _, term in rows} - {INTERCEPT})
-        return cls(
-            features,
-            targets,
-            means=np.array([rows[targets[0], name].mean for name in features]),
-            deviations=np.array([rows[targets[0], name].deviation for name in features]),
-            base=np.array([rows[target, INTERCEPT].weight for target in targets]),
-            weights=np.array([[rows[target, name].weight for target in targets] for name in features]),
+        rows = table.toArrow().sort_by("row_no")
+        targets = rows["target"].unique().to_pylist()
+        terms, weights, means, scales = (
+            rows[name].to_numpy().reshape(len(targets), -1).T for name in ("term", "weight", "mean", "scale")
         )
+        return cls(terms[1:, 0].tolist(), targets, means[1:, 0], scales[1:, 0], weights[0], weights[1:])
 
 
 def solve_ridge(
-    sums: np.ndarray, features: Sequence[str], targets: Sequence[str], penalties: Sequence[float] = PENALTIES
+    sums: np.ndarray, features: Sequence[str], targets: Sequence[str], penalty: float | np.ndarray
 ) -> LinearModel:
-    """Fit from the ``product_sums`` of ``[*features, *targets]``.
+    """Fit from ``product_sums``, naming the vector's elements ``features``.
 
-    Each target's weights minimise the mean squared error plus a penalty times their squared length, on
-    standardised features. Among several ``penalties``, generalised cross-validation picks one per target.
-    Constant features get weight 0.
+    Each target's weights minimise the mean squared error plus its ``penalty`` times their squared length,
+    on standardised features. Constant features get weight 0.
     """
     rows, width = sums[0, 0], len(features)
     means = sums[0, 1:] / rows
     covariance = sums[1:, 1:] / rows - np.outer(means, means)
-    variance = np.diag(covariance)
-    varies = variance[:width] > _ARITHMETIC_NOISE * means[:width] ** 2
-    deviations = np.sqrt(np.where(varies, variance[:width], 1.0))
-    scale = varies / deviations
+    variance = np.diag(covariance)[:width]
+    varies = variance > _ARITHMETIC_NOISE * means[:width] ** 2
+    scales = varies / np.sqrt(np.where(varies, variance, 1.0))
 
-    spectrum, axes = np.linalg.eigh(covariance[:width, :width] * np.outer(scale, scale))
-    spectrum = np.maximum(spectrum, 0)[:, None]
-    signal = axes.T @ (covariance[:width, width:] * scale[:, None])
+    spectrum, axes = np.linalg.eigh(covariance[:width, :width] * np.outer(scales, scales))
+    signal = axes.T @ (covariance[:width, width:] * scales[:, None])
+    weights = np.where(varies[:, None], axes @ (signal / (spectrum[:, None] + penalty)), 0.0)
+    return LinearModel(list(features), list(targets), means[:width], scales, means[width:], weights)
 
-    def expected_error(penalty: float) -> np.ndarray:
-        explained = (signal**2 * (spectrum + 2 * penalty) / (spectrum + penalty) ** 2).sum(axis=0)
-        freedom = 1 + (spectrum / (spectrum + penalty)).sum()
-        return (variance[width:] - explained) / max(1 - freedom / rows, 1e-9) ** 2
 
-    chosen = np.array(penalties)[np.argmin([expected_error(penalty) for penalty in penalties], axis=0)]
-    weights = np.where(varies[:, None], axes @ (signal / (spectrum + chosen)), 0.0)
-    return LinearModel(list(features), list(targets), means[:width], deviations, means[width:], weights)
+def cross_validated_ridge(folds: Sequence[np.ndarray], features: Sequence[str], targets: Sequence[str]) -> LinearModel:
+    """``solve_ridge`` on all folds' sums, with the penalty per target that best predicts a fold left out."""
+    total = sum(folds)
+    if len(folds) < 2:
+        return solve_ridge(total, features, targets, _DEFAULT_PENALTY)
 
+    def squared_errors(fold: np.ndarray, penalty: float) -> np.ndarray:
+        model = solve_ridge(total - fold, features, targets, penalty)
+        residual = np.vstack([*model.coefficients(), -np.eye(len(targets))])
+        return (residual * (fold @ residual)).sum(axis=0)
 
-def fit_ridge(
-    df: DataFrame, features: Sequence[str], targets: Sequence[str], penalties: Sequence[float] = PENALTIES
-) -> LinearModel | None:
-    """``solve_ridge`` on all rows of ``df``; None if it has none."""
-    sums = product_sums(df, [*features, *targets])
-    return solve_ridge(sums[0], features, targets, penalties) if sums else None
+    errors = [sum(squared_errors(fold, penalty) for fold in folds) for penalty in _PENALTIES]
+    return solve_ridge(total, features, targets, np.array(_PENALTIES)[np.argmin(errors, axis=0)])
 
 
-def standard_scores(df: DataFrame, columns: Sequence[str]) -> list[str] | None:
-    """For each column, SQL that scales it to mean 0 and population deviation 1; None without any rows.
+def fit_ridge(df: DataFrame, features: Sequence[str], targets: Sequence[str], day: str) -> LinearModel | None:
+    """A ``cross_validated_ridge`` on all rows of ``df``; None if it has none.
 
-    Nulls and constant columns score 0.
+    Folds are made of whole weeks of ``day``, so that a game and its copies never vouch for each other.
     """
-    moments = [f"struct(avg({quoted(name)}), stddev_pop({quoted(name)}))" for name in columns]
-    rows, *scales = df.selectExpr("count(*)", *moments).first()
+    folds = product_sums(df, targets, group=f"pmod(weekofyear({day}), {_FOLDS})")
+    return cross_validated_ridge(list(folds.values()), features, targets) if folds else None
 
-    def score(name: str, mean: float | None, deviation: float | None) -> str:
-        is_constant = mean is None or deviation**2 <= _ARITHMETIC_NOISE * mean**2
-        return "0D" if is_constant else f"coalesce(({quoted(name)} - {mean!r}D) / {deviation!r}D, 0D)"
 
-    return [score(name, *scale) for name, scale in zip(columns, scales, strict=True)] if rows else None
+def _newton_step(examples: DataFrame, rows: float, model: LinearModel, penalty: float) -> np.ndarray:
+    """The change to ``[base, *weights]`` that Newton's method makes on the penalised log-loss."""
+    coefficients = np.vstack(model.coefficients()).ravel()
 
+    def curvature_and_slope(batch: np.ndarray) -> np.ndarray:
+        inputs, labels = batch[:, :-1], batch[:, -1]
+        chances = 0.5 + 0.5 * np.tanh(inputs @ coefficients / 2)
+        return batch.T @ np.column_stack([inputs * (chances * (1 - chances))[:, None], labels - chances])
 
-def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: float) -> str | None:
-    """Fit the chance that the SQL condition ``label`` holds, as a SQL expression; None without any rows.
+    averages = _sum_by_part(examples, curvature_and_slope)[0][:-1] / rows
+    standardise = np.diag([1.0, *model.scales])
+    standardise[1:, 0] = -model.means * model.scales
+    curvature = standardise @ averages[:, :-1] @ standardise.T + np.diag([0.0] + [penalty] * len(model.features))
+    return np.linalg.solve(curvature, standardise @ averages[:, -1] - penalty * np.append(0.0, model.weights))
 
-    Reweighted least squares needs a handful of passes over the rows, where gradient methods need dozens.
+
+def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel | None:
+    """A model of the log-odds that the SQL condition ``label`` holds; None without any rows.
+
+    Newton's method needs a handful of passes over the rows, where gradient methods need dozens.
     """
-    scores = standard_scores(df, features)
-    if scores is None:
-        return None
-    vector = array_to_vector(F.expr(f"array({', '.join(scores)})"))
-    examples = df.select(vector.alias("features"), F.expr(f"if({label}, 1D, 0D) AS label")).persist()
+    examples = _examples(df, [f"if({label}, 1, 0)"]).persist()
     try:
-        model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3).fit(examples)
+        sums = _sum_by_part(examples, lambda rows: rows.T @ rows)
+        if not sums:
+            return None
+        rows, share = sums[0][0, 0], sums[0][0, -1] / sums[0][0, 0]
+        start = solve_ridge(sums[0], features, ["log_odds"], _DEFAULT_PENALTY)
+        if share in (0, 1):
+            return replace(start, base=np.array([np.inf if share else -np.inf]))
+        model = replace(start, base=np.log([share / (1 - share)]), weights=start.weights / (share * (1 - share)) ** 0.5)
+        for _ in range(_MOST_STEPS):
+            step = _newton_step(examples, rows, model, penalty)
+            length = np.linalg.norm(step)
+            step /= max(1.0, length / _LONGEST_STEP)
+            model = replace(model, base=model.base + step[0], weights=model.weights + step[1:, None])
+            if length < _SETTLED:
+                break
+        return model
     finally:
         examples.unpersist()
-    terms = [f"{weight!r}D * {score}" for weight, score in zip(model.coefficients.tolist(), scores, strict=True)]
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+
+
+def chance(model: LinearModel) -> Column:
+    """The chance that a model from ``fit_logistic`` gives each row."""
+    return 1 / (1 + F.exp(-model.predictions()[0]))

@@ -1,7 +1,5 @@
 """A walk-forward test of a points model: each week is predicted by a model that has seen only the past."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from dugout.functions.weather import encode_wind
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise
 from dugout.operators.joins import lookup, splittable
-from dugout.operators.regression import product_sums, solve_ridge
+from dugout.operators.regression import cross_validated_ridge, product_sums
 from dugout.operators.rows import local_table, require
 from dugout.operators.timeline import totals_before
+from dugout.operators.vectors import vector_of
 from dugout.plans import job
 from dugout.plans.games import hitter_rows
 from dugout.sources.storage import write_current
@@ -47,17 +46,18 @@ def _with_inputs(hitters: DataFrame) -> DataFrame:
     for key in _RECORDS:
         record = totals_before(require(games, key), [key], "game_date", games="1", points="dk_points")
         described = lookup(described, splittable(record), {key: key, "game_date": "game_date"}, f"_{key}")
-    return described.selectExpr(*_GAME, *[f"coalesce(double({sql}), 0D) AS {name}" for name, sql in _INPUTS.items()])
+    return described.selectExpr(*_GAME, f"{vector_of(f'coalesce({sql}, 0)' for sql in _INPUTS.values())} AS features")
 
 
 def _weekly_models(games: DataFrame) -> DataFrame:
     """One row per week after the warm-up, with a ridge model of all earlier weeks and their mean points."""
-    weekly = product_sums(games, [*_INPUTS, "dk_points"], group="unix_date(week_start)")
-    weeks, totals = list(weekly), list(accumulate(weekly.values()))
+    weekly = product_sums(games, ["dk_points"], group="unix_date(week_start)")
+    weeks, sums = list(weekly), list(weekly.values())
     models = []
     for index in range(_WARM_UP_WEEKS, len(weeks)):
-        model = solve_ridge(totals[index - 1], list(_INPUTS), ["dk_points"])
-        models.append((weeks[index], float(model.base[0]), *model.coefficients("dk_points")))
+        model = cross_validated_ridge(sums[:index], list(_INPUTS), ["dk_points"])
+        (constant,), slopes = model.coefficients()
+        models.append((weeks[index], model.base[0], constant, slopes.ravel()))
     return local_table(games.sparkSession, models, "week int, baseline double, constant double, slopes array<double>")
 
 
@@ -72,7 +72,7 @@ def backtest_points_model(spark: SparkSession, data_dir: str, output_dir: str |
     games = workspace.stage(_with_inputs(validly_dated(hitter_rows(spark, data_dir, "mlb_id", "dk_points"))))
     # There is one model per calendar week.
     modelled = games.join(F.broadcast(_weekly_models(games)), F.expr("unix_date(week_start) = week"))
-    terms = " + ".join(f"slopes[{index}] * {name}" for index, name in enumerate(_INPUTS))
+    terms = " + ".join(f"slopes[{index}] * features[{index}]" for index in range(len(_INPUTS)))
     predictions = modelled.selectExpr(*_GAME, "baseline", f"constant + {terms} AS predicted")
     errors = summarise(
         predictions,

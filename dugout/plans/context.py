@@ -26,6 +26,7 @@ from dugout.operators.joins import (
     splittable,
 )
 from dugout.operators.rows import distinct_rows
+from dugout.operators.vectors import pack_numbers, unpack
 from dugout.plans import job
 from dugout.plans.games import hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix_columns import BATTED_BALL_STATS, PARK_FACTORS, PITCHING_SPLIT_STATS, SEASON_STATS, WEATHER
@@ -46,11 +47,11 @@ def with_situation(games: DataFrame) -> DataFrame:
 
 
 def _splits(table: DataFrame, situations: tuple[str, str], stats: Sequence[str], keep_sign: bool) -> DataFrame:
-    return select_numbers(table.where(f"split IN {situations}"), ["fg_id", "split"], stats, keep_sign)
+    return pack_numbers(table.where(f"split IN {situations}"), ["fg_id", "split"], stats, keep_sign)
 
 
 def batter_situations(games: DataFrame, tables: Tables, stats: Sequence[str], keep_sign: bool = True) -> DataFrame:
-    """For each ``BATTER_SITUATION`` in ``games``: ``fg_id``, and ``stats`` by hand (_bh) and venue (_ha).
+    """For each ``BATTER_SITUATION`` in ``games``: ``fg_id``, and the vectors ``stats_bh`` and ``stats_ha``.
 
     A batter has a few situations however many games there are. Making the lookups on those keeps hot
     players out of them, and the games themselves then need one join instead of one per table.
@@ -62,7 +63,7 @@ def batter_situations(games: DataFrame, tables: Tables, stats: Sequence[str], ke
 
 
 def pitcher_situations(games: DataFrame, tables: Tables, stats: Sequence[str], keep_sign: bool = True) -> DataFrame:
-    """For each ``PITCHER_SITUATION`` in ``games``: the starter's ``stats`` against that batting side (_ph)."""
+    """For each ``PITCHER_SITUATION`` in ``games``: the starter's vector ``stats_ph`` against that side."""
     link = tables["player_link"].select("mlb_id", "fg_id")
     pitchers = join_role(distinct_rows(games, *PITCHER_SITUATION), link, "oppt_pitch_mlb_id", "mlb_id", "_pl")
     splits = _splits(tables["fg_pitcher_splits"], ("lhb", "rhb"), stats, keep_sign)
@@ -70,23 +71,27 @@ def pitcher_situations(games: DataFrame, tables: Tables, stats: Sequence[str], k
 
 
 def attach_players(games: DataFrame, batters: DataFrame, pitchers: DataFrame) -> DataFrame:
-    """Attach both players' situations to their games, the batter's last because they are the widest."""
+    """Attach both players' situations to their games."""
     with_pitcher = join_null_safe(games, splittable(pitchers), PITCHER_SITUATION, "left")
     return join_null_safe(with_pitcher, splittable(batters), BATTER_SITUATION, "left")
 
 
-def attach_ballpark(games: DataFrame, tables: Tables, run_date: date, current_only: bool = True) -> DataFrame:
-    """Attach the park's factors for the batting side (_pf), dropping games that have none.
-
-    Games of ``run_date`` have not been played, so their weather is replaced by the venue's first forecast.
-    """
+def venue_sides(tables: Tables, run_date: date, current_only: bool = True) -> DataFrame:
+    """For each venue and batting ``side``: the park's factors (_pf) and the day's first forecast (_wt)."""
     forecasts, first = with_date(tables["weather_today"], "today"), ["game_time", *WEATHER]
     venues = join_current_conditions(
         tables["team_link"], forecasts, "team_weather", "team", run_date, first, "_wt", current_only
     )
     factors = suffix_columns(tables["park_factor"], "_pf", keep=["side"])
-    parks = lookup(venues, factors, {"team_pf": "team_park"}, how="inner")
-    located = join_matching_side(games, parks, "venue", "team_guru", "bat_hand")
+    return lookup(venues, factors, {"team_pf": "team_park"}, how="inner")
+
+
+def attach_ballpark(games: DataFrame, sides: DataFrame, run_date: date) -> DataFrame:
+    """Attach ``venue_sides`` to games, dropping those that have none.
+
+    Games of ``run_date`` have not been played, so their weather is replaced by the forecast.
+    """
+    located = join_matching_side(games, sides, "venue", "team_guru", "bat_hand")
     return override_current(located, "game_date", run_date, {name: f"{name}_wt" for name in WEATHER})
 
 
@@ -117,15 +122,19 @@ def platoon_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, games = StoredTables(spark, data_dir), with_situation(hitter_rows(spark, data_dir))
     batters = batter_situations(games, tables, _PLATOON_STATS)
     matchups = attach_players(games, batters, pitcher_situations(games, tables, _PLATOON_STATS))
-    rates = [name + suffix for suffix in ("_bh", "_ha", "_ph") for name in _PLATOON_STATS]
-    return project_columns(matchups, ["guru_id", "game_id", "mlb_id", "oppt_pitch_hand", "bat_hand", *rates])
+    vectors = {f"stats{suffix}": [name + suffix for name in _PLATOON_STATS] for suffix in ("_bh", "_ha", "_ph")}
+    matchups = project_columns(matchups, ["guru_id", "game_id", "mlb_id", "oppt_pitch_hand", "bat_hand", *vectors])
+    for vector, names in vectors.items():
+        matchups = unpack(matchups, vector, names)
+    return matchups
 
 
 @job
 def park_and_weather_context(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Give each hitter game its park's factors for the batting side, and its weather or today's forecast."""
     games = with_venue_and_hand(validly_dated(hitter_rows(spark, data_dir)))
-    located = attach_ballpark(games, StoredTables(spark, data_dir), run_date).withColumn("wind", encode_wind())
+    sides = venue_sides(StoredTables(spark, data_dir), run_date)
+    located = attach_ballpark(games, sides, run_date).withColumn("wind", encode_wind())
     factors = {f"{name}_pf": name for name in PARK_FACTORS}
     game = ["guru_id", "game_id", "mlb_id", "game_date", "venue", "team_park", "bat_hand"]
     return project_columns(located, [*game, *factors, *WEATHER, "wind"], factors)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from dugout.functions.text import fold_name, invert_name, trim
 from dugout.operators.casting import with_date
-from dugout.operators.columns import summarise, union_all
+from dugout.operators.columns import project_columns, summarise, union_all
 from dugout.operators.fuzzy import near_texts
 from dugout.operators.linking import mark_mutual_best, telling_pairs
-from dugout.operators.regression import fit_logistic
+from dugout.operators.regression import chance, fit_logistic
 from dugout.operators.rows import require
+from dugout.operators.vectors import vector_of
 from dugout.plans import job
 from dugout.plans.games import id_pairs
 from dugout.sources.tables import StoredTables, Tables
@@ -118,12 +119,14 @@ def match_players(tables: Tables, min_probability: float = 0.5) -> DataFrame:
     pairs = pairs.join(known.withColumn("is_link", F.lit(True)), list(_IDS), "left")
     for key in _IDS:
         pairs = pairs.join(known.selectExpr(key, f"true AS has_{key}").distinct(), key, "left")
-    # Once either id has a link, the crosswalk has said whether the pair is one player.
-    pairs = stage(pairs.selectExpr("* EXCEPT (has_mlb_id, has_fg_id)", "(has_mlb_id OR has_fg_id) IS TRUE AS is_settled"))
+    pairs = stage(pairs).selectExpr("*", f"{vector_of(_EVIDENCE)} AS features")
 
-    chance = fit_logistic(pairs.where("is_settled"), list(_EVIDENCE), "is_link", penalty=0.001) or "0D"
-    scored = pairs.where("NOT is_settled").selectExpr("* EXCEPT (is_link, is_settled)", f"{chance} AS probability")
+    # Once either id has a link, the crosswalk has said whether the pair is one player.
+    is_settled = F.expr("(has_mlb_id OR has_fg_id) IS TRUE")
+    model = fit_logistic(pairs.where(is_settled), list(_EVIDENCE), "is_link", penalty=0.001)
+    scored = pairs.where(~is_settled).withColumn("probability", chance(model) if model else F.lit(0.0))
     likely = scored.where(F.col("probability") >= min_probability)
+    likely = stage(project_columns(likely, [*_IDS, "mlb_name", "fg_name", *_EVIDENCE, "probability"]))
     return mark_mutual_best(likely, _IDS, "-probability").where("is_best").drop("is_best")
 
 

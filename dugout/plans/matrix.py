@@ -1,9 +1,14 @@
 """The batter matrix: one wide row per hitter game, split into labelled history and today's games.
 
+Of the 122 features, 109 describe a player's situation and are shared by all games in it. They stay in two
+tables of situations while the games are joined, counted, imputed and labelled as narrow rows, and the wide
+rows are put together once, on their way out. No wide row is ever shuffled.
+
 Past games carry the *latest* season totals, which include the game itself, so a model that is judged on
 them looks better than it is. ``dugout.plans.point_in_time`` builds the same columns without that leak.
 """
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -13,22 +18,36 @@ from dugout import workspace
 from dugout.functions.baseball import BOX_SCORE
 from dugout.functions.weather import encode_wind
 from dugout.operators.casting import select_numbers, validly_dated
-from dugout.operators.columns import project_columns, union_tagged
+from dugout.operators.columns import project_columns, summarise, union_all, union_tagged, with_expressions
 from dugout.operators.features import blank_targets, impute_mean
 from dugout.operators.joins import join_labels, join_profile
 from dugout.operators.rows import filter_role, split_by_date, spread
+from dugout.operators.vectors import filled, or_gaps, pack_numbers, unpack, vector_of
 from dugout.plans import job
-from dugout.plans.context import attach_ballpark, attach_players, batter_situations, pitcher_situations, with_situation
+from dugout.plans.context import (
+    BATTER_SITUATION,
+    PITCHER_SITUATION,
+    attach_ballpark,
+    attach_players,
+    batter_situations,
+    pitcher_situations,
+    venue_sides,
+    with_situation,
+)
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
     BATTING_SPLIT_STATS,
     FEATURES,
     IDS,
     MATRIX_COLUMNS,
+    PARK_FACTORS,
     PITCHING_SPLIT_STATS,
     POINT_TARGETS,
     SEASON_STATS,
+    STATS_BY_SUFFIX,
     TARGETS,
+    WEATHER,
+    features_from,
 )
 from dugout.settings import RUN_DATE
 from dugout.sources.storage import FileFormat, read_snapshot, write_snapshot
@@ -36,22 +55,101 @@ from dugout.sources.tables import StoredTables, Tables
 
 LABEL_KEYS = ("fg_id", "game_date")
 
+_BATTER_SUFFIXES = ("_b", "_bh", "_ha", "_sc")
+
+# The features in each of the three vectors.
+_VECTORS = {
+    "game": (*features_from("_pf"), *WEATHER, "prior_adi"),
+    "batter": features_from(*_BATTER_SUFFIXES),
+    "pitcher": features_from("_ph"),
+}
+
+
+@dataclass(frozen=True)
+class MergedGames:
+    """The matrix's rows before they are widened.
+
+    ``games`` has a row per merged row, with its own features in the vector ``game``. Its ``batter_row`` and
+    ``pitcher_row`` each name one row of ``batters`` and ``pitchers``, which hold the other two vectors.
+    """
 
-def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, current_only: bool = True) -> DataFrame:
+    games: DataFrame
+    batters: DataFrame
+    pitchers: DataFrame
+
+    def feature_values(self, **counts: str) -> DataFrame:
+        """Rows of a feature's ``position`` in ``FEATURES``, a ``value`` of it, and how many games have that.
+
+        ``rows`` counts all those games, and each of ``counts`` those that meet a SQL condition.
+        """
+        counts = {"rows": "true", **counts}
+        holders = {"game": self.games.selectExpr("game", *[f"bigint({sql}) AS {name}" for name, sql in counts.items()])}
+        for role, situations in {"batter": self.batters, "pitcher": self.pitchers}.items():
+            uses = summarise(self.games, [f"{role}_row"], **{name: f"count_if({sql})" for name, sql in counts.items()})
+            holders[role] = situations.join(uses, f"{role}_row")
+        return union_all(
+            holders[vector]
+            .selectExpr(*counts, f"posexplode({vector}) AS (index, value)")
+            .selectExpr(f"array{tuple(map(FEATURES.index, names))}[index] AS position", "value", *counts)
+            for vector, names in _VECTORS.items()
+        )
+
+    def imputed(self) -> "MergedGames":
+        """The same rows with each gap filled by its feature's mean over all of them."""
+        known = self.feature_values().where("value IS NOT NULL")
+        means = dict(summarise(known, ["position"], mean="sum(value * rows) / sum(rows)").collect())
+
+        def fill(df: DataFrame, vector: str) -> DataFrame:
+            stand_ins = vector_of(means.get(FEATURES.index(name)) for name in _VECTORS[vector])
+            return with_expressions(df, {vector: filled(vector, stand_ins)})
+
+        return MergedGames(fill(self.games, "game"), fill(self.batters, "batter"), fill(self.pitchers, "pitcher"))
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Give rows that derive from ``games`` one vector ``features``, in the order of ``FEATURES``."""
+        parks, own = len(PARK_FACTORS), len(_VECTORS["game"])
+        features = f"concat(batter, slice(game, 1, {parks}), pitcher, slice(game, {parks + 1}, {own - parks}))"
+        joined = rows.join(self.pitchers, "pitcher_row", "left").join(self.batters, "batter_row", "left")
+        return joined.selectExpr("* EXCEPT (game, batter, pitcher)", f"{features} AS features")
+
+
+def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, current_only: bool = True) -> MergedGames:
     """Every validly dated hitter game that has a park, with its features as numbers but not yet imputed.
 
     A key that a table repeats gives one row per match.
     """
     hitters = with_situation(filter_role(tables["player_games"]))
-    seasons = select_numbers(tables["fg_batters"], ["fg_id"], SEASON_STATS, keep_sign)
-    batted_balls = select_numbers(tables["statcast_batters"], ["mlb_id"], BATTED_BALL_STATS, keep_sign)
-    batters = batter_situations(hitters, tables, BATTING_SPLIT_STATS, keep_sign)
-    batters = join_profile(join_profile(batters, batted_balls, "mlb_id", "_sc"), seasons, "fg_id", "_b")
-    pitchers = pitcher_situations(hitters, tables, PITCHING_SPLIT_STATS, keep_sign)
 
-    games = attach_ballpark(validly_dated(spread(hitters)), tables, run_date, current_only)
-    merged = attach_players(games.withColumn("w_dir", encode_wind()), batters, pitchers)
-    return select_numbers(merged, [*IDS, "guru_id", "fg_id"], [*FEATURES, *POINT_TARGETS], keep_sign)
+    def numbered(situations: DataFrame, role: str, keys: tuple[str, ...], suffixes: tuple[str, ...]) -> DataFrame:
+        vector = ", ".join(or_gaps(f"stats{suffix}", len(STATS_BY_SUFFIX[suffix])) for suffix in suffixes)
+        # The row numbers are arbitrary, and fixed once they are stored.
+        return workspace.stage(
+            situations.selectExpr(*keys, f"monotonically_increasing_id() AS {role}_row", f"concat({vector}) AS {role}")
+        )
+
+    def stage_batters() -> DataFrame:
+        seasons = pack_numbers(tables["fg_batters"], ["fg_id"], SEASON_STATS, keep_sign)
+        batted_balls = pack_numbers(tables["statcast_batters"], ["mlb_id"], BATTED_BALL_STATS, keep_sign)
+        situations = batter_situations(hitters, tables, BATTING_SPLIT_STATS, keep_sign)
+        situations = join_profile(join_profile(situations, batted_balls, "mlb_id", "_sc"), seasons, "fg_id", "_b")
+        return numbered(situations, "batter", (*BATTER_SITUATION, "fg_id"), _BATTER_SUFFIXES)
+
+    def stage_pitchers() -> DataFrame:
+        situations = pitcher_situations(hitters, tables, PITCHING_SPLIT_STATS, keep_sign)
+        return numbered(situations, "pitcher", PITCHER_SITUATION, ("_ph",))
+
+    def stage_sides() -> DataFrame:
+        return workspace.stage(venue_sides(tables, run_date, current_only))
+
+    batters, pitchers, sides = workspace.run_together(hitters.sparkSession, [stage_batters, stage_pitchers, stage_sides])
+    located = attach_ballpark(validly_dated(spread(hitters)), sides, run_date).withColumn("w_dir", encode_wind())
+    merged = attach_players(located, batters.drop("batter"), pitchers.drop("pitcher"))
+    keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]
+    numbers = select_numbers(merged, keys, [*_VECTORS["game"], *POINT_TARGETS], keep_sign)
+    games = numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game")
+    return MergedGames(
+        workspace.stage(games), batters.select("batter_row", "batter"), pitchers.select("pitcher_row", "pitcher")
+    )
 
 
 def game_outcomes(tables: Tables, keep_sign: bool = True) -> DataFrame:
@@ -59,17 +157,17 @@ def game_outcomes(tables: Tables, keep_sign: bool = True) -> DataFrame:
     return select_numbers(validly_dated(tables["fg_batters_daily"]), LABEL_KEYS, BOX_SCORE, keep_sign)
 
 
-def label_features(
-    tables: Tables, run_date: date, keep_sign: bool = True, current_only: bool = True
+def label_games(
+    merged: MergedGames, tables: Tables, run_date: date, keep_sign: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and scoring rows with their features imputed, but their targets as they were recorded.
+    """The narrow games as (train, valid). Training games need a game log; their targets are not imputed."""
+    history, today = split_by_date(merged.games, "game_date", run_date)
+    return join_labels(history, game_outcomes(tables, keep_sign), LABEL_KEYS, "_bd"), blank_targets(today, TARGETS)
 
-    Feature means are taken over all merged rows, before those without a game log are dropped.
-    """
-    merged = workspace.stage(merge_features(tables, run_date, keep_sign, current_only))
-    history, today = split_by_date(impute_mean(merged, FEATURES), "game_date", run_date)
-    train = join_labels(history, game_outcomes(tables, keep_sign), LABEL_KEYS, "_bd")
-    return train, blank_targets(today, TARGETS)
+
+def as_matrix(rows: DataFrame) -> DataFrame:
+    """Rows with a vector ``features`` as ``MATRIX_COLUMNS``."""
+    return project_columns(unpack(rows, "features", FEATURES), MATRIX_COLUMNS)
 
 
 def build_feature_table(
@@ -77,11 +175,14 @@ def build_feature_table(
 ) -> tuple[DataFrame, DataFrame]:
     """The matrix as (train, valid), both with ``MATRIX_COLUMNS``. ``valid`` is the games of ``run_date``.
 
+    Feature means are taken over all merged rows, before those without a game log are dropped.
+
     Two switches serve models that were fitted on an older form of the matrix: ``keep_sign=False`` drops
     all minus signs, and ``current_only=False`` lets every stored forecast of a venue match.
     """
-    train, valid = label_features(tables, run_date, keep_sign, current_only)
-    return project_columns(impute_mean(train, TARGETS), MATRIX_COLUMNS), project_columns(valid, MATRIX_COLUMNS)
+    merged = merge_features(tables, run_date, keep_sign, current_only).imputed()
+    train, valid = label_games(merged, tables, run_date, keep_sign)
+    return as_matrix(merged.with_features(impute_mean(train, TARGETS))), as_matrix(merged.with_features(valid))
 
 
 def store_matrix(

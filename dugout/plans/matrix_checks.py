@@ -41,7 +41,7 @@ def matrix_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN
     )
     logs = splittable(summarise(game_outcomes(tables), LABEL_KEYS, logs="count(*)"))
     is_today = f"game_date = DATE '{run_date}'"
-    merged = merge_features(tables, run_date).select(*LABEL_KEYS).join(logs, list(LABEL_KEYS), "left")
+    merged = merge_features(tables, run_date).games.join(logs, list(LABEL_KEYS), "left")
     matrix = merged.selectExpr(
         "count(*) AS merged",
         f"count_if({is_today}) AS valid",
@@ -109,16 +109,16 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feature_fill_rates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show for each feature how much of it is missing, overall and today, and the mean that fills it."""
-    values = merge_features(StoredTables(spark, data_dir), run_date).selectExpr(
-        f"game_date = DATE '{run_date}' AS is_today", f"posexplode(array({', '.join(FEATURES)})) AS (position, value)"
-    )
+    merged = merge_features(StoredTables(spark, data_dir), run_date)
+    values = merged.feature_values(today=f"game_date = DATE '{run_date}'")
     counts = {
-        "row_count": "count(*)",
-        "missing": "count_if(value IS NULL)",
-        "rows_today": "count_if(is_today)",
-        "missing_today": "count_if(is_today AND value IS NULL)",
+        "row_count": "sum(rows)",
+        "missing": "sum(rows) FILTER (WHERE value IS NULL)",
+        "rows_today": "sum(today)",
+        "missing_today": "sum(today) FILTER (WHERE value IS NULL)",
     }
-    ranges = {"fill_value": "avg(value)", "lowest": "min(value)", "highest": "max(value)"}
+    mean = "sum(value * rows) / sum(rows) FILTER (WHERE value IS NOT NULL)"
+    ranges = {"fill_value": mean, "lowest": "min(value)", "highest": "max(value)"}
     rates = summarise(values, ["position"], **counts, **ranges)
     names = local_table(spark, list(enumerate(FEATURES)), "position int, feature string")
     return names.join(rates, "position", "left").drop("position").fillna(0, list(counts))

@@ -38,7 +38,14 @@ STATS_BY_SUFFIX = {
     "_pf": PARK_FACTORS,
     "_ph": PITCHING_SPLIT_STATS,
 }
-FEATURES = (*[name + suffix for suffix, names in STATS_BY_SUFFIX.items() for name in names], *WEATHER, "prior_adi")
+
+
+def features_from(*suffixes: str) -> tuple[str, ...]:
+    """The features with these suffixes, in order."""
+    return tuple(name + suffix for suffix in suffixes for name in STATS_BY_SUFFIX[suffix])
+
+
+FEATURES = (*features_from(*STATS_BY_SUFFIX), *WEATHER, "prior_adi")
 
 # Counts from the batter's game log of that day (_bd), and the feed's fantasy points.
 COUNT_TARGETS = tuple(f"{name}_bd" for name in BOX_SCORE)

@@ -5,7 +5,8 @@
 * The other season rates and the batted-ball measurements come from the newest download that had landed by
   the game's day. The stored season tables count as landed on the run date.
 * The weather is the last forecast before the first pitch, or without one the conditions at first pitch.
-* A gap takes the mean up to its own day, and stays null while nothing at all is known.
+* A gap takes the mean up to its own day, and stays null while nothing at all is known. Targets are never
+  imputed.
 
 Each game gives one row, whatever the tables repeat.
 """
@@ -28,17 +29,17 @@ from dugout.operators.joins import lookup, splittable
 from dugout.operators.ranking import descending, first_per_key
 from dugout.operators.rows import distinct_rows, filter_role, require, split_by_date, spread
 from dugout.operators.timeline import latest_as_of, totals_before
+from dugout.operators.vectors import unpack, vector_of
 from dugout.plans import job
 from dugout.plans.ballparks import venue_forecasts
 from dugout.plans.context import with_situation
 from dugout.plans.games import id_pairs
-from dugout.plans.matrix import store_matrix
+from dugout.plans.matrix import as_matrix, store_matrix
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
     BATTING_SPLIT_STATS,
     FEATURES,
     IDS,
-    MATRIX_COLUMNS,
     PARK_FACTORS,
     PITCHING_SPLIT_STATS,
     POINT_TARGETS,
@@ -52,6 +53,7 @@ from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
 from dugout.sources.tables import StoredTables, Tables
 
+_PLAYER_DAY = ("mlb_id", "game_date")
 _GAME_KEY = ("guru_id", "mlb_id", "game_id", "game_date", "game_num")
 _SITUATION = ("venue", "bat_hand", "hand_split", "venue_split", "side_split", "oppt_pitch_mlb_id")
 
@@ -137,7 +139,7 @@ def _logged_games(tables: Tables) -> DataFrame:
 
 def _record_before(games: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> DataFrame:
     totals = totals_before(require(games, *keys), keys, "game_date", **_AMOUNTS)
-    return totals.selectExpr(*keys, "game_date", *[f"{_RATES[name]} AS {name}" for name in stats])
+    return totals.selectExpr(*keys, "game_date", f"{vector_of(_RATES[name] for name in stats)} AS record")
 
 
 def _versions(tables: Tables, pages: DataFrame, name: str, stats: Sequence[str], run_date: date) -> DataFrame:
@@ -148,9 +150,8 @@ def _versions(tables: Tables, pages: DataFrame, name: str, stats: Sequence[str],
     versions = union_all([landed, stored])
     if key == "fg_id":
         versions = versions.join(id_pairs(tables["player_link"]), key)
-    return require(versions, "mlb_id").selectExpr(
-        "mlb_id", "greatest(run_date, date(fetched_at)) AS known", *RECORD_AGE, *stats
-    )
+    known = "greatest(run_date, date(fetched_at)) AS known"
+    return require(versions, "mlb_id").selectExpr("mlb_id", known, *RECORD_AGE, f"{vector_of(stats)} AS download")
 
 
 def _pregame_forecasts(tables: Tables, pages: DataFrame) -> DataFrame:
@@ -195,17 +196,18 @@ def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tupl
 
     ages = summarise(tables["fg_batters"].join(id_pairs(tables["player_link"]), "fg_id"), ["mlb_id"], age="max(age)")
     rows = lookup(rows.withColumn("w_dir", encode_wind()), splittable(ages), _same("mlb_id"), "_b")
+    features = {name: name for name in FEATURES}
     for (suffix, (_, stats)), versions in zip(_DOWNLOADS.items(), downloads, strict=True):
         current = latest_as_of(require(games, "mlb_id"), versions, ["mlb_id"], "game_date", "known", RECORD_AGE)
-        current = project_columns(current, ["mlb_id", "game_date", *stats])
-        rows = lookup(rows, splittable(current), _same("mlb_id", "game_date"), suffix)
+        rows = lookup(rows, splittable(current.select(*_PLAYER_DAY, "download")), _same(*_PLAYER_DAY), suffix)
+        features |= {name + suffix: f"download{suffix}[{index}]" for index, name in enumerate(stats)}
     for suffix, (keys, stats) in _RECORDS.items():
         rows = lookup(rows, splittable(_record_before(games, keys, stats)), _same(*keys, "game_date"), suffix)
+        features |= {name + suffix: f"record{suffix}[{index}]" for index, name in enumerate(stats)}
 
-    merged = workspace.stage(select_numbers(rows, [*IDS, "is_logged"], [*FEATURES, *TARGETS]))
-    history, today = split_by_date(impute_running_mean(merged, [*FEATURES, *TARGETS], "game_date"), "game_date", run_date)
-    train, valid = history.where("is_logged"), blank_targets(today, TARGETS)
-    return project_columns(train, MATRIX_COLUMNS), project_columns(valid, MATRIX_COLUMNS)
+    merged = workspace.stage(rows.selectExpr(*IDS, "is_logged", *TARGETS, f"{vector_of(features.values())} AS features"))
+    history, today = split_by_date(impute_running_mean(merged, "features", "game_date"), "game_date", run_date)
+    return as_matrix(history.where("is_logged")), as_matrix(blank_targets(today, TARGETS))
 
 
 @job

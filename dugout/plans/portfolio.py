@@ -13,10 +13,11 @@ from dugout.operators.ranking import first_per_key
 from dugout.operators.regression import fit_ridge
 from dugout.operators.rosters import Variety, varied_rosters
 from dugout.operators.rows import require
+from dugout.operators.vectors import unpack, vector_of
 from dugout.plans import job
 from dugout.plans.games import priced_by_site
 from dugout.plans.lineups import SITE_RULES
-from dugout.plans.matrix import label_features
+from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_columns import FEATURES, POINT_TARGETS
 from dugout.plans.pitcher_matrix import PITCHER_FEATURES, pitcher_rows
 from dugout.settings import RUN_DATE
@@ -27,11 +28,10 @@ from dugout.sources.tables import StoredTables, Tables
 
 def _project(train: DataFrame, today: DataFrame, features: Sequence[str], run_date: date) -> DataFrame:
     """Today's players by site, with the ``points`` that a ridge model of the earlier games expects."""
-    model = fit_ridge(require(train, *POINT_TARGETS).where(F.col("game_date") < run_date), features, POINT_TARGETS)
-    if model is None:
-        projected = today.limit(0)
-    else:
-        projected = with_expressions(today, {target: model.prediction(target) for target in POINT_TARGETS})
+    earlier = require(train, *POINT_TARGETS).where(F.col("game_date") < run_date)
+    projected = today.limit(0)
+    if model := fit_ridge(earlier, features, POINT_TARGETS, "game_date"):
+        projected = unpack(today.withColumn("points", model.predictions()), "points", POINT_TARGETS)
     return workspace.stage(priced_by_site(projected, "guru_id", "name_first_last", "team", sites=tuple(SITE_RULES)))
 
 
@@ -39,12 +39,13 @@ def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataF
     """One row per site and priced hitter or starter of the run date, with ``position``, ``salary``, ``points``."""
 
     def hitters() -> DataFrame:
-        return _project(*label_features(tables, run_date), FEATURES, run_date)
+        merged = merge_features(tables, run_date).imputed()
+        return _project(*map(merged.with_features, label_games(merged, tables, run_date)), FEATURES, run_date)
 
     def starters() -> DataFrame:
-        train, today = pitcher_rows(tables, pages, run_date)
-        listed = with_expressions(today, {f"{site}_pos": "'P'" for site in SITE_RULES})
-        return _project(train, listed, PITCHER_FEATURES, run_date)
+        as_hitters_have = {"features": vector_of(PITCHER_FEATURES), **{f"{site}_pos": "'P'" for site in SITE_RULES}}
+        train, today = (with_expressions(rows, as_hitters_have) for rows in pitcher_rows(tables, pages, run_date))
+        return _project(train, today, PITCHER_FEATURES, run_date)
 
     everyone = union_all(workspace.run_together(pages.sparkSession, [hitters, starters]))
     entries = require(everyone, "guru_id", "pos").withColumn("position", primary_position("pos")).drop("pos")

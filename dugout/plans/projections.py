@@ -1,7 +1,6 @@
 """Models on the batter matrix: fitted on the earlier games, judged on the latest week, applied to today."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -9,45 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
-from dugout.operators.columns import project_columns, union_tagged
+from dugout.operators.columns import union_tagged
 from dugout.operators.features import column_means, impute_mean
-from dugout.operators.regression import LinearModel, fit_logistic, fit_ridge
+from dugout.operators.regression import LinearModel, chance, fit_logistic, fit_ridge, product_sums, solve_ridge
+from dugout.operators.rows import local_table
+from dugout.operators.vectors import unpack
 from dugout.plans import job
-from dugout.plans.matrix import label_features
+from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_columns import COUNT_TARGETS, FEATURES, IDS, POINT_TARGETS
 from dugout.settings import HOLDOUT_START, RUN_DATE
 from dugout.sources.storage import write_snapshot
 from dugout.sources.tables import StoredTables, Tables
 
 _WHO = ("dataset", "name_first_last", "team", "game_date")
+_HOMERED = "(hr_bd >= 1) IS TRUE"
 
 
-@dataclass(frozen=True)
-class _Rows:
+def _model_rows(tables: Tables, targets: Sequence[str], run_date: date, holdout_start: date) -> tuple[DataFrame, DataFrame]:
     """The rows that a model is fitted on, and the ``holdout`` and ``valid`` rows that it scores."""
-
-    fitting: DataFrame
-    scoring: DataFrame
-
-
-def _model_rows(tables: Tables, targets: Sequence[str], run_date: date, holdout_start: date) -> _Rows:
-    train, valid = (project_columns(df, [*IDS, *FEATURES, *targets]) for df in label_features(tables, run_date))
-    is_early = F.col("game_date") < holdout_start
+    merged = merge_features(tables, run_date).imputed()
+    (train, valid), is_early = label_games(merged, tables, run_date), F.col("game_date") < holdout_start
     # The matrix fills a missing target with a mean that includes the holdout; fitting rows get their own.
     fitting, filled = workspace.run_together(
         train.sparkSession, [partial(impute_mean, rows, targets) for rows in (train.where(is_early), train)]
     )
-    return _Rows(fitting, union_tagged({"holdout": filled.where(~is_early), "valid": valid}, "dataset"))
+    scoring = union_tagged({"holdout": filled.where(~is_early), "valid": valid}, "dataset")
+    return merged.with_features(fitting), merged.with_features(scoring)
 
 
-def _fit_and_score(rows: _Rows, targets: Sequence[str], root: str, name: str, run_date: date) -> DataFrame:
-    """Store a ridge model as the snapshot ``name``, and add ``<target>_predicted`` from the stored copy."""
-    fitted = fit_ridge(rows.fitting, FEATURES, targets)
+def _fit_and_score(
+    fitting: DataFrame, scoring: DataFrame, targets: Sequence[str], root: str, name: str, run_date: date
+) -> DataFrame:
+    """Store a ridge model as the snapshot ``name``, and add the vector ``predicted`` from the stored copy."""
+    fitted = fit_ridge(fitting, FEATURES, targets, "game_date")
     if fitted is None:
-        return rows.scoring.limit(0).selectExpr("*", *[f"0D AS {target}_predicted" for target in targets])
-    table = fitted.to_table(rows.scoring.sparkSession).coalesce(1)
-    model = LinearModel.from_table(write_snapshot(table, root, name, run_date))
-    return rows.scoring.selectExpr("*", *[f"{model.prediction(target)} AS {target}_predicted" for target in targets])
+        return scoring.limit(0).selectExpr("*", "CAST(NULL AS array<double>) AS predicted")
+    stored = write_snapshot(fitted.to_table(scoring.sparkSession).coalesce(1), root, name, run_date)
+    return scoring.withColumn("predicted", LinearModel.from_table(stored).predictions())
 
 
 def _publish(predictions: DataFrame, root: str, name: str, run_date: date) -> DataFrame:
@@ -68,9 +65,9 @@ def predict_fantasy_points(
     """Project hitters' fantasy points on both sites, for the holdout week and for today."""
     root = output_dir or workspace.fresh_folder(spark, "projections")
     rows = _model_rows(StoredTables(spark, data_dir), POINT_TARGETS, run_date, holdout_start)
-    scored = _fit_and_score(rows, POINT_TARGETS, root, "points_model", run_date)
-    renames = {"dk_points_predicted": "dk_predicted", "fd_points_predicted": "fd_predicted"}
-    predictions = project_columns(scored, ["dataset", *IDS, *POINT_TARGETS, *renames], renames)
+    scored = _fit_and_score(*rows, POINT_TARGETS, root, "points_model", run_date)
+    listed = scored.selectExpr("dataset", *IDS, *POINT_TARGETS, "predicted")
+    predictions = unpack(listed, "predicted", ["dk_predicted", "fd_predicted"])
     return _publish(predictions, root, "points_predictions", run_date)
 
 
@@ -85,8 +82,8 @@ def predict_stat_lines(
     """Project each of the nine box-score counts, for the holdout week and for today."""
     root = output_dir or workspace.fresh_folder(spark, "projections")
     rows = _model_rows(StoredTables(spark, data_dir), COUNT_TARGETS, run_date, holdout_start)
-    scored = _fit_and_score(rows, COUNT_TARGETS, root, "stat_line_model", run_date)
-    lines = ", ".join(f"'{target}', {target}, greatest({target}_predicted, 0D)" for target in COUNT_TARGETS)
+    scored = _fit_and_score(*rows, COUNT_TARGETS, root, "stat_line_model", run_date)
+    lines = ", ".join(f"'{name}', {name}, greatest(predicted[{index}], 0D)" for index, name in enumerate(COUNT_TARGETS))
     predictions = scored.selectExpr(*_WHO, f"stack({len(COUNT_TARGETS)}, {lines}) AS (target, actual, predicted)")
     return _publish(predictions, root, "stat_line_predictions", run_date)
 
@@ -101,12 +98,10 @@ def predict_home_run(
 ) -> DataFrame:
     """Estimate each hitter's chance of a home run by logistic regression, for the holdout week and today."""
     root = output_dir or workspace.fresh_folder(spark, "projections")
-    rows = _model_rows(StoredTables(spark, data_dir), ["hr_bd"], run_date, holdout_start)
-    homered = "(hr_bd >= 1) IS TRUE"
-    chance = fit_logistic(rows.fitting, FEATURES, homered, penalty=0.02)
-    scored = (rows.scoring if chance else rows.scoring.limit(0)).selectExpr(
-        *_WHO, f"if(dataset = 'valid', NULL, {homered}) AS homered", f"{chance or '0D'} AS chance"
-    )
+    fitting, scoring = _model_rows(StoredTables(spark, data_dir), ["hr_bd"], run_date, holdout_start)
+    model = fit_logistic(fitting, FEATURES, _HOMERED, penalty=0.02)
+    scored = scoring.withColumn("chance", chance(model)) if model else scoring.limit(0).withColumn("chance", F.lit(0.0))
+    scored = scored.selectExpr(*_WHO, f"if(dataset = 'valid', NULL, {_HOMERED}) AS homered", "chance")
     return _publish(scored, root, "home_run_predictions", run_date)
 
 
@@ -115,8 +110,11 @@ def points_model_weights(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, penalty: float = 0.1
 ) -> DataFrame:
     """Show which features carry a ridge model of dk points: the points per standard deviation of each."""
-    train, _ = label_features(StoredTables(spark, data_dir), run_date)
+    tables = StoredTables(spark, data_dir)
+    merged = merge_features(tables, run_date).imputed()
+    train, _ = label_games(merged, tables, run_date)
     mean = column_means(train, ["dk_points"])
     if not mean:
-        return spark.createDataFrame([], "term string, weight double")
-    return fit_ridge(train.fillna(mean), FEATURES, ["dk_points"], [penalty]).to_table(spark).select("term", "weight")
+        return local_table(spark, [], "term string, weight double")
+    (sums,) = product_sums(merged.with_features(train.fillna(mean)), ["dk_points"]).values()
+    return solve_ridge(sums, FEATURES, ["dk_points"], penalty).to_table(spark).select("term", "weight")

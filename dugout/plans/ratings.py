@@ -1,15 +1,18 @@
 """Ratings that allow for the strength of the opposition, found by repeated passes over summed results.
 
 Games are first summed per pair of opponents, so a pass costs the same however often two have met. Each
-pass is a join and a sum, which Spark combines before the shuffle, so a club in a third of all games is no
-bottleneck.
+pass is a join whose hot keys Spark can split and a sum that it combines before the shuffle, so a club in
+a third of all games is no bottleneck.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.baseball import derive_venue
-from dugout.operators.columns import summarise, union_tagged
+from dugout.operators.columns import summarise
+from dugout.operators.graph import run_steps, send_along
 from dugout.operators.rows import distinct_rows, require
 from dugout.plans import job
 from dugout.plans.games import hitter_rows
@@ -19,6 +22,12 @@ from dugout.workspace import stage
 _ROLES = {"batter": "mlb_id", "pitcher": "oppt_pitch_mlb_id", "venue": "venue"}
 
 
+def _weighted_sums(terms: DataFrame, effects: DataFrame) -> DataFrame:
+    """The next effects, each a weighted sum of the current ones."""
+    received = send_along(terms, effects, "source")
+    return summarise(received, [F.expr("node AS source")], effect="sum(constant + weight * effect) / sum(divisor)")
+
+
 @job
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, passes: int = 10, prior_games: int = 10) -> DataFrame:
     """Separate hitters' dk points into the effects of the batter, the opposing starter and the venue.
@@ -28,30 +37,31 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, passes: int =
     """
     games = require(hitter_rows(spark, data_dir, "dk_points").withColumn("venue", derive_venue()), *_ROLES.values())
     mean = games.agg(F.avg("dk_points")).first()[0] or 0.0
-    sides = [
-        f"'{role}', string({column}), '{other_role}', string({other})"
-        for role, column in _ROLES.items()
-        for other_role, other in _ROLES.items()
-        if other_role != role
-    ]
-    pair = ["role", "entity", "other_role", "other"]
-    meetings = games.selectExpr("dk_points", f"stack({len(sides)}, {', '.join(sides)}) AS ({', '.join(pair)})")
-    pairs = stage(summarise(meetings, pair, met="count(*)", surplus=f"sum(dk_points - {mean!r}D)"), ["role"])
-
-    def update(role: str, effects: dict[str, DataFrame]) -> DataFrame:
-        own = pairs.where(f"role = '{role}'")
-        others = {name: df.selectExpr("entity AS other", "effect") for name, df in effects.items() if name != role}
-        if others:
-            own = own.join(union_tagged(others, "other_role"), ["other_role", "other"], "left")
-        explained = "coalesce(sum(met * effect), 0)" if others else "0"
-        # Every game is listed twice, once with each of the two other roles.
-        effect = f"(sum(surplus) / 2 - {explained}) / (sum(met) / 2 + {prior_games})"
-        return stage(summarise(own, ["entity"], games="sum(met) DIV 2", effect=effect))
-
-    effects: dict[str, DataFrame] = {}
-    for role in [*_ROLES] * passes:
-        effects[role] = update(role, effects)
-    return union_tagged(effects, "role").selectExpr("role", "entity", "games", f"{mean!r}D + effect AS rating")
+    # A node is a role's initial followed by an id. Paired with itself, it carries its own totals.
+    nodes = [f"concat('{role[0]}', {column})" for role, column in _ROLES.items()]
+    ends = [f"{node}, {source}" for node in nodes for source in nodes]
+    meetings = games.selectExpr("dk_points", f"stack({len(ends)}, {', '.join(ends)}) AS (node, source)")
+    surplus = f"sum(if(node = source, dk_points - {mean!r}D, 0))"
+    pairs = stage(summarise(meetings, ["node", "source"], games="count(*)", surplus=surplus))
+
+    def update_terms(role: str) -> DataFrame:
+        """The role's nodes take what their opponents leave unexplained; all others keep their effect."""
+        is_updated = f"startswith(node, '{role[0]}')"
+        return pairs.where(f"{is_updated} OR node = source").selectExpr(
+            "node",
+            "source",
+            f"if({is_updated}, surplus, 0) AS constant",
+            f"CASE WHEN node != source THEN -games WHEN {is_updated} THEN 0 ELSE 1 END AS weight",
+            f"CASE WHEN node != source THEN 0 WHEN {is_updated} THEN games + {prior_games} ELSE 1 END AS divisor",
+        )
+
+    totals = pairs.where("node = source").select("source", "games")
+    one_pass = [partial(_weighted_sums, update_terms(role)) for role in _ROLES]
+    effects = run_steps(totals.selectExpr("source", "0D AS effect"), one_pass * passes)
+    role = f"CASE left(source, 1) {' '.join(f'WHEN {name[0]!r} THEN {name!r}' for name in _ROLES)} END AS role"
+    return effects.join(totals, "source").selectExpr(
+        role, "substr(source, 2) AS entity", "games", f"{mean!r}D + effect AS rating"
+    )
 
 
 @job
@@ -68,13 +78,19 @@ def team_strength_ratings(spark: SparkSession, data_dir: str, passes: int = 20)
         "stack(2, team, oppt, team_score > oppt_score, oppt, team, oppt_score > team_score) AS (team, oppt, won)"
     )
     pairs = stage(summarise(sides, ["team", "oppt"], met="count(*)", won="count_if(won)"))
+    records = summarise(pairs, ["team"], games="sum(met)", wins="sum(won)")
+    # Each matchup hears from both of its clubs.
+    listeners = pairs.selectExpr("*", "explode(array(team, oppt)) AS club")
 
-    def update(matchups: DataFrame) -> DataFrame:
-        strength = "(sum(won) + 1) / (2 / (max(own) + 1) + sum(met / (own + other)))"
-        return summarise(matchups, ["team"], games="sum(met)", wins="sum(won)", strength=strength)
+    def update(strengths: DataFrame) -> DataFrame:
+        matchups = summarise(
+            send_along(listeners, strengths, "club"),
+            ["team", "oppt", "met", "won"],
+            own="max(strength) FILTER (WHERE club = team)",
+            together="sum(strength)",
+        )
+        strength = "(sum(won) + 1) / (2 / (max(own) + 1) + sum(met / together))"
+        return summarise(matchups, [F.expr("team AS club")], strength=strength)
 
-    clubs = update(pairs.selectExpr("*", "1D AS own", "1D AS other"))
-    for _ in range(passes - 1):
-        strengths = stage(clubs.select("team", "strength"))
-        clubs = update(pairs.join(strengths.toDF("oppt", "other"), "oppt").join(strengths.toDF("team", "own"), "team"))
-    return clubs
+    strengths = run_steps(records.selectExpr("team AS club", "1D AS strength"), [update] * passes)
+    return records.join(strengths.toDF("team", "strength"), "team")

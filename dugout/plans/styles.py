@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from dugout.operators.casting import select_numbers
 from dugout.operators.columns import summarise
+from dugout.operators.features import standardise
 from dugout.operators.neighbours import nearest_neighbours
-from dugout.operators.regression import standard_scores
 from dugout.operators.rows import require
 from dugout.plans import job
 from dugout.sources.tables import read_table
@@ -22,8 +22,7 @@ def style_profiles(fg_batters: DataFrame) -> DataFrame:
     regulars = select_numbers(fg_batters.where(f"pa >= {MIN_PLATE_APPEARANCES}"), ["fg_id"], STYLE_STATS)
     complete = require(regulars, "fg_id", *STYLE_STATS)
     batters = checkpoint(summarise(complete, ["fg_id"], **{name: f"avg({name})" for name in STYLE_STATS}))
-    scores = standard_scores(batters, STYLE_STATS) or STYLE_STATS
-    return batters.selectExpr("fg_id AS id", f"array({', '.join(scores)}) AS vector")
+    return standardise(batters, STYLE_STATS).selectExpr("fg_id AS id", f"array({', '.join(STYLE_STATS)}) AS vector")
 
 
 @job

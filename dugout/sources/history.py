@@ -18,18 +18,8 @@ from dugout import workspace
 from dugout.functions.core import text_literal
 from dugout.layouts import ddl
 from dugout.operators.columns import summarise, union_tagged
-from dugout.operators.rows import spread
 from dugout.sources.commits import CommitFolder
-from dugout.sources.records import (
-    LINEAGE,
-    REJECT_LAYOUT,
-    check_pages,
-    pages_of,
-    rejects,
-    split_records,
-    stage_by_table,
-    stored_rows,
-)
+from dugout.sources.records import LINEAGE, REJECT_LAYOUT, pages_of, read_records, rejects, stage_by_table, stored_rows
 from dugout.sources.registry import SOURCES, Sources
 
 _LEDGER_SCHEMA = "page_id bigint, table_name string, division string, run_date date, status string"
@@ -90,8 +80,7 @@ class PageHistory:
         Repeating a number with the same pages completes that commit and stores nothing twice.
         ``on_stored`` is told the name of each table as it finishes.
         """
-        checked = check_pages(spread(pages_of(pages, self.sources), "table_name"), self.sources)
-        records = stage_by_table(split_records(checked, self.sources))
+        records = stage_by_table(read_records(pages, self.sources))
         ledger = records.where("record_no = 0").selectExpr(
             "page_id", "table_name", "division", "run_date", "if(reason IS NULL, 'sound', 'broken') AS status"
         )

@@ -14,7 +14,7 @@ PAGE_AGE = ("run_date", "fetched_at", "page_id")
 RECORD_AGE = (*PAGE_AGE, "record_no")
 
 _FETCHED_AT_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
-_LANDING_PATH = r"/([^/]+)/(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
+_LANDING_PATH = r"/table_name=([^/]*)/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
 
 
 def decode_pages(landed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
@@ -41,11 +41,11 @@ def landing_minute() -> Column:
 def landing_path() -> Column:
     """Where a download belongs in a landing folder.
 
-    The form is ``<table_name>/<run_date>/<page_id>_<fetched_at>_<division>.page``, with the table name
-    and the division URL-encoded.
+    The form is ``table_name=<name>/run_date=<date>/<page_id>_<fetched_at>_<division>.page``, with the name
+    and the division URL-encoded and the time as in ``20180616T093000.000000``.
     """
     return F.format_string(
-        "%s/%s/%d_%s_%s.page",
+        "table_name=%s/run_date=%s/%d_%s_%s.page",
         F.url_encode("table_name"),
         F.date_format("run_date", "yyyy-MM-dd"),
         "page_id",

@@ -8,12 +8,13 @@ The first two handle any mix of formats in one scan, and all three work on strea
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.functions.core import recode, text_literal
+from dugout.functions.core import text_literal
 from dugout.layouts import Layout
 from dugout.operators.casting import parse_columns
 from dugout.operators.columns import evaluate_once, project_columns, with_expressions
@@ -42,22 +43,30 @@ REJECT_LAYOUT: Layout = {
 }
 
 _UNKNOWN_TABLE = "unknown table"
+_FEW_TABLES = 4
 
 
 def _is_one_of(names: Sequence[str]) -> Column:
     return F.expr(f"table_name IN ({', '.join(map(text_literal, names))})")
 
 
-def _by_format(sources: Sources, expression: Callable[[PageFormat], Column]) -> Column:
-    """The expression of the format of each row's table; null for other tables."""
+@cache
+def _step(form: PageFormat, method: str, *columns: str) -> Column:
+    """One of a format's expressions. Cached, because building it takes hundreds of calls into the JVM."""
+    return getattr(form, method)(*map(F.col, columns))
+
+
+def _by_format(sources: Sources, method: str, *columns: str) -> Column:
+    """A ``PageFormat`` method on ``columns``, for the format of each row's table; null for other tables."""
     tables = defaultdict(list)
     for name, source in sources.items():
         tables[source.format].append(name)
-    return F.coalesce(*[F.when(_is_one_of(names), expression(form)) for form, names in tables.items()])
+    return F.coalesce(*[F.when(_is_one_of(names), _step(form, method, *columns)) for form, names in tables.items()])
 
 
-def _width(sources: Sources) -> Column:
-    return recode("table_name", {name: str(len(s.layout)) for name, s in sources.items()}).cast("int")
+def _width(sources: Sources) -> str:
+    widths = [f"WHEN {text_literal(name)} THEN {len(source.layout)}" for name, source in sources.items()]
+    return f"CASE table_name {' '.join(widths)} END AS width"
 
 
 def pages_of(pages: DataFrame, sources: Sources) -> DataFrame:
@@ -71,13 +80,9 @@ def check_pages(pages: DataFrame, sources: Sources) -> DataFrame:
     A sound page has no fault, and its parts are its header followed by its records. A broken page, or
     one of a table outside ``sources``, has its whole text as its only part.
     """
-    text, parts, width = F.col("text"), F.col("parts"), _width(sources)
-    fault = (
-        F.when(width.isNull(), _UNKNOWN_TABLE)
-        .when(F.expr("text IS NULL OR text = ''"), "empty page")
-        .otherwise(_by_format(sources, lambda form: form.page_fault(parts, width)))
-    )
-    split = evaluate_once(pages, parts=_by_format(sources, lambda form: form.parts(text)))
+    split = evaluate_once(pages.selectExpr("*", _width(sources)), parts=_by_format(sources, "parts", "text"))
+    unusable = f"CASE WHEN width IS NULL THEN '{_UNKNOWN_TABLE}' WHEN text IS NULL OR text = '' THEN 'empty page' END"
+    fault = F.coalesce(F.expr(unusable), _by_format(sources, "page_fault", "parts", "width"))
     return evaluate_once(split, fault=fault).selectExpr(
         *PAGE_COLUMNS, "if(fault IS NULL, parts, array(text)) AS parts", "fault"
     )
@@ -94,11 +99,11 @@ def split_records(checked: DataFrame, sources: Sources) -> DataFrame:
 
     Every page also gives a row with ``record_no`` 0, whose reason is the page's fault.
     """
-    records = checked.selectExpr(*PAGE_COLUMNS, "fault", "posexplode(parts) AS (record_no, text)")
-    text, fields, width, is_record = F.col("text"), F.col("fields"), _width(sources), F.expr("record_no > 0")
-    split = evaluate_once(records, fields=F.when(is_record, _by_format(sources, lambda f: f.fields(text))))
-    record_fault = _by_format(sources, lambda form: form.record_fault(fields, width))
-    return split.withColumn("reason", F.when(is_record, record_fault).otherwise(F.col("fault"))).drop("fault")
+    records = checked.selectExpr(*PAGE_COLUMNS, "fault", _width(sources), "posexplode(parts) AS (record_no, text)")
+    is_record = F.expr("record_no > 0")
+    split = evaluate_once(records, fields=F.when(is_record, _by_format(sources, "fields", "text")))
+    reason = F.when(is_record, _by_format(sources, "record_fault", "fields", "width")).otherwise(F.col("fault"))
+    return split.withColumn("reason", reason).drop("fault", "width")
 
 
 def typed_rows(records: DataFrame, source: Source, columns: Sequence[str] | None = None) -> DataFrame:
@@ -139,7 +144,10 @@ def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:
 def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False) -> DataFrame:
     """The records of the given tables, optionally only those of each division's newest sound page."""
     pages = pages_of(pages, sources)
-    checked = check_pages(pages if pages.isStreaming else spread(pages), sources)
+    if not pages.isStreaming:
+        # With many tables, sharing out whole tables keeps a small run from writing hundreds of tiny files.
+        pages = spread(pages, "table_name") if len(sources) > _FEW_TABLES else spread(pages)
+    checked = check_pages(pages, sources)
     return split_records(drop_superseded(checked) if newest_only else checked, sources)
 
 

@@ -59,11 +59,21 @@ class UpsertTable:
         """The table as it is now, or as it was before a given batch."""
         return self.merge(self._unmerged(before))
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Store one batch's rows."""
+    def upsert(self, changes: DataFrame, batch: int) -> bool:
+        """Store one batch's rows. False if that batch was already stored."""
         if batch > 0 and batch % self.full_every == 0:
             changes = self.merge(changes.withColumn("commit", F.lit(batch)).unionByName(self._unmerged(batch)))
-        self.commits.write(changes, batch)
+        return self.commits.write(changes, batch)
+
+
+def _always_running(store: Callable[[DataFrame, int], bool]) -> Callable[[DataFrame, int], None]:
+    """Run a replayed batch even though its rows are already stored, because that is what rebuilds its state."""
+
+    def run(rows: DataFrame, batch: int) -> None:
+        if not store(rows, batch):
+            rows.write.save(format="noop", mode="append")
+
+    return run
 
 
 def keep_updated(aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> StreamJob:
@@ -73,10 +83,11 @@ def keep_updated(aggregate: DataFrame, keys: Sequence[str], output_dir: str, nam
         ddl(dict(aggregate.dtypes)),
         lambda rows: first_per_key(rows, keys, [F.desc("commit")]).drop("commit"),
     )
-    return StreamJob(aggregate, "update", output_dir, table.upsert, table.read)
+    return StreamJob(aggregate, "update", output_dir, _always_running(table.upsert), table.read)
 
 
 def keep_appending(rows: DataFrame, output_dir: str, name: str) -> StreamJob:
     """Append a stream's rows to the table ``<output_dir>/<name>``."""
     commits, schema = CommitFolder(rows.sparkSession, f"{output_dir}/{name}"), ddl(dict(rows.dtypes))
-    return StreamJob(rows, "append", output_dir, commits.write, lambda: commits.read(schema=schema).drop("commit"))
+    store = _always_running(commits.write)
+    return StreamJob(rows, "append", output_dir, store, lambda: commits.read(schema=schema).drop("commit"))

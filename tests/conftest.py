@@ -1,8 +1,32 @@
+import math
+import random
+
 import pytest
 
-from tests.support import local_session
+from dugout.layouts import STORED
+from tests.support import local_session, sample_rows, write_data_dir
+
+_NEVER_NULL = ("split", "today")
 
 
 @pytest.fixture(scope="session")
 def spark():
     return local_session()
+
+
+def _spoiled(row: dict, layout: dict, rng: random.Random) -> dict:
+    """A copy of a row with up to two values nulled or, if they are doubles, made NaN or infinite."""
+    spoiled = dict(row)
+    for column in rng.sample([name for name in layout if name not in _NEVER_NULL], rng.randrange(3)):
+        spoiled[column] = rng.choice([None, math.nan, math.inf]) if layout[column] == "double" else None
+    return spoiled
+
+
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory) -> str:
+    """The sample data plus repeated rows, repeated keys, nulls and non-finite numbers made up for the tests."""
+    rng, tables = random.Random(1), {}
+    for name, layout in STORED.items():
+        rows = sample_rows("sf0.01", name)
+        tables[name] = rows + [_spoiled(row, layout, rng) for row in rng.choices(rows, k=3 + len(rows) // 15)]
+    return write_data_dir(tmp_path_factory.mktemp("rough"), landed_pages=sample_rows("sf0.01", "landed_pages"), **tables)

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cache
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.layouts import LANDED_PAGES, STORED
+from dugout.operators.rows import local_table
 from dugout.session import build_session
 
 LAYOUTS = {**STORED, "landed_pages": LANDED_PAGES}
@@ -117,3 +119,25 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(found, tuples(expected))
     return len(found)
+
+
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return local_table(spark, rows, schema)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as far as adaptive execution has settled it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
