@@ -28,6 +28,16 @@ def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     return (df.select(*columns) if columns else df).distinct()
 
 
+def with_digest(df: DataFrame) -> DataFrame:
+    """Add ``digest``, 128 bits that stand for the whole row, so that repeats are found without shuffling it.
+
+    Hashing passes over nulls, so the places of the nulls are hashed too.
+    """
+    names = list(map(quoted, df.columns))
+    row = f"{', '.join(names)}, array({', '.join(f'{name} IS NULL' for name in names)})"
+    return df.selectExpr("*", f"struct(xxhash64(1, {row}) AS high, xxhash64(2, {row}) AS low) AS digest")
+
+
 def split_by_date(df: DataFrame, column: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """Split into the rows of all other dates, later ones included, and the rows of ``run_date``."""
     is_today = F.col(column).eqNullSafe(run_date)
@@ -52,8 +62,8 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is too small to split, ahead of costly work per row.
 
-    A scan that already has a partition per core, as any large one does, is not shuffled. Rows with
+    A scan that already keeps half the cores busy, as any large one does, is not shuffled. Rows with
     equal ``keys`` stay together.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -32,6 +32,7 @@ from dugout.plans.games import hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix_columns import BATTED_BALL_STATS, PARK_FACTORS, PITCHING_SPLIT_STATS, SEASON_STATS, WEATHER
 from dugout.settings import RUN_DATE
 from dugout.sources.tables import StoredTables, Tables, read_table
+from dugout.workspace import stage
 
 BATTER_SITUATION = ("mlb_id", "hand_split", "venue_split")
 PITCHER_SITUATION = ("oppt_pitch_mlb_id", "side_split")
@@ -83,7 +84,8 @@ def venue_sides(tables: Tables, run_date: date, current_only: bool = True) -> Da
         tables["team_link"], forecasts, "team_weather", "team", run_date, first, "_wt", current_only
     )
     factors = suffix_columns(tables["park_factor"], "_pf", keep=["side"])
-    return lookup(venues, factors, {"team_pf": "team_park"}, how="inner")
+    # Unstaged, the planner would take this join for larger than the games and broadcast those instead.
+    return stage(lookup(venues, factors, {"team_pf": "team_park"}, how="inner"))
 
 
 def attach_ballpark(games: DataFrame, sides: DataFrame, run_date: date) -> DataFrame:

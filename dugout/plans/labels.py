@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dugout.functions.baseball import BOX_SCORE, box_score_points
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import project_columns, summarise, union_tagged
-from dugout.operators.rows import distinct_rows, require
+from dugout.operators.rows import distinct_rows, require, with_digest
 from dugout.plans import job
 from dugout.plans.games import hitter_rows, id_pairs
 from dugout.settings import RUN_DATE
@@ -18,15 +18,20 @@ _RECONCILED_STATS = ("pa", "h", "hr", "bb", "so", "sb")
 _POINTS_TOLERANCE = 0.001
 
 
+def _without_repeats(table: DataFrame, *columns: str) -> DataFrame:
+    """The date and some columns of the validly dated rows, with wholly identical rows counted once."""
+    return validly_dated(distinct_rows(with_digest(table), "digest", "game_date", *columns))
+
+
 def _hitter_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of each hitter's day in both the feed and the logs, with exact repeats counted once.
 
     Each side is summed per day before they meet, so a doubleheader stays one row.
     """
     day, sums = ["mlb_id", "game_date"], {name: f"sum({name})" for name in BOX_SCORE}
-    games = validly_dated(distinct_rows(hitter_rows(spark, data_dir, "mlb_id")))
+    games = _without_repeats(hitter_rows(spark, data_dir, "mlb_id"), "mlb_id", "dk_points", "fd_points")
     feed = summarise(games, day, feed_rows="count(*)", dk_points="sum(dk_points)", fd_points="sum(fd_points)")
-    logs = validly_dated(distinct_rows(require(read_table(spark, data_dir, "fg_batters_daily"), "fg_id")))
+    logs = _without_repeats(require(read_table(spark, data_dir, "fg_batters_daily"), "fg_id"), "fg_id", *BOX_SCORE)
     linked = logs.join(id_pairs(read_table(spark, data_dir, "player_link")), "fg_id")
     return feed.join(summarise(linked, day, log_rows="count(*)", **sums), day)
 

@@ -138,10 +138,9 @@ def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, curre
         situations = pitcher_situations(hitters, tables, PITCHING_SPLIT_STATS, keep_sign)
         return numbered(situations, "pitcher", PITCHER_SITUATION, ("_ph",))
 
-    def stage_sides() -> DataFrame:
-        return workspace.stage(venue_sides(tables, run_date, current_only))
-
-    batters, pitchers, sides = workspace.run_together(hitters.sparkSession, [stage_batters, stage_pitchers, stage_sides])
+    batters, pitchers, sides = workspace.run_together(
+        hitters.sparkSession, [stage_batters, stage_pitchers, partial(venue_sides, tables, run_date, current_only)]
+    )
     located = attach_ballpark(validly_dated(spread(hitters)), sides, run_date).withColumn("w_dir", encode_wind())
     merged = attach_players(located, batters.drop("batter"), pitchers.drop("pitcher"))
     keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]

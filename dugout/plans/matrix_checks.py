@@ -9,7 +9,7 @@ from dugout.functions.text import normalize_code
 from dugout.operators.casting import date_of, with_date
 from dugout.operators.columns import summarise, union_all, union_tagged
 from dugout.operators.joins import lookup, splittable
-from dugout.operators.rows import distinct_rows, local_table, require
+from dugout.operators.rows import distinct_rows, local_table, require, with_digest
 from dugout.plans import job
 from dugout.plans.games import dated_logs, hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix import LABEL_KEYS, game_outcomes, merge_features
@@ -91,8 +91,8 @@ def _key_text(table: DataFrame, column: str) -> Column:
 def _repeated_keys(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     keys = ["key_1", "key_2"]
     texts = [*[_key_text(table, column) for column in columns], F.lit("")]
-    keyed = require(table.select(*texts[:2], F.struct("*")).toDF(*keys, "whole_row"), *keys)
-    variants = summarise(keyed, [*keys, "whole_row"], copies="count(*)")
+    keyed = require(with_digest(table).select(*texts[:2], "digest").toDF(*keys, "digest"), *keys)
+    variants = summarise(keyed, [*keys, "digest"], copies="count(*)")
     return summarise(variants, keys, row_count="sum(copies)", variants="count(*)").where("row_count > 1")
 
 

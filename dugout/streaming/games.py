@@ -9,7 +9,7 @@ from dugout.operators.casting import validly_dated, with_date
 from dugout.operators.columns import project_columns, summarise
 from dugout.operators.joins import join_labels
 from dugout.operators.linking import find_unlinked
-from dugout.operators.rows import filter_role, require
+from dugout.operators.rows import filter_role, require, with_digest
 from dugout.plans.matrix import LABEL_KEYS
 from dugout.plans.matrix_columns import POINT_TARGETS, TARGETS
 from dugout.streaming.sinks import StreamJob, keep_appending, keep_updated
@@ -17,10 +17,9 @@ from dugout.streaming.sinks import StreamJob, keep_appending, keep_updated
 
 def team_week_totals(games: DataFrame, output_dir: str) -> StreamJob:
     """Keep each club's batting totals per week. A row that the feed repeats exactly counts once."""
-    hitters = validly_dated(require(filter_role(games), "team"))
     # The state remembers a digest of each row instead of the row, whose notes can be thousands of characters.
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    weekly = hitters.select(digest.alias("digest"), "team", week_start("game_date").alias("week_start"), "pa", "dk_points")
+    hitters = validly_dated(with_digest(require(filter_role(games), "team")))
+    weekly = hitters.select("digest", "team", week_start("game_date").alias("week_start"), "pa", "dk_points")
     keys = ["team", "week_start"]
     totals = summarise(
         weekly.dropDuplicates(["digest"]),
