@@ -14,6 +14,10 @@ from dugout.functions.core import ColumnOrName, as_column, let
 _NUMBER_TEXT = r"\A[^0-9.+-]*+([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?)[^0-9.]*+\z"
 _ZERO = r"\A[-+0.]+([eE]|\z)"
 
+# Nearly all values have one of these forms, which a cast reads in half the time.
+_PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d*+)?+ ?%?\z"
+_PLAIN_DIGITS = r"\A\d{1,18}+\z"
+
 
 def _number_token(text: ColumnOrName) -> Column:
     """The number inside number text, or the empty text if there is none."""
@@ -38,7 +42,8 @@ def clean_numeric(text: ColumnOrName, keep_sign: bool = True) -> Column:
     """
     if not keep_sign:
         text = F.regexp_replace(text, "[^0-9.]+", "")
-    return let(_number_token(text), lambda token: finite(_token_value(token)))
+    any_form = let(_number_token(text), lambda token: finite(_token_value(token)))
+    return F.when(as_column(text).rlike(_PLAIN_NUMBER), F.replace(text, F.lit("%")).cast("double")).otherwise(any_form)
 
 
 def whole_number(text: ColumnOrName) -> Column:
@@ -51,7 +56,8 @@ def whole_number(text: ColumnOrName) -> Column:
         decorated = F.when(token.rlike(_ZERO), 0).when(is_whole, exact.try_cast("bigint"))
         return F.when(token != "", F.coalesce(token.try_cast("bigint"), decorated))
 
-    return let(_number_token(text), read)
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_DIGITS), text.cast("bigint")).otherwise(let(_number_token(text), read))
 
 
 def extract_int(text: ColumnOrName, pattern: str = r"(\d+)") -> Column:

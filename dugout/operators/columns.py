@@ -30,7 +30,9 @@ def project_columns(
     df: DataFrame, columns: Iterable[str], renames: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Select ``columns`` in order, giving those in ``renames`` their new names."""
-    renames = renames or {}
+    columns, renames = list(columns), renames or {}
+    if not renames and columns == df.columns:
+        return df
     return df.selectExpr(*[f"{quoted(name)} AS {quoted(renames.get(name, name))}" for name in columns])
 
 

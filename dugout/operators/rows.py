@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from dugout.functions.core import quoted, text_literal
 from dugout.operators.columns import summarise, union_all
 
+# Below this many bytes per core, a file scan leaves most cores idle.
+_SMALL_SHARE = 2**20
+
 
 def filter_role(df: DataFrame, column: str = "p_h", value: str = "H") -> DataFrame:
     """Keep the rows of one role, by default the hitters. Case matters."""
@@ -59,11 +62,12 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     return summarise(union_all([zeros, *ones]), ["stage"], total="sum(rows)")
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that is too small to split, ahead of costly work per row.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a table that is too small for Spark to split, ahead of costly work per row.
 
-    A scan that already keeps half the cores busy, as any large one does, is not shuffled. Rows with
-    equal ``keys`` stay together.
+    Rows with equal ``keys`` stay together. Large tables and streams are left as they are.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > cores * _SMALL_SHARE:
+        return df
+    return df.repartition(cores, *keys)

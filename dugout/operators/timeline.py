@@ -13,17 +13,19 @@ from dugout.functions.core import quoted
 from dugout.operators.columns import summarise, union_all, with_expressions
 
 
+def sum_before(column: str, keys: Sequence[str], day: str) -> str:
+    """SQL for a column's sum over the key's strictly earlier days, on a table with few rows per key and day."""
+    earlier = f"ORDER BY {quoted(day)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"coalesce(sum({quoted(column)}) OVER (PARTITION BY {', '.join(map(quoted, keys))} {earlier}), 0)"
+
+
 def totals_before(df: DataFrame, keys: Sequence[str], day: str, /, **amounts: str) -> DataFrame:
     """One row per key and day, with the sum of each SQL amount over the key's strictly earlier days.
 
     Nulls count as 0, so a key's first day has zeros.
     """
     daily = summarise(df, [*keys, day], **{name: f"sum({sql})" for name, sql in amounts.items()})
-    earlier = (
-        f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(day)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    return with_expressions(daily, {name: f"coalesce(sum({quoted(name)}) OVER ({earlier}), 0)" for name in amounts})
+    return with_expressions(daily, {name: sum_before(name, keys, day) for name in amounts})
 
 
 def latest_as_of(

@@ -9,7 +9,8 @@ FORECAST_ACCURACY = f"""
         SELECT * FROM {FORECAST_ROWS}
         QUALIFY row_number() OVER (PARTITION BY team, today ORDER BY {NEWEST_PAGE_FIRST}, record_no) = 1
     ), observed AS (
-        SELECT venue, game_date, avg("temp") AS "temp", avg(w_speed) AS w_speed FROM {GAMES} WHERE game_num = 1 GROUP BY ALL
+        SELECT venue, game_date, avg("temp") AS "temp", avg(w_speed) AS w_speed FROM {GAMES} WHERE game_num = 1
+        GROUP BY ALL
     )
     SELECT venue, count(*) AS pairs, avg(f.temp) AS forecast_temp, avg(o.temp) AS observed_temp,
            avg(f.w_speed) AS forecast_wind, avg(o.w_speed) AS observed_wind,
@@ -47,10 +48,12 @@ WEATHER_SCORING_SUMMARY = f"""
                CASE WHEN "temp" IS NULL THEN 'unknown' WHEN "temp" < 60 THEN 'cold' WHEN "temp" < 80 THEN 'mild'
                     ELSE 'hot' END AS warmth,
                CASE WHEN bat_hand || '/' || oppt_pitch_hand IN ('L/L', 'R/R') THEN 'same'
-                    WHEN bat_hand || '/' || oppt_pitch_hand IN ('L/R', 'R/L') THEN 'opposite' ELSE 'unknown' END AS matchup
+                    WHEN bat_hand || '/' || oppt_pitch_hand IN ('L/R', 'R/L') THEN 'opposite'
+                        ELSE 'unknown' END AS matchup
         FROM {HITTERS} WHERE dk_points IS NOT NULL
     )
     SELECT {each("coalesce(g.#, 'all') AS #", ["wind", "warmth", "matchup"])}, count(*) AS games,
-           coalesce(sum(pa), 0)::BIGINT AS pa, count(*) FILTER (dk_points >= 20) AS big_games, avg(dk_points) AS mean_points
+           coalesce(sum(pa), 0)::BIGINT AS pa, count(*) FILTER (dk_points >= 20) AS big_games,
+               avg(dk_points) AS mean_points
     FROM games g GROUP BY CUBE (g.wind, g.warmth, g.matchup) HAVING count(*) > 0
 """

@@ -43,7 +43,8 @@ def located_games(forecasts: str = FIRST_FORECASTS) -> str:
 
 
 LINK_BATTERS_AND_PITCHERS = """
-    SELECT guru_id, game_id, g.mlb_id, b.fg_id, b.dk_name, oppt_pitch_mlb_id, p.fg_id AS fg_id_pl, p.dk_name AS dk_name_pl
+    SELECT guru_id, game_id, g.mlb_id, b.fg_id, b.dk_name, oppt_pitch_mlb_id, p.fg_id AS fg_id_pl,
+           p.dk_name AS dk_name_pl
     FROM player_games g
     LEFT JOIN player_link b ON b.mlb_id = g.mlb_id
     LEFT JOIN player_link p ON p.mlb_id = g.oppt_pitch_mlb_id

@@ -60,7 +60,8 @@ def run_daily_batch(
     """
     root = output_dir or workspace.fresh_folder(spark, "daily")
     pages = read_landing_folder(spark, landing_dir) if landing_dir else read_pages(spark, data_dir)
-    tables = refresh_tables(StoredTables(spark, data_dir), pages.where(F.col("run_date") <= run_date), root, file_format)
+    so_far = pages.where(F.col("run_date") <= run_date)
+    tables = refresh_tables(StoredTables(spark, data_dir), so_far, root, file_format)
 
     def matrix() -> tuple[DataFrame, DataFrame]:
         store_matrix(*build_feature_table(tables, run_date), f"{root}/output", "batters", run_date, file_format)

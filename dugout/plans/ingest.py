@@ -75,11 +75,10 @@ def store_tables(
     if strict:
         _fail_on_any(rejects(records))
 
-    def store(name: str) -> DataFrame:
-        return write_current(stored_rows(records, name, sources[name]), root, name, file_format)
-
     quarantine = partial(write_current, rejects(records), f"{root}/rejects", job)
-    _, *stored = workspace.run_together(spark, [quarantine, *[partial(store, name) for name in sources]])
+    tables = stored_rows(records, sources)
+    writes = [partial(write_current, rows, root, name, file_format) for name, rows in tables.items()]
+    _, *stored = workspace.run_together(spark, [quarantine, *writes])
     return dict(zip(sources, stored, strict=True))
 
 

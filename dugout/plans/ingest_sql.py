@@ -39,7 +39,8 @@ INGEST_STAT_EXPORTS = f"""
     SELECT page_id, run_date, record_no::INT AS record_no, table_name,
            {each(present(_field("#")) + " AS #", ["name", "team", "fg_id"])},
            {whole(_field("season"))} AS season, {iso_date(_field("game_date"))} AS game_date,
-           list_transform(list_filter(f, lambda v, i: layout[i] NOT IN ('name', 'team', 'fg_id', 'season', 'game_date')),
+           list_transform(list_filter(f, lambda v,
+               i: layout[i] NOT IN ('name', 'team', 'fg_id', 'season', 'game_date')),
                           lambda v: {number("v")}) AS stats
     FROM {good(EXPORT_RECORDS)} JOIN {EXPORT_LAYOUTS} USING (table_name)
 """
@@ -62,7 +63,8 @@ REFUSED_INPUT = f"""
            if(record_no = 0, 'page', 'record') AS level
     FROM {ALL_RECORDS} WHERE NOT ok
     UNION ALL
-    SELECT page_id, 0, table_name, division, run_date, 'table' FROM landed_pages ANTI JOIN {TABLE_NAMES} USING (table_name)
+    SELECT page_id, 0, table_name, division, run_date, 'table'
+    FROM landed_pages ANTI JOIN {TABLE_NAMES} USING (table_name)
 """
 
 STACK_SPLIT_EXPORTS = f"""

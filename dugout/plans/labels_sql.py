@@ -22,7 +22,8 @@ LABEL_HITTER_DAYS = f"""
 """
 
 RECONCILE_FANTASY_POINTS = f"""
-    SELECT mlb_id, game_date, dk_points AS feed_points, log_points FROM {_DAYS} WHERE abs(dk_points - log_points) > 0.001
+    SELECT mlb_id, game_date, dk_points AS feed_points, log_points FROM {_DAYS}
+    WHERE abs(dk_points - log_points) > 0.001
 """
 
 

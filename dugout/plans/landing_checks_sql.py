@@ -48,6 +48,7 @@ FEED_CORRECTIONS = f"""
                lag(new_value) OVER w AS old_value, new_value
         FROM fields WINDOW w AS (PARTITION BY guru_id, game_id, field ORDER BY run_date, fetched_at, page_id)
     )
-    SELECT *, CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'cleared' ELSE 'corrected' END AS kind
+    SELECT *, CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'cleared'
+           ELSE 'corrected' END AS kind
     FROM compared WHERE previous_page_id IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """

@@ -87,7 +87,8 @@ AUDIT_TEAM_LINKS = f"""
     SELECT 'no_link' AS issue, * FROM venues ANTI JOIN team_link ON team_guru = name
     UNION ALL SELECT 'no_left_factor', * FROM linked ANTI JOIN sides ON team_guru = name AND side = 'L'
     UNION ALL SELECT 'no_right_factor', * FROM linked ANTI JOIN sides ON team_guru = name AND side = 'R'
-    UNION ALL SELECT 'no_weather_name', * FROM linked ANTI JOIN team_link ON team_guru = name AND team_weather IS NOT NULL
+    UNION ALL SELECT 'no_weather_name', *
+    FROM linked ANTI JOIN team_link ON team_guru = name AND team_weather IS NOT NULL
     UNION ALL SELECT DISTINCT 'orphan_forecast', team, 0 FROM weather_today ANTI JOIN team_link ON team_weather = team
               WHERE team IS NOT NULL
     UNION ALL SELECT DISTINCT 'orphan_park', team, 0 FROM park_factor ANTI JOIN team_link ON team_park = team

@@ -55,7 +55,7 @@ def _mentions(tables: Tables) -> DataFrame:
     feed, logs = with_date(tables["player_games"]), with_date(tables["fg_batters_daily"])
     mentions = [
         feed.selectExpr("mlb_id", "name_first_last AS name", "team", "p_h = 'P' AS is_pitcher", "game_date", "pa"),
-        tables["statcast_batters"].select("mlb_id", invert_name("name").alias("name"), F.lit(False).alias("is_pitcher")),
+        tables["statcast_batters"].select("mlb_id", invert_name("name").alias("name"), F.expr("false AS is_pitcher")),
         logs.selectExpr("fg_id", "name", "team", "false AS is_pitcher", "game_date", "pa"),
         tables["fg_batters"].selectExpr("fg_id", "name", "team", "false AS is_pitcher"),
         tables["fg_pitchers"].selectExpr("fg_id", "name", "team", "true AS is_pitcher"),

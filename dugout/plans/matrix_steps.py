@@ -148,7 +148,9 @@ def games_with_pitcher_links(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def games_with_venue_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hitter row with the names under which its venue's park and forecast are kept."""
-    games = with_date(_hitters(spark, data_dir, "game_date", "team", "oppt", "h_a", "hand", "oppt_pitch_hand", *WEATHER))
+    games = with_date(
+        _hitters(spark, data_dir, "game_date", "team", "oppt", "h_a", "hand", "oppt_pitch_hand", *WEATHER)
+    )
     return join_derived_key(games, read_table(spark, data_dir, "team_link"), "team_guru", derive_venue())
 
 

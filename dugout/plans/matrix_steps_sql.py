@@ -5,13 +5,22 @@ from dugout.functions.values_sql import each, first_last, number, unsigned_numbe
 from dugout.layouts import BATTED_BALLS, STORED
 from dugout.plans.context_sql import FIRST_FORECASTS, TODAY
 from dugout.plans.links_sql import FINDINGS, LINED_UP, UNLINKED
-from dugout.plans.matrix_columns import BATTED_BALL_STATS, BATTING_SPLIT_STATS, PARK_FACTORS, SEASON_STATS, TARGETS, WEATHER
+from dugout.plans.matrix_columns import (
+    BATTED_BALL_STATS,
+    BATTING_SPLIT_STATS,
+    PARK_FACTORS,
+    SEASON_STATS,
+    TARGETS,
+    WEATHER,
+)
 from dugout.plans.matrix_sql import batter_matrix
 from dugout.sources.tables_sql import HITTERS, LOGS, numbers, table
 
 HITTER_GAMES = f"SELECT * FROM {table('player_games')} WHERE p_h = 'H'"
 
-HITTER_IDENTITIES = f"SELECT name_first_last AS name, team, raw_date, dk_pos, fd_pos, dk_salary, fd_salary FROM {HITTERS}"
+HITTER_IDENTITIES = f"""
+    SELECT name_first_last AS name, team, raw_date, dk_pos, fd_pos, dk_salary, fd_salary FROM {HITTERS}
+"""
 
 GAME_VENUES = f"SELECT guru_id, game_id, team, oppt, h_a, venue FROM {HITTERS}"
 
@@ -84,7 +93,8 @@ GAMES_WITH_EFFECTIVE_WEATHER = f"""
 """
 
 GAMES_WITH_BOX_SCORES = f"""
-    SELECT fg_id, game_date, guru_id, game_id, mlb_id, oppt_pitch_hand, dk_name, {each("d.#::DOUBLE AS #_bd", BOX_SCORE)}
+    SELECT fg_id, game_date, guru_id, game_id, mlb_id, oppt_pitch_hand, dk_name,
+           {each("d.#::DOUBLE AS #_bd", BOX_SCORE)}
     FROM ({GAMES_WITH_BATTER_LINKS}) JOIN {LOGS} d USING (fg_id, game_date)
 """
 

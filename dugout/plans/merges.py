@@ -50,7 +50,7 @@ def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -
     if stored is None:
         texts = {n: "double" for n, kind in seed.dtypes if kind == "string" and source.layout[n] == "double"}
         no_source = {n: f"CAST(NULL AS {kind})" for n, kind in incoming.dtypes if n in version.values()}
-        stored = with_expressions(parse_columns(with_date(spread(seed)), texts), no_source)
+        stored = with_expressions(parse_columns(with_date(spread(seed) if texts else seed), texts), no_source)
     return versions.replace(replace_groups(stored.drop("action"), incoming, keys, list(version.values())))
 
 

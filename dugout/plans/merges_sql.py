@@ -12,7 +12,8 @@ UPSERT_GAME_FEED = f"""
         QUALIFY row_number() OVER (PARTITION BY guru_id, game_id ORDER BY {NEWEST_PAGE_FIRST}, record_no DESC) = 1
     )
     SELECT {each('"#"', GAME_FEED)}, if(is_stored, 'updated', 'inserted') AS action, page_id AS source_page_id
-    FROM newest LEFT JOIN (SELECT DISTINCT guru_id, game_id, true AS is_stored FROM player_games) USING (guru_id, game_id)
+    FROM newest LEFT JOIN (SELECT DISTINCT guru_id, game_id, true AS is_stored FROM player_games)
+        USING (guru_id, game_id)
     UNION ALL
     SELECT {each('"#"', GAME_FEED)}, 'kept', NULL FROM {GAMES} ANTI JOIN newest USING (guru_id, game_id)
 """

@@ -37,8 +37,8 @@ def _good_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def _current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    records = read_records(read_pages(spark, data_dir), sources_named(name), newest_only=True)
-    return stored_rows(records, name, SOURCES[name])
+    sources = sources_named(name)
+    return stored_rows(read_records(read_pages(spark, data_dir), sources, newest_only=True), sources)[name]
 
 
 def _per_block(spark: SparkSession, data_dir: str, *fields: str, **derived: Column) -> DataFrame:

@@ -58,7 +58,8 @@ REPAIRED_SALARY_LISTS = f"""
 SALARY_ROLES = f"SELECT {_RECORD}, f[2] AS code, if({number('f[2]')} = 1, 'p', 'h') AS p_h FROM {good(SALARY_RECORDS)}"
 
 ODDS_DAYS = f"""
-    SELECT {_RECORD}, {trimmed("f[1]")} AS team, fetched_at::DATE AS landed_on, run_date AS today FROM {good(ODDS_RECORDS)}
+    SELECT {_RECORD}, {trimmed("f[1]")} AS team, fetched_at::DATE AS landed_on, run_date AS today
+    FROM {good(ODDS_RECORDS)}
 """
 
 FORECAST_START_HOURS = f"SELECT {_RECORD}, opening.clock, start_hour FROM {FORECAST_BLOCKS}"

@@ -18,7 +18,8 @@ BUILD_PITCHER_MATRIX = f"""
         FROM {numbers("fg_pitcher_splits", "fg_id, split", ["w_oba", "k_perc", "fip", "whip"])}
         JOIN {ID_PAIRS} USING (fg_id) GROUP BY ALL
     ), opponents AS (
-        SELECT lower(team) AS club, upper(table_name[-3]) AS throws, {each("avg(#) AS #_opp", ["w_oba", "k_perc", "iso"])}
+        SELECT lower(team) AS club, upper(table_name[-3]) AS throws,
+               {each("avg(#) AS #_opp", ["w_oba", "k_perc", "iso"])}
         FROM {typed(*TEAM_SPLITS, newest_only=True)} GROUP BY ALL
     ), parks AS (
         SELECT team_guru, avg(hr_factor) AS hr_factor_pf, avg(runs_factor) AS runs_factor_pf
@@ -31,7 +32,8 @@ BUILD_PITCHER_MATRIX = f"""
         LEFT JOIN seasons s ON s.mlb_id = g.mlb_id
         LEFT JOIN splits l ON l.mlb_id = g.mlb_id AND l.split = 'lhb'
         LEFT JOIN splits r ON r.mlb_id = g.mlb_id AND r.split = 'rhb'
-        LEFT JOIN splits v ON v.mlb_id = g.mlb_id AND v.split = CASE upper(h_a) WHEN 'H' THEN 'home' WHEN 'A' THEN 'away' END
+        LEFT JOIN splits v ON v.mlb_id = g.mlb_id
+            AND v.split = CASE upper(h_a) WHEN 'H' THEN 'home' WHEN 'A' THEN 'away' END
         LEFT JOIN opponents ON club = g.oppt AND throws = g.hand
         LEFT JOIN parks ON team_guru = g.venue
         WHERE p_h = 'P' AND gs = 1 AND game_date IS NOT NULL

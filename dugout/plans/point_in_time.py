@@ -13,7 +13,6 @@ Each game gives one row, whatever the tables repeat.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +24,14 @@ from dugout.functions.weather import encode_wind
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, with_expressions
 from dugout.operators.features import blank_targets, impute_running_mean
-from dugout.operators.joins import lookup, splittable
+from dugout.operators.joins import join_null_safe, splittable
 from dugout.operators.ranking import descending, first_per_key
 from dugout.operators.rows import distinct_rows, filter_role, require, split_by_date, spread
-from dugout.operators.timeline import latest_as_of, totals_before
-from dugout.operators.vectors import unpack, vector_of
+from dugout.operators.timeline import latest_as_of, sum_before
+from dugout.operators.vectors import vector_of
 from dugout.plans import job
 from dugout.plans.ballparks import venue_forecasts
-from dugout.plans.context import with_situation
+from dugout.plans.context import BATTER_SITUATION, PITCHER_SITUATION, with_situation
 from dugout.plans.games import id_pairs
 from dugout.plans.matrix import as_matrix, store_matrix
 from dugout.plans.matrix_columns import (
@@ -102,13 +101,14 @@ _RATES = {
 # The season table spells three of them without the underscore.
 _RATES |= {name.replace("_", ""): _RATES[name] for name in ("w_oba", "w_raa", "w_rc")}
 
-# For each feature suffix: whose earlier games it sums up, and into which rates.
-_RECORDS = {
-    "_ph": (("oppt_pitch_mlb_id", "side_split"), PITCHING_SPLIT_STATS),
-    "_bh": (("mlb_id", "hand_split"), BATTING_SPLIT_STATS),
-    "_ha": (("mlb_id", "venue_split"), BATTING_SPLIT_STATS),
-    "_b": (("mlb_id",), [name for name in SEASON_STATS if name in _RATES]),
+# For each feature suffix: the player's situation that it sums up over earlier games, and into which rates.
+_BATTER_RECORDS = {
+    "_b": ((), [name for name in SEASON_STATS if name in _RATES]),
+    "_bh": (("hand_split",), BATTING_SPLIT_STATS),
+    "_ha": (("venue_split",), BATTING_SPLIT_STATS),
 }
+_PITCHER_RECORDS = {"_ph": (("side_split",), PITCHING_SPLIT_STATS)}
+
 # For each feature suffix: the table to look up as of the game, and what only that table can give.
 _DOWNLOADS = {
     "_b": ("fg_batters", [name for name in SEASON_STATS if name not in _RATES and name != "age"]),
@@ -126,7 +126,7 @@ def _logged_games(tables: Tables) -> DataFrame:
     details = [name for name in (*IDS, *_SITUATION, *WEATHER, "prior_adi", *POINT_TARGETS) if name not in _GAME_KEY]
     games = first_per_key(project_columns(hitters, [*_GAME_KEY, *details]), _GAME_KEY, descending(details))
 
-    numbers, day = list(dict.fromkeys([*BOX_SCORE, *_SUMMED, *_WEIGHTED])), ["mlb_id", "game_date"]
+    numbers, day = list(dict.fromkeys([*BOX_SCORE, *_SUMMED, *_WEIGHTED])), list(_PLAYER_DAY)
     logs = select_numbers(validly_dated(spread(tables["fg_batters_daily"])), ["fg_id", "game_date"], numbers)
     linked = logs.join(id_pairs(tables["player_link"]), "fg_id").withColumn("dk_points", box_score_points())
     by_points = summarise(linked, [*day, "dk_points"], own_log=f"max(struct({', '.join(numbers)}))")
@@ -137,9 +137,20 @@ def _logged_games(tables: Tables) -> DataFrame:
     )
 
 
-def _record_before(games: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> DataFrame:
-    totals = totals_before(require(games, *keys), keys, "game_date", **_AMOUNTS)
-    return totals.selectExpr(*keys, "game_date", f"{vector_of(_RATES[name] for name in stats)} AS record")
+def _with_records(
+    rows: DataFrame, games: DataFrame, situation: Sequence[str], records: Mapping[str, tuple]
+) -> DataFrame:
+    """Attach a vector ``record<suffix>`` of earlier rates for each of one player's ``records``.
+
+    ``situation`` starts with the player's id. All windows share that key, and so share one shuffle.
+    """
+    player, keys = situation[0], [*situation, "game_date"]
+    days = summarise(require(games, player), keys, **{f"day_{name}": f"sum({sql})" for name, sql in _AMOUNTS.items()})
+    for suffix, (splits, stats) in records.items():
+        earlier = {name: sum_before(f"day_{name}", [player, *splits], "game_date") for name in _AMOUNTS}
+        rates = f"{vector_of(_RATES[name] for name in stats)} AS record{suffix}"
+        days = with_expressions(days, earlier).selectExpr(f"* EXCEPT ({', '.join(_AMOUNTS)})", rates)
+    return join_null_safe(rows, splittable(days.select(*keys, days.colRegex("`record.*`"))), keys, "left")
 
 
 def _versions(tables: Tables, pages: DataFrame, name: str, stats: Sequence[str], run_date: date) -> DataFrame:
@@ -156,9 +167,8 @@ def _versions(tables: Tables, pages: DataFrame, name: str, stats: Sequence[str],
 
 def _pregame_forecasts(tables: Tables, pages: DataFrame) -> DataFrame:
     """Per venue and day, the last ``forecast`` that landed before the first pitch."""
-    landed = venue_forecasts(pages, tables["team_link"], ["game_time", *WEATHER]).where(
-        "date(fetched_at) < today OR date(fetched_at) = today AND hour(fetched_at) + minute(fetched_at) / 100 < game_time"
-    )
+    is_in_time = "(date(fetched_at), hour(fetched_at) + minute(fetched_at) / 100) < (today, game_time)"
+    landed = venue_forecasts(pages, tables["team_link"], ["game_time", *WEATHER]).where(is_in_time)
     venues = tables["team_link"].selectExpr("team_weather AS team", "team_guru AS venue")
     stored = validly_dated(tables["weather_today"], "today").join(splittable(venues.distinct()), "team")
     order = [*descending(PAGE_AGE), *[F.asc_nulls_last(name) for name in ("game_time", *WEATHER)]]
@@ -169,44 +179,48 @@ def _pregame_forecasts(tables: Tables, pages: DataFrame) -> DataFrame:
 def _park_factors(tables: Tables) -> DataFrame:
     venues = distinct_rows(tables["team_link"], "team_guru", "team_park").toDF("venue", "team")
     sides = tables["park_factor"].withColumn("bat_hand", normalize_code("side", width=1)).join(venues, "team")
-    return summarise(sides, ["venue", "bat_hand"], **{name: f"avg({name})" for name in PARK_FACTORS})
+    return summarise(sides, ["venue", "bat_hand"], **{f"{name}_pf": f"avg({name})" for name in PARK_FACTORS})
 
 
-def _same(*keys: str) -> Mapping[str, str]:
-    return {key: key for key in keys}
+def _ages(tables: Tables) -> DataFrame:
+    """A batter's age holds for the whole season, so the latest table gives nothing away."""
+    return summarise(tables["fg_batters"].join(id_pairs(tables["player_link"]), "fg_id"), ["mlb_id"], age_b="max(age)")
+
+
+def _feature_vector() -> str:
+    """SQL for ``FEATURES`` from the attached vectors. Those in none of them are plain columns."""
+    features = {name: name for name in FEATURES}
+    for prefix, sources in {"download": _DOWNLOADS, "record": _BATTER_RECORDS | _PITCHER_RECORDS}.items():
+        for suffix, (_, stats) in sources.items():
+            features |= {name + suffix: f"{prefix}{suffix}[{index}]" for index, name in enumerate(stats)}
+    return vector_of(features.values())
 
 
 def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The leak-free matrix as (train, valid), both with ``MATRIX_COLUMNS``."""
     pages = pages.where(F.col("run_date") <= run_date)
-    prepared = [
+    games, parks, forecasts, ages, *downloads = workspace.stage_all(
         _logged_games(tables).where(F.col("game_date") <= run_date),
+        _park_factors(tables),
         _pregame_forecasts(tables, pages),
+        _ages(tables),
         *[_versions(tables, pages, name, stats, run_date) for name, stats in _DOWNLOADS.values()],
-    ]
-    games, forecasts, *downloads = workspace.run_together(
-        pages.sparkSession, [partial(workspace.stage, df) for df in prepared]
     )
 
-    rows = lookup(games, splittable(_park_factors(tables)), _same("venue", "bat_hand"), "_pf", "inner")
-    rows = lookup(rows, forecasts, _same("venue", "game_date"))
     is_recorded = f"forecast IS NULL AND game_date < DATE '{run_date}'"
     weather = {name: f"if({is_recorded}, {name}, forecast.{name})" for name in WEATHER}
+    rows = games.join(parks, ["venue", "bat_hand"]).join(forecasts, ["venue", "game_date"], "left")
     rows = with_expressions(rows, weather | {f"{name}_bd": name for name in BOX_SCORE})
-
-    ages = summarise(tables["fg_batters"].join(id_pairs(tables["player_link"]), "fg_id"), ["mlb_id"], age="max(age)")
-    rows = lookup(rows.withColumn("w_dir", encode_wind()), splittable(ages), _same("mlb_id"), "_b")
-    features = {name: name for name in FEATURES}
-    for (suffix, (_, stats)), versions in zip(_DOWNLOADS.items(), downloads, strict=True):
+    rows = rows.withColumn("w_dir", encode_wind()).join(ages, "mlb_id", "left")
+    for suffix, versions in zip(_DOWNLOADS, downloads, strict=True):
         current = latest_as_of(require(games, "mlb_id"), versions, ["mlb_id"], "game_date", "known", RECORD_AGE)
-        rows = lookup(rows, splittable(current.select(*_PLAYER_DAY, "download")), _same(*_PLAYER_DAY), suffix)
-        features |= {name + suffix: f"download{suffix}[{index}]" for index, name in enumerate(stats)}
-    for suffix, (keys, stats) in _RECORDS.items():
-        rows = lookup(rows, splittable(_record_before(games, keys, stats)), _same(*keys, "game_date"), suffix)
-        features |= {name + suffix: f"record{suffix}[{index}]" for index, name in enumerate(stats)}
-
-    merged = workspace.stage(rows.selectExpr(*IDS, "is_logged", *TARGETS, f"{vector_of(features.values())} AS features"))
-    history, today = split_by_date(impute_running_mean(merged, "features", "game_date"), "game_date", run_date)
+        current = current.selectExpr(*_PLAYER_DAY, f"download AS download{suffix}")
+        rows = splittable(rows).join(splittable(current), list(_PLAYER_DAY), "left")
+    rows = _with_records(rows, games, PITCHER_SITUATION, _PITCHER_RECORDS)
+    rows = _with_records(rows, games, BATTER_SITUATION, _BATTER_RECORDS)
+
+    merged = workspace.stage(rows.selectExpr(*IDS, "is_logged", *TARGETS, f"{_feature_vector()} AS features"))
+    history, today = split_by_date(impute_running_mean(spread(merged), "features", "game_date"), "game_date", run_date)
     return as_matrix(history.where("is_logged")), as_matrix(blank_targets(today, TARGETS))
 
 

@@ -24,7 +24,9 @@ _WHO = ("dataset", "name_first_last", "team", "game_date")
 _HOMERED = "(hr_bd >= 1) IS TRUE"
 
 
-def _model_rows(tables: Tables, targets: Sequence[str], run_date: date, holdout_start: date) -> tuple[DataFrame, DataFrame]:
+def _model_rows(
+    tables: Tables, targets: Sequence[str], run_date: date, holdout_start: date
+) -> tuple[DataFrame, DataFrame]:
     """The rows that a model is fitted on, and the ``holdout`` and ``valid`` rows that it scores."""
     merged = merge_features(tables, run_date).imputed()
     (train, valid), is_early = label_games(merged, tables, run_date), F.col("game_date") < holdout_start

@@ -30,7 +30,8 @@ SALARY_HISTORY = f"""
 SALARY_VALUE_LEADERS = f"""
     WITH entries AS (
         SELECT *, unnest(string_split(positions, '/')) AS pos, 1000 * points / salary AS value FROM {_BY_SITE}
-        WHERE site IN ('dk', 'fd') AND guru_id IS NOT NULL AND game_date IS NOT NULL AND points IS NOT NULL AND salary > 0
+        WHERE site IN ('dk', 'fd') AND guru_id IS NOT NULL AND game_date IS NOT NULL AND points IS NOT NULL
+            AND salary > 0
     ), kept AS (
         SELECT * FROM entries WHERE pos != ''
         QUALIFY row_number() OVER (PARTITION BY game_date, site, pos, guru_id ORDER BY value DESC, salary) = 1

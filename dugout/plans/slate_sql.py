@@ -17,7 +17,8 @@ SLATE_BOARD = f"""
         FULL JOIN (FROM listings WHERE table_name = 'fanduels') fd USING (run_date, guru_id)
     ), odds AS (
         SELECT * FROM {ODDS_ROWS}
-        QUALIFY row_number() OVER (PARTITION BY today, lower(team), lower(oppo) ORDER BY {NEWEST_PAGE_FIRST}, record_no) = 1
+        QUALIFY row_number() OVER (PARTITION BY today, lower(team), lower(oppo) ORDER BY {NEWEST_PAGE_FIRST},
+            record_no) = 1
     ), weather AS (
         SELECT * FROM {FORECAST_ROWS} JOIN team_link ON team_weather = team
         QUALIFY row_number() OVER (PARTITION BY today, team_guru ORDER BY {NEWEST_PAGE_FIRST}, record_no) = 1

@@ -9,7 +9,8 @@ STYLE_PROFILES = f"""
         SELECT fg_id, {each("avg(#) AS #", STYLE_STATS)} FROM {numbers("fg_batters", "fg_id, pa", STYLE_STATS)}
         WHERE fg_id IS NOT NULL AND pa >= 50 AND {" + ".join(STYLE_STATS)} IS NOT NULL GROUP BY fg_id
     )
-    SELECT fg_id, [{each("coalesce((# - avg(#) OVER ()) / nullif(stddev_pop(#) OVER (), 0), 0)", STYLE_STATS)}] AS profile
+    SELECT fg_id, [{each("coalesce((# - avg(#) OVER ()) / nullif(stddev_pop(#) OVER (), 0), 0)", STYLE_STATS)}] AS
+           profile
     FROM batters
 """
 

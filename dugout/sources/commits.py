@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout import workspace
+from dugout.sources.storage import MARK_SUCCESS
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class CommitFolder:
         """Store ``df`` as a commit, replacing an unfinished try. False if the commit was already finished."""
         if self.has(number):
             return False
-        df.write.parquet(self._folder(number), mode="overwrite")
+        df.write.options(**MARK_SUCCESS).parquet(self._folder(number), mode="overwrite")
         return True
 
     def read(self, numbers: Iterable[int] | None = None, schema: str | None = None) -> DataFrame:

@@ -17,6 +17,10 @@ _CSV_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 _NEXT_CSV_FIELD = rf'\G"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
 
+# Most lines have no comma or quote inside a field, and split in half the time.
+_PLAIN_CSV_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_PLAIN_CSV_LINE = rf"\A{_PLAIN_CSV_FIELD}(?:,{_PLAIN_CSV_FIELD})*+\z"
+
 
 class _Lines(PageFormat):
     """The header's names are ignored, but it must have as many fields as a record."""
@@ -41,7 +45,8 @@ class QuotedCsv(_Lines):
     def fields(self, record: Column) -> Column:
         found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CSV_FIELD), 1)
         unescaped = F.transform(found, lambda field: repair_text(field, {'""': '"'}))
-        return F.when(record.rlike(_CSV_LINE), unescaped)
+        plain = F.split(repair_text(record, {'"': ""}), ",")
+        return F.when(record.rlike(_PLAIN_CSV_LINE), plain).when(record.rlike(_CSV_LINE), unescaped)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -15,9 +15,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout import workspace
-from dugout.functions.core import text_literal
 from dugout.layouts import ddl
 from dugout.operators.columns import summarise, union_tagged
+from dugout.operators.joins import lookup
+from dugout.operators.rows import local_table
 from dugout.sources.commits import CommitFolder
 from dugout.sources.records import LINEAGE, REJECT_LAYOUT, pages_of, read_records, rejects, stage_by_table, stored_rows
 from dugout.sources.registry import SOURCES, Sources
@@ -45,13 +46,10 @@ class PageHistory:
 
     def _of_finished_tables(self, name: str, schema: str) -> DataFrame:
         commits = self._commits()
-        finished = [
-            f"(table_name = {text_literal(table)} AND `commit` IN ({', '.join(map(str, commits[table]))}))"
-            for table in self.sources
-            if commits[table]
-        ]
+        pairs = [(table, number) for table in self.sources for number in commits[table]]
+        finished = local_table(self.spark, pairs, "table_name string, commit int")
         rows = self._folder(name).read(commits[name], schema)
-        return rows.where(" OR ".join(finished) or "false").drop("commit")
+        return lookup(rows, finished, {"table_name": "table_name", "commit": "commit"}, how="left_semi").drop("commit")
 
     def pages(self) -> DataFrame:
         """The finished pages, each with the ``status`` ``sound`` or ``broken``."""
@@ -92,22 +90,24 @@ class PageHistory:
                 ledger.select("table_name").distinct().collect,
             ],
         )
+        tables = stored_rows(records, {name: source for name, source in self.sources.items() if (name,) in present})
 
         def store(name: str) -> None:
-            self._folder(name).write(stored_rows(records, name, self.sources[name]), number)
+            self._folder(name).write(tables[name], number)
             if on_stored:
                 on_stored(name)
 
-        names = [name for name in self.sources if (name,) in present]
-        workspace.run_together(self.spark, [partial(store, name) for name in names])
-        return names
+        workspace.run_together(self.spark, [partial(store, name) for name in tables])
+        return list(tables)
 
     def load_new(self, pages: DataFrame, on_stored: Callable[[str], None] | None = None) -> list[str]:
         """Store the pages that are not finished yet, and return the names of their tables."""
-        # Comparing ids first keeps the texts of finished pages out of the shuffle.
-        landed = pages_of(pages, self.sources).select("page_id")
+        # Comparing ids first keeps finished pages out of the shuffle, and lets the scan skip the older ones.
+        landed = pages_of(pages, self.sources).select("page_id", "fetched_at")
         waiting = workspace.stage(landed.join(self.pages(), "page_id", "left_anti"))
-        if waiting.isEmpty():
+        (earliest,) = waiting.selectExpr("string(min(fetched_at))").first()
+        if earliest is None:
             return []
+        recent = pages.where(f"fetched_at >= TIMESTAMP_NTZ '{earliest}'")
         unused = 1 + max((number for numbers in self._commits().values() for number in numbers), default=-1)
-        return self.load(pages.join(waiting, "page_id", "left_semi"), unused, on_stored)
+        return self.load(recent.join(waiting, "page_id", "left_semi"), unused, on_stored)

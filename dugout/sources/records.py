@@ -135,19 +135,18 @@ def stage_by_table(records: DataFrame) -> DataFrame:
     return stage(without_good_text, partition_by=["table_name"])
 
 
-def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:
-    """The good records of one table as they are stored: ``LINEAGE``, then the layout."""
-    rows = typed_rows(pages_of(records, {name: source}), source)
-    return project_columns(rows, [*LINEAGE, *source.layout])
+def stored_rows(records: DataFrame, sources: Sources) -> dict[str, DataFrame]:
+    """The good records of each table as they are stored: ``LINEAGE``, then the layout."""
+    others = [name for name in RECORD_COLUMNS if name not in LINEAGE]
+    typed = {source: typed_rows(records, source) for source in set(sources.values())}
+    return {name: typed[source].where(_is_one_of([name])).drop(*others) for name, source in sources.items()}
 
 
 def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False) -> DataFrame:
     """The records of the given tables, optionally only those of each division's newest sound page."""
-    pages = pages_of(pages, sources)
-    if not pages.isStreaming:
-        # With many tables, sharing out whole tables keeps a small run from writing hundreds of tiny files.
-        pages = spread(pages, "table_name") if len(sources) > _FEW_TABLES else spread(pages)
-    checked = check_pages(pages, sources)
+    # With many tables, sharing out whole tables keeps a small run from writing hundreds of tiny files.
+    together = ["table_name"] if len(sources) > _FEW_TABLES else []
+    checked = check_pages(spread(pages_of(pages, sources), *together), sources)
     return split_records(drop_superseded(checked) if newest_only else checked, sources)
 
 

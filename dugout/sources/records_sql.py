@@ -30,13 +30,15 @@ def pages(names: Iterable[str]) -> str:
 def between(text: str, start: str, end: str) -> str:
     """The text between the first ``start`` and the next ``end``."""
     rest = f"substr({text}, strpos({text}, '{start}') + {len(start)})"
-    return f"CASE WHEN contains({text}, '{start}') AND contains({rest}, '{end}') THEN split_part({rest}, '{end}', 1) END"
+    has_both = f"contains({text}, '{start}') AND contains({rest}, '{end}')"
+    return f"CASE WHEN {has_both} THEN split_part({rest}, '{end}', 1) END"
 
 
 def _lines(names: Iterable[str], content: str, fields: str, fits: str) -> str:
     return rf"""(
         WITH cut AS (
-            SELECT {PAGE}, list_filter(regexp_split_to_array({content}, '\r?\n'), lambda l: {trimmed("l")} != '') AS lines
+            SELECT {PAGE}, list_filter(regexp_split_to_array({content}, '\r?\n'),
+                   lambda l: {trimmed("l")} != '') AS lines
             FROM {pages(names)}
         ), numbered AS (
             SELECT {PAGE}, unnest(range(greatest(len(lines), 1))) AS record_no, unnest(lines) AS line FROM cut
@@ -77,7 +79,10 @@ FEED_RECORDS = _lines(
     ["player_games"], r"regexp_replace(text, '(?sm)^\*-ADI.*', '')", "string_split(line, ':')", _FITS_WITH_SURPLUS
 )
 SALARY_RECORDS = _lines(
-    ["draftkings", "fanduels"], f"replace({SALARY_LIST}, ';;;;;', ';;;;')", "string_split(line, ';')", _FITS_WITH_SURPLUS
+    ["draftkings", "fanduels"],
+    f"replace({SALARY_LIST}, ';;;;;', ';;;;')",
+    "string_split(line, ';')",
+    _FITS_WITH_SURPLUS,
 )
 BOARD_RECORDS = _objects(
     "statcast_batters",
@@ -95,7 +100,8 @@ ODDS_RECORDS = _objects(
 
 
 def _cells(label: str) -> str:
-    return f"regexp_extract_all(regexp_extract(block, '<tr><td[^>]*>{label}</td>(.*?)</tr>', 1), '<td[^>]*>(.*?)</td>', 1)"
+    row = f"regexp_extract(block, '<tr><td[^>]*>{label}</td>(.*?)</tr>', 1)"
+    return f"regexp_extract_all({row}, '<td[^>]*>(.*?)</td>', 1)"
 
 
 _OPENING = r"(?s)^[^\x{96}]*? at ([^\x{96}]+)\x{96} ((\d\d?):(\d\d) (\w+)) -(.*)"
@@ -109,7 +115,8 @@ FORECAST_RECORDS = rf"""(
     ), pieces AS (
         SELECT *, regexp_extract(block, '{_OPENING}', ['home', 'clock', 'h', 'mm', 'zone', 'rest']) AS opening,
                nullif(regexp_extract(block, 'Wind: <br>Avg (\S+) mph<br>', 1), '') AS speed,
-               nullif(regexp_extract(block, '/weather/wind/\d+/([nsew]|[ns][ew]|[ne]ne|[es]se|[sw]sw|[wn]nw)\.gif', 1), '')
+               nullif(regexp_extract(block, '/weather/wind/\d+/([nsew]|[ns][ew]|[ne]ne|[es]se|[sw]sw|[wn]nw)\.gif', 1),
+                   '')
                    AS bearing,
                {_cells("Time:")} AS times, {_cells("Temp:")} AS temps, {_cells("Humidity:")} AS humidities,
                {_cells("Feels like:")} AS feels, {_cells("Condition:")} AS skies, {_cells("Precip%:")} AS precips
@@ -121,7 +128,8 @@ FORECAST_RECORDS = rf"""(
            coalesce(list_position(list_transform(times, lambda t: {number("t")}), start_hour), 1) AS slot,
            CASE WHEN record_no = 0 THEN sound ELSE start_hour IS NOT NULL AND (
                dome OR speed IS NOT NULL AND bearing IS NOT NULL
-               AND [{each("len(#)", ["times", "temps", "humidities", "feels", "skies", "precips"])}] = [9, 9, 9, 9, 9, 9]
+               AND [{each("len(#)", ["times", "temps", "humidities", "feels", "skies", "precips"])}] = [9, 9, 9, 9, 9,
+                   9]
            ) END AS ok
     FROM pieces
 )"""

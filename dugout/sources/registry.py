@@ -1,7 +1,7 @@
 """The twenty downloaded tables: the format in which each arrives and the layout that it binds to."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from dugout import layouts
 from dugout.layouts import Layout
@@ -21,7 +21,7 @@ class Source:
     """How the pages of one table are read."""
 
     format: PageFormat
-    layout: Layout
+    layout: Layout = field(hash=False)
 
 
 Sources = Mapping[str, Source]

@@ -1,5 +1,6 @@
 """Output tables: *current* ones that each run replaces, and dated *snapshots* that keep every run."""
 
+import re
 from datetime import date
 from typing import Literal
 
@@ -11,10 +12,20 @@ from dugout.sources.csv_files import CSV_OPTIONS
 
 FileFormat = Literal["parquet", "csv"]
 
+# Readers tell finished output by its marker file, which some clusters switch off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _table_path(root: str, name: str) -> str:
+    # Writing replaces a folder, so a name must not be able to point at the root or out of it.
+    if not re.fullmatch(r"[A-Za-z]\w*", name):
+        raise ValueError(f"Not a table name: {name!r}")
+    return f"{root}/{name}"
+
 
 def _replace(df: DataFrame, path: str, file_format: FileFormat) -> None:
     options = CSV_OPTIONS if file_format == "csv" else {}
-    df.write.save(path, format=file_format, mode="overwrite", **options)
+    df.write.save(path, format=file_format, mode="overwrite", **MARK_SUCCESS, **options)
 
 
 def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: FileFormat) -> DataFrame:
@@ -24,7 +35,7 @@ def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: Fi
 
 def write_current(df: DataFrame, root: str, name: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Replace the table ``<root>/<name>`` and return the stored copy."""
-    _replace(df, f"{root}/{name}", file_format)
+    _replace(df, _table_path(root, name), file_format)
     return read_current(df.sparkSession, root, name, dict(df.dtypes), file_format)
 
 
@@ -32,11 +43,11 @@ def read_current(
     spark: SparkSession, root: str, name: str, layout: Layout | None = None, file_format: FileFormat = "parquet"
 ) -> DataFrame:
     """A table stored by ``write_current``."""
-    return _read(spark, f"{root}/{name}", layout, file_format)
+    return _read(spark, _table_path(root, name), layout, file_format)
 
 
 def _snapshot_path(root: str, name: str, run_date: date) -> str:
-    return f"{root}/{name}/run_date={run_date.isoformat()}"
+    return f"{_table_path(root, name)}/run_date={run_date.isoformat()}"
 
 
 def write_snapshot(
@@ -70,4 +81,4 @@ def read_snapshots(
     spark: SparkSession, root: str, name: str, layout: Layout | None = None, file_format: FileFormat = "parquet"
 ) -> DataFrame:
     """All days of a table stored by ``write_snapshot``, with their ``run_date`` as a partition column."""
-    return _read(spark, f"{root}/{name}", layout and {**layout, "run_date": "date"}, file_format)
+    return _read(spark, _table_path(root, name), layout and {**layout, "run_date": "date"}, file_format)

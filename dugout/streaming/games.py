@@ -1,7 +1,6 @@
 """Streaming jobs on rows of the game feed and the game logs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dugout.functions.baseball import BOX_SCORE
 from dugout.functions.dates import week_start

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dugout.functions.weather import encode_wind
-from dugout.operators.columns import summarise
+from dugout.operators.columns import summarise, union_all
 from dugout.operators.ranking import first_per_key
 from dugout.operators.rows import require
 from dugout.plans.ballparks import venue_forecasts
@@ -23,7 +23,8 @@ _FORECAST_SCHEMA = """
     newest struct<fetched_at: timestamp_ntz, page_id: bigint, game_time: double, temp: double, w_speed: double,
                   precip_perc: double, wind: int>
 """
-_RANGE_SCHEMA = "today date, team string, oppo string, quotes bigint, low_runs double, high_runs double"
+_MATCHUP_SCHEMA = "today date, team string, oppo string"
+_RANGE_SCHEMA = f"{_MATCHUP_SCHEMA}, quotes bigint, low_runs double, high_runs double"
 
 
 def ingest_pages(pages: DataFrame, output_dir: str) -> StreamJob:
@@ -79,17 +80,16 @@ def current_forecasts(pages: DataFrame, team_link: DataFrame, output_dir: str) -
 
 
 def line_alerts(pages: DataFrame, output_dir: str, threshold: float = 0.25) -> StreamJob:
-    """Log one alert per team and game day, in the batch where its projected runs first span ``threshold``.
+    """Log one alert per team and day, in the batch where its projected runs first differ by over ``threshold``.
 
     The alerts are appended to ``<output_dir>/alerts``. The result lists the alerted matchups with their
     range up to now.
     """
     spark, has_moved = pages.sparkSession, f"high_runs - low_runs > {threshold!r}D"
     alerts = CommitFolder(spark, f"{output_dir}/alerts")
+    widest = {"quotes": "sum(quotes)", "low_runs": "min(low_runs)", "high_runs": "max(high_runs)"}
     ranges = UpsertTable(
-        CommitFolder(spark, f"{output_dir}/line_ranges"),
-        _RANGE_SCHEMA,
-        lambda rows: summarise(rows, MATCHUP, quotes="sum(quotes)", low_runs="min(low_runs)", high_runs="max(high_runs)"),
+        CommitFolder(spark, f"{output_dir}/line_ranges"), _RANGE_SCHEMA, lambda rows: summarise(rows, MATCHUP, **widest)
     )
 
     def store(lines: DataFrame, batch: int) -> None:
@@ -97,12 +97,14 @@ def line_alerts(pages: DataFrame, output_dir: str, threshold: float = 0.25) -> S
             *MATCHUP, "1L AS quotes", "projected_runs AS low_runs", "projected_runs AS high_runs"
         )
         ranges.upsert(ranges.merge(quotes), batch)
-        # A range only widens, so a matchup crosses the threshold in exactly one batch.
-        now, earlier = (ranges.read(before).where(has_moved) for before in (batch + 1, batch))
-        alerts.write(now.join(earlier, list(MATCHUP), "left_anti"), batch)
+        # A range only widens, so a matchup crosses the threshold in exactly one batch, which touches it.
+        touched = ranges.commits.read([batch], _RANGE_SCHEMA)
+        earlier = ranges.merge(ranges.unmerged(before=batch).join(touched, list(MATCHUP), "left_semi"))
+        moved = ranges.merge(union_all([earlier, touched])).where(has_moved)
+        alerts.write(moved.join(earlier.where(has_moved), list(MATCHUP), "left_anti").drop("quotes"), batch)
 
     def read() -> DataFrame:
-        logged = summarise(alerts.read(schema=_RANGE_SCHEMA), MATCHUP, alerts="count(*)")
+        logged = summarise(alerts.read(schema=_MATCHUP_SCHEMA), MATCHUP, alerts="count(*)")
         return ranges.read().join(logged, list(MATCHUP))
 
     return StreamJob(odds_lines(pages), "append", output_dir, store, read)

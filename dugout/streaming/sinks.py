@@ -50,19 +50,20 @@ class UpsertTable:
     merge: Callable[[DataFrame], DataFrame]
     full_every: int = 20
 
-    def _unmerged(self, before: int | None) -> DataFrame:
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows that ``read`` folds."""
         numbers = [number for number in self.commits.numbers() if before is None or number < before]
         last_full = max((number for number in numbers if number % self.full_every == 0), default=0)
         return self.commits.read([number for number in numbers if number >= last_full], self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given batch."""
-        return self.merge(self._unmerged(before))
+        return self.merge(self.unmerged(before))
 
     def upsert(self, changes: DataFrame, batch: int) -> bool:
         """Store one batch's rows. False if that batch was already stored."""
         if batch > 0 and batch % self.full_every == 0:
-            changes = self.merge(changes.withColumn("commit", F.lit(batch)).unionByName(self._unmerged(batch)))
+            changes = self.merge(changes.withColumn("commit", F.lit(batch)).unionByName(self.unmerged(batch)))
         return self.commits.write(changes, batch)
 
 

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -75,6 +76,11 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """``stage`` several independent tables side by side."""
+    return run_together(tables[0].sparkSession, [partial(stage, df) for df in tables])
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -29,4 +29,6 @@ def rough_dir(tmp_path_factory) -> str:
     for name, layout in STORED.items():
         rows = sample_rows("sf0.01", name)
         tables[name] = rows + [_spoiled(row, layout, rng) for row in rng.choices(rows, k=3 + len(rows) // 15)]
-    return write_data_dir(tmp_path_factory.mktemp("rough"), landed_pages=sample_rows("sf0.01", "landed_pages"), **tables)
+    return write_data_dir(
+        tmp_path_factory.mktemp("rough"), landed_pages=sample_rows("sf0.01", "landed_pages"), **tables
+    )

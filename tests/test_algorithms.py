@@ -18,8 +18,12 @@ from tests.support import assert_rows, frame, tuples
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(1)
     chain, leaves = rng.sample(range(100, 300), 200), range(300, 400)
-    edges = [*itertools.pairwise(chain), *[(999, leaf) for leaf in leaves], (1, 2), (2, 3), (3, 1), (2, 1), (5, 5), (6, None)]
-    expected = [(node, min(group)) for group in (chain, [*leaves, 999], [1, 2, 3]) for node in group if node != min(group)]
+    edges = [
+        *itertools.pairwise(chain), *[(999, leaf) for leaf in leaves], (1, 2), (2, 3), (3, 1), (2, 1), (5, 5), (6, None)
+    ]
+    expected = [
+        (node, min(group)) for group in (chain, [*leaves, 999], [1, 2, 3]) for node in group if node != min(group)
+    ]
     assert_rows(connected_components(frame(spark, "a int, b int", *edges)), expected)
 
 
@@ -60,7 +64,9 @@ def test_nearest_neighbours_are_exact_even_with_a_crowd_on_one_spot(spark, size,
     vectors[::3] = vectors[0]
     expected = []
     for own, vector in enumerate(vectors):
-        others = sorted((float(np.linalg.norm(vector - vectors[other])), other) for other in range(size) if other != own)
+        others = sorted(
+            (float(np.linalg.norm(vector - vectors[other])), other) for other in range(size) if other != own
+        )
         expected += [(own, place, other, distance) for place, (distance, other) in enumerate(others[:4], 1)]
     points = frame(spark, "id int, vector array<double>", *enumerate(vectors.tolist()))
     assert_rows(nearest_neighbours(points, 4, 3, cell_size), expected)
@@ -137,11 +143,16 @@ def test_best_rosters_match_trying_every_roster(spark):
 
 def test_varied_rosters_keep_every_rule(spark):
     rng = random.Random(6)
-    rows = [(1, player, rng.choice("PPC"), rng.randrange(2, 9), rng.random() * 20, rng.choice("aab")) for player in range(60)]
+    rows = [
+        (1, player, rng.choice("PPC"), rng.randrange(2, 9), rng.random() * 20, rng.choice("aab"))
+        for player in range(60)
+    ]
     thin = [(2, 1, "P", 1, 1.0, "a"), (2, 2, "P", 1, 1.0, None), (2, 3, "C", 1, 1.0, "b"), (3, 1, "P", 1, 1.0, "a")]
     variety = Variety(rosters=12, min_difference=2, max_exposure=0.25, max_per_club=2)
     rosters = defaultdict(set)
-    for *row, number in tuples(varied_rosters(frame(spark, CANDIDATES, *rows, *thin), ["pool"], "player", RULES, variety)):
+    for *row, number in tuples(
+        varied_rosters(frame(spark, CANDIDATES, *rows, *thin), ["pool"], "player", RULES, variety)
+    ):
         rosters[row[0], number].add(tuple(row))
 
     assert rosters.keys() == {(1, number) for number in range(1, 13)} | {(2, 1)}

@@ -28,7 +28,11 @@ def test_a_batch_job_saves_its_result(spark, tmp_path):
 
 def test_a_stream_catches_up_and_prints_its_table(spark, tmp_path, capsys):
     for number in range(2):
-        write_rows(tmp_path / "inbox" / "player_games" / f"{number}.parquet", "player_games", [{"name_first_last": "Al"}])
-    folders = {"--inbox": tmp_path / "inbox", "--output-dir": tmp_path / "out", "--data-dir": write_data_dir(tmp_path / "data")}
+        write_rows(
+            tmp_path / "inbox" / "player_games" / f"{number}.parquet", "player_games", [{"name_first_last": "Al"}]
+        )
+    folders = {
+        "--inbox": tmp_path / "inbox", "--output-dir": tmp_path / "out", "--data-dir": write_data_dir(tmp_path / "data")
+    }
     main(["stream_unlinked_players", "--files-per-batch=1", *[f"{flag}={folder}" for flag, folder in folders.items()]])
     assert "|Al|NULL|2|" in capsys.readouterr().out.replace(" ", "")

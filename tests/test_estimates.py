@@ -12,7 +12,9 @@ from tests.support import assert_rows, tuples, write_data_dir
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, tmp_path):
     rng = random.Random(1)
-    groups = {("OF", 3000): [rng.expovariate(0.1) for _ in range(60_000)], ("C", 0): [4.0], ("P", 9000): [1.0, 2.0, 2.0]}
+    groups = {
+        ("OF", 3000): [rng.expovariate(0.1) for _ in range(60_000)], ("C", 0): [4.0], ("P", 9000): [1.0, 2.0, 2.0]
+    }
     games = [
         {"dk_pos": f"{position}/1B", "dk_salary": band + 999, "dk_points": points}
         for (position, band), values in groups.items()

@@ -113,7 +113,9 @@ def test_keys_and_codes(spark):
 
 
 def test_venue_is_the_opponent_unless_the_flag_is_exactly_h(spark):
-    check(spark, baseball.derive_venue, {(flag, "us", "them"): "us" if flag == "h" else "them" for flag in [*"hHa", None]})
+    check(
+        spark, baseball.derive_venue, {(flag, "us", "them"): "us" if flag == "h" else "them" for flag in [*"hHa", None]}
+    )
 
 
 def test_switch_hitters_bat_opposite_the_pitcher(spark):

@@ -58,7 +58,9 @@ def test_strict_ingestion_fails_before_it_writes(spark, tmp_path):
 def test_rejects_report_lists_all_that_is_refused_with_a_reason(spark):
     report = ingest.ingest_rejects_report(spark, sample_dir("sf0.01"))
     assert_matches_sql(report.drop("reason"), sample_dir("sf0.01"), ingest_sql.REFUSED_INPUT)
-    assert {level for level, reason in tuples(report.select("level", "reason")) if reason} == {"table", "page", "record"}
+    assert {
+        level for level, reason in tuples(report.select("level", "reason")) if reason
+    } == {"table", "page", "record"}
     assert report.where("coalesce(reason, '') = ''").isEmpty()
 
 
@@ -119,7 +121,9 @@ def test_a_days_logs_are_replaced_together_and_merging_again_changes_nothing(spa
         ],
     )
     for _ in range(2):
-        assert_rows(merge_game_logs(spark, data_dir, output).select("hr", "source_page_id"), [(1, 1), (1, 1), (4, None)])
+        assert_rows(
+            merge_game_logs(spark, data_dir, output).select("hr", "source_page_id"), [(1, 1), (1, 1), (4, None)]
+        )
     stored = CommitFolder(spark, f"{output}/fg_batters_daily").latest()
     assert dict(stored.dtypes[: len(BATTER_LOG)]) == BATTER_LOG
     assert_rows(stored.where("hr = 4").select("k_perc"), [(5.0,)])

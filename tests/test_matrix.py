@@ -17,7 +17,8 @@ def rows(columns: str, *values: tuple) -> list[dict]:
 
 SEASON = {
     "player_games": rows(
-        "mlb_id name_first_last p_h hand game_date team oppt h_a oppt_pitch_hand oppt_pitch_mlb_id temp w_dir dk_points",
+        "mlb_id name_first_last p_h hand game_date team oppt h_a "
+        "oppt_pitch_hand oppt_pitch_mlb_id temp w_dir dk_points",
         (1, "Al Able", "H", "L", 20180614, "aaa", "bbb", "h", "R", 9, 70, "In from CF", 12),
         (2, "Bo Baker", "H", "B", 20180614, "bbb", "aaa", "a", "L", None, None, "L to R", None),
         (1, "Al Able", "H", "L", 20180615, "aaa", "bbb", "a", "R", 9, 50, None, 5),

@@ -55,7 +55,9 @@ def test_points_beat_the_mean_and_ignore_the_holdouts_results(spark, matrix, tmp
     assert_rows(today, tuples(result.where("dataset = 'valid'")))
 
     changed = altered_sample(tmp_path / "changed", player_games=with_other_results_from(20180608))
-    assert_rows(projections.predict_fantasy_points(spark, changed).drop(*POINT_TARGETS), tuples(result.drop(*POINT_TARGETS)))
+    assert_rows(
+        projections.predict_fantasy_points(spark, changed).drop(*POINT_TARGETS), tuples(result.drop(*POINT_TARGETS))
+    )
 
 
 def test_stat_lines_beat_each_counts_mean(spark, matrix):
@@ -102,7 +104,9 @@ def test_backtest_beats_its_baseline_without_seeing_the_day_itself(spark, tmp_pa
     assert weeks.row_count.sum() == result.count()
     assert weeks.model_error @ weeks.row_count <= 0.98 * weeks.baseline_error @ weeks.row_count
 
-    changed = backtest_points_model(spark, altered_sample(tmp_path / "changed", player_games=with_other_results_from(20180530)))
+    changed = backtest_points_model(
+        spark, altered_sample(tmp_path / "changed", player_games=with_other_results_from(20180530))
+    )
     before, after = (rows.where("game_date <= '2018-05-30'").drop("dk_points") for rows in (result, changed))
     assert_rows(after, tuples(before))
 
@@ -112,7 +116,9 @@ def test_archetypes_are_tight_and_settled(spark):
     ids, groups, distances = map(np.array, zip(*tuples(batter_archetypes(spark, sample_dir(SCALE))), strict=True))
     assert sorted(ids) == sorted(profiles) and set(groups) == set(range(5))
     vectors = np.array([profiles[fg_id] for fg_id in ids])
-    to_centres = np.array([np.linalg.norm(vectors - vectors[groups == group].mean(axis=0), axis=1) for group in range(5)])
+    to_centres = np.array(
+        [np.linalg.norm(vectors - vectors[groups == group].mean(axis=0), axis=1) for group in range(5)]
+    )
     assert distances == pytest.approx(np.choose(groups, to_centres))
     assert (to_centres.argmin(axis=0) == groups).mean() >= 0.95
     assert (distances**2).sum() <= 0.65 * (vectors**2).sum()
@@ -161,7 +167,11 @@ def test_hindsight_lineup_trades_a_star_for_two_good_players(spark, tmp_path):
         return {"guru_id": guru_id, "game_date": day, "dk_pos": position, "dk_salary": salary, "dk_points": points}
 
     regulars = [game(n, position, 4000, 1.0) for n, position in enumerate("P P C 1B 2B 3B SS OF OF OF/C".split())]
-    others = [game(20, "C", 14000, 30.0), game(21, "1B", 9000, 18.0), game(21, "1B", 100, 2.0), game(22, "SS", 9000, 15.0)]
-    data_dir = write_data_dir(tmp_path, player_games=[*regulars, *others, game(23, "DH", 1, 99.0), game(1, "P", 1, 1.0, 20180602)])
+    others = [
+        game(20, "C", 14000, 30.0), game(21, "1B", 9000, 18.0), game(21, "1B", 100, 2.0), game(22, "SS", 9000, 15.0)
+    ]
+    data_dir = write_data_dir(
+        tmp_path, player_games=[*regulars, *others, game(23, "DH", 1, 99.0), game(1, "P", 1, 1.0, 20180602)]
+    )
     lineup = best_lineup_under_cap(spark, data_dir).drop("game_date")
     assert_rows(lineup, [(14, 41.0, 50000, [0, 1, 2, 4, 5, 7, 8, 9, 21, 22])])

@@ -98,7 +98,9 @@ def test_namesakes_multiply_and_null_names_meet(spark):
     left = frame(spark, "name string, a int", ("Al", 1), ("Al", 1), ("Al", 2), (None, 3), ("Bo", None))
     right = frame(spark, "name string, b int", ("Al", 7), ("Al", 8), (None, 9), ("Cy", 6))
     namesakes = [("Al", a, b) for a in (1, 2) for b in (7, 8)]
-    assert_rows(reconcile_by_name([left, right], "name"), [*namesakes, (None, 3, 9), ("Bo", None, None), ("Cy", None, 6)])
+    assert_rows(
+        reconcile_by_name([left, right], "name"), [*namesakes, (None, 3, 9), ("Bo", None, None), ("Cy", None, 6)]
+    )
 
 
 def test_a_clue_that_many_hold_on_both_sides_proposes_nothing(spark):
@@ -108,7 +110,9 @@ def test_a_clue_that_many_hold_on_both_sides_proposes_nothing(spark):
 
 
 def test_best_pairs_must_win_strictly_on_both_sides(spark):
-    expected = [(1, 1, 0, True), (1, 2, 1, False), (2, 2, 1, False), (3, 3, 2, True), (4, 4, 1, False), (4, 5, 1, False)]
+    expected = [
+        (1, 1, 0, True), (1, 2, 1, False), (2, 2, 1, False), (3, 3, 2, True), (4, 4, 1, False), (4, 5, 1, False)
+    ]
     pairs = frame(spark, "a int, b int, cost int", *[row[:3] for row in expected])
     assert_rows(mark_mutual_best(pairs, ["a", "b"], "cost"), expected)
 
@@ -116,7 +120,9 @@ def test_best_pairs_must_win_strictly_on_both_sides(spark):
 def test_newest_group_replaces_stored_rows_unless_they_are_newer(spark):
     schema = "key int, value string, version int"
     stored = frame(spark, schema, (1, "a", None), (1, "b", None), (2, "c", 9), (3, "d", None), (None, "e", None))
-    incoming = frame(spark, schema, (1, "old", 1), (1, None, 2), (1, "y", 2), (2, "late", 5), (4, "z", 1), (None, "x", 1))
+    incoming = frame(
+        spark, schema, (1, "old", 1), (1, None, 2), (1, "y", 2), (2, "late", 5), (4, "z", 1), (None, "x", 1)
+    )
     assert_rows(
         replace_groups(stored, incoming, ["key"], ["version"]),
         [
@@ -138,7 +144,9 @@ def test_totals_leave_out_their_own_day(spark):
 
 def test_as_of_takes_the_newest_known_version_whole(spark):
     days = frame(spark, "id int, day int", (1, 1), (1, 2), (1, 2), (1, 4), (1, 6), (2, 6))
-    versions = frame(spark, "id int, since int, age int, value string", (1, 2, 1, "a"), (1, 3, 3, None), (1, 5, 2, "late"))
+    versions = frame(
+        spark, "id int, since int, age int, value string", (1, 2, 1, "a"), (1, 3, 3, None), (1, 5, 2, "late")
+    )
     assert_rows(
         latest_as_of(days, versions, ["id"], "day", "since", ["age"]),
         [(1, 1, None, None, None), (1, 2, 2, 1, "a"), (1, 4, 3, 3, None), (1, 6, 3, 3, None), (2, 6, None, None, None)],

@@ -16,7 +16,8 @@ def test_each_feature_is_what_was_known_that_morning(spark, tmp_path):
             for day, hand in [(12, "R"), (13, "L"), (13, "L"), (14, "R"), (15, "L")]
         ],
         fg_batters_daily=[
-            {"fg_id": "a", "game_date": f"2018-06-{day}", "pa": 4, "bb": walks} for day, walks in [(12, 1), (13, 3), (14, 2)]
+            {"fg_id": "a", "game_date": f"2018-06-{day}", "pa": 4, "bb": walks}
+            for day, walks in [(12, 1), (13, 3), (14, 2)]
         ],
         player_link=[{"mlb_id": 1, "fg_id": "a"}] * 2,
         team_link=[{"team_guru": "aaa", "team_park": "Park", "team_weather": "Alpha"}],

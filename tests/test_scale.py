@@ -25,7 +25,9 @@ AS_IF_LARGE = {
 
 JOINS = {
     "to an aggregate": lambda facts: facts.join(splittable(summarise(facts, ["key"], n="count(*)")), "key"),
-    "null-safe": lambda facts: join_null_safe(facts, splittable(summarise(facts, ["key"], n="count(*)")), ["key"], "left"),
+    "null-safe": lambda facts: join_null_safe(
+        facts, splittable(summarise(facts, ["key"], n="count(*)")), ["key"], "left"
+    ),
     "unlinked": lambda facts: find_unlinked(facts, facts.selectExpr("key", "id AS name"), "key", "name"),
     "along edges": lambda facts: send_along(facts, summarise(facts, ["key"], n="count(*)"), "key"),
 }
@@ -44,9 +46,10 @@ def test_ranks_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(first_per_key(spark.range(9).selectExpr("id", "id DIV 2 AS key"), ["key"], ["id"]))
 
 
-def test_a_scan_with_enough_partitions_is_not_spread(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
+def test_only_small_tables_are_spread(spark):
+    large, small = spark.range(10**12), spark.range(0, 1000, numPartitions=1)
+    assert spread(large) is large
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_all_formats_are_parsed_in_one_scan_without_a_shuffle(spark):

@@ -46,6 +46,12 @@ def test_a_rerun_replaces_only_its_own_day_even_with_nothing(spark, tmp_path, fi
     assert_rows(read_snapshots(spark, root, "ids", layout, file_format), [(0, TUESDAY)])
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
+def test_a_table_name_cannot_point_outside_its_own_folder(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="Not a table name"):
+        write_current(spark.range(1), str(tmp_path / "a" / "root"), name)
+
+
 def test_an_absent_snapshot_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, str(tmp_path), "ids", MONDAY)
@@ -69,7 +75,9 @@ def test_catalog_finds_files_and_folders_but_not_outputs(spark, tmp_path):
     root = tmp_path / "output" / "my root"
     links = frame(spark, "mlb_id bigint, fg_id string, dk_name string", *[(1, "007", text) for text in AWKWARD_TEXTS])
     write_current(links, str(root / "data"), "player_link", "csv")
-    put(root / "data" / "output_notes" / "extra.csv", "fg_id,n,rate,code,ok\r\n123.0,1,N/A,01,true\r\n,null,-2.5,2,\r\n")
+    put(
+        root / "data" / "output_notes" / "extra.csv", "fg_id,n,rate,code,ok\r\n123.0,1,N/A,01,true\r\n,null,-2.5,2,\r\n"
+    )
     put(root / "data" / "notes.csv.txt", "no table")
     put(root / "output" / "old" / "old.csv", "a\n1\n")
 

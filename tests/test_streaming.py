@@ -51,7 +51,9 @@ def desk(spark, tmp_path) -> Desk:
 def test_pages_are_stored_once(desk):
     job = pages.ingest_pages(desk.inbox.pages(), desk.output)
     assert_rows(job.read(), [])
-    desk.deliver_with_crash(job, "landed_pages", page(1, "vegas_lines", '[{"team":"A"},{}]'), page(2, "fg_batters", None))
+    desk.deliver_with_crash(
+        job, "landed_pages", page(1, "vegas_lines", '[{"team":"A"},{}]'), page(2, "fg_batters", None)
+    )
     desk.deliver(job, "landed_pages", page(3, "vegas_lines", odds_text(1, 2)), page(4, "other_table", "x"))
     found = job.read().select("page_id", "status", "good_records", "bad_records")
     assert_rows(found, [(1, "sound", 1, 1), (2, "broken", 0, 0), (3, "sound", 2, 0)])
@@ -59,15 +61,23 @@ def test_pages_are_stored_once(desk):
 
 def test_a_late_page_is_counted_but_overwrites_nothing(desk):
     job, game = pages.latest_player_games(desk.inbox.pages(), desk.output), {"guru_id": 1, "game_id": "g"}
-    desk.deliver_with_crash(job, "landed_pages", page(1, "player_games", feed_text({**game, "dk_points": 8}, game), day=18))
+    desk.deliver_with_crash(
+        job, "landed_pages", page(1, "player_games", feed_text({**game, "dk_points": 8}, game), day=18)
+    )
     desk.deliver(job, "landed_pages", page(2, "player_games", feed_text({**game, "dk_points": 5}, {"guru_id": 2})))
     assert_rows(job.read().select("page_id", "dk_points", "versions", "first_run"), [(1, None, 3, TODAY)])
 
 
 def test_the_newest_forecast_of_the_first_game_stands(spark, desk):
-    team_link = frame(spark, "team_guru string, team_weather string", ("aaa", "Alpha"), ("aaa", "Alpha"), (None, "Beta"))
+    team_link = frame(
+        spark, "team_guru string, team_weather string", ("aaa", "Alpha"), ("aaa", "Alpha"), (None, "Beta")
+    )
     job = pages.current_forecasts(desk.inbox.pages(), team_link, desk.output)
-    blocks = [forecast_block("Alpha", "8:05 EDT"), forecast_block("Alpha", "4:05 EDT", "s"), forecast_block("Beta", "4:05 EDT")]
+    blocks = [
+        forecast_block("Alpha", "8:05 EDT"),
+        forecast_block("Alpha", "4:05 EDT", "s"),
+        forecast_block("Beta", "4:05 EDT"),
+    ]
     desk.deliver_with_crash(job, "landed_pages", page(1, "weather_today", "".join(blocks), minute=30))
     desk.deliver(job, "landed_pages", page(2, "weather_today", forecast_block("Alpha", "1:05 EDT", coldest=40)))
     assert_rows(job.read(), [("aaa", TODAY, 1, 16.05, 70, 12, 10, 1, 2)])
@@ -75,7 +85,9 @@ def test_the_newest_forecast_of_the_first_game_stands(spark, desk):
 
 def test_a_moving_line_alerts_once_in_the_batch_where_it_falls_due(spark, desk):
     job = pages.line_alerts(desk.inbox.pages(), desk.output)
-    desk.deliver(job, "landed_pages", page(1, "vegas_lines", odds_text(4.0, 9.0)), page(2, "vegas_lines", odds_text(4.25)))
+    desk.deliver(
+        job, "landed_pages", page(1, "vegas_lines", odds_text(4.0, 9.0)), page(2, "vegas_lines", odds_text(4.25))
+    )
     assert_rows(job.read(), [])
     desk.deliver_with_crash(job, "landed_pages", page(3, "vegas_lines", odds_text(3.9)))
     desk.deliver(job, "landed_pages", page(4, "vegas_lines", odds_text(5.0)))
@@ -89,7 +101,9 @@ def test_exact_repeats_count_once_across_batches(desk):
     desk.deliver_with_crash(job, "player_games", game, game)
     late = {"p_h": "H", "team": "aaa", "game_date": 20180501}
     desk.deliver(job, "player_games", game, {**game, "gs": None, "gp": 1}, late, {**game, "p_h": "P"})
-    assert_rows(job.read(), [("aaa", date(2018, 6, 11), 2, 2, 8, 6.0, 3.0), ("aaa", date(2018, 4, 30), 1, 0, 0, 0.0, None)])
+    assert_rows(
+        job.read(), [("aaa", date(2018, 6, 11), 2, 2, 8, 6.0, 3.0), ("aaa", date(2018, 4, 30), 1, 0, 0, 0.0, None)]
+    )
 
 
 def test_unlinked_players_accumulate(spark, desk):
@@ -105,14 +119,18 @@ def test_games_are_labelled_whichever_side_comes_first(spark, desk):
     job = games.labelled_games(desk.inbox.games(), desk.inbox.logs(), link, desk.output)
     game, log = {"p_h": "H", "mlb_id": 1, "game_date": 20180616}, {"fg_id": "a", "game_date": "2018-6-16"}
     desk.deliver(job, "fg_batters_daily", {**log, "hr": 1})
-    desk.deliver_with_crash(job, "player_games", {**game, "game_id": "x"}, {**game, "game_id": "y"}, {**game, "mlb_id": 2})
+    desk.deliver_with_crash(
+        job, "player_games", {**game, "game_id": "x"}, {**game, "game_id": "y"}, {**game, "mlb_id": 2}
+    )
     desk.deliver(job, "fg_batters_daily", {**log, "hr": 2})
     assert_rows(job.read().select("game_id", "hr_bd"), [("x", 1), ("y", 1), ("x", 2), ("y", 2)])
 
 
 def test_readers_start_from_the_last_whole_commit(spark, tmp_path):
     schema = "key int, total bigint"
-    table = UpsertTable(CommitFolder(spark, str(tmp_path)), schema, lambda rows: summarise(rows, ["key"], total="sum(total)"), 2)
+    table = UpsertTable(
+        CommitFolder(spark, str(tmp_path)), schema, lambda rows: summarise(rows, ["key"], total="sum(total)"), 2
+    )
     for batch in range(4):
         table.upsert(frame(spark, schema, (-1, 1), (batch, 10)), batch)
     assert_rows(table.read(), [(-1, 4), *[(batch, 10) for batch in range(4)]])
