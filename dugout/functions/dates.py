@@ -19,9 +19,11 @@ def normalize_date(value: ColumnOrName, style: DateStyle = "iso") -> Column:
         return F.when(value.rlike(r"\A\d{8}\z"), normalize_date(value.try_cast("int"), "number"))
     if style != "number":
         raise ValueError(f"Unknown date style: {style!r}")
-    year, month, day, zero = F.floor(value / 10_000), F.floor(value / 100) % 100, value % 100, F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(value.between(1000_01_01, 9999_12_31), F.to_date(midnight))
+    year, month, day = F.floor(value / 10_000), F.floor(value / 100) % 100, value % 100
+    # make_date fails on a day that does not exist, so the month is checked first and then the day in it.
+    is_real_month = value.between(1000_01_01, 9999_12_31) & month.between(1, 12)
+    is_real_day = day.between(1, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(is_real_month, F.when(is_real_day, F.make_date(year, month, day)))
 
 
 def week_start(day: ColumnOrName) -> Column:

@@ -22,11 +22,11 @@ _MORE_PARTITIONS_THAN_ANY_STAGE = 2**24
 
 
 def splittable(df: DataFrame) -> DataFrame:
-    """Let Spark split hot keys when it joins a table that was just grouped on the join key.
+    """Let Spark split the hot keys of a join next to this table, by forgetting how it is partitioned.
 
-    Adaptive execution only splits a skewed join if both sides come straight from a shuffle, which an
-    aggregate that is already partitioned on the key does not. Coalescing to more partitions than there
-    are moves no data but forgets that partitioning, and costs nothing if the table is broadcast.
+    Adaptive execution only splits a skewed join if both sides come straight from a shuffle and no later
+    step relies on its partitioning. An aggregate on the join key, before or after, breaks that. Coalescing
+    to more partitions than there are moves no data, and costs nothing if the table is broadcast.
     """
     return df.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)
 

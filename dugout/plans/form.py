@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise, union_all
 from dugout.operators.joins import lookup, splittable
-from dugout.operators.rows import require
+from dugout.operators.rows import filter_role, require
 from dugout.operators.timeline import latest_as_of, totals_before
 from dugout.plans import job
 from dugout.plans.games import HAS_BATTED, dated_logs, hitter_rows
 from dugout.sources.landing import RECORD_AGE, read_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
+from dugout.sources.tables import read_table
 
 _EXPORT_STATS = ("pa", "obp", "woba", "wraa", "wrc_plus", "bb_perc", "k_perc")
 
@@ -128,3 +129,25 @@ def team_offense_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
         "try_divide(on_base_rhp, pa_rhp) AS woba_rhp",
         "batters_used",
     )
+
+
+@job
+def starting_pitcher_form(spark: SparkSession, data_dir: str, recent_starts: int = 3) -> DataFrame:
+    """Give each starter's days of rest, and the innings and dk points of the latest starts, before every start.
+
+    A pitcher starts once a day at most, so copies of a start count once, by their mean.
+    """
+    pitchers = filter_role(require(read_table(spark, data_dir, "player_games"), "mlb_id"), value="P")
+    starts = summarise(
+        validly_dated(pitchers.where("gs = 1")), ["mlb_id", "game_date"], ip="avg(ip)", points="avg(dk_points)"
+    )
+    career = "PARTITION BY mlb_id ORDER BY game_date"
+    recent = f"{career} ROWS BETWEEN {recent_starts} PRECEDING AND 1 PRECEDING"
+    return starts.selectExpr(
+        "mlb_id",
+        "game_date",
+        f"row_number() OVER ({career}) - 1 AS earlier_starts",
+        f"datediff(game_date, lag(game_date) OVER ({career})) - 1 AS days_rest",
+        f"avg(ip) OVER ({recent}) AS recent_ip",
+        f"avg(points) OVER ({recent}) AS recent_points",
+    )

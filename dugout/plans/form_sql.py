@@ -2,7 +2,7 @@
 
 from dugout.functions.values_sql import each
 from dugout.sources.records_sql import NEWEST_PAGE_FIRST, typed
-from dugout.sources.tables_sql import HITTERS, LOGS
+from dugout.sources.tables_sql import GAMES, HITTERS, LOGS
 
 _LOG_DAYS = f"(SELECT DISTINCT fg_id, game_date FROM {LOGS} WHERE fg_id IS NOT NULL AND game_date IS NOT NULL)"
 
@@ -69,3 +69,17 @@ TEAM_OFFENSE_TO_DATE = f"""
     LEFT JOIN (FROM games WHERE pa > 0 AND woba_num IS NOT NULL) e ON e.team = d.team AND e.game_date < d.game_date
     GROUP BY d.team, d.game_date
 """
+
+STARTING_PITCHER_FORM = f"""
+    WITH starts AS (
+        SELECT mlb_id, game_date, avg(ip) AS ip, avg(dk_points) AS points FROM {GAMES}
+        WHERE p_h = 'P' AND gs = 1 AND mlb_id IS NOT NULL AND game_date IS NOT NULL GROUP BY ALL
+    ), pairs AS (
+        SELECT s.mlb_id, s.game_date, e.game_date AS earlier, e.ip, e.points,
+               rank() OVER (PARTITION BY s.mlb_id, s.game_date ORDER BY e.game_date DESC) AS recency
+        FROM starts s LEFT JOIN starts e ON e.mlb_id = s.mlb_id AND e.game_date < s.game_date
+    )
+    SELECT mlb_id, game_date, count(earlier)::INT AS earlier_starts, (game_date - max(earlier) - 1)::INT AS days_rest,
+           avg(ip) FILTER (recency <= 3) AS recent_ip, avg(points) FILTER (recency <= 3) AS recent_points
+    FROM pairs GROUP BY mlb_id, game_date
+"""

@@ -34,6 +34,7 @@ from dugout.sources.registry import (
     BATTER_SPLITS,
     EXPORTS,
     PITCHER_SPLITS,
+    SALARY_TABLES,
     SOURCES,
     TEAM_SPLITS,
     Source,
@@ -164,7 +165,7 @@ def ingest_game_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def ingest_salary_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the salary lists of both fantasy sites, a table each, and return them together."""
-    sources = sources_named("draftkings", "fanduels")
+    sources = sources_named(*SALARY_TABLES)
     sites = _ingest_every_page(spark, data_dir, output_dir, sources, "salary_pages")
     return project_columns(union_tagged(sites, "table_name"), [*LINEAGE, "table_name", *layouts.SALARIES])
 

@@ -64,7 +64,7 @@ def source_freshness(spark: SparkSession, data_dir: str, run_date: date = LANDIN
     downloads = checkpoint(check_pages(spread(pages), SOURCES).selectExpr(*keys, age, "fault IS NULL AS is_sound"))
     newest = splittable(summarise(downloads.where("is_sound"), keys, newest="max(age)"))
     states = summarise(
-        downloads.join(newest, keys, "left"),
+        splittable(downloads.join(newest, keys, "left")),
         keys,
         page_id="max(newest.page_id)",
         days_behind=f"datediff(DATE '{run_date}', max(newest.run_date))",

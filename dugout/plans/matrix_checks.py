@@ -106,6 +106,12 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged({name: _repeated_keys(tables[name], key) for name, key in _MATCH_KEYS.items()}, "table_name")
 
 
+def _per_feature(by_position: DataFrame) -> DataFrame:
+    """One row for every ``feature``, also for those that a summary by ``position`` lacks."""
+    names = local_table(by_position.sparkSession, list(enumerate(FEATURES)), "position int, feature string")
+    return names.join(by_position, "position", "left").drop("position")
+
+
 @job
 def feature_fill_rates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show for each feature how much of it is missing, overall and today, and the mean that fills it."""
@@ -119,6 +125,31 @@ def feature_fill_rates(spark: SparkSession, data_dir: str, run_date: date = RUN_
     }
     mean = "sum(value * rows) / sum(rows) FILTER (WHERE value IS NOT NULL)"
     ranges = {"fill_value": mean, "lowest": "min(value)", "highest": "max(value)"}
-    rates = summarise(values, ["position"], **counts, **ranges)
-    names = local_table(spark, list(enumerate(FEATURES)), "position int, feature string")
-    return names.join(rates, "position", "left").drop("position").fillna(0, list(counts))
+    return _per_feature(summarise(values, ["position"], **counts, **ranges)).fillna(0, list(counts))
+
+
+@job
+def feature_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Show how far each feature's mean today lies from its mean in history, in historical deviations.
+
+    A large ``shift`` means that the model is scoring rows unlike those it learnt from, as when a provider
+    changes a unit or forecasts run warmer than the recorded weather. Imputed values don't count.
+    """
+    merged = merge_features(StoredTables(spark, data_dir), run_date)
+    values = merged.feature_values(today=f"game_date = DATE '{run_date}'", history=f"game_date < DATE '{run_date}'")
+    moments = summarise(
+        require(values, "value"),
+        ["position"],
+        history_mean="try_divide(sum(value * history), sum(history))",
+        mean_square="try_divide(sum(value * value * history), sum(history))",
+        varies="min(value) FILTER (WHERE history > 0) < max(value) FILTER (WHERE history > 0)",
+        today_mean="try_divide(sum(value * today), sum(today))",
+    )
+    deviation = "sqrt(int(varies) * abs(mean_square - history_mean * history_mean))"
+    return _per_feature(moments).selectExpr(
+        "feature",
+        "history_mean",
+        f"{deviation} AS history_deviation",
+        "today_mean",
+        f"try_divide(today_mean - history_mean, {deviation}) AS shift",
+    )

@@ -61,14 +61,26 @@ REPEATED_KEY_REPORT = "UNION ALL".join(
     ]
 )
 
-FEATURE_FILL_RATES = f"""
-    WITH cells AS (
+_FEATURE_VALUES = f"""
+    (SELECT unnest({list(FEATURES)}) AS feature)
+    LEFT JOIN (
         SELECT game_date, unnest({list(FEATURES)}) AS feature, unnest([{each('"#"', FEATURES)}]) AS value
         FROM {merged_rows()}
-    )
+    ) USING (feature)
+"""
+
+FEATURE_FILL_RATES = f"""
     SELECT feature, count(game_date) AS row_count, count(game_date) - count(value) AS missing,
            count(*) FILTER (game_date = {TODAY}) AS rows_today,
            count(*) FILTER (game_date = {TODAY} AND value IS NULL) AS missing_today,
            avg(value) AS fill_value, min(value) AS lowest, max(value) AS highest
-    FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN cells USING (feature) GROUP BY feature
+    FROM {_FEATURE_VALUES} GROUP BY feature
+"""
+
+FEATURE_DRIFT = f"""
+    SELECT feature, avg(value) FILTER (game_date < {TODAY}) AS history_mean,
+           stddev_pop(value) FILTER (game_date < {TODAY}) AS history_deviation,
+           avg(value) FILTER (game_date = {TODAY}) AS today_mean,
+           (today_mean - history_mean) / nullif(history_deviation, 0) AS shift
+    FROM {_FEATURE_VALUES} GROUP BY feature
 """

@@ -24,12 +24,11 @@ from dugout.sources.formats import SalaryPage, forecast
 from dugout.sources.formats.base import name_fields
 from dugout.sources.landing import read_pages
 from dugout.sources.records import IS_GOOD_RECORD, pages_of, read_records, stored_rows
-from dugout.sources.registry import SOURCES, sources_named
+from dugout.sources.registry import SALARY_TABLES, SOURCES, sources_named
 from dugout.sources.storage import write_current, write_snapshot
 from dugout.sources.tables import StoredTables, read_table
 
 _RECORD = ("page_id", "record_no")
-_SALARY_TABLES = ("draftkings", "fanduels")
 
 
 def _good_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -110,7 +109,7 @@ def pitcher_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def salary_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text between the markers of each salary page, null where a marker is missing."""
-    pages = pages_of(read_pages(spark, data_dir), sources_named(*_SALARY_TABLES))
+    pages = pages_of(read_pages(spark, data_dir), sources_named(*SALARY_TABLES))
     return pages.select("page_id", extract_between("text", SalaryPage.start, SalaryPage.end).alias("salary_list"))
 
 
@@ -125,7 +124,7 @@ def repaired_salary_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def salary_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salary record's position code, and the role that it is read as."""
-    codes = _good_records(spark, data_dir, *_SALARY_TABLES).selectExpr(*_RECORD, "fields[1] AS code")
+    codes = _good_records(spark, data_dir, *SALARY_TABLES).selectExpr(*_RECORD, "fields[1] AS code")
     return codes.withColumn("p_h", classify_position("code"))
 
 

@@ -1,4 +1,4 @@
-"""From today's projections to the lineups that one would enter."""
+"""From today's projections to the lineups that one would enter, and back to how the projections fared."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from dugout import workspace
 from dugout.functions.baseball import primary_position
-from dugout.operators.columns import union_all, with_expressions
-from dugout.operators.ranking import first_per_key
+from dugout.operators.columns import summarise, union_all, with_expressions
+from dugout.operators.ranking import descending, first_per_key
 from dugout.operators.regression import fit_ridge
 from dugout.operators.rosters import Variety, varied_rosters
 from dugout.operators.rows import require
@@ -21,7 +21,9 @@ from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_columns import FEATURES, POINT_TARGETS
 from dugout.plans.pitcher_matrix import PITCHER_FEATURES, pitcher_rows
 from dugout.settings import RUN_DATE
-from dugout.sources.landing import read_pages
+from dugout.sources.landing import RECORD_AGE, read_pages
+from dugout.sources.records import parse_pages
+from dugout.sources.registry import sources_named
 from dugout.sources.storage import write_snapshot
 from dugout.sources.tables import StoredTables, Tables
 
@@ -88,3 +90,35 @@ def projected_lineup_portfolio(
     )
     root = output_dir or workspace.fresh_folder(spark, "portfolio")
     return write_snapshot(portfolio, root, "lineup_portfolio", run_date)
+
+
+def _final_points(pages: DataFrame, day: date) -> DataFrame:
+    """Each player's ``actual`` points per site and game on a day, from the newest feed record of each game."""
+    game = ["guru_id", "game_id"]
+    later_pages = pages.where(F.col("run_date") >= day)
+    records = parse_pages(later_pages, sources_named("player_games"), [*game, "game_date", *POINT_TARGETS])
+    final = first_per_key(require(records, *game), game, descending(RECORD_AGE)).where(F.col("game_date") == day)
+    per_game = summarise(final, ["guru_id"], **{site: f"avg({site}_points)" for site in SITE_RULES})
+    return require(per_game.unpivot("guru_id", list(SITE_RULES), "site", "actual"), "actual")
+
+
+@job
+def settle_projections(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Grade the run date's projections against the results that landed afterwards, per site and role.
+
+    These are the only games that the season totals cannot have seen. ``error`` is the mean squared error,
+    to be set against the ``variance`` of the results. A ``slope`` below 1 means that the projections are
+    spread more widely than the results bear out.
+    """
+    pages = read_pages(spark, data_dir)
+    projected = projected_players(StoredTables(spark, data_dir), pages.where(F.col("run_date") <= run_date), run_date)
+    return summarise(
+        projected.join(_final_points(pages, run_date), ["site", "guru_id"]),
+        ["site", F.expr("if(position = 'P', 'pitcher', 'hitter') AS role")],
+        players="count(*)",
+        mean_projected="avg(points)",
+        mean_actual="avg(actual)",
+        error="avg(pow(points - actual, 2))",
+        variance="var_pop(actual)",
+        slope="regr_slope(actual, points)",
+    )

@@ -12,7 +12,7 @@ from dugout.plans.ballparks import venue_forecasts
 from dugout.plans.odds import closing_lines, odds_lines
 from dugout.sources.landing import RECORD_AGE, newest_page_first, read_pages
 from dugout.sources.records import parse_pages
-from dugout.sources.registry import sources_named
+from dugout.sources.registry import SALARY_TABLES, sources_named
 from dugout.sources.tables import read_table
 
 _PLAYER = ("name", "p_h", "team", "oppt", "h_a")
@@ -23,7 +23,7 @@ _WEATHER = ("temp", "precip_perc", "w_dir")
 def slate_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each player's salaries on both sites next to the game's latest odds and forecast, for every day."""
     pages = read_pages(spark, data_dir)
-    listings = parse_pages(pages, sources_named("draftkings", "fanduels"), ["guru_id", *_PLAYER, "salary"])
+    listings = parse_pages(pages, sources_named(*SALARY_TABLES), ["guru_id", *_PLAYER, "salary"])
     newest = f"max_by(struct({', '.join(_PLAYER)}, salary), struct({', '.join(RECORD_AGE)}))"
     players = summarise(
         require(listings, "guru_id"),

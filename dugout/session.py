@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording the Python call site of every expression triples the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

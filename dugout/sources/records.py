@@ -8,8 +8,9 @@ The first two handle any mix of formats in one scan, and all three work on strea
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,18 +51,28 @@ def _is_one_of(names: Sequence[str]) -> Column:
     return F.expr(f"table_name IN ({', '.join(map(text_literal, names))})")
 
 
+class _Steps(NamedTuple):
+    """A format's expressions over the columns ``text``, ``parts``, ``fields`` and ``width``."""
+
+    parts: Column
+    page_fault: Column
+    fields: Column
+    record_fault: Column
+
+
 @cache
-def _step(form: PageFormat, method: str, *columns: str) -> Column:
-    """One of a format's expressions. Cached, because building it takes hundreds of calls into the JVM."""
-    return getattr(form, method)(*map(F.col, columns))
+def _steps_of(form: PageFormat) -> _Steps:
+    """Cached, because building the expressions takes hundreds of calls into the JVM."""
+    text, parts, fields, width = map(F.col, ("text", "parts", "fields", "width"))
+    return _Steps(form.parts(text), form.page_fault(parts, width), form.fields(text), form.record_fault(fields, width))
 
 
-def _by_format(sources: Sources, method: str, *columns: str) -> Column:
-    """A ``PageFormat`` method on ``columns``, for the format of each row's table; null for other tables."""
+def _by_format(sources: Sources, step: Callable[[_Steps], Column]) -> Column:
+    """One step, in the format of each row's table; null for other tables."""
     tables = defaultdict(list)
     for name, source in sources.items():
         tables[source.format].append(name)
-    return F.coalesce(*[F.when(_is_one_of(names), _step(form, method, *columns)) for form, names in tables.items()])
+    return F.coalesce(*[F.when(_is_one_of(names), step(_steps_of(form))) for form, names in tables.items()])
 
 
 def _width(sources: Sources) -> str:
@@ -80,9 +91,9 @@ def check_pages(pages: DataFrame, sources: Sources) -> DataFrame:
     A sound page has no fault, and its parts are its header followed by its records. A broken page, or
     one of a table outside ``sources``, has its whole text as its only part.
     """
-    split = evaluate_once(pages.selectExpr("*", _width(sources)), parts=_by_format(sources, "parts", "text"))
+    split = evaluate_once(pages.selectExpr("*", _width(sources)), parts=_by_format(sources, lambda steps: steps.parts))
     unusable = f"CASE WHEN width IS NULL THEN '{_UNKNOWN_TABLE}' WHEN text IS NULL OR text = '' THEN 'empty page' END"
-    fault = F.coalesce(F.expr(unusable), _by_format(sources, "page_fault", "parts", "width"))
+    fault = F.coalesce(F.expr(unusable), _by_format(sources, lambda steps: steps.page_fault))
     return evaluate_once(split, fault=fault).selectExpr(
         *PAGE_COLUMNS, "if(fault IS NULL, parts, array(text)) AS parts", "fault"
     )
@@ -101,8 +112,8 @@ def split_records(checked: DataFrame, sources: Sources) -> DataFrame:
     """
     records = checked.selectExpr(*PAGE_COLUMNS, "fault", _width(sources), "posexplode(parts) AS (record_no, text)")
     is_record = F.expr("record_no > 0")
-    split = evaluate_once(records, fields=F.when(is_record, _by_format(sources, "fields", "text")))
-    reason = F.when(is_record, _by_format(sources, "record_fault", "fields", "width")).otherwise(F.col("fault"))
+    split = evaluate_once(records, fields=F.when(is_record, _by_format(sources, lambda steps: steps.fields)))
+    reason = F.when(is_record, _by_format(sources, lambda steps: steps.record_fault)).otherwise(F.col("fault"))
     return split.withColumn("reason", reason).drop("fault", "width")
 
 
@@ -153,8 +164,8 @@ def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False)
 def parse_pages(
     pages: DataFrame, sources: Sources, columns: Sequence[str] | None = None, newest_only: bool = False
 ) -> DataFrame:
-    """The typed rows of one table, or of several tables that share their format and layout."""
+    """The typed rows of one table, or of several tables that share a source."""
     source, *others = sources.values()
-    if any(other != source for other in others):
+    if any(other is not source for other in others):
         raise ValueError(f"Tables differ in format or layout: {', '.join(sources)}")
     return typed_rows(read_records(pages, sources, newest_only), source, columns)

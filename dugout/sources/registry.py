@@ -1,7 +1,7 @@
 """The twenty downloaded tables: the format in which each arrives and the layout that it binds to."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from dugout import layouts
 from dugout.layouts import Layout
@@ -16,12 +16,12 @@ from dugout.sources.formats import (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Source:
-    """How the pages of one table are read."""
+    """How pages are read. Tables of one shape share one instance, and can then be parsed together."""
 
     format: PageFormat
-    layout: Layout = field(hash=False)
+    layout: Layout
 
 
 Sources = Mapping[str, Source]
@@ -31,6 +31,8 @@ BATTER_SPLITS = ("fg_batters_home", "fg_batters_away", "fg_batters_lhp", "fg_bat
 PITCHER_SPLITS = ("fg_pitchers_home", "fg_pitchers_away", "fg_pitchers_lhb", "fg_pitchers_rhb")
 TEAM_SPLITS = ("fg_team_batters_hand_lhp", "fg_team_batters_hand_rhp")
 
+SALARY_TABLES = ("draftkings", "fanduels")
+
 EXPORTS: Sources = {
     "fg_batters": Source(QuotedCsv(), layouts.BATTER_SEASON),
     "fg_batters_daily": Source(QuotedCsv(), layouts.BATTER_LOG),
@@ -45,8 +47,7 @@ SOURCES: Sources = {
     "player_games": Source(FooterFeed(separator=":", footer="*-ADI"), layouts.GAME_FEED),
     "vegas_lines": Source(OddsPage(), layouts.ODDS),
     "weather_today": Source(ForecastPage(), layouts.FORECAST),
-    "draftkings": Source(SalaryPage(), layouts.SALARIES),
-    "fanduels": Source(SalaryPage(), layouts.SALARIES),
+    **dict.fromkeys(SALARY_TABLES, Source(SalaryPage(), layouts.SALARIES)),
     "statcast_batters": Source(ScriptJson("leaderboard_data"), layouts.BATTED_BALLS),
     **EXPORTS,
 }

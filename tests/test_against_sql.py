@@ -37,6 +37,7 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
         "profile_csv_root",
         "projected_lineup_portfolio",
         "run_daily_batch",
+        "settle_projections",
     }
 
 

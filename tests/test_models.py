@@ -12,11 +12,12 @@ from dugout.plans.backtest import backtest_points_model
 from dugout.plans.lineups import SITE_RULES, best_lineup_under_cap
 from dugout.plans.matcher import learn_player_matcher
 from dugout.plans.matrix_columns import COUNT_TARGETS, FEATURES, IDS, POINT_TARGETS
-from dugout.plans.portfolio import projected_lineup_portfolio
+from dugout.plans.portfolio import projected_lineup_portfolio, settle_projections
 from dugout.plans.styles import STYLE_STATS, batter_archetypes
 from dugout.settings import HOLDOUT_START, RUN_DATE
 from dugout.sources.storage import read_current, read_snapshot
-from tests.support import LAYOUTS, assert_rows, run_sql, sample_dir, sample_rows, tuples, write_data_dir
+from tests.pages import feed_text
+from tests.support import LAYOUTS, assert_rows, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
 
 SCALE = "sf0.01"
 
@@ -162,6 +163,18 @@ def test_portfolio_has_legal_and_varied_lineups_on_both_sites(spark):
         assert rows[rows.site == site].guru_id.value_counts().max() <= 12
 
 
+def test_projections_are_settled_by_each_games_newest_result(spark, tmp_path):
+    start = {"p_h": "P", "gs": 1, "dk_salary": 9000, "game_id": "g", "game_date": 20180615}
+    history = {**start, "guru_id": 1, "game_date": 20180610, "dk_points": 10.0, "fd_points": 20.0}
+    results = [{**start, "guru_id": guru_id, "dk_points": points} for guru_id, points in [(1, 99), (1, 7), (2, 15)]]
+    data_dir = write_data_dir(
+        tmp_path,
+        player_games=[history, *[{**start, "guru_id": guru_id} for guru_id in (1, 2, 3)]],
+        landed_pages=[page(1, "player_games", feed_text(*results))],
+    )
+    assert_rows(settle_projections(spark, data_dir), [("dk", "pitcher", 2, 10, 11, 17, 16, None)])
+
+
 def test_hindsight_lineup_trades_a_star_for_two_good_players(spark, tmp_path):
     def game(guru_id: int, position: str, salary: int, points: float, day: int = 20180601) -> dict:
         return {"guru_id": guru_id, "game_date": day, "dk_pos": position, "dk_salary": salary, "dk_points": points}

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.operators.casting import select_numbers
+from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import bind_columns, summarise, union_tagged
 from dugout.operators.distribution import median_of_ranks, value_ranks
 from dugout.operators.features import impute_mean, impute_running_mean, override_current, standardise
@@ -41,6 +41,12 @@ def test_numbers_are_not_cleaned_through_text(spark):
     assert_rows(select_numbers(df, [], ["size", "rate"], keep_sign=False), [(12345678.0, 2.5), (None, None)])
 
 
+def test_impossible_dates_are_filtered_without_failing(spark):
+    numbers = [20160229, 20180229, 20180631, 20181301, 20180001, 20180100, 0, -(2**63), 2**63 - 1, None]
+    df = frame(spark, "game_date bigint", *[(number,) for number in numbers]).repartition(2)
+    assert_rows(validly_dated(df).where("game_date < '2020-01-01'"), [(date(2016, 2, 29),)])
+
+
 def test_null_keys_match_only_on_request(spark):
     facts, link = frame(spark, "id int", (1,), (2,), (None,)), frame(spark, "id int, to int", (1, 7), (1, 8), (None, 9))
     assert_rows(join_crosswalk(facts, link, "id"), [(1, 7), (1, 8), (2, None), (None, None)])
