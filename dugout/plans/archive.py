@@ -1,14 +1,22 @@
 """Keeping and inspecting what is in storage: the history of all downloads, and folders of CSV tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dugout import workspace
 from dugout.functions.core import quoted, text_literal
+from dugout.functions.dates import normalize_date
+from dugout.functions.numbers import whole_number
+from dugout.layouts import STORED, Layout
 from dugout.operators.columns import summarise, union_tagged
+from dugout.operators.rows import stage_counts
 from dugout.plans import job
-from dugout.sources.csv_files import scan_catalog
+from dugout.sources.csv_files import find_csv_tables, read_csv_table, scan_catalog
 from dugout.sources.history import PageHistory
-from dugout.sources.landing import read_landing_folder, read_pages
-from dugout.sources.tables import Tables
+from dugout.sources.landing import open_pages
+from dugout.sources.tables import STACKED, Tables, read_table, stack_splits
 
 
 def history_overview(history: PageHistory) -> DataFrame:
@@ -23,7 +31,7 @@ def load_page_history(spark: SparkSession, data_dir: str, output_dir: str, landi
     Run it again after a stop, or whenever more pages have landed: finished pages are skipped.
     """
     history = PageHistory(spark, output_dir)
-    history.load_new(read_landing_folder(spark, landing_dir) if landing_dir else read_pages(spark, data_dir))
+    history.load_new(open_pages(spark, data_dir, landing_dir))
     return history_overview(history)
 
 
@@ -61,3 +69,45 @@ def profile_csv_root(
 ) -> DataFrame:
     """Find and load every CSV table under a storage root, and profile its columns."""
     return profile_tables(scan_catalog(spark, data_dir, () if include_output else ("output",), encoding=encoding))
+
+
+def _importable_layouts() -> dict[str, Layout]:
+    """The stored tables, and the separate splits that two of them are made of."""
+    layouts = {**STORED, "player_games": {**STORED["player_games"], "game_date": "string"}}
+    for stacked, parts in STACKED.items():
+        layouts |= dict.fromkeys(parts, {name: kind for name, kind in STORED[stacked].items() if name != "split"})
+    return layouts
+
+
+def _as_stored(table: DataFrame, name: str) -> DataFrame:
+    if "fg_id" in table.columns:
+        # Tools that infer types write the id 123 as 123.0 once its column has a gap.
+        table = table.withColumn("fg_id", F.regexp_replace("fg_id", r"\A(\d+)\.0\z", "$1"))
+    if name == "player_games":
+        compact = F.coalesce(F.date_format(normalize_date("game_date"), "yyyyMMdd"), "game_date")
+        table = table.withColumn("game_date", whole_number(compact))
+    return table
+
+
+@job
+def import_csv_root(
+    spark: SparkSession, data_dir: str, output_dir: str, feed_name: str = "player_games", encoding: str = "UTF-8"
+) -> DataFrame:
+    """Convert a root of CSV tables into a new data folder that all other jobs can read, and count its rows.
+
+    Splits may be stacked or a table each. The game feed is the table called ``feed_name``, with its dates
+    in either form. Tables that no job reads are left out, and nothing in ``output_dir`` is overwritten.
+    """
+    found = find_csv_tables(spark, data_dir)
+    paths = {**found, "player_games": found.get(feed_name)}
+    tables = {
+        name: _as_stored(read_csv_table(spark, paths[name], layout, encoding), name)
+        for name, layout in _importable_layouts().items()
+        if paths.get(name)
+    }
+    stored = {name: table for name, table in (stack_splits(tables) | tables).items() if name in STORED}
+    if not stored:
+        raise FileNotFoundError(f"No known CSV table under {data_dir}")
+    writes = [partial(table.write.parquet, f"{output_dir}/{name}.parquet") for name, table in stored.items()]
+    workspace.run_together(spark, writes)
+    return stage_counts({name: read_table(spark, output_dir, name) for name in stored}).toDF("table_name", "row_count")

@@ -1,6 +1,5 @@
 """The whole day's work in one job, from the landed pages to the model's input."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
-from dugout.operators.columns import union_tagged
 from dugout.operators.rows import stage_counts
 from dugout.plans import job
 from dugout.plans.ingest import ingest_all
@@ -16,15 +14,9 @@ from dugout.plans.links import audit_links
 from dugout.plans.matrix import build_feature_table, read_matrix, store_matrix
 from dugout.plans.merges import MERGE_RULES, merge_pages
 from dugout.settings import LANDING_DATE
-from dugout.sources.landing import read_landing_folder, read_pages
-from dugout.sources.registry import BATTER_SPLITS, PITCHER_SPLITS
+from dugout.sources.landing import open_pages
 from dugout.sources.storage import FileFormat, write_snapshot
-from dugout.sources.tables import StoredTables, Tables
-
-
-def stack_splits(tables: Tables, names: Sequence[str]) -> DataFrame:
-    """Stack situational tables into one, with the end of each one's name in ``split``."""
-    return union_tagged({name.rsplit("_", 1)[-1]: tables[name] for name in names}, "split")
+from dugout.sources.tables import StoredTables, Tables, stack_splits
 
 
 def refresh_tables(stored: StoredTables, pages: DataFrame, root: str, file_format: FileFormat = "parquet") -> Tables:
@@ -36,11 +28,7 @@ def refresh_tables(stored: StoredTables, pages: DataFrame, root: str, file_forma
     merges = [partial(merge_pages, pages, stored[name], name, f"{root}/history") for name in MERGE_RULES]
     ingestion = partial(ingest_all, pages, f"{root}/data", file_format=file_format)
     (current, _), *histories = workspace.run_together(pages.sparkSession, [ingestion, *merges])
-    return stored.replacing(
-        **{**current, **dict(zip(MERGE_RULES, histories, strict=True))},
-        fg_batter_splits=stack_splits(current, BATTER_SPLITS),
-        fg_pitcher_splits=stack_splits(current, PITCHER_SPLITS),
-    )
+    return stored.replacing(**current | dict(zip(MERGE_RULES, histories, strict=True)) | stack_splits(current))
 
 
 @job
@@ -59,9 +47,8 @@ def run_daily_batch(
     without one from the data folder's table.
     """
     root = output_dir or workspace.fresh_folder(spark, "daily")
-    pages = read_landing_folder(spark, landing_dir) if landing_dir else read_pages(spark, data_dir)
-    so_far = pages.where(F.col("run_date") <= run_date)
-    tables = refresh_tables(StoredTables(spark, data_dir), so_far, root, file_format)
+    pages = open_pages(spark, data_dir, landing_dir).where(F.col("run_date") <= run_date)
+    tables = refresh_tables(StoredTables(spark, data_dir), pages, root, file_format)
 
     def matrix() -> tuple[DataFrame, DataFrame]:
         store_matrix(*build_feature_table(tables, run_date), f"{root}/output", "batters", run_date, file_format)

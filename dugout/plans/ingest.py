@@ -17,7 +17,7 @@ from dugout.operators.columns import project_columns, summarise, union_tagged, w
 from dugout.operators.rows import spread, stage_counts
 from dugout.plans import job
 from dugout.sources.formats.forecast import ALWAYS_ROOFED, ForecastPage
-from dugout.sources.landing import read_pages
+from dugout.sources.landing import open_pages, read_pages
 from dugout.sources.records import (
     IS_GOOD_RECORD,
     LINEAGE,
@@ -113,13 +113,15 @@ def ingest_all_sources(
     output_dir: str | None = None,
     file_format: FileFormat = "parquet",
     strict: bool = False,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run the daily ingestion of all twenty current tables and report on each.
 
     A newer broken page never displaces a sound one, so a provider's outage leaves yesterday's rows in
-    place. ``row_count`` is counted from the stored table.
+    place. ``row_count`` is counted from the stored table. Pages come from the raw files in ``landing_dir``,
+    or without one from the data folder's table.
     """
-    return ingest_all(read_pages(spark, data_dir), output_dir, SOURCES, file_format, strict)[1]
+    return ingest_all(open_pages(spark, data_dir, landing_dir), output_dir, SOURCES, file_format, strict)[1]
 
 
 def _ingest_every_page(

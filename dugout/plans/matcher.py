@@ -97,13 +97,10 @@ def _clues(players: DataFrame, key: str) -> DataFrame:
 def candidate_pairs(players: DataFrame) -> DataFrame:
     """The pairs of ids that are worth judging, with both names and the evidence for the pair."""
     league, stats = (require(players, key) for key in _IDS)
-    near = near_texts(
-        require(league, "spelling").select("spelling"),
-        require(stats, "spelling").selectExpr("spelling AS alias"),
-        _MAX_MISSPELLING,
-    )
-    # A league player also goes by every similar spelling that the other side uses.
-    aliases = league.join(near.where("distance > 0"), "spelling").withColumn("spelling", F.col("alias"))
+    # Where the other side lacks a league player's spelling, the player also goes by its similar, unclaimed ones.
+    ours, theirs = (require(side, "spelling").select("spelling") for side in (league, stats))
+    near = near_texts(ours.subtract(theirs), theirs.subtract(ours).toDF("alias"), _MAX_MISSPELLING)
+    aliases = league.join(near, "spelling").withColumn("spelling", F.col("alias"))
     pairs = telling_pairs(_clues(union_all([league, aliases]), "mlb_id"), _clues(stats, "fg_id"))
     described = pairs.join(league.selectExpr("mlb_id", "struct(*) AS league"), "mlb_id").join(
         stats.selectExpr("fg_id", "struct(*) AS stats"), "fg_id"

@@ -9,7 +9,7 @@ from dugout.functions.text import normalize_code
 from dugout.operators.casting import date_of, with_date
 from dugout.operators.columns import summarise, union_all, union_tagged
 from dugout.operators.joins import lookup, splittable
-from dugout.operators.rows import distinct_rows, local_table, require, with_digest
+from dugout.operators.rows import local_table, require, with_digest
 from dugout.plans import job
 from dugout.plans.games import dated_logs, hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix import LABEL_KEYS, game_outcomes, merge_features
@@ -60,9 +60,9 @@ def dropped_hitter_rows(spark: SparkSession, data_dir: str, run_date: date = RUN
     parks = lookup(tables["team_link"], factors, {"team": "team_park"})
     # Both lookups have one row per key. The alphabet bounds the sides, and the calendar the days.
     venues = summarise(parks, ["team_guru"], has_park="count(listed) > 0", sides="collect_set(side)")
-    logged = distinct_rows(dated_logs(spark, data_dir), *LABEL_KEYS)
-    logs = id_pairs(tables["player_link"]).join(logged, "fg_id", "left")
-    players = summarise(logs, ["mlb_id"], logged_days="collect_set(game_date)")
+    logged = summarise(dated_logs(spark, data_dir), ["fg_id"], days="collect_set(game_date)")
+    linked = id_pairs(tables["player_link"]).join(splittable(logged), "fg_id", "left")
+    players = summarise(linked.withColumn("day", F.explode_outer("days")), ["mlb_id"], logged_days="collect_set(day)")
 
     games = with_date(with_venue_and_hand(hitter_rows(spark, data_dir)).selectExpr("*", "game_date AS raw_date"))
     games = lookup(games, splittable(venues), {"team_guru": "venue"})

@@ -12,7 +12,7 @@ from dugout.functions.core import quoted
 from dugout.functions.text import literal_pattern
 from dugout.layouts import STORED, Layout
 from dugout.operators.casting import null_non_finite, parse_columns, with_text_key
-from dugout.operators.columns import bind_columns, project_columns, with_expressions
+from dugout.operators.columns import bind_columns, with_expressions
 
 # Plain CSV: a header, quotes doubled inside quotes, and spaces that count.
 CSV_OPTIONS = {
@@ -33,12 +33,6 @@ _INFERABLE = {
 _PART_FILE = r"(/[^/=]+=[^/]*)*/part-[^/]*\z"
 
 
-def _read_texts(spark: SparkSession, paths: str | Sequence[str], encoding: str, multiline: bool) -> DataFrame:
-    """CSV files as text columns named by their header. Files whose headers disagree fail the read."""
-    reader = spark.read.options(**CSV_OPTIONS, encoding=encoding, multiLine=multiline, enforceSchema=False)
-    return reader.csv(paths if isinstance(paths, str) else list(paths), pathGlobFilter="*.csv")
-
-
 def _infer_types(texts: DataFrame) -> DataFrame:
     """Give each text column the most specific type that fits all of its values.
 
@@ -56,6 +50,11 @@ def _infer_types(texts: DataFrame) -> DataFrame:
     return null_non_finite(with_expressions(cleaned, casts))
 
 
+def _spelling(column: str) -> str:
+    """A column name without case or underscores, so that ``rowId`` is ``row_id``."""
+    return column.lower().replace("_", "")
+
+
 def read_csv_table(
     spark: SparkSession, path: str, layout: Layout | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -63,13 +62,16 @@ def read_csv_table(
 
     Values may span lines, so each file is read by one task: keep large tables in many files.
     """
-    texts = _read_texts(spark, path, encoding, multiline=True)
+    # With enforceSchema off, a file whose header differs from the first one's fails the read.
+    reader = spark.read.options(**CSV_OPTIONS, encoding=encoding, multiLine=True, enforceSchema=False)
+    texts = reader.csv(path, pathGlobFilter="*.csv")
     if layout is None:
         return with_text_key(_infer_types(texts), "fg_id")
-    if absent := [name for name in layout if name not in texts.columns]:
+    header = {_spelling(name): name for name in texts.columns}
+    if absent := [name for name in layout if _spelling(name) not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    as_text = with_expressions(project_columns(texts, layout), {n: f"string({quoted(n)})" for n in layout})
-    return parse_columns(as_text, layout)
+    declared = texts.selectExpr(*[f"string({quoted(header[_spelling(name)])}) AS {quoted(name)}" for name in layout])
+    return parse_columns(declared, layout)
 
 
 def ingest_csv_export(

@@ -72,3 +72,8 @@ def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1)
         }
     )
     return decode_pages(landed, encoding)
+
+
+def open_pages(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    """The pages of ``landing_dir`` if there is one, otherwise those of the data folder."""
+    return read_landing_folder(spark, landing_dir) if landing_dir else read_pages(spark, data_dir)

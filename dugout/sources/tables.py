@@ -7,9 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.layouts import STORED, ddl
 from dugout.operators.casting import null_non_finite
+from dugout.operators.columns import union_tagged
+from dugout.sources.registry import BATTER_SPLITS, PITCHER_SPLITS
 
 Tables = Mapping[str, DataFrame]
 
+# The stored tables that stack several downloaded ones.
+STACKED = {"fg_batter_splits": BATTER_SPLITS, "fg_pitcher_splits": PITCHER_SPLITS}
+
+
+def stack_splits(tables: Tables) -> dict[str, DataFrame]:
+    """Each ``STACKED`` table whose parts are all there, with the end of each part's name in ``split``."""
+    return {
+        stacked: union_tagged({name.rsplit("_", 1)[-1]: tables[name] for name in parts}, "split")
+        for stacked, parts in STACKED.items()
+        if all(name in tables for name in parts)
+    }
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table with its declared schema, in which NaN and infinities read as null."""

@@ -7,9 +7,10 @@ executor loses none of them.
 import re
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
@@ -91,8 +92,16 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
 
     The first failure is raised once the running actions have ended; the waiting ones never start.
     """
+    failed = threading.Event()
+
+    def attempt(action: Callable[[], T]) -> T | None:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        wait(futures, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
+        # Each action gets a copy of the caller's job group and other thread-local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(attempt), action) for action in actions]
     return [future.result() for future in futures]

@@ -27,6 +27,7 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
         "batter_archetypes",
         "best_lineup_under_cap",
         "build_point_in_time_matrix",
+        "import_csv_root",
         "ingest_rejects_report",
         "learn_player_matcher",
         "load_page_history",

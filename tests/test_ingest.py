@@ -6,9 +6,9 @@ import pytest
 
 from dugout.layouts import BATTER_LOG
 from dugout.plans import ingest, ingest_sql
-from dugout.plans.archive import history_overview, load_page_history
+from dugout.plans.archive import history_overview, import_csv_root, load_page_history
 from dugout.plans.daily import run_daily_batch
-from dugout.plans.matrix import read_matrix
+from dugout.plans.matrix import build_batter_matrix, build_feature_table, read_matrix
 from dugout.plans.matrix_columns import MATRIX_COLUMNS
 from dugout.plans.merges import merge_game_logs, upsert_game_feed
 from dugout.settings import LANDING_DATE
@@ -18,7 +18,8 @@ from dugout.sources.landing import read_pages
 from dugout.sources.records import LINEAGE
 from dugout.sources.records_sql import ALL_RECORDS
 from dugout.sources.registry import SOURCES
-from dugout.sources.storage import read_current
+from dugout.sources.storage import read_current, write_current
+from dugout.sources.tables import StoredTables, read_table, stack_splits
 from tests.pages import export_text, feed_text, forecast_block, odds_text
 from tests.support import assert_matches_sql, assert_rows, page, run_sql, sample_dir, tuples, write_data_dir
 
@@ -138,3 +139,21 @@ def test_daily_batch_scores_the_games_that_only_the_new_pages_know(spark, tmp_pa
     assert train.where("game_date > '2018-06-15'").count() > 0
     assert all(valid.select(name).distinct().count() > 1 for name in ("obp_b", "obp_bh", "obp_ph", "barrels_sc"))
     assert SOURCES.keys() < counts.keys() and counts["unlinked_players"] > 0
+
+
+def test_csv_output_imports_as_a_data_folder_that_gives_the_same_matrix(spark, tmp_path):
+    stored, root, imported = StoredTables(spark, sample_dir("sf0.001")), str(tmp_path / "csv"), str(tmp_path / "data")
+    current, _ = ingest.ingest_all(read_pages(spark, sample_dir("sf0.001")), root, file_format="csv")
+    for name in ("player_link", "team_link", "park_factor"):
+        write_current(stored[name], f"{root}/by_hand", name, "csv")
+
+    assert dict(tuples(import_csv_root(spark, root, imported))).keys() == stored.keys()
+    train, valid = build_feature_table(stored.replacing(**current, **stack_splits(current)), LANDING_DATE)
+    assert not train.isEmpty()
+    assert_rows(build_batter_matrix(spark, imported, run_date=LANDING_DATE).drop("dataset"), tuples(train.union(valid)))
+
+
+def test_import_undoes_what_other_tools_did_to_ids_and_headers(spark, tmp_path):
+    (tmp_path / "player_link.csv").write_text("mlbId,FG_ID,dk_name\n1.0,123.0,Al\n2.0,sa9,\n")
+    import_csv_root(spark, str(tmp_path), str(tmp_path / "data"))
+    assert_rows(read_table(spark, str(tmp_path / "data"), "player_link"), [(1, "123", "Al"), (2, "sa9", None)])

@@ -151,4 +151,4 @@ def test_a_failed_action_keeps_waiting_ones_from_starting(spark):
 
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, [lambda: 1 / 0, *[slow] * 40])
-    assert len(started) < 40
+    assert len(started) < 8
