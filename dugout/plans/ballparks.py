@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.baseball import derive_venue
-from dugout.functions.text import normalize_code
 from dugout.functions.weather import encode_wind
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise
 from dugout.operators.joins import lookup, splittable
 from dugout.operators.ranking import first_per_key
-from dugout.operators.rows import distinct_rows, require
+from dugout.operators.rows import require
 from dugout.plans import job
-from dugout.plans.games import HAS_BATTED, hitter_rows, with_venue_and_hand
+from dugout.plans.games import HAS_BATTED, hitter_rows, venue_parks, with_venue_and_hand
 from dugout.sources.landing import newest_page_first, read_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
-from dugout.sources.tables import read_table
+from dugout.sources.tables import StoredTables, read_table
 
 _BIG_GAME_POINTS = 20
 
@@ -88,11 +87,8 @@ def observed_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         road_woba="try_divide(sum(if(at_home, 0, woba_num)), sum(if(at_home, 0, pa)))",
     ).selectExpr("*", "try_divide(100 * home_woba, road_woba) AS observed_factor")
 
-    venues = distinct_rows(read_table(spark, data_dir, "team_link"), "team_guru", "team_park")
-    factors = read_table(spark, data_dir, "park_factor").withColumn("side", normalize_code("side", width=1))
-    parks = lookup(venues, factors, {"team": "team_park"}, how="inner")
-    listed = summarise(parks, ["team_guru", "side"], listed_factor="avg(runs_factor)")
-    return lookup(observed.where("home_pa > 0"), listed, {"team_guru": "venue", "side": "bat_hand"})
+    listed = summarise(venue_parks(StoredTables(spark, data_dir)), ["venue", "side"], listed_factor="avg(runs_factor)")
+    return lookup(observed.where("home_pa > 0"), listed, {"venue": "venue", "side": "bat_hand"})
 
 
 @job

@@ -1,12 +1,13 @@
-"""Views of the game feed and the game logs that many jobs start from."""
+"""Views of the stored tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.baseball import SITES, derive_venue, resolve_switch_hand
+from dugout.functions.text import normalize_code
 from dugout.operators.casting import validly_dated
 from dugout.operators.joins import splittable
 from dugout.operators.rows import distinct_rows, filter_role, require
-from dugout.sources.tables import read_table
+from dugout.sources.tables import Tables, read_table
 
 # A hitter row whose weighted times on base can enter a rate.
 HAS_BATTED = "pa > 0 AND woba_num IS NOT NULL"
@@ -28,6 +29,13 @@ def id_pairs(player_link: DataFrame) -> DataFrame:
     return splittable(distinct_rows(require(player_link, "mlb_id", "fg_id"), "mlb_id", "fg_id"))
 
 
+def venue_parks(tables: Tables) -> DataFrame:
+    """Each ``park_factor`` row once for every ``venue`` that plays there, with its ``side`` cut to the initial."""
+    venues = distinct_rows(tables["team_link"], "team_guru", "team_park").toDF("venue", "team")
+    sides = tables["park_factor"].withColumn("side", normalize_code("side", width=1))
+    return sides.join(venues, "team").drop("team")
+
+
 def with_venue_and_hand(games: DataFrame) -> DataFrame:
     """Add the hosting club as ``venue`` and the side that the hitter bats from as ``bat_hand``."""
     return games.withColumns({"venue": derive_venue(), "bat_hand": resolve_switch_hand()})

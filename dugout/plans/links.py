@@ -14,7 +14,7 @@ from dugout.operators.linking import find_unlinked, mark_mutual_best, reconcile_
 from dugout.operators.ranking import sort_report
 from dugout.operators.rows import require
 from dugout.plans import job
-from dugout.plans.games import id_pairs
+from dugout.plans.games import id_pairs, venue_parks
 from dugout.sources.commits import CommitFolder
 from dugout.sources.tables import StoredTables, Tables, read_table
 
@@ -151,10 +151,10 @@ def audit_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
     team_link, factors = tables["team_link"], tables["park_factor"]
     venues = require(tables["player_games"].select(derive_venue().alias("name")), "name")
     coverage = summarise(
-        lookup(team_link, factors, {"team": "team_park"}),
-        ["team_guru"],
-        left_factors="count_if(startswith(side, 'L'))",
-        right_factors="count_if(startswith(side, 'R'))",
+        union_all([team_link.withColumnRenamed("team_guru", "venue"), venue_parks(tables)]),
+        ["venue"],
+        left_factors="count_if(side = 'L')",
+        right_factors="count_if(side = 'R')",
         weather_names="count(team_weather)",
     )
     issues = """
@@ -165,7 +165,7 @@ def audit_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
             if(weather_names = 0, 'no_weather_name', NULL)
         ))) AS issue
     """
-    checked = lookup(summarise(venues, ["name"], game_rows="count(*)"), coverage, {"team_guru": "name"})
+    checked = lookup(summarise(venues, ["name"], game_rows="count(*)"), coverage, {"venue": "name"})
     return union_all(
         [
             checked.selectExpr(issues, "name", "game_rows"),

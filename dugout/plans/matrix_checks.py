@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dugout.functions.text import normalize_code
 from dugout.operators.casting import date_of, with_date
 from dugout.operators.columns import summarise, union_all, union_tagged
-from dugout.operators.joins import lookup, splittable
+from dugout.operators.joins import splittable
 from dugout.operators.rows import local_table, require, with_digest
 from dugout.plans import job
-from dugout.plans.games import dated_logs, hitter_rows, id_pairs, with_venue_and_hand
+from dugout.plans.games import dated_logs, hitter_rows, id_pairs, venue_parks, with_venue_and_hand
 from dugout.plans.matrix import LABEL_KEYS, game_outcomes, merge_features
 from dugout.plans.matrix_columns import FEATURES
 from dugout.settings import RUN_DATE
@@ -56,21 +56,20 @@ def matrix_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN
 def dropped_hitter_rows(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """List every hitter row that gives no row in the matrix, with the first ``reason`` that applies."""
     tables = StoredTables(spark, data_dir)
-    factors = tables["park_factor"].withColumns({"side": normalize_code("side", width=1), "listed": F.lit(True)})
-    parks = lookup(tables["team_link"], factors, {"team": "team_park"})
-    # Both lookups have one row per key. The alphabet bounds the sides, and the calendar the days.
-    venues = summarise(parks, ["team_guru"], has_park="count(listed) > 0", sides="collect_set(side)")
+    # Both lookups have one row per linked key. The alphabet bounds the sides, and the calendar the days.
+    parks = summarise(venue_parks(tables), ["venue"], sides="collect_set(side)")
+    venues = tables["team_link"].selectExpr("team_guru AS venue", "true AS is_known").distinct()
     logged = summarise(dated_logs(spark, data_dir), ["fg_id"], days="collect_set(game_date)")
     linked = id_pairs(tables["player_link"]).join(splittable(logged), "fg_id", "left")
     players = summarise(linked.withColumn("day", F.explode_outer("days")), ["mlb_id"], logged_days="collect_set(day)")
 
     games = with_date(with_venue_and_hand(hitter_rows(spark, data_dir)).selectExpr("*", "game_date AS raw_date"))
-    games = lookup(games, splittable(venues), {"team_guru": "venue"})
-    games = lookup(games, splittable(players), {"mlb_id": "mlb_id"})
+    games = games.join(splittable(venues.join(parks, "venue", "left")), "venue", "left")
+    games = games.join(splittable(players), "mlb_id", "left")
     reason = f"""
         CASE WHEN game_date IS NULL THEN 'bad_date'
-             WHEN has_park IS NULL THEN 'unknown_venue'
-             WHEN NOT has_park THEN 'no_park'
+             WHEN is_known IS NULL THEN 'unknown_venue'
+             WHEN sides IS NULL THEN 'no_park'
              WHEN array_contains(sides, bat_hand) IS NOT TRUE THEN 'no_side'
              WHEN game_date = DATE '{run_date}' THEN NULL
              WHEN logged_days IS NULL THEN 'unlinked'

@@ -11,9 +11,9 @@ from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, with_expressions
 from dugout.operators.features import blank_targets, impute_mean
 from dugout.operators.joins import join_derived_key, join_split, lookup, splittable
-from dugout.operators.rows import distinct_rows, filter_role, split_by_date
+from dugout.operators.rows import filter_role, split_by_date
 from dugout.plans import job
-from dugout.plans.games import id_pairs
+from dugout.plans.games import id_pairs, venue_parks
 from dugout.plans.matrix import store_matrix
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import read_pages
@@ -67,15 +67,13 @@ def _opponents(pages: DataFrame) -> DataFrame:
 
 def _parks(tables: Tables) -> DataFrame:
     """Per venue: its park's factors over both batting sides."""
-    venues = distinct_rows(tables["team_link"], "team_guru", "team_park")
-    factors = lookup(venues, tables["park_factor"], {"team": "team_park"}, how="inner")
-    return _means(factors, ["team_guru"], {f"{name}_pf": name for name in _PARK_STATS})
+    return _means(venue_parks(tables), ["venue"], {f"{name}_pf": name for name in _PARK_STATS})
 
 
 def pitcher_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The starts as (train, valid), with imputed features and with ``guru_id`` as a last column."""
     starts = validly_dated(filter_role(tables["player_games"], value="P").where("gs = 1"))
-    starts = join_derived_key(starts, _parks(tables), "team_guru", derive_venue())
+    starts = join_derived_key(starts, _parks(tables), "venue", derive_venue())
     starts = join_split(starts, _opponents(pages), "oppt", pitcher_hand_split("hand"), "_opp")
     starts = lookup(starts, _pitchers(tables), {"mlb_id": "mlb_id"}).withColumn("venue_split", home_away_split())
     at_venue = "CASE venue_split WHEN 'home' THEN {0}_home WHEN 'away' THEN {0}_away END"

@@ -19,20 +19,19 @@ from pyspark.sql import functions as F
 
 from dugout import workspace
 from dugout.functions.baseball import BOX_SCORE, box_score_points
-from dugout.functions.text import normalize_code
 from dugout.functions.weather import encode_wind
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, with_expressions
 from dugout.operators.features import blank_targets, impute_running_mean
 from dugout.operators.joins import join_null_safe, splittable
 from dugout.operators.ranking import descending, first_per_key
-from dugout.operators.rows import distinct_rows, filter_role, require, split_by_date, spread
+from dugout.operators.rows import filter_role, require, split_by_date, spread
 from dugout.operators.timeline import latest_as_of, sum_before
 from dugout.operators.vectors import vector_of
 from dugout.plans import job
 from dugout.plans.ballparks import venue_forecasts
 from dugout.plans.context import BATTER_SITUATION, PITCHER_SITUATION, with_situation
-from dugout.plans.games import id_pairs
+from dugout.plans.games import id_pairs, venue_parks
 from dugout.plans.matrix import as_matrix, store_matrix
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
@@ -177,8 +176,7 @@ def _pregame_forecasts(tables: Tables, pages: DataFrame) -> DataFrame:
 
 
 def _park_factors(tables: Tables) -> DataFrame:
-    venues = distinct_rows(tables["team_link"], "team_guru", "team_park").toDF("venue", "team")
-    sides = tables["park_factor"].withColumn("bat_hand", normalize_code("side", width=1)).join(venues, "team")
+    sides = venue_parks(tables).withColumnRenamed("side", "bat_hand")
     return summarise(sides, ["venue", "bat_hand"], **{f"{name}_pf": f"avg({name})" for name in PARK_FACTORS})
 
 

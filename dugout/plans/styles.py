@@ -1,6 +1,6 @@
 """Comparing hitters by style: patience, power, speed and the kind of contact that they make."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,16 @@ def similar_batters(spark: SparkSession, data_dir: str, comparables: int = 5) ->
     return nearest.toDF("fg_id", "place", "similar_fg_id", "distance")
 
 
+def _fit_kmeans(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means that uses every cluster. A few far outliers can starve its sampled start, so it tries harder."""
+    kmeans = KMeans(featuresCol="vector", predictionCol="archetype", k=clusters, maxIter=50, tol=0.01)
+    for attempt in range(clusters):
+        model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * clusters).fit(profiles)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            break
+    return model
+
+
 def _with_distances(assigned: DataFrame) -> DataFrame:
     """Add each profile's ``distance`` from the mean profile of its ``archetype``."""
     dimensions = range(len(STYLE_STATS))
@@ -51,6 +61,5 @@ def batter_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 5, s
         known = F.lit([row.vector for row in sorted(few)]).cast("array<array<double>>")
         assigned = profiles.withColumn("archetype", (F.array_position(known, F.col("vector")) - 1).cast("int"))
     else:
-        kmeans = KMeans(featuresCol="vector", predictionCol="archetype", k=archetypes, seed=seed, maxIter=50, tol=0.01)
-        assigned = kmeans.fit(profiles).transform(profiles)
+        assigned = _fit_kmeans(profiles, archetypes, seed).transform(profiles)
     return _with_distances(assigned).selectExpr("id AS fg_id", "archetype", "distance")

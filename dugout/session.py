@@ -13,7 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be a megabyte, so the default of 4,096 rows could overflow one column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Recording the Python call site of every expression triples the time it takes to build wide plans.
+    # Jobs repeat the same stages over tables, passes and batches: let those share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression makes wide plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

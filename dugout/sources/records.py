@@ -146,11 +146,10 @@ def stage_by_table(records: DataFrame) -> DataFrame:
     return stage(without_good_text, partition_by=["table_name"])
 
 
-def stored_rows(records: DataFrame, sources: Sources) -> dict[str, DataFrame]:
-    """The good records of each table as they are stored: ``LINEAGE``, then the layout."""
-    others = [name for name in RECORD_COLUMNS if name not in LINEAGE]
-    typed = {source: typed_rows(records, source) for source in set(sources.values())}
-    return {name: typed[source].where(_is_one_of([name])).drop(*others) for name, source in sources.items()}
+def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:
+    """The good records of one table as they are stored: ``LINEAGE``, then the layout."""
+    rows = typed_rows(records.where(_is_one_of([name])), source)
+    return rows.drop(*[column for column in RECORD_COLUMNS if column not in LINEAGE])
 
 
 def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False) -> DataFrame:

@@ -128,7 +128,7 @@ def test_archetypes_are_tight_and_settled(spark):
 @pytest.mark.parametrize("styles", [1, 5, 6])
 def test_every_archetype_is_used_even_if_nearly_all_batters_are_alike(spark, tmp_path, styles):
     stats = {name: "5 %" for name in STYLE_STATS if name.endswith("_perc")}
-    batters = [{"fg_id": str(n), "pa": 60, "iso": 0.1, "spd": float(min(n, styles - 1)), **stats} for n in range(300)]
+    batters = [{"fg_id": str(n), "pa": 60, "iso": 0.1, "spd": 50.0 ** min(n, styles - 1), **stats} for n in range(300)]
     found = batter_archetypes(spark, write_data_dir(tmp_path, fg_batters=batters))
     assert_rows(found.select("archetype").distinct(), [(number,) for number in range(min(styles, 5))])
 
