@@ -2,7 +2,6 @@
 
 from dugout.functions.values_sql import number, trimmed
 from dugout.layouts import PITCHER_SEASON
-from dugout.plans.ingest_sql import INGEST_ALL_SOURCES
 from dugout.plans.links_sql import AUDIT_PLAYER_LINKS
 from dugout.sources.records_sql import (
     EXPORT_RECORDS,
@@ -15,7 +14,6 @@ from dugout.sources.records_sql import (
     pages,
     typed,
 )
-from dugout.sources.tables_sql import GAMES, table
 
 _RECORD = "page_id, record_no::INT AS record_no"
 
@@ -36,12 +34,6 @@ AUDIT_CURRENT_PAGES = f"""
     {AUDIT_PLAYER_LINKS}
 """
 
-EXPORT_CURRENT_TABLES = f"SELECT table_name, row_count FROM ({INGEST_ALL_SOURCES})"
-
-EXPORT_STORED_TABLE = f"SELECT * FROM {table('statcast_batters')}"
-
-SNAPSHOT_GAME_FEED = f"SELECT * EXCLUDE (raw_date, venue, bat_hand) FROM {GAMES} WHERE game_date IS NOT NULL"
-
 PITCHER_EXPORT_FIELDS = f"""
     SELECT {_RECORD}, {", ".join(f"f[{position}] AS {name}" for position, name in enumerate(PITCHER_SEASON, 1))}
     FROM {good(EXPORT_RECORDS)} WHERE table_name = 'fg_pitchers'

@@ -1,9 +1,10 @@
 from datetime import date, datetime
 
-from dugout.plans.matrix_columns import FEATURES, IDS, MATRIX_COLUMNS
+from dugout.plans.matrix_columns import FEATURES, IDS, MATRIX_COLUMNS, features_from
+from dugout.plans.matrix_sql import BUILD_BATTER_MATRIX
 from dugout.plans.point_in_time import build_point_in_time_matrix
 from tests.pages import export_text, forecast_block
-from tests.support import LAYOUTS, assert_rows, page, sample_dir, sample_rows, tuples, write_data_dir
+from tests.support import LAYOUTS, assert_rows, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
 
 
 def test_each_feature_is_what_was_known_that_morning(spark, tmp_path):
@@ -63,3 +64,13 @@ def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_
     # From the next morning on, the new results are history and must show.
     was, now = (rows.where("game_date = '2018-06-02'").selectExpr("avg(obp_b)").first()[0] for rows in (before, after))
     assert now > was + 0.01
+
+
+def test_on_the_run_date_the_batters_rebuilt_rates_agree_with_the_providers_totals(spark):
+    data_dir = sample_dir("sf0.01")
+    rebuilt = build_point_in_time_matrix(spark, data_dir).where("dataset = 'valid'").toArrow().to_pandas()
+    both = rebuilt.merge(run_sql(data_dir, BUILD_BATTER_MATRIX).to_pandas(), on=list(IDS), suffixes=("", "_given"))
+    # The logs give runs created in whole numbers, so their sum strays from the season's.
+    for name in set(features_from("_b", "_bh", "_ha", "_sc")) - {"wrc_b", "w_rc_bh", "w_rc_ha"}:
+        given = both[f"{name}_given"]
+        assert (both[name] - given).abs().median() <= 0.1 * given.std(), name
