@@ -80,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(function=function, runner=runner)
         command.add_argument("--master", help="where to run, such as local[8]; by default spark-submit decides")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--save-to", help="a new folder that receives the whole result as Parquet")
         command.add_argument("--show", type=int, default=20, help="without --save-to, how many rows to print")
         return command
@@ -102,7 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     options = build_parser().parse_args(arguments)
-    result = options.runner(build_session(options.master), options)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    result = options.runner(spark, options)
     if options.save_to:
         result.write.parquet(options.save_to)
     else:

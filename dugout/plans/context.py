@@ -23,7 +23,6 @@ from dugout.operators.joins import (
     join_role,
     join_split,
     lookup,
-    splittable,
 )
 from dugout.operators.rows import distinct_rows
 from dugout.operators.vectors import pack_numbers, unpack
@@ -32,7 +31,7 @@ from dugout.plans.games import hitter_rows, id_pairs, with_venue_and_hand
 from dugout.plans.matrix_columns import BATTED_BALL_STATS, PARK_FACTORS, PITCHING_SPLIT_STATS, SEASON_STATS, WEATHER
 from dugout.settings import RUN_DATE
 from dugout.sources.tables import StoredTables, Tables, read_table
-from dugout.workspace import stage
+from dugout.workspace import stage, stage_all
 
 BATTER_SITUATION = ("mlb_id", "hand_split", "venue_split")
 PITCHER_SITUATION = ("oppt_pitch_mlb_id", "side_split")
@@ -72,9 +71,9 @@ def pitcher_situations(games: DataFrame, tables: Tables, stats: Sequence[str], k
 
 
 def attach_players(games: DataFrame, batters: DataFrame, pitchers: DataFrame) -> DataFrame:
-    """Attach both players' situations to their games."""
-    with_pitcher = join_null_safe(games, splittable(pitchers), PITCHER_SITUATION, "left")
-    return join_null_safe(with_pitcher, splittable(batters), BATTER_SITUATION, "left")
+    """Attach both players' staged situations to their games, which are not shuffled if those are small."""
+    with_pitcher = join_null_safe(games, pitchers, PITCHER_SITUATION, "left")
+    return join_null_safe(with_pitcher, batters, BATTER_SITUATION, "left")
 
 
 def venue_sides(tables: Tables, run_date: date, current_only: bool = True) -> DataFrame:
@@ -122,8 +121,10 @@ def batter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def platoon_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each hitter game the batter's and the starter's rates for that very situation."""
     tables, games = StoredTables(spark, data_dir), with_situation(hitter_rows(spark, data_dir))
-    batters = batter_situations(games, tables, _PLATOON_STATS)
-    matchups = attach_players(games, batters, pitcher_situations(games, tables, _PLATOON_STATS))
+    batters, pitchers = stage_all(
+        batter_situations(games, tables, _PLATOON_STATS), pitcher_situations(games, tables, _PLATOON_STATS)
+    )
+    matchups = attach_players(games, batters, pitchers)
     vectors = {f"stats{suffix}": [name + suffix for name in _PLATOON_STATS] for suffix in ("_bh", "_ha", "_ph")}
     matchups = project_columns(matchups, ["guru_id", "game_id", "mlb_id", "oppt_pitch_hand", "bat_hand", *vectors])
     for vector, names in vectors.items():

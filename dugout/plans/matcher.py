@@ -45,7 +45,9 @@ _EVIDENCE = {
     "same_club": "int(league.club = stats.club)",
     "other_club": "int(league.club != stats.club)",
     "same_role": "int(league.is_pitcher = stats.is_pitcher)",
-    "shared_games": "size(array_intersect(league.games, stats.games)) / size(array_union(league.games, stats.games))",
+    "shared_games": """
+        array_size(array_intersect(league.games, stats.games)) / array_size(array_union(league.games, stats.games))
+    """,
     "both_have_games": "int(league.games IS NOT NULL AND stats.games IS NOT NULL)",
 }
 

@@ -92,12 +92,10 @@ def find_csv_tables(spark: SparkSession, root: str, exclude: Sequence[str] = ("o
     A table is a file ``<name>.csv`` or a folder ``<name>`` of Spark's part files. Two tables with one
     name are an error.
     """
-    found = workspace.glob(spark, root)
-    if len(found) != 1:
-        raise FileNotFoundError(f"No single storage root at {root}")
+    prefix = literal_pattern(workspace.qualified(spark, root).rstrip("/"))
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     for folder in exclude:
-        inside = rf"\A{literal_pattern(found[0].rstrip('/'))}(/.*)?/{literal_pattern(folder)}/"
+        inside = rf"\A{prefix}(/.*)?/{literal_pattern(folder)}/"
         files = files.where(~F.col("path").rlike(inside))
     locations = sorted(row[0] for row in files.select(F.regexp_replace("path", _PART_FILE, "")).distinct().collect())
     names = [location.rsplit("/", 1)[-1].removesuffix(".csv") for location in locations]

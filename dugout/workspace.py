@@ -27,6 +27,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as Spark reports the files that it reads."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, located = _locate(spark, path)

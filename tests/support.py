@@ -82,7 +82,7 @@ def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    return _connect(data_dir).sql(sql).to_arrow_table()
+    return _connect(data_dir).cursor().sql(sql).to_arrow_table()
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Every job that has a statement in a ``_sql`` module gives the rows that DuckDB gives, from a sound plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -42,8 +43,21 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
     }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir):
+    """The selected comparisons, run a few at a time because a job on small data leaves most cores idle."""
+
+    def compare(name: str) -> int:
+        result = CHECKED[name](spark, rough_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return assert_matches_sql(result, rough_dir, _statement(CHECKED[name]))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_its_statement(spark, rough_dir, name):
-    result = CHECKED[name](spark, rough_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert assert_matches_sql(result, rough_dir, _statement(CHECKED[name])) > 0
+def test_job_matches_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
