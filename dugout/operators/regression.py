@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.columns import summarise
 from dugout.operators.vectors import vector_of
-from dugout.workspace import ship_with_tasks
+from dugout.workspace import cached, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -194,8 +194,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: fl
 
     Newton's method needs a handful of passes over the rows, where gradient methods need dozens.
     """
-    examples = _examples(df, [f"if({label}, 1, 0)"]).persist()
-    try:
+    with cached(_examples(df, [f"if({label}, 1, 0)"])) as examples:
         sums = _sum_by_part(examples, lambda rows: rows.T @ rows)
         if not sums:
             return None
@@ -212,8 +211,6 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: fl
             if length < _SETTLED:
                 break
         return model
-    finally:
-        examples.unpersist()
 
 
 def chance(model: LinearModel) -> Column:

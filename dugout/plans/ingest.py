@@ -128,7 +128,9 @@ def ingest_all_sources(
 def _ingest_every_page(
     spark: SparkSession, data_dir: str, output_dir: str | None, sources: Sources, job: str
 ) -> dict[str, DataFrame]:
-    return store_tables(read_records(read_pages(spark, data_dir), sources), sources, output_dir, job)
+    # The tables and the rejects are written from one scan of the downloads.
+    with workspace.cached(pages_of(read_pages(spark, data_dir), sources)) as pages:
+        return store_tables(read_records(pages, sources), sources, output_dir, job)
 
 
 def _per_export(sql_by_table: Mapping[str, str]) -> str:

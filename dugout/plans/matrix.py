@@ -8,6 +8,7 @@ Past games carry the *latest* season totals, which include the game itself, so a
 them looks better than it is. ``dugout.plans.point_in_time`` builds the same columns without that leak.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -94,61 +95,66 @@ class MergedGames:
             for vector, names in _VECTORS.items()
         )
 
-    def imputed(self) -> "MergedGames":
-        """The same rows with each gap filled by its feature's mean over all of them."""
+    def feature_means(self) -> dict[str, float]:
+        """The mean over all merged rows of each feature that has a value."""
         known = self.feature_values().where("value IS NOT NULL")
-        means = dict(summarise(known, ["position"], mean="sum(value * rows) / sum(rows)").collect())
+        means = summarise(known, ["position"], mean="sum(value * rows) / sum(rows)")
+        return {FEATURES[position]: mean for position, mean in means.collect()}
 
-        def fill(df: DataFrame, vector: str) -> DataFrame:
-            stand_ins = vector_of(means.get(FEATURES.index(name)) for name in _VECTORS[vector])
-            return with_expressions(df, {vector: filled(vector, stand_ins)})
+    def with_features(self, rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
+        """Give rows that derive from ``games`` the vector ``features``, with its gaps filled from ``means``."""
 
-        return MergedGames(fill(self.games, "game"), fill(self.batters, "batter"), fill(self.pitchers, "pitcher"))
+        def fill(df: DataFrame, vector: str) -> DataFrame:
+            return with_expressions(df, {vector: filled(vector, vector_of(map(means.get, _VECTORS[vector])))})
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Give rows that derive from ``games`` one vector ``features``, in the order of ``FEATURES``."""
+        with_pitcher = fill(rows, "game").join(fill(self.pitchers, "pitcher"), "pitcher_row", "left")
+        joined = with_pitcher.join(fill(self.batters, "batter"), "batter_row", "left")
+        # In FEATURES, the pitcher's features stand between the park's and the weather.
         parks, own = len(PARK_FACTORS), len(_VECTORS["game"])
         features = f"concat(batter, slice(game, 1, {parks}), pitcher, slice(game, {parks + 1}, {own - parks}))"
-        joined = rows.join(self.pitchers, "pitcher_row", "left").join(self.batters, "batter_row", "left")
         return joined.selectExpr("* EXCEPT (game, batter, pitcher)", f"{features} AS features")
 
 
+def _stage_numbered(situations: DataFrame, role: str, keys: Sequence[str], suffixes: Sequence[str]) -> DataFrame:
+    """Stage a role's situations with one vector each. The row numbers are arbitrary, and fixed once stored."""
+    vector = ", ".join(or_gaps(f"stats{suffix}", len(STATS_BY_SUFFIX[suffix])) for suffix in suffixes)
+    number = f"monotonically_increasing_id() AS {role}_row"
+    return workspace.stage(situations.selectExpr(*keys, number, f"concat({vector}) AS {role}"))
+
+
+def _stage_batters(hitters: DataFrame, tables: Tables, keep_sign: bool) -> DataFrame:
+    seasons = pack_numbers(tables["fg_batters"], ["fg_id"], SEASON_STATS, keep_sign)
+    batted_balls = pack_numbers(tables["statcast_batters"], ["mlb_id"], BATTED_BALL_STATS, keep_sign)
+    situations = batter_situations(hitters, tables, BATTING_SPLIT_STATS, keep_sign)
+    situations = join_profile(join_profile(situations, batted_balls, "mlb_id", "_sc"), seasons, "fg_id", "_b")
+    return _stage_numbered(situations, "batter", [*BATTER_SITUATION, "fg_id"], _BATTER_SUFFIXES)
+
+
+def _stage_pitchers(hitters: DataFrame, tables: Tables, keep_sign: bool) -> DataFrame:
+    situations = pitcher_situations(hitters, tables, PITCHING_SPLIT_STATS, keep_sign)
+    return _stage_numbered(situations, "pitcher", PITCHER_SITUATION, ["_ph"])
+
+
 def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, current_only: bool = True) -> MergedGames:
     """Every validly dated hitter game that has a park, with its features as numbers but not yet imputed.
 
     A key that a table repeats gives one row per match.
     """
     hitters = with_situation(filter_role(tables["player_games"]))
-
-    def numbered(situations: DataFrame, role: str, keys: tuple[str, ...], suffixes: tuple[str, ...]) -> DataFrame:
-        vector = ", ".join(or_gaps(f"stats{suffix}", len(STATS_BY_SUFFIX[suffix])) for suffix in suffixes)
-        # The row numbers are arbitrary, and fixed once they are stored.
-        return workspace.stage(
-            situations.selectExpr(*keys, f"monotonically_increasing_id() AS {role}_row", f"concat({vector}) AS {role}")
-        )
-
-    def stage_batters() -> DataFrame:
-        seasons = pack_numbers(tables["fg_batters"], ["fg_id"], SEASON_STATS, keep_sign)
-        batted_balls = pack_numbers(tables["statcast_batters"], ["mlb_id"], BATTED_BALL_STATS, keep_sign)
-        situations = batter_situations(hitters, tables, BATTING_SPLIT_STATS, keep_sign)
-        situations = join_profile(join_profile(situations, batted_balls, "mlb_id", "_sc"), seasons, "fg_id", "_b")
-        return numbered(situations, "batter", (*BATTER_SITUATION, "fg_id"), _BATTER_SUFFIXES)
-
-    def stage_pitchers() -> DataFrame:
-        situations = pitcher_situations(hitters, tables, PITCHING_SPLIT_STATS, keep_sign)
-        return numbered(situations, "pitcher", PITCHER_SITUATION, ("_ph",))
-
     batters, pitchers, sides = workspace.run_together(
-        hitters.sparkSession, [stage_batters, stage_pitchers, partial(venue_sides, tables, run_date, current_only)]
+        hitters.sparkSession,
+        [
+            partial(_stage_batters, hitters, tables, keep_sign),
+            partial(_stage_pitchers, hitters, tables, keep_sign),
+            partial(venue_sides, tables, run_date, current_only),
+        ],
     )
     located = attach_ballpark(validly_dated(spread(hitters)), sides, run_date).withColumn("w_dir", encode_wind())
     merged = attach_players(located, batters.drop("batter"), pitchers.drop("pitcher"))
     keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]
     numbers = select_numbers(merged, keys, [*_VECTORS["game"], *POINT_TARGETS], keep_sign)
-    games = numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game")
-    return MergedGames(
-        workspace.stage(games), batters.select("batter_row", "batter"), pitchers.select("pitcher_row", "pitcher")
-    )
+    games = workspace.stage(numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game"))
+    return MergedGames(games, batters.select("batter_row", "batter"), pitchers.select("pitcher_row", "pitcher"))
 
 
 def game_outcomes(tables: Tables, keep_sign: bool = True) -> DataFrame:
@@ -179,9 +185,11 @@ def build_feature_table(
     Two switches serve models that were fitted on an older form of the matrix: ``keep_sign=False`` drops
     all minus signs, and ``current_only=False`` lets every stored forecast of a venue match.
     """
-    merged = merge_features(tables, run_date, keep_sign, current_only).imputed()
+    merged = merge_features(tables, run_date, keep_sign, current_only)
     train, valid = label_games(merged, tables, run_date, keep_sign)
-    return as_matrix(merged.with_features(impute_mean(train, TARGETS))), as_matrix(merged.with_features(valid))
+    actions = [merged.feature_means, partial(impute_mean, train, TARGETS)]
+    means, train = workspace.run_together(train.sparkSession, actions)
+    return as_matrix(merged.with_features(train, means)), as_matrix(merged.with_features(valid, means))
 
 
 def store_matrix(

@@ -6,6 +6,7 @@ record that they came from in ``source_`` columns, which is how a late page is k
 newer one in a later run.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from dugout.operators.rows import spread
 from dugout.plans import job
 from dugout.sources.commits import CommitFolder
 from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages
-from dugout.sources.records import read_records, refuse_without_key, rejects, typed_rows
+from dugout.sources.records import pages_of, read_records, refuse_without_key, rejects, typed_rows
 from dugout.sources.registry import SOURCES, sources_named
 from dugout.sources.storage import write_current
 from dugout.sources.tables import read_table
@@ -33,25 +34,36 @@ MERGE_RULES = {
 }
 
 
+def _stage_incoming(pages: DataFrame, name: str, version: Mapping[str, str], output_dir: str) -> DataFrame:
+    """Stage the typed records that have a key, with their age under the names in ``version``; quarantine the rest."""
+    sources, source, (keys, _) = sources_named(name), SOURCES[name], MERGE_RULES[name]
+    with workspace.cached(pages_of(pages, sources)) as own_pages:
+        records = refuse_without_key(read_records(own_pages, sources), source, keys)
+        typed = project_columns(typed_rows(records, source), [*source.layout, *version], version)
+        quarantine = partial(write_current, rejects(records), f"{output_dir}/rejects", f"merge_{name}")
+        return workspace.run_together(pages.sparkSession, [partial(workspace.stage, typed), quarantine])[0]
+
+
+def _first_version(seed: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A table from the data folder, with the types and the source columns of the incoming records."""
+    wanted = dict(incoming.dtypes)
+    texts = {name: "double" for name, kind in seed.dtypes if kind == "string" and wanted[name] == "double"}
+    no_source = {name: f"CAST(NULL AS {kind})" for name, kind in wanted.items() if name not in seed.columns}
+    return with_expressions(parse_columns(with_date(spread(seed) if texts else seed), texts), no_source)
+
+
 def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
     """Merge the pages of table ``name`` into its last version, or into ``seed``, and return the new one.
 
     Broken pages, bad records and records without a key go to ``<output_dir>/rejects/merge_<name>``.
     """
-    spark, source, (keys, age) = pages.sparkSession, SOURCES[name], MERGE_RULES[name]
+    keys, age = MERGE_RULES[name]
     version = {column: f"source_{column}" for column in age}
-    records = refuse_without_key(read_records(pages, sources_named(name)), source, keys)
-    typed = project_columns(typed_rows(records, source), [*source.layout, *age], version)
-    quarantine = partial(write_current, rejects(records), f"{output_dir}/rejects", f"merge_{name}")
-    incoming, _ = workspace.run_together(spark, [partial(workspace.stage, typed), quarantine])
-
-    versions = CommitFolder(spark, f"{output_dir}/{name}")
-    stored = versions.latest()
-    if stored is None:
-        texts = {n: "double" for n, kind in seed.dtypes if kind == "string" and source.layout[n] == "double"}
-        no_source = {n: f"CAST(NULL AS {kind})" for n, kind in incoming.dtypes if n in version.values()}
-        stored = with_expressions(parse_columns(with_date(spread(seed) if texts else seed), texts), no_source)
-    return versions.replace(replace_groups(stored.drop("action"), incoming, keys, list(version.values())))
+    incoming = _stage_incoming(pages, name, version, output_dir)
+    versions = CommitFolder(pages.sparkSession, f"{output_dir}/{name}")
+    last = versions.latest()
+    stored = _first_version(seed, incoming) if last is None else last.drop("action")
+    return versions.replace(replace_groups(stored, incoming, keys, list(version.values())))
 
 
 def _merge_stored(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataF
     """One row per site and priced hitter or starter of the run date, with ``position``, ``salary``, ``points``."""
 
     def hitters() -> DataFrame:
-        merged = merge_features(tables, run_date).imputed()
-        return _project(*map(merged.with_features, label_games(merged, tables, run_date)), FEATURES, run_date)
+        merged = merge_features(tables, run_date)
+        with_features = partial(merged.with_features, means=merged.feature_means())
+        return _project(*map(with_features, label_games(merged, tables, run_date)), FEATURES, run_date)
 
     def starters() -> DataFrame:
         as_hitters_have = {"features": vector_of(PITCHER_FEATURES), **{f"{site}_pos": "'P'" for site in SITE_RULES}}

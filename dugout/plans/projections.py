@@ -28,14 +28,13 @@ def _model_rows(
     tables: Tables, targets: Sequence[str], run_date: date, holdout_start: date
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that a model is fitted on, and the ``holdout`` and ``valid`` rows that it scores."""
-    merged = merge_features(tables, run_date).imputed()
+    merged = merge_features(tables, run_date)
     (train, valid), is_early = label_games(merged, tables, run_date), F.col("game_date") < holdout_start
     # The matrix fills a missing target with a mean that includes the holdout; fitting rows get their own.
-    fitting, filled = workspace.run_together(
-        train.sparkSession, [partial(impute_mean, rows, targets) for rows in (train.where(is_early), train)]
-    )
+    fills = [partial(impute_mean, rows, targets) for rows in (train.where(is_early), train)]
+    means, fitting, filled = workspace.run_together(train.sparkSession, [merged.feature_means, *fills])
     scoring = union_tagged({"holdout": filled.where(~is_early), "valid": valid}, "dataset")
-    return merged.with_features(fitting), merged.with_features(scoring)
+    return merged.with_features(fitting, means), merged.with_features(scoring, means)
 
 
 def _fit_and_score(
@@ -113,10 +112,10 @@ def points_model_weights(
 ) -> DataFrame:
     """Show which features carry a ridge model of dk points: the points per standard deviation of each."""
     tables = StoredTables(spark, data_dir)
-    merged = merge_features(tables, run_date).imputed()
+    merged = merge_features(tables, run_date)
     train, _ = label_games(merged, tables, run_date)
-    mean = column_means(train, ["dk_points"])
-    if not mean:
+    means, points = workspace.run_together(spark, [merged.feature_means, partial(column_means, train, ["dk_points"])])
+    if not points:
         return local_table(spark, [], "term string, weight double")
-    (sums,) = product_sums(merged.with_features(train.fillna(mean)), ["dk_points"]).values()
+    (sums,) = product_sums(merged.with_features(train.fillna(points), means), ["dk_points"]).values()
     return solve_ridge(sums, FEATURES, ["dk_points"], penalty).to_table(spark).select("term", "weight")

@@ -9,8 +9,9 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -83,6 +84,15 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while a few actions read it. What an executor loses is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
     """``stage`` several independent tables side by side."""
     return run_together(tables[0].sparkSession, [partial(stage, df) for df in tables])
