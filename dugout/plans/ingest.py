@@ -63,7 +63,7 @@ def store_tables(
     records: DataFrame,
     sources: Sources,
     output_dir: str | None,
-    job: str,
+    label: str,
     file_format: FileFormat = "parquet",
     strict: bool = False,
 ) -> dict[str, DataFrame]:
@@ -72,14 +72,14 @@ def store_tables(
     With ``strict``, anything refused raises ``RejectedInputError`` before a table is touched.
     """
     spark = records.sparkSession
-    root = output_dir or workspace.fresh_folder(spark, job)
+    root = output_dir or workspace.fresh_folder(spark, label)
     if strict:
         _fail_on_any(rejects(records))
 
     def store(name: str) -> DataFrame:
         return write_current(stored_rows(records, name, sources[name]), root, name, file_format)
 
-    quarantine = partial(write_current, rejects(records), f"{root}/rejects", job)
+    quarantine = partial(write_current, rejects(records), f"{root}/rejects", label)
     _, *stored = workspace.run_together(spark, [quarantine, *[partial(store, name) for name in sources]])
     return dict(zip(sources, stored, strict=True))
 
@@ -126,11 +126,11 @@ def ingest_all_sources(
 
 
 def _ingest_every_page(
-    spark: SparkSession, data_dir: str, output_dir: str | None, sources: Sources, job: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, sources: Sources, label: str
 ) -> dict[str, DataFrame]:
     # The tables and the rejects are written from one scan of the downloads.
     with workspace.cached(pages_of(read_pages(spark, data_dir), sources)) as pages:
-        return store_tables(read_records(pages, sources), sources, output_dir, job)
+        return store_tables(read_records(pages, sources), sources, output_dir, label)
 
 
 def _per_export(sql_by_table: Mapping[str, str]) -> str:

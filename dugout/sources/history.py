@@ -20,7 +20,15 @@ from dugout.operators.columns import summarise, union_tagged
 from dugout.operators.joins import lookup
 from dugout.operators.rows import local_table
 from dugout.sources.commits import CommitFolder
-from dugout.sources.records import LINEAGE, REJECT_LAYOUT, pages_of, read_records, rejects, stage_by_table, stored_rows
+from dugout.sources.records import (
+    LINEAGE,
+    REJECT_LAYOUT,
+    pages_of,
+    read_records,
+    rejects,
+    stored_rows,
+    without_good_text,
+)
 from dugout.sources.registry import SOURCES, Sources
 
 _LEDGER_SCHEMA = "page_id bigint, table_name string, division string, run_date date, status string"
@@ -78,7 +86,10 @@ class PageHistory:
         Repeating a number with the same pages completes that commit and stores nothing twice.
         ``on_stored`` is told the name of each table as it finishes.
         """
-        records = stage_by_table(read_records(pages, self.sources))
+        with workspace.staged(without_good_text(read_records(pages, self.sources)), ["table_name"]) as records:
+            return self._commit(records, number, on_stored)
+
+    def _commit(self, records: DataFrame, number: int, on_stored: Callable[[str], None] | None) -> list[str]:
         ledger = records.where("record_no = 0").selectExpr(
             "page_id", "table_name", "division", "run_date", "if(reason IS NULL, 'sound', 'broken') AS status"
         )

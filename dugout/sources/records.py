@@ -140,10 +140,14 @@ def rejects(records: DataFrame) -> DataFrame:
     return project_columns(records.where("reason IS NOT NULL").selectExpr("*", f"{level} AS level"), REJECT_LAYOUT)
 
 
+def without_good_text(records: DataFrame) -> DataFrame:
+    """Keep the raw text only of what is refused, which halves the size of stored records."""
+    return with_expressions(records, {"text": "if(reason IS NULL, NULL, text)"})
+
+
 def stage_by_table(records: DataFrame) -> DataFrame:
     """Stage records in a partition per table, so that writing twenty tables reads the pages only once."""
-    without_good_text = with_expressions(records, {"text": "if(reason IS NULL, NULL, text)"})
-    return stage(without_good_text, partition_by=["table_name"])
+    return stage(without_good_text(records), partition_by=["table_name"])
 
 
 def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:

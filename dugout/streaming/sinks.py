@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dugout import workspace
 from dugout.layouts import ddl
 from dugout.operators.ranking import first_per_key
 from dugout.sources.commits import CommitFolder
@@ -28,9 +29,13 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Carry on from the saved progress: at an interval such as ``5 minutes``, or until all is read."""
+        spark, progress = self.rows.sparkSession, f"{self.output_dir}/progress"
+        if not workspace.exists(spark, progress) and workspace.glob(spark, f"{self.output_dir}/*/commit=*"):
+            # Batches would be numbered from 0 again, and be taken for replays of those commits.
+            raise FileExistsError(f"{self.output_dir} holds commits but no saved progress of this stream")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.output_dir}/progress").start()
+        return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

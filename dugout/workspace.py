@@ -70,18 +70,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _store(df: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, str]:
+    """Write a table to a folder of our own making, which goes when the application ends."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.partitionBy(*partition_by).parquet(path)
+    filesystem, located = _locate(spark, path)
+    filesystem.deleteOnExit(located)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table now and keep it as Parquet until the application ends.
 
     Unlike a checkpoint, later steps read only the columns and partitions that they need, and the planner
     knows the table's true size.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
-    df.write.partitionBy(*partition_by).parquet(path)
-    filesystem, located = _locate(spark, path)
-    filesystem.deleteOnExit(located)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, partition_by)[0]
+
+
+@contextmanager
+def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``stage`` a table for one block only, as a stream must that runs for weeks."""
+    table, path = _store(df, partition_by)
+    try:
+        yield table
+    finally:
+        filesystem, located = _locate(df.sparkSession, path)
+        filesystem.delete(located, True)
+        filesystem.cancelDeleteOnExit(located)
 
 
 @contextmanager

@@ -135,6 +135,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert_rows(staged, [(math.pi,)])
 
 
+def test_a_table_staged_for_a_block_is_gone_after_it(spark):
+    with workspace.staged(spark.range(1)) as table:
+        files = table.inputFiles()
+        assert_rows(table, [(0,)])
+    assert files and not any(workspace.exists(spark, path) for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -59,6 +59,12 @@ def test_pages_are_stored_once(desk):
     assert_rows(found, [(1, "sound", 1, 1), (2, "broken", 0, 0), (3, "sound", 2, 0)])
 
 
+def test_a_stream_refuses_commits_that_it_did_not_write(spark, desk):
+    CommitFolder(spark, f"{desk.output}/ledger").write(spark.range(1), 0)
+    with pytest.raises(FileExistsError, match="no saved progress"):
+        pages.ingest_pages(desk.inbox.pages(), desk.output).start()
+
+
 def test_a_late_page_is_counted_but_overwrites_nothing(desk):
     job, game = pages.latest_player_games(desk.inbox.pages(), desk.output), {"guru_id": 1, "game_id": "g"}
     desk.deliver_with_crash(
