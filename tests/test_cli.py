@@ -15,9 +15,10 @@ def test_every_command_has_help(capsys):
 
 
 def test_options_take_the_types_of_the_jobs_arguments():
-    line = "build_batter_matrix --data-dir in --run-date 2018-06-01 --file-format csv --no-keep-sign"
+    line = "build_batter_matrix --data-dir in --run-date 2018-06-01 --file-format csv --no-keep-sign --conf a=b=c"
     options = build_parser().parse_args(line.split())
     assert (options.run_date, options.file_format, options.keep_sign) == (date(2018, 6, 1), "csv", False)
+    assert options.conf == ["a=b=c"]
 
 
 def test_a_batch_job_saves_its_result(spark, tmp_path):
