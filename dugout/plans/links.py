@@ -15,7 +15,7 @@ from dugout.operators.ranking import sort_report
 from dugout.operators.rows import require
 from dugout.plans import job
 from dugout.plans.games import id_pairs, venue_parks
-from dugout.sources.commits import CommitFolder
+from dugout.sources.storage import write_current
 from dugout.sources.tables import StoredTables, Tables, read_table
 
 # Each kind of id, with the providers that may supply it in order of trust.
@@ -74,13 +74,11 @@ def _unambiguous_findings(tables: Tables) -> DataFrame:
 def repair_player_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the audit's unambiguous findings to the crosswalk, and return all of it with each row's ``action``.
 
-    Gaps are filled and new players added; nothing is overwritten or deleted. The result is stored as the
-    next version of ``<output_dir>/player_link``, and a later run carries on from that version.
+    Gaps are filled and new players added; nothing is overwritten or deleted. The result replaces
+    ``<output_dir>/player_link``. People edit the crosswalk by hand, so every run starts from the data folder's.
     """
-    versions = CommitFolder(spark, f"{output_dir or workspace.fresh_folder(spark, 'links')}/player_link")
-    tables, repaired_before = StoredTables(spark, data_dir), versions.latest()
-    link = tables["player_link"] if repaired_before is None else repaired_before.drop("action")
-    repairs = _unambiguous_findings(tables.replacing(player_link=link))
+    tables = StoredTables(spark, data_dir)
+    link, repairs = tables["player_link"], _unambiguous_findings(tables)
 
     is_filled = "fg_id_new IS NOT NULL AND (fg_id IS NULL OR dk_name IS NULL)"
     existing = lookup(link, repairs, {"mlb_id": "mlb_id"}, "_new").selectExpr(
@@ -90,7 +88,8 @@ def repair_player_links(spark: SparkSession, data_dir: str, output_dir: str | No
         f"if({is_filled}, 'updated', 'kept') AS action",
     )
     added = repairs.join(link, "mlb_id", "left_anti").selectExpr("*", "'inserted' AS action")
-    return versions.replace(union_all([existing, added]))
+    root = output_dir or workspace.fresh_folder(spark, "links")
+    return write_current(union_all([existing, added]), root, "player_link")
 
 
 @job

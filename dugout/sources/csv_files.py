@@ -13,14 +13,7 @@ from dugout.functions.text import literal_pattern
 from dugout.layouts import STORED, Layout
 from dugout.operators.casting import null_non_finite, parse_columns, with_text_key
 from dugout.operators.columns import bind_columns, with_expressions
-
-# Plain CSV: a header, quotes doubled inside quotes, and spaces that count.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from dugout.sources.storage import CSV_OPTIONS, VERSION, last_versions
 
 # The types that an undeclared column can have, most specific first, with the form of their values.
 # A leading zero marks a code rather than a number.
@@ -32,6 +25,9 @@ _INFERABLE = {
 
 _PART_FILE = r"(/[^/=]+=[^/]*)*/part-[^/]*\z"
 
+_WHOLE_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+\z"
+
 
 def _infer_types(texts: DataFrame) -> DataFrame:
     """Give each text column the most specific type that fits all of its values.
@@ -55,16 +51,41 @@ def _spelling(column: str) -> str:
     return column.lower().replace("_", "")
 
 
+def _contents(spark: SparkSession, path: str) -> list[str]:
+    """What to read of a table: all of it, or if it is kept in versions, the last finished one of each day."""
+    for pattern in (path, f"{path}/run_date=*"):
+        if workspace.glob(spark, f"{pattern}/{VERSION}=*"):
+            return last_versions(spark, pattern)
+    return [path]
+
+
+def _may_span_lines(spark: SparkSession, paths: list[str], encoding: str) -> bool:
+    """Whether any line ends inside quotes. This scan is split like any other, and stops at the first such line."""
+    if '"\n'.encode(encoding) != b'"\n':
+        return True
+    lines = spark.read.text(paths, pathGlobFilter="*.csv")
+    return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def read_csv_table(
-    spark: SparkSession, path: str, layout: Layout | None = None, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    layout: Layout | None = None,
+    encoding: str = "UTF-8",
+    spans_lines: bool | None = None,
 ) -> DataFrame:
     """A CSV file or folder whose header names its columns, typed by ``layout`` or else by inference.
 
-    Values may span lines, so each file is read by one task: keep large tables in many files.
+    Files of any size are split over tasks, unless a value ``spans_lines``: then each file is one task, so keep
+    such a table in many files. Declaring that either way saves the scan that finds it out.
     """
+    paths = _contents(spark, path)
+    multi_line = _may_span_lines(spark, paths, encoding) if spans_lines is None else spans_lines
     # With enforceSchema off, a file whose header differs from the first one's fails the read.
-    reader = spark.read.options(**CSV_OPTIONS, encoding=encoding, multiLine=True, enforceSchema=False)
-    texts = reader.csv(path, pathGlobFilter="*.csv")
+    reader = spark.read.options(**CSV_OPTIONS, encoding=encoding, multiLine=multi_line, enforceSchema=False)
+    if paths != [path]:
+        reader = reader.option("basePath", path)
+    texts = reader.csv(paths, pathGlobFilter="*.csv").drop(VERSION)
     if layout is None:
         return with_text_key(_infer_types(texts), "fg_id")
     header = {_spelling(name): name for name in texts.columns}
@@ -89,8 +110,8 @@ def ingest_csv_export(
 def find_csv_tables(spark: SparkSession, root: str, exclude: Sequence[str] = ("output",)) -> dict[str, str]:
     """The location of each CSV table under ``root``, leaving out the folders named in ``exclude``.
 
-    A table is a file ``<name>.csv`` or a folder ``<name>`` of Spark's part files. Two tables with one
-    name are an error.
+    A table is a file ``<name>.csv`` or a folder ``<name>`` of Spark's part files. One that no write has
+    finished is left out, and two tables with one name are an error.
     """
     prefix = literal_pattern(workspace.qualified(spark, root).rstrip("/"))
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -101,7 +122,7 @@ def find_csv_tables(spark: SparkSession, root: str, exclude: Sequence[str] = ("o
     names = [location.rsplit("/", 1)[-1].removesuffix(".csv") for location in locations]
     if repeated := [name for name, count in Counter(names).items() if count > 1]:
         raise ValueError(f"More than one table under {root} is called {', '.join(repeated)}")
-    return dict(zip(names, locations, strict=True))
+    return {name: location for name, location in zip(names, locations, strict=True) if _contents(spark, location)}
 
 
 def scan_catalog(

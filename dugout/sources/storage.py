@@ -1,6 +1,12 @@
-"""Output tables: *current* ones that each run replaces, and dated *snapshots* that keep every run."""
+"""Output tables: *current* ones that each run replaces, and dated *snapshots* that keep every run.
+
+Every write goes to a new folder ``table_version=<n>`` beside the earlier ones, and readers take the last one that
+Spark has marked ``_SUCCESS``. So the old rows stay readable until the new ones are complete, and a failed write
+needs no cleaning up. Nothing is ever deleted: old versions are left to the storage's retention rules.
+"""
 
 import re
+from collections.abc import Iterable
 from datetime import date
 from typing import Literal
 
@@ -8,58 +14,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout import workspace
 from dugout.layouts import Layout, ddl
-from dugout.sources.csv_files import CSV_OPTIONS
 
 FileFormat = Literal["parquet", "csv"]
 
+VERSION = "table_version"
+
 # Readers tell finished output by its marker file, which some clusters switch off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Plain CSV: a header, quotes doubled inside quotes, and spaces that count.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def _table_path(root: str, name: str) -> str:
-    # Writing replaces a folder, so a name must not be able to point at the root or out of it.
     if not re.fullmatch(r"[A-Za-z]\w*", name):
         raise ValueError(f"Not a table name: {name!r}")
     return f"{root}/{name}"
 
 
-def _replace(df: DataFrame, path: str, file_format: FileFormat) -> None:
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    df.write.save(path, format=file_format, mode="overwrite", **MARK_SUCCESS, **options)
+def _snapshot_path(root: str, name: str, run_date: date | str) -> str:
+    return f"{_table_path(root, name)}/run_date={run_date}"
+
 
+def _number(version: str) -> int:
+    return int(version.rpartition("=")[2])
 
-def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: FileFormat) -> DataFrame:
-    options = {**CSV_OPTIONS, "multiLine": True, "inferSchema": layout is None} if file_format == "csv" else {}
-    return spark.read.load(path, format=file_format, schema=layout and ddl(layout), **options)
+
+def last_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """The last finished version in each folder that matches a glob pattern and has one."""
+    finished = [marker.removesuffix("/_SUCCESS") for marker in workspace.glob(spark, f"{pattern}/{VERSION}=*/_SUCCESS")]
+    return list({version.rpartition("/")[0]: version for version in sorted(finished, key=_number)}.values())
+
+
+def _load(
+    spark: SparkSession, versions: Iterable[str], layout: Layout | None, file_format: FileFormat, **options: str
+) -> DataFrame:
+    if file_format == "csv":
+        options |= {**CSV_OPTIONS, "multiLine": True, "inferSchema": layout is None}
+    return spark.read.load(list(versions), format=file_format, schema=layout and ddl(layout), **options)
+
+
+def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: FileFormat, **options: str) -> DataFrame:
+    versions = last_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"No finished table at {path}")
+    return _load(spark, versions, layout, file_format, **options)
+
+
+def _replace(df: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
+    tried = workspace.glob(df.sparkSession, f"{path}/{VERSION}=*")
+    version = f"{path}/{VERSION}={max(map(_number, tried), default=0) + 1}"
+    df.write.save(version, format=file_format, **MARK_SUCCESS, **(CSV_OPTIONS if file_format == "csv" else {}))
+    return _load(df.sparkSession, [version], dict(df.dtypes), file_format)
 
 
 def write_current(df: DataFrame, root: str, name: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Replace the table ``<root>/<name>`` and return the stored copy."""
-    _replace(df, _table_path(root, name), file_format)
-    return read_current(df.sparkSession, root, name, dict(df.dtypes), file_format)
+    return _replace(df, _table_path(root, name), file_format)
 
 
 def read_current(
     spark: SparkSession, root: str, name: str, layout: Layout | None = None, file_format: FileFormat = "parquet"
 ) -> DataFrame:
-    """A table stored by ``write_current``."""
+    """A table stored by ``write_current``. One that no write has finished is an error."""
     return _read(spark, _table_path(root, name), layout, file_format)
 
 
-def _snapshot_path(root: str, name: str, run_date: date) -> str:
-    return f"{_table_path(root, name)}/run_date={run_date.isoformat()}"
-
-
 def write_snapshot(
     df: DataFrame, root: str, name: str, run_date: date, file_format: FileFormat = "parquet"
 ) -> DataFrame:
-    """Replace one day of the table ``<root>/<name>`` and return that day's stored copy.
-
-    The day's own folder is overwritten. Dynamic partition overwrite would keep the old rows when a rerun
-    has none, as on a day without games.
-    """
-    _replace(df, _snapshot_path(root, name, run_date), file_format)
-    return _read(df.sparkSession, _snapshot_path(root, name, run_date), dict(df.dtypes), file_format)
+    """Replace one day of the table ``<root>/<name>``, even by no rows, and return that day's stored copy."""
+    return _replace(df, _snapshot_path(root, name, run_date), file_format)
 
 
 def read_snapshot(
@@ -71,14 +101,12 @@ def read_snapshot(
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """One day of a table stored by ``write_snapshot``. A day that is absent or unfinished is an error."""
-    path = _snapshot_path(root, name, run_date)
-    if not workspace.exists(spark, f"{path}/_SUCCESS"):
-        raise FileNotFoundError(f"No finished snapshot at {path}")
-    return _read(spark, path, layout, file_format)
+    return _read(spark, _snapshot_path(root, name, run_date), layout, file_format)
 
 
 def read_snapshots(
     spark: SparkSession, root: str, name: str, layout: Layout | None = None, file_format: FileFormat = "parquet"
 ) -> DataFrame:
-    """All days of a table stored by ``write_snapshot``, with their ``run_date`` as a partition column."""
-    return _read(spark, _table_path(root, name), layout and {**layout, "run_date": "date"}, file_format)
+    """All finished days of a table stored by ``write_snapshot``, with their ``run_date`` as a partition column."""
+    days, dated = _snapshot_path(root, name, "*"), layout and {**layout, "run_date": "date"}
+    return _read(spark, days, dated, file_format, basePath=_table_path(root, name)).drop(VERSION)
