@@ -41,7 +41,8 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
-    if parameter.default is parameter.empty:
+    # A scheduled run that forgot its date must fail, not quietly redo the default day.
+    if parameter.default is parameter.empty or parameter.name == "run_date":
         settings = {"required": True}
     else:
         settings = {"default": parameter.default, "help": "default: %(default)s"}

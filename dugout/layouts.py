@@ -148,6 +148,12 @@ STORED: Mapping[str, Layout] = {
     "weather_today": {**FORECAST, "today": "string"},
 }
 
+# Two more tables of the data folder, which only the point-in-time matrix needs.
+ARCHIVED: Mapping[str, Layout] = {
+    "fg_pitchers_daily": _as_stored(PITCHER_LOG),
+    "statcast_history": {"run_date": "date", **BATTED_BALLS},
+}
+
 # One row per download.
 LANDED_PAGES: Layout = {
     "page_id": "bigint",

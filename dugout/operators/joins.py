@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.core import ColumnOrName, as_column, quoted
 from dugout.functions.text import normalize_code
-from dugout.operators.columns import suffix_columns
+from dugout.operators.columns import suffix_columns, summarise, union_all
 from dugout.operators.ranking import first_per_key
 
 _MORE_PARTITIONS_THAN_ANY_STAGE = 2**24
@@ -119,3 +119,26 @@ def join_current_conditions(
 def join_labels(facts: DataFrame, outcomes: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
     """Attach the outcomes with the same ``keys``, usually a player and a date. Other facts are dropped."""
     return facts.join(suffix_columns(outcomes, suffix, keep=keys), list(keys))
+
+
+def pair_off(left: DataFrame, right: DataFrame, keys: Sequence[str], clue: str) -> DataFrame:
+    """A full outer join on ``keys`` in which no row has more than one partner.
+
+    Besides the keys and the ``clue``, each table has one column of its own. Rows with equal clues are paired
+    first and then the rest, both in the order of those columns. Meant for keys as fine as one player's day.
+    """
+    sides = [next(name for name in df.columns if name not in (*keys, clue)) for df in (left, right)]
+    rows, has_key = union_all([left, right]), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    is_left, by_key, in_order = f"{sides[0]} IS NOT NULL", f"PARTITION BY {', '.join(keys)}", ", ".join(sides)
+    of_clue = f"OVER ({by_key}, {clue})"
+    # All windows and the aggregate share this one shuffle.
+    together = rows.where(has_key).repartition(*keys)
+    queued = together.selectExpr(
+        "*",
+        f"row_number() OVER ({by_key}, {clue}, {is_left} ORDER BY {in_order}) AS _turn",
+        f"least(count({sides[0]}) {of_clue}, count({sides[1]}) {of_clue}) AS _couples",
+    )
+    matched = queued.selectExpr("*", f"if(_turn <= _couples, {clue}, NULL) AS _match")
+    seated = matched.selectExpr("*", f"row_number() OVER ({by_key}, _match, {is_left} ORDER BY {in_order}) AS _seat")
+    pairs = summarise(seated, [*keys, "_match", "_seat"], **{side: f"max({side})" for side in sides})
+    return union_all([pairs, rows.where(f"NOT ({has_key})")]).select(*keys, *sides)

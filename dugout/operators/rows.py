@@ -12,9 +12,6 @@ from pyspark.sql.types import StructType
 from dugout.functions.core import quoted, text_literal
 from dugout.operators.columns import summarise, union_all
 
-# Below this many bytes per core, a file scan leaves most cores idle.
-_SMALL_SHARE = 2**20
-
 
 def filter_role(df: DataFrame, column: str = "p_h", value: str = "H") -> DataFrame:
     """Keep the rows of one role, by default the hitters. Case matters."""
@@ -60,14 +57,3 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     zeros = local_table(spark, [(name, 0) for name in stages], "stage string, rows bigint")
     ones = [df.selectExpr(f"{text_literal(name)} AS stage", "1L AS rows") for name, df in stages.items()]
     return summarise(union_all([zeros, *ones]), ["stage"], total="sum(rows)")
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a table that is too small for Spark to split, ahead of costly work per row.
-
-    Rows with equal ``keys`` stay together. Large tables and streams are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > cores * _SMALL_SHARE:
-        return df
-    return df.repartition(cores, *keys)

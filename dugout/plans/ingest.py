@@ -2,6 +2,7 @@
 
 Every job replaces its tables under ``output_dir``, one folder each, and quarantines what it refuses in
 ``rejects/<job>``. Without an ``output_dir`` it writes to a fresh folder under ``spark.checkpoint.dir``.
+Pages come from the raw files in ``landing_dir``, or without one from the data folder's table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from dugout import layouts, workspace
 from dugout.functions.numbers import clean_numeric
 from dugout.operators.casting import parse_columns
 from dugout.operators.columns import project_columns, summarise, union_tagged, with_expressions
-from dugout.operators.rows import spread, stage_counts
+from dugout.operators.rows import stage_counts
 from dugout.plans import job
 from dugout.sources.formats.forecast import ALWAYS_ROOFED, ForecastPage
 from dugout.sources.landing import open_pages, read_pages
@@ -119,18 +120,15 @@ def ingest_all_sources(
     """Run the daily ingestion of all twenty current tables and report on each.
 
     A newer broken page never displaces a sound one, so a provider's outage leaves yesterday's rows in
-    place. ``row_count`` is counted from the stored table. Pages come from the raw files in ``landing_dir``,
-    or without one from the data folder's table.
+    place. ``row_count`` is counted from the stored table.
     """
     return ingest_all(open_pages(spark, data_dir, landing_dir), output_dir, SOURCES, file_format, strict)[1]
 
 
 def _ingest_every_page(
-    spark: SparkSession, data_dir: str, output_dir: str | None, sources: Sources, label: str
+    pages: DataFrame, sources: Sources, output_dir: str | None, label: str, file_format: FileFormat
 ) -> dict[str, DataFrame]:
-    # The tables and the rejects are written from one scan of the downloads.
-    with workspace.cached(pages_of(read_pages(spark, data_dir), sources)) as pages:
-        return store_tables(read_records(pages, sources), sources, output_dir, label)
+    return store_tables(stage_by_table(read_records(pages, sources)), sources, output_dir, label, file_format)
 
 
 def _per_export(sql_by_table: Mapping[str, str]) -> str:
@@ -138,14 +136,20 @@ def _per_export(sql_by_table: Mapping[str, str]) -> str:
 
 
 @job
-def ingest_stat_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_stat_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Store the records of all pages of the fourteen statistics exports, and list them in one shape.
 
     The listing has the columns that say who and when, and all others as numbers in ``stats``, in the order
     of the record's layout.
     """
-    records = stage_by_table(read_records(read_pages(spark, data_dir), EXPORTS))
-    store_tables(records, EXPORTS, output_dir, "stat_exports")
+    records = stage_by_table(read_records(open_pages(spark, data_dir, landing_dir), EXPORTS))
+    store_tables(records, EXPORTS, output_dir, "stat_exports", file_format)
 
     names = {table: list(source.layout) for table, source in EXPORTS.items()}
     ids = {
@@ -161,41 +165,71 @@ def ingest_stat_exports(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 @job
-def ingest_game_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_game_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Store and return the records of all pages of the colon-separated player-game feed."""
-    sources = sources_named("player_games")
-    return _ingest_every_page(spark, data_dir, output_dir, sources, "game_feed")["player_games"]
+    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named("player_games")
+    return _ingest_every_page(pages, sources, output_dir, "game_feed", file_format)["player_games"]
 
 
 @job
-def ingest_salary_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_salary_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Store the salary lists of both fantasy sites, a table each, and return them together."""
-    sources = sources_named(*SALARY_TABLES)
-    sites = _ingest_every_page(spark, data_dir, output_dir, sources, "salary_pages")
+    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named(*SALARY_TABLES)
+    sites = _ingest_every_page(pages, sources, output_dir, "salary_pages", file_format)
     return project_columns(union_tagged(sites, "table_name"), [*LINEAGE, "table_name", *layouts.SALARIES])
 
 
 @job
-def ingest_batted_ball_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_batted_ball_board(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Store and return the batted-ball leaderboard, which its pages hold in a script variable."""
-    sources = sources_named("statcast_batters")
-    return _ingest_every_page(spark, data_dir, output_dir, sources, "batted_ball_board")["statcast_batters"]
+    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named("statcast_batters")
+    return _ingest_every_page(pages, sources, output_dir, "batted_ball_board", file_format)["statcast_batters"]
 
 
 @job
-def ingest_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_odds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Store and return the betting lines and projected runs of all schedule pages."""
-    stored = _ingest_every_page(spark, data_dir, output_dir, sources_named("vegas_lines"), "odds")
-    return stored["vegas_lines"].drop("run_date")
+    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named("vegas_lines")
+    return _ingest_every_page(pages, sources, output_dir, "odds", file_format)["vegas_lines"].drop("run_date")
 
 
 @job
 def ingest_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, always_roofed: Sequence[str] = ALWAYS_ROOFED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
+    landing_dir: str | None = None,
+    always_roofed: Sequence[str] = ALWAYS_ROOFED,
 ) -> DataFrame:
     """Store and return the weather at game time from all forecast pages, allowing for roofs and domes."""
     sources = {"weather_today": Source(ForecastPage(tuple(always_roofed)), layouts.FORECAST)}
-    return _ingest_every_page(spark, data_dir, output_dir, sources, "forecast")["weather_today"].drop("run_date")
+    stored = _ingest_every_page(open_pages(spark, data_dir, landing_dir), sources, output_dir, "forecast", file_format)
+    return stored["weather_today"].drop("run_date")
 
 
 @job
@@ -207,7 +241,7 @@ def ingest_rejects_report(
     The stored report also holds the refused text. With ``strict``, any entry raises ``RejectedInputError``
     once the report is written.
     """
-    records = split_records(check_pages(spread(read_pages(spark, data_dir)), SOURCES), SOURCES)
+    records = split_records(check_pages(read_pages(spark, data_dir), SOURCES), SOURCES)
     root = output_dir or workspace.fresh_folder(spark, "rejects_report")
     report = write_current(rejects(records), f"{root}/rejects", "all_pages")
     if strict:

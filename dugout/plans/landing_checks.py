@@ -9,7 +9,7 @@ from dugout.functions.core import recode
 from dugout.operators.columns import summarise
 from dugout.operators.joins import splittable
 from dugout.operators.ranking import first_per_key
-from dugout.operators.rows import require, spread
+from dugout.operators.rows import require
 from dugout.operators.timeline import with_previous
 from dugout.plans import job
 from dugout.settings import LANDING_DATE
@@ -61,7 +61,7 @@ def source_freshness(spark: SparkSession, data_dir: str, run_date: date = LANDIN
     """
     pages = pages_of(read_pages(spark, data_dir), SOURCES).where(F.col("run_date") <= run_date)
     keys, age = ["division", "table_name"], f"struct({', '.join(PAGE_AGE)}) AS age"
-    downloads = checkpoint(check_pages(spread(pages), SOURCES).selectExpr(*keys, age, "fault IS NULL AS is_sound"))
+    downloads = checkpoint(check_pages(pages, SOURCES).selectExpr(*keys, age, "fault IS NULL AS is_sound"))
     newest = splittable(summarise(downloads.where("is_sound"), keys, newest="max(age)"))
     states = summarise(
         splittable(downloads.join(newest, keys, "left")),

@@ -22,7 +22,7 @@ from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, union_tagged, with_expressions
 from dugout.operators.features import blank_targets, impute_mean
 from dugout.operators.joins import join_labels, join_profile
-from dugout.operators.rows import filter_role, split_by_date, spread
+from dugout.operators.rows import filter_role, split_by_date
 from dugout.operators.vectors import filled, or_gaps, pack_numbers, unpack, vector_of
 from dugout.plans import job
 from dugout.plans.context import (
@@ -149,7 +149,7 @@ def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, curre
             partial(venue_sides, tables, run_date, current_only),
         ],
     )
-    located = attach_ballpark(validly_dated(spread(hitters)), sides, run_date).withColumn("w_dir", encode_wind())
+    located = attach_ballpark(validly_dated(hitters), sides, run_date).withColumn("w_dir", encode_wind())
     merged = attach_players(located, batters.drop("batter"), pitchers.drop("pitcher"))
     keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]
     numbers = select_numbers(merged, keys, [*_VECTORS["game"], *POINT_TARGETS], keep_sign)
@@ -186,9 +186,9 @@ def build_feature_table(
     all minus signs, and ``current_only=False`` lets every stored forecast of a venue match.
     """
     merged = merge_features(tables, run_date, keep_sign, current_only)
-    train, valid = label_games(merged, tables, run_date, keep_sign)
-    actions = [merged.feature_means, partial(impute_mean, train, TARGETS)]
-    means, train = workspace.run_together(train.sparkSession, actions)
+    labelled, valid = label_games(merged, tables, run_date, keep_sign)
+    actions = [merged.feature_means, lambda: impute_mean(workspace.stage(labelled), TARGETS)]
+    means, train = workspace.run_together(valid.sparkSession, actions)
     return as_matrix(merged.with_features(train, means)), as_matrix(merged.with_features(valid, means))
 
 

@@ -1,29 +1,33 @@
 """Merging landed pages into the stored history tables.
 
-A merged table lives in ``<output_dir>/<table>`` as whole versions, so a stop leaves the old table or the
-new one and never a mix. The first merge starts from the table in the data folder. Rows remember the
-record that they came from in ``source_`` columns, which is how a late page is kept from overwriting a
-newer one in a later run.
+A merged table lives in ``<output_dir>/<table>``, and the first merge starts from the table in the data folder.
+A later one parses only the pages that it has not seen and rewrites only the files that hold their keys. Rows
+remember the record that they came from in ``source_`` columns, which is how a late page is kept from overwriting
+a newer one.
 """
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout import workspace
 from dugout.functions.baseball import BOX_SCORE
-from dugout.layouts import GAME_FEED
+from dugout.layouts import GAME_FEED, LANDED_PAGES, ddl
 from dugout.operators.casting import parse_columns, with_date
 from dugout.operators.columns import project_columns, with_expressions
 from dugout.operators.merging import replace_groups
-from dugout.operators.rows import spread
 from dugout.plans import job
-from dugout.sources.commits import CommitFolder
-from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages
-from dugout.sources.records import pages_of, read_records, refuse_without_key, rejects, typed_rows
+from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages, unseen_pages
+from dugout.sources.merged_table import MergedTable
+from dugout.sources.records import (
+    IS_GOOD_RECORD,
+    LINEAGE,
+    REJECT_LAYOUT,
+    pages_of,
+    read_records,
+    rejects,
+    typed_with_key,
+    without_good_text,
+)
 from dugout.sources.registry import SOURCES, sources_named
-from dugout.sources.storage import write_current
 from dugout.sources.tables import read_table
 
 # For each table: the key that is replaced as a unit, and the age by which the newest records are chosen.
@@ -34,14 +38,15 @@ MERGE_RULES = {
 }
 
 
-def _stage_incoming(pages: DataFrame, name: str, version: Mapping[str, str], output_dir: str) -> DataFrame:
-    """Stage the typed records that have a key, with their age under the names in ``version``; quarantine the rest."""
-    sources, source, (keys, _) = sources_named(name), SOURCES[name], MERGE_RULES[name]
-    with workspace.cached(pages_of(pages, sources)) as own_pages:
-        records = refuse_without_key(read_records(own_pages, sources), source, keys)
-        typed = project_columns(typed_rows(records, source), [*source.layout, *version], version)
-        quarantine = partial(write_current, rejects(records), f"{output_dir}/rejects", f"merge_{name}")
-        return workspace.run_together(pages.sparkSession, [partial(workspace.stage, typed), quarantine])[0]
+def merged_table(spark: SparkSession, output_dir: str, name: str) -> MergedTable:
+    """The stored history of a table in ``MERGE_RULES``."""
+    source = {f"source_{column}": {**LANDED_PAGES, **LINEAGE}[column] for column in MERGE_RULES[name][1]}
+    return MergedTable(spark, f"{output_dir}/{name}", ddl({**SOURCES[name].layout, **source, "action": "string"}))
+
+
+def merge_rejects(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The broken pages, bad records and records without a key that any merge into a table has set aside."""
+    return merged_table(spark, output_dir, name).notes("rejects", ddl(REJECT_LAYOUT))
 
 
 def _first_version(seed: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -49,21 +54,27 @@ def _first_version(seed: DataFrame, incoming: DataFrame) -> DataFrame:
     wanted = dict(incoming.dtypes)
     texts = {name: "double" for name, kind in seed.dtypes if kind == "string" and wanted[name] == "double"}
     no_source = {name: f"CAST(NULL AS {kind})" for name, kind in wanted.items() if name not in seed.columns}
-    return with_expressions(parse_columns(with_date(spread(seed) if texts else seed), texts), no_source)
+    return with_expressions(parse_columns(with_date(seed), texts), no_source)
 
 
 def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
-    """Merge the pages of table ``name`` into its last version, or into ``seed``, and return the new one.
+    """Merge the new pages of table ``name`` into its history, or at first into ``seed``, and return all of it.
 
-    Broken pages, bad records and records without a key go to ``<output_dir>/rejects/merge_<name>``.
+    ``action`` tells what this merge did to each row.
     """
-    keys, age = MERGE_RULES[name]
-    version = {column: f"source_{column}" for column in age}
-    incoming = _stage_incoming(pages, name, version, output_dir)
-    versions = CommitFolder(pages.sparkSession, f"{output_dir}/{name}")
-    last = versions.latest()
-    stored = _first_version(seed, incoming) if last is None else last.drop("action")
-    return versions.replace(replace_groups(stored, incoming, keys, list(version.values())))
+    sources, (keys, age) = sources_named(name), MERGE_RULES[name]
+    table, version = merged_table(pages.sparkSession, output_dir, name), {part: f"source_{part}" for part in age}
+    is_first, pages = not table.merges(), pages_of(pages, sources)
+    new_pages = pages if is_first else unseen_pages(pages, table.notes("pages", "page_id bigint"))
+    records = workspace.stage(without_good_text(typed_with_key(read_records(new_pages, sources), SOURCES[name], keys)))
+    incoming = project_columns(records.where(IS_GOOD_RECORD), [*SOURCES[name].layout, *version], version)
+
+    touched = [] if is_first else table.files_holding(incoming.select(*keys))
+    stored = _first_version(seed, incoming) if is_first else table.read(touched).drop("action", "commit")
+    merged = replace_groups(stored, incoming, keys, list(version.values()))
+    page_ids = records.where("record_no = 0").select("page_id")
+    number = table.replace(touched, merged, pages=page_ids, rejects=rejects(records))
+    return with_expressions(table.read(), {"action": f"if(commit = {number}, action, 'kept')"}).drop("commit")
 
 
 def _merge_stored(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:

@@ -1,9 +1,10 @@
 """The batter matrix without hindsight: every feature as it was known before the game.
 
-* Rates that game logs can give are rebuilt from the logs of earlier days. The feed tells the situation, so
-  a whole game counts against its starter and that starter's hand.
-* The other season rates and the batted-ball measurements come from the newest download that had landed by
-  the game's day. The stored season tables count as landed on the run date.
+* Rates that game logs can give are rebuilt from all of the player's own logs of earlier days. For a batter's
+  splits the feed tells the situation, so a whole game counts against its starter's hand. A pitcher's logs do not
+  tell the batters' hands, so the pitcher's rates cover both.
+* The other season rates and the batted-ball measurements come from the newest download or archived board that
+  was there by the game's day. The stored season tables count as landed on the run date.
 * The weather is the last forecast before the first pitch, or without one the conditions at first pitch.
 * A gap takes the mean up to its own day, and stays null while nothing at all is known. Targets are never
   imputed.
@@ -11,6 +12,7 @@
 Each game gives one row, whatever the tables repeat.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -23,14 +25,14 @@ from dugout.functions.weather import encode_wind
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, with_expressions
 from dugout.operators.features import blank_targets, impute_running_mean
-from dugout.operators.joins import join_null_safe, splittable
+from dugout.operators.joins import join_null_safe, pair_off, splittable
 from dugout.operators.ranking import descending, first_per_key
-from dugout.operators.rows import filter_role, require, split_by_date, spread
+from dugout.operators.rows import filter_role, require, split_by_date
 from dugout.operators.timeline import latest_as_of, sum_before
 from dugout.operators.vectors import vector_of
 from dugout.plans import job
 from dugout.plans.ballparks import venue_forecasts
-from dugout.plans.context import BATTER_SITUATION, PITCHER_SITUATION, with_situation
+from dugout.plans.context import BATTER_SITUATION, with_situation
 from dugout.plans.games import id_pairs, venue_parks
 from dugout.plans.matrix import as_matrix, store_matrix
 from dugout.plans.matrix_columns import (
@@ -45,110 +47,78 @@ from dugout.plans.matrix_columns import (
     TARGETS,
     WEATHER,
 )
+from dugout.plans.pooled_rates import BATTING, PITCHING, Pooling
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
 from dugout.sources.tables import StoredTables, Tables
 
+log = logging.getLogger(__name__)
+
 _PLAYER_DAY = ("mlb_id", "game_date")
 _GAME_KEY = ("guru_id", "mlb_id", "game_id", "game_date", "game_num")
-_SITUATION = ("venue", "bat_hand", "hand_split", "venue_split", "side_split", "oppt_pitch_mlb_id")
-
-# A log's numbers that add up over games.
-_SUMMED = ("pa", "ab", "h", "hr", "bb", "so", "hbp", "sf", "sh", "gdp", "cs", "w_rc", "w_raa")
-
-# A log's rates, each with the number of chances that it rests on.
-_IN_PLAY = "(ab - so + sf)"
-_FLY_BALLS = f"{_IN_PLAY} * fb_perc / 100"
-_WEIGHTED = {
-    "w_oba": "pa",
-    "wrc_plus": "pa",
-    **{f"{kind}_perc": _IN_PLAY for kind in ("ld", "gb", "fb", "pull", "cent", "oppo", "soft", "med", "hard")},
-    "iffb_perc": _FLY_BALLS,
-    "ifh_perc": f"{_IN_PLAY} * gb_perc / 100",
-    "buh_perc": "1",
-}
-
-_AMOUNTS = {
-    **{name: name for name in _SUMMED},
-    **{f"{name}_sum": f"{name} * {chances}" for name, chances in _WEIGHTED.items()},
-    **{f"{name}_chances": f"if({name} IS NULL, 0, {chances})" for name, chances in _WEIGHTED.items()},
-    "fly_balls": _FLY_BALLS,
-}
-
-# The usual definitions of the rates, over summed amounts. Fielding-independent pitching is shifted by 3.1
-# onto the scale of earned runs, and its expected form lets 10.5% of fly balls leave the park.
-_INNINGS = "((ab - h + sf + sh + gdp + cs) / 3)"
-_RATES = {
-    **{name: f"try_divide({name}_sum, {name}_chances)" for name in _WEIGHTED},
-    "w_rc": "w_rc",
-    "w_raa": "w_raa",
-    "bb_perc": "try_divide(100 * bb, pa)",
-    "k_perc": "try_divide(100 * so, pa)",
-    "k_bb_perc": "try_divide(100 * (so - bb), pa)",
-    "bb_k": "try_divide(bb, so)",
-    "k_bb": "try_divide(so, bb)",
-    "obp": "try_divide(h + bb + hbp, ab + bb + hbp + sf)",
-    "k_9": f"try_divide(9 * so, {_INNINGS})",
-    "bb_9": f"try_divide(9 * bb, {_INNINGS})",
-    "hr_9": f"try_divide(9 * hr, {_INNINGS})",
-    "whip": f"try_divide(bb + h, {_INNINGS})",
-    "fip": f"try_divide(13 * hr + 3 * (bb + hbp) - 2 * so, {_INNINGS}) + 3.1",
-    "x_fip": f"try_divide(13 * 0.105 * fly_balls + 3 * (bb + hbp) - 2 * so, {_INNINGS}) + 3.1",
-}
-# The season table spells three of them without the underscore.
-_RATES |= {name.replace("_", ""): _RATES[name] for name in ("w_oba", "w_raa", "w_rc")}
+_SITUATION = ("venue", "bat_hand", "hand_split", "venue_split", "oppt_pitch_mlb_id")
 
 # For each feature suffix: the player's situation that it sums up over earlier games, and into which rates.
 _BATTER_RECORDS = {
-    "_b": ((), [name for name in SEASON_STATS if name in _RATES]),
+    "_b": ((), [name for name in SEASON_STATS if name in BATTING.rates()]),
     "_bh": (("hand_split",), BATTING_SPLIT_STATS),
     "_ha": (("venue_split",), BATTING_SPLIT_STATS),
 }
-_PITCHER_RECORDS = {"_ph": (("side_split",), PITCHING_SPLIT_STATS)}
+_PITCHER_RECORDS = {"_ph": ((), PITCHING_SPLIT_STATS)}
 
 # For each feature suffix: the table to look up as of the game, and what only that table can give.
 _DOWNLOADS = {
-    "_b": ("fg_batters", [name for name in SEASON_STATS if name not in _RATES and name != "age"]),
+    "_b": ("fg_batters", [name for name in SEASON_STATS if name not in BATTING.rates() and name != "age"]),
     "_sc": ("statcast_batters", BATTED_BALL_STATS),
 }
 
 
-def _logged_games(tables: Tables) -> DataFrame:
-    """One row per hitter game, with its situation and, if ``is_logged``, the numbers of its game log.
-
-    Logs have no game number. Of a doubleheader's logs a game takes the one that earns its dk points.
-    """
+def _hitter_games(tables: Tables) -> DataFrame:
+    """One row per validly dated hitter game, with its situation."""
     hitters = with_situation(validly_dated(filter_role(tables["player_games"])))
     # Copies are told apart by their results last, so that no result can decide a feature.
     details = [name for name in (*IDS, *_SITUATION, *WEATHER, "prior_adi", *POINT_TARGETS) if name not in _GAME_KEY]
-    games = first_per_key(project_columns(hitters, [*_GAME_KEY, *details]), _GAME_KEY, descending(details))
-
-    numbers, day = list(dict.fromkeys([*BOX_SCORE, *_SUMMED, *_WEIGHTED])), list(_PLAYER_DAY)
-    logs = select_numbers(validly_dated(spread(tables["fg_batters_daily"])), ["fg_id", "game_date"], numbers)
-    linked = logs.join(id_pairs(tables["player_link"]), "fg_id").withColumn("dk_points", box_score_points())
-    by_points = summarise(linked, [*day, "dk_points"], own_log=f"max(struct({', '.join(numbers)}))")
-    by_day = summarise(by_points, day, any_log="max(own_log)")
-    matched = games.join(splittable(by_points), [*day, "dk_points"], "left").join(splittable(by_day), day, "left")
-    return matched.selectExpr(*_GAME_KEY, *details, "coalesce(own_log, any_log) AS log").selectExpr(
-        "* EXCEPT (log)", "log IS NOT NULL AS is_logged", "log.*"
-    )
+    return first_per_key(project_columns(hitters, [*_GAME_KEY, *details]), _GAME_KEY, descending(details))
+
+
+def _linked_logs(tables: Tables, name: str, pooling: Pooling, *more: str) -> DataFrame:
+    """A table's validly dated logs under their players' ``mlb_id``, with the numbers that are pooled."""
+    numbers = dict.fromkeys([*more, *pooling.counts, *pooling.weights])
+    logs = select_numbers(validly_dated(tables[name]), ["fg_id", "game_date"], numbers)
+    return logs.join(id_pairs(tables["player_link"]), "fg_id").drop("fg_id")
+
+
+def _games_and_logs(tables: Tables) -> DataFrame:
+    """Every hitter game and every batter's log exactly once. A row ``is_game``, ``is_logged`` or both.
+
+    Logs have no game number, so those of a day are paired with its games: by equal dk points, then in order.
+    """
+    games = _hitter_games(tables).selectExpr(*_PLAYER_DAY, "dk_points AS points", "struct(*) AS game")
+    logs = _linked_logs(tables, "fg_batters_daily", BATTING, *BOX_SCORE)
+    numbers = F.struct(*[name for name in logs.columns if name not in _PLAYER_DAY])
+    logs = logs.select(*_PLAYER_DAY, box_score_points().alias("points"), numbers.alias("log"))
+    paired = pair_off(games, logs, _PLAYER_DAY, "points")
+    details = [f"game.{name}" for name in games.schema["game"].dataType.names if name not in _PLAYER_DAY]
+    flags = "game IS NOT NULL AS is_game", "log IS NOT NULL AS is_logged"
+    return paired.selectExpr(*_PLAYER_DAY, *flags, *details, "log.*")
 
 
 def _with_records(
-    rows: DataFrame, games: DataFrame, situation: Sequence[str], records: Mapping[str, tuple]
+    rows: DataFrame, logs: DataFrame, situation: Sequence[str], pooling: Pooling, records: Mapping[str, tuple]
 ) -> DataFrame:
     """Attach a vector ``record<suffix>`` of earlier rates for each of one player's ``records``.
 
-    ``situation`` starts with the player's id. All windows share that key, and so share one shuffle.
+    ``logs`` has a row, if only an empty one, for each situation and day in ``rows``. ``situation`` starts with
+    the player's id. All windows share that key, and so share one shuffle.
     """
-    player, keys = situation[0], [*situation, "game_date"]
-    days = summarise(require(games, player), keys, **{f"day_{name}": f"sum({sql})" for name, sql in _AMOUNTS.items()})
+    player, keys, amounts = situation[0], [*situation, "game_date"], pooling.amounts()
+    days = summarise(require(logs, player), keys, **{f"day_{name}": f"sum({sql})" for name, sql in amounts.items()})
     for suffix, (splits, stats) in records.items():
-        earlier = {name: sum_before(f"day_{name}", [player, *splits], "game_date") for name in _AMOUNTS}
-        rates = f"{vector_of(_RATES[name] for name in stats)} AS record{suffix}"
-        days = with_expressions(days, earlier).selectExpr(f"* EXCEPT ({', '.join(_AMOUNTS)})", rates)
+        earlier = {name: sum_before(f"day_{name}", [player, *splits], "game_date") for name in amounts}
+        rates = f"{vector_of(map(pooling.rates().get, stats))} AS record{suffix}"
+        days = with_expressions(days, earlier).selectExpr(f"* EXCEPT ({', '.join(amounts)})", rates)
     return join_null_safe(rows, splittable(days.select(*keys, days.colRegex("`record.*`"))), keys, "left")
 
 
@@ -157,9 +127,10 @@ def _versions(tables: Tables, pages: DataFrame, name: str, stats: Sequence[str],
     key = "fg_id" if name == "fg_batters" else "mlb_id"
     landed = parse_pages(pages, sources_named(name), [key, *stats])
     stored = select_numbers(tables[name], [key], stats).withColumn("run_date", F.lit(run_date))
-    versions = union_all([landed, stored])
     if key == "fg_id":
-        versions = versions.join(id_pairs(tables["player_link"]), key)
+        versions = union_all([landed, stored]).join(id_pairs(tables["player_link"]), key)
+    else:
+        versions = union_all([landed, stored, select_numbers(tables["statcast_history"], [key, "run_date"], stats)])
     known = "greatest(run_date, date(fetched_at)) AS known"
     return require(versions, "mlb_id").selectExpr("mlb_id", known, *RECORD_AGE, f"{vector_of(stats)} AS download")
 
@@ -197,14 +168,15 @@ def _feature_vector() -> str:
 def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The leak-free matrix as (train, valid), both with ``MATRIX_COLUMNS``."""
     pages = pages.where(F.col("run_date") <= run_date)
-    games, parks, forecasts, ages, *downloads = workspace.stage_all(
-        _logged_games(tables).where(F.col("game_date") <= run_date),
+    logged, parks, forecasts, ages, *downloads = workspace.stage_all(
+        _games_and_logs(tables).where(F.col("game_date") <= run_date),
         _park_factors(tables),
         _pregame_forecasts(tables, pages),
         _ages(tables),
         *[_versions(tables, pages, name, stats, run_date) for name, stats in _DOWNLOADS.values()],
     )
 
+    games = logged.where("is_game")
     is_recorded = f"forecast IS NULL AND game_date < DATE '{run_date}'"
     weather = {name: f"if({is_recorded}, {name}, forecast.{name})" for name in WEATHER}
     rows = games.join(parks, ["venue", "bat_hand"]).join(forecasts, ["venue", "game_date"], "left")
@@ -214,18 +186,32 @@ def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tupl
         current = latest_as_of(require(games, "mlb_id"), versions, ["mlb_id"], "game_date", "known", RECORD_AGE)
         current = current.selectExpr(*_PLAYER_DAY, f"download AS download{suffix}")
         rows = splittable(rows).join(splittable(current), list(_PLAYER_DAY), "left")
-    rows = _with_records(rows, games, PITCHER_SITUATION, _PITCHER_RECORDS)
-    rows = _with_records(rows, games, BATTER_SITUATION, _BATTER_RECORDS)
+    pitched = _linked_logs(tables, "fg_pitchers_daily", PITCHING).withColumnRenamed("mlb_id", "oppt_pitch_mlb_id")
+    pitched = union_all([pitched, games.select("oppt_pitch_mlb_id", "game_date")])
+    rows = _with_records(rows, pitched, ["oppt_pitch_mlb_id"], PITCHING, _PITCHER_RECORDS)
+    rows = _with_records(rows, logged, BATTER_SITUATION, BATTING, _BATTER_RECORDS)
 
     merged = workspace.stage(rows.selectExpr(*IDS, "is_logged", *TARGETS, f"{_feature_vector()} AS features"))
-    history, today = split_by_date(impute_running_mean(spread(merged), "features", "game_date"), "game_date", run_date)
+    history, today = split_by_date(impute_running_mean(merged, "features", "game_date"), "game_date", run_date)
     return as_matrix(history.where("is_logged")), as_matrix(blank_targets(today, TARGETS))
 
 
+def features_without_values(rows: DataFrame) -> list[str]:
+    """The features that are null in every row, and that a model therefore cannot learn from."""
+    counts = rows.selectExpr(*[f"count({name})" for name in FEATURES]).first()
+    return [name for name, count in zip(FEATURES, counts, strict=True) if count == 0]
+
+
 @job
 def build_point_in_time_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Build the batter matrix from what was known before each game, and store it as the day's snapshots."""
+    """Build the batter matrix from what was known before each game, and store it as the day's snapshots.
+
+    A warning names any features for which the tables hold no earlier values.
+    """
     train, valid = point_in_time_rows(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date)
-    return store_matrix(train, valid, output_dir, "batters_point_in_time", run_date)
+    matrix = store_matrix(train, valid, output_dir, "batters_point_in_time", run_date)
+    if empty := features_without_values(matrix.where("dataset = 'train'")):
+        log.warning("No training row has a value for %s", ", ".join(empty))
+    return matrix

@@ -20,6 +20,7 @@ from dugout.operators.columns import summarise, union_tagged
 from dugout.operators.joins import lookup
 from dugout.operators.rows import local_table
 from dugout.sources.commits import CommitFolder
+from dugout.sources.landing import unseen_pages
 from dugout.sources.records import (
     LINEAGE,
     REJECT_LAYOUT,
@@ -113,12 +114,8 @@ class PageHistory:
 
     def load_new(self, pages: DataFrame, on_stored: Callable[[str], None] | None = None) -> list[str]:
         """Store the pages that are not finished yet, and return the names of their tables."""
-        # Comparing ids first keeps finished pages out of the shuffle, and lets the scan skip the older ones.
-        landed = pages_of(pages, self.sources).select("page_id", "fetched_at")
-        waiting = workspace.stage(landed.join(self.pages(), "page_id", "left_anti"))
-        (earliest,) = waiting.selectExpr("string(min(fetched_at))").first()
-        if earliest is None:
+        waiting = unseen_pages(pages_of(pages, self.sources), self.pages())
+        if waiting.isEmpty():
             return []
-        recent = pages.where(f"fetched_at >= TIMESTAMP_NTZ '{earliest}'")
         unused = 1 + max((number for numbers in self._commits().values() for number in numbers), default=-1)
-        return self.load(recent.join(waiting, "page_id", "left_semi"), unused, on_stored)
+        return self.load(waiting, unused, on_stored)

@@ -1,9 +1,13 @@
 """Downloads as a table of *pages*: ``PAGE_COLUMNS`` and the decoded ``text``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout import workspace
 from dugout.layouts import LANDED_PAGES, ddl
+from dugout.operators.rows import require
 
 LATIN_1 = "ISO-8859-1"
 
@@ -14,6 +18,8 @@ PAGE_AGE = ("run_date", "fetched_at", "page_id")
 RECORD_AGE = (*PAGE_AGE, "record_no")
 
 _FETCHED_AT_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
+_FETCHED_AT_PARTS = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary, table_name string, run_date string"
 _LANDING_PATH = r"/table_name=([^/]*)/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
 
 
@@ -54,24 +60,48 @@ def landing_path() -> Column:
     )
 
 
+def _page_columns() -> dict[str, Column]:
+    """What a file's ``path`` tells besides its table. Any of them is null if ``landing_path`` did not make it."""
+    run_date, page_id, fetched_at, division = (F.regexp_extract("path", _LANDING_PATH, group) for group in (2, 3, 4, 5))
+    return {
+        "run_date": run_date.try_cast("date"),
+        "page_id": page_id.try_cast("bigint"),
+        "fetched_at": F.regexp_replace(fetched_at, _FETCHED_AT_PARTS, "$1-$2-$3:$4:").try_cast("timestamp_ntz"),
+        "division": F.try_url_decode(division),
+    }
+
+
 def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1) -> DataFrame:
-    """The pages of a folder of raw downloads laid out by ``landing_path``, each read whole on an executor."""
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.page")
-
-    def piece(group: int) -> Column:
-        return F.regexp_extract("path", _LANDING_PATH, group)
-
-    landed = files.withColumns(
-        {
-            "table_name": F.url_decode(piece(1)),
-            "run_date": F.to_date(piece(2)),
-            "page_id": piece(3).cast("bigint"),
-            "fetched_at": F.to_timestamp_ntz(piece(4), F.lit(_FETCHED_AT_FORMAT)),
-            "division": F.url_decode(piece(5)),
-            "body": F.col("content"),
-        }
-    )
-    return decode_pages(landed, encoding)
+    """The pages of a folder of raw downloads laid out by ``landing_path``, each read whole on an executor.
+
+    A filter on ``table_name`` leaves the other tables' files unread. ``stray_files`` are passed over.
+    """
+    if not workspace.exists(spark, root):
+        raise FileNotFoundError(f"No landing folder at {root}")
+    folders = workspace.glob(spark, f"{root}/table_name=?*/run_date=????-??-??")
+    files = spark.read.load(folders, "binaryFile", _FILES, basePath=root, pathGlobFilter="*.page")
+    told = _page_columns()
+    return decode_pages(require(files.withColumns(told), *told).withColumnRenamed("content", "body"), encoding)
+
+
+def stray_files(spark: SparkSession, root: str, tables: Iterable[str]) -> DataFrame:
+    """The ``path`` of each file in a landing folder that is no page of one of ``tables``. None is opened."""
+    told = _page_columns()
+    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).withColumns(told)
+    is_unknown = ~F.regexp_extract("path", _LANDING_PATH, 1).isin(list(tables))
+    is_elsewhere = F.regexp_replace("path", _LANDING_PATH, "") != workspace.qualified(spark, root)
+    return files.where(is_unknown | is_elsewhere | F.expr(" OR ".join(f"{n} IS NULL" for n in told))).select("path")
+
+
+def unseen_pages(pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """The pages whose ``page_id`` is not in ``seen``.
+
+    Comparing ids first keeps the bodies of seen pages out of the shuffle, and lets the scan skip the older ones.
+    """
+    waiting = workspace.stage(pages.select("page_id", "fetched_at").join(seen, "page_id", "left_anti"))
+    (earliest,) = waiting.selectExpr("string(min(fetched_at))").first()
+    recent = pages.where(F.col("fetched_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    return recent.join(waiting, "page_id", "left_semi")
 
 
 def open_pages(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:

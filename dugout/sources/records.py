@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from dugout.functions.core import text_literal
 from dugout.layouts import Layout
-from dugout.operators.casting import parse_columns
 from dugout.operators.columns import evaluate_once, project_columns, with_expressions
 from dugout.operators.ranking import descending, first_per_key
-from dugout.operators.rows import spread
 from dugout.sources.formats import PageFormat
 from dugout.sources.landing import PAGE_AGE, PAGE_COLUMNS
 from dugout.sources.registry import Source, Sources
@@ -44,7 +42,6 @@ REJECT_LAYOUT: Layout = {
 }
 
 _UNKNOWN_TABLE = "unknown table"
-_FEW_TABLES = 4
 
 
 def _is_one_of(names: Sequence[str]) -> Column:
@@ -99,10 +96,13 @@ def check_pages(pages: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def drop_superseded(checked: DataFrame) -> DataFrame:
-    """Of the sound pages, keep each division's newest for each table. Broken pages all stay."""
-    own_group_if_broken = F.expr("if(fault IS NULL, NULL, page_id)")
-    return first_per_key(checked, ["table_name", "division", own_group_if_broken], descending(PAGE_AGE))
+def current_page_ids(pages: DataFrame, sources: Sources) -> DataFrame:
+    """The ``page_id`` of each division's newest sound page for each table, and of every broken page.
+
+    Each page is reduced to its age and soundness where it is read, so no text is sorted or shuffled.
+    """
+    judged = check_pages(pages, sources).selectExpr(*PAGE_COLUMNS, "if(fault IS NULL, NULL, page_id) AS broken_id")
+    return first_per_key(judged, ["table_name", "division", "broken_id"], descending(PAGE_AGE)).select("page_id")
 
 
 def split_records(checked: DataFrame, sources: Sources) -> DataFrame:
@@ -124,20 +124,21 @@ def typed_rows(records: DataFrame, source: Source, columns: Sequence[str] | None
     return project_columns(source.format.rows(good, source.layout, columns), [*RECORD_COLUMNS, *columns])
 
 
-def refuse_without_key(records: DataFrame, source: Source, keys: Sequence[str]) -> DataFrame:
-    """Make a record bad if any of ``keys`` reads as null. For formats whose fields bind by position."""
-    positions = list(source.layout)
-    texts = with_expressions(records, {key: f"get(fields, {positions.index(key)})" for key in keys})
-    typed = parse_columns(texts, {key: source.layout[key] for key in keys}, source.format.date_style)
+def typed_with_key(records: DataFrame, source: Source, keys: Sequence[str]) -> DataFrame:
+    """All records with the layout's columns typed, those in which one of ``keys`` reads as null made bad.
+
+    For formats whose fields bind by position.
+    """
     lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
     reason = f"if({IS_GOOD_RECORD} AND ({lacks_key}), 'no {' or '.join(keys)}', reason)"
-    return with_expressions(typed, {"reason": reason}).drop(*keys)
+    return with_expressions(source.format.rows(records, source.layout, list(source.layout)), {"reason": reason})
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """What ingestion refuses, with its text. ``level`` is ``table``, ``page`` or ``record``."""
+def rejects(records: DataFrame, *more: str) -> DataFrame:
+    """What ingestion refuses, with its text and ``more`` columns. ``level`` is ``table``, ``page`` or ``record``."""
     level = f"CASE WHEN record_no > 0 THEN 'record' WHEN reason = '{_UNKNOWN_TABLE}' THEN 'table' ELSE 'page' END"
-    return project_columns(records.where("reason IS NOT NULL").selectExpr("*", f"{level} AS level"), REJECT_LAYOUT)
+    refused = records.where("reason IS NOT NULL").selectExpr("*", f"{level} AS level")
+    return project_columns(refused, [*REJECT_LAYOUT, *more])
 
 
 def without_good_text(records: DataFrame) -> DataFrame:
@@ -158,10 +159,11 @@ def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:
 
 def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False) -> DataFrame:
     """The records of the given tables, optionally only those of each division's newest sound page."""
-    # With many tables, sharing out whole tables keeps a small run from writing hundreds of tiny files.
-    together = ["table_name"] if len(sources) > _FEW_TABLES else []
-    checked = check_pages(spread(pages_of(pages, sources), *together), sources)
-    return split_records(drop_superseded(checked) if newest_only else checked, sources)
+    pages = pages_of(pages, sources)
+    if newest_only:
+        # Staged, so that Spark knows how few ids there are and brings them to the pages.
+        pages = pages.join(stage(current_page_ids(pages, sources)), "page_id", "left_semi")
+    return split_records(check_pages(pages, sources), sources)
 
 
 def parse_pages(

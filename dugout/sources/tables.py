@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.layouts import STORED, ddl
+from dugout.layouts import ARCHIVED, STORED, ddl
 from dugout.operators.casting import null_non_finite
 from dugout.operators.columns import union_tagged
 from dugout.sources.registry import BATTER_SPLITS, PITCHER_SPLITS
@@ -27,7 +27,8 @@ def stack_splits(tables: Tables) -> dict[str, DataFrame]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table with its declared schema, in which NaN and infinities read as null."""
-    return null_non_finite(spark.read.schema(ddl(STORED[name])).parquet(f"{data_dir}/{name}.parquet"))
+    layout = ChainMap(STORED, ARCHIVED)[name]
+    return null_non_finite(spark.read.schema(ddl(layout)).parquet(f"{data_dir}/{name}.parquet"))
 
 
 class StoredTables(Tables):

@@ -13,11 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.layouts import LANDED_PAGES, STORED
+from dugout.layouts import ARCHIVED, LANDED_PAGES, STORED
 from dugout.operators.rows import local_table
 from dugout.session import build_session
 
-LAYOUTS = {**STORED, "landed_pages": LANDED_PAGES}
+LAYOUTS = {**STORED, **ARCHIVED, "landed_pages": LANDED_PAGES}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -76,8 +76,8 @@ def page(page_id: int, table: str, text: str | None, day: int = 16, minute: int
 @cache
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in LAYOUTS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

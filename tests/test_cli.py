@@ -21,6 +21,12 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert options.conf == ["a=b=c"]
 
 
+def test_a_dated_job_is_refused_without_its_date(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["run_daily_batch", "--data-dir", "in"])
+    assert "required: --run-date" in capsys.readouterr().err
+
+
 def test_a_batch_job_saves_its_result(spark, tmp_path):
     data_dir = write_data_dir(tmp_path / "data", fg_batters=[{"name": "Al Able", "fg_id": "7"}])
     main(["audit_player_links", "--data-dir", data_dir, "--save-to", str(tmp_path / "report")])

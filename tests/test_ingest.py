@@ -1,18 +1,21 @@
 """Ingestion, history and merges. Every page here, the damaged ones included, is made up for the tests."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from dugout import workspace
 from dugout.layouts import BATTER_LOG
 from dugout.plans import ingest, ingest_sql
 from dugout.plans.archive import history_overview, import_csv_root, load_page_history
 from dugout.plans.daily import run_daily_batch
+from dugout.plans.downloads import load_downloaded_files, load_export_files
+from dugout.plans.links import repair_player_links
 from dugout.plans.matrix import build_batter_matrix, build_feature_table, read_matrix
 from dugout.plans.matrix_columns import MATRIX_COLUMNS
-from dugout.plans.merges import merge_game_logs, upsert_game_feed
+from dugout.plans.merges import merge_game_logs, merge_rejects, merged_table, upsert_game_feed
 from dugout.settings import LANDING_DATE
-from dugout.sources.commits import CommitFolder
 from dugout.sources.history import PageHistory
 from dugout.sources.landing import read_pages
 from dugout.sources.records import LINEAGE
@@ -21,7 +24,7 @@ from dugout.sources.registry import SOURCES
 from dugout.sources.storage import read_current, write_current
 from dugout.sources.tables import StoredTables, read_table, stack_splits
 from tests.pages import export_text, feed_text, forecast_block, odds_text
-from tests.support import assert_matches_sql, assert_rows, page, run_sql, sample_dir, tuples, write_data_dir
+from tests.support import assert_matches_sql, assert_rows, frame, page, run_sql, sample_dir, tuples, write_data_dir
 
 
 def test_current_tables_hold_each_divisions_newest_sound_page(spark, tmp_path):
@@ -102,9 +105,9 @@ def test_a_late_page_never_overwrites_a_newer_one_in_a_later_run(spark, tmp_path
     older = page(2, "player_games", feed_text({**game, "dk_points": 5}, {**game, "guru_id": 2, "dk_points": 6}), day=17)
 
     upsert_game_feed(spark, write_data_dir(tmp_path / "a", player_games=stored, landed_pages=[newer]), output)
-    refused = read_current(spark, f"{output}/rejects", "merge_player_games")
-    assert_rows(refused.select("record_no", "reason"), [(3, "no guru_id or game_id")])
     merged = upsert_game_feed(spark, write_data_dir(tmp_path / "b", landed_pages=[older]), output)
+    refused = merge_rejects(spark, output, "player_games")
+    assert_rows(refused.select("record_no", "reason"), [(3, "no guru_id or game_id")])
     assert_rows(
         merged.select("guru_id", "dk_points", "action", "source_page_id"),
         [(1, None, "kept", 1), (2, 6.0, "inserted", 2), (None, 3.0, "kept", None)],
@@ -125,11 +128,69 @@ def test_a_days_logs_are_replaced_together_and_merging_again_changes_nothing(spa
         assert_rows(
             merge_game_logs(spark, data_dir, output).select("hr", "source_page_id"), [(1, 1), (1, 1), (4, None)]
         )
-    stored = CommitFolder(spark, f"{output}/fg_batters_daily").latest()
+    stored = merged_table(spark, output, "fg_batters_daily").read()
     assert dict(stored.dtypes[: len(BATTER_LOG)]) == BATTER_LOG
     assert_rows(stored.where("hr = 4").select("k_perc"), [(5.0,)])
 
 
+def test_a_small_merge_reads_only_new_pages_rewrites_only_its_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    game, output = {"guru_id": 1, "game_id": "g"}, str(tmp_path / "out")
+    stored = [{"guru_id": guru_id, "game_id": "old", "game_date": 20180501} for guru_id in (1, 2)]
+    first = page(1, "player_games", feed_text({**game, "game_date": 20180615}, {}))
+    upsert_game_feed(spark, write_data_dir(tmp_path / "a", player_games=stored, landed_pages=[first]), output)
+    table = merged_table(spark, output, "player_games")
+    before, old_files = tuples(table.read()), set(table.files_holding(frame(spark, "game_id string", ("old",))))
+
+    # If the first page were parsed again, the other body that it has here would show.
+    pages = [
+        page(1, "player_games", feed_text({"guru_id": 9, "game_id": "unread"})),
+        page(2, "player_games", feed_text({**game, "game_date": 20180401}, {}), day=17),
+    ]
+    data_dir = write_data_dir(tmp_path / "b", landed_pages=pages)
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(workspace, "publish_text", Mock(side_effect=InterruptedError))
+        upsert_game_feed(spark, data_dir, output)
+    assert_rows(table.read(), before)
+
+    merged = upsert_game_feed(spark, data_dir, output).select("guru_id", "game_date", "action")
+    assert_rows(merged, [(1, date(2018, 4, 1), "updated"), *[(player, date(2018, 5, 1), "kept") for player in (1, 2)]])
+    assert old_files and old_files < set(table.files())
+    assert_rows(merge_rejects(spark, output, "player_games").select("page_id", "record_no"), [(1, 2), (2, 2)])
+
+
+def test_a_second_repair_keeps_what_was_edited_by_hand(spark, tmp_path):
+    for number, links in enumerate([[(1, "wrong", "Al")], [(1, "right", "Al"), (2, "new", "Bo")]]):
+        rows = [dict(zip(("mlb_id", "fg_id", "dk_name"), link, strict=True)) for link in links]
+        data_dir = write_data_dir(tmp_path / str(number), player_link=rows)
+        assert_rows(repair_player_links(spark, data_dir, str(tmp_path / "out")), [(*link, "kept") for link in links])
+
+
+def test_downloaded_files_are_all_accounted_for(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    bodies = [("vegas_lines", '[{"team":"ÄB","projected":4},{}]'), ("vegas_lines", "503 busy"), ("fanduels", "unread")]
+    paths = [landing / "stray.page"]
+    for page_id, (table, _) in enumerate(bodies, 1):
+        paths.append(landing / f"table_name={table}/run_date=2018-06-16/{page_id}_20180616T090000.000000_east.page")
+    for path, body in zip(paths, ["no page", *[body for _, body in bodies]], strict=True):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body.encode("latin-1"))
+
+    odds = ("vegas_lines", date(2018, 6, 16))
+    assert_rows(
+        load_downloaded_files(spark, str(landing), output, ["vegas_lines"]),
+        [(1, *odds, "sound", 1, 1, 5, 2), (2, *odds, "broken", 0, 0, 0, 0), (None, None, None, "stray", 0, 0, 0, 0)],
+    )
+    refused = read_current(spark, f"{output}/rejects", "downloaded_files").select("level", "path")
+    assert_rows(refused, zip(["file", "record", "page"], [f"file:{path}" for path in paths], strict=False))
+    assert_rows(ingest.ingest_odds(spark, "unused", output, "csv", str(landing)).select("team"), [("ÄB",)])
+
+
+def test_export_files_replace_their_table(spark, tmp_path):
+    (tmp_path / "board.csv").write_text(export_text("fg_pitchers", {"fg_id": "7", "gb_perc": "41.5 %"}))
+    load_export_files(spark, [str(tmp_path / "board.csv")], "fg_pitchers", str(tmp_path / "out"))
+    assert_rows(read_current(spark, str(tmp_path / "out"), "fg_pitchers").select("fg_id", "gb_perc"), [("7", 41.5)])
+
+
 def test_daily_batch_scores_the_games_that_only_the_new_pages_know(spark, tmp_path):
     counts = dict(tuples(run_daily_batch(spark, sample_dir("sf0.001"), str(tmp_path))))
     train, valid = read_matrix(spark, f"{tmp_path}/output", LANDING_DATE)

@@ -1,8 +1,9 @@
 from datetime import date, datetime
 
+from dugout.plans.form import point_in_time_batter_stats
 from dugout.plans.matrix_columns import FEATURES, IDS, MATRIX_COLUMNS, features_from
 from dugout.plans.matrix_sql import BUILD_BATTER_MATRIX
-from dugout.plans.point_in_time import build_point_in_time_matrix
+from dugout.plans.point_in_time import build_point_in_time_matrix, features_without_values
 from tests.pages import export_text, forecast_block
 from tests.support import LAYOUTS, assert_rows, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
 
@@ -20,7 +21,12 @@ def test_each_feature_is_what_was_known_that_morning(spark, tmp_path):
             {"fg_id": "a", "game_date": f"2018-06-{day}", "pa": 4, "bb": walks}
             for day, walks in [(12, 1), (13, 3), (14, 2)]
         ],
-        player_link=[{"mlb_id": 1, "fg_id": "a"}] * 2,
+        fg_pitchers_daily=[
+            {"fg_id": "p", "game_date": f"2018-06-{day}", "tbf": 20, "bb": walks, "ip": 4.2}
+            for day, walks in [(12, 5), (13, 15)]
+        ],
+        statcast_history=[{"mlb_id": 1, "run_date": date(2018, 6, day), "barrels": day * 1.0} for day in (11, 14, 16)],
+        player_link=[{"mlb_id": 1, "fg_id": "a"}, {"mlb_id": 9, "fg_id": "p"}] * 2,
         team_link=[{"team_guru": "aaa", "team_park": "Park", "team_weather": "Alpha"}],
         park_factor=[{"team": "Park", "side": "LHB"}],
         fg_batters=[{"fg_id": "a", "spd": 3.0, "bb_perc": "99 %"}],
@@ -41,6 +47,37 @@ def test_each_feature_is_what_was_known_that_morning(spark, tmp_path):
             ("valid", date(2018, 6, 15), 50, 75, 50, 3, 170 / 3, None),
         ],
     )
+    first_days = matrix.where("game_date < '2018-06-15'").select("barrels_sc", "bb_9_ph")
+    assert_rows(first_days, [(11, None), (11, 9 * 5 / (14 / 3)), (14, 9 * 20 / (28 / 3))])
+
+
+def test_doubleheaders_and_logs_without_a_game(spark, tmp_path, caplog):
+    def game(day: int, number: int, points: float) -> dict:
+        where = {"mlb_id": 1, "p_h": "H", "hand": "L", "team": "aaa", "h_a": "h"}
+        return {**where, "game_date": 20180600 + day, "game_num": number, "dk_points": points}
+
+    def log(day: int, **counts: int) -> dict:
+        return {"fg_id": "a", "game_date": f"2018-06-{day}", "pa": 4, "ab": 3, "so": 1, **counts}
+
+    data_dir = write_data_dir(
+        tmp_path,
+        player_games=[game(11, 1, 10.0), game(11, 2, 10.0), game(12, 1, 0.0), game(12, 2, 2.0), game(13, 1, 9.0)],
+        fg_batters_daily=[log(10, bb=4), log(11, hr=1, h=1), log(11, two_b=2, h=2), log(12, bb=1), log(13)],
+        player_link=[{"mlb_id": 1, "fg_id": "a"}],
+        team_link=[{"team_guru": "aaa", "team_park": "Park"}],
+        park_factor=[{"team": "Park", "side": "LHB"}],
+    )
+    matrix = build_point_in_time_matrix(spark, data_dir)
+    assert_rows(
+        matrix.select("dk_points", "hr_bd", "two_b_bd", "bb_perc_b"),
+        [(10, 1, None, 100), (10, None, 2, 100), (2, None, None, 100 * 4 / 12), (9, None, None, 100 * 5 / 16)],
+    )
+    to_date = point_in_time_batter_stats(spark, data_dir).where("game_date > '2018-06-10'")
+    assert_rows(
+        matrix.select("game_date", "bb_perc_b", "k_perc_b", "obp_b").distinct(),
+        tuples(to_date.select("game_date", "bb_perc", "k_perc", "obp")),
+    )
+    assert "barrels_sc" in caplog.text and "obp_b," not in caplog.text
 
 
 def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_path):
@@ -49,6 +86,9 @@ def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_
     for row in tables["fg_batters_daily"]:
         if (row["game_date"] or "").startswith(("2018-06", "2018-6")):
             row.update(pa=9, h=7, hr=5, bb=2, w_oba=0.9, hard_perc="99%")
+    for row in tables["fg_pitchers_daily"]:
+        if (row["game_date"] or "").startswith(("2018-06", "2018-6")):
+            row.update(tbf=50, bb=20, w_oba=0.9)
     for row in tables["player_games"]:
         if (row["game_date"] or 0) >= 20180601:
             row.update(pa=9, dk_points=77.0, fd_points=88.0)
@@ -68,7 +108,9 @@ def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_
 
 def test_on_the_run_date_the_batters_rebuilt_rates_agree_with_the_providers_totals(spark):
     data_dir = sample_dir("sf0.01")
-    rebuilt = build_point_in_time_matrix(spark, data_dir).where("dataset = 'valid'").toArrow().to_pandas()
+    matrix = build_point_in_time_matrix(spark, data_dir)
+    assert features_without_values(matrix.where("dataset = 'train'")) == []
+    rebuilt = matrix.where("dataset = 'valid'").toArrow().to_pandas()
     both = rebuilt.merge(run_sql(data_dir, BUILD_BATTER_MATRIX).to_pandas(), on=list(IDS), suffixes=("", "_given"))
     # The logs give runs created in whole numbers, so their sum strays from the season's.
     for name in set(features_from("_b", "_bh", "_ha", "_sc")) - {"wrc_b", "w_rc_bh", "w_rc_ha"}:

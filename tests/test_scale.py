@@ -9,10 +9,9 @@ from dugout.operators.graph import send_along
 from dugout.operators.joins import join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key
-from dugout.operators.rows import spread
 from dugout.plans.form import rolling_batter_form
 from dugout.sources.landing import read_pages
-from dugout.sources.records import check_pages, parse_pages, split_records
+from dugout.sources.records import current_page_ids, parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
 from tests.support import plan_of, sample_dir, session_settings
 
@@ -46,17 +45,19 @@ def test_ranks_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(first_per_key(spark.range(9).selectExpr("id", "id DIV 2 AS key"), ["key"], ["id"]))
 
 
-def test_only_small_tables_are_spread(spark):
-    large, small = spark.range(10**12), spark.range(0, 1000, numPartitions=1)
-    assert spread(large) is large
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_all_formats_are_parsed_in_one_scan_without_a_shuffle(spark):
-    plan = plan_of(split_records(check_pages(read_pages(spark, sample_dir("sf0.001")), SOURCES), SOURCES))
+    plan = plan_of(read_records(read_pages(spark, sample_dir("sf0.001")), SOURCES))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_newest_pages_are_chosen_without_moving_any_text(spark, capsys):
+    pages = read_pages(spark, sample_dir("sf0.001"))
+    current_page_ids(pages, SOURCES).explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort|Window)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(moved) >= 3 and not re.search("body|text|parts", "".join(moved))
+    assert "partitioning" not in plan_of(read_records(pages, SOURCES, newest_only=True)).lower()
+
+
 def test_a_filter_on_parsed_values_does_not_parse_them_again(spark):
     rows = parse_pages(read_pages(spark, sample_dir("sf0.001")), sources_named("player_games"), ["guru_id"])
     assert plan_of(rows.where("guru_id > 0")).count("regexp_extract(") == 1

@@ -1,4 +1,5 @@
 import math
+import re
 import threading
 from datetime import date
 from pathlib import Path
@@ -11,10 +12,10 @@ from dugout import workspace
 from dugout.layouts import LANDED_PAGES, ddl
 from dugout.plans.archive import fingerprint_pages, profile_csv_root
 from dugout.sources.commits import CommitFolder
-from dugout.sources.csv_files import ingest_csv_export, scan_catalog
-from dugout.sources.landing import decode_pages, landing_path, read_landing_folder
+from dugout.sources.csv_files import ingest_csv_export, read_csv_table, scan_catalog
+from dugout.sources.landing import decode_pages, landing_path, read_landing_folder, stray_files
 from dugout.sources.storage import read_current, read_snapshot, read_snapshots, write_current, write_snapshot
-from tests.support import assert_rows, frame, page, tuples
+from tests.support import assert_rows, frame, page, plan_of, session_settings, tuples
 
 MONDAY, TUESDAY = date(2018, 6, 11), date(2018, 6, 12)
 AWKWARD_TEXTS = [' "Al", Jr. ', "two\nlines", "crlf\r\nlines", "lone\rreturn", "Peña \\", "#1", "\ttab", " "]
@@ -57,6 +58,33 @@ def test_an_absent_snapshot_is_an_error(spark, tmp_path):
         read_snapshot(spark, str(tmp_path), "ids", MONDAY)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_failed_write_leaves_the_old_rows_and_needs_no_cleaning(spark, tmp_path, file_format):
+    root, layout = str(tmp_path), {"id": "bigint"}
+    failing = spark.range(50).selectExpr("if(id < 49, id, raise_error('stopped')) AS id")
+    write_current(spark.range(1), root, "ids", file_format)
+    write_snapshot(spark.range(1), root, "days", MONDAY, file_format)
+    for name in ("ids", "never"):
+        with pytest.raises(PySparkException):
+            write_current(failing, root, name, file_format)
+    for day in (MONDAY, TUESDAY):
+        with pytest.raises(PySparkException):
+            write_snapshot(failing, root, "days", day, file_format)
+    # Files made up for the test, as killed writers would leave them.
+    for table in ("ids", "never", f"days/run_date={TUESDAY}"):
+        put(tmp_path / table / "table_version=9" / f"part-0.{file_format}", "id\n7\n")
+
+    assert_rows(read_current(spark, root, "ids", layout, file_format), [(0,)])
+    assert_rows(read_snapshots(spark, root, "days", layout, file_format), [(0, MONDAY)])
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, root, "never")
+    write_current(spark.range(5, 6), root, "ids", file_format)
+    assert_rows(read_current(spark, root, "ids", layout, file_format), [(5,)])
+    if file_format == "csv":
+        found = {name: tuples(table) for name, table in scan_catalog(spark, root).items()}
+        assert found == {"ids": [(5,)], "days": [(0, MONDAY)]}
+
+
 def test_a_failed_commit_leaves_the_last_version_and_is_overwritten(spark, tmp_path):
     versions = CommitFolder(spark, str(tmp_path))
     assert versions.latest() is None
@@ -106,6 +134,15 @@ def test_catalog_refuses_repeated_names_and_missing_columns(spark, tmp_path):
         scan_catalog(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(("last", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
+    path = put(tmp_path / "names.csv", "id,name\n" + "1,plain\n" * 5000 + f"2,{last}\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        table = read_csv_table(spark, path)
+        assert (table.rdd.getNumPartitions() > 1, table.count()) == (is_split, 5001)
+        assert_rows(table.where("id = 2").select("name"), [(last[1:-1].replace('""', '"'),)])
+
+
 def test_export_files_bind_by_position(spark, tmp_path):
     path = put(tmp_path / "board.csv", '"Name","AVG","AVG"\n"Al ""Ace""","12.5 %",-3\nN/A,Infinity,\n')
     layout = {"name": "string", "rate": "double", "hits": "bigint"}
@@ -120,11 +157,18 @@ def test_landing_folder_gives_back_the_pages(spark, tmp_path):
     landed = frame(spark, ddl(LANDED_PAGES), *[tuple(row.values()) for row in rows])
     for path, body in tuples(landed.select(landing_path(), "body")):
         put(tmp_path / path, body)
-    put(tmp_path / "readme.txt", "no page")
+    day = "table_name=fg_batters/run_date=2018-06-16"
+    strays = ["readme.txt", "stray.page", f"{day}/x.page", f"{day}/3_20180631T090000.000000_east.page"]
+    strays += [f"old/{day}/4_20180616T090000.000000_east.page", f"{day[:-2]}31/5_20180616T090000.000000_east.page"]
+    for path in strays:
+        put(tmp_path / path, "no page")
+    found = stray_files(spark, str(tmp_path), ["fg_batters"]).where("path NOT LIKE '%odd%'")
+    assert_rows(found, [(f"file:{tmp_path / path}",) for path in strays])
 
     pages = read_landing_folder(spark, str(tmp_path))
     assert_rows(pages, tuples(decode_pages(landed)))
     assert_rows(fingerprint_pages(pages).select("chars", "non_ascii"), [(256, 128), (4, 2)])
+    assert re.search(r"PartitionFilters: \[\w", plan_of(pages.where("table_name = 'fg_batters'")))
     as_utf8 = read_landing_folder(spark, str(tmp_path), "UTF-8").where("page_id = -2")
     assert_rows(as_utf8.select("text"), [("é\r\n",)])
 
