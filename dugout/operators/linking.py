@@ -40,18 +40,19 @@ def reconcile_by_name(frames: Sequence[DataFrame], name: str) -> DataFrame:
     return reduce(lambda joined, side: join_null_safe(splittable(joined), side, [name]), sides)
 
 
-def telling_pairs(left: DataFrame, right: DataFrame, clue: str = "clue") -> DataFrame:
-    """The different pairs of ids that share a ``clue`` which singles out one id on at least one side.
+def telling_pairs(left: DataFrame, right: DataFrame, clue: str = "clue") -> tuple[DataFrame, DataFrame]:
+    """The pairs of ids that share a ``clue`` which singles out one id on at least one side, and the crowded rest.
 
-    Both tables have an id column and a clue column. A clue that many hold on both sides, such as a common
-    name, says nothing about who is who and is left to finer clues. Pairs thus never outnumber the rows.
+    Both tables have an id column and a clue column. Pairs never outnumber the rows. A clue that several hold on
+    both sides, such as a common name, cannot say who is who: its rows are returned, to be split by finer clues.
     """
-    left_id, right_id = (next(name for name in df.columns if name != clue) for df in (left, right))
+    ids = [next(name for name in df.columns if name != clue) for df in (left, right)]
     held = stage(union_all([left, right]))
-    is_telling = " OR ".join(f"min({quoted(key)}) = max({quoted(key)})" for key in (left_id, right_id))
-    telling = summarise(held, [clue], is_telling=f"({is_telling})").where("is_telling")
-    left, right = (require(held, key).select(key, clue) for key in (left_id, right_id))
-    return splittable(left.join(splittable(telling), clue, "left_semi")).join(right, clue).drop(clue).distinct()
+    is_telling = " OR ".join(f"min({quoted(key)}) = max({quoted(key)})" for key in ids)
+    verdicts = splittable(summarise(held, [clue], is_telling=f"({is_telling})"))
+    left, right = (require(held, key).select(key, clue) for key in ids)
+    pairs = splittable(left.join(verdicts.where("is_telling"), clue, "left_semi")).join(right, clue).drop(clue)
+    return pairs, held.join(verdicts.where("NOT is_telling"), clue, "left_semi")
 
 
 def mark_mutual_best(pairs: DataFrame, ids: Sequence[str], cost: str) -> DataFrame:

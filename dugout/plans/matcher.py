@@ -5,6 +5,8 @@ its players by name, club, role and games played. Shared clues propose pairs, an
 weighs how alike the two descriptions are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ _CLUES = (
     ("games", "club"),
 )
 
+# Namesakes are told apart by any one game, or in a large crowd by a run of games. A game that one side lacks
+# spoils only the runs that it falls in.
+_NAMESAKE_CLUES = _CLUES[:2]
+_RUN_LENGTHS = (1, 2, 4, 8, 16)
+
 _EVIDENCE = {
     "name_similarity": """
         1 - levenshtein(league.spelling, stats.spelling) / greatest(length(league.spelling), length(stats.spelling))
@@ -87,23 +94,32 @@ def describe_players(tables: Tables) -> DataFrame:
     return players.withColumns({part: F.nullif(fold_name(text), F.lit("")) for part, text in parts.items()})
 
 
-def _clues(players: DataFrame, key: str) -> DataFrame:
-    def clue(number: int, traits: tuple[str, ...]) -> str:
+def _clues(players: DataFrame, key: str, kinds: Sequence[tuple[str, ...]] = _CLUES) -> DataFrame:
+    def clue(traits: tuple[str, ...]) -> str:
         is_known = " AND ".join(f"{trait} IS NOT NULL" for trait in traits)
-        return f"if({is_known}, xxhash64({number}, {', '.join(traits)}), NULL)"
+        return f"if({is_known}, xxhash64({_CLUES.index(traits)}, {', '.join(traits)}), NULL)"
+
+    return require(players.selectExpr(key, "games", f"explode(array({', '.join(map(clue, kinds))})) AS clue"), "clue")
+
 
-    clues = ", ".join(clue(number, traits) for number, traits in enumerate(_CLUES))
-    return require(players.selectExpr(key, f"explode(array({clues})) AS clue"), "clue")
+def _split_by_games(players: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """For each crowded clue of namesakes, a finer one per run of a player's games."""
+    namesakes = _clues(players, key, _NAMESAKE_CLUES).join(crowded, [key, "clue"], "left_semi")
+    runs = namesakes.selectExpr("*", f"explode(array{_RUN_LENGTHS}) AS run")
+    return runs.selectExpr(key, "explode(transform(games, (game, i) -> xxhash64(clue, slice(games, i + 1, run)))) clue")
 
 
 def candidate_pairs(players: DataFrame) -> DataFrame:
     """The pairs of ids that are worth judging, with both names and the evidence for the pair."""
     league, stats = (require(players, key) for key in _IDS)
-    # Where the other side lacks a league player's spelling, the player also goes by its similar, unclaimed ones.
+    # A league player also goes by every similar spelling on the other side, even one that someone else has.
     ours, theirs = (require(side, "spelling").select("spelling") for side in (league, stats))
-    near = near_texts(ours.subtract(theirs), theirs.subtract(ours).toDF("alias"), _MAX_MISSPELLING)
-    aliases = league.join(near, "spelling").withColumn("spelling", F.col("alias"))
-    pairs = telling_pairs(_clues(union_all([league, aliases]), "mlb_id"), _clues(stats, "fg_id"))
+    near = near_texts(ours, theirs.toDF("alias"), _MAX_MISSPELLING).where("distance > 0")
+    aliases = stage(league.join(near, "spelling").withColumn("spelling", F.col("alias")))
+    sides = dict(zip(_IDS, (union_all([league, aliases]), stats), strict=True))
+    coarse, crowded = telling_pairs(*[_clues(side, key).drop("games") for key, side in sides.items()])
+    fine, _ = telling_pairs(*[_split_by_games(side, key, crowded) for key, side in sides.items()])
+    pairs = coarse.union(fine).distinct()
     described = pairs.join(league.selectExpr("mlb_id", "struct(*) AS league"), "mlb_id").join(
         stats.selectExpr("fg_id", "struct(*) AS stats"), "fg_id"
     )

@@ -11,7 +11,7 @@ from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import bind_columns, summarise, union_tagged
 from dugout.operators.distribution import median_of_ranks, value_ranks
 from dugout.operators.features import impute_mean, impute_running_mean, override_current, standardise
-from dugout.operators.joins import join_crosswalk, join_null_safe
+from dugout.operators.joins import join_crosswalk, join_null_safe, pair_off
 from dugout.operators.linking import find_unlinked, mark_mutual_best, reconcile_by_name, telling_pairs
 from dugout.operators.merging import replace_groups
 from dugout.operators.ranking import sort_report
@@ -109,10 +109,19 @@ def test_namesakes_multiply_and_null_names_meet(spark):
     )
 
 
-def test_a_clue_that_many_hold_on_both_sides_proposes_nothing(spark):
+def test_a_clue_that_many_hold_on_both_sides_is_handed_back(spark):
     left = frame(spark, "a int, clue string", (1, "common"), (2, "common"), (1, "rare"), (1, "rare"), (3, "alone"))
     right = frame(spark, "b int, clue string", (7, "common"), (8, "common"), (7, "rare"), (9, "rare"))
-    assert_rows(telling_pairs(left, right), [(1, 7), (1, 9)])
+    pairs, crowded = telling_pairs(left, right)
+    assert_rows(pairs.distinct(), [(1, 7), (1, 9)])
+    assert_rows(crowded.select("a", "b"), [(1, None), (2, None), (None, 7), (None, 8)])
+
+
+def test_pairing_off_prefers_equal_clues_and_uses_every_row_once(spark):
+    left = frame(spark, "key int, clue int, a string", (1, 5, "a"), (1, 7, "b"), (1, None, "c"), (None, 1, "d"))
+    right = frame(spark, "key int, clue int, b string", (1, 7, "x"), (1, 7, "y"), (2, 5, "z"), (None, 1, "w"))
+    alone = [(1, "c", None), (None, "d", None), (2, None, "z"), (None, None, "w")]
+    assert_rows(pair_off(left, right, ["key"], "clue"), [(1, "b", "x"), (1, "a", "y"), *alone])
 
 
 def test_best_pairs_must_win_strictly_on_both_sides(spark):
