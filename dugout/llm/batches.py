@@ -55,10 +55,14 @@ def number(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
+def as_list(values: pa.Array) -> list:
+    """Strings or bytes as Python objects, several times faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     """64 bits for each string, the same in every task."""
-    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(values))
+    return np.fromiter(map(xxh3_64_intdigest, as_list(values.cast(pa.large_binary()))), np.uint64, len(values))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

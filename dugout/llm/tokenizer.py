@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, for whole batches of texts at a time."""
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import product
 from pathlib import Path
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from dugout.llm.batches import bounds_of, cut_bytes, flat_bytes, number, portions
+from dugout.llm.batches import as_list, cut_bytes, flat_bytes, number, portions
 
 # The tokenizers that production uses: byte-level BPE, and lower-case BPE with word ends.
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -19,14 +20,21 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 # The id that closes every document in packed sequences and token stores.
 END_ID = 2
 
-_CACHED_PIECES = 2**19
-_BYTES_PER_CALL = 2**16
+# The cache holds this many pieces of up to this many bytes, and then starts afresh.
+_CACHED_PIECES, _LONGEST_CACHED = 2**20, 32
+_BYTES_PER_CALL = 2**12
 
-# The first bytes of UTF-8 characters that are certainly not white space.
+# A piece that most vocabularies have as one token, and that no word contains.
+_DIVIDER = " ~"
+
+# The first bytes of UTF-8 characters that are certainly not white space, and the marks that may follow a word.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_MARKS = ".,;:!?#$%&*"
+_IS_MARK = np.array([chr(byte) in _MARKS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-# Each kind of neighbour that a space or line break can have.
-_PROBE = "".join(map("".join, product(["the", "É", "7", ".", "'s", " ", "\n"], repeat=3)))
+# Each kind of neighbour that a cut can have.
+_PROBE = "".join(map("".join, product(["the", "É", "7", ".", "!?", "'s", " ", "\n"], repeat=3)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,11 +42,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut between texts, before a word's space, around a word's line break, and between a letter and a mark."""
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    blanks = blanks[_BEGINS_WORD[data[blanks + 1]]]
+    marks = np.flatnonzero(_IS_MARK[data])
+    is_cut = np.zeros(len(data) + 1, bool)
+    for cuts in (text_bounds, blanks, blanks[data[blanks] == ord("\n")] + 1, marks[_IS_LETTER[data[marks - 1]]]):
+        is_cut[cuts] = True
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    Most tokenizers never look across the blank before a word. For those, texts are cut there and only the
-    pieces not seen lately go to the library, which is several times faster. Others get whole texts.
+    Most tokenizers never look across the start or end of a word. For those, texts are cut into pieces there and
+    only the pieces not seen lately go to the library, which is several times faster. Others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -47,21 +66,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._pieces = pa.array([], pa.large_binary())
-        self._piece_ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int64)
+        self._pieces: dict[str, bytes] = {}
         self._piecewise = self._pieces_are_independent()
 
     def _pieces_are_independent(self) -> bool:
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added):
-            return False
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            if token.lstrip or token.rstrip or not set(token.content).isdisjoint(f"{_MARKS} \n"):
+                return False
         probe = pa.array([_PROBE])
         return self._encode_pieces(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
-        return self._encode_pieces(texts) if self._piecewise else self._encode_whole(texts)
+        data, bounds = flat_bytes(self._encode_pieces(texts) if self._piecewise else self._encode_whole(texts))
+        return pa.ListArray.from_arrays(bounds // 4, data.view(np.int32))
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text followed by ``end_id``."""
@@ -69,44 +87,43 @@ class Encoder:
         ends = encoded.offsets.to_numpy()[1:]
         return np.split(np.insert(encoded.flatten().to_numpy(), ends, end_id), ends + np.arange(len(ends)) + 1)[:-1]
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        strings, parts = texts.cast(pa.large_string()), [self._piece_ids[:0]]
-        for rows in portions(pc.binary_length(strings), _BYTES_PER_CALL):
-            inputs = strings[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = self.tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._piece_ids.type))
-        return pa.concat_arrays(parts)
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as the bytes of 32-bit integers."""
+        packed = []
+        for rows in portions(pc.binary_length(texts), _BYTES_PER_CALL):
+            encodings = self.tokenizer.encode_batch_fast(as_list(texts[rows]), add_special_tokens=False)
+            packed += [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return pa.array(packed, pa.large_binary())
 
-    def _encode_pieces(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_pieces(self, texts: pa.Array) -> pa.Array:
+        """The same as ``_encode_whole``, put together from pieces."""
         data, text_bounds = flat_bytes(texts)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        blanks = blanks[_BEGINS_WORD[data[blanks + 1]]]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = is_cut[blanks] = is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
-        cuts = np.flatnonzero(is_cut)
-
-        entries = self._look_up(cut_bytes(data, cuts))
-        ids = self._piece_ids.take(entries)
+        cuts = _piece_bounds(data, text_bounds)
+        entries, pieces = number(cut_bytes(data, cuts))
+        ids, id_bounds = flat_bytes(self._look_up(pieces.cast(pa.large_string())).take(entries))
+        return cut_bytes(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The same for pieces that are one plain word. The library is quicker on many of them in one text."""
+        groups = portions(pc.binary_length(words), _BYTES_PER_CALL)
+        texts = pa.array([_DIVIDER.join([*as_list(words[rows]), ""]) for rows in groups], pa.string())
+        ids = flat_bytes(self._encode_whole(texts))[0].view(np.int32)
+        ends = np.flatnonzero(np.isin(ids, self.tokenizer.encode(_DIVIDER, add_special_tokens=False).ids))
+        if len(ends) != len(words):
+            return self._encode_whole(words)
+        return cut_bytes(np.delete(ids, ends).view(np.uint8), 4 * np.append(0, ends - np.arange(len(ends))))
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self._pieces.get, as_list(pieces))), pa.large_binary())
+        to_cache = pc.and_(known.is_null(), pc.less_equal(pc.binary_length(pieces), _LONGEST_CACHED))
+        is_word = pc.and_(pc.starts_with(pieces, " "), pc.utf8_is_alnum(pc.utf8_slice_codeunits(pieces, 1)))
+        new_words = pc.and_(known.is_null(), is_word)
+        known = pc.replace_with_mask(known, new_words, self._encode_words(pieces.filter(new_words)))
+        known = pc.replace_with_mask(known, known.is_null(), self._encode_whole(pieces.filter(known.is_null())))
+        self._pieces.update(zip(as_list(pieces.filter(to_cache)), as_list(known.filter(to_cache)), strict=True))
         if len(self._pieces) > _CACHED_PIECES:
-            self._forget_rare_pieces()
-        id_bounds = bounds_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, text_bounds)]
-        return pa.ListArray.from_arrays(id_bounds, ids.flatten())
-
-    def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's place in the cache, to which the new ones are added."""
-        known = len(self._pieces)
-        entries, distinct = number(pa.concat_arrays([self._pieces, pieces]))
-        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_whole(distinct[known:])])
-        self._pieces = distinct
-        uses = np.bincount(entries[known:], minlength=len(distinct))
-        uses[:known] += self._uses
-        self._uses = uses
-        return entries[known:]
-
-    def _forget_rare_pieces(self) -> None:
-        common = np.argpartition(-self._uses, _CACHED_PIECES // 2)[: _CACHED_PIECES // 2]
-        self._pieces, self._piece_ids = self._pieces.take(common), self._piece_ids.take(common)
-        self._uses = self._uses[common]
+            self._pieces.clear()
+        return known
 
 
 def share_encoder(spark: SparkSession, path: str, build: Callable[[str], Encoder] = Encoder) -> Callable[[], Encoder]:
