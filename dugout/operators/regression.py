@@ -33,7 +33,7 @@ _ARITHMETIC_NOISE = 1e-12
 # Newton's method stops once a step moves the log-odds by less than this; the next would be far smaller.
 _SETTLED = 0.03
 _LONGEST_STEP = 2.0
-_MOST_STEPS = 25
+_MOST_STEPS = 100
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -96,13 +96,11 @@ class LinearModel:
         """An array with each target's prediction from the ``features`` column."""
         constants, slopes = self.coefficients()
 
-        def predict(features: pa.Array) -> pa.Array:
-            # Unlike a matrix product, this sums every row in the same order, so equal rows score equally.
-            rows = _as_matrix(features)
-            scores = np.column_stack([(rows * column).sum(axis=1) for column in slopes.T]) + constants
-            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(constants)), scores.ravel())
+        def predict(constant: float, own: np.ndarray) -> Column:
+            terms = F.expr(f"zip_with(features, {vector_of(own)}, (value, slope) -> coalesce(value, 0D) * slope)")
+            return F.aggregate(terms, F.lit(float(constant)), lambda total, term: total + term)
 
-        return F.arrow_udf(predict, "array<double>")("features")
+        return F.array(*map(predict, constants, slopes.T))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``target`` and ``term``, with its ``weight`` and how it is standardised."""
@@ -209,8 +207,8 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: fl
             step /= max(1.0, length / _LONGEST_STEP)
             model = replace(model, base=model.base + step[0], weights=model.weights + step[1:, None])
             if length < _SETTLED:
-                break
-        return model
+                return model
+    raise ArithmeticError(f"The logistic regression did not settle in {_MOST_STEPS} steps; raise its penalty")
 
 
 def chance(model: LinearModel) -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.core import recode
@@ -27,6 +27,10 @@ class RosterRules:
     slots: Mapping[str, int]
     cap: int
 
+    @property
+    def size(self) -> int:
+        return sum(self.slots.values())
+
 
 def _contenders(players: np.ndarray, costs: np.ndarray, points: np.ndarray, needed: int) -> Iterator[int]:
     """The players for whom there are not ``needed`` others at least as cheap and as good."""
@@ -41,7 +45,7 @@ def _contenders(players: np.ndarray, costs: np.ndarray, points: np.ndarray, need
         yield player
 
 
-def _solve(positions: np.ndarray, salaries: np.ndarray, points: np.ndarray, rules: RosterRules) -> np.ndarray:
+def solve_roster(positions: np.ndarray, salaries: np.ndarray, points: np.ndarray, rules: RosterRules) -> np.ndarray:
     """The row numbers of a best roster, or none if there is no roster: a knapsack over total salary."""
     unit = np.gcd.reduce(salaries)
     costs, budgets = salaries // unit, rules.cap // unit + 1
@@ -64,99 +68,22 @@ def _solve(positions: np.ndarray, salaries: np.ndarray, points: np.ndarray, rule
     return picks[size, best[size].argmax()] if best[size].max() > -np.inf else np.empty(0, dtype=np.int32)
 
 
-def _shortlists(
-    candidates: DataFrame, pool: Sequence[str], player: str, rules: RosterRules, rosters: int
-) -> GroupedData:
-    """Each pool's players who can matter for that many rosters: the best few of a position at each salary.
-
-    A task therefore receives at most the rosters' slots times the cap in rows, however large the pool.
-    """
-    depth = {position: needed * rosters for position, needed in rules.slots.items()}
-    wanted = recode("position", {position: str(count) for position, count in depth.items()}).cast("int")
-    affordable = candidates.where(f"salary <= {rules.cap}").where(wanted.isNotNull())
-    ranked = top_per_key(affordable, [*pool, "position", "salary"], [F.desc("points"), player], max(depth.values()))
-    # The shortlists are small but take time to solve, so don't let Spark merge them into one task.
-    tasks = candidates.sparkSession.sparkContext.defaultParallelism
-    return ranked.where(F.col("place") <= wanted).drop("place").repartition(tasks, *pool).groupBy(*pool)
-
-
-def _arrays(players: pa.Table, *names: str) -> list[np.ndarray]:
-    return [players[name].to_numpy() for name in names]
-
-
 def best_rosters(candidates: DataFrame, pool: Sequence[str], player: str, rules: RosterRules) -> DataFrame:
     """The rows that make up a highest-scoring roster of each ``pool`` that has one.
 
-    A player appears once per pool, with ``position``, a positive whole ``salary`` and ``points``.
+    A player appears once per pool, with ``position``, a positive whole ``salary`` and ``points``. Only the best
+    few of a position at each salary can matter, so a task's rows are bounded however large the pool.
     """
 
     def solve_pool(players: pa.Table) -> pa.Table:
         players = players.sort_by(player)
-        return players.take(_solve(*_arrays(players, "position", "salary", "points"), rules))
+        columns = [players[name].to_numpy() for name in ("position", "salary", "points")]
+        return players.take(solve_roster(*columns, rules))
 
-    return _shortlists(candidates, pool, player, rules, 1).applyInArrow(solve_pool, ddl(dict(candidates.dtypes)))
-
-
-@dataclass(frozen=True)
-class Variety:
-    """How a portfolio of rosters spreads its risk."""
-
-    rosters: int = 100
-    # Each roster has at least this many players who are not on any one earlier roster.
-    min_difference: int = 3
-    # No player is on more than this share of the rosters.
-    max_exposure: float = 0.4
-    # No roster has more players than this from one club, the stricter of the two sites' limits.
-    max_per_club: int = 4
-    # Every use lowers a player's appeal by this share, so that close alternatives get their turn.
-    fatigue: float = 0.005
-
-
-def _offender(
-    roster: np.ndarray, earlier: list[np.ndarray], clubs: np.ndarray, appeal: np.ndarray, variety: Variety
-) -> int | None:
-    """The least appealing player among those who make a roster break a rule; None if it breaks none."""
-    crowded = [player for player in roster if (clubs[roster] == clubs[player]).sum() > variety.max_per_club]
-    if not crowded and earlier:
-        shared = np.isin(earlier, roster)
-        closest = shared.sum(axis=1).argmax()
-        if len(roster) - shared[closest].sum() < variety.min_difference:
-            crowded = earlier[closest][shared[closest]]
-    return min(crowded, key=appeal.__getitem__, default=None)
-
-
-def _portfolio(players: pa.Table, rules: RosterRules, variety: Variety) -> list[np.ndarray]:
-    """Rosters built one after another, each the best once the players in its way are set aside."""
-    positions, salaries, points, clubs = _arrays(players, "position", "salary", "points", "club")
-    rosters, uses = [], np.zeros(len(players))
-    while len(rosters) < variety.rosters:
-        appeal = points - np.abs(points) * variety.fatigue * uses
-        appeal[uses >= max(1, int(variety.max_exposure * variety.rosters))] = -np.inf
-        while len(roster := _solve(positions, salaries, appeal, rules)):
-            offender = _offender(roster, rosters, clubs, appeal, variety)
-            if offender is None:
-                break
-            appeal[offender] = -np.inf
-        else:
-            return rosters
-        rosters.append(roster)
-        uses[roster] += 1
-    return rosters
-
-
-def varied_rosters(
-    candidates: DataFrame, pool: Sequence[str], player: str, rules: RosterRules, variety: Variety
-) -> DataFrame:
-    """The rows of many good but different rosters per ``pool``, numbered from 1 in ``roster_no``.
-
-    Candidates are as for ``best_rosters``, with a ``club`` too. A thin pool gives fewer rosters.
-    """
-
-    def solve_pool(players: pa.Table) -> pa.Table:
-        players = players.sort_by(player)
-        rosters = np.array(_portfolio(players, rules, variety), dtype=np.int32)
-        numbers = np.repeat(np.arange(1, len(rosters) + 1, dtype=np.int32), sum(rules.slots.values()))
-        return players.take(rosters.ravel()).append_column("roster_no", pa.array(numbers))
-
-    schema = ddl({**dict(candidates.dtypes), "roster_no": "int"})
-    return _shortlists(candidates, pool, player, rules, variety.rosters).applyInArrow(solve_pool, schema)
+    wanted = recode("position", {position: str(needed) for position, needed in rules.slots.items()}).cast("int")
+    affordable = candidates.where(f"salary <= {rules.cap}").where(wanted.isNotNull())
+    peers, order = [*pool, "position", "salary"], [F.desc("points"), player]
+    shortlists = top_per_key(affordable, peers, order, max(rules.slots.values())).where(F.col("place") <= wanted)
+    # The shortlists are small but take time to solve, so don't let Spark merge them into one task.
+    dealt = shortlists.drop("place").repartition(candidates.sparkSession.sparkContext.defaultParallelism, *pool)
+    return dealt.groupBy(*pool).applyInArrow(solve_pool, ddl(dict(candidates.dtypes)))

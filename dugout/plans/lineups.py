@@ -15,6 +15,7 @@ from dugout.operators.rows import require
 from dugout.plans import job
 from dugout.plans.games import hitter_rows, priced_by_site
 from dugout.sources.tables import read_table
+from dugout.workspace import stage
 
 _FIELDERS = {"C": 1, "1B": 1, "2B": 1, "3B": 1, "SS": 1, "OF": 3}
 SITE_RULES = {
@@ -32,7 +33,7 @@ def best_lineup_under_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     games = validly_dated(read_table(spark, data_dir, "player_games"))
     entries = require(priced_by_site(games, "game_date", "guru_id", sites=("dk",)), "guru_id", "points", "pos")
     entries = entries.select("game_date", "guru_id", primary_position("pos").alias("position"), "salary", "points")
-    candidates = first_per_key(entries, ["game_date", "guru_id"], [F.desc("points"), "salary", "position"])
+    candidates = stage(first_per_key(entries, ["game_date", "guru_id"], [F.desc("points"), "salary", "position"]))
     lineups = summarise(
         best_rosters(candidates, ["game_date"], "guru_id", SITE_RULES["dk"]),
         ["game_date"],

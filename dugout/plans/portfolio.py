@@ -1,5 +1,6 @@
 """From today's projections to the lineups that one would enter, and back to how the projections fared."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
-from dugout.functions.baseball import primary_position
+from dugout.functions.baseball import eligible_positions, primary_position
 from dugout.operators.columns import summarise, union_all, with_expressions
+from dugout.operators.portfolios import Variety, varied_rosters
 from dugout.operators.ranking import descending, first_per_key
 from dugout.operators.regression import fit_ridge
-from dugout.operators.rosters import Variety, varied_rosters
 from dugout.operators.rows import require
 from dugout.operators.vectors import unpack, vector_of
 from dugout.plans import job
@@ -28,6 +29,8 @@ from dugout.sources.registry import sources_named
 from dugout.sources.storage import write_snapshot
 from dugout.sources.tables import StoredTables, Tables
 
+log = logging.getLogger(__name__)
+
 
 def _project(train: DataFrame, today: DataFrame, features: Sequence[str], run_date: date) -> DataFrame:
     """Today's players by site, with the ``points`` that a ridge model of the earlier games expects."""
@@ -39,7 +42,7 @@ def _project(train: DataFrame, today: DataFrame, features: Sequence[str], run_da
 
 
 def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
-    """One row per site and priced hitter or starter of the run date, with ``position``, ``salary``, ``points``."""
+    """One row per site and priced hitter or starter of the run date, with ``pos``, ``salary`` and ``points``."""
 
     def hitters() -> DataFrame:
         merged = merge_features(tables, run_date)
@@ -52,9 +55,9 @@ def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataF
         return _project(train, today, PITCHER_FEATURES, run_date)
 
     everyone = union_all(workspace.run_together(pages.sparkSession, [hitters, starters]))
-    entries = require(everyone, "guru_id", "pos").withColumn("position", primary_position("pos")).drop("pos")
-    best_first = [F.desc("points"), "salary", "position", "team", "name_first_last"]
-    return first_per_key(entries, ["site", "guru_id"], best_first)
+    # The fit's last digits depend on the order of its sums, and must not decide between equal players.
+    entries = require(everyone, "guru_id", "pos").withColumn("points", F.round("points", 6))
+    return first_per_key(entries, ["site", "guru_id"], [F.desc("points"), "salary", "pos", "team", "name_first_last"])
 
 
 @job
@@ -70,14 +73,21 @@ def projected_lineup_portfolio(
     """Turn today's projections into many varied lineups under each site's cap, one row per lineup and player.
 
     Any two lineups differ in at least ``min_difference`` players, and nobody is in more than the share
-    ``max_exposure`` of those asked for. The result is stored as the snapshot ``lineup_portfolio``.
+    ``max_exposure`` of those asked for. Players may fill any position that the site lists for them. If a site's
+    pool is too thin for all ``lineups``, a warning is logged and ``lineups_short`` tells how many are missing.
+    The result is stored as the snapshot ``lineup_portfolio``.
     """
-    players = projected_players(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date)
-    candidates, variety = players.withColumnRenamed("team", "club"), Variety(lineups, min_difference, max_exposure)
-    picks = union_all(
-        varied_rosters(candidates.where(f"site = '{site}'"), ["site"], "guru_id", rules, variety)
-        for site, rules in SITE_RULES.items()
-    )
+    players = workspace.stage(projected_players(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date))
+    candidates = players.withColumnRenamed("team", "club").withColumn("position", F.explode(eligible_positions("pos")))
+
+    def for_site(site: str) -> DataFrame:
+        variety = Variety(lineups, min_difference, max_exposure)
+        rosters = varied_rosters(candidates.where(F.col("site") == site), "guru_id", SITE_RULES[site], variety)
+        if short := lineups - rosters.count() // SITE_RULES[site].size:
+            log.warning("Found only %d of %d lineups for site %s on %s", lineups - short, lineups, site, run_date)
+        return rosters.withColumn("lineups_short", F.lit(short))
+
+    picks = union_all(workspace.run_together(spark, [partial(for_site, site) for site in SITE_RULES]))
     portfolio = picks.selectExpr(
         "site",
         "roster_no AS lineup_no",
@@ -89,6 +99,7 @@ def projected_lineup_portfolio(
         "points AS projected_points",
         "sum(salary) OVER (PARTITION BY site, roster_no) AS lineup_salary",
         "sum(points) OVER (PARTITION BY site, roster_no) AS lineup_points",
+        "lineups_short",
     )
     root = output_dir or workspace.fresh_folder(spark, "portfolio")
     return write_snapshot(portfolio, root, "lineup_portfolio", run_date)
@@ -116,7 +127,7 @@ def settle_projections(spark: SparkSession, data_dir: str, run_date: date = RUN_
     projected = projected_players(StoredTables(spark, data_dir), pages.where(F.col("run_date") <= run_date), run_date)
     return summarise(
         projected.join(_final_points(pages, run_date), ["site", "guru_id"]),
-        ["site", F.expr("if(position = 'P', 'pitcher', 'hitter') AS role")],
+        ["site", F.when(primary_position("pos") == "P", "pitcher").otherwise("hitter").alias("role")],
         players="count(*)",
         mean_projected="avg(points)",
         mean_actual="avg(actual)",

@@ -12,12 +12,13 @@ from dugout.plans.backtest import backtest_points_model
 from dugout.plans.lineups import SITE_RULES, best_lineup_under_cap
 from dugout.plans.matcher import learn_player_matcher
 from dugout.plans.matrix_columns import COUNT_TARGETS, FEATURES, IDS, POINT_TARGETS
+from dugout.plans.outcomes import lineup_outcomes, simulate_lineup_outcomes
 from dugout.plans.portfolio import projected_lineup_portfolio, settle_projections
 from dugout.plans.styles import STYLE_STATS, batter_archetypes
 from dugout.settings import HOLDOUT_START, RUN_DATE
 from dugout.sources.storage import read_current, read_snapshot
 from tests.pages import feed_text
-from tests.support import LAYOUTS, assert_rows, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
+from tests.support import LAYOUTS, assert_rows, frame, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
 
 SCALE = "sf0.01"
 
@@ -69,6 +70,21 @@ def test_stat_lines_beat_each_counts_mean(spark, matrix):
     assert ((lines.predicted - lines.actual) ** 2).sum() < ((means - lines.actual) ** 2).sum()
 
 
+def test_on_a_large_sample_both_models_beat_the_mean_clearly(spark):
+    data_dir, targets = sample_dir("sf0.1"), [*POINT_TARGETS, *COUNT_TARGETS]
+    means = f"""
+        SELECT {", ".join(f"avg({name}) AS {name}" for name in targets)}
+        FROM ({matrix_sql.BUILD_BATTER_MATRIX}) WHERE dataset = 'train' AND game_date < DATE '{HOLDOUT_START}'
+    """
+    (mean,) = run_sql(data_dir, means).to_pylist()
+    points = projections.predict_fantasy_points(spark, data_dir).where("dataset = 'holdout'").toArrow().to_pandas()
+    for site in ("dk", "fd"):
+        actual, baseline = points[f"{site}_points"], mean[f"{site}_points"]
+        assert ((points[f"{site}_predicted"] - actual) ** 2).sum() <= 0.95 * ((baseline - actual) ** 2).sum()
+    lines = projections.predict_stat_lines(spark, data_dir).where("dataset = 'holdout'").toArrow().to_pandas()
+    assert ((lines.predicted - lines.actual) ** 2).sum() <= 0.97 * ((lines.target.map(mean) - lines.actual) ** 2).sum()
+
+
 def test_home_run_chances_rank_well_and_are_calibrated(spark):
     rows = projections.predict_home_run(spark, sample_dir(SCALE)).toArrow().to_pandas()
     assert rows.chance.between(0, 1).all() and (rows.homered.isna() == (rows.dataset == "valid")).all()
@@ -150,6 +166,21 @@ def test_matcher_recovers_links_that_were_hidden_from_it(spark, tmp_path):
     assert sum(verdicts) >= 0.95 * len(hidden)
 
 
+def test_matcher_tells_namesakes_apart_by_games_and_sees_through_a_spelling_that_is_taken(spark, tmp_path):
+    rng, feed, logs = random.Random(2), sample_rows(SCALE, "player_games"), sample_rows(SCALE, "fg_batters_daily")
+    # Players made up for the test: twelve namesakes who play daily, and one misspelt into another's name.
+    names = [("Zed Quux", "Zed Quux")] * 12 + [("Yan Xylo", "Yan Xyla"), ("Yan Xylo", "Yan Xylo")]
+    for number, (in_feed, in_logs) in enumerate(names):
+        for day in range(10, 30):
+            both = {"team": "hub", "pa": rng.randint(3, 5)}
+            hitter = {"mlb_id": -1 - number, "name_first_last": in_feed, "p_h": "H"}
+            feed.append({**both, **hitter, "game_date": 20180500 + day})
+            if day != 10 + number:
+                logs.append({**both, "fg_id": f"new{number}", "name": in_logs, "game_date": f"2018-05-{day}"})
+    matches = learn_player_matcher(spark, altered_sample(tmp_path, player_games=feed, fg_batters_daily=logs))
+    assert_rows(matches.where("mlb_id < 0").select("mlb_id", "fg_id"), [(-1 - n, f"new{n}") for n in range(len(names))])
+
+
 def test_portfolio_has_legal_and_varied_lineups_on_both_sites(spark):
     rows = projected_lineup_portfolio(spark, sample_dir(SCALE), lineups=30).toArrow().to_pandas()
     for site, rules in SITE_RULES.items():
@@ -158,11 +189,39 @@ def test_portfolio_has_legal_and_varied_lineups_on_both_sites(spark):
         for lineup in lineups:
             assert Counter(lineup.position) == rules.slots and lineup.guru_id.is_unique
             assert (lineup.lineup_salary == lineup.salary.sum()).all() and lineup.salary.sum() <= rules.cap
+            assert lineup.team.value_counts().max() <= 4 and (lineup.lineups_short == 0).all()
             assert lineup.projected_points.sum() >= 0.8 * lineups[0].projected_points.sum()
         assert all(len(set(a.guru_id) - set(b.guru_id)) >= 3 for a, b in itertools.combinations(lineups, 2))
         assert rows[rows.site == site].guru_id.value_counts().max() <= 12
 
 
+def test_a_portfolio_that_falls_short_says_so(spark, tmp_path, caplog):
+    assert projected_lineup_portfolio(spark, write_data_dir(tmp_path), lineups=3).isEmpty()
+    assert "Found only 0 of 3 lineups for site dk" in caplog.text
+
+
+def test_outcomes_follow_the_exact_distribution(spark):
+    # Players 1 and 2 score together. Player 3 missed one of the two games, and player 4 never played.
+    played = [(1, "a", "x", 10), (1, "a", "y", 0), (2, "a", "x", 10), (2, "a", "y", 0)]
+    played += [(3, "a", "x", 20), (3, "b", "z", 0)]
+    results = frame(spark, "guru_id bigint, team string, game_id string, points double", *played)
+    picks = [(1, 1, "a"), (1, 2, "a"), (2, 3, "a"), (2, 4, None), (3, 1, "a")]
+    lineups = frame(spark, "lineup_no int, guru_id bigint, team string", *picks)
+    found = lineup_outcomes(*[df.selectExpr("'dk' AS site", "*") for df in (lineups, results)]).orderBy("lineup_no")
+    assert [row.guru_ids for row in found.collect()] == [[1, 2], [3, 4], [1]]
+    expected = [(10, 0, 20, 1 / 3), (15, 0, 20, 7 / 12), (5, 0, 10, 1 / 12)]
+    assert np.array([row[3:] for row in tuples(found)]) == pytest.approx(np.array(expected), rel=0.04)
+
+
+def test_simulated_lineups_are_the_portfolios_and_share_every_trial(spark, tmp_path):
+    found = simulate_lineup_outcomes(spark, sample_dir("sf0.001"), str(tmp_path), trials=500).toArrow().to_pandas()
+    portfolio = read_snapshot(spark, str(tmp_path), "lineup_portfolio", RUN_DATE).toArrow().to_pandas()
+    members = portfolio.groupby(["site", "lineup_no"]).guru_id.agg(sorted)
+    assert found.set_index(["site", "lineup_no"]).guru_ids.map(list).to_dict() == members.to_dict()
+    assert found.groupby("site").best_share.sum().tolist() == pytest.approx([1, 1])
+    assert ((found.p10 < found.mean_points) & (found.mean_points < found.p90)).all()
+
+
 def test_projections_are_settled_by_each_games_newest_result(spark, tmp_path):
     start = {"p_h": "P", "gs": 1, "dk_salary": 9000, "game_id": "g", "game_date": 20180615}
     history = {**start, "guru_id": 1, "game_date": 20180610, "dk_points": 10.0, "fd_points": 20.0}
