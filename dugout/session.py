@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams drop no late row, so their state grows through the season: keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -13,6 +13,9 @@ from dugout.plans.matrix import LABEL_KEYS
 from dugout.plans.matrix_columns import POINT_TARGETS, TARGETS
 from dugout.streaming.sinks import StreamJob, keep_appending, keep_updated
 
+# Saved state depends on this number, so a stream that is to use another must start afresh.
+_SALTS = 4
+
 
 def team_week_totals(games: DataFrame, output_dir: str) -> StreamJob:
     """Keep each club's batting totals per week. A row that the feed repeats exactly counts once."""
@@ -45,10 +48,26 @@ def unlinked_feed_players(games: DataFrame, player_link: DataFrame, output_dir:
     return keep_updated(players, keys, output_dir, "unlinked_players")
 
 
+def _salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one salt of its own side, which a replay finds again, and repeat it for each of the other's."""
+    return rows.selectExpr(
+        "*", f"int(pmod(xxhash64(*), {_SALTS})) AS {own}", f"explode(sequence(0, {_SALTS - 1})) AS {other}"
+    )
+
+
 def labelled_games(games: DataFrame, logs: DataFrame, player_link: DataFrame, output_dir: str) -> StreamJob:
-    """Label each hitter game with its box score as soon as both have arrived, in whichever order."""
-    game = ["guru_id", "game_id", "mlb_id", *LABEL_KEYS]
-    hitters = validly_dated(filter_role(games)).join(require(player_link, "fg_id"), "mlb_id")
-    outcomes = project_columns(validly_dated(require(logs, "fg_id")), [*LABEL_KEYS, *BOX_SCORE])
-    labelled = join_labels(project_columns(hitters, [*game, *POINT_TARGETS]), outcomes, LABEL_KEYS, "_bd")
+    """Label each hitter game with its box score as soon as both have arrived, in whichever order.
+
+    Spark cannot split a hot key of a stream join, so each player-day is spread over a grid of salts in which a
+    game and a log meet exactly once.
+    """
+    game, salts = ["guru_id", "game_id", "mlb_id", *LABEL_KEYS], ["game_salt", "log_salt"]
+    hitters = validly_dated(_salted(filter_role(games), *salts)).join(require(player_link, "fg_id"), "mlb_id")
+    outcomes = validly_dated(_salted(require(logs, "fg_id"), *reversed(salts)))
+    labelled = join_labels(
+        project_columns(hitters, [*game, *salts, *POINT_TARGETS]),
+        project_columns(outcomes, [*LABEL_KEYS, *salts, *BOX_SCORE]),
+        [*LABEL_KEYS, *salts],
+        "_bd",
+    )
     return keep_appending(project_columns(labelled, [*game, *TARGETS]), output_dir, "labelled_games")
