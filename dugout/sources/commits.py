@@ -1,8 +1,8 @@
 """Tables that change by whole, numbered commits.
 
-A commit is a Parquet folder ``<table>/commit=<n>``. It counts once Spark has marked it ``_SUCCESS`` and is
-never touched again, so a reader sees all of it or none, wherever a writer stops. Old commits are left to
-the storage's retention rules.
+A commit is a Parquet folder ``<table>/commit=<n>``, with a version in it for each try. It counts once one of them
+is finished and is never touched again, so a reader sees all of it or none, wherever a writer stops. Old commits
+are left to the storage's retention rules.
 """
 
 import re
@@ -11,8 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout import workspace
-from dugout.sources.storage import MARK_SUCCESS
+from dugout.sources.storage import VERSION, last_versions, write_version
+
+
+def finished_commits(spark: SparkSession, pattern: str) -> dict[tuple[str, int], str]:
+    """Where the rows of each finished commit are, by table name and number, in the tables that match a pattern."""
+    paths = last_versions(spark, f"{pattern}/commit=*")
+    found = (re.search(r"([^/]+)/commit=(\d+)/[^/]+\Z", path) for path in paths)
+    return {(match[1], int(match[2])): match.string for match in found}
 
 
 @dataclass(frozen=True)
@@ -22,27 +28,19 @@ class CommitFolder:
     spark: SparkSession
     path: str
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/commit={number}"
+    def _finished(self) -> dict[int, str]:
+        return {number: path for (_, number), path in finished_commits(self.spark, self.path).items()}
 
     def numbers(self) -> list[int]:
         """The finished commits, oldest first."""
-        markers = workspace.glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS\Z", marker)[1]) for marker in markers)
-
-    def has(self, number: int) -> bool:
-        """Whether a commit is finished."""
-        return workspace.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
-
-    def next_number(self) -> int:
-        """The number after that of the last finished commit."""
-        return max(self.numbers(), default=-1) + 1
+        return sorted(self._finished())
 
     def write(self, df: DataFrame, number: int) -> bool:
-        """Store ``df`` as a commit, replacing an unfinished try. False if the commit was already finished."""
-        if self.has(number):
+        """Store ``df`` as a commit, whatever an unfinished try left. False if the commit was already finished."""
+        folder = f"{self.path}/commit={number}"
+        if last_versions(self.spark, folder):
             return False
-        df.write.options(**MARK_SUCCESS).parquet(self._folder(number), mode="overwrite")
+        write_version(df, folder)
         return True
 
     def read(self, numbers: Iterable[int] | None = None, schema: str | None = None) -> DataFrame:
@@ -50,21 +48,11 @@ class CommitFolder:
 
         Without any commit, the result is empty if there is a ``schema`` and an error otherwise.
         """
-        folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
+        finished = self._finished()
+        folders = [finished[number] for number in (finished if numbers is None else numbers)]
         reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
         if schema:
             reader = reader.schema(f"{schema}, commit int")
         elif not folders:
             raise FileNotFoundError(f"No finished commit in {self.path}")
-        return reader.parquet(*folders)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """For a table whose commits are whole versions: store the next version and return its stored copy."""
-        number = self.next_number()
-        self.write(df, number)
-        return self.spark.read.schema(df.schema).parquet(self._folder(number))
-
-    def latest(self) -> DataFrame | None:
-        """For a table whose commits are whole versions: the last finished one, if there is any."""
-        numbers = self.numbers()
-        return self.read(numbers[-1:]).drop("commit") if numbers else None
+        return reader.parquet(*folders).drop(VERSION)

@@ -6,7 +6,6 @@ commit is then the single step that makes its records, its pages and their rejec
 finish independently and a restart only repeats the unfinished ones.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -19,7 +18,7 @@ from dugout.layouts import ddl
 from dugout.operators.columns import summarise, union_tagged
 from dugout.operators.joins import lookup
 from dugout.operators.rows import local_table
-from dugout.sources.commits import CommitFolder
+from dugout.sources.commits import CommitFolder, finished_commits
 from dugout.sources.landing import unseen_pages
 from dugout.sources.records import (
     LINEAGE,
@@ -48,9 +47,8 @@ class PageHistory:
 
     def _commits(self) -> dict[str, list[int]]:
         finished = defaultdict(list)
-        for marker in workspace.glob(self.spark, f"{self.root}/*/commit=*/_SUCCESS"):
-            name, number = re.search(r"([^/]+)/commit=(\d+)/_SUCCESS\Z", marker).groups()
-            finished[name].append(int(number))
+        for name, number in finished_commits(self.spark, f"{self.root}/*"):
+            finished[name].append(number)
         return finished
 
     def _of_finished_tables(self, name: str, schema: str) -> DataFrame:

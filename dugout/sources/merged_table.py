@@ -21,7 +21,7 @@ _ROWS = "rows"
 
 
 def _relative(file: str) -> str:
-    return "/".join(file.split("/")[-2:])
+    return file.rpartition(f"/{_ROWS}/")[2]
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class MergedTable:
         number = max(self._numbers("*/commit=*"), default=-1) + 1
         folders = [(CommitFolder(self.spark, f"{self.path}/{name}"), df) for name, df in {_ROWS: rows, **notes}.items()]
         workspace.run_together(self.spark, [partial(folder.write, df, number) for folder, df in folders])
-        written = workspace.glob(self.spark, f"{self.path}/{_ROWS}/commit={number}/*.parquet")
+        written = workspace.glob(self.spark, f"{self.path}/{_ROWS}/commit={number}/*/*.parquet")
         listed = sorted({*self.files(), *map(_relative, written)} - set(files))
         workspace.publish_text(self.spark, f"{self.path}/manifests/{number}.json", json.dumps(listed, indent=0))
         return number

@@ -20,7 +20,7 @@ FileFormat = Literal["parquet", "csv"]
 VERSION = "table_version"
 
 # Readers tell finished output by its marker file, which some clusters switch off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # Plain CSV: a header, quotes doubled inside quotes, and spaces that count.
 CSV_OPTIONS = {
@@ -66,11 +66,16 @@ def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: Fi
     return _load(spark, versions, layout, file_format, **options)
 
 
-def _replace(df: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
+def write_version(df: DataFrame, path: str, file_format: FileFormat = "parquet") -> str:
+    """Write the next version in a folder, and return its path."""
     tried = workspace.glob(df.sparkSession, f"{path}/{VERSION}=*")
     version = f"{path}/{VERSION}={max(map(_number, tried), default=0) + 1}"
-    df.write.save(version, format=file_format, **MARK_SUCCESS, **(CSV_OPTIONS if file_format == "csv" else {}))
-    return _load(df.sparkSession, [version], dict(df.dtypes), file_format)
+    df.write.save(version, format=file_format, **_MARK_SUCCESS, **(CSV_OPTIONS if file_format == "csv" else {}))
+    return version
+
+
+def _replace(df: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
+    return _load(df.sparkSession, [write_version(df, path, file_format)], dict(df.dtypes), file_format)
 
 
 def write_current(df: DataFrame, root: str, name: str, file_format: FileFormat = "parquet") -> DataFrame:

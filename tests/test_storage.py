@@ -85,18 +85,17 @@ def test_a_failed_write_leaves_the_old_rows_and_needs_no_cleaning(spark, tmp_pat
         assert found == {"ids": [(5,)], "days": [(0, MONDAY)]}
 
 
-def test_a_failed_commit_leaves_the_last_version_and_is_overwritten(spark, tmp_path):
-    versions = CommitFolder(spark, str(tmp_path))
-    assert versions.latest() is None
-    versions.replace(spark.range(1))
+def test_a_failed_commit_is_never_seen_and_can_be_tried_again(spark, tmp_path):
+    commits = CommitFolder(spark, str(tmp_path))
+    assert commits.numbers() == [] and commits.write(spark.range(1), 0)
     with pytest.raises(PySparkException):
-        versions.replace(spark.range(50).selectExpr("if(id < 49, id, raise_error('stopped')) AS id"))
+        commits.write(spark.range(50).selectExpr("if(id < 49, id, raise_error('stopped')) AS id"), 1)
     # Half a file, made up for the test, as a killed writer would leave it.
-    put(tmp_path / "commit=1" / "part-0.parquet", "PAR1")
-    assert_rows(versions.latest(), [(0,)])
-    assert_rows(versions.replace(spark.range(5, 6)), [(5,)])
-    assert not versions.write(spark.range(9), 1)
-    assert_rows(versions.read(), [(0, 0), (5, 1)])
+    put(tmp_path / "commit=1" / "table_version=1" / "part-0.parquet", "PAR1")
+    assert_rows(commits.read(), [(0, 0)])
+    assert commits.write(spark.range(5, 6), 1)
+    assert not commits.write(spark.range(9), 1)
+    assert_rows(commits.read(), [(0, 0), (5, 1)])
 
 
 def test_catalog_finds_files_and_folders_but_not_outputs(spark, tmp_path):
