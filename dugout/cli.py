@@ -71,9 +71,9 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per batch job and per stream."""
-    parser = argparse.ArgumentParser(prog="dugout", description="Spark jobs for daily fantasy baseball data.")
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = ()) -> argparse.ArgumentParser:
+    """A parser with one command for each of ``jobs``, by default for each batch job and each stream."""
+    parser = argparse.ArgumentParser(description="Run one Spark job, and print or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add_command(name: str, function: Callable, runner: Callable) -> argparse.ArgumentParser:
@@ -86,11 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="without --save-to, how many rows to print")
         return command
 
-    for name, function in sorted(batch_jobs().items()):
+    for name, function in sorted(({job.__name__: job for job in jobs} or batch_jobs()).items()):
         command = add_command(name, function, _run_batch)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
-    for name, function in STREAMS.items():
+    for name, function in () if jobs else STREAMS.items():
         command = add_command(name, function, _run_stream)
         command.add_argument("--inbox", required=True, help="the folder in which each table's new files arrive")
         command.add_argument("--output-dir", required=True, help="where the tables and the saved progress are kept")
@@ -101,9 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = ()) -> None:
     """Run one job, and print or save its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     result = options.runner(spark, options)
     if options.save_to:
