@@ -1,72 +1,29 @@
-"""Shuffles for operators that have a record for every word of the corpus.
+"""A corpus in *blocks* of a few megabytes, which exchange parcels with the *shards* of a space of hashed keys.
 
-A Spark row per word would shuffle many times the corpus. Instead the texts are stored once in *blocks* of a few
-megabytes, and the space of hashed keys is divided into *shards*. What a block has to tell a shard, or a shard a
-block, travels as one compressed row, a *parcel*. Spark groups the parcels by their address. Blocks and shards grow
-in number with the corpus and not in size, and a key that fills a block is sent from it only once.
+Blocks and shards grow in number with the corpus and not in size, so a task's memory does not depend on it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from dugout.llm.batches import chunks, flat_bytes, runs
+from dugout.llm.batches import chunks, flat_bytes
+from dugout.llm.parcels import PARCELS
 from dugout.workspace import stage
 
 BLOCK_BYTES = 2**22
 
-_PARCEL_FIELDS = pa.schema({"address": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
-PARCELS = from_arrow_schema(_PARCEL_FIELDS)
 
-
-def _compress(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
-    """Sorted columns are stored as differences, and the n-th bytes of a column's values are coded together."""
-    ascending = [bool(np.all(values[1:] >= values[:-1])) for values in columns]
-    stream = compressor.compressobj()
-    parts = [bytes(ascending)]
-    for values, is_sorted in zip(columns, ascending, strict=True):
-        stored = np.diff(values, prepend=np.uint64(0)) if is_sorted else values
-        for plane in stored.view(np.uint8).reshape(-1, 8).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def _expand(payload: bytes, width: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    planes = np.frombuffer(decompressor.decompressobj().decompress(payload[width:]), np.uint8)
-    columns = planes.reshape(width, 8, -1).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-    ascending = np.frombuffer(payload, bool, width)
-    columns[ascending] = np.cumsum(columns[ascending], axis=1)
-    return columns
-
-
-def post(sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One parcel per address, with its records in their given order. Values travel as 64 unsigned bits."""
-    order = np.argsort(addresses, kind="stable")
-    addresses, columns = addresses[order], [values[order].astype(np.uint64, copy=False) for values in columns]
-    compressor, groups = zstandard.ZstdCompressor(level=1), runs(addresses)
-    payloads = [_compress([values[rows] for values in columns], compressor) for rows in groups]
-    recipients = [int(addresses[rows.start]) for rows in groups]
-    return pa.table([recipients, [sender] * len(groups), payloads], schema=_PARCEL_FIELDS)
-
-
-def unpack(parcels: pa.Table, width: int) -> tuple[np.ndarray, ...]:
-    """Each record's sender and its ``width`` columns, by sender and then in the order in which they were posted."""
-    parcels, decompressor = parcels.sort_by("sender"), zstandard.ZstdDecompressor()
-    parts = [_expand(payload.as_py(), width, decompressor) for payload in parcels["payload"]]
-    senders = np.repeat(parcels["sender"].to_numpy(), [part.shape[1] for part in parts])
-    return senders, *np.hstack([np.empty((width, 0), np.uint64), *parts])
-
-
-def in_shards(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """Call ``work(address, parcels)`` for each address, and return the parcels that it posts."""
-    return parcels.groupBy("address").applyInArrow(lambda key, received: work(key[0].as_py(), received), PARCELS)
+def in_shards(
+    parcels: GroupedData, work: Callable[[int, pa.Table], pa.Table], schema: StructType | str = PARCELS
+) -> DataFrame:
+    """Call ``work(shard, parcels)`` for each shard to which any are addressed."""
+    return parcels.applyInArrow(lambda key, received: work(key[0].as_py(), received), schema)
 
 
 def _freeze(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -87,6 +44,7 @@ class TextBlocks:
     """A corpus in numbered blocks on shared storage, so that every pass and every retry sees the same ones."""
 
     table: DataFrame
+    count: int
     # No fewer than the corpus has, and for ordinary text hardly more.
     words: int
 
@@ -96,7 +54,8 @@ class TextBlocks:
         columns = "most_words bigint, rows binary"
         frozen = docs.mapInArrow(lambda batches: map(_freeze, chunks(batches, block_bytes)), columns)
         table = stage(frozen.withColumn("block", F.monotonically_increasing_id()))
-        return cls(table.select("block", "rows"), table.agg(F.sum("most_words")).first()[0] or 0)
+        count, words = table.agg(F.count("*"), F.sum("most_words")).first()
+        return cls(table.select("block", "rows"), count, words or 0)
 
     def map(self, work: Callable[[int, pa.RecordBatch], pa.Table]) -> DataFrame:
         """Call ``work(block, rows)`` for each block, and return the parcels that it posts."""
@@ -109,8 +68,8 @@ class TextBlocks:
         return self.table.mapInArrow(each, PARCELS)
 
     def deliver(
-        self, parcels: DataFrame, work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table], schema: StructType | str
+        self, parcels: GroupedData, work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call ``work(block, rows, parcels)`` for each block, even one to which no parcel is addressed."""
-        paired = self.table.groupBy("block").cogroup(parcels.groupBy("address"))
+        paired = self.table.groupBy("block").cogroup(parcels)
         return paired.applyInArrow(lambda key, own, sent: work(key[0].as_py(), _thaw(own["rows"][0]), sent), schema)

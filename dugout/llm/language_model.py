@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 
 from dugout.llm.automaton import ROOT, BackoffAutomaton, Ngrams, Smoothing
 from dugout.llm.batches import number
-from dugout.llm.blocks import BLOCK_BYTES, TextBlocks, in_shards, post, unpack
+from dugout.llm.blocks import BLOCK_BYTES, TextBlocks, in_shards
 from dugout.llm.corpus import ids_and_texts
+from dugout.llm.parcels import Router, unpack
 from dugout.workspace import stage
 
 DEFAULT_SMOOTHING = Smoothing()
 
 _NGRAMS_PER_SHARD = 2**21
 
-# The address to which each shard sends its numbers of training tokens and of different ones.
-_TOTALS = -1
-
+_ANSWERS = "address bigint, payload binary, tokens bigint, types bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -39,21 +38,22 @@ def _sorted_keys(ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], order
 
 
-def _report(order: int, shards: int, block: int, rows: pa.RecordBatch) -> pa.Table:
+def _report(router: Router, order: int, shards: int, block: int, rows: pa.RecordBatch) -> pa.Table:
     """Shards own ascending ranges of keys, so their answers line up with the sorted keys without naming them."""
     ngrams = Ngrams(rows["text"], order)
     keys, by_key = _sorted_keys(ngrams)
     counts = ngrams.count(~rows["held_out"].to_numpy(zero_copy_only=False))
-    return post(block, (keys >> 32) * shards >> 32, keys, counts[by_key])
+    return router.post(block, (keys >> 32) * shards >> 32, keys, counts[by_key])
 
 
-def _add_up(shard: int, reports: pa.Table) -> pa.Table:
+def _add_up(router: Router, shard: int, reports: pa.Table) -> pa.Table:
+    """The answers to the blocks, and one more row with the shard's training ``tokens`` and their ``types``."""
     blocks, keys, counts = unpack(reports, 2)
     entries, different = number(keys)
     sums = np.bincount(entries, counts).astype(np.int64)
     of_tokens = sums[different.to_numpy() % 2 == 1]
-    totals = post(shard, *np.array([[_TOTALS], [of_tokens.sum()], [np.count_nonzero(of_tokens)]]))
-    return pa.concat_tables([post(shard, blocks, sums[entries]), totals])
+    totals = pa.table({"tokens": [of_tokens.sum()], "types": [np.count_nonzero(of_tokens)]})
+    return pa.concat_tables([router.post(shard, blocks, sums[entries]), totals], promote_options="default")
 
 
 def _score(
@@ -101,7 +101,9 @@ def score_texts(
     held_out = (~learn_from.eqNullSafe(True)).alias("held_out")
     blocks = TextBlocks.store(ids_and_texts(docs, held_out), block_bytes)
     shards = order * blocks.words // ngrams_per_shard + 1
-    answers = stage(in_shards(blocks.map(partial(_report, order, shards)), _add_up))
-    _, tokens, types = unpack(answers.where(F.col("address") == _TOTALS).toArrow(), 2)
-    score = partial(_score, order, int(tokens.sum()), int(types.sum()), smoothing)
-    return blocks.deliver(answers.where(F.col("address") != _TOTALS), score, _SCORES)
+    router = Router.among(max(blocks.count, shards))
+    reports = router.by_address(blocks.map(partial(_report, router, order, shards)))
+    answers = stage(in_shards(reports, partial(_add_up, router), _ANSWERS))
+    tokens, types = answers.agg(F.sum("tokens"), F.sum("types")).first()
+    counts = router.by_address(answers.select("address", "payload").dropna())
+    return blocks.deliver(counts, partial(_score, order, tokens or 0, types or 0, smoothing), _SCORES)

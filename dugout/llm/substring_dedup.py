@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from dugout.llm.batches import Words, flat_bytes, hash_strings, mix, number
-from dugout.llm.blocks import BLOCK_BYTES, PARCELS, TextBlocks, in_shards, post, unpack
+from dugout.llm.blocks import BLOCK_BYTES, TextBlocks, in_shards
 from dugout.llm.corpus import ids_and_texts
+from dugout.llm.parcels import PARCELS, Router, unpack
 
 _WINDOWS_PER_SHARD = 2**20
 
@@ -62,6 +63,7 @@ class _Search:
     width: int
     shards: int
     sketch_width: int
+    router: Router
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each window's start and key. A key has its shard above bit 32, and picks its counters there."""
@@ -76,15 +78,15 @@ class _Search:
 
     def sketch(self, block: int, rows: pa.RecordBatch) -> pa.Table:
         keys, counts = np.unique(self._windows(Words(rows["text"]))[1], return_counts=True)
-        return post(block, keys >> 32, keys, counts)
+        return self.router.post(block, keys >> 32, keys, counts)
 
     def merge(self, shard: int, sketches: pa.Table) -> pa.Table:
         blocks, keys, counts = unpack(sketches, 2)
         suspect = estimate_counts(keys, counts, self.sketch_width) > 1
-        return post(shard, blocks[suspect], keys[suspect])
+        return self.router.post(shard, blocks[suspect], keys[suspect])
 
     def nominate(self, block: int, rows: pa.RecordBatch, suspects: pa.Table) -> pa.Table:
-        """Send each suspect's first window to its shard. The block's own repeats go to address ``~block``."""
+        """Send each suspect's first window to its shard. Known repeats only pass through the address ``~block``."""
         words = Words(rows["text"])
         starts, keys = self._windows(words)
         is_suspect = pc.is_in(keys, pa.array(unpack(suspects, 1)[1])).to_numpy(zero_copy_only=False)
@@ -92,15 +94,13 @@ class _Search:
         high, low = _digests(words, starts, self.width)
         doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.row[starts]]
         later = _comes_later(high, low, doc_ids)
-        firsts = post(block, *[values[~later] for values in (shards, high, low, doc_ids, starts)])
-        return pa.concat_tables([firsts, post(block, np.full(later.sum(), ~block), starts[later])])
+        told = [values * ~later for values in (high, low, doc_ids)]
+        return self.router.post(block, np.where(later, ~block, shards.view(np.int64)), *told, starts)
 
     def settle(self, address: int, nominations: pa.Table) -> pa.Table:
-        if address < 0:
-            return post(address, *unpack(nominations, 1))
         blocks, high, low, doc_ids, starts = unpack(nominations, 4)
-        later = _comes_later(high, low, doc_ids.view(np.int64))
-        return post(address, blocks[later], starts[later])
+        later = _comes_later(high, low, doc_ids.view(np.int64)) | (address < 0)
+        return self.router.post(address, blocks[later], starts[later])
 
     def cut(self, block: int, rows: pa.RecordBatch, repeats: pa.Table) -> pa.Table:
         words = Words(rows["text"])
@@ -125,7 +125,11 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("width must be positive")
     blocks = TextBlocks.store(ids_and_texts(docs), block_bytes)
-    search = _Search(width, blocks.words // windows_per_shard + 1, _COUNTERS_PER_WINDOW * windows_per_shard)
-    suspects = in_shards(blocks.map(search.sketch), search.merge)
-    repeats = in_shards(blocks.deliver(suspects, search.nominate, PARCELS), search.settle)
+    shards = blocks.words // windows_per_shard + 1
+    router = Router.among(max(blocks.count, shards))
+    search, send = _Search(width, shards, _COUNTERS_PER_WINDOW * windows_per_shard, router), router.by_address
+    sketches = send(blocks.map(search.sketch))
+    suspects = send(in_shards(sketches, search.merge))
+    nominations = send(blocks.deliver(suspects, search.nominate, PARCELS))
+    repeats = send(in_shards(nominations, search.settle))
     return blocks.deliver(repeats, search.cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")

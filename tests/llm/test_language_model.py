@@ -6,7 +6,7 @@ from math import isclose, log10
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.llm import queries
+from dugout.llm import parcels, queries
 from dugout.llm.language_model import score_texts
 from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, sample_documents, words_of
 from tests.support import assert_rows, sample_dir, tuples
@@ -53,7 +53,8 @@ def chain_text(rng: random.Random, length: int) -> str:
 
 
 @pytest.mark.parametrize(("order", "sizes"), [(1, {}), (2, {}), (4, {"block_bytes": 900, "ngrams_per_shard": 20_000})])
-def test_traversal_matches_the_recursive_formula(spark, order, sizes):
+def test_traversal_matches_the_recursive_formula(spark, monkeypatch, order, sizes):
+    monkeypatch.setattr(parcels, "_MOST_PARCELS", 8)
     rng = random.Random(4)
     rows = [*ODD_ROWS, *[(100 + i, chain_text(rng, rng.choice([1, 2, 3, 30, 600]))) for i in range(40)]]
     found = score_texts(corpus(spark, rows), F.col("doc_id") % 3 != 0, order, **sizes)

@@ -3,8 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from dugout.llm import queries, queries_sql, substring_dedup
-from dugout.llm.blocks import post, unpack
+from dugout.llm import parcels, queries, queries_sql, substring_dedup
 from dugout.llm.substring_dedup import estimate_counts, remove_repeated_passages
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, nulls_last, prose, words_of
 from tests.support import assert_matches_sql, assert_rows, sample_dir
@@ -36,7 +35,8 @@ def brute_force(rows, width: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 2000, "windows_per_shard": 3000}])
-def test_matches_brute_force_however_the_work_is_cut(spark, sizes):
+def test_matches_brute_force_however_the_work_is_cut(spark, monkeypatch, sizes):
+    monkeypatch.setattr(parcels, "_MOST_PARCELS", 8)
     assert_rows(remove_repeated_passages(corpus(spark, ROWS), **sizes), brute_force(ROWS, 20))
 
 
@@ -55,12 +55,6 @@ def test_sketch_never_underestimates_and_filters_most_unique_windows():
     assert 0 < np.mean(estimates[1000:50_000] > 1) < 0.02
 
 
-def test_parcels_return_any_values_in_the_order_posted():
-    values = np.array([0, 2**64 - 1, 5, 2**63], np.uint64)
-    senders, unsorted, ascending = unpack(post(7, np.zeros(4, int), values, np.sort(values)), 2)
-    assert (senders.tolist(), unsorted.tolist(), ascending.tolist()) == ([7] * 4, values.tolist(), sorted(values))
-
-
 def test_empty_corpus(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
 
