@@ -111,9 +111,12 @@ class Recognizer:
     doubting: Sequence[str] = ()
 
 
-# Look-behinds stop a failed match from being tried again from each of its characters, and possessive
-# quantifiers keep long matches off the stack. Neither changes what is found.
-# No context takes these kinds below MIN_SCORE.
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
+_PHONE_WORDS = ("phone", "tel", "telephone", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
+_OTHER_NUMBER_WORDS = ("order", "invoice", "tracking", "serial", "isbn")
+
+# No context takes these kinds below MIN_SCORE. Their look-behinds stop a failed match from being tried again from
+# each of its characters, and possessive quantifiers keep long matches off the stack. Neither changes what is found.
 BASE_RECOGNIZERS = (
     Recognizer(
         "email",
@@ -139,8 +142,8 @@ BASE_RECOGNIZERS = (
         hint="[0-9]",
         confirm=_is_card,
         score=0.7,
-        supporting=("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-        doubting=("order", "invoice", "tracking", "serial", "isbn"),
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "phone",
@@ -148,13 +151,30 @@ BASE_RECOGNIZERS = (
         hint=r"\+[0-9]",
         confirm=_is_phone,
         score=0.7,
-        supporting=("phone", "tel", "telephone", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+        supporting=_PHONE_WORDS,
     ),
 )
 
-# The last two have no checksum and look like many other numbers, so they need a supporting word.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # Next to another number, as in a list, the base patterns run on into it and then fail.
+    Recognizer(
+        "listed_card",
+        r"(?<![0-9])(?:(?<=[0-9][ -])[0-9]{14,19}(?![0-9])|[0-9]{14,19}(?=[ -][0-9]))",
+        hint="[0-9]{14}",
+        confirm=_is_card,
+        score=0.6,
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
+    ),
+    Recognizer(
+        "listed_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?=[ ().-]+[0-9])",
+        hint=r"\+[0-9]",
+        confirm=_is_phone,
+        score=0.6,
+        supporting=_PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{_IBAN})(?![A-Za-z0-9])",
@@ -163,6 +183,7 @@ RECOGNIZERS = (
         score=0.8,
         supporting=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     ),
+    # These have no checksum and look like many other numbers, so they need a supporting word.
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
@@ -170,7 +191,7 @@ RECOGNIZERS = (
         confirm=_is_ssn,
         score=0.3,
         supporting=("ssn", "social security", "taxpayer"),
-        doubting=("order", "invoice", "part", "serial"),
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "local_phone",
@@ -178,8 +199,8 @@ RECOGNIZERS = (
         hint="[0-9]{4}",
         confirm=_always,
         score=0.3,
-        supporting=("phone", "tel", "telephone", "call", "mobile", "fax"),
-        doubting=("order", "invoice", "part", "serial"),
+        supporting=_PHONE_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
     ),
 )
 

@@ -47,7 +47,8 @@ def test_base_spans_match_the_plain_patterns(spark):
     pieces = "a@b.c _ @ . - + ( ) 😀 é x 7 00 256 1.2.3.4 0.0.0.0255 4111111111111111 4111-1111 +1 5550100123".split()
     texts = ["".join(rng.choices([*pieces, " ", " ", "\n"], k=rng.randint(1, 40))) for _ in range(1500)]
     rows = [*ODD_ROWS, (0, "a@b.c_d@e.f 1.2.3.99999999999999999999 +378282246310005"), *enumerate(texts)]
-    found = find_personal_data(corpus(spark, rows)).selectExpr("doc_id", "inline(spans)").drop("score")
+    spans = find_personal_data(corpus(spark, rows)).selectExpr("doc_id", "inline(spans)").drop("score")
+    found = spans.where(spans.kind.isin(*PLAIN_RULES))
     expected = [(doc_id, *span) for doc_id, text in rows for span in base_spans(text)]
     assert {kind for _, kind, _, _ in expected} == set(PLAIN_RULES)
     assert_rows(found, expected)
@@ -59,6 +60,9 @@ def test_checksums_confirm_and_context_scores(spark):
         "Visa 4111111111111111": [("card", "4111111111111111", 1.0)],
         "4111111111111111 is the order": [("card", "4111111111111111", 0.5)],
         "card 4111111111111112": [],
+        "4111111111111112 4111111111111111": [("listed_card", "4111111111111111", 0.6)],
+        "invoice 4111111111111111 20240101": [],
+        "+1 (202) 555-0143 10.20.30.41": [("listed_phone", "+1 (202) 555-0143", 0.6), ("ip", "10.20.30.41", 0.7)],
         "to GB82 WEST 1234 5698 7654 32 NOW": [("iban", "GB82 WEST 1234 5698 7654 32", 0.8)],
         "IBAN: NO9386011117947.": [("iban", "NO9386011117947", 1.0)],
         "IBAN: NO9386011117948.": [],
@@ -101,7 +105,10 @@ def test_query_is_right_and_runs_in_the_jvm_without_a_shuffle(spark):
         spans = base_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed
+        # One text has two valid card numbers side by side, which the base pattern reads as one invalid number.
+        added = ",listed_card:473:489,listed_card:490:506" if doc_id == 254 else ""
+        assert not added or is_card(text[473:489]) and is_card(text[490:506])
+        return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed + added
 
     result = queries.personal_data(spark, sample_dir("sf0.01"))
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
