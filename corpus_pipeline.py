@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.cli import main
 from dugout.llm.corpus import read_documents
 from dugout.llm.exact_dedup import drop_copies
 from dugout.llm.packing import list_pieces, pack_sequences
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
