@@ -20,8 +20,11 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 # The id that closes every document in packed sequences and token stores.
 END_ID = 2
 
-# The cache holds this many pieces of up to this many bytes, and then starts afresh.
+# The cache holds this many pieces of up to this many bytes.
 _CACHED_PIECES, _LONGEST_CACHED = 2**20, 32
+_CACHE = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+_MOST_CHUNKS = 500
+
 _BYTES_PER_CALL = 2**12
 
 # A piece that most vocabularies have as one token, and that no word contains.
@@ -66,7 +69,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._pieces: dict[str, bytes] = {}
+        self._cache = _CACHE.empty_table()
         self._piecewise = self._pieces_are_independent()
 
     def _pieces_are_independent(self) -> bool:
@@ -114,16 +117,23 @@ class Encoder:
         return cut_bytes(np.delete(ids, ends).view(np.uint8), 4 * np.append(0, ends - np.arange(len(ends))))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        known = pa.array(list(map(self._pieces.get, as_list(pieces))), pa.large_binary())
-        to_cache = pc.and_(known.is_null(), pc.less_equal(pc.binary_length(pieces), _LONGEST_CACHED))
-        is_word = pc.and_(pc.starts_with(pieces, " "), pc.utf8_is_alnum(pc.utf8_slice_codeunits(pieces, 1)))
-        new_words = pc.and_(known.is_null(), is_word)
-        known = pc.replace_with_mask(known, new_words, self._encode_words(pieces.filter(new_words)))
-        known = pc.replace_with_mask(known, known.is_null(), self._encode_whole(pieces.filter(known.is_null())))
-        self._pieces.update(zip(as_list(pieces.filter(to_cache)), as_list(known.filter(to_cache)), strict=True))
-        if len(self._pieces) > _CACHED_PIECES:
-            self._pieces.clear()
-        return known
+        """The ids of some different pieces. The cache is searched by them, so it needs no hash table of its own."""
+        known = self._cache.filter(pc.is_in(self._cache["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, known["piece"])))
+        is_word = pc.and_(pc.starts_with(new, " "), pc.utf8_is_alnum(pc.utf8_slice_codeunits(new, 1)))
+        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
+        encoded = [words, self._encode_words(words)], [others, self._encode_whole(others)]
+        learnt = pa.concat_tables(pa.table(columns, schema=_CACHE) for columns in encoded)
+        self._remember(learnt.filter(pc.less_equal(pc.binary_length(learnt["piece"]), _LONGEST_CACHED)))
+        found = pa.concat_tables([known, learnt])
+        return found["ids"].take(pc.index_in(pieces, found["piece"])).combine_chunks()
+
+    def _remember(self, learnt: pa.Table) -> None:
+        cache = pa.concat_tables([self._cache, learnt])
+        if len(cache) > _CACHED_PIECES:
+            # Common pieces turn up early, so the newer half goes.
+            cache = cache[: _CACHED_PIECES // 2]
+        self._cache = cache.combine_chunks() if cache["piece"].num_chunks > _MOST_CHUNKS else cache
 
 
 def share_encoder(spark: SparkSession, path: str, build: Callable[[str], Encoder] = Encoder) -> Callable[[], Encoder]:

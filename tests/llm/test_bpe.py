@@ -43,7 +43,7 @@ def test_the_cache_of_pieces_is_bounded(monkeypatch):
     small = Encoder(definition(BYTE_TOKENIZER))
     for text in [prose(seed % 3, 150) for seed in range(8)]:
         assert small.encode(pa.array([text])).to_pylist() == [library_ids(BYTE_TOKENIZER, text)]
-        assert len(small._pieces) <= 200
+        assert len(small._cache) <= 200
 
 
 def test_a_tokenizer_that_looks_across_blanks_gets_whole_texts():
