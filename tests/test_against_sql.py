@@ -31,6 +31,8 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
         "import_csv_root",
         "ingest_rejects_report",
         "learn_player_matcher",
+        "load_downloaded_files",
+        "load_export_files",
         "load_page_history",
         "points_model_weights",
         "predict_fantasy_points",
@@ -40,6 +42,7 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
         "projected_lineup_portfolio",
         "run_daily_batch",
         "settle_projections",
+        "simulate_lineup_outcomes",
     }
 
 

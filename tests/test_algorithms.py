@@ -204,5 +204,5 @@ def test_a_club_with_all_the_best_players_crowds_nobody_out(spark):
 def test_a_wave_solves_many_different_rosters_as_groups_of_their_own(spark):
     rows = [(str(player), player, "PPC"[player % 3], 5, 10 - player / 50) for player in range(40)]
     pool = frame(spark, "club string, player bigint, position string, salary bigint, points double", *rows)
-    rosters = portfolios._run_wave(pool, RULES, Variety(trials=16), Counter(), wave=0)
+    rosters = portfolios._run_wave(pool, RULES, Variety(trials=16), Counter(), seed=0)
     assert len(rosters) == 16 and len({frozenset(roster) for _, roster in rosters}) > 8

@@ -1,5 +1,6 @@
 """A season small enough to work out by hand."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -108,9 +109,11 @@ def test_audit_comes_in_order(spark, season):
 
 
 def test_a_second_repair_finds_nothing_left(spark, season, tmp_path):
-    first = repair_player_links(spark, season, str(tmp_path))
+    first = repair_player_links(spark, season, str(tmp_path / "out"))
     assert_rows(first.where("action != 'kept'"), [(4, "104", "Di Dunn", "inserted")])
-    assert_rows(repair_player_links(spark, season, str(tmp_path)), [(*row[:3], "kept") for row in tuples(first)])
+    adopted = shutil.copytree(season, tmp_path / "data", ignore=shutil.ignore_patterns("player_link.*"))
+    first.write.parquet(str(adopted / "player_link.parquet"))
+    assert_rows(repair_player_links(spark, str(adopted)), [(*row[:3], "kept") for row in tuples(first)])
 
 
 def test_ids_that_read_alike_are_not_the_same_id(spark, tmp_path):

@@ -12,7 +12,7 @@ from dugout.streaming import games, pages
 from dugout.streaming.inbox import Inbox
 from dugout.streaming.sinks import StreamJob, UpsertTable
 from tests.pages import feed_text, forecast_block, odds_text
-from tests.support import assert_rows, frame, page, tuples, write_rows
+from tests.support import assert_rows, frame, page, write_rows
 
 TODAY = date(2018, 6, 16)
 
@@ -138,8 +138,8 @@ def test_a_hot_player_day_is_spread_over_state_partitions_and_survives_a_restart
     played = [{"p_h": "H", "mlb_id": 1, "game_date": 20180616, "guru_id": number} for number in range(200)]
     desk.deliver(job, "player_games", *played)
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{desk.output}/progress")
-    sizes = [size for _, size in tuples(state.groupBy("partition_id").count())]
-    assert len(sizes) >= 4 and max(sizes) < 0.4 * sum(sizes)
+    partitions, _, sizes = zip(*state.groupBy("partition_id", "key").count().collect(), strict=True)
+    assert len(set(partitions)) >= 4 and len(sizes) == 16 and max(sizes) < 0.1 * sum(sizes)
     desk.deliver(job, "fg_batters_daily", *[{"fg_id": "a", "game_date": "2018-6-16", "hr": hr} for hr in range(5)])
     assert_rows(job.read().select("guru_id", "hr_bd"), [(number, hr) for number in range(200) for hr in range(5)])
 
