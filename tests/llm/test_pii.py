@@ -101,15 +101,17 @@ def test_empty_corpus(spark):
 
 
 def test_query_is_right_and_runs_in_the_jvm_without_a_shuffle(spark):
+    documents = dict(sample_documents("sf0.01"))
+
     def expected(doc_id: int, text: str) -> tuple:
         spans = base_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        # One text has two valid card numbers side by side, which the base pattern reads as one invalid number.
-        added = ",listed_card:473:489,listed_card:490:506" if doc_id == 254 else ""
+        # One text, which has copies, holds two valid cards side by side. The base pattern reads them as one number.
+        added = ",listed_card:473:489,listed_card:490:506" if text[460:520] == documents[254][460:520] else ""
         assert not added or is_card(text[473:489]) and is_card(text[490:506])
         return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed + added
 
     result = queries.personal_data(spark, sample_dir("sf0.01"))
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
-    assert_rows(result, [expected(*row) for row in sample_documents("sf0.01")])
+    assert_rows(result, [expected(*row) for row in documents.items()])
