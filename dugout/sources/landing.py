@@ -19,7 +19,6 @@ RECORD_AGE = (*PAGE_AGE, "record_no")
 
 _FETCHED_AT_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _FETCHED_AT_PARTS = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)"
-_FILES = "path string, modificationTime timestamp, length bigint, content binary, table_name string, run_date string"
 _LANDING_PATH = r"/table_name=([^/]*)/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
 
 
@@ -79,8 +78,10 @@ def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1)
     if not workspace.exists(spark, root):
         raise FileNotFoundError(f"No landing folder at {root}")
     folders = workspace.glob(spark, f"{root}/table_name=?*/run_date=????-??-??")
-    files = spark.read.load(folders, "binaryFile", _FILES, basePath=root, pathGlobFilter="*.page")
-    told = _page_columns()
+    files = spark.read.load(folders, "binaryFile", basePath=root, pathGlobFilter="*.page")
+    # Without any file, Spark finds no partition columns.
+    table_name = F.col("table_name") if "table_name" in files.columns else F.lit(None)
+    told = {"table_name": table_name.cast("string"), **_page_columns()}
     return decode_pages(require(files.withColumns(told), *told).withColumnRenamed("content", "body"), encoding)
 
 
