@@ -4,8 +4,16 @@ The model keeps every n-gram of every training text, so it grows with the corpus
 broadcast. Each block of texts sends its different n-grams, with their counts in its training texts, to shards
 chosen by hash. The shards add the counts up and send them back. The block then has exactly the part of the
 backoff automaton that its texts can reach, and runs them through it. N-grams are told apart by 64-bit hashes.
+
+``score_texts`` learns and scores in one job. ``write_model`` stores the counts of a trusted corpus instead, and
+``score_with_model`` then judges any number of other corpora by them. A stored model is a folder of::
+
+    counts/      Parquet: each n-gram's key and count
+    model.json   the order and the totals; written last
 """
 
+import json
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,13 +25,15 @@ from dugout.llm.automaton import ROOT, BackoffAutomaton, Ngrams, Smoothing
 from dugout.llm.batches import number
 from dugout.llm.blocks import BLOCK_BYTES, TextBlocks, in_shards
 from dugout.llm.corpus import ids_and_texts
-from dugout.llm.parcels import Router, unpack
-from dugout.workspace import stage
+from dugout.llm.files import new_folder
+from dugout.llm.parcels import PARCELS, Router, unpack
+from dugout.workspace import publish_text, read_text, stage
 
 DEFAULT_SMOOTHING = Smoothing()
 
 _NGRAMS_PER_SHARD = 2**21
 
+_COUNTS = "key bigint, count bigint"
 _ANSWERS = "address bigint, payload binary, tokens bigint, types bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -38,12 +48,16 @@ def _sorted_keys(ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], order
 
 
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (keys >> 32) * shards >> 32
+
+
 def _report(router: Router, order: int, shards: int, block: int, rows: pa.RecordBatch) -> pa.Table:
     """Shards own ascending ranges of keys, so their answers line up with the sorted keys without naming them."""
     ngrams = Ngrams(rows["text"], order)
     keys, by_key = _sorted_keys(ngrams)
     counts = ngrams.count(~rows["held_out"].to_numpy(zero_copy_only=False))
-    return router.post(block, (keys >> 32) * shards >> 32, keys, counts[by_key])
+    return router.post(block, _shard_of(keys, shards), keys, counts[by_key])
 
 
 def _add_up(router: Router, shard: int, reports: pa.Table) -> pa.Table:
@@ -56,6 +70,27 @@ def _add_up(router: Router, shard: int, reports: pa.Table) -> pa.Table:
     return pa.concat_tables([router.post(shard, blocks, sums[entries]), totals], promote_options="default")
 
 
+def _tabulate(shard: int, reports: pa.Table) -> pa.Table:
+    """A shard's rows of a stored model. They ascend by key, so that a batch of them concerns few shards."""
+    _, keys, counts = unpack(reports, 2)
+    different, entries = np.unique(keys, return_inverse=True)
+    return pa.table({"key": different.view(np.int64), "count": np.bincount(entries, counts).astype(np.int64)})
+
+
+def _report_stored(router: Router, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stored counts travel like those of a block, but from negative senders, which expect no answer."""
+    for batch in filter(len, batches):
+        keys = batch["key"].to_numpy().view(np.uint64)
+        addresses = _shard_of(keys, shards)
+        yield from router.post(~int(addresses[0]), addresses, keys, batch["count"].to_numpy()).to_batches()
+
+
+def _look_up(router: Router, shard: int, reports: pa.Table) -> pa.Table:
+    senders, keys, counts = unpack(reports, 2)
+    entries, asks = number(keys)[0], senders.view(np.int64) >= 0
+    return router.post(shard, senders[asks], np.bincount(entries, counts)[entries[asks]])
+
+
 def _score(
     order: int, tokens: int, types: int, smoothing: Smoothing, block: int, rows: pa.RecordBatch, answers: pa.Table
 ) -> pa.Table:
@@ -107,3 +142,57 @@ def score_texts(
     tokens, types = answers.agg(F.sum("tokens"), F.sum("types")).first()
     counts = router.by_address(answers.select("address", "payload").dropna())
     return blocks.deliver(counts, partial(_score, order, tokens or 0, types or 0, smoothing), _SCORES)
+
+
+def write_model(
+    docs: DataFrame,
+    path: str,
+    order: int = 2,
+    block_bytes: int = BLOCK_BYTES,
+    ngrams_per_shard: int = _NGRAMS_PER_SHARD,
+) -> None:
+    """Learn every n-gram of up to ``order`` tokens from all rows, and store the model in a new folder.
+
+    Texts count as in ``score_texts``. An empty corpus gives a valid model that knows no token.
+    """
+    if order < 1:
+        raise ValueError("order must be positive")
+    spark, path = docs.sparkSession, new_folder(docs.sparkSession, path)
+    blocks = TextBlocks.store(ids_and_texts(docs, F.lit(False).alias("held_out")), block_bytes)
+    shards = order * blocks.words // ngrams_per_shard + 1
+    router = Router.among(max(blocks.count, shards))
+    reports = router.by_address(blocks.map(partial(_report, router, order, shards)))
+    in_shards(reports, _tabulate, _COUNTS).write.parquet(f"{path}/counts")
+
+    stored = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+    totals = stored.selectExpr(
+        "count(*) AS ngrams",
+        "coalesce(sum(count) FILTER (WHERE (key & 1) = 1), 0) AS tokens",
+        "count_if((key & 1) = 1) AS types",
+    )
+    publish_text(spark, f"{path}/model.json", json.dumps({"order": order, **totals.first().asDict()}, indent=2))
+
+
+def score_with_model(
+    docs: DataFrame,
+    path: str,
+    smoothing: Smoothing = DEFAULT_SMOOTHING,
+    block_bytes: int = BLOCK_BYTES,
+    ngrams_per_shard: int = _NGRAMS_PER_SHARD,
+) -> DataFrame:
+    """The columns of ``score_texts`` but ``held_out``, under a model from ``write_model``.
+
+    Odd rows are treated as there, and an unfinished model is an error. The shards are laid out afresh for the
+    model and the corpus together, so either may be far larger than the other.
+    """
+    spark = docs.sparkSession
+    model = json.loads(read_text(spark, f"{path}/model.json"))
+    blocks = TextBlocks.store(ids_and_texts(docs, F.lit(True).alias("held_out")), block_bytes)
+    shards = (model["order"] * blocks.words + model["ngrams"]) // ngrams_per_shard + 1
+    router = Router.among(max(blocks.count, shards))
+    stored = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+    known = stored.mapInArrow(partial(_report_stored, router, shards), PARCELS)
+    reports = router.by_address(blocks.map(partial(_report, router, model["order"], shards)).union(known))
+    counts = router.by_address(in_shards(reports, partial(_look_up, router)))
+    score = partial(_score, model["order"], model["tokens"], model["types"], smoothing)
+    return blocks.deliver(counts, score, _SCORES).drop("held_out")

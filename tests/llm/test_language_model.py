@@ -4,10 +4,11 @@ from collections import Counter
 from math import isclose, log10
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from dugout.llm import parcels, queries
-from dugout.llm.language_model import score_texts
+from dugout.llm.language_model import score_texts, score_with_model, write_model
 from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, sample_documents, words_of
 from tests.support import assert_rows, sample_dir, tuples
 
@@ -81,6 +82,32 @@ def test_without_training_rows_or_any_rows(spark):
     assert score_texts(corpus(spark, []), F.lit(True)).isEmpty()
 
 
+@pytest.mark.parametrize(("order", "sizes"), [(2, {}), (3, {"block_bytes": 900, "ngrams_per_shard": 10_000})])
+def test_a_stored_model_scores_another_corpus(spark, tmp_path, monkeypatch, order, sizes):
+    monkeypatch.setattr(parcels, "_MOST_PARCELS", 8)
+    rng, path = random.Random(6), str(tmp_path / "model")
+    trusted, other = ([*ODD_ROWS[skip:], *[(i, chain_text(rng, 80)) for i in range(30)]] for skip in (4, 0))
+    write_model(corpus(spark, trusted), path, order, **sizes)
+    model = CountingModel([text for _, text in trusted], order)
+    expected = [(doc_id, *model.scores(text)) for doc_id, text in other]
+    assert_rows(score_with_model(corpus(spark, other), path, **sizes), expected)
+
+
+def test_a_model_of_no_rows_knows_nothing_and_is_never_replaced(spark, tmp_path):
+    path, docs = str(tmp_path / "model"), corpus(spark, [(1, "a b")])
+    write_model(corpus(spark, []), path)
+    with pytest.raises(FileExistsError):
+        write_model(docs, path)
+    assert tuples(score_with_model(docs, path)) == [(1, 3, 0, 0, 0.0, 0.0)]
+    assert score_with_model(corpus(spark, []), path).isEmpty()
+
+
+def test_an_unfinished_model_is_an_error(spark, tmp_path):
+    (tmp_path / "counts").mkdir()
+    with pytest.raises(Py4JJavaError, match="model.json"):
+        score_with_model(corpus(spark, [(1, "a b")]), str(tmp_path))
+
+
 def test_query_is_right_and_beats_single_tokens_on_held_out_texts(spark):
     expected = brute_force(sample_documents(), lambda doc_id: zlib.crc32(str(doc_id).encode()) % 10 != 0, 2)
     assert_rows(queries.language_scores(spark, sample_dir("sf0.001")), expected)
