@@ -9,6 +9,7 @@ rows exactly one survives the second stage, and an empty table passes through al
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from dugout.llm.pii import mask_personal_data
 from dugout.llm.quality import drop_low_quality
 from dugout.llm.simhash import drop_near_copies
 from dugout.llm.tokenizer import WORD_TOKENIZER, tokenizer_file
+from dugout.sources.storage import last_versions, write_version
 from dugout.workspace import stage
 
 
@@ -61,11 +63,22 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written as Parquet and read again."""
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished result in a folder, which is first computed if no earlier run left one."""
+    finished = last_versions(spark, folder) or [write_version(compute(), folder)]
+    return spark.read.parquet(*finished)
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents. Each result is written as Parquet and read again.
+
+    With ``output_dir`` the results stay there, a folder for each stage, and a run that was stopped goes on after
+    its last finished stage. So give each corpus its own. Without it they last as long as the application.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        compute = partial(function, spark, docs, sf_dir)
+        docs = _stored_once(spark, f"{output_dir}/{name}", compute) if output_dir else stage(compute())
     return docs
 
 

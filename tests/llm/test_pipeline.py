@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dugout.workspace import stage
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_keeps, corpus, prose
 from tests.llm.test_packing import assert_packs
 from tests.support import frame, tuples
 
@@ -39,6 +39,21 @@ def test_stages_hand_on_the_columns_of_odd_and_empty_tables(spark, rows, counts)
     assert [*found, pack(spark, docs, "").where("start = 0").count()] == counts
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.where(F.raise_error("stopped by the test").isNull())
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages, strict=True)))
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+
+    docs = corpus(spark, [(1, "too short"), (2, prose(53, 30) + " 10.0.0.1")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(corpus_pipeline.apply_quality_rules, fail_while_writing)
+    assert_keeps(run(fail_while_writing, corpus_pipeline.hide_personal_data), docs, [(2, prose(53, 30) + " [IP]")])
+
+
 def test_masking_counts_the_characters_afresh(spark):
     docs = frame(spark, "doc_id bigint, text string, n_chars bigint", (1, "é 10.0.0.1", 10), (2, None, None))
     assert tuples(corpus_pipeline.hide_personal_data(spark, docs, "")) == [(1, "é [IP]", 6), (2, None, None)]
