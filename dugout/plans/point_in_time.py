@@ -165,8 +165,8 @@ def _feature_vector() -> str:
     return vector_of(features.values())
 
 
-def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The leak-free matrix as (train, valid), both with ``MATRIX_COLUMNS``."""
+def point_in_time_games(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The earlier logged games and those of ``run_date``, with ``guru_id``, ids, targets and a vector ``features``."""
     pages = pages.where(F.col("run_date") <= run_date)
     logged, parks, forecasts, ages, *downloads = workspace.stage_all(
         _games_and_logs(tables).where(F.col("game_date") <= run_date),
@@ -191,9 +191,16 @@ def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tupl
     rows = _with_records(rows, pitched, ["oppt_pitch_mlb_id"], PITCHING, _PITCHER_RECORDS)
     rows = _with_records(rows, logged, BATTER_SITUATION, BATTING, _BATTER_RECORDS)
 
-    merged = workspace.stage(rows.selectExpr(*IDS, "is_logged", *TARGETS, f"{_feature_vector()} AS features"))
+    features = f"{_feature_vector()} AS features"
+    merged = workspace.stage(rows.selectExpr("guru_id", *IDS, "is_logged", *TARGETS, features))
     history, today = split_by_date(impute_running_mean(merged, "features", "game_date"), "game_date", run_date)
-    return as_matrix(history.where("is_logged")), as_matrix(blank_targets(today, TARGETS))
+    return history.where("is_logged"), blank_targets(today, TARGETS)
+
+
+def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The leak-free matrix as (train, valid), both with ``MATRIX_COLUMNS``."""
+    train, valid = point_in_time_games(tables, pages, run_date)
+    return as_matrix(train), as_matrix(valid)
 
 
 def features_without_values(rows: DataFrame) -> list[str]:

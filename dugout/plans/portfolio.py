@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from dugout import workspace
 from dugout.functions.baseball import eligible_positions, primary_position
 from dugout.operators.columns import summarise, union_all, with_expressions
+from dugout.operators.features import column_means
 from dugout.operators.portfolios import Variety, varied_rosters
 from dugout.operators.ranking import descending, first_per_key
 from dugout.operators.regression import fit_ridge
 from dugout.operators.rows import require
-from dugout.operators.vectors import unpack, vector_of
+from dugout.operators.vectors import filled, unpack, vector_of
 from dugout.plans import job
 from dugout.plans.games import priced_by_site
 from dugout.plans.lineups import SITE_RULES
-from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_columns import FEATURES, POINT_TARGETS
 from dugout.plans.pitcher_matrix import PITCHER_FEATURES, pitcher_rows
+from dugout.plans.point_in_time import point_in_time_games
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import RECORD_AGE, read_pages
 from dugout.sources.records import parse_pages
@@ -42,12 +43,18 @@ def _project(train: DataFrame, today: DataFrame, features: Sequence[str], run_da
 
 
 def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
-    """One row per site and priced hitter or starter of the run date, with ``pos``, ``salary`` and ``points``."""
+    """One row per site and priced hitter or starter of the run date, with ``pos``, ``salary`` and ``points``.
+
+    Hitters are learnt from what was known before each game. Season totals would include the very games that the
+    model is fitted on, and it would then trust them far more than they deserve.
+    """
 
     def hitters() -> DataFrame:
-        merged = merge_features(tables, run_date)
-        with_features = partial(merged.with_features, means=merged.feature_means())
-        return _project(*map(with_features, label_games(merged, tables, run_date)), FEATURES, run_date)
+        train, today = point_in_time_games(tables, pages, run_date)
+        # The season's first games have no earlier values, and would be outliers if their gaps counted as zeros.
+        means = column_means(unpack(train, "features", FEATURES), FEATURES)
+        complete = {"features": filled("features", vector_of([means.get(name, 0.0) for name in FEATURES]))}
+        return _project(with_expressions(train, complete), with_expressions(today, complete), FEATURES, run_date)
 
     def starters() -> DataFrame:
         as_hitters_have = {"features": vector_of(PITCHER_FEATURES), **{f"{site}_pos": "'P'" for site in SITE_RULES}}
