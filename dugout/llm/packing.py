@@ -144,6 +144,8 @@ def pack_sequences(
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for chunk in chunks(batches):
             yield from zip(chunk["doc_id"].to_pylist(), encoder().encode_documents(chunk["text"], end_id), strict=True)
+            # Arrow would keep the freed working arrays, which count against the executor's memory.
+            pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = (_sequence(window, capacity, pad_id) for window in _pack(tokenized(batches), capacity, max_padding))
