@@ -19,13 +19,6 @@ from dugout.workspace import stage
 BLOCK_BYTES = 2**22
 
 
-def in_shards(
-    parcels: GroupedData, work: Callable[[int, pa.Table], pa.Table], schema: StructType | str = PARCELS
-) -> DataFrame:
-    """Call ``work(shard, parcels)`` for each shard to which any are addressed."""
-    return parcels.applyInArrow(lambda key, received: work(key[0].as_py(), received), schema)
-
-
 def _freeze(batch: pa.RecordBatch) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)

@@ -4,6 +4,7 @@ The model keeps every n-gram of every training text, so it grows with the corpus
 broadcast. Each block of texts sends its different n-grams, with their counts in its training texts, to shards
 chosen by hash. The shards add the counts up and send them back. The block then has exactly the part of the
 backoff automaton that its texts can reach, and runs them through it. N-grams are told apart by 64-bit hashes.
+In a large corpus, relays add up counts on the way, so that the commonest words do not overfill their shards.
 
 ``score_texts`` learns and scores in one job. ``write_model`` stores the counts of a trusted corpus instead, and
 ``score_with_model`` then judges any number of other corpora by them. A stored model is a folder of::
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from dugout.llm.automaton import ROOT, BackoffAutomaton, Ngrams, Smoothing
 from dugout.llm.batches import number
-from dugout.llm.blocks import BLOCK_BYTES, TextBlocks, in_shards
+from dugout.llm.blocks import BLOCK_BYTES, TextBlocks
 from dugout.llm.corpus import ids_and_texts
 from dugout.llm.files import new_folder
-from dugout.llm.parcels import PARCELS, Router, unpack
+from dugout.llm.parcels import PARCELS, Router, add_counts, read_answers, reply
 from dugout.workspace import publish_text, read_text, stage
 
 DEFAULT_SMOOTHING = Smoothing()
@@ -52,43 +53,47 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> 32) * shards >> 32
 
 
-def _report(router: Router, order: int, shards: int, block: int, rows: pa.RecordBatch) -> pa.Table:
+def _report(router: Router, order: int, block: int, rows: pa.RecordBatch) -> pa.Table:
     """Shards own ascending ranges of keys, so their answers line up with the sorted keys without naming them."""
     ngrams = Ngrams(rows["text"], order)
     keys, by_key = _sorted_keys(ngrams)
     counts = ngrams.count(~rows["held_out"].to_numpy(zero_copy_only=False))
-    return router.post(block, _shard_of(keys, shards), keys, counts[by_key])
+    return router.post(block, _shard_of(keys, router.shards), keys, counts[by_key])
 
 
-def _add_up(router: Router, shard: int, reports: pa.Table) -> pa.Table:
-    """The answers to the blocks, and one more row with the shard's training ``tokens`` and their ``types``."""
-    blocks, keys, counts = unpack(reports, 2)
+def _add_up(shard: int, reports: np.ndarray) -> pa.Table:
+    """The answers to the senders, and one more row with the shard's training ``tokens`` and their ``types``."""
+    _, senders, keys, counts = reports
     entries, different = number(keys)
     sums = np.bincount(entries, counts).astype(np.int64)
     of_tokens = sums[different.to_numpy() % 2 == 1]
     totals = pa.table({"tokens": [of_tokens.sum()], "types": [np.count_nonzero(of_tokens)]})
-    return pa.concat_tables([router.post(shard, blocks, sums[entries]), totals], promote_options="default")
+    return pa.concat_tables([reply(shard, senders, sums[entries]), totals], promote_options="default")
 
 
-def _tabulate(shard: int, reports: pa.Table) -> pa.Table:
+def _sums_by_sender(reports: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A relay's answers, from the sums of its different keys in ascending order."""
+    _, senders, keys, _ = reports
+    return senders, sums[np.unique(keys, return_inverse=True)[1]]
+
+
+def _tabulate(shard: int, reports: np.ndarray) -> pa.Table:
     """A shard's rows of a stored model. They ascend by key, so that a batch of them concerns few shards."""
-    _, keys, counts = unpack(reports, 2)
-    different, entries = np.unique(keys, return_inverse=True)
-    return pa.table({"key": different.view(np.int64), "count": np.bincount(entries, counts).astype(np.int64)})
+    _, keys, sums = add_counts(reports)
+    return pa.table({"key": keys.view(np.int64), "count": sums.astype(np.int64)})
 
 
-def _report_stored(router: Router, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _report_stored(router: Router, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stored counts travel like those of a block, but from negative senders, which expect no answer."""
     for batch in filter(len, batches):
-        keys = batch["key"].to_numpy().view(np.uint64)
-        addresses = _shard_of(keys, shards)
-        yield from router.post(~int(addresses[0]), addresses, keys, batch["count"].to_numpy()).to_batches()
+        keys, counts = batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()
+        yield from router.post(~int(keys[0] >> 1), _shard_of(keys, router.shards), keys, counts).to_batches()
 
 
-def _look_up(router: Router, shard: int, reports: pa.Table) -> pa.Table:
-    senders, keys, counts = unpack(reports, 2)
-    entries, asks = number(keys)[0], senders.view(np.int64) >= 0
-    return router.post(shard, senders[asks], np.bincount(entries, counts)[entries[asks]])
+def _look_up(shard: int, reports: np.ndarray) -> pa.Table:
+    _, senders, keys, counts = reports
+    entries = number(keys)[0]
+    return reply(shard, senders, np.bincount(entries, counts)[entries])
 
 
 def _score(
@@ -96,7 +101,7 @@ def _score(
 ) -> pa.Table:
     ngrams = Ngrams(rows["text"], order)
     counts = np.zeros(len(ngrams.key))
-    counts[1 + _sorted_keys(ngrams)[1]] = unpack(answers, 1)[1]
+    counts[1 + _sorted_keys(ngrams)[1]] = read_answers(answers)
     automaton = BackoffAutomaton(ngrams, counts, tokens, types, smoothing)
     return pa.table(
         {
@@ -135,12 +140,11 @@ def score_texts(
         raise ValueError("order must be positive")
     held_out = (~learn_from.eqNullSafe(True)).alias("held_out")
     blocks = TextBlocks.store(ids_and_texts(docs, held_out), block_bytes)
-    shards = order * blocks.words // ngrams_per_shard + 1
-    router = Router.among(max(blocks.count, shards))
-    reports = router.by_address(blocks.map(partial(_report, router, order, shards)))
-    answers = stage(in_shards(reports, partial(_add_up, router), _ANSWERS))
+    router = Router.between(blocks.count, shards=order * blocks.words // ngrams_per_shard + 1)
+    reports = router.send(blocks.map(partial(_report, router, order)), add_counts)
+    answers = stage(reports.in_shards(_add_up, _ANSWERS))
     tokens, types = answers.agg(F.sum("tokens"), F.sum("types")).first()
-    counts = router.by_address(answers.select("address", "payload").dropna())
+    counts = reports.back(answers.select("address", "payload").dropna(), _sums_by_sender)
     return blocks.deliver(counts, partial(_score, order, tokens or 0, types or 0, smoothing), _SCORES)
 
 
@@ -159,10 +163,9 @@ def write_model(
         raise ValueError("order must be positive")
     spark, path = docs.sparkSession, new_folder(docs.sparkSession, path)
     blocks = TextBlocks.store(ids_and_texts(docs, F.lit(False).alias("held_out")), block_bytes)
-    shards = order * blocks.words // ngrams_per_shard + 1
-    router = Router.among(max(blocks.count, shards))
-    reports = router.by_address(blocks.map(partial(_report, router, order, shards)))
-    in_shards(reports, _tabulate, _COUNTS).write.parquet(f"{path}/counts")
+    router = Router.between(blocks.count, shards=order * blocks.words // ngrams_per_shard + 1)
+    reports = router.send(blocks.map(partial(_report, router, order)), add_counts)
+    reports.in_shards(_tabulate, _COUNTS).write.parquet(f"{path}/counts")
 
     stored = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
     totals = stored.selectExpr(
@@ -188,11 +191,11 @@ def score_with_model(
     spark = docs.sparkSession
     model = json.loads(read_text(spark, f"{path}/model.json"))
     blocks = TextBlocks.store(ids_and_texts(docs, F.lit(True).alias("held_out")), block_bytes)
-    shards = (model["order"] * blocks.words + model["ngrams"]) // ngrams_per_shard + 1
-    router = Router.among(max(blocks.count, shards))
+    ngrams = model["order"] * blocks.words + model["ngrams"]
+    router = Router.between(blocks.count, shards=ngrams // ngrams_per_shard + 1)
     stored = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
-    known = stored.mapInArrow(partial(_report_stored, router, shards), PARCELS)
-    reports = router.by_address(blocks.map(partial(_report, router, model["order"], shards)).union(known))
-    counts = router.by_address(in_shards(reports, partial(_look_up, router)))
+    known = stored.mapInArrow(partial(_report_stored, router), PARCELS)
+    reports = router.send(blocks.map(partial(_report, router, model["order"])).union(known), add_counts)
+    counts = reports.back(reports.in_shards(_look_up), _sums_by_sender)
     score = partial(_score, model["order"], model["tokens"], model["types"], smoothing)
     return blocks.deliver(counts, score, _SCORES).drop("held_out")

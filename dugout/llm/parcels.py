@@ -1,9 +1,13 @@
 """Shuffles for operators that have a record for every word of the corpus.
 
 A Spark row per word would shuffle many times the corpus. So all records that one sender has for one address travel
-as one compressed row, a *parcel*, and Spark groups the parcels by address. Senders and addresses both grow in
-number with the corpus, which would in the end leave a single record in each parcel. Beyond about a thousand of
-them, records therefore change parcels on the way, as in the passes of a radix sort.
+as one compressed row, a *parcel*, and Spark groups the parcels by address.
+
+Senders and shards both grow in number with the corpus. In the end each parcel would hold a single record, and the
+shard of a key that is everywhere would get a record from every sender. Beyond about a thousand of them, records are
+therefore aggregated in several passes. A *relay* takes a range of shards from a few senders, merges their records
+of equal keys and posts the rest on. Answers go back the same way. So no task hears from more than about a thousand
+others, however common a key is.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,12 +20,19 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from dugout.llm.batches import mix, runs
 
 _FIELDS = pa.schema({"address": pa.int64(), "payload": pa.binary()})
 PARCELS = from_arrow_schema(_FIELDS)
 
+# Both get a relay's records as rows: their shards, their senders and each of their columns.
+# A merge returns the shards and columns of the records to post on.
+Merge = Callable[[np.ndarray], Sequence[np.ndarray]]
+# A hand-down also gets the answers to those, and returns senders and the answers that are due to them.
+HandDown = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 # With more parcels from one sender, packing them would cost more than another pass.
 _MOST_PARCELS = 1024
 
@@ -52,53 +63,98 @@ def _expand(payload: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndar
     return columns
 
 
-def _open(parcels: pa.Table) -> np.ndarray:
-    """A row each for the records' addresses, their senders and every one of their columns."""
+def _pack(stops: np.ndarray, sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """A parcel for each of the records' next ``stops``. All values travel as 64 unsigned bits."""
+    records = [values.astype(np.uint64, copy=False) for values in (addresses, np.full(len(stops), sender), *columns)]
+    order, compressor = np.argsort(stops, kind="stable"), zstandard.ZstdCompressor(level=1)
+    groups = [order[rows] for rows in runs(stops[order])]
+    payloads = [_compress([values[rows] for values in records], compressor) for rows in groups]
+    return pa.table([[stops[rows[0]] for rows in groups], payloads], schema=_FIELDS)
+
+
+def unpack(parcels: pa.Table) -> np.ndarray:
+    """Rows with the address, sender and columns of each record in one or more parcels, by sender and as posted."""
     decompressor = zstandard.ZstdDecompressor()
-    return np.hstack([_expand(payload.as_py(), decompressor) for payload in parcels["payload"]])
+    opened = [_expand(payload.as_py(), decompressor) for payload in parcels["payload"]]
+    return np.hstack(sorted(opened, key=lambda records: records[1, 0]))
+
+
+def reply(sender: int, askers: np.ndarray, answers: np.ndarray) -> pa.Table:
+    """Parcels that take answers straight back to those who asked. Negative ones expect none."""
+    askers = askers.view(np.int64)
+    if not (waiting := askers >= 0).all():
+        askers, answers = askers[waiting], answers[waiting]
+    return _pack(askers, sender, askers, answers)
+
+
+def read_answers(parcels: pa.Table) -> np.ndarray:
+    """The answers in any number of replies. If records were posted by ascending shard, they come in that order."""
+    return unpack(parcels)[-1] if len(parcels) else np.empty(0, np.uint64)
+
+
+def add_counts(records: np.ndarray) -> Sequence[np.ndarray]:
+    """The merge for records of a key and a count: each key once, ascending, with the sum of its counts."""
+    shards, _, keys, counts = records
+    different, first, entries = np.unique(keys, return_index=True, return_inverse=True)
+    return shards[first], different, np.bincount(entries, counts)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The parcels of each pass that some records take to their shards."""
+
+    legs: Sequence[DataFrame]
+
+    def in_shards(self, work: Callable[[int, np.ndarray], pa.Table], schema: StructType | str = PARCELS) -> DataFrame:
+        """Call ``work(shard, records)`` for each shard that gets any."""
+        arrived = self.legs[-1].groupBy("address")
+        return arrived.applyInArrow(lambda key, parcels: work(key[0].as_py(), unpack(parcels)), schema)
+
+    def back(self, replies: DataFrame, hand_down: HandDown) -> GroupedData:
+        """The shards' replies, taken back through the relays and grouped by the first senders."""
 
+        def relay(key: tuple[pa.Scalar, ...], asked: pa.Table, answered: pa.Table) -> pa.Table:
+            return reply(key[0].as_py(), *hand_down(unpack(asked), read_answers(answered)))
 
-def unpack(parcels: pa.Table, width: int) -> np.ndarray:
-    """Rows with each record's sender and its ``width`` columns, by sender and then in the order of posting."""
-    records = _open(parcels)[1:] if len(parcels) else np.empty((1 + width, 0), np.uint64)
-    return records.take(np.argsort(records[0], kind="stable"), axis=1)
+        for leg in reversed(self.legs[:-1]):
+            replies = leg.groupBy("address").cogroup(replies.groupBy("address")).applyInArrow(relay, PARCELS)
+        return replies.groupBy("address")
 
 
 @dataclass(frozen=True)
 class Router:
-    """Takes records to their addresses in some ``passes``, in each of which a task makes about ``fan_out`` parcels."""
+    """Takes records to ``shards`` in some ``passes``, in each of which a task makes about ``fan_out`` parcels."""
 
+    shards: int
     passes: int
     fan_out: int
 
     @classmethod
-    def among(cls, parties: int) -> "Router":
-        """The router for up to this many senders and as many addresses."""
+    def between(cls, senders: int, shards: int) -> "Router":
+        """The router with the fewest passes for this many senders and shards."""
+        parties = max(senders, shards)
         passes = next(passes for passes in count(1) if _MOST_PARCELS**passes >= parties)
-        return cls(passes, ceil(parties ** (1 / passes)))
+        return cls(shards, passes, ceil(parties ** (1 / passes)))
 
     def post(self, sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        """The parcels for one sender's records. All values travel as 64 unsigned bits."""
-        records = addresses, np.full(len(addresses), sender), *columns
-        return self._pack([values.astype(np.uint64, copy=False) for values in records], 1)
-
-    def _pack(self, records: Sequence[np.ndarray], number: int) -> pa.Table:
-        """Each pass trades one digit of the sender's hash for one of the address's, and the last goes all the way."""
-        stops, senders, *_ = records
-        if number < self.passes:
-            by_sender = self.fan_out ** (self.passes - number)
-            stops = mix(stops) % self.fan_out**number * by_sender + mix(senders) % by_sender
-        order, compressor = np.argsort(stops, kind="stable"), zstandard.ZstdCompressor(level=1)
-        groups = [order[rows] for rows in runs(stops[order])]
-        payloads = [_compress([values[rows] for values in records], compressor) for rows in groups]
-        return pa.table([[stops.view(np.int64)[rows[0]] for rows in groups], payloads], schema=_FIELDS)
-
-    def by_address(self, parcels: DataFrame) -> GroupedData:
-        """Posted parcels, taken through any further passes and grouped by their final address."""
-
-        def repack(number: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda arrived: self._pack(_open(arrived), number)
-
-        for number in range(2, self.passes + 1):
-            parcels = parcels.groupBy("address").applyInArrow(repack(number), PARCELS)
-        return parcels.groupBy("address")
+        """The parcels for one sender's records. An address is a shard or, if negative, a first stop of its own."""
+        return self._forward(1, sender, int(mix(np.array([sender]).view(np.uint64))[0]), addresses, *columns)
+
+    def _forward(self, leg: int, sender: int, salt: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """A relay is a range of shards and a salt. Each pass narrows the ranges and leaves fewer salts."""
+        stops = addresses.astype(np.int64, copy=False)
+        if leg < self.passes:
+            ranges, salts = self.fan_out**leg, self.fan_out ** (self.passes - leg)
+            stops = np.where(stops < 0, stops, stops * ranges // self.shards * salts + salt % salts)
+        return _pack(stops, sender, addresses, *columns)
+
+    def send(self, parcels: DataFrame, merge: Merge) -> Route:
+        """Take posted parcels through any relays to their shards."""
+
+        def relay(leg: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+            return lambda key, asked: self._forward(leg, key[0].as_py(), key[0].as_py(), *merge(unpack(asked)))
+
+        legs = [parcels]
+        for leg in range(2, self.passes + 1):
+            legs.append(legs[-1].groupBy("address").applyInArrow(relay(leg), PARCELS))
+        return Route(legs)

@@ -6,7 +6,8 @@
 2. Each shard merges the sketches by addition and tells each block which of its keys are estimated at two or more.
    An estimate is never too low, so no repeated window is lost.
 3. Only those windows are grouped exactly, by a 128-bit digest of their words, which clears the sketch's false
-   alarms. A block settles its own repeats first, so a passage that is everywhere is sent once per block.
+   alarms. Each block and each relay passes on only its earliest copy of a window, so even a passage that is
+   everywhere reaches a task at most about a thousand times.
 4. Each block drops the words of the windows that were not the first of their group.
 """
 
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from dugout.llm.batches import Words, flat_bytes, hash_strings, mix, number
-from dugout.llm.blocks import BLOCK_BYTES, TextBlocks, in_shards
+from dugout.llm.blocks import BLOCK_BYTES, TextBlocks
 from dugout.llm.corpus import ids_and_texts
-from dugout.llm.parcels import PARCELS, Router, unpack
+from dugout.llm.parcels import PARCELS, Router, add_counts, read_answers, reply
 
 _WINDOWS_PER_SHARD = 2**20
 
@@ -48,20 +49,49 @@ def _digests(words: Words, starts: np.ndarray, width: int) -> np.ndarray:
     return np.fromiter(map(xxh3_128_digest, windows), "V16", len(starts)).view(np.uint64).reshape(-1, 2).T
 
 
-def _comes_later(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Which windows share their digest with one that has a smaller id, or the same id and an earlier place."""
-    order = np.lexsort((doc_ids, low, high))
+def _comes_later(high: np.ndarray, low: np.ndarray, *ranks: np.ndarray) -> np.ndarray:
+    """Which windows share their digest with one that has smaller ``ranks``, or the same and an earlier place."""
+    order = np.lexsort((*reversed(ranks), low, high))
     later = np.zeros(len(order), bool)
     later[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
     return later
 
 
+def _is_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _suspects_by_sender(sketches: np.ndarray, suspects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, senders, keys, _ = sketches
+    is_suspect = _is_among(keys, suspects)
+    return senders[is_suspect], keys[is_suspect]
+
+
+def _is_repeat(nominations: np.ndarray) -> np.ndarray:
+    addresses, _, high, low, doc_ids, blocks, _ = nominations
+    return _comes_later(high, low, doc_ids.view(np.int64), blocks) | (addresses.view(np.int64) < 0)
+
+
+def _earliest(nominations: np.ndarray) -> list[np.ndarray]:
+    """A relay's first nomination of each window. Its place among them all is the ticket that an answer names."""
+    places = np.flatnonzero(~_is_repeat(nominations))
+    shards, _, *told, _ = nominations[:, places]
+    return [shards, *told, places]
+
+
+def _repeats_by_sender(nominations: np.ndarray, beaten: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The senders and tickets of the nominations that lose here, or whose places were ``beaten`` further on."""
+    is_repeat = _is_repeat(nominations)
+    is_repeat[beaten] = True
+    _, senders, *_, tickets = nominations
+    return senders[is_repeat], tickets[is_repeat]
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run in tasks, in the order in which they run."""
 
     width: int
-    shards: int
     sketch_width: int
     router: Router
 
@@ -74,37 +104,39 @@ class _Search:
             rolled *= _ROLLING_BASE
             rolled += hashes[place : place + len(rolled)]
         starts = words.window_starts(self.width)
-        return starts, mix(rolled[starts]) % (self.shards << 32)
+        return starts, mix(rolled[starts]) % (self.router.shards << 32)
 
     def sketch(self, block: int, rows: pa.RecordBatch) -> pa.Table:
         keys, counts = np.unique(self._windows(Words(rows["text"]))[1], return_counts=True)
         return self.router.post(block, keys >> 32, keys, counts)
 
-    def merge(self, shard: int, sketches: pa.Table) -> pa.Table:
-        blocks, keys, counts = unpack(sketches, 2)
-        suspect = estimate_counts(keys, counts, self.sketch_width) > 1
-        return self.router.post(shard, blocks[suspect], keys[suspect])
+    def merge(self, shard: int, sketches: np.ndarray) -> pa.Table:
+        _, senders, keys, counts = sketches
+        is_suspect = estimate_counts(keys, counts, self.sketch_width) > 1
+        return reply(shard, senders[is_suspect], keys[is_suspect])
 
     def nominate(self, block: int, rows: pa.RecordBatch, suspects: pa.Table) -> pa.Table:
-        """Send each suspect's first window to its shard. Known repeats only pass through the address ``~block``."""
+        """Send each suspect's first window to its shard, with its start as the ticket that an answer names.
+
+        Known repeats only pass through the address ``~block``.
+        """
         words = Words(rows["text"])
         starts, keys = self._windows(words)
-        is_suspect = pc.is_in(keys, pa.array(unpack(suspects, 1)[1])).to_numpy(zero_copy_only=False)
+        is_suspect = _is_among(keys, read_answers(suspects))
         starts, shards = starts[is_suspect], keys[is_suspect] >> 32
         high, low = _digests(words, starts, self.width)
         doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.row[starts]]
         later = _comes_later(high, low, doc_ids)
+        addresses = np.where(later, ~block, shards.view(np.int64))
         told = [values * ~later for values in (high, low, doc_ids)]
-        return self.router.post(block, np.where(later, ~block, shards.view(np.int64)), *told, starts)
+        return self.router.post(block, addresses, *told, np.full(len(starts), block), starts)
 
-    def settle(self, address: int, nominations: pa.Table) -> pa.Table:
-        blocks, high, low, doc_ids, starts = unpack(nominations, 4)
-        later = _comes_later(high, low, doc_ids.view(np.int64)) | (address < 0)
-        return self.router.post(address, blocks[later], starts[later])
+    def settle(self, address: int, nominations: np.ndarray) -> pa.Table:
+        return reply(address, *_repeats_by_sender(nominations, beaten=np.empty(0, int)))
 
     def cut(self, block: int, rows: pa.RecordBatch, repeats: pa.Table) -> pa.Table:
         words = Words(rows["text"])
-        removed = words.covered(unpack(repeats, 1)[1], self.width)
+        removed = words.covered(read_answers(repeats), self.width)
         counts = {"n_words": words.counts, "n_removed": words.total(removed)}
         return pa.table({"doc_id": rows["doc_id"], **counts, "text": words.joined(~removed)})
 
@@ -125,11 +157,10 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("width must be positive")
     blocks = TextBlocks.store(ids_and_texts(docs), block_bytes)
-    shards = blocks.words // windows_per_shard + 1
-    router = Router.among(max(blocks.count, shards))
-    search, send = _Search(width, shards, _COUNTERS_PER_WINDOW * windows_per_shard, router), router.by_address
-    sketches = send(blocks.map(search.sketch))
-    suspects = send(in_shards(sketches, search.merge))
-    nominations = send(blocks.deliver(suspects, search.nominate, PARCELS))
-    repeats = send(in_shards(nominations, search.settle))
+    router = Router.between(blocks.count, shards=blocks.words // windows_per_shard + 1)
+    search = _Search(width, _COUNTERS_PER_WINDOW * windows_per_shard, router)
+    sketches = router.send(blocks.map(search.sketch), add_counts)
+    suspects = sketches.back(sketches.in_shards(search.merge), _suspects_by_sender)
+    nominations = router.send(blocks.deliver(suspects, search.nominate, PARCELS), _earliest)
+    repeats = nominations.back(nominations.in_shards(search.settle), _repeats_by_sender)
     return blocks.deliver(repeats, search.cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")

@@ -2,33 +2,41 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dugout.llm.blocks import in_shards
-from dugout.llm.parcels import Router, unpack
+from dugout.llm.parcels import Router, add_counts, read_answers, reply, unpack
 from tests.support import assert_rows
 
 
 def test_any_values_come_back_in_the_order_posted():
     values = np.array([0, 2**64 - 1, 5, 2**63], np.uint64)
-    parcels = Router.among(1).post(7, np.zeros(4, int), values, np.sort(values), np.zeros(4, int))
-    assert unpack(parcels, 3).tolist() == [[7] * 4, values.tolist(), sorted(values.tolist()), [0] * 4]
+    parcels = Router.between(1, 1).post(7, np.zeros(4, int), values, np.sort(values))
+    assert unpack(parcels).tolist() == [[0] * 4, [7] * 4, values.tolist(), sorted(values.tolist())]
 
 
 @pytest.mark.parametrize(("parties", "expected"), [(1, (1, 1)), (1024, (1, 1024)), (1025, (2, 33)), (10**7, (3, 216))])
 def test_passes_grow_with_the_logarithm_of_the_parties(parties, expected):
-    assert Router.among(parties) == Router(*expected)
+    assert Router.between(parties, 1) == Router(1, *expected)
+    assert Router.between(1, parties) == Router(parties, *expected)
 
 
-def test_records_reach_their_addresses_through_several_passes_in_few_parcels(spark):
-    router, addresses = Router(passes=3, fan_out=4), np.arange(300) % 60 - 10
-    posted = [router.post(sender << 33, addresses, np.arange(300)[::-1] + 1000 * sender) for sender in range(60)]
-    assert max(map(len, posted)) == 4
+def test_keys_that_every_sender_has_are_summed_without_meeting_in_one_task(spark):
+    router, senders, keys = Router(shards=200, passes=3, fan_out=6), range(216), np.arange(400)
+    posted = [router.post(sender << 33, keys // 2, keys, keys + sender) for sender in senders]
+    assert max(map(len, posted)) == 6
 
-    def receive(address: int, parcels: pa.Table) -> pa.Table:
-        return pa.table({"address": [address], "values": [unpack(parcels, 1)[1].tolist()]})
+    def merge(records: np.ndarray) -> list[np.ndarray]:
+        assert np.unique(records[2], return_counts=True)[1].max() <= 3 * router.fan_out
+        return add_counts(records)
 
-    arrived = router.by_address(spark.createDataFrame(pa.concat_tables(posted)))
-    expected = [
-        (address, [299 - place + 1000 * sender for sender in range(60) for place in range(address + 10, 300, 60)])
-        for address in range(-10, 50)
-    ]
-    assert_rows(in_shards(arrived, receive, "address bigint, values array<bigint>"), expected)
+    def hand_down(records: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return records[1], sums[np.unique(records[2], return_inverse=True)[1]]
+
+    def answer(shard: int, records: np.ndarray) -> pa.Table:
+        assert sorted(records[2]) == [2 * shard] * router.fan_out + [2 * shard + 1] * router.fan_out
+        return reply(shard, *hand_down(records, add_counts(records)[2]))
+
+    def receive(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+        return pa.table({"sender": [key[0].as_py() >> 33], "sums": [read_answers(parcels).tolist()]})
+
+    route = router.send(spark.createDataFrame(pa.concat_tables(posted)), merge)
+    answered = route.back(route.in_shards(answer), hand_down).applyInArrow(receive, "sender long, sums array<long>")
+    assert_rows(answered, [(sender, (len(senders) * keys + sum(senders)).tolist()) for sender in senders])

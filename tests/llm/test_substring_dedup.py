@@ -40,6 +40,14 @@ def test_matches_brute_force_however_the_work_is_cut(spark, monkeypatch, sizes):
     assert_rows(remove_repeated_passages(corpus(spark, ROWS), **sizes), brute_force(ROWS, 20))
 
 
+@pytest.mark.parametrize("most_parcels", [4, 8])
+def test_relays_keep_the_earliest_of_a_passage_that_is_in_every_block(spark, monkeypatch, most_parcels):
+    monkeypatch.setattr(parcels, "_MOST_PARCELS", most_parcels)
+    rows = [(2 - i % 5, f"{prose(400 + i, 3)} {PASSAGE} {prose(i % 7, 21)}") for i in range(50)]
+    found = remove_repeated_passages(corpus(spark, rows), block_bytes=1, windows_per_shard=100)
+    assert_rows(found, brute_force(rows, 20))
+
+
 def test_false_alarms_of_an_overfull_sketch_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_COUNTERS_PER_WINDOW", 1)
     monkeypatch.setattr(substring_dedup, "_SKETCH_ROWS", 1)
