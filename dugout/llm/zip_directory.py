@@ -34,7 +34,7 @@ class _Structure(NamedTuple):
 _END = _Structure(b"PK\x05\x06", "<10xHIIH")  # entries, directory size, directory offset, comment length
 _ZIP64_LOCATOR = _Structure(b"PK\x06\x07", "<8xQ4x")  # offset of the ZIP64 end record
 _ZIP64_END = _Structure(b"PK\x06\x06", "<32xQQQ")  # entries, directory size, directory offset
-_ENTRY = _Structure(b"PK\x01\x02", "<8xHH8xIIHHH8xI")  # flags, method, two sizes, three lengths, header offset
+_ENTRY = _Structure(b"PK\x01\x02", "<8xHH4xIIIHHH8xI")  # flags, method, CRC, two sizes, three lengths, header offset
 _LOCAL_HEADER = _Structure(b"PK\x03\x04", "<26xHH")  # name length, extra length
 _EXTRA_FIELD = _Structure(b"", "<HH")  # tag, length
 
@@ -45,12 +45,13 @@ _READ_BYTES = 2**20
 
 
 class Member(NamedTuple):
-    """A file in a ZIP file. ``size`` counts its bytes as they are stored."""
+    """A file in a ZIP file. ``size`` counts its bytes as they are stored, and ``crc`` is that of its content."""
 
     name: str
     method: int
     size: int
     header_offset: int
+    crc: int
 
 
 def _locate_directory(file: pa.NativeFile) -> tuple[int, ...]:
@@ -85,13 +86,14 @@ def list_members(file: pa.NativeFile) -> list[Member]:
     entries, directory_size, directory_offset = _locate_directory(file)
     directory, offset, members = read_range(file, directory_offset, directory_size), 0, []
     for _ in range(entries):
-        flags, method, size, full_size, name_size, extra_size, comment_size, header = _ENTRY.parse(directory, offset)
+        flags, method, crc, size, full_size, *lengths, header = _ENTRY.parse(directory, offset)
+        name_size, extra_size, comment_size = lengths
         name_end = offset + _ENTRY.size + name_size
         name = directory[name_end - name_size : name_end].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         _, size, header = _widen((full_size, size, header), directory[name_end : name_end + extra_size])
-        members.append(Member(name, method, size, header))
+        members.append(Member(name, method, size, header, crc))
         offset = name_end + extra_size + comment_size
     return members
 
@@ -103,19 +105,28 @@ def data_offset(file: pa.NativeFile, member: Member) -> int:
 
 def inflate(parts: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
     """Decompress one or more streams that follow each other, as their bytes arrive."""
-    stream = zlib.decompressobj(window_bits)
+    stream = None
     for data in parts:
         while data:
-            yield stream.decompress(data)
-            data = stream.unused_data
-            if stream.eof:
-                stream = zlib.decompressobj(window_bits)
+            stream = stream or zlib.decompressobj(window_bits)
+            # A part may expand a thousandfold, so it is drawn out a little at a time.
+            while not stream.eof and (content := stream.decompress(data, _READ_BYTES)):
+                yield content
+                data = stream.unconsumed_tail
+            data, stream = (stream.unused_data, None) if stream.eof else (b"", stream)
+    if stream:
+        raise ValueError("A compressed stream was cut short")
 
 
 def stream_member(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """The content of a stored or deflated member, a little at a time."""
+    """The content of a stored or deflated member, a little at a time. Its checksum is verified at the end."""
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} is compressed by the unsupported method {member.method}")
     start, offsets = data_offset(file, member), range(0, member.size, _READ_BYTES)
     parts = (read_range(file, start + offset, min(_READ_BYTES, member.size - offset)) for offset in offsets)
-    return parts if member.method == STORED else inflate(parts, -zlib.MAX_WBITS)
+    crc = 0
+    for content in parts if member.method == STORED else inflate(parts, -zlib.MAX_WBITS):
+        crc = zlib.crc32(content, crc)
+        yield content
+    if crc != member.crc:
+        raise ValueError(f"{member.name} does not match its checksum")

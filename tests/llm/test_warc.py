@@ -14,9 +14,9 @@ from pyspark.errors import PythonException
 
 from dugout.llm import queries, warc_writer
 from dugout.llm.warc_reader import list_packages, read_index, read_records, resolve_revisits
-from dugout.llm.warc_records import parse_record
+from dugout.llm.warc_records import GZIP_WINDOW, parse_record
 from dugout.llm.warc_writer import write_archives
-from dugout.llm.zip_directory import list_members, stream_member
+from dugout.llm.zip_directory import inflate, list_members, stream_member
 from tests.llm.corpora import LONG_TEXT, nulls_last, with_clashing_columns
 from tests.support import assert_rows, frame, sample_dir, sample_rows, tuples
 
@@ -96,6 +96,24 @@ def test_directory_agrees_with_the_standard_library(monkeypatch, zip64_from):
         list_members(pa.BufferReader(data[:-200]))
 
 
+def test_a_damaged_index_does_not_lose_records_unseen():
+    index = b'a)/ 2020 {"offset": 0}\nb)/ 2020 {"offset": 9}\n'
+    # Damage made up for the test: one byte turns the second entry into a comment.
+    file = pa.BufferReader(zipped({"index.cdxj": (index, zipfile.ZIP_STORED)}).replace(b"\nb)/", b"\n!)/"))
+    with pytest.raises(ValueError, match="checksum"):
+        list(stream_member(file, *list_members(file)))
+
+
+@pytest.mark.parametrize("step", [1, 1000, 10**6])
+def test_streams_expand_in_bounded_parts_and_must_be_whole(step):
+    contents = [b"x" * 2**22, b"", b"y" * 3_000_000, b"last"]
+    data = b"".join(map(gzip.compress, contents))
+    parts = list(inflate((data[start : start + step] for start in range(0, len(data), step)), GZIP_WINDOW))
+    assert b"".join(parts) == b"".join(contents) and max(map(len, parts)) <= 2**20
+    with pytest.raises(ValueError, match="cut short"):
+        list(inflate([data[:-3]], GZIP_WINDOW))
+
+
 def test_a_package_from_another_tool(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 0)
     plain = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:a\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
