@@ -153,7 +153,8 @@ def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, curre
     merged = attach_players(located, batters.drop("batter"), pitchers.drop("pitcher"))
     keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]
     numbers = select_numbers(merged, keys, [*_VECTORS["game"], *POINT_TARGETS], keep_sign)
-    games = workspace.stage(numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game"))
+    narrow = numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game")
+    games = workspace.stage_finely(narrow)
     return MergedGames(games, batters.select("batter_row", "batter"), pitchers.select("pitcher_row", "pitcher"))
 
 
@@ -187,7 +188,7 @@ def build_feature_table(
     """
     merged = merge_features(tables, run_date, keep_sign, current_only)
     labelled, valid = label_games(merged, tables, run_date, keep_sign)
-    actions = [merged.feature_means, lambda: impute_mean(workspace.stage(labelled), TARGETS)]
+    actions = [merged.feature_means, lambda: impute_mean(workspace.stage_finely(labelled), TARGETS)]
     means, train = workspace.run_together(valid.sparkSession, actions)
     return as_matrix(merged.with_features(train, means)), as_matrix(merged.with_features(valid, means))
 

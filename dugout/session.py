@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be a megabyte, so the default of 4,096 rows could overflow one column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # This is also the least that a task reads. The default, 4 MB of compressed pages, takes seconds to parse.
+    "spark.sql.files.openCostInBytes": "256k",
     # Jobs repeat the same stages over tables, passes and batches: let those share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

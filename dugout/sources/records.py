@@ -22,7 +22,7 @@ from dugout.operators.ranking import descending, first_per_key
 from dugout.sources.formats import PageFormat
 from dugout.sources.landing import PAGE_AGE, PAGE_COLUMNS
 from dugout.sources.registry import Source, Sources
-from dugout.workspace import stage
+from dugout.workspace import stage, stage_finely
 
 RECORD_COLUMNS = (*PAGE_COLUMNS, "record_no")
 IS_GOOD_RECORD = "record_no > 0 AND reason IS NULL"
@@ -148,7 +148,7 @@ def without_good_text(records: DataFrame) -> DataFrame:
 
 def stage_by_table(records: DataFrame) -> DataFrame:
     """Stage records in a partition per table, so that writing twenty tables reads the pages only once."""
-    return stage(without_good_text(records), partition_by=["table_name"])
+    return stage_finely(without_good_text(records), partition_by=["table_name"])
 
 
 def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:

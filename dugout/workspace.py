@@ -22,6 +22,9 @@ T = TypeVar("T")
 
 _JOBS_AT_ONCE = 8
 
+# Spark divides a Parquet file only between row groups, which by default hold 128 MB.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**21}
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,11 +89,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _store(df: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, str]:
+def _store(df: DataFrame, partition_by: Sequence[str], **options: object) -> tuple[DataFrame, str]:
     """Write a table to a folder of our own making, which goes when the application ends."""
     spark = df.sparkSession
     path = fresh_folder(spark, "stage")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
     filesystem, located = _locate(spark, path)
     filesystem.deleteOnExit(located)
     return spark.read.schema(df.schema).parquet(path), path
@@ -105,6 +108,11 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _store(df, partition_by)[0]
 
 
+def stage_finely(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``stage`` rows that are costly to work on, so that any number of tasks can share them without a shuffle."""
+    return _store(df, partition_by, **_SMALL_ROW_GROUPS)[0]
+
+
 @contextmanager
 def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``stage`` a table for one block only, as a stream must that runs for weeks."""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.operators.columns import summarise
 from dugout.operators.graph import send_along
@@ -13,6 +14,7 @@ from dugout.plans.form import rolling_batter_form
 from dugout.sources.landing import read_pages
 from dugout.sources.records import current_page_ids, parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
+from dugout.workspace import stage_finely
 from tests.support import plan_of, sample_dir, session_settings
 
 AS_IF_LARGE = {
@@ -45,6 +47,13 @@ def test_ranks_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(first_per_key(spark.range(9).selectExpr("id", "id DIV 2 AS key"), ["key"], ["id"]))
 
 
+def test_costly_rows_from_one_task_are_shared_by_many_without_a_shuffle(spark):
+    rows = stage_finely(spark.range(200_000, numPartitions=1).selectExpr("repeat(string(id), 10) AS text"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        assert rows.select(F.spark_partition_id()).distinct().count() >= 4
+    assert rows.count() == 200_000 and "Exchange" not in plan_of(rows)
+
+
 def test_all_formats_are_parsed_in_one_scan_without_a_shuffle(spark):
     plan = plan_of(read_records(read_pages(spark, sample_dir("sf0.001")), SOURCES))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
