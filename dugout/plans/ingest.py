@@ -23,6 +23,7 @@ from dugout.sources.records import (
     IS_GOOD_RECORD,
     LINEAGE,
     check_pages,
+    current_pages,
     pages_of,
     read_records,
     rejects,
@@ -43,6 +44,7 @@ from dugout.sources.registry import (
     sources_named,
 )
 from dugout.sources.storage import FileFormat, write_current
+from dugout.sources.verdicts import page_verdicts
 
 _EXPORT_IDS = {"name": "string", "team": "string", "fg_id": "string", "season": "bigint", "game_date": "date"}
 _SPLIT_FAMILIES = {"batter": BATTER_SPLITS, "pitcher": PITCHER_SPLITS, "team": TEAM_SPLITS}
@@ -93,8 +95,10 @@ def ingest_all(
     strict: bool = False,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rebuild every table from each division's newest sound page. Gives the stored tables and a summary."""
-    records = stage_by_table(read_records(pages, sources, newest_only=True))
-    tables = store_tables(records, sources, output_dir, "all_sources", file_format, strict)
+    pages = pages_of(pages, sources)
+    with page_verdicts(pages, sources, output_dir) as verdicts:
+        records = stage_by_table(read_records(current_pages(pages, verdicts), sources))
+        tables = store_tables(records, sources, output_dir, "all_sources", file_format, strict)
     is_used_page = "record_no = 0 AND reason IS NULL"
     checks = summarise(
         records,
@@ -120,7 +124,8 @@ def ingest_all_sources(
     """Run the daily ingestion of all twenty current tables and report on each.
 
     A newer broken page never displaces a sound one, so a provider's outage leaves yesterday's rows in
-    place. ``row_count`` is counted from the stored table.
+    place. ``row_count`` is counted from the stored table. A later run with the same ``output_dir`` does not
+    parse the sound pages that have been superseded.
     """
     return ingest_all(open_pages(spark, data_dir, landing_dir), output_dir, SOURCES, file_format, strict)[1]
 

@@ -96,15 +96,23 @@ def check_pages(pages: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def current_page_ids(pages: DataFrame, sources: Sources) -> DataFrame:
-    """The ``page_id`` of each division's newest sound page for each table, and of every broken page.
+def judge_pages(pages: DataFrame, sources: Sources) -> DataFrame:
+    """Each page's *verdict*: its ``PAGE_COLUMNS`` and whether it ``is_sound``."""
+    return check_pages(pages, sources).selectExpr(*PAGE_COLUMNS, "fault IS NULL AS is_sound")
 
-    Each page is reduced to its age and soundness where it is read, so no text is sorted or shuffled.
-    """
-    judged = check_pages(pages, sources).selectExpr(*PAGE_COLUMNS, "if(fault IS NULL, NULL, page_id) AS broken_id")
+
+def current_page_ids(verdicts: DataFrame) -> DataFrame:
+    """The ``page_id`` of each division's newest sound page for each table, and of every broken page."""
+    judged = verdicts.selectExpr(*PAGE_COLUMNS, "if(is_sound, NULL, page_id) AS broken_id")
     return first_per_key(judged, ["table_name", "division", "broken_id"], descending(PAGE_AGE)).select("page_id")
 
 
+def current_pages(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The pages of ``current_page_ids``. They are chosen from the verdicts, so no text is sorted or shuffled."""
+    # Staged, so that Spark knows how few ids there are and brings them to the pages.
+    return pages.join(stage(current_page_ids(verdicts)), "page_id", "left_semi")
+
+
 def split_records(checked: DataFrame, sources: Sources) -> DataFrame:
     """One row per record of checked pages: ``RECORD_COLUMNS``, ``text``, ``fields`` and ``reason``.
 
@@ -161,8 +169,7 @@ def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False)
     """The records of the given tables, optionally only those of each division's newest sound page."""
     pages = pages_of(pages, sources)
     if newest_only:
-        # Staged, so that Spark knows how few ids there are and brings them to the pages.
-        pages = pages.join(stage(current_page_ids(pages, sources)), "page_id", "left_semi")
+        pages = current_pages(pages, judge_pages(pages, sources))
     return split_records(check_pages(pages, sources), sources)
 
 

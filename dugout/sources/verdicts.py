@@ -1,0 +1,35 @@
+"""Remembering which pages are sound, so that a daily run judges only those that landed since the last one.
+
+A download never changes once it has landed, so a verdict holds for as long as the page's id, table, division and
+times do. Verdicts are filed under a digest of the formats and layouts: after a change to those, all pages are
+judged afresh. Losing the folder costs only time.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from hashlib import sha256
+
+from pyspark.sql import DataFrame
+
+from dugout.sources.commits import CommitFolder
+from dugout.sources.landing import PAGE_COLUMNS, unseen_pages
+from dugout.sources.records import judge_pages
+from dugout.sources.registry import Sources
+from dugout.workspace import stage
+
+
+@contextmanager
+def page_verdicts(pages: DataFrame, sources: Sources, output_dir: str | None) -> Iterator[DataFrame]:
+    """The rows of ``judge_pages``. If the block succeeds, new ones are kept in ``<output_dir>/verdicts``."""
+    if not output_dir:
+        yield judge_pages(pages, sources)
+        return
+    rules = sha256(repr(sorted(sources.items())).encode()).hexdigest()[:16]
+    commits = CommitFolder(pages.sparkSession, f"{output_dir}/verdicts/{rules}")
+    if earlier := commits.numbers():
+        known = commits.read(earlier).drop("commit").join(pages, list(PAGE_COLUMNS), "left_semi")
+        new = stage(judge_pages(unseen_pages(pages, known), sources))
+        yield known.unionByName(new)
+    else:
+        yield (new := stage(judge_pages(pages, sources)))
+    commits.write(new, max(earlier, default=-1) + 1)

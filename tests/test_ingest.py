@@ -20,9 +20,10 @@ from dugout.sources.history import PageHistory
 from dugout.sources.landing import read_pages
 from dugout.sources.records import LINEAGE
 from dugout.sources.records_sql import ALL_RECORDS
-from dugout.sources.registry import SOURCES
+from dugout.sources.registry import SOURCES, sources_named
 from dugout.sources.storage import read_current, write_current
 from dugout.sources.tables import StoredTables, read_table, stack_splits
+from dugout.sources.verdicts import page_verdicts
 from tests.pages import export_text, feed_text, forecast_block, odds_text
 from tests.support import assert_matches_sql, assert_rows, frame, page, run_sql, sample_dir, tuples, write_data_dir
 
@@ -50,6 +51,29 @@ def test_current_tables_hold_each_divisions_newest_sound_page(spark, tmp_path):
     assert_rows(refused.select("page_id", "level", "text"), [(3, "page", "503 busy"), (5, "record", "{}")])
 
 
+def test_a_later_ingestion_judges_only_new_pages(spark, tmp_path):
+    def ingest_odds(name: str, pages: list[dict]) -> list[tuple]:
+        landed = read_pages(spark, write_data_dir(tmp_path / name, landed_pages=pages))
+        tables, _ = ingest.ingest_all(landed, str(tmp_path / "out"), sources_named("vegas_lines"))
+        return tuples(tables["vegas_lines"].select("projected_runs"))
+
+    texts = odds_text(1.0), odds_text(2.0), "503 busy"
+    first, second, broken = (page(i, "vegas_lines", text, day=15 + i) for i, text in enumerate(texts, 1))
+    assert ingest_odds("two", [first, second]) == [(2.0,)]
+    assert ingest_odds("three", [first, second, broken]) == [(2.0,)]
+    assert ingest_odds("one withdrawn", [first, broken]) == [(1.0,)]
+    (folder,) = (tmp_path / "out" / "verdicts").iterdir()
+    stored = spark.read.parquet(str(folder)).select("commit", "page_id", "is_sound")
+    assert_rows(stored, [(0, 1, True), (0, 2, True), (1, 3, False)])
+
+
+def test_pages_are_judged_afresh_in_another_format(spark, tmp_path):
+    pages = read_pages(spark, write_data_dir(tmp_path, landed_pages=[page(1, "vegas_lines", odds_text(1.0))]))
+    for like, is_sound in (("statcast_batters", False), ("vegas_lines", True)):
+        with page_verdicts(pages, {"vegas_lines": SOURCES[like]}, str(tmp_path / "out")) as verdicts:
+            assert verdicts.first().is_sound == is_sound
+
+
 def test_strict_ingestion_fails_before_it_writes(spark, tmp_path):
     data_dir = write_data_dir(tmp_path / "data", landed_pages=[page(7, "vegas_lines", "[{}]")])
     with pytest.raises(ingest.RejectedInputError, match="Page 7, record 1 of vegas_lines: no team"):

@@ -12,7 +12,7 @@ from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key
 from dugout.plans.form import rolling_batter_form
 from dugout.sources.landing import read_pages
-from dugout.sources.records import current_page_ids, parse_pages, read_records
+from dugout.sources.records import current_page_ids, judge_pages, parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
 from dugout.workspace import stage_finely
 from tests.support import plan_of, sample_dir, session_settings
@@ -48,7 +48,7 @@ def test_ranks_are_cut_before_the_shuffle(spark):
 
 
 def test_costly_rows_from_one_task_are_shared_by_many_without_a_shuffle(spark):
-    rows = stage_finely(spark.range(200_000, numPartitions=1).selectExpr("repeat(string(id), 10) AS text"))
+    rows = stage_finely(spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
         assert rows.select(F.spark_partition_id()).distinct().count() >= 4
     assert rows.count() == 200_000 and "Exchange" not in plan_of(rows)
@@ -61,7 +61,7 @@ def test_all_formats_are_parsed_in_one_scan_without_a_shuffle(spark):
 
 def test_the_newest_pages_are_chosen_without_moving_any_text(spark, capsys):
     pages = read_pages(spark, sample_dir("sf0.001"))
-    current_page_ids(pages, SOURCES).explain("formatted")
+    current_page_ids(judge_pages(pages, SOURCES)).explain("formatted")
     moved = re.findall(r"\) (?:Exchange|Sort|Window)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert len(moved) >= 3 and not re.search("body|text|parts", "".join(moved))
     assert "partitioning" not in plan_of(read_records(pages, SOURCES, newest_only=True)).lower()
