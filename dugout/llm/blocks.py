@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,8 +61,15 @@ class TextBlocks:
         return self.table.mapInArrow(each, PARCELS)
 
     def deliver(
-        self, parcels: GroupedData, work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table], schema: StructType | str
+        self, parcels: GroupedData, work: Callable[..., pa.Table], schema: StructType | str, **scalars: Column
     ) -> DataFrame:
-        """Call ``work(block, rows, parcels)`` for each block, even one to which no parcel is addressed."""
-        paired = self.table.groupBy("block").cogroup(parcels)
-        return paired.applyInArrow(lambda key, own, sent: work(key[0].as_py(), _thaw(own["rows"][0]), sent), schema)
+        """Call ``work(block, rows, parcels)`` for each block, even one to which no parcel is addressed.
+
+        The values of any ``scalars``, such as subqueries, follow as keyword arguments.
+        """
+
+        def each(key: tuple[pa.Scalar, ...], own: pa.Table, sent: pa.Table) -> pa.Table:
+            return work(key[0].as_py(), _thaw(own["rows"][0]), sent, **{name: own[name][0].as_py() for name in names})
+
+        names = list(scalars)
+        return self.table.withColumns(scalars).groupBy("block").cogroup(parcels).applyInArrow(each, schema)

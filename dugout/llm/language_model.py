@@ -14,11 +14,12 @@ In a large corpus, relays add up counts on the way, so that the commonest words
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,14 @@ from dugout.llm.blocks import BLOCK_BYTES, TextBlocks
 from dugout.llm.corpus import ids_and_texts
 from dugout.llm.files import new_folder
 from dugout.llm.parcels import PARCELS, Router, add_counts, read_answers, reply
-from dugout.workspace import publish_text, read_text, stage
+from dugout.workspace import publish_text, read_text
 
 DEFAULT_SMOOTHING = Smoothing()
 
 _NGRAMS_PER_SHARD = 2**21
 
 _COUNTS = "key bigint, count bigint"
-_ANSWERS = "address bigint, payload binary, tokens bigint, types bigint"
+_TOTALS = "tokens bigint, types bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -61,14 +62,11 @@ def _report(router: Router, order: int, block: int, rows: pa.RecordBatch) -> pa.
     return router.post(block, _shard_of(keys, router.shards), keys, counts[by_key])
 
 
-def _add_up(shard: int, reports: np.ndarray) -> pa.Table:
-    """The answers to the senders, and one more row with the shard's training ``tokens`` and their ``types``."""
-    _, senders, keys, counts = reports
-    entries, different = number(keys)
-    sums = np.bincount(entries, counts).astype(np.int64)
-    of_tokens = sums[different.to_numpy() % 2 == 1]
-    totals = pa.table({"tokens": [of_tokens.sum()], "types": [np.count_nonzero(of_tokens)]})
-    return pa.concat_tables([reply(shard, senders, sums[entries]), totals], promote_options="default")
+def _count_tokens(shard: int, reports: np.ndarray) -> pa.Table:
+    """One row with a shard's training ``tokens`` and their ``types``."""
+    _, _, keys, counts = reports
+    is_seen_token = (keys & 1 == 1) & (counts > 0)
+    return pa.table({"tokens": [int(counts[is_seen_token].sum())], "types": [len(pc.unique(keys[is_seen_token]))]})
 
 
 def _sums_by_sender(reports: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,19 +95,19 @@ def _look_up(shard: int, reports: np.ndarray) -> pa.Table:
 
 
 def _score(
-    order: int, tokens: int, types: int, smoothing: Smoothing, block: int, rows: pa.RecordBatch, answers: pa.Table
+    order: int, smoothing: Smoothing, block: int, rows: pa.RecordBatch, answers: pa.Table, totals: Mapping[str, int]
 ) -> pa.Table:
     ngrams = Ngrams(rows["text"], order)
     counts = np.zeros(len(ngrams.key))
     counts[1 + _sorted_keys(ngrams)[1]] = read_answers(answers)
-    automaton = BackoffAutomaton(ngrams, counts, tokens, types, smoothing)
+    automaton = BackoffAutomaton(ngrams, counts, totals["tokens"], totals["types"], smoothing)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "held_out": rows["held_out"],
             "n_tokens": ngrams.lengths,
             "n_known": ngrams.total(automaton.seen[ngrams.stream].astype(np.int64)),
-            "train_tokens": np.full(len(rows), tokens),
+            "train_tokens": np.full(len(rows), totals["tokens"]),
             "base_score": ngrams.total(automaton.read_at_root(ngrams.stream)),
             "score": ngrams.total(automaton.traverse(ngrams.stream)),
         }
@@ -142,10 +140,10 @@ def score_texts(
     blocks = TextBlocks.store(ids_and_texts(docs, held_out), block_bytes)
     router = Router.between(blocks.count, shards=order * blocks.words // ngrams_per_shard + 1)
     reports = router.send(blocks.map(partial(_report, router, order)), add_counts)
-    answers = stage(reports.in_shards(_add_up, _ANSWERS))
-    tokens, types = answers.agg(F.sum("tokens"), F.sum("types")).first()
-    counts = reports.back(answers.select("address", "payload").dropna(), _sums_by_sender)
-    return blocks.deliver(counts, partial(_score, order, tokens or 0, types or 0, smoothing), _SCORES)
+    counts = reports.back(reports.in_shards(_look_up), _sums_by_sender)
+    # As a subquery, the totals share the reports' shuffles. Collecting them first would run those twice.
+    totals = reports.in_shards(_count_tokens, _TOTALS).selectExpr("struct(sum(tokens) AS tokens, sum(types) AS types)")
+    return blocks.deliver(counts, partial(_score, order, smoothing), _SCORES, totals=totals.scalar())
 
 
 def write_model(
@@ -197,5 +195,5 @@ def score_with_model(
     known = stored.mapInArrow(partial(_report_stored, router), PARCELS)
     reports = router.send(blocks.map(partial(_report, router, model["order"])).union(known), add_counts)
     counts = reports.back(reports.in_shards(_look_up), _sums_by_sender)
-    score = partial(_score, model["order"], model["tokens"], model["types"], smoothing)
+    score = partial(_score, model["order"], smoothing, totals=model)
     return blocks.deliver(counts, score, _SCORES).drop("held_out")
