@@ -16,6 +16,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``conversations`` of a data folder: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def or_empty(column: str) -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
