@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from dugout.llm.batches import as_list, cut_bytes, flat_bytes, number, portions
 
-# The tokenizers that production uses: byte-level BPE, and lower-case BPE with word ends.
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+# The tokenizers that production uses: byte-level BPE, lower-case BPE with word ends, and SentencePiece BPE.
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # The id that closes every document in packed sequences and token stores.
 END_ID = 2
