@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from dugout.llm import quality
 from dugout.llm.bpe import encode_texts
-from dugout.llm.corpus import read_documents, read_pages
+from dugout.llm.conversation_trie import build_trie, number_turns, with_end_digests
+from dugout.llm.corpus import read_conversations, read_documents, read_pages
 from dugout.llm.exact_dedup import find_copies
 from dugout.llm.language_model import score_texts
 from dugout.llm.packing import list_pieces, pack_sequences
+from dugout.llm.phrases import mine_phrases, score_collocations, top_collocations
 from dugout.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from dugout.llm.simhash import find_near_copies
 from dugout.llm.substring_dedup import remove_repeated_passages
+from dugout.llm.token_counts import count_tokens
 from dugout.llm.token_store import read_token_store, write_token_store
-from dugout.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from dugout.llm.tokenizer import BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from dugout.llm.warc_reader import list_packages, read_index, read_records, resolve_revisits
 from dugout.llm.warc_writer import write_archives
 from dugout.workspace import fresh_folder
@@ -105,3 +108,26 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_archives(read_pages(spark, data_dir), path, min_revisit_bytes=0)
     records = resolve_revisits(read_records(read_index(list_packages(spark, path))))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each different opening of the conversations, with its members, its subtree and the text that sharing saves."""
+    return with_end_digests(build_trie(number_turns(read_conversations(spark, data_dir))))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and SentencePiece tokens, and whether those overflow a sequence of 4,096."""
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words, among those that occur 30 times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` the language's words.
+    """
+    frequent = mine_phrases(read_documents(spark, data_dir), min_count=30, max_words=4)
+    return top_collocations(score_collocations(frequent.counts, subsumed_percent=80), 2000).selectExpr(
+        *("lang", "bigint(rank) AS rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "total_words AS n", "score"),
+    )

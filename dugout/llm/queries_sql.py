@@ -34,3 +34,44 @@ SELECT
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT
+        coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+    FROM documents
+), starts AS (
+    SELECT lang, words, generate_subscripts(words, 1) AS place
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), totals AS (
+    SELECT lang, count(*) AS n FROM starts GROUP BY lang
+), frequent AS (
+    SELECT lang, words[place : place + size - 1] AS words, count(*) AS a
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM starts)
+    WHERE place + size - 1 <= len(words)
+    GROUP BY ALL HAVING a >= 30
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM frequent
+), scored AS (
+    SELECT cuts.*, head.a AS l, rest.a AS r, (2000000::HUGEINT * cuts.a // (head.a + rest.a))::BIGINT AS score
+    FROM cuts
+    JOIN frequent head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN frequent rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+), parts AS (
+    SELECT lang, words[k : k + size - 1] AS words, a
+    FROM (SELECT *, unnest(range(2, len(words))) AS size FROM cuts)
+), ranked AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM scored ANTI JOIN parts
+        ON parts.lang = scored.lang AND parts.words = scored.words AND 100 * parts.a >= 80 * scored.a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM ranked JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
