@@ -1,8 +1,7 @@
 """Tables that change by whole, numbered commits.
 
 A commit is a Parquet folder ``<table>/commit=<n>``, with a version in it for each try. It counts once one of them
-is finished and is never touched again, so a reader sees all of it or none, wherever a writer stops. Old commits
-are left to the storage's retention rules.
+is finished and is never touched again, so a reader sees all of it or none, wherever a writer stops.
 """
 
 import re
@@ -11,13 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.sources.storage import VERSION, last_versions, write_version
+from dugout import workspace
+from dugout.sources.storage import last_versions, write_version
+
+# This file in a commit's folder says that the commit holds the whole table.
+WHOLE_TABLE = "_WHOLE_TABLE"
 
 
 def finished_commits(spark: SparkSession, pattern: str) -> dict[tuple[str, int], str]:
     """Where the rows of each finished commit are, by table name and number, in the tables that match a pattern."""
     paths = last_versions(spark, f"{pattern}/commit=*")
-    found = (re.search(r"([^/]+)/commit=(\d+)/[^/]+\Z", path) for path in paths)
+    found = (re.search(r"([^/]+)/commit=(\d+)/[^/]+/\d+\Z", path) for path in paths)
     return {(match[1], int(match[2])): match.string for match in found}
 
 
@@ -43,6 +46,10 @@ class CommitFolder:
         write_version(df, folder)
         return True
 
+    def mark_whole(self, number: int) -> None:
+        """Record that a finished commit holds the whole table, so that the earlier ones can be cleared away."""
+        workspace.publish_text(self.spark, f"{self.path}/commit={number}/{WHOLE_TABLE}", "")
+
     def read(self, numbers: Iterable[int] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of the given commits, by default of all finished ones, with their number in ``commit``.
 
@@ -55,4 +62,4 @@ class CommitFolder:
             reader = reader.schema(f"{schema}, commit int")
         elif not folders:
             raise FileNotFoundError(f"No finished commit in {self.path}")
-        return reader.parquet(*folders).drop(VERSION)
+        return reader.parquet(*folders)

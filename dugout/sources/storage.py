@@ -1,8 +1,11 @@
 """Output tables: *current* ones that each run replaces, and dated *snapshots* that keep every run.
 
-Every write goes to a new folder ``table_version=<n>`` beside the earlier ones, and readers take the last one that
+Every write goes to a new folder ``_versions/<n>`` beside the earlier ones, and readers take the last one that
 Spark has marked ``_SUCCESS``. So the old rows stay readable until the new ones are complete, and a failed write
-needs no cleaning up. Nothing is ever deleted: old versions are left to the storage's retention rules.
+needs no cleaning up. Nothing is ever deleted: ``retention`` tells which files can go.
+
+Spark, Hive and Arrow pass over a folder whose name begins with ``_``, so a plain read never adds up two versions.
+For other tools, the file ``_CURRENT`` beside it holds the relative path of the live one.
 """
 
 import re
@@ -17,7 +20,7 @@ from dugout.layouts import Layout, ddl
 
 FileFormat = Literal["parquet", "csv"]
 
-VERSION = "table_version"
+VERSIONS, POINTER = "_versions", "_CURRENT"
 
 # Readers tell finished output by its marker file, which some clusters switch off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -42,13 +45,14 @@ def _snapshot_path(root: str, name: str, run_date: date | str) -> str:
 
 
 def _number(version: str) -> int:
-    return int(version.rpartition("=")[2])
+    return int(version.rpartition("/")[2])
 
 
 def last_versions(spark: SparkSession, pattern: str) -> list[str]:
     """The last finished version in each folder that matches a glob pattern and has one."""
-    finished = [marker.removesuffix("/_SUCCESS") for marker in workspace.glob(spark, f"{pattern}/{VERSION}=*/_SUCCESS")]
-    return list({version.rpartition("/")[0]: version for version in sorted(finished, key=_number)}.values())
+    markers = workspace.glob(spark, f"{pattern}/{VERSIONS}/[0-9]*/_SUCCESS")
+    finished = sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_number)
+    return list({version.rpartition("/")[0]: version for version in finished}.values())
 
 
 def _load(
@@ -66,16 +70,21 @@ def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: Fi
     return _load(spark, versions, layout, file_format, **options)
 
 
-def write_version(df: DataFrame, path: str, file_format: FileFormat = "parquet") -> str:
+def write_version(
+    df: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Iterable[str] = ()
+) -> str:
     """Write the next version in a folder, and return its path."""
-    tried = workspace.glob(df.sparkSession, f"{path}/{VERSION}=*")
-    version = f"{path}/{VERSION}={max(map(_number, tried), default=0) + 1}"
-    df.write.save(version, format=file_format, **_MARK_SUCCESS, **(CSV_OPTIONS if file_format == "csv" else {}))
+    tried = workspace.glob(df.sparkSession, f"{path}/{VERSIONS}/[0-9]*")
+    version = f"{path}/{VERSIONS}/{max(map(_number, tried), default=0) + 1}"
+    options = _MARK_SUCCESS | (CSV_OPTIONS if file_format == "csv" else {})
+    df.write.partitionBy(*partition_by).save(version, format=file_format, **options)
     return version
 
 
 def _replace(df: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
-    return _load(df.sparkSession, [write_version(df, path, file_format)], dict(df.dtypes), file_format)
+    version = write_version(df, path, file_format)
+    workspace.publish_text(df.sparkSession, f"{path}/{POINTER}", f"{VERSIONS}/{_number(version)}\n")
+    return _load(df.sparkSession, [version], dict(df.dtypes), file_format)
 
 
 def write_current(df: DataFrame, root: str, name: str, file_format: FileFormat = "parquet") -> DataFrame:
@@ -97,6 +106,11 @@ def write_snapshot(
     return _replace(df, _snapshot_path(root, name, run_date), file_format)
 
 
+def has_snapshot(spark: SparkSession, root: str, name: str, run_date: date) -> bool:
+    """Whether a write of one day of the table ``<root>/<name>`` has finished."""
+    return bool(last_versions(spark, _snapshot_path(root, name, run_date)))
+
+
 def read_snapshot(
     spark: SparkSession,
     root: str,
@@ -114,4 +128,4 @@ def read_snapshots(
 ) -> DataFrame:
     """All finished days of a table stored by ``write_snapshot``, with their ``run_date`` as a partition column."""
     days, dated = _snapshot_path(root, name, "*"), layout and {**layout, "run_date": "date"}
-    return _read(spark, days, dated, file_format, basePath=_table_path(root, name)).drop(VERSION)
+    return _read(spark, days, dated, file_format, basePath=_table_path(root, name))

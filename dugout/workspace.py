@@ -25,6 +25,9 @@ _JOBS_AT_ONCE = 8
 # Spark divides a Parquet file only between row groups, which by default hold 128 MB.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2**21}
 
+# What the path of a file holds while it is being written, and until it is put in its place.
+DRAFT_PATTERN = "/_draft-[0-9a-f]{32}"
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,12 +46,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at a path."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.isFile(located)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, sorted."""
     filesystem, located = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or ())
 
 
+def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern in ``root`` or in any folder below it that is not hidden."""
+    filesystem, located = _locate(spark, root)
+    if not filesystem.globStatus(located):
+        return []
+    return glob(spark, f"{root}/{pattern}") + find(spark, f"{root}/[^_.]*", pattern)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, located = _locate(spark, path)
@@ -56,13 +73,39 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def _draft_path(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished file the content of ``path`` in one step, whether or not that has had one before."""
+    (filesystem, located), (_, source) = _locate(spark, path), _locate(spark, draft)
+    # Some stores rename onto an existing file only when they are told to.
+    if not filesystem.rename(source, located):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(source, located, options)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file, which readers see whole or not at all."""
-    (filesystem, located), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    with closing(filesystem.create(draft, False)) as stream:
+    """Write a small file, whose new content readers see whole or not at all."""
+    draft = _draft_path(path)
+    filesystem, located = _locate(spark, draft)
+    with closing(filesystem.create(located, False)) as stream:
         stream.write(text.encode())
-    if not filesystem.rename(draft, located):
-        raise OSError(f"Could not publish {path}")
+    put_in_place(spark, draft, path)
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder of our own making next to a path, which goes when the block ends."""
+    draft = _draft_path(path)
+    try:
+        yield draft
+    finally:
+        filesystem, located = _locate(spark, draft)
+        filesystem.delete(located, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
