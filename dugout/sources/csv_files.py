@@ -1,5 +1,7 @@
 """CSV files: single tables, and a catalog of all tables under a storage root."""
 
+import logging
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 
 from dugout import workspace
 from dugout.functions.core import quoted
-from dugout.functions.text import literal_pattern
 from dugout.layouts import STORED, Layout
 from dugout.operators.casting import null_non_finite, parse_columns, with_text_key
 from dugout.operators.columns import bind_columns, with_expressions
-from dugout.sources.storage import CSV_OPTIONS, VERSION, last_versions
+from dugout.sources.csv_ranges import read_in_ranges
+from dugout.sources.files import tasks_can_open
+from dugout.sources.storage import CSV_OPTIONS, VERSIONS, last_versions
+
+log = logging.getLogger(__name__)
 
 # The types that an undeclared column can have, most specific first, with the form of their values.
 # A leading zero marks a code rather than a number.
@@ -54,19 +59,36 @@ def _spelling(column: str) -> str:
 def _contents(spark: SparkSession, path: str) -> list[str]:
     """What to read of a table: all of it, or if it is kept in versions, the last finished one of each day."""
     for pattern in (path, f"{path}/run_date=*"):
-        if workspace.glob(spark, f"{pattern}/{VERSION}=*"):
+        if workspace.glob(spark, f"{pattern}/{VERSIONS}"):
             return last_versions(spark, pattern)
     return [path]
 
 
-def _may_span_lines(spark: SparkSession, paths: list[str], encoding: str) -> bool:
+def _may_span_lines(spark: SparkSession, paths: list[str]) -> bool:
     """Whether any line ends inside quotes. This scan is split like any other, and stops at the first such line."""
-    if '"\n'.encode(encoding) != b'"\n':
-        return True
     lines = spark.read.text(paths, pathGlobFilter="*.csv")
     return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
 
 
+def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool | None) -> DataFrame:
+    """A table's columns as text, followed by any that its folders' names give."""
+    paths, is_like_ascii = _contents(spark, path), '"\n'.encode(encoding) == b'"\n'
+    if spans_lines is None:
+        spans_lines = not is_like_ascii or _may_span_lines(spark, paths)
+    listing = {"pathGlobFilter": "*.csv"} | ({} if paths == [path] else {"basePath": path})
+    # With enforceSchema off, a file whose header differs from the first one's fails the read.
+    reader = spark.read.options(**CSV_OPTIONS, **listing, encoding=encoding, enforceSchema=False)
+    texts = reader.csv(paths, multiLine=spans_lines)
+    if not spans_lines:
+        return texts
+    if not (is_like_ascii and tasks_can_open(spark, path)):
+        log.warning("Each file of %s is read by one task, because of its encoding or its store", path)
+        return texts
+    files = spark.read.load(paths, "binaryFile", **listing).drop("content", "modificationTime")
+    n_folder_columns = len(files.columns) - len(["path", "length"])
+    return read_in_ranges(files, texts.columns[: len(texts.columns) - n_folder_columns], encoding)
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -76,16 +98,10 @@ def read_csv_table(
 ) -> DataFrame:
     """A CSV file or folder whose header names its columns, typed by ``layout`` or else by inference.
 
-    Files of any size are split over tasks, unless a value ``spans_lines``: then each file is one task, so keep
-    such a table in many files. Declaring that either way saves the scan that finds it out.
+    Files of any size are split over tasks. If a value ``spans_lines``, that takes a pass to find where records
+    begin. Declaring it either way saves the scan that finds out whether one does.
     """
-    paths = _contents(spark, path)
-    multi_line = _may_span_lines(spark, paths, encoding) if spans_lines is None else spans_lines
-    # With enforceSchema off, a file whose header differs from the first one's fails the read.
-    reader = spark.read.options(**CSV_OPTIONS, encoding=encoding, multiLine=multi_line, enforceSchema=False)
-    if paths != [path]:
-        reader = reader.option("basePath", path)
-    texts = reader.csv(paths, pathGlobFilter="*.csv").drop(VERSION)
+    texts = _read_texts(spark, path, encoding, spans_lines)
     if layout is None:
         return with_text_key(_infer_types(texts), "fg_id")
     header = {_spelling(name): name for name in texts.columns}
@@ -107,18 +123,31 @@ def ingest_csv_export(
     return parse_columns(bind_columns(texts, list(layout)), layout)
 
 
+def _versioned_tables(spark: SparkSession, root: str) -> set[str]:
+    """The current tables and snapshots under ``root`` whose live version is CSV."""
+    folders = [found.removesuffix(f"/{VERSIONS}") for found in workspace.find(spark, root, VERSIONS)]
+    return {
+        re.sub(r"/run_date=[^/]*\Z", "", folder)
+        for folder in folders
+        for version in last_versions(spark, folder)
+        if workspace.glob(spark, f"{version}/part-00000-*.csv")
+    }
+
+
 def find_csv_tables(spark: SparkSession, root: str, exclude: Sequence[str] = ("output",)) -> dict[str, str]:
     """The location of each CSV table under ``root``, leaving out the folders named in ``exclude``.
 
-    A table is a file ``<name>.csv`` or a folder ``<name>`` of Spark's part files. One that no write has
+    A table is a file ``<name>.csv``, or a folder ``<name>`` of part files or of versions. One that no write has
     finished is left out, and two tables with one name are an error.
     """
-    prefix = literal_pattern(workspace.qualified(spark, root).rstrip("/"))
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    for folder in exclude:
-        inside = rf"\A{prefix}(/.*)?/{literal_pattern(folder)}/"
-        files = files.where(~F.col("path").rlike(inside))
-    locations = sorted(row[0] for row in files.select(F.regexp_replace("path", _PART_FILE, "")).distinct().collect())
+    plain = {location for (location,) in files.select(F.regexp_replace("path", _PART_FILE, "")).distinct().collect()}
+    prefix = workspace.qualified(spark, root)
+    locations = [
+        location
+        for location in sorted(plain | _versioned_tables(spark, root))
+        if set(exclude).isdisjoint(location.removeprefix(prefix).split("/"))
+    ]
     names = [location.rsplit("/", 1)[-1].removesuffix(".csv") for location in locations]
     if repeated := [name for name, count in Counter(names).items() if count > 1]:
         raise ValueError(f"More than one table under {root} is called {', '.join(repeated)}")

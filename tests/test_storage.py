@@ -72,7 +72,7 @@ def test_a_failed_write_leaves_the_old_rows_and_needs_no_cleaning(spark, tmp_pat
             write_snapshot(failing, root, "days", day, file_format)
     # Files made up for the test, as killed writers would leave them.
     for table in ("ids", "never", f"days/run_date={TUESDAY}"):
-        put(tmp_path / table / "table_version=9" / f"part-0.{file_format}", "id\n7\n")
+        put(tmp_path / table / "_versions/9" / f"part-0.{file_format}", "id\n7\n")
 
     assert_rows(read_current(spark, root, "ids", layout, file_format), [(0,)])
     assert_rows(read_snapshots(spark, root, "days", layout, file_format), [(0, MONDAY)])
@@ -91,7 +91,7 @@ def test_a_failed_commit_is_never_seen_and_can_be_tried_again(spark, tmp_path):
     with pytest.raises(PySparkException):
         commits.write(spark.range(50).selectExpr("if(id < 49, id, raise_error('stopped')) AS id"), 1)
     # Half a file, made up for the test, as a killed writer would leave it.
-    put(tmp_path / "commit=1" / "table_version=1" / "part-0.parquet", "PAR1")
+    put(tmp_path / "commit=1" / "_versions/1" / "part-0.parquet", "PAR1")
     assert_rows(commits.read(), [(0, 0)])
     assert commits.write(spark.range(5, 6), 1)
     assert not commits.write(spark.range(9), 1)
@@ -133,12 +133,13 @@ def test_catalog_refuses_repeated_names_and_missing_columns(spark, tmp_path):
         scan_catalog(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("last", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
+@pytest.mark.parametrize(("last", "spans_lines"), [('"a, ""b"""', False), ('"two\nlines"', True)])
+def test_a_large_file_is_split_and_surveyed_only_if_a_value_spans_lines(spark, tmp_path, last, spans_lines):
     path = put(tmp_path / "names.csv", "id,name\n" + "1,plain\n" * 5000 + f"2,{last}\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         table = read_csv_table(spark, path)
-        assert (table.rdd.getNumPartitions() > 1, table.count()) == (is_split, 5001)
+        assert table.rdd.getNumPartitions() > 1 and table.count() == 5001
+        assert ("MapInArrow" in plan_of(table)) == spans_lines
         assert_rows(table.where("id = 2").select("name"), [(last[1:-1].replace('""', '"'),)])
 
 
