@@ -15,11 +15,11 @@ from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise, union_tagged
 from dugout.operators.rows import stage_counts
 from dugout.plans import job
-from dugout.plans.ingest import ingest_all
+from dugout.plans.ingest import ingest_all_sources
 from dugout.settings import RUN_DATE
 from dugout.sources.csv_files import find_csv_tables, read_csv_table, scan_catalog
 from dugout.sources.history import PageHistory
-from dugout.sources.landing import open_pages, read_pages
+from dugout.sources.landing import read_pages
 from dugout.sources.storage import write_current, write_snapshot
 from dugout.sources.tables import STACKED, Tables, read_table, stack_splits
 
@@ -36,7 +36,7 @@ def load_page_history(spark: SparkSession, data_dir: str, output_dir: str, landi
     Run it again after a stop, or whenever more pages have landed: finished pages are skipped.
     """
     history = PageHistory(spark, output_dir)
-    history.load_new(open_pages(spark, data_dir, landing_dir))
+    history.load_new(read_pages(spark, data_dir, landing_dir))
     return history_overview(history)
 
 
@@ -121,8 +121,7 @@ def import_csv_root(
 @job
 def export_current_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the twenty current tables as CSV, for tools that cannot read Parquet, and count their rows."""
-    tables, _ = ingest_all(read_pages(spark, data_dir), output_dir, file_format="csv")
-    return stage_counts(tables).toDF("table_name", "row_count")
+    return ingest_all_sources(spark, data_dir, output_dir, "csv").select("table_name", "row_count")
 
 
 @job

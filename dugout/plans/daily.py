@@ -12,22 +12,24 @@ from dugout.plans import job
 from dugout.plans.ingest import ingest_all
 from dugout.plans.links import audit_links
 from dugout.plans.matrix import build_feature_table, read_matrix, store_matrix
-from dugout.plans.merges import MERGE_RULES, merge_pages
+from dugout.plans.merges import MERGE_RULES, merge_indexed_pages
 from dugout.settings import LANDING_DATE
-from dugout.sources.landing import open_pages
+from dugout.sources.landing import open_landing
+from dugout.sources.page_index import PageIndex, page_index
+from dugout.sources.registry import SOURCES
 from dugout.sources.storage import FileFormat, write_snapshot
 from dugout.sources.tables import StoredTables, Tables, stack_splits
 
 
-def refresh_tables(stored: StoredTables, pages: DataFrame, root: str, file_format: FileFormat = "parquet") -> Tables:
+def refresh_tables(stored: StoredTables, index: PageIndex, root: str, file_format: FileFormat = "parquet") -> Tables:
     """The season's tables brought up to date with the pages.
 
     Feed and game-log pages cover only the last few days, so they are merged into ``<root>/history``. All
     other downloads replace their tables in ``<root>/data``, and the hand-kept tables stay as they are.
     """
-    merges = [partial(merge_pages, pages, stored[name], name, f"{root}/history") for name in MERGE_RULES]
-    ingestion = partial(ingest_all, pages, f"{root}/data", file_format=file_format)
-    (current, _), *histories = workspace.run_together(pages.sparkSession, [ingestion, *merges])
+    merges = [partial(merge_indexed_pages, index, stored[name], name, f"{root}/history") for name in MERGE_RULES]
+    ingestion = partial(ingest_all, index, f"{root}/data", file_format=file_format)
+    (current, _), *histories = workspace.run_together(index.landing.spark, [ingestion, *merges])
     return stored.replacing(**current | dict(zip(MERGE_RULES, histories, strict=True)) | stack_splits(current))
 
 
@@ -47,8 +49,9 @@ def run_daily_batch(
     without one from the data folder's table.
     """
     root = output_dir or workspace.fresh_folder(spark, "daily")
-    pages = open_pages(spark, data_dir, landing_dir).where(F.col("run_date") <= run_date)
-    tables = refresh_tables(StoredTables(spark, data_dir), pages, root, file_format)
+    with page_index(open_landing(spark, data_dir, landing_dir), SOURCES, output_dir and f"{root}/data") as index:
+        landed = index.where(F.col("run_date") <= run_date)
+        tables = refresh_tables(StoredTables(spark, data_dir), landed, root, file_format)
 
     def matrix() -> tuple[DataFrame, DataFrame]:
         store_matrix(*build_feature_table(tables, run_date), f"{root}/output", "batters", run_date, file_format)

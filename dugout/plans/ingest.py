@@ -18,12 +18,12 @@ from dugout.operators.columns import project_columns, summarise, union_tagged, w
 from dugout.operators.rows import stage_counts
 from dugout.plans import job
 from dugout.sources.formats.forecast import ALWAYS_ROOFED, ForecastPage
-from dugout.sources.landing import open_pages, read_pages
+from dugout.sources.landing import open_landing, read_pages
+from dugout.sources.page_index import PageIndex, newest_pages, page_index
 from dugout.sources.records import (
     IS_GOOD_RECORD,
     LINEAGE,
     check_pages,
-    current_pages,
     pages_of,
     read_records,
     rejects,
@@ -44,7 +44,6 @@ from dugout.sources.registry import (
     sources_named,
 )
 from dugout.sources.storage import FileFormat, write_current
-from dugout.sources.verdicts import page_verdicts
 
 _EXPORT_IDS = {"name": "string", "team": "string", "fg_id": "string", "season": "bigint", "game_date": "date"}
 _SPLIT_FAMILIES = {"batter": BATTER_SPLITS, "pitcher": PITCHER_SPLITS, "team": TEAM_SPLITS}
@@ -88,17 +87,16 @@ def store_tables(
 
 
 def ingest_all(
-    pages: DataFrame,
+    index: PageIndex,
     output_dir: str | None = None,
     sources: Sources = SOURCES,
     file_format: FileFormat = "parquet",
     strict: bool = False,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rebuild every table from each division's newest sound page. Gives the stored tables and a summary."""
-    pages = pages_of(pages, sources)
-    with page_verdicts(pages, sources, output_dir) as verdicts:
-        records = stage_by_table(read_records(current_pages(pages, verdicts), sources))
-        tables = store_tables(records, sources, output_dir, "all_sources", file_format, strict)
+    checked = check_pages(index.of(sources).newest().fetch(), sources).unionByName(index.of(sources).broken())
+    records = stage_by_table(split_records(checked, sources))
+    tables = store_tables(records, sources, output_dir, "all_sources", file_format, strict)
     is_used_page = "record_no = 0 AND reason IS NULL"
     checks = summarise(
         records,
@@ -124,10 +122,11 @@ def ingest_all_sources(
     """Run the daily ingestion of all twenty current tables and report on each.
 
     A newer broken page never displaces a sound one, so a provider's outage leaves yesterday's rows in
-    place. ``row_count`` is counted from the stored table. A later run with the same ``output_dir`` does not
-    parse the sound pages that have been superseded.
+    place. ``row_count`` is counted from the stored table. A later run with the same ``output_dir`` opens
+    only the files that have landed since, and those that hold a page still in use.
     """
-    return ingest_all(open_pages(spark, data_dir, landing_dir), output_dir, SOURCES, file_format, strict)[1]
+    with page_index(open_landing(spark, data_dir, landing_dir), SOURCES, output_dir) as index:
+        return ingest_all(index, output_dir, SOURCES, file_format, strict)[1]
 
 
 def _ingest_every_page(
@@ -153,7 +152,7 @@ def ingest_stat_exports(
     The listing has the columns that say who and when, and all others as numbers in ``stats``, in the order
     of the record's layout.
     """
-    records = stage_by_table(read_records(open_pages(spark, data_dir, landing_dir), EXPORTS))
+    records = stage_by_table(read_records(read_pages(spark, data_dir, landing_dir), EXPORTS))
     store_tables(records, EXPORTS, output_dir, "stat_exports", file_format)
 
     names = {table: list(source.layout) for table, source in EXPORTS.items()}
@@ -178,7 +177,7 @@ def ingest_game_feed(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Store and return the records of all pages of the colon-separated player-game feed."""
-    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named("player_games")
+    pages, sources = read_pages(spark, data_dir, landing_dir), sources_named("player_games")
     return _ingest_every_page(pages, sources, output_dir, "game_feed", file_format)["player_games"]
 
 
@@ -191,7 +190,7 @@ def ingest_salary_pages(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Store the salary lists of both fantasy sites, a table each, and return them together."""
-    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named(*SALARY_TABLES)
+    pages, sources = read_pages(spark, data_dir, landing_dir), sources_named(*SALARY_TABLES)
     sites = _ingest_every_page(pages, sources, output_dir, "salary_pages", file_format)
     return project_columns(union_tagged(sites, "table_name"), [*LINEAGE, "table_name", *layouts.SALARIES])
 
@@ -205,7 +204,7 @@ def ingest_batted_ball_board(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Store and return the batted-ball leaderboard, which its pages hold in a script variable."""
-    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named("statcast_batters")
+    pages, sources = read_pages(spark, data_dir, landing_dir), sources_named("statcast_batters")
     return _ingest_every_page(pages, sources, output_dir, "batted_ball_board", file_format)["statcast_batters"]
 
 
@@ -218,7 +217,7 @@ def ingest_odds(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Store and return the betting lines and projected runs of all schedule pages."""
-    pages, sources = open_pages(spark, data_dir, landing_dir), sources_named("vegas_lines")
+    pages, sources = read_pages(spark, data_dir, landing_dir), sources_named("vegas_lines")
     return _ingest_every_page(pages, sources, output_dir, "odds", file_format)["vegas_lines"].drop("run_date")
 
 
@@ -233,7 +232,7 @@ def ingest_forecast(
 ) -> DataFrame:
     """Store and return the weather at game time from all forecast pages, allowing for roofs and domes."""
     sources = {"weather_today": Source(ForecastPage(tuple(always_roofed)), layouts.FORECAST)}
-    stored = _ingest_every_page(open_pages(spark, data_dir, landing_dir), sources, output_dir, "forecast", file_format)
+    stored = _ingest_every_page(read_pages(spark, data_dir, landing_dir), sources, output_dir, "forecast", file_format)
     return stored["weather_today"].drop("run_date")
 
 
@@ -261,7 +260,8 @@ def stack_split_exports(spark: SparkSession, data_dir: str, output_dir: str | No
     The stored table ``stat_splits`` has every column of the three layouts; the main ones are returned.
     """
     everything = sources_named(*BATTER_SPLITS, *PITCHER_SPLITS, *TEAM_SPLITS)
-    records = stage_by_table(read_records(read_pages(spark, data_dir), everything, newest_only=True))
+    pages = newest_pages(open_landing(spark, data_dir), everything, output_dir)
+    records = stage_by_table(read_records(pages, everything))
     families = {
         family: typed_rows(pages_of(records, sources_named(*names)), SOURCES[names[0]])
         for family, names in _SPLIT_FAMILIES.items()

@@ -1,6 +1,7 @@
 """Single steps of ingestion, each applied to all landed pages of a table.
 
-When a provider changes its pages, these show how far the parsing still gets.
+When a provider changes its pages, these show how far the parsing still gets. Those that look at the newest pages
+alone take the daily ingestion's output as ``index_dir``, and then open only the files that hold those pages.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,8 @@ from dugout.plans import job
 from dugout.plans.links import audit_links
 from dugout.sources.formats import SalaryPage, forecast
 from dugout.sources.formats.base import name_fields
-from dugout.sources.landing import read_pages
+from dugout.sources.landing import open_landing, read_pages
+from dugout.sources.page_index import newest_pages
 from dugout.sources.records import IS_GOOD_RECORD, pages_of, read_records, stored_rows
 from dugout.sources.registry import SALARY_TABLES, SOURCES, sources_named
 from dugout.sources.tables import StoredTables
@@ -27,9 +29,9 @@ def _good_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return read_records(read_pages(spark, data_dir), sources_named(*names)).where(IS_GOOD_RECORD)
 
 
-def _current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    records = read_records(read_pages(spark, data_dir), sources_named(name), newest_only=True)
-    return stored_rows(records, name, SOURCES[name])
+def _current_tables(spark: SparkSession, data_dir: str, index_dir: str | None, *names: str) -> list[DataFrame]:
+    pages = newest_pages(open_landing(spark, data_dir), sources_named(*names), index_dir)
+    return [stored_rows(read_records(pages, sources_named(name)), name, SOURCES[name]) for name in names]
 
 
 def _per_block(spark: SparkSession, data_dir: str, *fields: str, **derived: Column) -> DataFrame:
@@ -39,28 +41,28 @@ def _per_block(spark: SparkSession, data_dir: str, *fields: str, **derived: Colu
 
 
 @job
-def current_game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_game_feed(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The feed rows of each division's newest sound page."""
-    return _current_table(spark, data_dir, "player_games")
+    return _current_tables(spark, data_dir, index_dir, "player_games")[0]
 
 
 @job
-def current_dk_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_dk_salaries(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The dk salaries of each division's newest sound page."""
-    return _current_table(spark, data_dir, "draftkings")
+    return _current_tables(spark, data_dir, index_dir, "draftkings")[0]
 
 
 @job
-def current_batted_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_batted_balls(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The batted-ball board of each division's newest sound page."""
-    return _current_table(spark, data_dir, "statcast_batters")
+    return _current_tables(spark, data_dir, index_dir, "statcast_batters")[0]
 
 
 @job
-def audit_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_current_pages(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The link audit of the newest downloads, which shows newcomers before they reach the stored tables."""
     names = ("player_games", "fg_batters", "fg_pitchers", "statcast_batters")
-    downloads = {name: _current_table(spark, data_dir, name) for name in names}
+    downloads = dict(zip(names, _current_tables(spark, data_dir, index_dir, *names), strict=True))
     return audit_links(StoredTables(spark, data_dir).replacing(**downloads))
 
 

@@ -16,7 +16,8 @@ from dugout.plans import job
 from dugout.plans.games import id_pairs, venue_parks
 from dugout.plans.matrix import store_matrix
 from dugout.settings import RUN_DATE
-from dugout.sources.landing import read_pages
+from dugout.sources.landing import Landing, open_landing
+from dugout.sources.page_index import newest_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import TEAM_SPLITS, sources_named
 from dugout.sources.tables import StoredTables, Tables
@@ -58,9 +59,10 @@ def _pitchers(tables: Tables) -> DataFrame:
     return _means(union_all([seasons, splits]).join(id_pairs(tables["player_link"]), "fg_id"), ["mlb_id"], means)
 
 
-def _opponents(pages: DataFrame) -> DataFrame:
+def _opponents(landing: Landing) -> DataFrame:
     """Per club code and pitching hand: how the club bats, from the current team exports."""
-    exports = parse_pages(pages, sources_named(*TEAM_SPLITS), ["team", *_OPPONENT_STATS], newest_only=True)
+    sources = sources_named(*TEAM_SPLITS)
+    exports = parse_pages(newest_pages(landing, sources), sources, ["team", *_OPPONENT_STATS])
     clubs = exports.withColumns({"oppt": F.lower("team"), "split": F.substring_index("table_name", "_", -1)})
     return _means(clubs, ["oppt", "split"], {name: name for name in _OPPONENT_STATS})
 
@@ -70,16 +72,16 @@ def _parks(tables: Tables) -> DataFrame:
     return _means(venue_parks(tables), ["venue"], {f"{name}_pf": name for name in _PARK_STATS})
 
 
-def pitcher_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The starts as (train, valid), with imputed features and with ``guru_id`` as a last column."""
+def pitcher_rows(tables: Tables, landing: Landing, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The starts as (train, valid), with imputed features."""
     starts = validly_dated(filter_role(tables["player_games"], value="P").where("gs = 1"))
     starts = join_derived_key(starts, _parks(tables), "venue", derive_venue())
-    starts = join_split(starts, _opponents(pages), "oppt", pitcher_hand_split("hand"), "_opp")
+    starts = join_split(starts, _opponents(landing), "oppt", pitcher_hand_split("hand"), "_opp")
     starts = lookup(starts, _pitchers(tables), {"mlb_id": "mlb_id"}).withColumn("venue_split", home_away_split())
     at_venue = "CASE venue_split WHEN 'home' THEN {0}_home WHEN 'away' THEN {0}_away END"
     starts = with_expressions(starts, {f"{name}_ha": at_venue.format(name) for name in _VENUE_STATS})
 
-    merged = stage(project_columns(starts, [*PITCHER_IDS, *PITCHER_FEATURES, *PITCHER_TARGETS, "guru_id"]))
+    merged = stage(project_columns(starts, [*PITCHER_IDS, *PITCHER_FEATURES, *PITCHER_TARGETS]))
     train, today = split_by_date(impute_mean(merged, PITCHER_FEATURES), "game_date", run_date)
     return train, blank_targets(today, PITCHER_TARGETS)
 
@@ -89,5 +91,5 @@ def build_pitcher_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Build the starting pitchers' training and scoring rows, and store both as the day's snapshots."""
-    train, valid = pitcher_rows(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date)
-    return store_matrix(train.drop("guru_id"), valid.drop("guru_id"), output_dir, "pitchers", run_date)
+    train, valid = pitcher_rows(StoredTables(spark, data_dir), open_landing(spark, data_dir), run_date)
+    return store_matrix(train, valid, output_dir, "pitchers", run_date)

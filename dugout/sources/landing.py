@@ -1,6 +1,7 @@
 """Downloads as a table of *pages*: ``PAGE_COLUMNS`` and the decoded ``text``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from dugout import workspace
 from dugout.layouts import LANDED_PAGES, ddl
 from dugout.operators.rows import require
+from dugout.sources.files import data_files, origin, readable_path
 
 LATIN_1 = "ISO-8859-1"
 
@@ -22,15 +24,9 @@ _FETCHED_AT_PARTS = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)"
 _LANDING_PATH = r"/table_name=([^/]*)/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
 
 
-def decode_pages(landed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """Turn downloads with a binary ``body`` into pages."""
-    return landed.select(*PAGE_COLUMNS, F.decode("body", encoding).alias("text"))
-
-
-def read_pages(spark: SparkSession, data_dir: str, encoding: str = LATIN_1) -> DataFrame:
-    """The pages of a data folder's ``landed_pages`` table."""
-    landed = spark.read.schema(ddl(LANDED_PAGES)).parquet(f"{data_dir}/landed_pages.parquet")
-    return decode_pages(landed, encoding)
+def decode_pages(landed: DataFrame, encoding: str = LATIN_1, *more: Column) -> DataFrame:
+    """Turn downloads with a binary ``body`` into pages, followed by ``more`` columns."""
+    return landed.select(*PAGE_COLUMNS, F.decode("body", encoding).alias("text"), *more)
 
 
 def newest_page_first() -> list[Column]:
@@ -70,19 +66,72 @@ def _page_columns() -> dict[str, Column]:
     }
 
 
-def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1) -> DataFrame:
-    """The pages of a folder of raw downloads laid out by ``landing_path``, each read whole on an executor.
+@dataclass(frozen=True)
+class LandedTable:
+    """Downloads as the rows of a Parquet file or folder, which may be partitioned."""
 
-    A filter on ``table_name`` leaves the other tables' files unread. ``stray_files`` are passed over.
-    """
-    if not workspace.exists(spark, root):
-        raise FileNotFoundError(f"No landing folder at {root}")
-    folders = workspace.glob(spark, f"{root}/table_name=?*/run_date=????-??-??")
-    files = spark.read.load(folders, "binaryFile", basePath=root, pathGlobFilter="*.page")
-    # Without any file, Spark finds no partition columns.
-    table_name = F.col("table_name") if "table_name" in files.columns else F.lit(None)
-    told = {"table_name": table_name.cast("string"), **_page_columns()}
-    return decode_pages(require(files.withColumns(told), *told).withColumnRenamed("content", "body"), encoding)
+    spark: SparkSession
+    path: str
+    encoding: str = LATIN_1
+
+    def files(self) -> DataFrame:
+        """Each ``file`` and its ``stamp``. None is opened."""
+        return data_files(self.spark, self.path)
+
+    def pages(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The pages in some files, by default in all, each with its ``file`` and that one's ``stamp``."""
+        reader = self.spark.read.schema(ddl(LANDED_PAGES))
+        if files and not workspace.is_file(self.spark, self.path):
+            reader = reader.option("basePath", self.path)
+        paths = [self.path] if files is None else map(readable_path, files)
+        return decode_pages(reader.parquet(*paths), self.encoding, *origin())
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """Downloads as raw files laid out by ``landing_path``, each read whole on an executor."""
+
+    spark: SparkSession
+    path: str
+    encoding: str = LATIN_1
+
+    def files(self) -> DataFrame:
+        """Each ``file`` and its ``stamp``. None is opened."""
+        return self.pages().select("file", "stamp")
+
+    def pages(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The pages in some files, by default in all, each with its ``file`` and that one's ``stamp``.
+
+        A filter on ``table_name`` leaves the other tables' files unread. ``stray_files`` are passed over.
+        """
+        if not workspace.exists(self.spark, self.path):
+            raise FileNotFoundError(f"No landing folder at {self.path}")
+        days = f"{self.path}/table_name=?*/run_date=????-??-??"
+        paths = workspace.glob(self.spark, days) if files is None else list(map(readable_path, files))
+        found = self.spark.read.load(paths, "binaryFile", basePath=self.path, pathGlobFilter="*.page")
+        # Without any file, Spark finds no partition columns.
+        table_name = F.col("table_name") if "table_name" in found.columns else F.lit(None)
+        told = {"table_name": table_name.cast("string"), **_page_columns()}
+        landed = require(found.withColumns(told | {"body": F.col("content")}), *told)
+        return decode_pages(landed, self.encoding, *origin())
+
+
+Landing = LandedTable | LandingFolder
+
+
+def open_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> Landing:
+    """The raw files in ``landing_dir`` if there is one, otherwise the data folder's table ``landed_pages``."""
+    return LandingFolder(spark, landing_dir) if landing_dir else LandedTable(spark, f"{data_dir}/landed_pages.parquet")
+
+
+def read_pages(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """All pages of ``open_landing``."""
+    return open_landing(spark, data_dir, landing_dir).pages().drop("file", "stamp")
+
+
+def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1) -> DataFrame:
+    """All pages of a ``LandingFolder``."""
+    return LandingFolder(spark, root, encoding).pages().drop("file", "stamp")
 
 
 def stray_files(spark: SparkSession, root: str, tables: Iterable[str]) -> DataFrame:
@@ -103,8 +152,3 @@ def unseen_pages(pages: DataFrame, seen: DataFrame) -> DataFrame:
     (earliest,) = waiting.selectExpr("string(min(fetched_at))").first()
     recent = pages.where(F.col("fetched_at") >= F.lit(earliest).cast("timestamp_ntz"))
     return recent.join(waiting, "page_id", "left_semi")
-
-
-def open_pages(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
-    """The pages of ``landing_dir`` if there is one, otherwise those of the data folder."""
-    return read_landing_folder(spark, landing_dir) if landing_dir else read_pages(spark, data_dir)

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from dugout.functions.core import text_literal
 from dugout.layouts import Layout
 from dugout.operators.columns import evaluate_once, project_columns, with_expressions
-from dugout.operators.ranking import descending, first_per_key
 from dugout.sources.formats import PageFormat
-from dugout.sources.landing import PAGE_AGE, PAGE_COLUMNS
+from dugout.sources.landing import PAGE_COLUMNS
 from dugout.sources.registry import Source, Sources
-from dugout.workspace import stage, stage_finely
+from dugout.workspace import stage_finely
 
 RECORD_COLUMNS = (*PAGE_COLUMNS, "record_no")
 IS_GOOD_RECORD = "record_no > 0 AND reason IS NULL"
@@ -82,8 +81,8 @@ def pages_of(pages: DataFrame, sources: Sources) -> DataFrame:
     return pages.where(_is_one_of(list(sources)))
 
 
-def check_pages(pages: DataFrame, sources: Sources) -> DataFrame:
-    """Replace each page's text by ``parts`` and ``fault``.
+def check_pages(pages: DataFrame, sources: Sources, *more: str) -> DataFrame:
+    """Replace each page's text by ``parts`` and ``fault``, and keep ``more`` columns.
 
     A sound page has no fault, and its parts are its header followed by its records. A broken page, or
     one of a table outside ``sources``, has its whole text as its only part.
@@ -92,27 +91,10 @@ def check_pages(pages: DataFrame, sources: Sources) -> DataFrame:
     unusable = f"CASE WHEN width IS NULL THEN '{_UNKNOWN_TABLE}' WHEN text IS NULL OR text = '' THEN 'empty page' END"
     fault = F.coalesce(F.expr(unusable), _by_format(sources, lambda steps: steps.page_fault))
     return evaluate_once(split, fault=fault).selectExpr(
-        *PAGE_COLUMNS, "if(fault IS NULL, parts, array(text)) AS parts", "fault"
+        *PAGE_COLUMNS, "if(fault IS NULL, parts, array(text)) AS parts", "fault", *more
     )
 
 
-def judge_pages(pages: DataFrame, sources: Sources) -> DataFrame:
-    """Each page's *verdict*: its ``PAGE_COLUMNS`` and whether it ``is_sound``."""
-    return check_pages(pages, sources).selectExpr(*PAGE_COLUMNS, "fault IS NULL AS is_sound")
-
-
-def current_page_ids(verdicts: DataFrame) -> DataFrame:
-    """The ``page_id`` of each division's newest sound page for each table, and of every broken page."""
-    judged = verdicts.selectExpr(*PAGE_COLUMNS, "if(is_sound, NULL, page_id) AS broken_id")
-    return first_per_key(judged, ["table_name", "division", "broken_id"], descending(PAGE_AGE)).select("page_id")
-
-
-def current_pages(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The pages of ``current_page_ids``. They are chosen from the verdicts, so no text is sorted or shuffled."""
-    # Staged, so that Spark knows how few ids there are and brings them to the pages.
-    return pages.join(stage(current_page_ids(verdicts)), "page_id", "left_semi")
-
-
 def split_records(checked: DataFrame, sources: Sources) -> DataFrame:
     """One row per record of checked pages: ``RECORD_COLUMNS``, ``text``, ``fields`` and ``reason``.
 
@@ -165,19 +147,14 @@ def stored_rows(records: DataFrame, name: str, source: Source) -> DataFrame:
     return rows.drop(*[column for column in RECORD_COLUMNS if column not in LINEAGE])
 
 
-def read_records(pages: DataFrame, sources: Sources, newest_only: bool = False) -> DataFrame:
-    """The records of the given tables, optionally only those of each division's newest sound page."""
-    pages = pages_of(pages, sources)
-    if newest_only:
-        pages = current_pages(pages, judge_pages(pages, sources))
-    return split_records(check_pages(pages, sources), sources)
+def read_records(pages: DataFrame, sources: Sources) -> DataFrame:
+    """The records of the given tables."""
+    return split_records(check_pages(pages_of(pages, sources), sources), sources)
 
 
-def parse_pages(
-    pages: DataFrame, sources: Sources, columns: Sequence[str] | None = None, newest_only: bool = False
-) -> DataFrame:
+def parse_pages(pages: DataFrame, sources: Sources, columns: Sequence[str] | None = None) -> DataFrame:
     """The typed rows of one table, or of several tables that share a source."""
     source, *others = sources.values()
     if any(other is not source for other in others):
         raise ValueError(f"Tables differ in format or layout: {', '.join(sources)}")
-    return typed_rows(read_records(pages, sources, newest_only), source, columns)
+    return typed_rows(read_records(pages, sources), source, columns)
