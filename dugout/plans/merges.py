@@ -1,11 +1,13 @@
 """Merging landed pages into the stored history tables.
 
 A merged table lives in ``<output_dir>/<table>``, and the first merge starts from the table in the data folder.
-A later one parses only the pages that it has not seen and rewrites only the files that hold their keys. Rows
+A later one parses only the pages that it has not seen and rewrites only the days' files that hold their keys. Rows
 remember the record that they came from in ``source_`` columns, which is how a late page is kept from overwriting
 a newer one.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout import workspace
@@ -17,6 +19,7 @@ from dugout.operators.merging import replace_groups
 from dugout.plans import job
 from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages, unseen_pages
 from dugout.sources.merged_table import MergedTable
+from dugout.sources.page_index import PageIndex
 from dugout.sources.records import (
     IS_GOOD_RECORD,
     LINEAGE,
@@ -30,18 +33,34 @@ from dugout.sources.records import (
 from dugout.sources.registry import SOURCES, sources_named
 from dugout.sources.tables import read_table
 
-# For each table: the key that is replaced as a unit, and the age by which the newest records are chosen.
+
+class MergeRule(NamedTuple):
+    """The ``keys`` that are replaced as a unit, and the ``age`` by which the newest records are chosen.
+
+    ``range_key`` is the one of the keys whose values lie close together on one day.
+    """
+
+    keys: tuple[str, ...]
+    age: tuple[str, ...]
+    range_key: str
+
+
 # A feed key takes one record. Logs have no game number, so a day takes all its records on one page.
 MERGE_RULES = {
-    "player_games": (("guru_id", "game_id"), RECORD_AGE),
-    "fg_batters_daily": (("fg_id", "game_date"), PAGE_AGE),
+    "player_games": MergeRule(("guru_id", "game_id"), RECORD_AGE, "game_id"),
+    "fg_batters_daily": MergeRule(("fg_id", "game_date"), PAGE_AGE, "game_date"),
 }
 
 
 def merged_table(spark: SparkSession, output_dir: str, name: str) -> MergedTable:
     """The stored history of a table in ``MERGE_RULES``."""
-    source = {f"source_{column}": {**LANDED_PAGES, **LINEAGE}[column] for column in MERGE_RULES[name][1]}
-    return MergedTable(spark, f"{output_dir}/{name}", ddl({**SOURCES[name].layout, **source, "action": "string"}))
+    source = {f"source_{column}": {**LANDED_PAGES, **LINEAGE}[column] for column in MERGE_RULES[name].age}
+    schema = ddl({**SOURCES[name].layout, **source, "action": "string"})
+    return MergedTable(spark, f"{output_dir}/{name}", schema, "game_date", MERGE_RULES[name].range_key)
+
+
+def _merged_page_ids(table: MergedTable) -> DataFrame:
+    return table.notes("pages", "page_id bigint")
 
 
 def merge_rejects(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -57,19 +76,13 @@ def _first_version(seed: DataFrame, incoming: DataFrame) -> DataFrame:
     return with_expressions(parse_columns(with_date(seed), texts), no_source)
 
 
-def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
-    """Merge the new pages of table ``name`` into its history, or at first into ``seed``, and return all of it.
-
-    ``action`` tells what this merge did to each row.
-    """
-    sources, (keys, age) = sources_named(name), MERGE_RULES[name]
-    table, version = merged_table(pages.sparkSession, output_dir, name), {part: f"source_{part}" for part in age}
-    is_first, pages = not table.merges(), pages_of(pages, sources)
-    new_pages = pages if is_first else unseen_pages(pages, table.notes("pages", "page_id bigint"))
+def _merge_new(new_pages: DataFrame, seed: DataFrame, name: str, table: MergedTable) -> DataFrame:
+    sources, (keys, age, _) = sources_named(name), MERGE_RULES[name]
+    is_first, version = not table.merges(), {part: f"source_{part}" for part in age}
     records = workspace.stage(without_good_text(typed_with_key(read_records(new_pages, sources), SOURCES[name], keys)))
     incoming = project_columns(records.where(IS_GOOD_RECORD), [*SOURCES[name].layout, *version], version)
 
-    touched = [] if is_first else table.files_holding(incoming.select(*keys))
+    touched = [] if is_first else table.files_holding(incoming, keys)
     stored = _first_version(seed, incoming) if is_first else table.read(touched).drop("action", "commit")
     merged = replace_groups(stored, incoming, keys, list(version.values()))
     page_ids = records.where("record_no = 0").select("page_id")
@@ -77,6 +90,21 @@ def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -
     return with_expressions(table.read(), {"action": f"if(commit = {number}, action, 'kept')"}).drop("commit")
 
 
+def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
+    """Merge the new pages of table ``name`` into its history, or at first into ``seed``, and return all of it.
+
+    ``action`` tells what this merge did to each row.
+    """
+    table, pages = merged_table(pages.sparkSession, output_dir, name), pages_of(pages, sources_named(name))
+    return _merge_new(unseen_pages(pages, _merged_page_ids(table)) if table.merges() else pages, seed, name, table)
+
+
+def merge_indexed_pages(index: PageIndex, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
+    """``merge_pages`` that opens only the files which hold new pages."""
+    table = merged_table(seed.sparkSession, output_dir, name)
+    return _merge_new(index.of(sources_named(name)).without(_merged_page_ids(table)).fetch(), seed, name, table)
+
+
 def _merge_stored(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
     root = output_dir or workspace.fresh_folder(spark, "history")
     return merge_pages(read_pages(spark, data_dir), read_table(spark, data_dir, name), name, root)

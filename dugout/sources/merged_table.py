@@ -1,9 +1,11 @@
 """A table that a merge changes by rewriting only the files that hold its keys.
 
 Each merge writes its rows, and any notes that go with them, as commits of one new number. It then publishes a
-manifest that lists the table's files. Readers go by the last manifest, so a stop leaves the old table or the new
-one, and the notes of a stopped merge never show. Rows stay in the order in which they arrived, so corrections to
-recent days touch only recent files.
+manifest that lists the finished merges and the table's files. Readers go by the last manifest, so a stop leaves
+the old table or the new one, and the notes of a stopped merge never show.
+
+A file holds rows of one day only, however the merge was planned, so a correction rewrites no other day. The manifest
+has the range of one key in each file, so the search for the corrected rows opens few others.
 """
 
 import json
@@ -13,60 +15,90 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout import workspace
+from dugout.operators.columns import summarise
+from dugout.operators.rows import require
 from dugout.sources.commits import CommitFolder
+from dugout.sources.storage import write_version
 
-_ROWS = "rows"
-
+ROWS, MANIFESTS = "rows", "manifests"
+MANIFEST_SCHEMA = "merges array<bigint>, files array<struct<path: string, low: string, high: string>>"
 
-def _relative(file: str) -> str:
-    return file.rpartition(f"/{_ROWS}/")[2]
+_FILE = f"substring_index(_metadata.file_path, '/{ROWS}/', -1) AS path"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """The table under ``path``, whose rows have the columns in ``schema``. There must be one writer at a time."""
+    """The table under ``path``, whose rows have the columns in ``schema``. There must be one writer at a time.
+
+    Rows are filed by the date column ``day``. ``range_key`` is a text or date column that is part of every key.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    day: str
+    range_key: str
 
-    def _numbers(self, pattern: str) -> list[int]:
+    def _last_number(self, pattern: str) -> int:
         paths = workspace.glob(self.spark, f"{self.path}/{pattern}")
-        return sorted(int(re.findall(r"\d+", path)[-1]) for path in paths)
+        return max((int(re.findall(r"\d+", path)[-1]) for path in paths), default=-1)
+
+    def _manifest(self) -> dict:
+        if (number := self._last_number(f"{MANIFESTS}/*.json")) < 0:
+            return {"merges": [], "files": []}
+        return json.loads(workspace.read_text(self.spark, f"{self.path}/{MANIFESTS}/{number}.json"))
+
+    def _ranges(self, rows: DataFrame, group: str) -> list[dict]:
+        spans = {"low": f"min(string({self.range_key}))", "high": f"max(string({self.range_key}))"}
+        return [row.asDict() for row in summarise(rows, [F.expr(group)], **spans).collect()]
 
     def merges(self) -> list[int]:
         """The numbers of the finished merges, oldest first."""
-        return self._numbers("manifests/*.json")
+        return self._manifest()["merges"]
 
     def files(self) -> list[str]:
         """The files that make up the table now."""
-        manifests = [f"{self.path}/manifests/{number}.json" for number in self.merges()]
-        return json.loads(workspace.read_text(self.spark, manifests[-1])) if manifests else []
+        return [file["path"] for file in self._manifest()["files"]]
 
     def read(self, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of some files, by default of all, with the number of the merge that wrote them in ``commit``."""
-        paths = [f"{self.path}/{_ROWS}/{file}" for file in (self.files() if files is None else files)]
-        reader = self.spark.read.schema(f"{self.schema}, commit int")
-        return reader.option("basePath", f"{self.path}/{_ROWS}").parquet(*paths) if paths else reader.parquet()
-
-    def files_holding(self, keys: DataFrame) -> list[str]:
-        """The files with a row that matches one of ``keys``. Only those columns are read."""
-        located = self.read().selectExpr(*keys.columns, "_metadata.file_path AS _file")
-        files = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        return [_relative(file) for (file,) in files.collect()]
+        paths = [f"{self.path}/{ROWS}/{file}" for file in (self.files() if files is None else files)]
+        return self.spark.read.schema(f"{self.schema}, commit int").parquet(*paths)
+
+    def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The files in which one of the ``keys`` of some rows occurs, even under another day.
+
+        Only the keys are read, and only of the files whose range meets that of one of the rows' days.
+        """
+        wanted = self._ranges(require(rows, self.range_key), self.day)
+        near = [
+            file["path"]
+            for file in self._manifest()["files"]
+            if file["low"] is not None and any(file["low"] <= w["high"] and w["low"] <= file["high"] for w in wanted)
+        ]
+        holding = self.read(near).selectExpr(*keys, _FILE).join(rows, list(keys), "left_semi")
+        return [path for (path,) in holding.select("path").distinct().collect()]
 
     def notes(self, name: str, schema: str) -> DataFrame:
         """What all finished merges noted under a name."""
         return CommitFolder(self.spark, f"{self.path}/{name}").read(self.merges(), schema).drop("commit")
 
+    def _write_rows(self, rows: DataFrame, number: int) -> list[dict]:
+        """Write a commit's rows by day, and describe its files. Rebalancing splits a day that is too large."""
+        filed = rows.selectExpr("*", f"{number} AS commit", f"{self.day} AS day").hint("rebalance", "day")
+        folder = write_version(filed, f"{self.path}/{ROWS}/commit={number}", partition_by=["day"])
+        return self._ranges(self.spark.read.schema(self.schema).parquet(folder), _FILE)
+
     def replace(self, files: Sequence[str], rows: DataFrame, **notes: DataFrame) -> int:
         """Put ``rows`` in the place of some files, and return the number of this merge."""
-        number = max(self._numbers("*/commit=*"), default=-1) + 1
-        folders = [(CommitFolder(self.spark, f"{self.path}/{name}"), df) for name, df in {_ROWS: rows, **notes}.items()]
-        workspace.run_together(self.spark, [partial(folder.write, df, number) for folder, df in folders])
-        written = workspace.glob(self.spark, f"{self.path}/{_ROWS}/commit={number}/*/*.parquet")
-        listed = sorted({*self.files(), *map(_relative, written)} - set(files))
-        workspace.publish_text(self.spark, f"{self.path}/manifests/{number}.json", json.dumps(listed, indent=0))
+        before, replaced = self._manifest(), set(files)
+        number = max([self._last_number("*/commit=*"), *before["merges"]]) + 1
+        noting = [partial(CommitFolder(self.spark, f"{self.path}/{name}").write, notes[name], number) for name in notes]
+        written, *_ = workspace.run_together(self.spark, [partial(self._write_rows, rows, number), *noting])
+        kept = [file for file in before["files"] if file["path"] not in replaced]
+        manifest = {"merges": [*before["merges"], number], "files": kept + written}
+        workspace.publish_text(self.spark, f"{self.path}/{MANIFESTS}/{number}.json", json.dumps(manifest))
         return number

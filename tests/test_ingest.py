@@ -1,6 +1,7 @@
 """Ingestion, history and merges. Every page here, the damaged ones included, is made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -17,15 +18,27 @@ from dugout.plans.matrix_columns import MATRIX_COLUMNS
 from dugout.plans.merges import merge_game_logs, merge_rejects, merged_table, upsert_game_feed
 from dugout.settings import LANDING_DATE
 from dugout.sources.history import PageHistory
-from dugout.sources.landing import read_pages
+from dugout.sources.landing import open_landing, read_pages
+from dugout.sources.page_index import page_index
 from dugout.sources.records import LINEAGE
 from dugout.sources.records_sql import ALL_RECORDS
-from dugout.sources.registry import SOURCES, sources_named
+from dugout.sources.registry import SOURCES
 from dugout.sources.storage import read_current, write_current
 from dugout.sources.tables import StoredTables, read_table, stack_splits
-from dugout.sources.verdicts import page_verdicts
 from tests.pages import export_text, feed_text, forecast_block, odds_text
-from tests.support import assert_matches_sql, assert_rows, frame, page, run_sql, sample_dir, tuples, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    page,
+    run_sql,
+    sample_dir,
+    sample_rows,
+    session_settings,
+    tuples,
+    write_data_dir,
+)
+from tests.test_page_index import NO_BROADCASTS, scramble
 
 
 def test_current_tables_hold_each_divisions_newest_sound_page(spark, tmp_path):
@@ -51,29 +64,6 @@ def test_current_tables_hold_each_divisions_newest_sound_page(spark, tmp_path):
     assert_rows(refused.select("page_id", "level", "text"), [(3, "page", "503 busy"), (5, "record", "{}")])
 
 
-def test_a_later_ingestion_judges_only_new_pages(spark, tmp_path):
-    def ingest_odds(name: str, pages: list[dict]) -> list[tuple]:
-        landed = read_pages(spark, write_data_dir(tmp_path / name, landed_pages=pages))
-        tables, _ = ingest.ingest_all(landed, str(tmp_path / "out"), sources_named("vegas_lines"))
-        return tuples(tables["vegas_lines"].select("projected_runs"))
-
-    texts = odds_text(1.0), odds_text(2.0), "503 busy"
-    first, second, broken = (page(i, "vegas_lines", text, day=15 + i) for i, text in enumerate(texts, 1))
-    assert ingest_odds("two", [first, second]) == [(2.0,)]
-    assert ingest_odds("three", [first, second, broken]) == [(2.0,)]
-    assert ingest_odds("one withdrawn", [first, broken]) == [(1.0,)]
-    (folder,) = (tmp_path / "out" / "verdicts").iterdir()
-    stored = spark.read.parquet(str(folder)).select("commit", "page_id", "is_sound")
-    assert_rows(stored, [(0, 1, True), (0, 2, True), (1, 3, False)])
-
-
-def test_pages_are_judged_afresh_in_another_format(spark, tmp_path):
-    pages = read_pages(spark, write_data_dir(tmp_path, landed_pages=[page(1, "vegas_lines", odds_text(1.0))]))
-    for like, is_sound in (("statcast_batters", False), ("vegas_lines", True)):
-        with page_verdicts(pages, {"vegas_lines": SOURCES[like]}, str(tmp_path / "out")) as verdicts:
-            assert verdicts.first().is_sound == is_sound
-
-
 def test_strict_ingestion_fails_before_it_writes(spark, tmp_path):
     data_dir = write_data_dir(tmp_path / "data", landed_pages=[page(7, "vegas_lines", "[{}]")])
     with pytest.raises(ingest.RejectedInputError, match="Page 7, record 1 of vegas_lines: no team"):
@@ -163,7 +153,8 @@ def test_a_small_merge_reads_only_new_pages_rewrites_only_its_files_and_survives
     first = page(1, "player_games", feed_text({**game, "game_date": 20180615}, {}))
     upsert_game_feed(spark, write_data_dir(tmp_path / "a", player_games=stored, landed_pages=[first]), output)
     table = merged_table(spark, output, "player_games")
-    before, old_files = tuples(table.read()), set(table.files_holding(frame(spark, "game_id string", ("old",))))
+    old_game = frame(spark, "game_id string, game_date date", ("old", None))
+    before, old_files = tuples(table.read()), set(table.files_holding(old_game, ["game_id"]))
 
     # If the first page were parsed again, the other body that it has here would show.
     pages = [
@@ -182,6 +173,33 @@ def test_a_small_merge_reads_only_new_pages_rewrites_only_its_files_and_survives
     assert_rows(merge_rejects(spark, output, "player_games").select("page_id", "record_no"), [(1, 2), (2, 2)])
 
 
+def test_a_correction_opens_and_rewrites_only_its_days_files_even_without_broadcasts(spark, tmp_path):
+    def merge(number: int, row: dict) -> None:
+        landed = [page(10**9 + number, "player_games", feed_text(row), day=20 + number)]
+        upsert_game_feed(spark, write_data_dir(tmp_path / str(number), landed_pages=landed), output)
+
+    def days(files: set[str]) -> set[str]:
+        return {Path(file).parent.name.removeprefix("day=") for file in files}
+
+    output, games = str(tmp_path / "out"), sample_rows("sf0.01", "player_games")
+    old = next(row for row in games if row["game_date"] == 20180510 and row["guru_id"] and row["game_id"])
+    key, table = {name: old[name] for name in ("guru_id", "game_id")}, merged_table(spark, output, "player_games")
+    with session_settings(spark, NO_BROADCASTS):
+        upsert_game_feed(spark, sample_dir("sf0.01"), output)
+        before = set(table.files())
+        # The file of the rows without a valid date spans all games, so its keys are still searched.
+        for file in before:
+            if "day=2018" in file and "day=2018-05-10" not in file:
+                scramble(Path(table.path, "rows", file))
+        merge(1, key | {"game_date": 20180510, "dk_points": 99})
+        assert days(before ^ (corrected := set(table.files()))) == {"2018-05-10"} and len(before) > 40
+        merge(2, key | {"game_date": 20180401, "dk_points": 98})
+        merge(3, key | {"game_date": 20180402, "dk_points": 97})
+    assert days(changed := set(table.files()) - corrected) == {"2018-05-10", "2018-04-02"}
+    own = table.read(sorted(changed)).where("guru_id = {guru_id} AND game_id = '{game_id}'".format(**key))
+    assert_rows(own.select("game_date", "dk_points"), [(date(2018, 4, 2), 97.0)])
+
+
 def test_a_second_repair_keeps_what_was_edited_by_hand(spark, tmp_path):
     for number, links in enumerate([[(1, "wrong", "Al")], [(1, "right", "Al"), (2, "new", "Bo")]]):
         rows = [dict(zip(("mlb_id", "fg_id", "dk_name"), link, strict=True)) for link in links]
@@ -228,7 +246,8 @@ def test_daily_batch_scores_the_games_that_only_the_new_pages_know(spark, tmp_pa
 
 def test_csv_output_imports_as_a_data_folder_that_gives_the_same_matrix(spark, tmp_path):
     stored, root, imported = StoredTables(spark, sample_dir("sf0.001")), str(tmp_path / "csv"), str(tmp_path / "data")
-    current, _ = ingest.ingest_all(read_pages(spark, sample_dir("sf0.001")), root, file_format="csv")
+    with page_index(open_landing(spark, sample_dir("sf0.001")), SOURCES, root) as index:
+        current, _ = ingest.ingest_all(index, root, file_format="csv")
     for name in ("player_link", "team_link", "park_factor"):
         write_current(stored[name], f"{root}/by_hand", name, "csv")
 
