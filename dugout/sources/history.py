@@ -31,6 +31,8 @@ from dugout.sources.records import (
 )
 from dugout.sources.registry import SOURCES, Sources
 
+LEDGER, REJECTS = "ledger", "rejects"
+
 _LEDGER_SCHEMA = "page_id bigint, table_name string, division string, run_date date, status string"
 
 
@@ -60,11 +62,11 @@ class PageHistory:
 
     def pages(self) -> DataFrame:
         """The finished pages, each with the ``status`` ``sound`` or ``broken``."""
-        return self._of_finished_tables("ledger", _LEDGER_SCHEMA)
+        return self._of_finished_tables(LEDGER, _LEDGER_SCHEMA)
 
     def rejects(self) -> DataFrame:
         """The broken pages and bad records among the finished pages."""
-        return self._of_finished_tables("rejects", ddl(REJECT_LAYOUT))
+        return self._of_finished_tables(REJECTS, ddl(REJECT_LAYOUT))
 
     def tables(self) -> dict[str, DataFrame]:
         """Each table's typed records, with the page and position that they came from."""
@@ -95,8 +97,8 @@ class PageHistory:
         _, _, present = workspace.run_together(
             self.spark,
             [
-                partial(self._folder("ledger").write, ledger, number),
-                partial(self._folder("rejects").write, rejects(records), number),
+                partial(self._folder(LEDGER).write, ledger, number),
+                partial(self._folder(REJECTS).write, rejects(records), number),
                 ledger.select("table_name").distinct().collect,
             ],
         )
