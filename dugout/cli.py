@@ -62,10 +62,15 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.function(spark, **{name: getattr(options, name) for name in names})
 
 
+def _stream_settings(function: Callable) -> list[inspect.Parameter]:
+    return [found for found in inspect.signature(function).parameters.values() if found.default is not found.empty]
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inbox, names = Inbox(spark, options.inbox, options.files_per_batch), inspect.signature(options.function).parameters
     inputs = {name: stream(inbox) for name, stream in _STREAMED_INPUTS.items() if name in names}
     inputs |= {name: read_table(spark, options.data_dir, name) for name in _STATIC_INPUTS if name in names}
+    inputs |= {setting.name: getattr(options, setting.name) for setting in _stream_settings(options.function)}
     job = options.function(**inputs, output_dir=options.output_dir)
     job.start(options.every).awaitTermination()
     return job.read()
@@ -96,6 +101,8 @@ def build_parser(jobs: Sequence[Callable[..., DataFrame]] = ()) -> argparse.Argu
         command.add_argument("--output-dir", required=True, help="where the tables and the saved progress are kept")
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         command.add_argument("--files-per-batch", type=int)
+        for setting in _stream_settings(function):
+            _add_option(command, setting)
         if inspect.signature(function).parameters.keys() & set(_STATIC_INPUTS):
             command.add_argument("--data-dir", required=True, help="the folder of the crosswalk tables")
     return parser

@@ -1,5 +1,7 @@
 """Streaming jobs on rows of the game feed and the game logs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from dugout.functions.baseball import BOX_SCORE
@@ -13,9 +15,6 @@ from dugout.plans.matrix import LABEL_KEYS
 from dugout.plans.matrix_columns import POINT_TARGETS, TARGETS
 from dugout.streaming.sinks import StreamJob, keep_appending, keep_updated
 
-# Saved state depends on this number, so a stream that is to use another must start afresh.
-_SALTS = 4
-
 
 def team_week_totals(games: DataFrame, output_dir: str) -> StreamJob:
     """Keep each club's batting totals per week. A row that the feed repeats exactly counts once."""
@@ -48,26 +47,33 @@ def unlinked_feed_players(games: DataFrame, player_link: DataFrame, output_dir:
     return keep_updated(players, keys, output_dir, "unlinked_players")
 
 
-def _salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+def _salted(rows: DataFrame, own: str, other: str, salts: dict[str, int]) -> DataFrame:
     """Give each row one salt of its own side, which a replay finds again, and repeat it for each of the other's."""
     return rows.selectExpr(
-        "*", f"int(pmod(xxhash64(*), {_SALTS})) AS {own}", f"explode(sequence(0, {_SALTS - 1})) AS {other}"
+        "*", f"int(pmod(xxhash64(*), {salts[own]})) AS {own}", f"explode(sequence(0, {salts[other] - 1})) AS {other}"
     )
 
 
-def labelled_games(games: DataFrame, logs: DataFrame, player_link: DataFrame, output_dir: str) -> StreamJob:
+def labelled_games(
+    games: DataFrame, logs: DataFrame, player_link: DataFrame, output_dir: str, game_salts: int = 4, log_salts: int = 4
+) -> StreamJob:
     """Label each hitter game with its box score as soon as both have arrived, in whichever order.
 
     Spark cannot split a hot key of a stream join, so each player-day is spread over a grid of salts in which a
-    game and a log meet exactly once.
+    game and a log meet exactly once. A task gets one in ``game_salts`` of a hot day's games, and the state holds each
+    log that many times; likewise for ``log_salts``. So give many salts to a side that can be hot and 1 to one that
+    cannot. Both are recorded with the stream's progress, and cannot change afterwards.
     """
-    game, salts = ["guru_id", "game_id", "mlb_id", *LABEL_KEYS], ["game_salt", "log_salt"]
-    hitters = validly_dated(_salted(filter_role(games), *salts)).join(require(player_link, "fg_id"), "mlb_id")
-    outcomes = validly_dated(_salted(require(logs, "fg_id"), *reversed(salts)))
+    if min(game_salts, log_salts) < 1:
+        raise ValueError("Each side needs at least one salt")
+    game, salts = ["guru_id", "game_id", "mlb_id", *LABEL_KEYS], {"game_salts": game_salts, "log_salts": log_salts}
+    hitters = validly_dated(_salted(filter_role(games), *salts, salts)).join(require(player_link, "fg_id"), "mlb_id")
+    outcomes = validly_dated(_salted(require(logs, "fg_id"), *reversed(salts), salts))
     labelled = join_labels(
         project_columns(hitters, [*game, *salts, *POINT_TARGETS]),
         project_columns(outcomes, [*LABEL_KEYS, *salts, *BOX_SCORE]),
         [*LABEL_KEYS, *salts],
         "_bd",
     )
-    return keep_appending(project_columns(labelled, [*game, *TARGETS]), output_dir, "labelled_games")
+    stream = keep_appending(project_columns(labelled, [*game, *TARGETS]), output_dir, "labelled_games")
+    return replace(stream, settings=salts)

@@ -4,8 +4,9 @@ Each batch becomes the commit with its own number. Spark replays an unfinished b
 and rows, and a finished commit is never written again, so a replay changes nothing.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ class StreamJob:
     output_dir: str
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
+    # What the saved state depends on, and a restart must therefore repeat.
+    settings: Mapping[str, int] = field(default_factory=dict)
+
+    def _hold_to_settings(self, progress: str) -> None:
+        spark, path = self.rows.sparkSession, f"{progress}/settings.json"
+        if not workspace.exists(spark, path):
+            workspace.publish_text(spark, path, json.dumps(self.settings))
+        elif (recorded := json.loads(workspace.read_text(spark, path))) != self.settings:
+            raise ValueError(f"The saved state in {progress} needs {recorded}, not {self.settings}")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Carry on from the saved progress: at an interval such as ``5 minutes``, or until all is read."""
@@ -33,6 +43,8 @@ class StreamJob:
         if not workspace.exists(spark, progress) and workspace.glob(spark, f"{self.output_dir}/*/commit=*"):
             # Batches would be numbered from 0 again, and be taken for replays of those commits.
             raise FileExistsError(f"{self.output_dir} holds commits but no saved progress of this stream")
+        if self.settings:
+            self._hold_to_settings(progress)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
         return writer.option("checkpointLocation", progress).start()
@@ -67,9 +79,12 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> bool:
         """Store one batch's rows. False if that batch was already stored."""
-        if batch > 0 and batch % self.full_every == 0:
-            changes = self.merge(changes.withColumn("commit", F.lit(batch)).unionByName(self.unmerged(batch)))
-        return self.commits.write(changes, batch)
+        if batch == 0 or batch % self.full_every:
+            return self.commits.write(changes, batch)
+        whole = self.merge(changes.withColumn("commit", F.lit(batch)).unionByName(self.unmerged(batch)))
+        is_new = self.commits.write(whole, batch)
+        self.commits.mark_whole(batch)
+        return is_new
 
 
 def _always_running(store: Callable[[DataFrame, int], bool]) -> Callable[[DataFrame, int], None]:

@@ -144,6 +144,21 @@ def test_a_hot_player_day_is_spread_over_state_partitions_and_survives_a_restart
     assert_rows(job.read().select("guru_id", "hr_bd"), [(number, hr) for number in range(200) for hr in range(5)])
 
 
+def test_salts_can_go_to_the_hot_side_alone_and_a_restart_must_keep_them(spark, desk):
+    link = frame(spark, "mlb_id bigint, fg_id string", (1, "a"))
+    inputs = desk.inbox.games(), desk.inbox.logs(), link, desk.output
+    job = games.labelled_games(*inputs, game_salts=32, log_salts=1)
+    played = [{"p_h": "H", "mlb_id": 1, "game_date": 20180616, "guru_id": number} for number in range(400)]
+    desk.deliver(job, "player_games", *played)
+    state = spark.read.format("statestore").option("joinSide", "left").load(f"{desk.output}/progress")
+    sizes = [size for _, size in state.groupBy("key").count().collect()]
+    assert (len(sizes), sum(sizes)) == (32, len(played))
+    with pytest.raises(ValueError, match="needs {'game_salts': 32, 'log_salts': 1}"):
+        games.labelled_games(*inputs).start()
+    desk.deliver(job, "fg_batters_daily", {"fg_id": "a", "game_date": "2018-6-16"})
+    assert job.read().count() == len(played)
+
+
 def test_readers_start_from_the_last_whole_commit(spark, tmp_path):
     schema = "key int, total bigint"
     table = UpsertTable(
