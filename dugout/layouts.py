@@ -148,9 +148,10 @@ STORED: Mapping[str, Layout] = {
     "weather_today": {**FORECAST, "today": "string"},
 }
 
-# Two more tables of the data folder, which only the point-in-time matrix needs.
+# More tables of the data folder, which only the point-in-time matrix and the lineup portfolio need.
 ARCHIVED: Mapping[str, Layout] = {
     "fg_pitchers_daily": _as_stored(PITCHER_LOG),
+    "fg_pitcher_splits_daily": _as_stored({"split": "string", **PITCHER_LOG}),
     "statcast_history": {"run_date": "date", **BATTED_BALLS},
 }
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dugout.functions.core import quoted
 from dugout.operators.columns import summarise, with_expressions
 from dugout.operators.joins import lookup
+from dugout.operators.timeline import totals_before
 from dugout.operators.vectors import filled
 from dugout.workspace import checkpoint
 
@@ -28,19 +29,24 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.fillna(means) if means else df
 
 
-def impute_running_mean(df: DataFrame, vector: str, day: str) -> DataFrame:
-    """Fill the nulls in a vector column with each element's mean up to the row's ``day``, never beyond it.
+def vector_means(df: DataFrame, vector: str, size: int) -> list[float | None]:
+    """The mean of each element of a vector column, or None where it never has a value."""
+    values = df.selectExpr(f"posexplode({quoted(vector)}) AS (position, value)")
+    return list(map(dict(summarise(values, ["position"], mean="avg(value)").collect()).get, range(size)))
 
-    An element stays null until its first value. The means are computed right away, so ``df`` is read twice.
-    """
+
+def earlier_means(df: DataFrame, vector: str, day: str) -> DataFrame:
+    """For each ``day``, the ``means`` of a vector column's elements over the strictly earlier days, computed now."""
     values = df.selectExpr(quoted(day), f"posexplode({quoted(vector)}) AS (position, value)")
-    so_far = f"OVER (PARTITION BY position ORDER BY {quoted(day)})"
-    running = summarise(values, [day, "position"], total="sum(value)", known="count(value)").selectExpr(
-        quoted(day), f"struct(position, try_divide(sum(total) {so_far}, sum(known) {so_far}) AS mean) AS entry"
-    )
-    # There is one vector of means per calendar day.
-    means = F.broadcast(checkpoint(summarise(running, [day], _means="sort_array(collect_list(entry)).mean")))
-    return with_expressions(lookup(df, means, {day: day}), {vector: filled(quoted(vector), "_means")}).drop("_means")
+    earlier = totals_before(values, ["position"], day, total="value", known="int(value IS NOT NULL)")
+    in_order = "sort_array(collect_list(struct(position, try_divide(total, known) AS mean)))"
+    return checkpoint(summarise(earlier, [day], means=f"{in_order}.mean"))
+
+
+def impute_by_day(df: DataFrame, vector: str, means: DataFrame) -> DataFrame:
+    """Fill the nulls in a vector column from its ``earlier_means``, which have one row per calendar day."""
+    with_means = lookup(df, F.broadcast(means), {means.columns[0]: means.columns[0]}, "_so_far")
+    return with_expressions(with_means, {vector: filled(quoted(vector), "means_so_far")}).drop("means_so_far")
 
 
 def standardise(df: DataFrame, columns: Sequence[str]) -> DataFrame:

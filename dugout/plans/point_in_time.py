@@ -1,212 +1,165 @@
 """The batter matrix without hindsight: every feature as it was known before the game.
 
-* Rates that game logs can give are rebuilt from all of the player's own logs of earlier days. For a batter's
-  splits the feed tells the situation, so a whole game counts against its starter's hand. A pitcher's logs do not
-  tell the batters' hands, so the pitcher's rates cover both.
-* The other season rates and the batted-ball measurements come from the newest download or archived board that
-  was there by the game's day. The stored season tables count as landed on the run date.
-* The weather is the last forecast before the first pitch, or without one the conditions at first pitch.
-* A gap takes the mean up to its own day, and stays null while nothing at all is known. Targets are never
-  imputed.
-
-Each game gives one row, whatever the tables repeat.
+It has the rows and the columns of ``dugout.plans.matrix``, and games from the run date on are matched to the season
+tables just as there. Earlier games are not, because those totals include them. They get these instead:
+
+* Rates that game logs can give are pooled over the player's logs of earlier days. For a batter's splits the feed
+  tells each day's situation, so a whole game counts against its starter's hand.
+* The other season figures come from the newest export of a run up to the game's day, and the batted-ball
+  measurements from the newest archived board.
+
+None of those multiplies a row. In all rows, a gap takes the feature's mean over earlier days, and stays null
+while nothing at all is known.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
-from dugout.functions.baseball import BOX_SCORE, box_score_points
 from dugout.functions.weather import encode_wind
-from dugout.operators.casting import select_numbers, validly_dated
-from dugout.operators.columns import project_columns, summarise, union_all, with_expressions
-from dugout.operators.features import blank_targets, impute_running_mean
-from dugout.operators.joins import join_null_safe, pair_off, splittable
-from dugout.operators.ranking import descending, first_per_key
+from dugout.operators.casting import date_of, select_numbers, validly_dated
+from dugout.operators.columns import project_columns, summarise, union_all
+from dugout.operators.features import blank_targets, earlier_means, impute_by_day, impute_mean
+from dugout.operators.joins import join_crosswalk, join_labels, join_role, lookup, splittable
 from dugout.operators.rows import filter_role, require, split_by_date
-from dugout.operators.timeline import latest_as_of, sum_before
-from dugout.operators.vectors import vector_of
+from dugout.operators.timeline import latest_as_of
+from dugout.operators.vectors import or_gaps, vector_of
 from dugout.plans import job
-from dugout.plans.ballparks import venue_forecasts
-from dugout.plans.context import BATTER_SITUATION, with_situation
-from dugout.plans.games import id_pairs, venue_parks
-from dugout.plans.matrix import as_matrix, store_matrix
+from dugout.plans.context import attach_ballpark, venue_sides, with_situation
+from dugout.plans.games import id_pairs
+from dugout.plans.matrix import LABEL_KEYS, as_matrix, game_outcomes, merge_features, store_matrix
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
     BATTING_SPLIT_STATS,
     FEATURES,
     IDS,
-    PARK_FACTORS,
     PITCHING_SPLIT_STATS,
     POINT_TARGETS,
     SEASON_STATS,
+    STATS_BY_SUFFIX,
     TARGETS,
     WEATHER,
+    features_from,
 )
-from dugout.plans.pooled_rates import BATTING, PITCHING, Pooling
+from dugout.plans.pooled_rates import BATTING, PITCHING
 from dugout.settings import RUN_DATE
-from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages
+from dugout.sources.landing import RECORD_AGE, read_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
 from dugout.sources.tables import StoredTables, Tables
 
 log = logging.getLogger(__name__)
 
-_PLAYER_DAY = ("mlb_id", "game_date")
-_GAME_KEY = ("guru_id", "mlb_id", "game_id", "game_date", "game_num")
-_SITUATION = ("venue", "bat_hand", "hand_split", "venue_split", "oppt_pitch_mlb_id")
-
-# For each feature suffix: the player's situation that it sums up over earlier games, and into which rates.
-_BATTER_RECORDS = {
-    "_b": ((), [name for name in SEASON_STATS if name in BATTING.rates()]),
-    "_bh": (("hand_split",), BATTING_SPLIT_STATS),
-    "_ha": (("venue_split",), BATTING_SPLIT_STATS),
-}
-_PITCHER_RECORDS = {"_ph": ((), PITCHING_SPLIT_STATS)}
-
-# For each feature suffix: the table to look up as of the game, and what only that table can give.
-_DOWNLOADS = {
-    "_b": ("fg_batters", [name for name in SEASON_STATS if name not in BATTING.rates() and name != "age"]),
-    "_sc": ("statcast_batters", BATTED_BALL_STATS),
-}
+_POOLED_STATS = [name for name in SEASON_STATS if name in BATTING.rates()]
+_EXPORTED_STATS = [name for name in SEASON_STATS if name not in _POOLED_STATS]
+_CONDITIONS = (*WEATHER, "prior_adi")
 
-
-def _hitter_games(tables: Tables) -> DataFrame:
-    """One row per validly dated hitter game, with its situation."""
-    hitters = with_situation(validly_dated(filter_role(tables["player_games"])))
-    # Copies are told apart by their results last, so that no result can decide a feature.
-    details = [name for name in (*IDS, *_SITUATION, *WEATHER, "prior_adi", *POINT_TARGETS) if name not in _GAME_KEY]
-    return first_per_key(project_columns(hitters, [*_GAME_KEY, *details]), _GAME_KEY, descending(details))
+# Each hitter row once for the starter's hand and once for the venue.
+_BY_SPLIT = "explode(array(hand_split, venue_split)) AS split"
 
 
-def _linked_logs(tables: Tables, name: str, pooling: Pooling, *more: str) -> DataFrame:
-    """A table's validly dated logs under their players' ``mlb_id``, with the numbers that are pooled."""
-    numbers = dict.fromkeys([*more, *pooling.counts, *pooling.weights])
-    logs = select_numbers(validly_dated(tables[name]), ["fg_id", "game_date"], numbers)
-    return logs.join(id_pairs(tables["player_link"]), "fg_id").drop("fg_id")
+def _batting_splits(games: DataFrame, hitters: DataFrame, batted: DataFrame, tables: Tables) -> DataFrame:
+    """Per pair of ids, split and day: the rates over the earlier days on which the feed has the batter so placed."""
+    situations = require(hitters.selectExpr("mlb_id", "game_date", _BY_SPLIT), "split").distinct()
+    daily = splittable(situations).join(id_pairs(tables["player_link"]), "mlb_id").join(batted, list(LABEL_KEYS))
+    return BATTING.before(games.selectExpr("*", _BY_SPLIT), daily, ["mlb_id", "fg_id", "split"], BATTING_SPLIT_STATS)
 
 
-def _games_and_logs(tables: Tables) -> DataFrame:
-    """Every hitter game and every batter's log exactly once. A row ``is_game``, ``is_logged`` or both.
-
-    Logs have no game number, so those of a day are paired with its games: by equal dk points, then in order.
-    """
-    games = _hitter_games(tables).selectExpr(*_PLAYER_DAY, "dk_points AS points", "struct(*) AS game")
-    logs = _linked_logs(tables, "fg_batters_daily", BATTING, *BOX_SCORE)
-    numbers = F.struct(*[name for name in logs.columns if name not in _PLAYER_DAY])
-    logs = logs.select(*_PLAYER_DAY, box_score_points().alias("points"), numbers.alias("log"))
-    paired = pair_off(games, logs, _PLAYER_DAY, "points")
-    details = [f"game.{name}" for name in games.schema["game"].dataType.names if name not in _PLAYER_DAY]
-    flags = "game IS NOT NULL AS is_game", "log IS NOT NULL AS is_logged"
-    return paired.selectExpr(*_PLAYER_DAY, *flags, *details, "log.*")
-
-
-def _with_records(
-    rows: DataFrame, logs: DataFrame, situation: Sequence[str], pooling: Pooling, records: Mapping[str, tuple]
-) -> DataFrame:
-    """Attach a vector ``record<suffix>`` of earlier rates for each of one player's ``records``.
+def _pitching_splits(games: DataFrame, tables: Tables) -> DataFrame:
+    keys, days = ["fg_id", "split"], games.selectExpr("fg_id_pl AS fg_id", "side_split AS split", "game_date")
+    return PITCHING.before(days, PITCHING.daily(tables["fg_pitcher_splits_daily"], keys), keys, PITCHING_SPLIT_STATS)
 
-    ``logs`` has a row, if only an empty one, for each situation and day in ``rows``. ``situation`` starts with
-    the player's id. All windows share that key, and so share one shuffle.
-    """
-    player, keys, amounts = situation[0], [*situation, "game_date"], pooling.amounts()
-    days = summarise(require(logs, player), keys, **{f"day_{name}": f"sum({sql})" for name, sql in amounts.items()})
-    for suffix, (splits, stats) in records.items():
-        earlier = {name: sum_before(f"day_{name}", [player, *splits], "game_date") for name in amounts}
-        rates = f"{vector_of(map(pooling.rates().get, stats))} AS record{suffix}"
-        days = with_expressions(days, earlier).selectExpr(f"* EXCEPT ({', '.join(amounts)})", rates)
-    return join_null_safe(rows, splittable(days.select(*keys, days.colRegex("`record.*`"))), keys, "left")
 
+def _as_of(games: DataFrame, versions: DataFrame, key: str, age: Sequence[str] = ()) -> DataFrame:
+    known = latest_as_of(require(games, key), require(versions, key), [key], "game_date", "run_date", age)
+    return known.select(key, "game_date", "rates")
 
-def _versions(tables: Tables, pages: DataFrame, name: str, stats: Sequence[str], run_date: date) -> DataFrame:
-    """Every version of a season table by ``mlb_id``, with the day from which it was ``known``."""
-    key = "fg_id" if name == "fg_batters" else "mlb_id"
-    landed = parse_pages(pages, sources_named(name), [key, *stats])
-    stored = select_numbers(tables[name], [key], stats).withColumn("run_date", F.lit(run_date))
-    if key == "fg_id":
-        versions = union_all([landed, stored]).join(id_pairs(tables["player_link"]), key)
-    else:
-        versions = union_all([landed, stored, select_numbers(tables["statcast_history"], [key, "run_date"], stats)])
-    known = "greatest(run_date, date(fetched_at)) AS known"
-    return require(versions, "mlb_id").selectExpr("mlb_id", known, *RECORD_AGE, f"{vector_of(stats)} AS download")
 
+def _season_exports(pages: DataFrame) -> DataFrame:
+    exports = parse_pages(pages, sources_named("fg_batters"), ["fg_id", *_EXPORTED_STATS])
+    return exports.selectExpr("fg_id", *RECORD_AGE, f"{vector_of(_EXPORTED_STATS)} AS rates")
 
-def _pregame_forecasts(tables: Tables, pages: DataFrame) -> DataFrame:
-    """Per venue and day, the last ``forecast`` that landed before the first pitch."""
-    is_in_time = "(date(fetched_at), hour(fetched_at) + minute(fetched_at) / 100) < (today, game_time)"
-    landed = venue_forecasts(pages, tables["team_link"], ["game_time", *WEATHER]).where(is_in_time)
-    venues = tables["team_link"].selectExpr("team_weather AS team", "team_guru AS venue")
-    stored = validly_dated(tables["weather_today"], "today").join(splittable(venues.distinct()), "team")
-    order = [*descending(PAGE_AGE), *[F.asc_nulls_last(name) for name in ("game_time", *WEATHER)]]
-    last = first_per_key(union_all([landed, stored]), ["venue", "today"], order)
-    return last.selectExpr("venue", "today AS game_date", f"struct({', '.join(WEATHER)}) AS forecast")
 
+def _boards(tables: Tables) -> DataFrame:
+    boards = select_numbers(tables["statcast_history"], ["mlb_id", "run_date"], BATTED_BALL_STATS)
+    return summarise(boards, ["mlb_id", "run_date"], rates=vector_of(f"avg({name})" for name in BATTED_BALL_STATS))
 
-def _park_factors(tables: Tables) -> DataFrame:
-    sides = venue_parks(tables).withColumnRenamed("side", "bat_hand")
-    return summarise(sides, ["venue", "bat_hand"], **{f"{name}_pf": f"avg({name})" for name in PARK_FACTORS})
 
+def _feature_vector() -> str:
+    """SQL for ``FEATURES``, from the attached vectors and the game's own columns."""
+    season = {name: f"rates_b[{index}]" for index, name in enumerate(_POOLED_STATS)}
+    season |= {name: f"rates_export[{index}]" for index, name in enumerate(_EXPORTED_STATS)}
+    parts = {suffix: or_gaps(f"rates{suffix}", len(stats)) for suffix, stats in STATS_BY_SUFFIX.items()}
+    parts |= {"_b": vector_of(map(season.get, SEASON_STATS)), "_pf": vector_of(features_from("_pf"))}
+    return f"concat({', '.join(parts.values())}, {vector_of(_CONDITIONS)})"
 
-def _ages(tables: Tables) -> DataFrame:
-    """A batter's age holds for the whole season, so the latest table gives nothing away."""
-    return summarise(tables["fg_batters"].join(id_pairs(tables["player_link"]), "fg_id"), ["mlb_id"], age_b="max(age)")
 
+def rebuilt_games(tables: Tables, pages: DataFrame, run_date: date, wanted: str, *more: str) -> DataFrame:
+    """The merged hitter games that meet the SQL condition ``wanted``, with what was known before each.
 
-def _feature_vector() -> str:
-    """SQL for ``FEATURES`` from the attached vectors. Those in none of them are plain columns."""
-    features = {name: name for name in FEATURES}
-    for prefix, sources in {"download": _DOWNLOADS, "record": _BATTER_RECORDS | _PITCHER_RECORDS}.items():
-        for suffix, (_, stats) in sources.items():
-            features |= {name + suffix: f"{prefix}{suffix}[{index}]" for index, name in enumerate(stats)}
-    return vector_of(features.values())
-
-
-def point_in_time_games(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The earlier logged games and those of ``run_date``, with ``guru_id``, ids, targets and a vector ``features``."""
-    pages = pages.where(F.col("run_date") <= run_date)
-    logged, parks, forecasts, ages, *downloads = workspace.stage_all(
-        _games_and_logs(tables).where(F.col("game_date") <= run_date),
-        _park_factors(tables),
-        _pregame_forecasts(tables, pages),
-        _ages(tables),
-        *[_versions(tables, pages, name, stats, run_date) for name, stats in _DOWNLOADS.values()],
+    Gives ``IDS``, ``fg_id``, ``POINT_TARGETS``, ``more`` of the feed's columns and a vector ``features`` with gaps.
+    """
+    hitters = with_situation(validly_dated(filter_role(tables["player_games"])))
+    link = tables["player_link"].select("mlb_id", "fg_id")
+    located = attach_ballpark(hitters.where(wanted), venue_sides(tables, run_date), run_date)
+    linked = join_role(join_crosswalk(located, link, "mlb_id"), link, "oppt_pitch_mlb_id", "mlb_id", "_pl")
+    kept = [*IDS, "fg_id", *POINT_TARGETS, *more]
+    needed = ["mlb_id", "fg_id_pl", "hand_split", "venue_split", "side_split", *features_from("_pf"), *_CONDITIONS]
+    games, batted = workspace.stage_all(
+        project_columns(linked.withColumn("w_dir", encode_wind()), [*kept, *needed]),
+        BATTING.daily(tables["fg_batters_daily"], ["fg_id"]),
     )
 
-    games = logged.where("is_game")
-    is_recorded = f"forecast IS NULL AND game_date < DATE '{run_date}'"
-    weather = {name: f"if({is_recorded}, {name}, forecast.{name})" for name in WEATHER}
-    rows = games.join(parks, ["venue", "bat_hand"]).join(forecasts, ["venue", "game_date"], "left")
-    rows = with_expressions(rows, weather | {f"{name}_bd": name for name in BOX_SCORE})
-    rows = rows.withColumn("w_dir", encode_wind()).join(ages, "mlb_id", "left")
-    for suffix, versions in zip(_DOWNLOADS, downloads, strict=True):
-        current = latest_as_of(require(games, "mlb_id"), versions, ["mlb_id"], "game_date", "known", RECORD_AGE)
-        current = current.selectExpr(*_PLAYER_DAY, f"download AS download{suffix}")
-        rows = splittable(rows).join(splittable(current), list(_PLAYER_DAY), "left")
-    pitched = _linked_logs(tables, "fg_pitchers_daily", PITCHING).withColumnRenamed("mlb_id", "oppt_pitch_mlb_id")
-    pitched = union_all([pitched, games.select("oppt_pitch_mlb_id", "game_date")])
-    rows = _with_records(rows, pitched, ["oppt_pitch_mlb_id"], PITCHING, _PITCHER_RECORDS)
-    rows = _with_records(rows, logged, BATTER_SITUATION, BATTING, _BATTER_RECORDS)
-
-    features = f"{_feature_vector()} AS features"
-    merged = workspace.stage(rows.selectExpr("guru_id", *IDS, "is_logged", *TARGETS, features))
-    history, today = split_by_date(impute_running_mean(merged, "features", "game_date"), "game_date", run_date)
-    return history.where("is_logged"), blank_targets(today, TARGETS)
+    boards, exports, pitching, seasons, splits = workspace.stage_all(
+        _as_of(games, _boards(tables), "mlb_id"),
+        _as_of(games, _season_exports(pages), "fg_id", RECORD_AGE),
+        _pitching_splits(games, tables),
+        BATTING.before(games, batted, ["fg_id"], _POOLED_STATS),
+        _batting_splits(games, hitters, batted, tables),
+    )
+    batter = {"mlb_id": "mlb_id", "fg_id": "fg_id"}
+    lookups = {
+        "_sc": (boards, {"mlb_id": "mlb_id"}),
+        "_export": (exports, {"fg_id": "fg_id"}),
+        "_b": (seasons, {"fg_id": "fg_id"}),
+        "_bh": (splits, batter | {"split": "hand_split"}),
+        "_ha": (splits, batter | {"split": "venue_split"}),
+        "_ph": (pitching, {"fg_id": "fg_id_pl", "split": "side_split"}),
+    }
+    for suffix, (known, keys) in lookups.items():
+        games = splittable(lookup(games, known, keys | {"game_date": "game_date"}, suffix))
+    return games.selectExpr(*kept, f"{_feature_vector()} AS features")
+
+
+def _current_games(tables: Tables, run_date: date) -> DataFrame:
+    """The same for the games from the run date on, of which the season tables know nothing yet."""
+    feed = tables["player_games"]
+    merged = merge_features(ChainMap({"player_games": feed.where(date_of(feed) >= run_date)}, tables), run_date)
+    return merged.with_features(merged.games, means={}).select(*IDS, "fg_id", *POINT_TARGETS, "features")
 
 
 def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The leak-free matrix as (train, valid), both with ``MATRIX_COLUMNS``."""
-    train, valid = point_in_time_games(tables, pages, run_date)
-    return as_matrix(train), as_matrix(valid)
+    """The leak-free matrix as (train, valid), both with ``MATRIX_COLUMNS``.
 
+    A warning names any features of which no game before the run date has a value.
+    """
+    earlier = partial(rebuilt_games, tables, pages, run_date, f"game_date < DATE '{run_date}'")
+    parts = workspace.run_together(pages.sparkSession, [earlier, partial(_current_games, tables, run_date)])
+    merged = workspace.stage_finely(union_all(parts))
+    means = earlier_means(merged, "features", "game_date")
+    for (known,) in means.where(F.col("game_date") == run_date).select("means").collect():
+        if unknown := [name for name, mean in zip(FEATURES, known, strict=True) if mean is None]:
+            log.warning("No earlier game has a value for %s", ", ".join(unknown))
 
-def features_without_values(rows: DataFrame) -> list[str]:
-    """The features that are null in every row, and that a model therefore cannot learn from."""
-    counts = rows.selectExpr(*[f"count({name})" for name in FEATURES]).first()
-    return [name for name, count in zip(FEATURES, counts, strict=True) if count == 0]
+    history, today = split_by_date(impute_by_day(merged, "features", means), "game_date", run_date)
+    train = join_labels(history, game_outcomes(tables), LABEL_KEYS, "_bd")
+    return as_matrix(impute_mean(train, TARGETS)), as_matrix(blank_targets(today, TARGETS))
 
 
 @job
@@ -215,10 +168,10 @@ def build_point_in_time_matrix(
 ) -> DataFrame:
     """Build the batter matrix from what was known before each game, and store it as the day's snapshots.
 
-    A warning names any features for which the tables hold no earlier values.
+    The snapshots ``batters_point_in_time_train`` and ``_valid`` have the matrix's 140 columns. In the rows that are
+    returned, the features of each suffix are one array.
     """
     train, valid = point_in_time_rows(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date)
+    arrays = [f"{vector_of(features_from(suffix))} AS features{suffix}" for suffix in STATS_BY_SUFFIX]
     matrix = store_matrix(train, valid, output_dir, "batters_point_in_time", run_date)
-    if empty := features_without_values(matrix.where("dataset = 'train'")):
-        log.warning("No training row has a value for %s", ", ".join(empty))
-    return matrix
+    return matrix.selectExpr("dataset", *IDS, *arrays, *_CONDITIONS, *TARGETS)

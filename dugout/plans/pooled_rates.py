@@ -3,8 +3,18 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from dugout.operators.casting import select_numbers, validly_dated
+from dugout.operators.columns import summarise, union_all
+from dugout.operators.rows import require
+from dugout.operators.timeline import sum_before
+from dugout.operators.vectors import vector_of
 from dugout.plans.matrix_columns import PITCHING_SPLIT_STATS
 
+# Sums of run values cancel out up to arithmetic error.
+_NOISE = 1e-9
+
 
 @dataclass(frozen=True)
 class Pooling:
@@ -18,7 +28,7 @@ class Pooling:
     # The rates that follow from summed amounts.
     formulas: Mapping[str, str]
 
-    def amounts(self) -> dict[str, str]:
+    def _amounts(self) -> dict[str, str]:
         """What each log adds to each sum."""
         amounts = {**{name: name for name in self.counts}, **self.derived}
         for name, chances in self.weights.items():
@@ -27,28 +37,39 @@ class Pooling:
         return amounts
 
     def rates(self) -> dict[str, str]:
-        """Each rate, from columns that hold the summed ``amounts``."""
+        """Each rate, from columns that hold the summed amounts."""
         rates = {**{name: f"try_divide({name}_sum, {name}_chances)" for name in self.weights}, **self.formulas}
         # The batters' season table spells those that begin so without the underscore.
         return rates | {name.replace("_", ""): sql for name, sql in rates.items() if name.startswith("w_")}
 
+    def daily(self, logs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The amounts that each key's validly dated logs add on each ``game_date``, repeats included."""
+        day = [*keys, "game_date"]
+        numbers = select_numbers(validly_dated(require(logs, *keys)), day, [*self.counts, *self.weights])
+        return summarise(numbers, day, **{name: f"sum({sql})" for name, sql in self._amounts().items()})
+
+    def before(self, days: DataFrame, daily: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> DataFrame:
+        """For each key and ``game_date`` in ``days``, the vector ``rates`` over the key's strictly earlier logs.
+
+        ``daily`` has a row per key and day at most, so the calendar bounds every window.
+        """
+        wanted = require(days, *keys).select(*keys, "game_date").distinct().selectExpr("*", "true AS is_wanted")
+        earlier = [f"{sum_before(name, keys, 'game_date')} AS {name}" for name in self._amounts()]
+        sums = union_all([wanted, daily]).selectExpr(*keys, "game_date", "is_wanted", *earlier).where("is_wanted")
+        rates = f"transform({vector_of(map(self.rates().get, stats))}, rate -> if(abs(rate) <= {_NOISE}, 0, rate))"
+        return sums.selectExpr(*keys, "game_date", f"{rates} AS rates")
 
-_IN_PLAY = "(ab - so + sf)"
+
+_BATTED_BALL_SHARES = PITCHING_SPLIT_STATS[PITCHING_SPLIT_STATS.index("ld_perc") :]
+_WITHOUT_CONTACT = "(coalesce(so, 0) + coalesce(bb, 0) + coalesce(hbp, 0))"
+_RUN_VALUES = ("w_rc", "w_raa")
 
 BATTING = Pooling(
-    counts=("pa", "ab", "h", "bb", "so", "hbp", "sf", "w_rc", "w_raa"),
-    derived={},
-    weights={
-        "w_oba": "pa",
-        "wrc_plus": "pa",
-        **{f"{kind}_perc": _IN_PLAY for kind in ("ld", "gb", "fb", "pull", "cent", "oppo", "soft", "med", "hard")},
-        "iffb_perc": f"{_IN_PLAY} * fb_perc / 100",
-        "ifh_perc": f"{_IN_PLAY} * gb_perc / 100",
-        "buh_perc": "1",
-    },
+    counts=("pa", "ab", "h", "bb", "so", "hbp", "sf", *_RUN_VALUES),
+    derived={f"{name}_logs": f"int({name} IS NOT NULL)" for name in _RUN_VALUES},
+    weights={"w_oba": "pa", "wrc_plus": "pa", **dict.fromkeys(_BATTED_BALL_SHARES, f"pa - {_WITHOUT_CONTACT}")},
     formulas={
-        "w_rc": "w_rc",
-        "w_raa": "w_raa",
+        **{name: f"if({name}_logs > 0, {name}, NULL)" for name in _RUN_VALUES},
         "bb_perc": "try_divide(100 * bb, pa)",
         "k_perc": "try_divide(100 * so, pa)",
         "bb_k": "try_divide(bb, so)",
@@ -56,8 +77,6 @@ BATTING = Pooling(
     },
 )
 
-_CONTACTS = "(tbf - coalesce(so, 0) - coalesce(bb, 0) - coalesce(hbp, 0))"
-
 # Innings are written with their thirds after the point: 13.2 is 13 and two thirds.
 _INNINGS = "(floor(ip) + (ip - floor(ip)) * 10 / 3)"
 
@@ -67,7 +86,7 @@ PITCHING = Pooling(
     weights={
         **dict.fromkeys(("obp", "w_oba"), "tbf"),
         **dict.fromkeys(("fip", "x_fip"), _INNINGS),
-        **dict.fromkeys(PITCHING_SPLIT_STATS[PITCHING_SPLIT_STATS.index("ld_perc") :], _CONTACTS),
+        **dict.fromkeys(_BATTED_BALL_SHARES, f"tbf - {_WITHOUT_CONTACT}"),
     },
     formulas={
         "bb_perc": "try_divide(100 * bb, tbf)",

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from dugout.functions.values_sql import compact_date, each, finite, iso_date, number, unsigned_number
-from dugout.layouts import STORED
+from dugout.layouts import ARCHIVED, STORED
 
 
 def table(name: str) -> str:
@@ -14,9 +14,9 @@ def table(name: str) -> str:
 
 def numbers(name: str, keys: str, columns: Iterable[str], suffix: str = "", signed: bool = True) -> str:
     """The ``keys`` of a stored table, and some of its columns as suffixed doubles."""
-    read = number if signed else unsigned_number
+    read, layout = number if signed else unsigned_number, {**STORED, **ARCHIVED}[name]
     values = [
-        f"{read(column) if STORED[name][column] == 'string' else finite(f'{column}::DOUBLE')} AS {column}{suffix}"
+        f"{read(column) if layout[column] == 'string' else finite(f'{column}::DOUBLE')} AS {column}{suffix}"
         for column in columns
     ]
     return f"(SELECT {keys}, {', '.join(values)} FROM {name})"

@@ -3,10 +3,10 @@ import random
 
 import pytest
 
-from dugout.layouts import STORED
+from dugout.layouts import ARCHIVED, STORED
 from tests.support import local_session, sample_rows, write_data_dir
 
-_NEVER_NULL = ("split", "today")
+_NEVER_NULL = ("split", "today", "run_date")
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,7 @@ def _spoiled(row: dict, layout: dict, rng: random.Random) -> dict:
 def rough_dir(tmp_path_factory) -> str:
     """The sample data plus repeated rows, repeated keys, nulls and non-finite numbers made up for the tests."""
     rng, tables = random.Random(1), {}
-    for name, layout in STORED.items():
+    for name, layout in {**STORED, **ARCHIVED}.items():
         rows = sample_rows("sf0.01", name)
         tables[name] = rows + [_spoiled(row, layout, rng) for row in rng.choices(rows, k=3 + len(rows) // 15)]
     return write_data_dir(

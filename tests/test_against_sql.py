@@ -27,10 +27,10 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
         "backtest_points_model",
         "batter_archetypes",
         "best_lineup_under_cap",
-        "build_point_in_time_matrix",
         "import_csv_root",
         "ingest_rejects_report",
         "learn_player_matcher",
+        "list_unneeded_files",
         "load_downloaded_files",
         "load_export_files",
         "load_page_history",
@@ -40,6 +40,7 @@ def test_only_models_sketches_and_free_forms_lack_a_statement():
         "predict_stat_lines",
         "profile_csv_root",
         "projected_lineup_portfolio",
+        "publish_fixed_paths",
         "run_daily_batch",
         "settle_projections",
         "simulate_lineup_outcomes",

@@ -1,83 +1,97 @@
-from datetime import date, datetime
+from datetime import date
 
+from dugout.operators.vectors import unpack
 from dugout.plans.form import point_in_time_batter_stats
-from dugout.plans.matrix_columns import FEATURES, IDS, MATRIX_COLUMNS, features_from
+from dugout.plans.matrix import read_matrix
+from dugout.plans.matrix_columns import FEATURES, IDS, MATRIX_COLUMNS, TARGETS, features_from
 from dugout.plans.matrix_sql import BUILD_BATTER_MATRIX
-from dugout.plans.point_in_time import build_point_in_time_matrix, features_without_values
-from tests.pages import export_text, forecast_block
+from dugout.plans.point_in_time import build_point_in_time_matrix, rebuilt_games
+from dugout.settings import RUN_DATE
+from dugout.sources.landing import read_pages
+from dugout.sources.tables import StoredTables
+from tests.pages import export_text
 from tests.support import LAYOUTS, assert_rows, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
 
 
-def test_each_feature_is_what_was_known_that_morning(spark, tmp_path):
-    game = {"mlb_id": 1, "p_h": "H", "hand": "L", "team": "aaa", "h_a": "h", "oppt_pitch_mlb_id": 9, "temp": 50.0}
-    late_export = page(2, "fg_batters", export_text("fg_batters", {"fg_id": "a", "spd": 2}), day=13)
+def stored_matrix(spark, data_dir: str, folder):
+    build_point_in_time_matrix(spark, data_dir, str(folder / "out"))
+    train, valid = read_matrix(spark, str(folder / "out"), RUN_DATE, "batters_point_in_time")
+    assert train.columns == valid.columns == list(MATRIX_COLUMNS)
+    return train.union(valid)
+
+
+def test_each_feature_is_what_was_known_that_morning(spark, tmp_path, caplog):
+    game = {"mlb_id": 1, "p_h": "H", "hand": "L", "team": "aaa", "h_a": "h", "oppt_pitch_mlb_id": 9}
     data_dir = write_data_dir(
         tmp_path,
         player_games=[
-            {**game, "game_date": 20180600 + day, "oppt_pitch_hand": hand}
-            for day, hand in [(12, "R"), (13, "L"), (13, "L"), (14, "R"), (15, "L")]
+            {**game, "game_date": 20180600 + day, "oppt_pitch_hand": hand, "temp": 5.0 * day}
+            for day, hand in [(12, "R"), (13, "L"), (14, "R"), (15, "L")]
         ],
         fg_batters_daily=[
             {"fg_id": "a", "game_date": f"2018-06-{day}", "pa": 4, "bb": walks}
             for day, walks in [(12, 1), (13, 3), (14, 2)]
         ],
-        fg_pitchers_daily=[
-            {"fg_id": "p", "game_date": f"2018-06-{day}", "tbf": 20, "bb": walks, "ip": 4.2}
-            for day, walks in [(12, 5), (13, 15)]
+        fg_pitcher_splits_daily=[
+            {"split": split, "fg_id": "p", "game_date": f"2018-06-{day}", "tbf": 20, "bb": walks, "ip": 4.2}
+            for split, day, walks in [("lhb", 12, 5), ("lhb", 13, 15), ("rhb", 12, 19)]
+        ],
+        statcast_history=[
+            {"mlb_id": 1, "run_date": date(2018, 6, day), "barrels": barrels}
+            for day, barrels in [(11, 11.0), (14, 13.0), (14, 15.0), (14, None), (16, 99.0)]
         ],
-        statcast_history=[{"mlb_id": 1, "run_date": date(2018, 6, day), "barrels": day * 1.0} for day in (11, 14, 16)],
-        player_link=[{"mlb_id": 1, "fg_id": "a"}, {"mlb_id": 9, "fg_id": "p"}] * 2,
-        team_link=[{"team_guru": "aaa", "team_park": "Park", "team_weather": "Alpha"}],
+        player_link=[{"mlb_id": 1, "fg_id": "a"}, {"mlb_id": 9, "fg_id": "p"}],
+        team_link=[{"team_guru": "aaa", "team_park": "Park"}],
         park_factor=[{"team": "Park", "side": "LHB"}],
-        fg_batters=[{"fg_id": "a", "spd": 3.0, "bb_perc": "99 %"}],
+        fg_batters=[{"fg_id": "a", "spd": speed, "bb_perc": "99 %"} for speed in (3.0, 4.0)],
         landed_pages=[
-            page(1, "fg_batters", export_text("fg_batters", {"fg_id": "a", "spd": 1}), day=12),
-            {**late_export, "fetched_at": datetime(2018, 6, 14, 8)},
-            page(3, "weather_today", forecast_block("Alpha", "4:05 EDT", coldest=70), day=14),
+            page(speed, "fg_batters", export_text("fg_batters", {"fg_id": "a", "spd": speed}), day=10 + 2 * speed)
+            for speed in (1, 2)
         ],
     )
-    matrix = build_point_in_time_matrix(spark, data_dir)
-    assert matrix.columns == ["dataset", *MATRIX_COLUMNS]
+    columns = "bb_perc_b bb_perc_bh bb_perc_ph bb_9_ph spd_b barrels_sc temp bb_bd".split()
     assert_rows(
-        matrix.select("dataset", "game_date", "bb_perc_b", "bb_perc_bh", "bb_perc_ph", "spd_b", "temp", "bb_bd"),
+        stored_matrix(spark, data_dir, tmp_path).selectExpr("day(game_date)", *columns),
         [
-            ("train", date(2018, 6, 12), None, None, None, 1, 50, 1),
-            ("train", date(2018, 6, 13), 25, None, 25, 1, 50, 3),
-            ("train", date(2018, 6, 14), 50, 25, 50, 2, 70, 2),
-            ("valid", date(2018, 6, 15), 50, 75, 50, 3, 170 / 3, None),
+            (12, None, None, None, None, 1, 11, 60, 1),
+            (13, 25, None, 25, 135 / 14, 1, 11, 65, 3),
+            (14, 50, 25, 50, 270 / 14, 2, 14, 70, 2),
+            *[(15, 99, 25, 37.5, 405 / 28, speed, 12, 65, None) for speed in (3, 4)],
         ],
     )
-    first_days = matrix.where("game_date < '2018-06-15'").select("barrels_sc", "bb_9_ph")
-    assert_rows(first_days, [(11, None), (11, 9 * 5 / (14 / 3)), (14, 9 * 20 / (28 / 3))])
+    assert "fbld_sc" in caplog.text and "barrels_sc" not in caplog.text
 
 
-def test_doubleheaders_and_logs_without_a_game(spark, tmp_path, caplog):
-    def game(day: int, number: int, points: float) -> dict:
-        where = {"mlb_id": 1, "p_h": "H", "hand": "L", "team": "aaa", "h_a": "h"}
-        return {**where, "game_date": 20180600 + day, "game_num": number, "dk_points": points}
+def test_doubleheaders_and_logs_without_a_game(spark, tmp_path):
+    def game(day: int, number: int, side: str) -> dict:
+        where = {"mlb_id": 1, "p_h": "H", "hand": "L", "team": "aaa", "oppt": "aaa", "h_a": side}
+        return {**where, "game_date": 20180600 + day, "game_num": number, "dk_points": day + number / 10}
 
     def log(day: int, **counts: int) -> dict:
         return {"fg_id": "a", "game_date": f"2018-06-{day}", "pa": 4, "ab": 3, "so": 1, **counts}
 
     data_dir = write_data_dir(
         tmp_path,
-        player_games=[game(11, 1, 10.0), game(11, 2, 10.0), game(12, 1, 0.0), game(12, 2, 2.0), game(13, 1, 9.0)],
-        fg_batters_daily=[log(10, bb=4), log(11, hr=1, h=1), log(11, two_b=2, h=2), log(12, bb=1), log(13)],
+        player_games=[game(11, 1, "h"), game(11, 2, "a"), game(12, 1, "H"), game(13, 1, "a")],
+        fg_batters_daily=[log(10, bb=4), log(11, hr=1, h=1), log(11, hr=3, bb=2), log(12, bb=1), log(13)],
         player_link=[{"mlb_id": 1, "fg_id": "a"}],
         team_link=[{"team_guru": "aaa", "team_park": "Park"}],
         park_factor=[{"team": "Park", "side": "LHB"}],
     )
-    matrix = build_point_in_time_matrix(spark, data_dir)
+    matrix = stored_matrix(spark, data_dir, tmp_path)
     assert_rows(
-        matrix.select("dk_points", "hr_bd", "two_b_bd", "bb_perc_b"),
-        [(10, 1, None, 100), (10, None, 2, 100), (2, None, None, 100 * 4 / 12), (9, None, None, 100 * 5 / 16)],
+        matrix.select("dk_points", "hr_bd", "bb_perc_b", "bb_perc_ha"),
+        [
+            *[(points, home_runs, 100, None) for points in (11.1, 11.2) for home_runs in (1, 3)],
+            (12.1, 2, 100 * 6 / 12, 25),
+            (13.1, 2, 100 * 7 / 16, 25),
+        ],
     )
     to_date = point_in_time_batter_stats(spark, data_dir).where("game_date > '2018-06-10'")
     assert_rows(
         matrix.select("game_date", "bb_perc_b", "k_perc_b", "obp_b").distinct(),
         tuples(to_date.select("game_date", "bb_perc", "k_perc", "obp")),
     )
-    assert "barrels_sc" in caplog.text and "obp_b," not in caplog.text
 
 
 def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_path):
@@ -86,7 +100,7 @@ def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_
     for row in tables["fg_batters_daily"]:
         if (row["game_date"] or "").startswith(("2018-06", "2018-6")):
             row.update(pa=9, h=7, hr=5, bb=2, w_oba=0.9, hard_perc="99%")
-    for row in tables["fg_pitchers_daily"]:
+    for row in tables["fg_pitcher_splits_daily"]:
         if (row["game_date"] or "").startswith(("2018-06", "2018-6")):
             row.update(tbf=50, bb=20, w_oba=0.9)
     for row in tables["player_games"]:
@@ -97,22 +111,23 @@ def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_
             row[column] = 55.0
 
     before, after = (
-        build_point_in_time_matrix(spark, data_dir).select(*IDS, *FEATURES)
+        build_point_in_time_matrix(spark, data_dir).drop(*TARGETS)
         for data_dir in (sample_dir("sf0.001"), write_data_dir(tmp_path, **tables))
     )
     assert_rows(after.where("game_date <= '2018-06-01'"), tuples(before.where("game_date <= '2018-06-01'")))
     # From the next morning on, the new results are history and must show.
-    was, now = (rows.where("game_date = '2018-06-02'").selectExpr("avg(obp_b)").first()[0] for rows in (before, after))
+    on_base = f"avg(features_b[{FEATURES.index('obp_b')}])"
+    was, now = (rows.where("game_date = '2018-06-02'").selectExpr(on_base).first()[0] for rows in (before, after))
     assert now > was + 0.01
 
 
 def test_on_the_run_date_the_batters_rebuilt_rates_agree_with_the_providers_totals(spark):
-    data_dir = sample_dir("sf0.01")
-    matrix = build_point_in_time_matrix(spark, data_dir)
-    assert features_without_values(matrix.where("dataset = 'train'")) == []
-    rebuilt = matrix.where("dataset = 'valid'").toArrow().to_pandas()
+    data_dir, is_today = sample_dir("sf0.01"), f"game_date = '{RUN_DATE}'"
+    today = rebuilt_games(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE, is_today)
+    rebuilt = unpack(today, "features", FEATURES).toArrow().to_pandas()
     both = rebuilt.merge(run_sql(data_dir, BUILD_BATTER_MATRIX).to_pandas(), on=list(IDS), suffixes=("", "_given"))
+    assert rebuilt[list(features_from("_b", "_bh", "_ha", "_sc", "_pf", "_ph"))].notna().any().all()
     # The logs give runs created in whole numbers, so their sum strays from the season's.
-    for name in set(features_from("_b", "_bh", "_ha", "_sc")) - {"wrc_b", "w_rc_bh", "w_rc_ha"}:
+    for name in set(features_from("_b", "_bh", "_ha")) - {"wrc_b", "w_rc_bh", "w_rc_ha"}:
         given = both[f"{name}_given"]
         assert (both[name] - given).abs().median() <= 0.1 * given.std(), name
