@@ -1,14 +1,15 @@
-"""Many good but different rosters from one pool of players.
+"""Many good but different rosters from each pool of players.
 
-Spark solves many *trials* side by side, each the best legal roster under its own slightly different view of the
-points. The best of those that keep the portfolio varied are accepted, and the next wave of trials steers away from
-the players used so far. Only the trials' rosters are collected, and their number is a setting.
+Each roster is, within a stated tolerance, the best one that differs enough from all earlier ones. Spark cuts a pool
+of any size down to a bounded shortlist that provably holds such rosters. A task then finds them by branch and
+bound: it fills one place after another, and follows only the partial rosters that could still score the most. The
+best that it let go bounds all that it missed, so it knows which of its results stand, and searches wider for more.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,20 @@ from pyspark.sql import functions as F
 
 from dugout.layouts import ddl
 from dugout.operators.ranking import top_per_key
-from dugout.operators.rosters import RosterRules, solve_roster
-from dugout.operators.rows import local_table
+from dugout.operators.rosters import RosterRules, contenders
 from dugout.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# How many partial rosters a search follows at first, and at most.
+_FIRST_WIDTH, _GREATEST_WIDTH = 2**12, 2**22
+
+# Bounds are tabulated for at most this many steps of salary.
+_BUDGET_STEPS = 1000
+
+# Players are moved apart by up to this many points, so that equal ones take turns from search to search.
+_JITTER = 1e-9
+
 
 @dataclass(frozen=True)
 class Variety:
@@ -33,168 +42,174 @@ class Variety:
     # Each roster has at least this many players who are not on any one earlier roster.
     min_difference: int = 3
     # No player is on more than this share of the rosters.
-    max_exposure: float = 0.4
-    # No roster has more players than this from one club, the stricter of the two sites' limits.
-    max_per_club: int = 4
-    # The trials in a wave, and the greatest share by which one of them misjudges a player.
-    trials: int = 64
-    doubt: float = 0.2
-    # A roster that trails the first one taken from its wave by more than this share waits for a better wave.
-    tolerance: float = 0.05
+    max_exposure: float = 1.0
+    # A roster trails the best one that could take its place by no more than this share.
+    tolerance: float = 0.005
 
     @property
     def max_uses(self) -> int:
         return max(1, int(self.max_exposure * self.rosters))
 
 
-# The position of each player.
-_Roster = dict[int, str]
-
-
-class _Entry(NamedTuple):
-    """A player at one position."""
+class _Entries(NamedTuple):
+    """Players at slots. Players and clubs are numbered from 0, and one who counts towards no club's limit has -1."""
 
-    club: str
-    player: int
-    position: str
-    salary: int
-    appeal: float
-    row: int
+    player: np.ndarray
+    club: np.ndarray
+    slot: np.ndarray
+    salary: np.ndarray
+    points: np.ndarray
 
 
-def _undominated(entries: Sequence[_Entry], size: int, max_per_club: int) -> Iterator[_Entry]:
-    """Leave out entries that can always be swapped for one as cheap and as good; see ``_shortlists``."""
-    leaders = defaultdict(list)
-    for entry in sorted(entries, key=lambda entry: (entry.salary, -entry.appeal)):
-        better = Counter(other.club for other in leaders[entry.position] if other.appeal >= entry.appeal)
-        if better[entry.club] < max_per_club and sum(min(count, max_per_club) for count in better.values()) < size:
-            leaders[entry.position].append(entry)
-            yield entry
+class _Search:
+    """One pass of branch and bound over the ``usable`` entries, which follows ``width`` partial rosters.
 
-
-def _solve_by_club(entries: Sequence[_Entry], rules: RosterRules, max_per_club: int) -> list[int]:
-    """The rows of a best legal roster, or none: a knapsack that takes the players club by club.
-
-    A cell is the number of players from the current club, the number at each position, and the exact cost.
-    """
-    entries = sorted(_undominated(entries, rules.size, max_per_club))
-    unit = np.gcd.reduce([entry.salary for entry in entries])
-    best = np.full((*(needed + 1 for needed in rules.slots.values()), rules.cap // unit + 1), -np.inf, np.float32)
-    best.flat[0] = 0
-
-    def move(entry: _Entry) -> list[int]:
-        return [1, *(int(position == entry.position) for position in rules.slots), entry.salary // unit]
-
-    trail = []
-    for _, members in groupby(entries, key=lambda entry: entry.club):
-        players = [list(own) for _, own in groupby(members, key=lambda entry: entry.player)]
-        table = np.full((min(len(players), max_per_club) + 1, *best.shape), -np.inf, np.float32)
-        table[0], choices = best, []
-        for own in players:
-            # All of a player's offers are made before any is taken, so nobody fills two positions.
-            offers = [table[tuple(slice(-step or None) for step in move(entry))] + entry.appeal for entry in own]
-            choices.append(choice := np.zeros(table.shape, np.int8))
-            for number, (entry, offer) in enumerate(zip(own, offers, strict=True), 1):
-                reached = tuple(slice(step, None) for step in move(entry))
-                np.copyto(choice[reached], number, where=offer > table[reached])
-                np.maximum(table[reached], offer, out=table[reached])
-        best, taken = table[0], np.zeros(best.shape, np.int8)
-        for count in range(1, len(table)):
-            np.copyto(taken, count, where=table[count] > best)
-            best = np.maximum(best, table[count])
-        trail.append((players, choices, taken))
-
-    full = tuple(rules.slots.values())
-    cell, rows = np.array([0, *full, best[full].argmax()]), []
-    for players, choices, taken in reversed(trail if best[full].max() > -np.inf else []):
-        cell[0] = taken[tuple(cell[1:])]
-        for own, choice in zip(players[::-1], choices[::-1], strict=True):
-            if number := choice[tuple(cell)]:
-                rows.append(own[number - 1].row)
-                cell -= move(own[number - 1])
-    return rows
-
-
-def best_legal_roster(players: pa.Table, rules: RosterRules, max_per_club: int) -> list[int]:
-    """The row numbers of the roster with the most ``appeal``, or none if the rules allow no roster."""
-    columns = [players[name].to_numpy() for name in ("club", "player", "position", "salary", "appeal")]
-    clubs, ids, *priced = columns
-    # The plain knapsack is far quicker, and its answer stands if it happens to be legal.
-    rows = solve_roster(*priced, rules)
-    if len(set(ids[rows])) == len(rows) and all(count <= max_per_club for count in Counter(clubs[rows]).values()):
-        return rows.tolist()
-    entries = list(map(_Entry, *[values.tolist() for values in columns], range(len(players))))
-    return _solve_by_club(entries, rules, max_per_club)
-
-
-def _shortlists(trials: DataFrame, rules: RosterRules, max_per_club: int) -> DataFrame:
-    """At most a roster's worth of entries per trial, position and salary, among which a best roster remains.
-
-    Someone behind ``max_per_club`` clubmates can always be swapped for one of them. Among the rest, the other
-    places of a roster rule out one entry each at most, by holding its player or by filling its club.
+    ``picks`` has the entries of each roster found, and ``totals`` their points. No other legal roster scores more
+    than ``missed``. Bounds heed the limit of the ``watched`` club alone; ``refusals`` tells which was most in the way.
     """
-    peers, order = ["trial", "position", "salary"], [F.desc("appeal"), "player"]
-    within_clubs = top_per_key(trials, [*peers, "club"], order, max_per_club)
-    return top_per_key(within_clubs, peers, order, rules.size)
 
+    def __init__(
+        self, entries: _Entries, usable: np.ndarray, rules: RosterRules, watched: int, width: int, slack: float
+    ):
+        self._entries, self._rules, self._width, self._slack = entries, rules, width, slack
+        self._unit = max(int(np.gcd.reduce(entries.salary)), rules.cap // _BUDGET_STEPS)
+        self._is_watched = ((entries.club == watched) & (entries.club >= 0)).astype(np.int64)
+        self.picks, self.totals = np.empty((1, 0), np.int32), np.zeros(1)
+        self._money, self._room = np.array([rules.cap]), np.array([rules.club_limit])
+        self.missed, self.refusals = -np.inf, Counter()
+
+        # Bounds are loosest within a slot of several places, so those come first, while the partial rosters are few.
+        slots = sorted(rules.slots, key=rules.slots.get, reverse=True)
+        groups = [(np.flatnonzero(usable & (entries.slot == slot)), rules.slots[slot]) for slot in slots]
+        places = [(own, place > 0) for own, needed in groups for place in range(needed)]
+        for (own, is_repeat), rest in zip(places, self._bounds(groups)[1:], strict=True):
+            self._fill_place(own, is_repeat, rest)
+
+    def _bounds(self, groups: Sequence[tuple[np.ndarray, int]]) -> list[np.ndarray]:
+        """For each place, the most that it and all later ones can score, by room in the watched club and by budget."""
+        costs, points = self._entries.salary // self._unit, self._entries.points
+        bounds = [np.zeros((self._rules.club_limit + 1, self._rules.cap // self._unit + 1))]
+        for own, needed in reversed(groups):
+            table = np.stack([bounds[0], *[np.full_like(bounds[0], -np.inf)] * needed])
+            for watched in (0, 1):
+                for entry in contenders(own[self._is_watched[own] == watched], costs, points, needed):
+                    offered = table[:-1, : -watched or None, : -costs[entry] or None] + points[entry]
+                    reached = table[1:, watched:, costs[entry] :]
+                    np.maximum(reached, offered, out=reached)
+            bounds[:0] = table[:0:-1]
+        return bounds
+
+    def _by_promise(self, own: np.ndarray, rest: np.ndarray) -> list[tuple[float, int]]:
+        """The entries, each with the most that any partial roster could score with it, the most promising first."""
+        best = np.full_like(rest, -np.inf)
+        np.maximum.at(best, (self._room, self._money // self._unit), self.totals)
+
+        @cache
+        def around(watched: int, cost: int) -> float:
+            return (best[watched:, cost:] + rest[: -watched or None, : -cost or None]).max()
+
+        costs, points = self._entries.salary // self._unit, self._entries.points
+        return sorted(((points[one] + around(self._is_watched[one], costs[one]), one) for one in own), reverse=True)
+
+    def _takers(self, entry: int, is_repeat: bool, rest: np.ndarray, least: float) -> np.ndarray:
+        """Rows with the partial rosters that may take an entry, the entry, and their bounds, if over ``least``."""
+        player, club, _, salary, points = self._entries
+        able = np.flatnonzero((self._money >= salary[entry]) & (self._room >= self._is_watched[entry]))
+        left = self._room[able] - self._is_watched[entry], (self._money[able] - salary[entry]) // self._unit
+        bounds = self.totals[able] + points[entry] + rest[left]
+        able, bounds = able[bounds > least], bounds[bounds > least]
+        picks = self.picks[able]
+        is_new = ~(player[picks] == player[entry]).any(axis=1) & (picks[:, -1] < entry if is_repeat else True)
+        is_full = (club[entry] >= 0) & ((club[picks] == club[entry]).sum(axis=1) >= self._rules.club_limit)
+        self.refusals[club[entry]] += np.count_nonzero(is_full)
+        return np.stack([able, np.full(len(able), entry), bounds])[:, is_new & ~is_full]
+
+    def _fill_place(self, own: np.ndarray, is_repeat: bool, rest: np.ndarray) -> None:
+        found, least = np.empty((3, 0)), self.good_enough()
+        for promise, entry in self._by_promise(own, rest):
+            if promise <= least:
+                break
+            found = np.hstack([found, self._takers(entry, is_repeat, rest, least)])
+            if found.shape[1] > self._width:
+                order = np.argpartition(-found[2], self._width)
+                found, least = found[:, order[: self._width]], found[2, order[self._width]]
+                self.missed = max(self.missed, least)
+        before, taken = found[:2].astype(np.int32)
+        self.picks = np.column_stack([self.picks[before], taken])
+        self.totals = self.totals[before] + self._entries.points[taken]
+        self._money = self._money[before] - self._entries.salary[taken]
+        self._room = self._room[before] - self._is_watched[taken]
+
+    def good_enough(self) -> float:
+        """A roster that scores more than this is within the tolerance of all that were missed."""
+        return self.missed * (1 - np.sign(self.missed) * self._slack) - _JITTER * self._rules.size
+
+
+def _portfolio(entries: _Entries, rules: RosterRules, variety: Variety) -> Iterator[np.ndarray]:
+    """The entries of one roster after another, until there are enough or no other exists."""
+    uses, accepted = np.zeros(entries.player.max() + 1, np.int64), []
+    watched, width, rng = -1, _FIRST_WIDTH, np.random.default_rng(0)
+
+    def may_follow(picks: np.ndarray, roster: np.ndarray) -> np.ndarray:
+        players = entries.player[picks]
+        differs = np.isin(players, entries.player[roster], invert=True).sum(axis=1) >= variety.min_difference
+        return picks[differs & (uses[players] < variety.max_uses).all(axis=1)]
+
+    while width <= _GREATEST_WIDTH:
+        usable = uses[entries.player] < variety.max_uses
+        jittered = entries._replace(points=entries.points + rng.uniform(0, _JITTER, len(usable)))
+        search = _Search(jittered, usable, rules, watched, width, variety.tolerance)
+        best_first = np.argsort(-search.totals)
+        picks = search.picks[best_first[search.totals[best_first] > search.good_enough()]]
+        for roster in accepted:
+            picks = may_follow(picks, roster)
+        while len(picks) and len(accepted) < variety.rosters:
+            accepted.append(roster := picks[0])
+            uses[entries.player[roster]] += 1
+            picks = may_follow(picks[1:], roster)
+            yield roster
+        if len(accepted) == variety.rosters or search.missed == -np.inf:
+            return
+        if np.array_equal(usable, uses[entries.player] < variety.max_uses):
+            width *= 4
+        if watched < 0 and search.refusals.total():
+            ((watched, _),) = search.refusals.most_common(1)
+    raise ArithmeticError(f"Roster {len(accepted) + 1} could not be proved within a tolerance of {variety.tolerance}")
+
+
+def solve_portfolio(shortlist: pa.Table, player: str, rules: RosterRules, variety: Variety) -> pa.Table:
+    """The rows of one pool's rosters, numbered from 1 in ``roster_no``."""
+    shortlist = shortlist.sort_by([(player, "ascending"), ("slot", "ascending")]).combine_chunks()
+    players, clubs = (shortlist[name].chunk(0).dictionary_encode().indices.fill_null(-1) for name in (player, "club"))
+    slots, salaries, points = (shortlist[name].to_numpy() for name in ("slot", "salary", "points"))
+    entries = _Entries(players.to_numpy(), np.where(np.isin(slots, rules.exempt), -1, clubs), slots, salaries, points)
+    rows = np.array(list(_portfolio(entries, rules, variety)), np.int64).ravel()
+    return shortlist.take(rows).append_column("roster_no", pa.array(np.arange(len(rows)) // rules.size + 1, pa.int32()))
+
+
+def shortlists(candidates: DataFrame, pool: Sequence[str], player: str, rules: RosterRules, rosters: int) -> DataFrame:
+    """The best entries at each slot and salary: so many that no other is needed for so many ``rosters``.
+
+    All rosters together have ``rosters * size`` places. So someone behind that many clubmates can be swapped for
+    one who is on no roster yet. The same goes across clubs, once those of the clubs that a roster fills are left out.
+    """
+    peers, order, places = [*pool, "slot", "salary"], [F.desc("points"), player], rosters * rules.size
+    affordable = candidates.where(F.col("slot").isin(*rules.slots) & (F.col("salary") <= rules.cap))
+    within_clubs = top_per_key(affordable, [*peers, "club"], order, places)
+    full_clubs = (rules.size - 1) // rules.club_limit
+    return top_per_key(within_clubs, peers, order, places * (full_clubs + 1)).drop("place")
 
-def _run_wave(
-    pool: DataFrame, rules: RosterRules, variety: Variety, uses: Counter, seed: int
-) -> list[tuple[float, _Roster]]:
-    """Each trial's true points and roster, the highest-scoring first.
 
-    The first trial takes the points as they are. Later ones blur them more, and count each earlier use of a player
-    against it more heavily, until the last one shuns used players wherever it can.
-    """
+def varied_rosters(
+    candidates: DataFrame, pool: Sequence[str], player: str, rules: RosterRules, variety: Variety
+) -> DataFrame:
+    """The rows of each ``pool``'s rosters, numbered from 1 in ``roster_no``. They are fewer only if no more exist.
 
-    def solve(players: pa.Table) -> pa.Table:
-        players = players.sort_by([("player", "ascending"), ("position", "ascending")])
-        rows = pa.array(best_legal_roster(players, rules, variety.max_per_club), pa.int64())
-        return players.take(rows).select(["trial", "player", "position", "points"])
-
-    spark, boldness = pool.sparkSession, f"(trial / {max(variety.trials - 1, 1)})"
-    blur = f"{variety.doubt} * sqrt({boldness}) * abs(points) * (xxhash64({seed}, trial, player) / pow(2, 63))"
-    fatigue = f"coalesce(uses, 0) * (0.1 * {boldness} + if(trial = {variety.trials - 1}, 100, 0))"
-    # The used players are at most those of the rosters asked for.
-    counted = pool.join(F.broadcast(local_table(spark, uses.items(), "player bigint, uses int")), "player", "left")
-    trials = (
-        counted.where(f"coalesce(uses, 0) < {variety.max_uses}")
-        .selectExpr("*", f"explode(sequence(0, {variety.trials - 1})) AS trial")
-        .selectExpr("*", f"points + {blur} - {fatigue} AS appeal")
-    )
-    # The shortlists are small but take time to solve, so don't let Spark merge them into one task.
-    dealt = _shortlists(trials, rules, variety.max_per_club).repartition(spark.sparkContext.defaultParallelism, "trial")
-    picks = dealt.groupBy("trial").applyInArrow(solve, "trial int, player bigint, position string, points double")
-    rosters = [list(roster) for _, roster in groupby(sorted(picks.collect()), key=lambda pick: pick.trial)]
-    scored = [(sum(pick.points for pick in own), {pick.player: pick.position for pick in own}) for own in rosters]
-    return sorted(scored, key=lambda result: -result[0])
-
-
-def varied_rosters(candidates: DataFrame, player: str, rules: RosterRules, variety: Variety) -> DataFrame:
-    """The rows of up to ``variety.rosters`` rosters, numbered from 1 in ``roster_no``. The first is the best.
-
-    A candidate is a whole-number ``player`` at one ``position``, with a ``club``, a positive whole ``salary`` and
-    ``points``. A player may be listed at several positions, and a null club has no limit. There are fewer rosters
-    only if a whole wave finds none that may join those already chosen.
+    A candidate is a ``player`` at one ``slot``, with a ``club``, a positive whole ``salary`` and finite ``points``. A
+    player may be listed at several slots, and a null club has no limit.
     """
-    affordable = candidates.where(F.col("position").isin(*rules.slots) & (F.col("salary") <= rules.cap))
-    club = f"coalesce('club ' || club, 'player ' || {player}) AS club"
-    pool = affordable.selectExpr(club, f"bigint({player}) AS player", "position", "salary", "points")
-
-    accepted: list[_Roster] = []
-    uses = Counter()
-    while len(accepted) < variety.rosters:
-        floor = -np.inf
-        for points, roster in _run_wave(pool, rules, variety, uses, seed=len(accepted)):
-            differs = all(len(roster.keys() - other.keys()) >= variety.min_difference for other in accepted)
-            has_room = len(accepted) < variety.rosters and all(uses[one] < variety.max_uses for one in roster)
-            if differs and has_room and points >= floor:
-                accepted.append(roster)
-                uses.update(roster.keys())
-                floor = max(floor, points - abs(points) * variety.tolerance)
-        if floor == -np.inf:
-            break
-
-    rows = [(*pick, number) for number, roster in enumerate(accepted, 1) for pick in roster.items()]
-    chosen = local_table(pool.sparkSession, rows, ddl({player: "bigint", "position": "string", "roster_no": "int"}))
-    return candidates.join(F.broadcast(chosen), [player, "position"]).select(*candidates.columns, "roster_no")
+    if min(variety.rosters, variety.min_difference) < 1:
+        raise ValueError("A portfolio needs at least one roster, and its rosters must differ")
+    grouped = shortlists(candidates, pool, player, rules, variety.rosters).groupBy(*pool)
+    columns = ddl({**dict(candidates.dtypes), "roster_no": "int"})
+    return grouped.applyInArrow(lambda shortlist: solve_portfolio(shortlist, player, rules, variety), columns)

@@ -12,6 +12,9 @@ from dugout.workspace import checkpoint
 # monotonically_increasing_id keeps the partition above this bit and the row's position in it below.
 _POSITION_BITS = 33
 
+# The greatest rank limit that Spark applies before a shuffle too.
+_EARLY_RANK_LIMIT = 1000
+
 
 def top_per_key(
     df: DataFrame,
@@ -22,9 +25,13 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key by ``order``, numbered from 1 in ``place``.
 
-    Spark applies a rank limit of up to 1,000 before the shuffle too, so each task sends at most ``count``
-    rows per key however hot the key is.
+    Each task sends at most ``count`` rows per key however hot the key is. Spark sees to that for small counts.
+    For larger ones, a key's rows are first dealt out in shares, and each share is ranked by itself.
     """
+    if count > _EARLY_RANK_LIMIT:
+        share = F.pmod(F.xxhash64("*"), F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        in_share = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy(*order))
+        df = df.withColumn("_share", share).withColumn(place, in_share).where(f"{place} <= {count}").drop("_share")
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(place, rank).where(f"{place} <= {count}")
 

@@ -26,13 +26,20 @@ class RosterRules:
 
     slots: Mapping[str, int]
     cap: int
+    # The most players of one club, not counting those in the exempt slots. Only portfolios heed this.
+    max_per_club: int | None = None
+    exempt: Sequence[str] = ()
+
+    @property
+    def club_limit(self) -> int:
+        return self.max_per_club or self.size
 
     @property
     def size(self) -> int:
         return sum(self.slots.values())
 
 
-def _contenders(players: np.ndarray, costs: np.ndarray, points: np.ndarray, needed: int) -> Iterator[int]:
+def contenders(players: np.ndarray, costs: np.ndarray, points: np.ndarray, needed: int) -> Iterator[int]:
     """The players for whom there are not ``needed`` others at least as cheap and as good."""
     best: list[float] = []
     for player in players[np.lexsort((-points[players], costs[players]))]:
@@ -56,7 +63,7 @@ def solve_roster(positions: np.ndarray, salaries: np.ndarray, points: np.ndarray
     picks = np.zeros((size + 1, budgets, size), dtype=np.int32)
     filled = 0
     for position, needed in rules.slots.items():
-        for player in _contenders(np.flatnonzero(positions == position), costs, points, needed):
+        for player in contenders(np.flatnonzero(positions == position), costs, points, needed):
             cost = costs[player]
             for slot in reversed(range(filled, filled + needed)):
                 extended = best[slot, : budgets - cost] + points[player]

@@ -17,10 +17,13 @@ from dugout.plans.games import hitter_rows, priced_by_site
 from dugout.sources.tables import read_table
 from dugout.workspace import stage
 
-_FIELDERS = {"C": 1, "1B": 1, "2B": 1, "3B": 1, "SS": 1, "OF": 3}
+# A slot takes a player who has one of its positions, and this one takes anybody but a pitcher.
+ANY_HITTER = "UTIL"
+
+_FIELDERS = {"2B": 1, "3B": 1, "SS": 1, "OF": 3}
 SITE_RULES = {
-    "dk": RosterRules({"P": 2, **_FIELDERS}, cap=50_000),
-    "fd": RosterRules({"P": 1, **_FIELDERS}, cap=35_000),
+    "dk": RosterRules({"P": 2, "C": 1, "1B": 1, **_FIELDERS}, cap=50_000, max_per_club=5, exempt=("P",)),
+    "fd": RosterRules({"P": 1, "C/1B": 1, **_FIELDERS, ANY_HITTER: 1}, cap=35_000, max_per_club=4, exempt=("P",)),
 }
 
 _PLACES = range(1, 10)

@@ -13,9 +13,9 @@ from dugout.operators.distribution import value_ranks
 from dugout.operators.rows import require
 from dugout.plans import job
 from dugout.plans.lineups import SITE_RULES
-from dugout.plans.portfolio import projected_lineup_portfolio
+from dugout.plans.portfolio import LINEUPS, projected_lineup_portfolio
 from dugout.settings import RUN_DATE
-from dugout.sources.storage import write_snapshot
+from dugout.sources.storage import has_snapshot, read_snapshot, write_snapshot
 from dugout.sources.tables import read_table
 
 _TEAM, _PLAYER, _LINEUP = ["site", "team"], ["site", "guru_id"], ["site", "lineup_no"]
@@ -103,9 +103,12 @@ def simulate_lineup_outcomes(
 ) -> DataFrame:
     """Give each lineup of the day's portfolio its floor, its ceiling and its chance of being the site's best.
 
-    The result is stored as the snapshot ``lineup_outcomes``, beside the portfolio itself.
+    The portfolio is the one stored in ``output_dir``, and is built first only if there is none. The result is
+    stored beside it, as the snapshot ``lineup_outcomes``.
     """
     root = output_dir or workspace.fresh_folder(spark, "outcomes")
-    lineups = projected_lineup_portfolio(spark, data_dir, root, run_date)
+    if not has_snapshot(spark, root, LINEUPS, run_date):
+        projected_lineup_portfolio(spark, data_dir, root, run_date)
+    lineups = read_snapshot(spark, root, LINEUPS, run_date)
     results = earlier_results(read_table(spark, data_dir, "player_games"), run_date)
     return write_snapshot(lineup_outcomes(lineups, results, trials), root, "lineup_outcomes", run_date)

@@ -10,61 +10,102 @@ from pyspark.sql import functions as F
 
 from dugout import workspace
 from dugout.functions.baseball import eligible_positions, primary_position
+from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise, union_all, with_expressions
-from dugout.operators.features import column_means
+from dugout.operators.features import vector_means
+from dugout.operators.joins import lookup, splittable
 from dugout.operators.portfolios import Variety, varied_rosters
 from dugout.operators.ranking import descending, first_per_key
 from dugout.operators.regression import fit_ridge
-from dugout.operators.rows import require
-from dugout.operators.vectors import filled, unpack, vector_of
+from dugout.operators.rows import filter_role, require
+from dugout.operators.vectors import filled, or_gaps, vector_of
 from dugout.plans import job
-from dugout.plans.games import priced_by_site
-from dugout.plans.lineups import SITE_RULES
-from dugout.plans.matrix_columns import FEATURES, POINT_TARGETS
-from dugout.plans.pitcher_matrix import PITCHER_FEATURES, pitcher_rows
-from dugout.plans.point_in_time import point_in_time_games
+from dugout.plans.games import id_pairs, priced_by_site
+from dugout.plans.lineups import ANY_HITTER, SITE_RULES
+from dugout.plans.matrix_columns import FEATURES, PITCHING_SPLIT_STATS, POINT_TARGETS
+from dugout.plans.point_in_time import rebuilt_games
+from dugout.plans.pooled_rates import PITCHING
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import RECORD_AGE, read_pages
 from dugout.sources.records import parse_pages
 from dugout.sources.registry import sources_named
-from dugout.sources.storage import write_snapshot
+from dugout.sources.storage import has_snapshot, read_snapshot, write_snapshot
 from dugout.sources.tables import StoredTables, Tables
 
 log = logging.getLogger(__name__)
 
+PROJECTIONS, LINEUPS = "projected_players", "lineup_portfolio"
 
-def _project(train: DataFrame, today: DataFrame, features: Sequence[str], run_date: date) -> DataFrame:
-    """Today's players by site, with the ``points`` that a ridge model of the earlier games expects."""
-    earlier = require(train, *POINT_TARGETS).where(F.col("game_date") < run_date)
-    projected = today.limit(0)
-    if model := fit_ridge(earlier, features, POINT_TARGETS, "game_date"):
-        projected = unpack(today.withColumn("points", model.predictions()), "points", POINT_TARGETS)
-    return workspace.stage(priced_by_site(projected, "guru_id", "name_first_last", "team", sites=tuple(SITE_RULES)))
+# What the feed tells of a game before it is played.
+_ANNOUNCED = ("bat_order", "dk_salary", "fd_salary")
 
+_CANDIDATE = ("site", "guru_id", "team", "position", "salary", "projected")
 
-def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
-    """One row per site and priced hitter or starter of the run date, with ``pos``, ``salary`` and ``points``.
 
-    Hitters are learnt from what was known before each game. Season totals would include the very games that the
-    model is fitted on, and it would then trust them far more than they deserve.
-    """
+def _project(starts: DataFrame, features: Sequence[str], run_date: date) -> DataFrame:
+    """Per site and starter of the run date, the points ``modelled`` by a ridge regression over the earlier starts."""
+    names, is_earlier = [*features, *_ANNOUNCED], F.col("game_date") < run_date
+    vector = f"concat(features, {vector_of(_ANNOUNCED)}) AS features"
+    starts = workspace.stage_finely(starts.selectExpr("guru_id", "game_date", *POINT_TARGETS, vector))
+    # The season's first games have no earlier values, and would be outliers if their gaps counted as zeros.
+    means = vector_means(starts.where(is_earlier), "features", len(names))
+    starts = with_expressions(starts, {"features": filled("features", vector_of(means))})
+
+    model = fit_ridge(require(starts.where(is_earlier), *POINT_TARGETS), names, POINT_TARGETS, "game_date")
+    points = model.predictions() if model else F.expr(vector_of([None] * len(POINT_TARGETS)))
+    by_site = F.map_from_arrays(F.lit([target.removesuffix("_points") for target in POINT_TARGETS]), points)
+    today = starts.where(F.col("game_date") == run_date)
+    return today.select("guru_id", F.explode(by_site).alias("site", "modelled"))
+
 
-    def hitters() -> DataFrame:
-        train, today = point_in_time_games(tables, pages, run_date)
-        # The season's first games have no earlier values, and would be outliers if their gaps counted as zeros.
-        means = column_means(unpack(train, "features", FEATURES), FEATURES)
-        complete = {"features": filled("features", vector_of([means.get(name, 0.0) for name in FEATURES]))}
-        return _project(with_expressions(train, complete), with_expressions(today, complete), FEATURES, run_date)
+def _project_hitters(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
+    wanted = f"gs = 1 AND game_date <= DATE '{run_date}'"
+    return _project(rebuilt_games(tables, pages, run_date, wanted, "guru_id", "bat_order"), FEATURES, run_date)
 
-    def starters() -> DataFrame:
-        as_hitters_have = {"features": vector_of(PITCHER_FEATURES), **{f"{site}_pos": "'P'" for site in SITE_RULES}}
-        train, today = (with_expressions(rows, as_hitters_have) for rows in pitcher_rows(tables, pages, run_date))
-        return _project(train, today, PITCHER_FEATURES, run_date)
 
-    everyone = union_all(workspace.run_together(pages.sparkSession, [hitters, starters]))
+def _project_pitchers(tables: Tables, run_date: date) -> DataFrame:
+    starts = validly_dated(filter_role(tables["player_games"], value="P").where("gs = 1"))
+    starts = starts.join(id_pairs(tables["player_link"]), "mlb_id", "left")
+    pitched = PITCHING.daily(tables["fg_pitchers_daily"], ["fg_id"])
+    records = splittable(PITCHING.before(starts, pitched, ["fg_id"], PITCHING_SPLIT_STATS))
+    known = lookup(starts, records, {"fg_id": "fg_id", "game_date": "game_date"})
+    features = {"features": or_gaps("rates", len(PITCHING_SPLIT_STATS))}
+    return _project(with_expressions(known, features), PITCHING_SPLIT_STATS, run_date)
+
+
+def projected_players(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
+    """One row per site and player that it offers on the run date, with the ``projected`` points.
+
+    Starters are learnt from what was known before each earlier start: no season table and no result from the run
+    date on is read. Anyone else gets the earlier mean of the pitchers or hitters who started, or did not, as they do.
+    """
+    pages = pages.where(F.col("run_date") <= run_date)
+    models = [partial(_project_hitters, tables, pages, run_date), partial(_project_pitchers, tables, run_date)]
+    modelled = union_all(workspace.run_together(pages.sparkSession, models))
+
+    role, player = ["site", "is_pitcher", "starts"], ["site", "guru_id"]
+    kept = "guru_id", "team", "game_date", "coalesce(gs, 1) = 1 AS starts"
+    priced = require(priced_by_site(validly_dated(tables["player_games"]), *kept, sites=tuple(SITE_RULES)), "pos")
+    priced = priced.selectExpr("*", "pos AS position", "pos = 'P' AS is_pitcher")
+    # There are four roles per site.
+    usual = summarise(priced.where(F.col("game_date") < run_date), role, usual="avg(points)")
+    offered = require(priced.where(F.col("game_date") == run_date), "guru_id", "team")
+    candidates = (
+        first_per_key(offered, player, ["salary", "position", "team", F.desc("starts")])
+        .join(summarise(modelled, player, modelled="avg(modelled)"), player, "left")
+        .join(F.broadcast(usual), role, "left")
+    )
     # The fit's last digits depend on the order of its sums, and must not decide between equal players.
-    entries = require(everyone, "guru_id", "pos").withColumn("points", F.round("points", 6))
-    return first_per_key(entries, ["site", "guru_id"], [F.desc("points"), "salary", "pos", "team", "name_first_last"])
+    return candidates.withColumn("projected", F.expr("round(coalesce(modelled, usual, 0), 6)")).select(*_CANDIDATE)
+
+
+def _lineups(players: DataFrame, site: str, variety: Variety) -> DataFrame:
+    positions = eligible_positions("position")
+    fits_any = (F.col("slot") == ANY_HITTER) & (F.col("position") != "P")
+    entries = players.where(F.col("site") == site).withColumn("slot", F.explode(F.lit(list(SITE_RULES[site].slots))))
+    entries = entries.where(fits_any | F.arrays_overlap(positions, eligible_positions("slot")))
+    entries = entries.selectExpr("*", "team AS club", "projected AS points")
+    return varied_rosters(entries, ["site"], "guru_id", SITE_RULES[site], variety)
 
 
 @job
@@ -76,43 +117,32 @@ def projected_lineup_portfolio(
     lineups: int = Variety.rosters,
     min_difference: int = Variety.min_difference,
     max_exposure: float = Variety.max_exposure,
+    tolerance: float = Variety.tolerance,
 ) -> DataFrame:
-    """Turn today's projections into many varied lineups under each site's cap, one row per lineup and player.
+    """Turn today's projections into many varied lineups under each site's rules, one row per lineup and player.
 
-    Any two lineups differ in at least ``min_difference`` players, and nobody is in more than the share
-    ``max_exposure`` of those asked for. Players may fill any position that the site lists for them. If a site's
-    pool is too thin for all ``lineups``, a warning is logged and ``lineups_short`` tells how many are missing.
-    The result is stored as the snapshot ``lineup_portfolio``.
+    Each lineup has ``min_difference`` players outside each earlier one, and trails the best such lineup by no more
+    than the share ``tolerance``. Nobody is in more than the share ``max_exposure`` of those asked for. If fewer
+    ``lineups`` exist, a warning says so. Lineup 0 is no lineup: it lists all candidates, without a slot.
+
+    Those are stored as the snapshot ``projected_players``, and the lineups as ``lineup_portfolio``.
     """
-    players = workspace.stage(projected_players(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date))
-    candidates = players.withColumnRenamed("team", "club").withColumn("position", F.explode(eligible_positions("pos")))
-
-    def for_site(site: str) -> DataFrame:
-        variety = Variety(lineups, min_difference, max_exposure)
-        rosters = varied_rosters(candidates.where(F.col("site") == site), "guru_id", SITE_RULES[site], variety)
-        if short := lineups - rosters.count() // SITE_RULES[site].size:
-            log.warning("Found only %d of %d lineups for site %s on %s", lineups - short, lineups, site, run_date)
-        return rosters.withColumn("lineups_short", F.lit(short))
-
-    picks = union_all(workspace.run_together(spark, [partial(for_site, site) for site in SITE_RULES]))
-    portfolio = picks.selectExpr(
-        "site",
-        "roster_no AS lineup_no",
-        "position",
-        "guru_id",
-        "name_first_last",
-        "club AS team",
-        "salary",
-        "points AS projected_points",
-        "sum(salary) OVER (PARTITION BY site, roster_no) AS lineup_salary",
-        "sum(points) OVER (PARTITION BY site, roster_no) AS lineup_points",
-        "lineups_short",
-    )
     root = output_dir or workspace.fresh_folder(spark, "portfolio")
-    return write_snapshot(portfolio, root, "lineup_portfolio", run_date)
+    projected = projected_players(StoredTables(spark, data_dir), read_pages(spark, data_dir), run_date)
+    players = write_snapshot(projected, root, PROJECTIONS, run_date)
+    variety = Variety(lineups, min_difference, max_exposure, tolerance)
+    picks = union_all(_lineups(players, site, variety) for site in SITE_RULES)
+    picks = picks.selectExpr("site", "roster_no AS lineup_no", "guru_id", "slot", *_CANDIDATE[2:])
+    portfolio = write_snapshot(picks, root, LINEUPS, run_date)
 
+    found = dict(summarise(portfolio, ["site"], found="max(lineup_no)").collect())
+    for site in SITE_RULES:
+        if found.get(site, 0) < lineups:
+            log.warning("Found only %d of %d lineups for site %s on %s", found.get(site, 0), lineups, site, run_date)
+    return union_all([portfolio, players.withColumn("lineup_no", F.lit(0))])
 
-def _final_points(pages: DataFrame, day: date) -> DataFrame:
+
+def final_points(pages: DataFrame, day: date) -> DataFrame:
     """Each player's ``actual`` points per site and game on a day, from the newest feed record of each game."""
     game = ["guru_id", "game_id"]
     later_pages = pages.where(F.col("run_date") >= day)
@@ -123,22 +153,27 @@ def _final_points(pages: DataFrame, day: date) -> DataFrame:
 
 
 @job
-def settle_projections(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def settle_projections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Grade the run date's projections against the results that landed afterwards, per site and role.
 
-    These are the only games that the season totals cannot have seen. ``error`` is the mean squared error,
-    to be set against the ``variance`` of the results. A ``slope`` below 1 means that the projections are
-    spread more widely than the results bear out.
+    The projections are those that the portfolio stored in ``output_dir``, and are made afresh only if there are
+    none. ``error`` is the mean squared error, to be set against the ``variance`` of the results. A ``slope`` below 1
+    means that the projections are spread more widely than the results bear out.
     """
     pages = read_pages(spark, data_dir)
-    projected = projected_players(StoredTables(spark, data_dir), pages.where(F.col("run_date") <= run_date), run_date)
+    if output_dir and has_snapshot(spark, output_dir, PROJECTIONS, run_date):
+        projected = read_snapshot(spark, output_dir, PROJECTIONS, run_date)
+    else:
+        projected = projected_players(StoredTables(spark, data_dir), pages, run_date)
     return summarise(
-        projected.join(_final_points(pages, run_date), ["site", "guru_id"]),
-        ["site", F.when(primary_position("pos") == "P", "pitcher").otherwise("hitter").alias("role")],
+        projected.join(final_points(pages, run_date), ["site", "guru_id"]),
+        ["site", F.when(primary_position("position") == "P", "pitcher").otherwise("hitter").alias("role")],
         players="count(*)",
-        mean_projected="avg(points)",
+        mean_projected="avg(projected)",
         mean_actual="avg(actual)",
-        error="avg(pow(points - actual, 2))",
+        error="avg(pow(projected - actual, 2))",
         variance="var_pop(actual)",
-        slope="regr_slope(actual, points)",
+        slope="regr_slope(actual, projected)",
     )

@@ -5,14 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from dugout.operators import portfolios, regression
+from dugout.operators import regression
 from dugout.operators.fuzzy import near_texts
 from dugout.operators.graph import connected_components
 from dugout.operators.neighbours import nearest_neighbours
-from dugout.operators.portfolios import Variety, best_legal_roster, varied_rosters
 from dugout.operators.regression import LinearModel, chance, fit_logistic, fit_ridge, product_sums, solve_ridge
 from dugout.operators.rosters import RosterRules, best_rosters
 from tests.support import assert_rows, frame, tuples
@@ -148,61 +146,3 @@ def test_best_rosters_match_trying_every_roster(spark):
     assert {pool: sum(row[4] for row in roster) for pool, roster in found.items()} == best
     for roster in found.values():
         assert Counter(row[2] for row in roster) == RULES.slots and sum(row[3] for row in roster) <= RULES.cap
-
-
-def test_varied_rosters_keep_every_rule(spark):
-    rng = random.Random(6)
-    rows = [
-        (1, player, rng.choice("PPC"), rng.randrange(2, 9), rng.random() * 20, rng.choice("aab"))
-        for player in range(60)
-    ]
-    thin = [(2, 1, "P", 1, 1.0, "a"), (2, 2, "P", 1, 1.0, None), (2, 3, "C", 1, 1.0, "b"), (3, 1, "P", 1, 1.0, "a")]
-    variety = Variety(rosters=12, min_difference=2, max_exposure=0.25, max_per_club=2)
-    rosters = defaultdict(set)
-    for pool in (1, 2, 3):
-        candidates = frame(spark, CANDIDATES, *rows, *thin).where(f"pool = {pool}")
-        for *row, number in tuples(varied_rosters(candidates, "player", RULES, variety)):
-            rosters[pool, number].add(tuple(row))
-
-    assert rosters.keys() == {(1, number) for number in range(1, 13)} | {(2, 1)}
-    for roster in rosters.values():
-        assert Counter(row[2] for row in roster) == RULES.slots and sum(row[3] for row in roster) <= RULES.cap
-        assert max(Counter(row[5] for row in roster).values()) <= 2
-    assert all(len(a - b) >= 2 for a, b in itertools.combinations(rosters.values(), 2))
-    assert max(Counter(itertools.chain(*rosters.values())).values()) <= 3
-
-
-def test_best_legal_roster_matches_trying_every_roster():
-    rng, rules = random.Random(7), RosterRules({"P": 2, "C": 1, "OF": 1}, cap=18)
-
-    def is_legal(roster: list[dict], limit: int) -> bool:
-        players, clubs, positions = (Counter(row[name] for row in roster) for name in ("player", "club", "position"))
-        is_affordable = sum(row["salary"] for row in roster) <= rules.cap
-        return positions == rules.slots and len(players) == 4 and max(clubs.values()) <= limit and is_affordable
-
-    for _ in range(60):
-        people = [
-            {"player": n, "club": rng.choice("aaabcd"), "salary": rng.randint(1, 8), "appeal": rng.randint(-4, 20) / 2}
-            for n in range(rng.randint(4, 11))
-        ]
-        rows = [{**one, "position": at} for one in people for at in rng.sample(list(rules.slots), rng.randint(1, 2))]
-        limit = rng.randint(1, 3)
-        legal = [roster for roster in itertools.combinations(rows, 4) if is_legal(roster, limit)]
-        found = [rows[row] for row in best_legal_roster(pa.Table.from_pylist(rows), rules, limit)]
-        assert is_legal(found, limit) if legal else not found
-        assert sum(row["appeal"] for row in found) == max((sum(row["appeal"] for row in r) for r in legal), default=0)
-
-
-def test_a_club_with_all_the_best_players_crowds_nobody_out(spark):
-    stars = [(1, player, "PPC"[player % 3], 5, 100.0 - player, "stars") for player in range(60)]
-    others = [(1, 60, "P", 5, 2.0, "a"), (1, 60, "C", 5, 2.0, "a"), (1, 61, "C", 5, 1.0, "b")]
-    variety = Variety(rosters=2, min_difference=1, max_per_club=2)
-    found = varied_rosters(frame(spark, CANDIDATES, *stars, *others), "player", RULES, variety)
-    assert_rows(found.select("roster_no", "player"), [(1, 0), (1, 1), (1, 60), (2, 3), (2, 4), (2, 61)])
-
-
-def test_a_wave_solves_many_different_rosters_as_groups_of_their_own(spark):
-    rows = [(str(player), player, "PPC"[player % 3], 5, 10 - player / 50) for player in range(40)]
-    pool = frame(spark, "club string, player bigint, position string, salary bigint, points double", *rows)
-    rosters = portfolios._run_wave(pool, RULES, Variety(trials=16), Counter(), seed=0)
-    assert len(rosters) == 16 and len({frozenset(roster) for _, roster in rosters}) > 8

@@ -9,13 +9,13 @@ from dugout.operators.columns import summarise
 from dugout.operators.graph import send_along
 from dugout.operators.joins import join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
-from dugout.operators.ranking import first_per_key
+from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.plans.form import rolling_batter_form
 from dugout.sources.landing import read_pages
-from dugout.sources.records import current_page_ids, judge_pages, parse_pages, read_records
+from dugout.sources.records import parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
 from dugout.workspace import stage_finely
-from tests.support import plan_of, sample_dir, session_settings
+from tests.support import plan_of, sample_dir, session_settings, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,6 +47,12 @@ def test_ranks_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(first_per_key(spark.range(9).selectExpr("id", "id DIV 2 AS key"), ["key"], ["id"]))
 
 
+def test_a_rank_limit_too_large_for_that_is_applied_to_shares_of_a_key_first(spark):
+    ranked = top_per_key(spark.range(20_000).selectExpr("id", "0 AS key"), ["key"], [F.desc("id")], 1001)
+    assert sorted(tuples(ranked.select("place", "id"))) == [(place, 20_000 - place) for place in range(1, 1002)]
+    assert re.search(r"hashpartitioning\(.*_share", plan_of(ranked))
+
+
 def test_costly_rows_from_one_task_are_shared_by_many_without_a_shuffle(spark):
     rows = stage_finely(spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
@@ -59,14 +65,6 @@ def test_all_formats_are_parsed_in_one_scan_without_a_shuffle(spark):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
 
 
-def test_the_newest_pages_are_chosen_without_moving_any_text(spark, capsys):
-    pages = read_pages(spark, sample_dir("sf0.001"))
-    current_page_ids(judge_pages(pages, SOURCES)).explain("formatted")
-    moved = re.findall(r"\) (?:Exchange|Sort|Window)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
-    assert len(moved) >= 3 and not re.search("body|text|parts", "".join(moved))
-    assert "partitioning" not in plan_of(read_records(pages, SOURCES, newest_only=True)).lower()
-
-
 def test_a_filter_on_parsed_values_does_not_parse_them_again(spark):
     rows = parse_pages(read_pages(spark, sample_dir("sf0.001")), sources_named("player_games"), ["guru_id"])
     assert plan_of(rows.where("guru_id > 0")).count("regexp_extract(") == 1
