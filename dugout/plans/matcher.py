@@ -5,14 +5,12 @@ its players by name, club, role and games played. Shared clues propose pairs, an
 weighs how alike the two descriptions are.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.text import fold_name, invert_name, trim
 from dugout.operators.casting import with_date
-from dugout.operators.columns import project_columns, summarise, union_all
+from dugout.operators.columns import project_columns, summarise, union_all, union_tagged
 from dugout.operators.fuzzy import near_texts
 from dugout.operators.linking import mark_mutual_best, telling_pairs
 from dugout.operators.regression import chance, fit_logistic
@@ -40,9 +38,8 @@ _CLUES = (
     ("games", "club"),
 )
 
-# Namesakes are told apart by any one game, or in a large crowd by a run of games. A game that one side lacks
-# spoils only the runs that it falls in.
-_NAMESAKE_CLUES = _CLUES[:2]
+# Players who share a clue are told apart by any one game, or in a large crowd by a run of games. A game that one
+# side lacks spoils only the runs that it falls in.
 _RUN_LENGTHS = (1, 2, 4, 8, 16)
 
 _EVIDENCE = {
@@ -94,23 +91,26 @@ def describe_players(tables: Tables) -> DataFrame:
     return players.withColumns({part: F.nullif(fold_name(text), F.lit("")) for part, text in parts.items()})
 
 
-def _clues(players: DataFrame, key: str, kinds: Sequence[tuple[str, ...]] = _CLUES) -> DataFrame:
+def _clues(players: DataFrame, key: str) -> DataFrame:
     def clue(traits: tuple[str, ...]) -> str:
         is_known = " AND ".join(f"{trait} IS NOT NULL" for trait in traits)
         return f"if({is_known}, xxhash64({_CLUES.index(traits)}, {', '.join(traits)}), NULL)"
 
-    return require(players.selectExpr(key, "games", f"explode(array({', '.join(map(clue, kinds))})) AS clue"), "clue")
+    return require(players.selectExpr(key, "games", f"explode(array({', '.join(map(clue, _CLUES))})) AS clue"), "clue")
 
 
 def _split_by_games(players: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
-    """For each crowded clue of namesakes, a finer one per run of a player's games."""
-    namesakes = _clues(players, key, _NAMESAKE_CLUES).join(crowded, [key, "clue"], "left_semi")
-    runs = namesakes.selectExpr("*", f"explode(array{_RUN_LENGTHS}) AS run")
+    """For each crowded clue, a finer one per run of a player's games."""
+    in_crowds = _clues(players, key).join(crowded, [key, "clue"], "left_semi")
+    runs = in_crowds.selectExpr("*", f"explode(array{_RUN_LENGTHS}) AS run")
     return runs.selectExpr(key, "explode(transform(games, (game, i) -> xxhash64(clue, slice(games, i + 1, run)))) clue")
 
 
-def candidate_pairs(players: DataFrame) -> DataFrame:
-    """The pairs of ids that are worth judging, with both names and the evidence for the pair."""
+def candidate_pairs(players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ids that are worth judging, with both names and their evidence, and the ids that are in a crowd.
+
+    A crowd is a clue that several players hold on both sides. Its pairs are those that some run of games singles out.
+    """
     league, stats = (require(players, key) for key in _IDS)
     # A league player also goes by every similar spelling on the other side, even one that someone else has.
     ours, theirs = (require(side, "spelling").select("spelling") for side in (league, stats))
@@ -124,13 +124,21 @@ def candidate_pairs(players: DataFrame) -> DataFrame:
         stats.selectExpr("fg_id", "struct(*) AS stats"), "fg_id"
     )
     evidence = [f"coalesce(double({sql}), 0D) AS {name}" for name, sql in _EVIDENCE.items()]
-    return described.selectExpr(*_IDS, "league.name AS mlb_name", "stats.name AS fg_name", *evidence)
+    return described.selectExpr(*_IDS, "league.name AS mlb_name", "stats.name AS fg_name", *evidence), crowded
+
+
+def _undecided(players: DataFrame, in_doubt: DataFrame, decided: DataFrame) -> DataFrame:
+    """A row for each id that is in doubt and has no link or match, with its own side's name."""
+    return union_all(
+        players.join(in_doubt, key, "left_semi").join(decided, key, "left_anti").selectExpr(key, f"name AS {name}")
+        for key, name in zip(_IDS, ("mlb_name", "fg_name"), strict=True)
+    )
 
 
 def match_players(tables: Tables, min_probability: float = 0.5) -> DataFrame:
-    """One-to-one matches among the ids that have no complete crosswalk row."""
-    known = id_pairs(require(tables["player_link"], "dk_name"))
-    pairs = candidate_pairs(stage(describe_players(tables)))
+    """One-to-one matches among the ids that have no complete crosswalk row, and the ids that stay undecided."""
+    known, players = id_pairs(require(tables["player_link"], "dk_name")), stage(describe_players(tables))
+    pairs, crowded = candidate_pairs(players)
     pairs = pairs.join(known.withColumn("is_link", F.lit(True)), list(_IDS), "left")
     for key in _IDS:
         pairs = pairs.join(known.selectExpr(key, f"true AS has_{key}").distinct(), key, "left")
@@ -142,13 +150,17 @@ def match_players(tables: Tables, min_probability: float = 0.5) -> DataFrame:
     scored = pairs.where(~is_settled).withColumn("probability", chance(model) if model else F.lit(0.0))
     likely = scored.where(F.col("probability") >= min_probability)
     likely = stage(project_columns(likely, [*_IDS, "mlb_name", "fg_name", *_EVIDENCE, "probability"]))
-    return mark_mutual_best(likely, _IDS, "-probability").where("is_best").drop("is_best")
+    matches = stage(mark_mutual_best(likely, _IDS, "-probability").where("is_best").drop("is_best"))
+    undecided = _undecided(players, union_all([crowded, likely]), union_all([known, matches]))
+    return union_tagged({"matched": matches, "undecided": undecided}, "status")
 
 
 @job
 def learn_player_matcher(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Match unlinked players across providers by name, club and games played, as learnt from known links.
 
-    Each row is a proposed crosswalk entry, with its evidence and the ``probability`` that it is right.
+    A row with the ``status`` ``matched`` is a proposed crosswalk entry, with its evidence and the ``probability``
+    that it is right. One that is ``undecided`` has a single id, for a person to look at: several players on the
+    other side could be its partner, and their games do not tell which.
     """
     return match_players(StoredTables(spark, data_dir), min_probability)

@@ -13,10 +13,12 @@ from dugout.plans.lineups import SITE_RULES, best_lineup_under_cap
 from dugout.plans.matcher import learn_player_matcher
 from dugout.plans.matrix_columns import COUNT_TARGETS, FEATURES, IDS, POINT_TARGETS
 from dugout.plans.outcomes import lineup_outcomes, simulate_lineup_outcomes
-from dugout.plans.portfolio import projected_lineup_portfolio, settle_projections
+from dugout.plans.portfolio import projected_lineup_portfolio, projected_players, settle_projections
 from dugout.plans.styles import STYLE_STATS, batter_archetypes
 from dugout.settings import HOLDOUT_START, RUN_DATE
-from dugout.sources.storage import read_current, read_snapshot
+from dugout.sources.landing import read_pages
+from dugout.sources.storage import read_current, read_snapshot, write_snapshot
+from dugout.sources.tables import StoredTables
 from tests.pages import feed_text
 from tests.support import LAYOUTS, assert_rows, frame, page, run_sql, sample_dir, sample_rows, tuples, write_data_dir
 
@@ -159,7 +161,7 @@ def test_matcher_recovers_links_that_were_hidden_from_it(spark, tmp_path):
     hidden = {row["mlb_id"]: row["fg_id"] for row in random.Random(1).sample(sound, 120)}
     data_dir = altered_sample(tmp_path, player_link=[row for row in links if row["mlb_id"] not in hidden])
 
-    matches = tuples(learn_player_matcher(spark, data_dir).select("mlb_id", "fg_id"))
+    matches = tuples(learn_player_matcher(spark, data_dir).where("status = 'matched'").select("mlb_id", "fg_id"))
     assert len(matches) == len(dict(matches)) == len(set(dict(matches).values()))
     verdicts = [hidden[mlb_id] == fg_id for mlb_id, fg_id in matches if mlb_id in hidden]
     assert sum(verdicts) >= 0.98 * len(verdicts)
@@ -168,8 +170,14 @@ def test_matcher_recovers_links_that_were_hidden_from_it(spark, tmp_path):
 
 def test_matcher_tells_namesakes_apart_by_games_and_sees_through_a_spelling_that_is_taken(spark, tmp_path):
     rng, feed, logs = random.Random(2), sample_rows(SCALE, "player_games"), sample_rows(SCALE, "fg_batters_daily")
-    # Players made up for the test: twelve namesakes who play daily, and one misspelt into another's name.
+    # Players made up for the test: twelve namesakes who play daily, one misspelt into another's name, two who share
+    # only a surname, two who share only a first name, and lastly two whom nothing tells apart.
     names = [("Zed Quux", "Zed Quux")] * 12 + [("Yan Xylo", "Yan Xyla"), ("Yan Xylo", "Yan Xylo")]
+    names += [("Mike Stone", "Michael Stone"), ("Bob Stone", "Robert Stone")]
+    names += [("Wyn Vega", "Wyn Vega Ortiz"), ("Wyn Upton", "Wyn Upton III")]
+    for twin in (98, 99):
+        feed.append({"team": "hub", "mlb_id": -twin, "name_first_last": "Tam Twin", "p_h": "H"})
+        logs.append({"team": "hub", "fg_id": f"new{twin}", "name": "Tam Twin"})
     for number, (in_feed, in_logs) in enumerate(names):
         for day in range(10, 30):
             both = {"team": "hub", "pa": rng.randint(3, 5)}
@@ -178,21 +186,61 @@ def test_matcher_tells_namesakes_apart_by_games_and_sees_through_a_spelling_that
             if day != 10 + number:
                 logs.append({**both, "fg_id": f"new{number}", "name": in_logs, "game_date": f"2018-05-{day}"})
     matches = learn_player_matcher(spark, altered_sample(tmp_path, player_games=feed, fg_batters_daily=logs))
-    assert_rows(matches.where("mlb_id < 0").select("mlb_id", "fg_id"), [(-1 - n, f"new{n}") for n in range(len(names))])
+    assert_rows(
+        matches.where("mlb_id < 0 OR startswith(fg_id, 'new')").select("status", "mlb_id", "fg_id"),
+        [
+            *[("matched", -1 - number, f"new{number}") for number in range(len(names))],
+            *[("undecided", *ids) for twin in (98, 99) for ids in [(-twin, None), (None, f"new{twin}")]],
+        ],
+    )
 
 
-def test_portfolio_has_legal_and_varied_lineups_on_both_sites(spark):
-    rows = projected_lineup_portfolio(spark, sample_dir(SCALE), lineups=30).toArrow().to_pandas()
+def test_portfolio_has_legal_and_varied_lineups_of_its_candidates_on_both_sites(spark):
+    rows = projected_lineup_portfolio(spark, sample_dir(SCALE)).toArrow().to_pandas()
+    assert list(rows) == ["site", "lineup_no", "guru_id", "slot", "team", "position", "salary", "projected"]
     for site, rules in SITE_RULES.items():
-        lineups = [lineup for _, lineup in rows[rows.site == site].groupby("lineup_no")]
-        assert len(lineups) == 30
+        candidates, *lineups = (lineup for _, lineup in rows[rows.site == site].groupby("lineup_no"))
+        offered = f"""
+            SELECT DISTINCT ON (guru_id) guru_id, team, {site}_pos, {site}_salary FROM player_games
+            WHERE game_date = 20180615 AND {site}_salary > 0 AND guru_id || team || {site}_pos IS NOT NULL
+            ORDER BY guru_id, {site}_salary, {site}_pos, team
+        """
+        described = sorted(candidates[["guru_id", "team", "position", "salary"]].itertuples(index=False))
+        assert described == tuples(run_sql(sample_dir(SCALE), offered))
+        assert candidates.slot.isna().all() and np.isfinite(candidates.projected).all() and len(lineups) == 100
         for lineup in lineups:
-            assert Counter(lineup.position) == rules.slots and lineup.guru_id.is_unique
-            assert (lineup.lineup_salary == lineup.salary.sum()).all() and lineup.salary.sum() <= rules.cap
-            assert lineup.team.value_counts().max() <= 4 and (lineup.lineups_short == 0).all()
-            assert lineup.projected_points.sum() >= 0.8 * lineups[0].projected_points.sum()
+            assert Counter(lineup.slot) == rules.slots and lineup.guru_id.is_unique and lineup.salary.sum() <= rules.cap
+            assert lineup[lineup.slot != "P"].team.value_counts().max() <= rules.max_per_club
+            for slot, position in zip(lineup.slot, lineup.position, strict=True):
+                assert position != "P" if slot == "UTIL" else set(slot.split("/")) & set(position.split("/"))
+            assert lineup.projected.sum() >= 0.95 * lineups[0].projected.sum()
         assert all(len(set(a.guru_id) - set(b.guru_id)) >= 3 for a, b in itertools.combinations(lineups, 2))
-        assert rows[rows.site == site].guru_id.value_counts().max() <= 12
+
+
+def test_projections_are_blind_to_season_totals_and_to_results_from_their_day_on(spark, tmp_path):
+    # Season tables made up for the test, each with one row that matches nobody.
+    seasons = dict.fromkeys(("fg_batters", "fg_pitchers", "fg_batter_splits", "fg_pitcher_splits"), [{"fg_id": "x"}])
+    before, after = (
+        projected_players(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE).toArrow().to_pandas()
+        for data_dir in (
+            sample_dir(SCALE),
+            altered_sample(tmp_path, player_games=with_other_results_from(20180615), **seasons),
+        )
+    )
+    both = before.merge(after, on=["site", "guru_id"], validate="1:1")
+    assert len(both) == len(before) and both.projected_x.nunique() > 0.9 * len(both)
+    assert both.projected_y.tolist() == pytest.approx(both.projected_x.tolist(), abs=1e-5)
+
+
+def test_outcomes_and_settlement_start_from_the_stored_snapshots(spark, tmp_path):
+    output = str(tmp_path / "out")
+    player = "'dk' AS site, 1L AS guru_id, 'a' AS team, 'P' AS position, 12D AS projected"
+    write_snapshot(spark.sql(f"SELECT {player}"), output, "projected_players", RUN_DATE)
+    write_snapshot(spark.sql(f"SELECT {player}, 1 AS lineup_no"), output, "lineup_portfolio", RUN_DATE)
+    result = {"guru_id": 1, "game_id": "g", "game_date": 20180615, "dk_points": 10}
+    data_dir = write_data_dir(tmp_path, landed_pages=[page(1, "player_games", feed_text(result))])
+    assert_rows(settle_projections(spark, data_dir, output), [("dk", "pitcher", 1, 12, 10, 4, 0, None)])
+    assert_rows(simulate_lineup_outcomes(spark, data_dir, output, trials=10), [("dk", 1, [1], 0, 0, 0, 1)])
 
 
 def test_a_portfolio_that_falls_short_says_so(spark, tmp_path, caplog):
@@ -223,7 +271,7 @@ def test_simulated_lineups_are_the_portfolios_and_share_every_trial(spark, tmp_p
 
 
 def test_projections_are_settled_by_each_games_newest_result(spark, tmp_path):
-    start = {"p_h": "P", "gs": 1, "dk_salary": 9000, "game_id": "g", "game_date": 20180615}
+    start = {"p_h": "P", "gs": 1, "team": "a", "dk_pos": "P", "dk_salary": 9000, "game_id": "g", "game_date": 20180615}
     history = {**start, "guru_id": 1, "game_date": 20180610, "dk_points": 10.0, "fd_points": 20.0}
     results = [{**start, "guru_id": guru_id, "dk_points": points} for guru_id, points in [(1, 99), (1, 7), (2, 15)]]
     data_dir = write_data_dir(
