@@ -45,13 +45,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a word's space, around a word's line break, and between a letter and a mark."""
+def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+    """Cut between texts, before a word's space, around a word's line break, and between a letter and a mark.
+
+    Blanks that end a text stay together, whatever the next text begins with.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    blanks = blanks[_BEGINS_WORD[data[blanks + 1]]]
+    blanks = blanks[begins_word[data[blanks + 1]] & ~is_cut[blanks + 1]]
     marks = np.flatnonzero(_IS_MARK[data])
-    is_cut = np.zeros(len(data) + 1, bool)
-    for cuts in (text_bounds, blanks, blanks[data[blanks] == ord("\n")] + 1, marks[_IS_LETTER[data[marks - 1]]]):
+    for cuts in (blanks, blanks[data[blanks] == ord("\n")] + 1, marks[_IS_LETTER[data[marks - 1]]]):
         is_cut[cuts] = True
     return np.flatnonzero(is_cut)
 
@@ -70,6 +74,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._cache = _CACHE.empty_table()
+        # The library takes added tokens out first, so the blanks before one end a text of their own.
+        self._begins_word = _BEGINS_WORD.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self._begins_word[token.content.encode()[0]] = False
         self._piecewise = self._pieces_are_independent()
 
     def _pieces_are_independent(self) -> bool:
@@ -101,7 +109,7 @@ class Encoder:
     def _encode_pieces(self, texts: pa.Array) -> pa.Array:
         """The same as ``_encode_whole``, put together from pieces."""
         data, text_bounds = flat_bytes(texts)
-        cuts = _piece_bounds(data, text_bounds)
+        cuts = _piece_bounds(data, text_bounds, self._begins_word)
         entries, pieces = number(cut_bytes(data, cuts))
         ids, id_bounds = flat_bytes(self._look_up(pieces.cast(pa.large_string())).take(entries))
         return cut_bytes(ids, id_bounds[np.searchsorted(cuts, text_bounds)])

@@ -1,6 +1,7 @@
 import json
 from functools import cache
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from dugout.llm import queries, tokenizer
 from dugout.llm.bpe import Codec, decode_ids, encode_texts, halve
 from dugout.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, Encoder, tokenizer_file
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, library_ids, library_tokenizer, prose, sample_documents
-from tests.support import assert_rows, frame, sample_dir
+from tests.support import assert_rows, frame, sample_dir, session_settings
 
 FRAGMENTS = [*" \n\t\r\x1c\x85  　́a1.'=éΣ漢😀", "the", "ing", "'s", "'ll", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70])), max_size=60).map(
@@ -38,6 +39,25 @@ def test_encoding_by_pieces_equals_the_library(name, texts):
     assert encoder(name).encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_no_short_text_depends_on_its_neighbours_in_a_batch(name):
+    fragments = ["", "\n", " ", "\t", "\r", "\xa0", "the", "é", "7", ".", "'s", "<", "<|endoftext|>"]
+    texts = ["".join(parts) for parts in product(fragments, repeat=4)]
+    texts += ["".join(parts) for parts in product(FRAGMENTS, repeat=3)]
+    expected = {text: library_ids(name, text) for text in [*texts, "Next"]}
+    for batch in (texts, [text for own in texts for text in (own, "Next")]):
+        assert encoder(name).encode(pa.array(batch)).to_pylist() == [expected[text] for text in batch]
+
+
+def test_queries_keep_a_blank_line_whole_at_the_end_of_a_text_and_before_a_special_token(spark, tmp_path):
+    rows = list(enumerate(["Hello.\n\n", "World\n\n", "The end.\n\n<|endoftext|>Next"]))
+    corpus(spark, rows).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(doc_id, len(library_ids(BYTE_TOKENIZER, text))) for doc_id, text in rows]
+    assert_rows(queries.token_round_trip(spark, str(tmp_path)).select("doc_id", "n_tokens"), expected)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_rows(queries.stored_tokens(spark, str(tmp_path)).selectExpr("doc_id", "n_tokens - 1"), expected)
+
+
 def test_the_cache_of_pieces_is_bounded(monkeypatch):
     monkeypatch.setattr(tokenizer, "_CACHED_PIECES", 200)
     small = Encoder(definition(BYTE_TOKENIZER))
