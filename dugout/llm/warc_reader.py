@@ -6,6 +6,7 @@ to tasks, so a package of any size is read in parallel and a single page costs a
 
 Records of any length are read whole, and each line of an index gives one row. Fields that a record lacks are
 null. No packages give no rows. A damaged package or record, or a package without an index, is an error.
+So is a package whose index has another number of entries than its writer counted.
 """
 
 import json
@@ -52,9 +53,9 @@ _SPLIT_BYTES = 2**24
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each package that ``write_archives`` finished in a folder."""
-    listed = spark.read.schema("file string").parquet(f"{folder}/packages")
-    return listed.select(F.concat(F.lit(f"{qualified(spark, folder)}/"), "file").alias("path"))
+    """The ``path`` of each package that ``write_archives`` finished in a folder, and its number of ``records``."""
+    listed = spark.read.schema("file string, records bigint").parquet(f"{folder}/packages")
+    return listed.select(F.concat(F.lit(f"{qualified(spark, folder)}/"), "file").alias("path"), "records")
 
 
 def _index_lines(file: pa.NativeFile, index: Member) -> Iterator[bytes]:
@@ -85,15 +86,26 @@ def _entries(path: str) -> Iterator[dict]:
             yield {"path": path, "url": entry.get("url"), "timestamp": timestamp, **located}
 
 
+def _counted_entries(path: str, records: int | None = None) -> Iterator[dict]:
+    found = 0
+    for found, entry in enumerate(_entries(path), 1):
+        yield entry
+    if records not in (None, found):
+        raise ValueError(f"{path} was written with {records} records, but its index has {found}")
+
+
 def read_index(packages: DataFrame) -> DataFrame:
-    """Each record's ``path``, ``url``, ``timestamp``, ``offset`` and ``length``, for a table of ``path``."""
+    """Each record's ``path``, ``url``, ``timestamp``, ``offset`` and ``length``, for a table of ``path``.
+
+    If that table also tells each package's number of ``records``, they must all be found.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _entries(path))
+        entries = (entry for batch in batches for row in batch.to_pylist() for entry in _counted_entries(**row))
         while rows := list(islice(entries, _ENTRIES_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(rows, _INDEX)
 
-    dealt = packages.select("path").repartition(shuffle_partitions(packages), "path")
+    dealt = packages.select(packages.colRegex("`path|records`")).repartition(shuffle_partitions(packages), "path")
     return dealt.mapInArrow(read, from_arrow_schema(_INDEX))
 
 

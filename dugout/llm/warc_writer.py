@@ -39,6 +39,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # A package's index is sorted in memory, so a task starts another package after this many records.
 _RECORDS_PER_PACKAGE = 100_000
 _ROWS_AT_ONCE = 64
+_REPEATS_AT_ONCE = 2**16
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -57,12 +58,15 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     shared, preferred = hashed.where(~is_small), [F.desc_nulls_last("page_id"), "url"]
 
     # Revisits need no payload, so even a page that fills a third of the table is shuffled once per task.
-    captures = summarise(shared, ["identity", "sha1", "size", "page_id", "url"], copies="int(count(*))")
+    captures = summarise(shared, ["identity", "sha1", "size", "page_id", "url"], copies="count(*)")
     originals = first_per_key(captures, ["identity"], preferred)
     originals = originals.selectExpr("identity", "page_id AS original_id", "url AS original_url")
-    revisits = captures.join(splittable(originals), "identity").selectExpr(
-        "* EXCEPT (copies, original_id)",
-        "explode(array_repeat(true, copies - int(page_id <=> original_id AND url = original_url))) AS revisits",
+    n_revisits = F.expr("copies - int(page_id <=> original_id AND url = original_url)")
+    counted = captures.join(splittable(originals), "identity").withColumn("copies", n_revisits).where("copies > 0")
+    # In two steps, so that no array is as long as the repeats of one row.
+    revisits = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {_REPEATS_AT_ONCE})) AS done").selectExpr(
+        "* EXCEPT (copies, done, original_id)",
+        f"explode(array_repeat(true, int(least(copies - done, {_REPEATS_AT_ONCE})))) AS revisits",
     )
     responses = first_per_key(shared, ["identity"], preferred)
     return union_all([responses, revisits, hashed.where(is_small).drop("identity")])
@@ -100,9 +104,12 @@ def _capture(row: dict, captured_at: datetime) -> tuple[bytes, dict]:
 
 
 def _index_key(url: str) -> str:
-    """A URL with its host reversed, so that a site's pages sort together: ``com,example)/path``."""
+    """A URL with its host reversed, so that a site's pages sort together: ``com,example)/path``.
+
+    A line of an index that begins with ``!`` is no entry, so that character is escaped there.
+    """
     host, rest = re.fullmatch(r"(?:[a-z]+://)?([^/?#]*)([^#]*).*", url.lower()).groups()
-    return f"{','.join(reversed(host.removeprefix('www.').split('.')))}){rest or '/'}"
+    return re.sub(r"\A!", "%21", f"{','.join(reversed(host.removeprefix('www.').split('.')))}){rest or '/'}")
 
 
 def _write_package(path: str, rows: Iterable[dict], captured_at: datetime) -> int:

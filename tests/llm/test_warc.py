@@ -7,9 +7,12 @@ import zipfile
 from base64 import b32encode
 from collections import defaultdict
 from hashlib import sha1, sha256
+from itertools import product
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from dugout.llm import queries, warc_writer
@@ -31,6 +34,9 @@ PAGES = [
     (5, "http://d.example", "<p>twice</p>"),
     (5, "http://d.example", "<p>twice</p>"),
     (5, "http://d.example", "<p>same id</p>"),
+    (7, "!important", "<p>odd hosts</p>"),
+    (8, "http://a.example.!/x", "<p>odd hosts</p>"),
+    *[(9, "http://e.example", "<p>again</p>")] * 6,
     (-6, "http://long.example", LONG_TEXT),
     *[(100 + i, f"http://hot.example/{i}", "<p>not found</p>") for i in range(30)],
 ]
@@ -63,6 +69,7 @@ def zipped(members: dict[str, tuple[bytes, int]], comment: bytes = b"") -> bytes
 @pytest.mark.parametrize("min_bytes", [0, 13])
 def test_round_trip(spark, tmp_path, monkeypatch, min_bytes):
     monkeypatch.setattr(warc_writer, "_RECORDS_PER_PACKAGE", 7)
+    monkeypatch.setattr(warc_writer, "_REPEATS_AT_ONCE", 2)
     folder = tmp_path / "my archives"
     write_archives(pages(spark, PAGES), str(folder), min_bytes)
     for path in folder.glob("*.wacz"):
@@ -151,3 +158,23 @@ def test_empty_table(spark, tmp_path):
 def test_query_matches_brute_force(spark):
     rows = [(row["page_id"], row["url"], row["html"]) for row in sample_rows("sf0.01", "pages")]
     assert_rows(queries.archived_pages(spark, sample_dir("sf0.01")), brute_force(rows))
+
+
+def test_any_url_gives_one_row(spark, tmp_path):
+    @settings(max_examples=300, derandomize=True)
+    @given(st.text())
+    def invent(url):
+        urls.append(url)
+
+    urls = ["".join(parts) for parts in product(["", "http://", "www.", *"!.a/#? \n\x85\u2028{"], repeat=3)]
+    invent()
+    rows = [(page_id, url, str(page_id % 7)) for page_id, url in enumerate(urls)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), brute_force(rows))
+
+
+def test_a_package_with_fewer_entries_than_were_written_is_an_error(spark, tmp_path):
+    write_archives(pages(spark, PAGES[:1]), str(tmp_path / "archives"))
+    listed = list_packages(spark, str(tmp_path / "archives")).selectExpr("path", "records + 1 AS records")
+    with pytest.raises(PythonException, match="written with 2 records, but its index has 1"):
+        read_index(listed).collect()
