@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from dugout.llm.batches import Words, bounds_of, cut_bytes, flat_bytes, hash_strings, mix, number
 from dugout.llm.blocks import BLOCK_BYTES, TextBlocks
 from dugout.llm.bloom import BloomFilter
-from dugout.llm.corpus import or_empty, shuffle_partitions
+from dugout.llm.corpus import or_empty
 from dugout.llm.tallies import Tally, count_strings
 from dugout.operators.columns import summarise, union_all
 from dugout.operators.joins import lookup
@@ -202,11 +202,5 @@ def score_collocations(counts: DataFrame, subsumed_percent: int = 80) -> DataFra
 
 
 def top_collocations(scored: DataFrame, per_language: int) -> DataFrame:
-    """Each language's best rows with their ``rank`` from 1: by score, then count, then the bytes of the phrase.
-
-    A language is first ranked in many shares, so no task gets all of its phrases.
-    """
-    order = [F.desc("score"), F.desc("count"), "phrase"]
-    shares = scored.withColumn("_share", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored))))
-    best = top_per_key(shares, ["lang", "_share"], order, per_language, "rank").drop("_share")
-    return top_per_key(best, ["lang"], order, per_language, "rank")
+    """Each language's best rows with their ``rank`` from 1: by score, then count, then the bytes of the phrase."""
+    return top_per_key(scored, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], per_language, "rank")
