@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from dugout.llm.batches import Words, number, portions
 from dugout.llm.corpus import ids_and_texts, or_empty, whole_rows
+from dugout.sources.storage import write_current
 from dugout.workspace import stage
 
+LEDGER = "quality_ledger"
+
 MEASUREMENTS = (
     "n_words",
     "word_chars",  # code points in words
@@ -171,6 +174,17 @@ def ablate(ledger: DataFrame, policy: Iterable[str] = CURRENT_POLICY) -> DataFra
     return patterns.agg(F.array(*map(effect, RULES)).alias("effects")).select(F.inline("effects"))
 
 
-def drop_low_quality(docs: DataFrame, policy: Iterable[str] = CURRENT_POLICY) -> DataFrame:
-    """The rows that pass a policy, unchanged. Each row rides beside its ledger entry, so nothing is shuffled."""
-    return _ledger(whole_rows(docs), "row", or_empty("row.text")).where(passes(policy)).select("row.*")
+def drop_low_quality(
+    docs: DataFrame, policy: Iterable[str] = CURRENT_POLICY, output_dir: str | None = None
+) -> DataFrame:
+    """The rows that pass a policy, unchanged. Each row rides beside its ledger entry, so nothing is shuffled.
+
+    With ``output_dir``, the ledger of all rows is kept there as the current table ``quality_ledger``.
+    """
+    judged = _ledger(whole_rows(docs), "row", or_empty("row.text"))
+    if output_dir is None:
+        return judged.where(passes(policy)).select("row.*")
+    doc_id, kept = F.col("row.doc_id").cast("bigint").alias("doc_id"), F.when(passes(policy), F.col("row"))
+    stored = stage(judged.select(doc_id, *MEASUREMENTS, "failure_bits", kept.alias("row")))
+    write_current(stored.drop("row"), output_dir, LEDGER)
+    return stored.where("row IS NOT NULL").select("row.*")

@@ -23,6 +23,7 @@ from dugout.llm.token_store import read_token_store, write_token_store
 from dugout.llm.tokenizer import BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from dugout.llm.warc_reader import list_packages, read_index, read_records, resolve_revisits
 from dugout.llm.warc_writer import write_archives
+from dugout.sources.storage import read_current
 from dugout.workspace import fresh_folder
 
 
@@ -91,6 +92,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def quality_rule_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many documents fail each quality rule, and how many documents and words it alone decides on.
+
+    ``output_dir`` may be that of a pipeline run. Its ledger is then read instead of the documents.
+    """
+    if output_dir:
+        return quality.ablate(read_current(spark, output_dir, quality.LEDGER))
+    return quality.ablate(quality.build_ledger(read_documents(spark, data_dir)))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its component under a distance of three bits."""
     found = find_near_copies(read_documents(spark, data_dir), shingle_words=3, max_distance=3)
