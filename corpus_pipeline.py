@@ -13,7 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from dugout import workspace
 from dugout.cli import main
 from dugout.llm.corpus import read_documents
 from dugout.llm.exact_dedup import drop_copies
@@ -22,13 +24,13 @@ from dugout.llm.pii import mask_personal_data
 from dugout.llm.quality import drop_low_quality
 from dugout.llm.simhash import drop_near_copies
 from dugout.llm.tokenizer import WORD_TOKENIZER, tokenizer_file
+from dugout.sources.files import data_files
 from dugout.sources.storage import last_versions, write_version
-from dugout.workspace import stage
 
 
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the current quality policy."""
-    return drop_low_quality(docs)
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The documents that pass the current quality policy. With ``output_dir``, the ledger of all is kept there."""
+    return drop_low_quality(docs, output_dir=output_dir)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +44,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with masks such as ``[EMAIL]`` in their texts and any ``n_chars`` counted afresh."""
+    """All documents, with masks such as ``[EMAIL]`` in their texts and any numeric ``n_chars`` counted afresh."""
     masked = mask_personal_data(docs)
-    if "n_chars" not in docs.columns:
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, NumericType):
         return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.withColumn("n_chars", F.length("text").try_cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,16 +71,30 @@ def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFra
     return spark.read.parquet(*finished)
 
 
+def _hold_to_one_input(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Record a digest of the documents' files, with their sizes and times, or check it against the recorded one."""
+    files, path = data_files(spark, f"{sf_dir}/documents.parquet"), f"{output_dir}/_INPUT"
+    (digest,) = files.selectExpr("concat_ws(':', count(*), hex(bit_xor(xxhash64(file, stamp))))").first()
+    if not workspace.exists(spark, path):
+        workspace.publish_text(spark, path, digest)
+    elif workspace.read_text(spark, path) != digest:
+        raise ValueError(f"{output_dir} holds the stages of other documents than those now in {sf_dir}")
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written as Parquet and read again.
 
-    With ``output_dir`` the results stay there, a folder for each stage, and a run that was stopped goes on after
-    its last finished stage. So give each corpus its own. Without it they last as long as the application.
+    With ``output_dir`` the results stay there, a folder for each stage and one for the quality ledger, and a run
+    that was stopped goes on after its last finished stage. Going on with other documents is an error. Without it
+    the results last as long as the application.
     """
     docs = read_documents(spark, sf_dir)
+    if output_dir:
+        _hold_to_one_input(spark, sf_dir, output_dir)
     for name, function in STAGES:
-        compute = partial(function, spark, docs, sf_dir)
-        docs = _stored_once(spark, f"{output_dir}/{name}", compute) if output_dir else stage(compute())
+        keeps_ledger = {"output_dir": output_dir} if function is apply_quality_rules else {}
+        compute = partial(function, spark, docs, sf_dir, **keeps_ledger)
+        docs = _stored_once(spark, f"{output_dir}/{name}", compute) if output_dir else workspace.stage(compute())
     return docs
 
 
