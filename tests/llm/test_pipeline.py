@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dugout.llm import queries
 from dugout.workspace import stage
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_keeps, corpus, prose
 from tests.llm.test_packing import assert_packs
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, tuples
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -53,7 +54,19 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         run(corpus_pipeline.apply_quality_rules, fail_while_writing)
     assert_keeps(run(fail_while_writing, corpus_pipeline.hide_personal_data), docs, [(2, prose(53, 30) + " [IP]")])
 
+    from_ledger = queries.quality_rule_costs(spark, "unread", str(tmp_path / "stages"))
+    assert_rows(from_ledger, tuples(queries.quality_rule_costs(spark, str(tmp_path))))
+    assert_rows(from_ledger.where("n_failed > 0").select("rule", "words_decided"), [("too_short", 2)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        run(fail_while_writing, fail_while_writing)
+
 
 def test_masking_counts_the_characters_afresh(spark):
     docs = frame(spark, "doc_id bigint, text string, n_chars bigint", (1, "é 10.0.0.1", 10), (2, None, None))
     assert tuples(corpus_pipeline.hide_personal_data(spark, docs, "")) == [(1, "é [IP]", 6), (2, None, None)]
+
+
+def test_masking_leaves_a_column_alone_that_only_has_the_name_of_that_count(spark):
+    docs = frame(spark, "doc_id bigint, text string, n_chars array<int>", (1, "é 10.0.0.1", [1, 8]))
+    assert tuples(corpus_pipeline.hide_personal_data(spark, docs, "")) == [(1, "é [IP]", [1, 8])]
