@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.operators.columns import summarise
@@ -37,3 +38,17 @@ class BloomFilter:
         for probe in _PROBES:
             found = found & (words >> ((hashes >> probe) & 63))
         return found.astype(bool)
+
+
+def may_be_among(key: Column, keys: DataFrame) -> Column:
+    """True wherever ``key`` is one of the values in a stored table of one column, and in a few other places.
+
+    This spares nearly all rows a join, and so the shuffle that it would take once that table is large.
+    """
+    words = BloomFilter.build(keys.select(F.xxhash64("*").alias("hash")), keys.count()).words
+    shared = keys.sparkSession.sparkContext.broadcast(words)
+
+    def probe(hashes: pa.Array) -> pa.Array:
+        return pa.array(BloomFilter(shared.value).may_hold(hashes.to_numpy().view(np.uint64)))
+
+    return F.arrow_udf(probe, "boolean")(F.xxhash64(key))

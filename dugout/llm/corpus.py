@@ -40,6 +40,11 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), F.xxhash64(F.to_json(F.struct(*others))).alias("tie"))
 
 
+def row_key() -> Column:
+    """A short text that stands for the id and the text of one of ``whole_rows``."""
+    return F.concat_ws(":", "row.doc_id", F.xxhash64(or_empty("row.text")))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dugout.llm.corpus import ids_and_texts, or_empty, whole_rows
+from dugout.llm.bloom import may_be_among
+from dugout.llm.corpus import ids_and_texts, or_empty, row_key, whole_rows
 from dugout.operators.columns import summarise, union_all
 from dugout.operators.graph import connected_components
 from dugout.operators.joins import splittable
@@ -138,9 +139,19 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each component, unchanged: that with the smallest id, null ids coming last."""
+    """Exactly one row of each component, unchanged: that with the smallest id, null ids coming last.
+
+    The choice is made on keys. Only the texts that a filter suspects of losing or repeating are shuffled.
+    """
     text, doc_id = or_empty("row.text"), F.col("row.doc_id")
-    rows = whole_rows(docs).withColumn("key", F.concat_ws(":", doc_id, F.xxhash64(text)))
+    rows = whole_rows(docs).withColumn("key", row_key())
     prints = rows.select(doc_id, "key", fingerprint(text, shingle_words).alias("fingerprint"))
-    winners = first_per_key(_with_roots(prints, max_distance), ["root"], [F.asc_nulls_last("doc_id"), "key"])
-    return first_per_key(rows, ["key"], ["tie"]).join(winners, "key", "left_semi").select("row.*")
+    rooted = _with_roots(prints, max_distance)
+    groups = summarise(rooted, ["root"], winner="min(struct(doc_id IS NULL, doc_id, key)).key", size="count(*)")
+    contested = splittable(rooted.join(splittable(groups.where("size > 1")), "root"))
+    verdicts = summarise(contested, ["key"], loses="bool_or(key != winner)", copies="count(*)")
+    disputed = stage(verdicts.where("loses OR copies > 1"))
+
+    is_suspect = may_be_among(F.col("key"), disputed.select("key"))
+    cleared = rows.where(is_suspect).join(disputed.where("loses"), "key", "left_anti")
+    return rows.where(~is_suspect).unionByName(first_per_key(splittable(cleared), ["key"], ["tie"])).select("row.*")

@@ -3,7 +3,7 @@ import random
 import pytest
 from xxhash import xxh64_intdigest
 
-from dugout.llm import queries
+from dugout.llm import bloom, queries
 from dugout.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -68,7 +68,9 @@ def test_no_connection_is_lost_or_invented_in_crowded_buckets(spark, largest_buc
     assert components(values, links) == expected and len(set(expected.values())) > 20
 
 
-def test_filter_keeps_exactly_one_whole_row_of_each_component(spark):
+@pytest.mark.parametrize("filter_words", [1, 2**23])
+def test_filter_keeps_exactly_one_whole_row_of_each_component(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "_MOST_WORDS", filter_words)
     docs, firsts = corpus(spark, ROWS), {first for _, _, first in brute_force(ROWS)}
     assert (2**62, LONG_TEXT) not in firsts
     assert_keeps(drop_near_copies(docs), docs, firsts)
