@@ -41,6 +41,9 @@ _BYTES_PER_CALL = 2**18
 # A landmark is one number: its offset in the whole text, above this many bits for its id.
 _ID_BITS = 24
 
+# How pieces spell a space.
+_SPACE = "\u2581"
+
 _CHUNK_COLUMNS = "text_no bigint, start bigint, stop bigint"
 
 
@@ -53,7 +56,7 @@ class Tokens(NamedTuple):
     stable: np.ndarray
 
 
-def _spans(offsets: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spans(offsets: np.ndarray | list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where tokens start and end, and which of them begin with a character that no earlier one has a part of."""
     starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
     return starts, ends, (starts < ends) & (starts >= np.append(0, ends)[:-1])
@@ -69,9 +72,15 @@ class PieceModel:
 
     def __init__(self, definition: bytes):
         self._model = SentencePieceProcessor(model_proto=definition)
-        self.context = _CONTEXT_CHARS + max(map(len, self._model.id_to_piece(list(range(self._model.vocab_size())))))
+        self._widths = np.array([self._width(piece_id) for piece_id in range(self._model.vocab_size())])
+        self.context = _CONTEXT_CHARS + self._widths.max()
         self._is_bpe = not self._ranks_paths()
 
+    def _width(self, piece_id: int) -> int:
+        """The characters that begin in a piece. One for a byte is spelt like ``<0xE2>``."""
+        piece = self._model.id_to_piece(piece_id)
+        return int(int(piece[1:-1], 16) & 0xC0 != 0x80) if self._model.is_byte(piece_id) else len(piece)
+
     def _ranks_paths(self) -> bool:
         try:
             return bool(self._model.nbest_encode_as_ids("a", 2))
@@ -84,9 +93,15 @@ class PieceModel:
 
     def locate(self, text: str) -> Tokens:
         """The tokens of a text, with their offsets in characters."""
-        encoding = self._model.encode_as_offset_mapping(text)
-        starts, ends, is_clear = _spans(encoding["offsets"])
-        return Tokens(np.array(encoding["ids"], np.int64), starts, ends, is_clear & self._is_bpe)
+        ids, normalised = self._model.encode_as_numpy(text), self._model.normalize(text)
+        if normalised.endswith(text.replace(" ", _SPACE)) and self._model.unk_id() not in ids:
+            # The pieces spell the text as it is. Adding up their widths is far quicker than asking the library.
+            ends = np.cumsum(self._widths[ids]) - (len(normalised) - len(text))
+            offsets = np.stack([ends - self._widths[ids], ends], axis=1)
+        else:
+            offsets = self._model.encode_as_offset_mapping(text)["offsets"]
+        starts, ends, is_clear = _spans(offsets)
+        return Tokens(ids, starts, ends, is_clear & self._is_bpe)
 
 
 class WordModel:

@@ -78,6 +78,15 @@ def test_a_unigram_model_is_never_spliced(spark, tmp_path, rounds):
     assert rounds[-1] == (100, [3000])
 
 
+def test_a_model_that_alters_the_text_is_spliced_by_the_librarys_own_offsets(spark, tmp_path):
+    # Made up for the test: the same model, with the field that has runs of spaces shortened switched on.
+    path = tmp_path / "shortening.model"
+    path.write_bytes(Path(tokenizer_file(PIECE_TOKENIZER)).read_bytes() + b"\x1a\x02\x20\x01")
+    rows = [(seed, awkward_text(seed)) for seed in range(300)]
+    assert piece_model(str(path)).encode("a    b") == piece_model(str(path)).encode("a b")
+    assert_rows(count_tokens(corpus(spark, rows), str(path), 201, 45), expected_counts(str(path), rows))
+
+
 def test_empty_corpus_and_an_unknown_kind_of_file(spark):
     assert count_tokens(corpus(spark, []), tokenizer_file(PIECE_TOKENIZER)).isEmpty()
     with pytest.raises(ValueError, match="Expected a .model or .json"):
