@@ -4,7 +4,7 @@ Blocks and shards grow in number with the corpus and not in size, so a task's me
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,14 @@ class TextBlocks:
 
         return self.table.mapInArrow(each, PARCELS)
 
+    def excerpt(self, select: Callable[[pa.RecordBatch], pa.RecordBatch]) -> "TextBlocks":
+        """Store the same blocks again, with only what ``select`` takes from each one's rows."""
+
+        def shorten(block: int, rows: pa.RecordBatch) -> pa.Table:
+            return pa.table({"address": [block], "payload": _freeze(select(rows))["rows"]})
+
+        return replace(self, table=stage(self.map(shorten).toDF("block", "rows")))
+
     def deliver(
         self, parcels: GroupedData, work: Callable[..., pa.Table], schema: StructType | str, **scalars: Column
     ) -> DataFrame:

@@ -7,6 +7,7 @@ This follows Toivonen, "Sampling Large Databases for Association Rules" (1996):
    they would be without their first word and without their last. Every single word is in one set or the other.
 3. A border phrase that turns out frequent is a *failure*, since longer phrases around it went uncounted. All
    frequent phrases so far are then proposed, and another pass counts what is new in their border, until none fails.
+   Those passes read an excerpt: the pieces of text in which the first of them finds anything to count.
 
 So the sample decides the work and never the result. The border is too large to list and is recognised as the texts
 are read, with a Bloom filter of the proposals. Its errors only have some more phrases counted.
@@ -52,7 +53,7 @@ _PHRASE = ["lang", "phrase"]
 
 
 class FrequentPhrases(NamedTuple):
-    """What mining found, and in how many ``passes`` over all documents.
+    """What mining found, and in how many ``passes`` after the sample.
 
     ``counts`` has ``lang``, ``phrase``, ``n_words`` and ``count`` for every frequent phrase and word. For each
     language that has one, the empty phrase counts all words.
@@ -71,7 +72,7 @@ class _Passage:
         words = Words(pieces.flatten())
         entries, vocabulary = number(words.values)
         lang_of_row, self._langs = number(rows["lang"].cast(pa.large_string()))
-        self._words, self._piece = words.values, words.row
+        self._pieces, self._words, self._piece = pieces.flatten(), words.values, words.row
         self._lang = lang_of_row[pc.list_parent_indices(pieces).to_numpy()][words.row]
         self._word_hashes = hash_strings(vocabulary)[entries]
 
@@ -85,19 +86,17 @@ class _Passage:
         keys = pa.array([f".{lang}" for lang in self._langs.to_pylist()], pa.large_string())
         return Tally(keys, np.bincount(self._lang, minlength=len(keys)), hash_strings(self._langs))
 
-    def tallies(self, proposals: Sequence[BloomFilter], longest: int) -> Iterator[Tally]:
-        """Count the last of the ``proposals`` with its border, except what an earlier one had counted.
+    def _uncounted(self, proposals: Sequence[BloomFilter], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the starts and hashes of the last ``proposals`` and their border, or else of all phrases.
 
-        Without any proposals, count all phrases.
+        What the pass of any earlier ones has counted is left out.
         """
-        if len(proposals) <= 1:
-            yield self._word_totals()
         starts, hashes = np.arange(len(self._lang)), hash_strings(self._langs)[self._lang]
         reached = np.ones((max(len(proposals), 1), len(starts)), bool)
         for length in range(1, longest + 1):
             hashes = mix(hashes ^ self._word_hashes[starts + (length - 1)])
             is_new = ~reached[:-1].any(axis=0)
-            yield Tally.of(self._spell(starts[is_new], length), hashes[is_new])
+            yield starts[is_new], hashes[is_new]
             for flags, proposed in zip(reached, proposals, strict=False):
                 flags &= proposed.may_hold(hashes)
             # A pass reaches a longer phrase if it proposed both of the two that overlap in it.
@@ -106,6 +105,23 @@ class _Passage:
             longer = np.flatnonzero(is_whole & reached[-1])
             starts, hashes, reached = starts[longer], hashes[longer], reached.take(longer, axis=1)
 
+    def tally(self, proposals: Sequence[BloomFilter], longest: int) -> Tally:
+        """Count the phrases that are still uncounted and, unless an earlier pass has, each language's words."""
+        uncounted = enumerate(self._uncounted(proposals, longest), 1)
+        tallies = [Tally.of(self._spell(starts, length), hashes) for length, (starts, hashes) in uncounted]
+        return Tally.chain(tallies + [self._word_totals()] * (len(proposals) <= 1))
+
+    def excerpt(self, proposals: Sequence[BloomFilter], longest: int) -> pa.RecordBatch:
+        """The pieces that hold an uncounted phrase.
+
+        Any frequent phrase that was missed has a shortest missed part, which is one of those. So these pieces hold
+        all its occurrences.
+        """
+        starts = np.concatenate([starts for starts, _ in self._uncounted(proposals, longest)])
+        pieces, firsts = np.unique(self._piece[starts], return_index=True)
+        langs = self._langs.take(self._lang[starts[firsts]])
+        return pa.record_batch({"lang": langs, "text": self._pieces.take(pieces)})
+
 
 def _hash_phrases(langs: pa.Array, phrases: pa.Array) -> pa.Array:
     """The hashes that ``_Passage`` gives these phrases."""
@@ -122,6 +138,10 @@ def _share_filter(phrases: DataFrame) -> Broadcast:
     return phrases.sparkSession.sparkContext.broadcast(BloomFilter.build(hashes, phrases.count()).words)
 
 
+def _opened(filters: Sequence[Broadcast]) -> list[BloomFilter]:
+    return [BloomFilter(shared.value) for shared in filters]
+
+
 def _count_pass(
     blocks: TextBlocks, proposals: Sequence[Broadcast], longest: int, least: int, fraction: float = 1.0
 ) -> DataFrame:
@@ -129,8 +149,7 @@ def _count_pass(
 
     def tally_of(block: int, rows: pa.RecordBatch) -> Tally:
         chosen = rows.filter(np.random.default_rng(block).random(len(rows)) < fraction)
-        filters = [BloomFilter(shared.value) for shared in proposals]
-        return Tally.chain(list(_Passage(chosen).tallies(filters, longest)))
+        return _Passage(chosen).tally(_opened(proposals), longest)
 
     counted = count_strings(blocks, tally_of, least).selectExpr(
         "substring(key, instr(key, '.') + 1) AS lang", "substring_index(key, '.', 1) AS phrase", "count"
@@ -162,6 +181,8 @@ def mine_phrases(
     filters, found = [], []
     for passes in count(1):
         filters.append(_share_filter(proposed))
+        if passes == 2:
+            blocks = blocks.excerpt(lambda rows: _Passage(rows).excerpt(_opened(filters), max_words))
         found.append(_count_pass(blocks, filters, max_words, min_count))
         failures = found[-1].where(can_grow).join(proposed, _PHRASE, "left_anti")
         if failures.isEmpty():

@@ -11,11 +11,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dugout.llm.batches import bounds_of, cut_bytes, flat_bytes, mix, number, runs
 from dugout.llm.blocks import TextBlocks
+from dugout.llm.corpus import shuffle_partitions
 from dugout.llm.parcels import PARCELS, Router
 
 _NUMBER_BYTES = 3 * 8
@@ -90,7 +91,13 @@ def count_strings(blocks: TextBlocks, tally_of: Callable[[int, pa.RecordBatch],
         keys, counts, _ = _add_up(parcels)
         return pa.table({"key": keys.filter(counts >= least).cast(pa.string()), "count": counts[counts >= least]})
 
+    def by_address(parcels: DataFrame) -> GroupedData:
+        # Addresses are consecutive numbers, so dealing them out in turn is more even than hashing them.
+        tasks = min(router.shards, shuffle_partitions(parcels))
+        numbered = parcels.selectExpr("int(address) AS address", "payload")
+        return numbered.repartitionById(tasks, "address").groupBy("address")
+
     posted = blocks.map(send)
     for leg in range(2, router.passes + 1):
-        posted = posted.groupBy("address").applyInArrow(relay(leg), PARCELS)
-    return posted.groupBy("address").applyInArrow(report, "key string, count bigint")
+        posted = by_address(posted).applyInArrow(relay(leg), PARCELS)
+    return by_address(posted).applyInArrow(report, "key string, count bigint")
