@@ -19,7 +19,8 @@ from dugout.plans.ingest import ingest_all_sources
 from dugout.settings import RUN_DATE
 from dugout.sources.csv_files import find_csv_tables, read_csv_table, scan_catalog
 from dugout.sources.history import PageHistory
-from dugout.sources.landing import read_pages
+from dugout.sources.landing import open_landing
+from dugout.sources.page_index import page_index
 from dugout.sources.storage import write_current, write_snapshot
 from dugout.sources.tables import STACKED, Tables, read_table, stack_splits
 
@@ -33,10 +34,11 @@ def history_overview(history: PageHistory) -> DataFrame:
 def load_page_history(spark: SparkSession, data_dir: str, output_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Add the downloads that are new to each table's history, and report on all that is stored.
 
-    Run it again after a stop, or whenever more pages have landed: finished pages are skipped.
+    Run it again after a stop, or whenever more pages have landed: files that hold only finished pages stay shut.
     """
     history = PageHistory(spark, output_dir)
-    history.load_new(read_pages(spark, data_dir, landing_dir))
+    with page_index(open_landing(spark, data_dir, landing_dir), history.sources, output_dir) as index:
+        history.load_next(index.without(history.pages()).fetch())
     return history_overview(history)
 
 

@@ -14,7 +14,8 @@ from dugout.operators.timeline import with_previous
 from dugout.plans import job
 from dugout.settings import LANDING_DATE
 from dugout.sources.formats import QuotedCsv
-from dugout.sources.landing import PAGE_AGE, landing_minute, read_pages
+from dugout.sources.landing import PAGE_AGE, landing_minute, open_landing, read_pages
+from dugout.sources.page_index import page_index
 from dugout.sources.records import check_pages, pages_of, parse_pages
 from dugout.sources.registry import EXPORTS, SOURCES, sources_named
 from dugout.workspace import checkpoint
@@ -98,3 +99,19 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.selectExpr(
         *key, "page_id", "field", "previous.page_id AS previous_page_id", "old_value", "new_value", f"{kind} AS kind"
     )
+
+
+@job
+def landed_page_status(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Tell of every page of the twenty tables whether it is ``current``, ``superseded`` or ``broken``.
+
+    ``current_page_id`` is the page that its table uses for its division. With the daily ingestion's output as
+    ``index_dir``, only the files that have landed since its last run are opened.
+    """
+    with page_index(open_landing(spark, data_dir, landing_dir), SOURCES, index_dir) as index:
+        in_use = index.newest().entries.selectExpr("table_name", "division", "page_id AS current_page_id")
+        pages = index.entries.join(splittable(in_use), ["table_name", "division"], "left")
+    status = "if(fault IS NOT NULL, 'broken', if(page_id = current_page_id, 'current', 'superseded')) AS status"
+    return pages.selectExpr("page_id", "table_name", "division", "run_date", status, "current_page_id")

@@ -52,3 +52,14 @@ FEED_CORRECTIONS = f"""
            ELSE 'corrected' END AS kind
     FROM compared WHERE previous_page_id IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """
+
+LANDED_PAGE_STATUS = f"""
+    SELECT page_id, table_name, division, run_date,
+           CASE WHEN NOT ok THEN 'broken' WHEN page_id = in_use THEN 'current' ELSE 'superseded' END AS status,
+           in_use AS current_page_id
+    FROM (
+        SELECT *, first_value(if(ok, page_id, NULL))
+                      OVER (PARTITION BY table_name, division ORDER BY ok DESC, {NEWEST_PAGE_FIRST}) AS in_use
+        FROM {ALL_RECORDS} WHERE record_no = 0
+    )
+"""

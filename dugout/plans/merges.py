@@ -17,9 +17,9 @@ from dugout.operators.casting import parse_columns, with_date
 from dugout.operators.columns import project_columns, with_expressions
 from dugout.operators.merging import replace_groups
 from dugout.plans import job
-from dugout.sources.landing import PAGE_AGE, RECORD_AGE, read_pages, unseen_pages
+from dugout.sources.landing import PAGE_AGE, RECORD_AGE, open_landing, read_pages, unseen_pages
 from dugout.sources.merged_table import MergedTable
-from dugout.sources.page_index import PageIndex
+from dugout.sources.page_index import PageIndex, page_index
 from dugout.sources.records import (
     IS_GOOD_RECORD,
     LINEAGE,
@@ -106,8 +106,11 @@ def merge_indexed_pages(index: PageIndex, seed: DataFrame, name: str, output_dir
 
 
 def _merge_stored(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
-    root = output_dir or workspace.fresh_folder(spark, "history")
-    return merge_pages(read_pages(spark, data_dir), read_table(spark, data_dir, name), name, root)
+    seed = read_table(spark, data_dir, name)
+    if not output_dir:
+        return merge_pages(read_pages(spark, data_dir), seed, name, workspace.fresh_folder(spark, "history"))
+    with page_index(open_landing(spark, data_dir), sources_named(name), output_dir) as index:
+        return merge_indexed_pages(index, seed, name, output_dir)
 
 
 @job

@@ -129,6 +129,7 @@ def _versioned_tables(spark: SparkSession, root: str) -> set[str]:
     return {
         re.sub(r"/run_date=[^/]*\Z", "", folder)
         for folder in folders
+        if "/commit=" not in folder
         for version in last_versions(spark, folder)
         if workspace.glob(spark, f"{version}/part-00000-*.csv")
     }

@@ -112,10 +112,13 @@ class PageHistory:
         workspace.run_together(self.spark, [partial(store, name) for name in names])
         return names
 
-    def load_new(self, pages: DataFrame, on_stored: Callable[[str], None] | None = None) -> list[str]:
-        """Store the pages that are not finished yet, and return the names of their tables."""
-        waiting = unseen_pages(pages_of(pages, self.sources), self.pages())
-        if waiting.isEmpty():
+    def load_next(self, pages: DataFrame, on_stored: Callable[[str], None] | None = None) -> list[str]:
+        """``load`` pages, none of which is finished yet, under the next unused number."""
+        if pages.isEmpty():
             return []
         unused = 1 + max((number for numbers in self._commits().values() for number in numbers), default=-1)
-        return self.load(waiting, unused, on_stored)
+        return self.load(pages, unused, on_stored)
+
+    def load_new(self, pages: DataFrame, on_stored: Callable[[str], None] | None = None) -> list[str]:
+        """Store the pages that are not finished yet, and return the names of their tables."""
+        return self.load_next(unseen_pages(pages_of(pages, self.sources), self.pages()), on_stored)
