@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import bind_columns, summarise, union_tagged
 from dugout.operators.distribution import median_of_ranks, value_ranks
-from dugout.operators.features import impute_mean, impute_running_mean, override_current, standardise
+from dugout.operators.features import (
+    earlier_means,
+    impute_by_day,
+    impute_mean,
+    override_current,
+    standardise,
+    vector_means,
+)
 from dugout.operators.joins import join_crosswalk, join_null_safe
 from dugout.operators.linking import find_unlinked, mark_mutual_best, reconcile_by_name, telling_pairs
 from dugout.operators.merging import replace_groups
@@ -58,9 +65,12 @@ def test_imputation_keeps_values_and_means(spark):
     assert_rows(impute_mean(df, ["a", "b"]), [(1.0, None), (2.5, None), (2.5, None), (4.0, None)])
 
 
-def test_running_imputation_never_looks_ahead(spark):
-    df = frame(spark, "day int, v array<double>", (1, [2, None]), (2, [None, None]), (2, [4, None]), (3, [90, 5]))
-    assert_rows(impute_running_mean(df, "v", "day"), [(1, [2, None]), (2, [3, None]), (2, [4, None]), (3, [90, 5])])
+def test_gaps_take_the_mean_of_strictly_earlier_days(spark):
+    rows = [(1, [None, None]), (2, [2.0, None]), (2, [None, None]), (3, [4.0, None]), (5, [None, 1.0])]
+    df = frame(spark, "day int, v array<double>", *rows)
+    filled = impute_by_day(df, "v", earlier_means(df, "v", "day"))
+    assert_rows(filled, [*rows[:-1], (5, [3.0, 1.0])])
+    assert vector_means(df, "v", 3) == [3.0, 1.0, None]
 
 
 def test_constant_columns_standardise_to_zero(spark):

@@ -6,6 +6,7 @@ from dugout.plans.matrix import read_matrix
 from dugout.plans.matrix_columns import FEATURES, IDS, MATRIX_COLUMNS, TARGETS, features_from
 from dugout.plans.matrix_sql import BUILD_BATTER_MATRIX
 from dugout.plans.point_in_time import build_point_in_time_matrix, rebuilt_games
+from dugout.plans.pooled_rates import BATTING
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import read_pages
 from dugout.sources.tables import StoredTables
@@ -121,13 +122,19 @@ def test_no_result_reaches_the_features_of_its_own_or_an_earlier_day(spark, tmp_
     assert now > was + 0.01
 
 
-def test_on_the_run_date_the_batters_rebuilt_rates_agree_with_the_providers_totals(spark):
+def test_on_the_run_date_the_matrix_and_the_rebuilt_rates_agree_with_the_providers_totals(spark, tmp_path):
     data_dir, is_today = sample_dir("sf0.01"), f"game_date = '{RUN_DATE}'"
-    today = rebuilt_games(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE, is_today)
-    rebuilt = unpack(today, "features", FEATURES).toArrow().to_pandas()
-    both = rebuilt.merge(run_sql(data_dir, BUILD_BATTER_MATRIX).to_pandas(), on=list(IDS), suffixes=("", "_given"))
-    assert rebuilt[list(features_from("_b", "_bh", "_ha", "_sc", "_pf", "_ph"))].notna().any().all()
+    matrix = stored_matrix(spark, data_dir, tmp_path)
+    assert all(matrix.where(f"game_date < '{RUN_DATE}'").selectExpr(*[f"count({name})" for name in FEATURES]).first())
+    rebuilt = rebuilt_games(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE, is_today)
     # The logs give runs created in whole numbers, so their sum strays from the season's.
-    for name in set(features_from("_b", "_bh", "_ha")) - {"wrc_b", "w_rc_bh", "w_rc_ha"}:
-        given = both[f"{name}_given"]
-        assert (both[name] - given).abs().median() <= 0.1 * given.std(), name
+    pooled = {name + suffix for name in BATTING.rates().keys() - {"w_rc", "wrc"} for suffix in ("_b", "_bh", "_ha")}
+    totals = run_sql(data_dir, BUILD_BATTER_MATRIX).to_pandas()
+    for today, names in [
+        (matrix.where(is_today), features_from("_b", "_bh", "_ha", "_sc")),
+        (unpack(rebuilt, "features", FEATURES), pooled.intersection(FEATURES)),
+    ]:
+        both = today.toArrow().to_pandas().merge(totals, on=list(IDS), suffixes=("", "_given"))
+        for name in names:
+            given = both[f"{name}_given"]
+            assert (both[name] - given).abs().median() <= 0.1 * given.std(), name
