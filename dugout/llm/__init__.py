@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 A corpus is a DataFrame with a whole-number ``doc_id`` and a string ``text``. An operator reads those two columns
-and no others, so further columns may have any name. The functions that filter or rewrite a corpus return all of
-its columns. Nothing else in ``dugout`` depends on this package.
+and no others unless it says so, so further columns may have any name. The functions that filter or rewrite a corpus
+return all of its columns. Nothing else in ``dugout`` depends on this package.
 """
 
 from dugout.workspace import ship_with_tasks

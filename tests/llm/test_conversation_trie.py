@@ -43,8 +43,8 @@ def random_turns(seed: int, count: int, longest: int) -> list[tuple]:
     for _ in range(count):
         opening = rng.choice(paths)[: rng.randint(0, longest)]
         paths.append(opening + rng.choices(["a", "bé", ""], k=rng.choice([0, 1, rng.randint(0, longest)])))
-    ids = rng.sample(range(-50, 10**6), len(paths))
-    return [(conv_id, turn, "user", text) for conv_id, path in zip(ids, paths) for turn, text in enumerate(path)]
+    numbered = zip(rng.sample(range(-50, 10**6), len(paths)), paths, strict=True)
+    return [(conv_id, turn, "user", text) for conv_id, path in numbered for turn, text in enumerate(path)]
 
 
 def brute_force(rows, turnless=()) -> list[tuple]:
