@@ -27,6 +27,7 @@ from dugout.sources.storage import read_current, write_current
 from dugout.sources.tables import StoredTables, read_table, stack_splits
 from tests.pages import export_text, feed_text, forecast_block, odds_text
 from tests.support import (
+    NO_BROADCASTS,
     assert_matches_sql,
     assert_rows,
     frame,
@@ -34,11 +35,11 @@ from tests.support import (
     run_sql,
     sample_dir,
     sample_rows,
+    scramble,
     session_settings,
     tuples,
     write_data_dir,
 )
-from tests.test_page_index import NO_BROADCASTS, scramble
 
 
 def test_current_tables_hold_each_divisions_newest_sound_page(spark, tmp_path):

@@ -2,7 +2,6 @@ import math
 import re
 import threading
 from datetime import date
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -15,18 +14,12 @@ from dugout.sources.commits import CommitFolder
 from dugout.sources.csv_files import ingest_csv_export, read_csv_table, scan_catalog
 from dugout.sources.landing import decode_pages, landing_path, read_landing_folder, stray_files
 from dugout.sources.storage import read_current, read_snapshot, read_snapshots, write_current, write_snapshot
-from tests.support import assert_rows, frame, page, plan_of, session_settings, tuples
+from tests.support import assert_rows, frame, page, plan_of, put, session_settings, tuples
 
 MONDAY, TUESDAY = date(2018, 6, 11), date(2018, 6, 12)
 AWKWARD_TEXTS = [' "Al", Jr. ', "two\nlines", "crlf\r\nlines", "lone\rreturn", "Peña \\", "#1", "\ttab", " "]
 
 
-def put(path: Path, content: str | bytes) -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content if isinstance(content, bytes) else content.encode())
-    return str(path)
-
-
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_current_table_is_replaced_and_reads_back_exactly(spark, tmp_path, file_format):
     rows = [(text, 1e-7, 2**62 + 1, MONDAY) for text in AWKWARD_TEXTS] + [(None, None, None, None)]
@@ -134,7 +127,7 @@ def test_catalog_refuses_repeated_names_and_missing_columns(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("last", "spans_lines"), [('"a, ""b"""', False), ('"two\nlines"', True)])
-def test_a_large_file_is_split_and_surveyed_only_if_a_value_spans_lines(spark, tmp_path, last, spans_lines):
+def test_a_large_file_is_split_and_examined_only_if_a_value_spans_lines(spark, tmp_path, last, spans_lines):
     path = put(tmp_path / "names.csv", "id,name\n" + "1,plain\n" * 5000 + f"2,{last}\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         table = read_csv_table(spark, path)

@@ -26,8 +26,8 @@ from dugout.sources.retention import unneeded_files
 from dugout.sources.storage import read_current, read_snapshots, write_current, write_snapshot, write_version
 from dugout.streaming.sinks import UpsertTable
 from tests.pages import feed_text, odds_text
-from tests.support import assert_rows, frame, page, sample_dir, tuples, write_data_dir
-from tests.test_storage import AWKWARD_TEXTS, MONDAY, TUESDAY, put
+from tests.support import assert_rows, frame, page, put, sample_dir, tuples, write_data_dir
+from tests.test_storage import AWKWARD_TEXTS, MONDAY, TUESDAY
 
 
 def plain_csv(path: Path) -> tuple[set[tuple], list[tuple]]:
