@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ _POSITION_BITS = 33
 
 # The greatest rank limit that Spark applies before a shuffle too.
 _EARLY_RANK_LIMIT = 1000
+_SHARES_AT_ONCE = 256
 
 
 def top_per_key(
@@ -26,12 +28,14 @@ def top_per_key(
     """The first ``count`` rows of each key by ``order``, numbered from 1 in ``place``.
 
     Each task sends at most ``count`` rows per key however hot the key is. Spark sees to that for small counts.
-    For larger ones, a key's rows are first dealt out in shares, and each share is ranked by itself.
+    For larger ones, a key's rows are first ranked in many shares, whose best rows meet in fewer and fewer.
     """
-    if count > _EARLY_RANK_LIMIT:
-        share = F.pmod(F.xxhash64("*"), F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    shares = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if count > _EARLY_RANK_LIMIT else 1
+    while shares > 1:
+        dealt = df.withColumn("_share", F.pmod(F.xxhash64("*"), F.lit(shares)))
         in_share = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy(*order))
-        df = df.withColumn("_share", share).withColumn(place, in_share).where(f"{place} <= {count}").drop("_share")
+        df = dealt.withColumn(place, in_share).where(f"{place} <= {count}").drop("_share")
+        shares = ceil(shares / _SHARES_AT_ONCE)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(place, rank).where(f"{place} <= {count}")
 
