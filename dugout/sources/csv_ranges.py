@@ -2,7 +2,7 @@
 
 A task that starts in the middle of such a file cannot tell whether it is inside quotes. So reading has three steps:
 
-1. Tasks survey ranges of bytes. Each finds what its lines do to the quoting, and where its first record starts,
+1. Tasks examine ranges of bytes. Each finds what its lines do to the quoting, and where its first record starts,
    both if it begins outside quotes and if it begins inside.
 2. A window over those few rows carries the parity of the quotes forward through each file. That settles each
    range's first true record.
@@ -98,7 +98,7 @@ def _open(path: str) -> pa.NativeFile:
     return filesystem.open_input_file(located)
 
 
-def _survey(path: str, start: int, stop: int) -> dict:
+def _examine(path: str, start: int, stop: int) -> dict:
     """The ``_FINDINGS`` for the lines that begin in a range."""
     with _open(path) as file:
         line_end, before = _line_end(file), max(start - 1, 0)
@@ -125,17 +125,17 @@ def align_ranges(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     columns = StructType(ranges.schema.fields + StructType.fromDDL(_FINDINGS).fields)
     schema = to_arrow_schema(columns)
 
-    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             stop = min(row["start"] + range_bytes, row["length"])
-            yield pa.RecordBatch.from_pylist([row | _survey(row["path"], row["start"], stop)], schema)
+            yield pa.RecordBatch.from_pylist([row | _examine(row["path"], row["start"], stop)], schema)
 
     in_file = "PARTITION BY path ORDER BY start"
     earlier = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     last_certain = f"last(if(ends[0] = ends[1], ends[0] + flips, NULL)) IGNORE NULLS {earlier}"
     return (
         ranges.repartition(tasks)
-        .mapInArrow(survey, columns)
+        .mapInArrow(examine, columns)
         .selectExpr("*", f"count_if(ends[0] > ends[1]) {earlier} AS flips")
         .withColumn("first", F.expr(f"firsts[int((flips + coalesce({last_certain}, 0)) % 2)]"))
         .where("first IS NOT NULL")
