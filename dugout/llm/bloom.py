@@ -23,15 +23,6 @@ class BloomFilter:
 
     words: np.ndarray
 
-    @classmethod
-    def build(cls, hashes: DataFrame, members: int) -> "BloomFilter":
-        """The filter of about so many ``members`` in the bigint column ``hash``. Only its words are collected."""
-        words = np.zeros(min(2 ** (members // _MEMBERS_PER_WORD).bit_length(), _MOST_WORDS), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {probe}) & 63))" for probe in _PROBES)
-        used = summarise(hashes, [F.expr(f"hash & {len(words) - 1} AS word")], bits=f"bit_or({bits})").toArrow()
-        words[used["word"].to_numpy()] = used["bits"].to_numpy()
-        return cls(words.view(np.uint64))
-
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every member, and for a few others."""
         words, found = self.words[(hashes & (len(self.words) - 1)).view(np.int64)], 1
@@ -40,12 +31,21 @@ class BloomFilter:
         return found.astype(bool)
 
 
+def build_words(hashes: DataFrame, members: int) -> np.ndarray:
+    """The words of a filter for about so many ``members`` in the bigint column ``hash``. Only they are collected."""
+    words = np.zeros(min(2 ** (members // _MEMBERS_PER_WORD).bit_length(), _MOST_WORDS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {probe}) & 63))" for probe in _PROBES)
+    used = summarise(hashes, [F.expr(f"hash & {len(words) - 1} AS word")], bits=f"bit_or({bits})").toArrow()
+    words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    return words.view(np.uint64)
+
+
 def may_be_among(key: Column, keys: DataFrame) -> Column:
     """True wherever ``key`` is one of the values in a stored table of one column, and in a few other places.
 
     This spares nearly all rows a join, and so the shuffle that it would take once that table is large.
     """
-    words = BloomFilter.build(keys.select(F.xxhash64("*").alias("hash")), keys.count()).words
+    words = build_words(keys.select(F.xxhash64("*").alias("hash")), keys.count())
     shared = keys.sparkSession.sparkContext.broadcast(words)
 
     def probe(hashes: pa.Array) -> pa.Array:

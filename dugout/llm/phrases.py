@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm.batches import Words, bounds_of, cut_bytes, flat_bytes, hash_strings, mix, number
 from dugout.llm.blocks import BLOCK_BYTES, TextBlocks
-from dugout.llm.bloom import BloomFilter
+from dugout.llm.bloom import BloomFilter, build_words
 from dugout.llm.corpus import or_empty
 from dugout.llm.tallies import Tally, count_strings
 from dugout.operators.columns import summarise, union_all
@@ -135,7 +135,7 @@ def _hash_phrases(langs: pa.Array, phrases: pa.Array) -> pa.Array:
 
 def _share_filter(phrases: DataFrame) -> Broadcast:
     hashes = phrases.select(F.arrow_udf(_hash_phrases, "bigint")(*_PHRASE).alias("hash"))
-    return phrases.sparkSession.sparkContext.broadcast(BloomFilter.build(hashes, phrases.count()).words)
+    return phrases.sparkSession.sparkContext.broadcast(build_words(hashes, phrases.count()))
 
 
 def _opened(filters: Sequence[Broadcast]) -> list[BloomFilter]:
