@@ -1,7 +1,9 @@
 import math
 import random
+from inspect import isclass, isfunction
 
 import pytest
+from pyspark import cloudpickle
 
 from dugout.layouts import ARCHIVED, STORED
 from tests.support import local_session, sample_rows, write_data_dir
@@ -14,6 +16,22 @@ def spark():
     return local_session()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def executors_lack_the_package():
+    """Refuse a task that would import the library. Local workers could, but those of a cluster need not have it."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def by_value_only(pickler, value):
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and (isclass(value) or isfunction(value)):
+            assert not str(value.__module__).startswith("dugout"), f"A task would import {value}"
+        return reduced
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.Pickler, "reducer_override", by_value_only)
+        yield
+
+
 def _spoiled(row: dict, layout: dict, rng: random.Random) -> dict:
     """A copy of a row with up to two values nulled or, if they are doubles, made NaN or infinite."""
     spoiled = dict(row)
