@@ -14,8 +14,8 @@ from dugout.functions.core import quoted
 from dugout.layouts import STORED, Layout
 from dugout.operators.casting import null_non_finite, parse_columns, with_text_key
 from dugout.operators.columns import bind_columns, with_expressions
-from dugout.sources.csv_ranges import read_in_ranges
-from dugout.sources.files import tasks_can_open
+from dugout.sources.csv_ranges import read_in_blocks, read_in_ranges
+from dugout.sources.files import WILDCARD, tasks_can_open
 from dugout.sources.storage import CSV_OPTIONS, VERSIONS, last_versions
 
 log = logging.getLogger(__name__)
@@ -70,6 +70,11 @@ def _may_span_lines(spark: SparkSession, paths: list[str]) -> bool:
     return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
 
 
+def _based_at(spark: SparkSession, path: str) -> dict[str, str]:
+    """The options under which single files of a table still get the columns that their folders' names give."""
+    return {} if workspace.is_file(spark, path) else {"basePath": path}
+
+
 def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool | None) -> DataFrame:
     """A table's columns as text, followed by any that its folders' names give."""
     paths, is_like_ascii = _contents(spark, path), '"\n'.encode(encoding) == b'"\n'
@@ -78,15 +83,26 @@ def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool
     listing = {"pathGlobFilter": "*.csv"} | ({} if paths == [path] else {"basePath": path})
     # With enforceSchema off, a file whose header differs from the first one's fails the read.
     reader = spark.read.options(**CSV_OPTIONS, **listing, encoding=encoding, enforceSchema=False)
-    texts = reader.csv(paths, multiLine=spans_lines)
     if not spans_lines:
-        return texts
-    if not (is_like_ascii and tasks_can_open(spark, path)):
-        log.warning("Each file of %s is read by one task, because of its encoding or its store", path)
-        return texts
+        return reader.csv(paths)
+    if not is_like_ascii:
+        log.warning("Each file of %s is read by one task, because of its encoding", path)
+        return reader.csv(paths, multiLine=True)
     files = spark.read.load(paths, "binaryFile", **listing).drop("content", "modificationTime")
+    # Where Spark looks for a header that may span lines, it takes the names of the files for patterns.
+    has_plain_names = files.where(F.col("path").rlike(WILDCARD)).isEmpty()
+    texts = reader.csv(paths, None if has_plain_names else reader.csv(paths).schema, multiLine=True)
     n_folder_columns = len(files.columns) - len(["path", "length"])
-    return read_in_ranges(files, texts.columns[: len(texts.columns) - n_folder_columns], encoding)
+    header = texts.columns[: len(texts.columns) - n_folder_columns]
+    if tasks_can_open(spark, path):
+        return read_in_ranges(files, header, encoding)
+
+    # Blocks cost a staged copy, which is worth making only of files that are too large for one task.
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if (large := files.where(F.col("length") > task_bytes)).isEmpty():
+        return texts
+    small = texts.where(F.col("_metadata.file_size") <= task_bytes)
+    return small.union(read_in_blocks(large, spark.read.options(**_based_at(spark, path)), header, encoding))
 
 
 def read_csv_table(

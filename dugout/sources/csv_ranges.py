@@ -10,26 +10,31 @@ A task that starts in the middle of such a file cannot tell whether it is inside
 
 No text is shuffled. A quote within an unquoted value, as in ``6'2"``, counts for nothing, just as in Spark's parser.
 So a line may keep the parity, flip it, or end on the same side whichever side it began on.
+
+In a store that only Spark's own readers can open, tasks cannot go back to a chosen byte. There the ranges are
+*blocks* of lines from Spark's text reader, which are staged, and each is handed the rest of its last record.
 """
 
 import codecs
 import csv
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count, starmap
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dugout.layouts import ddl
-from dugout.sources.files import locate
+from dugout.operators.columns import summarise, union_all
+from dugout.sources.files import literal_path, locate
 from dugout.sources.storage import CSV_OPTIONS
-from dugout.workspace import ship_with_tasks, stage
+from dugout.workspace import read_head, ship_with_tasks, stage, stage_finely
 
 ship_with_tasks(__name__)
 
@@ -37,6 +42,9 @@ ship_with_tasks(__name__)
 _MOST_RANGE_BYTES = 2**24
 _READ_AHEAD_BYTES = 2**16
 
+# Parquet writes and reads at least a hundred blocks at a time.
+_BLOCK_BYTES = 2**18
+
 _IN_QUOTES = '(?:[^"]|"")*'
 _UNQUOTED = '(?:[^",][^,]*)?'
 _LEFT_OPEN = f'(?:(?:"{_IN_QUOTES}")?{_UNQUOTED},)*"{_IN_QUOTES}'
@@ -47,11 +55,14 @@ _ENDS_INSIDE = (rf"\A{_LEFT_OPEN}\z", rf'\A{_IN_QUOTES}(?:"{_UNQUOTED},{_LEFT_OP
 # For the same two cases: where a range's first record starts, and 1 if the range ends inside quotes.
 _FINDINGS = "firsts array<bigint>, ends array<int>"
 
+_IN_FILE = "PARTITION BY path ORDER BY start"
+_EARLIER = f"OVER ({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
 
-def _line_end(file: pa.NativeFile) -> bytes:
-    """A carriage return if the file's first line ends in that alone, otherwise a line feed."""
+def _line_end(head: bytes) -> bytes:
+    """A carriage return if the first line in a file's ``head`` ends in that alone, otherwise a line feed."""
     first_line = rb'(?:[^"\r\n]++|"[^"]*+")*+\r[^\n]'
-    return b"\r" if re.match(first_line, file.read_at(_READ_AHEAD_BYTES, 0)) else b"\n"
+    return b"\r" if re.match(first_line, head[:_READ_AHEAD_BYTES]) else b"\n"
 
 
 class _Lines:
@@ -86,6 +97,15 @@ class _Lines:
         """The lines on which a record starts. Empty lines are no records."""
         return np.flatnonzero((sides[:-1] == 0) & (self._stops > self.starts))
 
+    def findings(self, offset: int = 0) -> dict:
+        """The ``_FINDINGS`` for these lines, if they begin at ``offset``."""
+        found = {"firsts": [], "ends": []}
+        for sides in map(self.sides, (0, 1)):
+            openings = self.openings(sides)
+            found["firsts"].append(offset + self.starts[openings[0]] if len(openings) else None)
+            found["ends"].append(sides[-1])
+        return found
+
     def records(self) -> pa.Array:
         """The records without their line ends, if the first line begins one."""
         sides = self.sides(0)
@@ -101,19 +121,24 @@ def _open(path: str) -> pa.NativeFile:
 def _examine(path: str, start: int, stop: int) -> dict:
     """The ``_FINDINGS`` for the lines that begin in a range."""
     with _open(path) as file:
-        line_end, before = _line_end(file), max(start - 1, 0)
+        line_end, before = _line_end(file.read_at(_READ_AHEAD_BYTES, 0)), max(start - 1, 0)
         parts = [line_end * (start == 0) + file.read_at(stop - before, before)]
         if (skipped := parts[0].find(line_end, 0, -1)) < 0:
             return {"firsts": [None, None], "ends": [0, 1]}
         while not parts[-1].endswith(line_end) and (more := file.read_at(_READ_AHEAD_BYTES, stop)):
             parts.append(b"".join(more.partition(line_end)[:2]))
             stop += len(more)
-    lines, findings = _Lines(b"".join(parts)[skipped + 1 :], line_end), {"firsts": [], "ends": []}
-    for sides in map(lines.sides, (0, 1)):
-        openings = lines.openings(sides)
-        findings["firsts"].append(start + skipped + lines.starts[openings[0]] if len(openings) else None)
-        findings["ends"].append(sides[-1])
-    return findings
+    return _Lines(b"".join(parts)[skipped + 1 :], line_end).findings(start + skipped)
+
+
+def _carry_parity(examined: DataFrame) -> DataFrame:
+    """Replace the ``_FINDINGS`` of a file's ranges by where each one's ``first`` true record starts, if any does."""
+    last_certain = f"last(if(ends[0] = ends[1], ends[0] + flips, NULL)) IGNORE NULLS {_EARLIER}"
+    return (
+        examined.selectExpr("*", f"count_if(ends[0] > ends[1]) {_EARLIER} AS flips")
+        .withColumn("first", F.expr(f"firsts[int((flips + coalesce({last_certain}, 0)) % 2)]"))
+        .drop("firsts", "ends", "flips")
+    )
 
 
 def align_ranges(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
@@ -130,36 +155,54 @@ def align_ranges(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
             stop = min(row["start"] + range_bytes, row["length"])
             yield pa.RecordBatch.from_pylist([row | _examine(row["path"], row["start"], stop)], schema)
 
-    in_file = "PARTITION BY path ORDER BY start"
-    earlier = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    last_certain = f"last(if(ends[0] = ends[1], ends[0] + flips, NULL)) IGNORE NULLS {earlier}"
     return (
-        ranges.repartition(tasks)
-        .mapInArrow(examine, columns)
-        .selectExpr("*", f"count_if(ends[0] > ends[1]) {earlier} AS flips")
-        .withColumn("first", F.expr(f"firsts[int((flips + coalesce({last_certain}, 0)) % 2)]"))
+        _carry_parity(ranges.repartition(tasks).mapInArrow(examine, columns))
         .where("first IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (start, firsts, ends, flips)",
-            f"coalesce(lead(first) OVER ({in_file}), length) AS stop",
-            f"row_number() OVER ({in_file}) = 1 AS has_header",
+            "* EXCEPT (start)",
+            f"coalesce(lead(first) OVER ({_IN_FILE}), length) AS stop",
+            f"row_number() OVER ({_IN_FILE}) = 1 AS has_header",
         )
         .withColumnRenamed("first", "start")
     )
 
 
-def _read_records(path: str, start: int, stop: int, header: Sequence[str] | None, encoding: str) -> pa.Array:
-    """The records of a run. If it is to start with a ``header``, that is checked and left out."""
-    with _open(path) as file:
-        records = _Lines(file.read_at(stop - start, start), _line_end(file)).records().cast(pa.binary())
-    if header is None:
-        return records
+def _read_run(run: dict) -> _Lines:
+    with _open(run["path"]) as file:
+        line_end = _line_end(file.read_at(_READ_AHEAD_BYTES, 0))
+        return _Lines(file.read_at(run["stop"] - run["start"], run["start"]), line_end)
+
+
+def _without_header(records: pa.Array, path: str, header: Sequence[str], encoding: str) -> pa.Array:
+    """A file's first records after its header, which must be the table's."""
     (found,) = csv.reader([records[0].as_py().removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")])
     if [name.lower() for name in found] != [name.lower() for name in header]:
         raise ValueError(f"The header of {path} is {found}, but that of the table is {list(header)}")
     return records[1:]
 
 
+def _parse_runs(
+    runs: DataFrame, lines_of: Callable[[dict], _Lines], header: Sequence[str], others: Sequence[str], encoding: str
+) -> DataFrame:
+    """The fields of each record in some runs, followed by the runs' columns named in ``others``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, run in enumerate(batch.to_pylist()):
+                records = lines_of(run).records().cast(pa.binary())
+                if run["has_header"]:
+                    records = _without_header(records, run["path"], header, encoding)
+                repeated = {name: pa.repeat(batch[name][place], len(records)) for name in others}
+                yield pa.record_batch(repeated | {"_record": records})
+
+    records = runs.mapInArrow(cut, runs.select(*others).schema.add("_record", "binary"))
+    # Unlike decode, a cast lets malformed UTF-8 through, which the parser then replaces as it does in a file.
+    is_utf8 = codecs.lookup(encoding).name == "utf-8"
+    text = F.col("_record").cast("string") if is_utf8 else F.decode("_record", encoding)
+    fields = F.from_csv(text, ddl(dict.fromkeys(header, "string")), CSV_OPTIONS)
+    return records.select(F.inline(F.array(fields)), *others)
+
+
 def read_in_ranges(files: DataFrame, header: Sequence[str], encoding: str) -> DataFrame:
     """The rows of CSV files as text, followed by the files' own columns other than ``path`` and ``length``.
 
@@ -171,18 +214,66 @@ def read_in_ranges(files: DataFrame, header: Sequence[str], encoding: str) -> Da
     task_bytes = min(fair_share, settings.filesMaxPartitionBytes())
     tasks = ceil(total / task_bytes)
     runs = stage(align_ranges(files, min(task_bytes, _MOST_RANGE_BYTES), tasks))
+    return _parse_runs(runs.repartition(tasks), _read_run, header, others, encoding)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _gather_blocks(lines: DataFrame, line_end: bytes, others: Sequence[str]) -> DataFrame:
+    """Join the rows of a text scan into blocks, each with its ``content`` and ``_FINDINGS``.
+
+    A block's ``start`` only orders those of its file: by the split that it was read in, then by its place there.
+    """
+    scanned = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        *others,
+        F.concat(F.col("value").cast("binary"), F.lit(line_end)).alias("content"),
+    )
+    columns = StructType(scanned.schema.fields + StructType.fromDDL(f"_place bigint, {_FINDINGS}").fields)
+    schema, block_bytes = to_arrow_schema(columns), _BLOCK_BYTES
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = count()
         for batch in batches:
-            for place, run in enumerate(batch.to_pylist()):
-                expected = header if run["has_header"] else None
-                records = _read_records(run["path"], run["start"], run["stop"], expected, encoding)
-                repeated = {name: pa.repeat(batch[name][place], len(records)) for name in others}
-                yield pa.record_batch(repeated | {"_record": records})
+            filled = np.cumsum(pc.binary_length(batch["content"]).to_numpy(), dtype=np.int64) // block_bytes
+            keys = np.stack([batch["path"].dictionary_encode().indices, batch["start"], filled])
+            firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+            grouped = pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch["content"])
+            for row, joined in zip(batch.take(firsts).to_pylist(), pc.binary_join(grouped, b""), strict=True):
+                found = {"content": joined.as_py(), "_place": next(places)}
+                yield pa.RecordBatch.from_pylist([row | found | _Lines(found["content"], line_end).findings()], schema)
+
+    return scanned.mapInArrow(gather, columns).withColumn("start", F.struct("start", "_place")).drop("_place")
+
+
+def _align_blocks(blocks: DataFrame) -> DataFrame:
+    """Make stored blocks runs of whole records, by moving what precedes a block's first one to its ``owner``."""
+    block, owner = ["path", "start"], f"last(if(first IS NULL, NULL, start)) IGNORE NULLS {_EARLIER} AS owner"
+    owners = stage(_carry_parity(blocks.select(*block, "firsts", "ends")).selectExpr("*", owner))
+    placed = blocks.drop("firsts", "ends").join(owners, block)
+    heads = placed.where("owner IS NOT NULL AND first IS DISTINCT FROM 0").selectExpr(
+        "path", "owner", "struct(start, substring(content, 1, int(coalesce(first, length(content)))) AS text) AS head"
+    )
+    in_order = "aggregate(sort_array(collect_list(head)), X'', (joined, next) -> concat(joined, next.text))"
+    tails = stage(summarise(heads, ["path", F.col("owner").alias("start")], _tail=in_order))
+    whole = "concat(substring(content, int(first) + 1), coalesce(_tail, X''))"
+    runs = placed.where("first IS NOT NULL").join(tails, block, "left")
+    return runs.withColumns({"content": F.expr(whole), "has_header": F.isnull("owner")}).drop("_tail")
 
-    records = runs.repartition(tasks).mapInArrow(cut, files.select(*others).schema.add("_record", "binary"))
-    # Unlike decode, a cast lets malformed UTF-8 through, which the parser then replaces as it does in a file.
-    is_utf8 = codecs.lookup(encoding).name == "utf-8"
-    text = F.col("_record").cast("string") if is_utf8 else F.decode("_record", encoding)
-    fields = F.from_csv(text, ddl(dict.fromkeys(header, "string")), CSV_OPTIONS)
-    return records.select(F.inline(F.array(fields)), *others)
+
+def read_in_blocks(files: DataFrame, reader: DataFrameReader, header: Sequence[str], encoding: str) -> DataFrame:
+    """``read_in_ranges`` for a few large files in any store, at the price of a staged copy.
+
+    ``reader`` has the options that give the files their own columns. The text is shuffled only if the ends of the
+    records that straddle blocks are too many to broadcast.
+    """
+    spark, others = files.sparkSession, [name for name in files.columns if name not in ("path", "length")]
+    by_line_end: dict[bytes, list[str]] = {}
+    for (path,) in files.select("path").collect():
+        by_line_end.setdefault(_line_end(read_head(spark, path, _READ_AHEAD_BYTES)), []).append(literal_path(path))
+
+    def read(line_end: bytes, paths: list[str]) -> DataFrame:
+        lines = reader.text(paths, lineSep=line_end.decode())
+        runs = _align_blocks(stage_finely(_gather_blocks(lines, line_end, others)))
+        return _parse_runs(runs, lambda run: _Lines(run["content"], line_end), header, others, encoding)
+
+    return union_all(starmap(read, by_line_end.items()))

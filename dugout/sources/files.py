@@ -21,6 +21,9 @@ workspace.ship_with_tasks(__name__)
 # Hadoop's names for stores that Arrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# A character that Hadoop reads as part of a pattern.
+WILDCARD = r"[\[\]{}*?\\]"
+
 # A folder has no size.
 _ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")})
 
@@ -51,9 +54,14 @@ def origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), stamp.alias("stamp")]
 
 
+def literal_path(path: str) -> str:
+    """A path with its wildcards escaped, so that a reader finds no other file under it."""
+    return re.sub(WILDCARD, r"\\\g<0>", path)
+
+
 def readable_path(file: str) -> str:
     """The path under which a reader finds a ``file`` of ``origin``, and no other file."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
+    return literal_path(unquote(file))
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:

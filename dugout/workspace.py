@@ -73,6 +73,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to ``size`` first bytes of a file."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def _draft_path(path: str) -> str:
     return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 

@@ -41,15 +41,27 @@ def parsed(content: bytes) -> list[list[str]]:
     return [row for row in csv.reader(io.StringIO(content.decode(), newline="")) if row]
 
 
-def test_one_large_file_is_shared_by_tasks_and_gives_the_rows_of_a_whole_file_read(spark, tmp_path):
+@pytest.fixture
+def closed_store(monkeypatch):
+    """A store that only Spark's own readers can open."""
+    monkeypatch.setattr(csv_files, "tasks_can_open", lambda spark, path: False)
+
+
+@pytest.fixture(params=["ranges", "blocks"])
+def any_store(request):
+    if request.param == "blocks":
+        request.getfixturevalue("closed_store")
+
+
+def test_one_large_file_is_shared_by_tasks_and_gives_the_rows_of_a_whole_file_read(spark, tmp_path, any_store):
     rows = [*random_rows(6000), (6000, "long\n" * 20_000, "x" * 70_000)]
     (tmp_path / "notes.csv").write_text(csv_text([("id", "a", "b"), *rows]) + "6001,6'2\" tall,last")
     whole = spark.read.options(**CSV_OPTIONS).csv(str(tmp_path), "id bigint, a string, b string", multiLine=True)
     with session_settings(spark, tasks_of(20_000)):
         table = scan_catalog(spark, str(tmp_path))["notes"]
+        shares = [size for _, size in tuples(table.groupBy(F.spark_partition_id()).count())]
     assert_rows(table, tuples(whole))
     assert_rows(table, [*rows, (6001, "6'2\" tall", "last")])
-    shares = [size for _, size in tuples(table.groupBy(F.spark_partition_id()).count())]
     assert whole.rdd.getNumPartitions() == 1 and len(shares) >= 10 and max(shares) < len(rows) / 5
 
 
@@ -81,20 +93,22 @@ def test_records_are_cut_as_a_sequential_parser_cuts_them(parts):
     ("line_end", "written", "declared"),
     [("\r\n", "utf-8-sig", "UTF-8"), ("\r", "utf-8", "UTF-8"), ("\n", "latin-1", "ISO-8859-1")],
 )
-def test_other_line_ends_and_encodings(spark, tmp_path, line_end, written, declared):
+def test_other_line_ends_and_encodings(spark, tmp_path, any_store, line_end, written, declared):
     rows = [*random_rows(200), (200, "crlf\r\nkept", "lone\rreturn")]
     (tmp_path / "notes.csv").write_bytes(csv_text([("id", "año", "b"), *rows], line_end).encode(written))
     with session_settings(spark, tasks_of(1000)):
         table = read_csv_table(spark, str(tmp_path / "notes.csv"), encoding=declared)
-    assert table.columns == ["id", "año", "b"] and table.rdd.getNumPartitions() > 5
+        assert table.columns == ["id", "año", "b"] and table.rdd.getNumPartitions() > 5
     assert_rows(table, rows)
 
 
-def test_snapshots_keep_their_days_and_empty_files_add_nothing(spark, tmp_path):
+def test_snapshots_keep_their_days_and_empty_files_add_nothing(spark, tmp_path, any_store):
     days = {date(2018, 6, 11): [(1, "two\nlines")], date(2018, 6, 12): [(2, "plain")], date(2018, 6, 13): []}
     for day, rows in days.items():
         write_snapshot(frame(spark, "id bigint, note string", *rows), str(tmp_path), "notes", day, "csv")
-    assert_rows(scan_catalog(spark, str(tmp_path))["notes"], [(*row, day) for day in days for row in days[day]])
+    with session_settings(spark, tasks_of(20)):
+        table = scan_catalog(spark, str(tmp_path))["notes"]
+    assert_rows(table, [(*row, day) for day in days for row in days[day]])
 
 
 def test_files_with_different_headers_are_an_error(spark, tmp_path):
@@ -104,9 +118,28 @@ def test_files_with_different_headers_are_an_error(spark, tmp_path):
         read_csv_table(spark, str(tmp_path)).collect()
 
 
-def test_a_file_that_tasks_cannot_cut_is_read_whole_with_a_warning(spark, tmp_path, monkeypatch, caplog):
-    (tmp_path / "notes.csv").write_text(csv_text([("id", "a", "b"), *random_rows(20)]))
+def test_a_file_in_a_store_that_only_spark_can_open_is_still_shared(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text(csv_text([("id", "a", "b"), *random_rows(300)]))
+    mounted = {"fs.viewfs.mounttable.notes.link./data": tmp_path.as_uri()}
     assert not csv_files.tasks_can_open(spark, "http://store.example/notes.csv")
-    monkeypatch.setattr(csv_files, "tasks_can_open", lambda spark, path: False)
-    assert_rows(read_csv_table(spark, str(tmp_path)), random_rows(20))
+    with session_settings(spark, mounted | tasks_of(1000)):
+        table = read_csv_table(spark, "viewfs://notes/data/notes.csv")
+        assert table.groupBy(F.spark_partition_id()).count().count() > 5
+        assert_rows(table, random_rows(300))
+
+
+def test_blocks_of_single_lines_in_files_of_mixed_sizes_and_line_ends(spark, tmp_path, closed_store, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "_BLOCK_BYTES", 1)
+    files = {"\n": random_rows(90), "\r": random_rows(80), "\r\n": random_rows(70), "\n\n": random_rows(2)}
+    for number, (line_end, rows) in enumerate(files.items()):
+        (folder := tmp_path / f"part={number}").mkdir()
+        (folder / "100% [new].csv").write_bytes(csv_text([("id", "a", "b"), *rows], line_end).encode())
+    with session_settings(spark, tasks_of(1000)):
+        table = read_csv_table(spark, str(tmp_path))
+    assert_rows(table, [(*row, number) for number, rows in enumerate(files.values()) for row in rows])
+
+
+def test_a_file_that_tasks_cannot_cut_is_read_whole_with_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "notes.csv").write_text(csv_text([("id", "a", "b"), *random_rows(20)]), "utf-16")
+    assert_rows(read_csv_table(spark, str(tmp_path), encoding="UTF-16"), random_rows(20))
     assert "is read by one task" in caplog.text
