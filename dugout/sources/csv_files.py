@@ -14,7 +14,7 @@ from dugout.functions.core import quoted
 from dugout.layouts import STORED, Layout
 from dugout.operators.casting import null_non_finite, parse_columns, with_text_key
 from dugout.operators.columns import bind_columns, with_expressions
-from dugout.sources.csv_ranges import read_in_blocks, read_in_ranges
+from dugout.sources.csv_ranges import read_in_blocks, read_in_ranges, unit_bytes
 from dugout.sources.files import WILDCARD, tasks_can_open
 from dugout.sources.storage import CSV_OPTIONS, VERSIONS, last_versions
 
@@ -77,17 +77,15 @@ def _based_at(spark: SparkSession, path: str) -> dict[str, str]:
 
 def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool | None) -> DataFrame:
     """A table's columns as text, followed by any that its folders' names give."""
-    paths, is_like_ascii = _contents(spark, path), '"\n'.encode(encoding) == b'"\n'
-    if spans_lines is None:
-        spans_lines = not is_like_ascii or _may_span_lines(spark, paths)
+    # Spark's line reader looks for single bytes, so it cuts wide code units apart.
+    paths, is_wide = _contents(spark, path), unit_bytes(encoding) > 1
+    if is_wide or spans_lines is None:
+        spans_lines = is_wide or _may_span_lines(spark, paths)
     listing = {"pathGlobFilter": "*.csv"} | ({} if paths == [path] else {"basePath": path})
     # With enforceSchema off, a file whose header differs from the first one's fails the read.
     reader = spark.read.options(**CSV_OPTIONS, **listing, encoding=encoding, enforceSchema=False)
     if not spans_lines:
         return reader.csv(paths)
-    if not is_like_ascii:
-        log.warning("Each file of %s is read by one task, because of its encoding", path)
-        return reader.csv(paths, multiLine=True)
     files = spark.read.load(paths, "binaryFile", **listing).drop("content", "modificationTime")
     # Where Spark looks for a header that may span lines, it takes the names of the files for patterns.
     has_plain_names = files.where(F.col("path").rlike(WILDCARD)).isEmpty()
@@ -96,6 +94,9 @@ def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool
     header = texts.columns[: len(texts.columns) - n_folder_columns]
     if tasks_can_open(spark, path):
         return read_in_ranges(files, header, encoding)
+    if is_wide:
+        log.warning("Each file of %s is read by one task, because of its encoding and its store", path)
+        return texts
 
     # Blocks cost a staged copy, which is worth making only of files that are too large for one task.
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -9,7 +9,8 @@ A task that starts in the middle of such a file cannot tell whether it is inside
 3. Tasks cut out the records from there to the next range's first one, and Spark parses them.
 
 No text is shuffled. A quote within an unquoted value, as in ``6'2"``, counts for nothing, just as in Spark's parser.
-So a line may keep the parity, flip it, or end on the same side whichever side it began on.
+So a line may keep the parity, flip it, or end on the same side whichever side it began on. Ranges are counted from
+the end of any byte order mark, and in UTF-16 and UTF-32 they are counted in code units instead of bytes.
 
 In a store that only Spark's own readers can open, tasks cannot go back to a chosen byte. There the ranges are
 *blocks* of lines from Spark's text reader, which are staged, and each is handed the rest of its last record.
@@ -19,6 +20,7 @@ import codecs
 import csv
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count, starmap
 from math import ceil
 
@@ -45,6 +47,9 @@ _READ_AHEAD_BYTES = 2**16
 # Parquet writes and reads at least a hundred blocks at a time.
 _BLOCK_BYTES = 2**18
 
+# What a byte order mark can make of these encodings. Without one, Spark takes the first.
+_BYTE_ORDERS = {"utf-16": ["utf-16-be", "utf-16-le"], "utf-32": ["utf-32-be", "utf-32-le"]}
+
 _IN_QUOTES = '(?:[^"]|"")*'
 _UNQUOTED = '(?:[^",][^,]*)?'
 _LEFT_OPEN = f'(?:(?:"{_IN_QUOTES}")?{_UNQUOTED},)*"{_IN_QUOTES}'
@@ -113,19 +118,57 @@ class _Lines:
         return self._cut(self.starts[firsts], self._stops[closings[np.searchsorted(closings, firsts)]])
 
 
-def _open(path: str) -> pa.NativeFile:
+def unit_bytes(encoding: str) -> int:
+    """The size of an encoding's code units, which is what it takes to spell an ASCII character."""
+    return len(",".encode(encoding)) - len("".encode(encoding))
+
+
+class _File:
+    """An open file after its byte order mark, addressed by code unit."""
+
+    def __init__(self, file: pa.NativeFile, encoding: str):
+        name, head = codecs.lookup(encoding).name, file.read_at(len(codecs.BOM_UTF32), 0)
+        marks = {order: "\ufeff".encode(order, "ignore") for order in _BYTE_ORDERS.get(name, [name])}
+        marked = {order: len(mark) * head.startswith(mark) for order, mark in marks.items()}
+        self._file, self._encoding, self._width = file, max(marked, key=marked.get), unit_bytes(name)
+        self._skipped = marked[self._encoding]
+        self.line_end = _line_end(self.outline(0, _READ_AHEAD_BYTES))
+
+    def _read(self, start: int, stop: int) -> bytes:
+        offset = self._skipped + start * self._width
+        return self._file.read_at((stop - start) * self._width, offset) if offset < self._file.size() else b""
+
+    def outline(self, start: int, stop: int) -> bytes:
+        """One byte for each code unit, which is an ASCII character exactly where the unit is that character."""
+        content = self._read(start, stop)
+        if self._width == 1:
+            return content
+        kind = f"{'<' if self._encoding.endswith('le') else '>'}u{self._width}"
+        return np.minimum(np.frombuffer(content, kind, len(content) // self._width), 255).astype(np.uint8).tobytes()
+
+    def lines(self, start: int, stop: int) -> _Lines:
+        """The whole lines between two places. Those in wide code units are turned into UTF-8."""
+        content = self._read(start, stop)
+        if self._width > 1:
+            content = content.decode(self._encoding, "replace").encode()
+        return _Lines(content, self.line_end)
+
+
+@contextmanager
+def _open(path: str, encoding: str) -> Iterator[_File]:
     filesystem, located = locate(path)
-    return filesystem.open_input_file(located)
+    with filesystem.open_input_file(located) as file:
+        yield _File(file, encoding)
 
 
-def _examine(path: str, start: int, stop: int) -> dict:
+def _examine(path: str, start: int, stop: int, encoding: str) -> dict:
     """The ``_FINDINGS`` for the lines that begin in a range."""
-    with _open(path) as file:
-        line_end, before = _line_end(file.read_at(_READ_AHEAD_BYTES, 0)), max(start - 1, 0)
-        parts = [line_end * (start == 0) + file.read_at(stop - before, before)]
+    with _open(path, encoding) as file:
+        line_end = file.line_end
+        parts = [line_end * (start == 0) + file.outline(max(start - 1, 0), stop)]
         if (skipped := parts[0].find(line_end, 0, -1)) < 0:
             return {"firsts": [None, None], "ends": [0, 1]}
-        while not parts[-1].endswith(line_end) and (more := file.read_at(_READ_AHEAD_BYTES, stop)):
+        while not parts[-1].endswith(line_end) and (more := file.outline(stop, stop + _READ_AHEAD_BYTES)):
             parts.append(b"".join(more.partition(line_end)[:2]))
             stop += len(more)
     return _Lines(b"".join(parts)[skipped + 1 :], line_end).findings(start + skipped)
@@ -141,19 +184,22 @@ def _carry_parity(examined: DataFrame) -> DataFrame:
     )
 
 
-def align_ranges(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
+def align_ranges(files: DataFrame, range_bytes: int, tasks: int, encoding: str = "UTF-8") -> DataFrame:
     """Cut files with a ``path`` and a ``length`` into runs of whole records, from a ``start`` to a ``stop``.
 
     A file's first run ``has_header``. Other columns ride along.
     """
-    ranges = files.selectExpr("*", f"explode(sequence(0L, length - 1, {range_bytes})) AS start")
+    width = unit_bytes(encoding)
+    units = ceil(range_bytes / width)
+    in_units = files.withColumn("length", F.expr(f"(length + {width - 1}) DIV {width}"))
+    ranges = in_units.selectExpr("*", f"explode(sequence(0L, length - 1, {units})) AS start")
     columns = StructType(ranges.schema.fields + StructType.fromDDL(_FINDINGS).fields)
     schema = to_arrow_schema(columns)
 
     def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            stop = min(row["start"] + range_bytes, row["length"])
-            yield pa.RecordBatch.from_pylist([row | _examine(row["path"], row["start"], stop)], schema)
+            stop = min(row["start"] + units, row["length"])
+            yield pa.RecordBatch.from_pylist([row | _examine(row["path"], row["start"], stop, encoding)], schema)
 
     return (
         _carry_parity(ranges.repartition(tasks).mapInArrow(examine, columns))
@@ -167,12 +213,6 @@ def align_ranges(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     )
 
 
-def _read_run(run: dict) -> _Lines:
-    with _open(run["path"]) as file:
-        line_end = _line_end(file.read_at(_READ_AHEAD_BYTES, 0))
-        return _Lines(file.read_at(run["stop"] - run["start"], run["start"]), line_end)
-
-
 def _without_header(records: pa.Array, path: str, header: Sequence[str], encoding: str) -> pa.Array:
     """A file's first records after its header, which must be the table's."""
     (found,) = csv.reader([records[0].as_py().removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")])
@@ -206,15 +246,20 @@ def _parse_runs(
 def read_in_ranges(files: DataFrame, header: Sequence[str], encoding: str) -> DataFrame:
     """The rows of CSV files as text, followed by the files' own columns other than ``path`` and ``length``.
 
-    Tasks get as many bytes as Spark's own readers would give them. The encoding must spell ASCII as ASCII does.
+    Tasks get as many bytes as Spark's own readers would give them.
     """
+
+    def read_run(run: dict) -> _Lines:
+        with _open(run["path"], encoding) as file:
+            return file.lines(run["start"], run["stop"])
+
     spark, others = files.sparkSession, [name for name in files.columns if name not in ("path", "length")]
     settings, total = spark._jsparkSession.sessionState().conf(), files.agg(F.sum("length")).first()[0] or 1
     fair_share = max(ceil(total / spark.sparkContext.defaultParallelism), settings.filesOpenCostInBytes())
     task_bytes = min(fair_share, settings.filesMaxPartitionBytes())
     tasks = ceil(total / task_bytes)
-    runs = stage(align_ranges(files, min(task_bytes, _MOST_RANGE_BYTES), tasks))
-    return _parse_runs(runs.repartition(tasks), _read_run, header, others, encoding)
+    runs = stage(align_ranges(files, min(task_bytes, _MOST_RANGE_BYTES), tasks, encoding)).repartition(tasks)
+    return _parse_runs(runs, read_run, header, others, encoding if unit_bytes(encoding) == 1 else "UTF-8")
 
 
 def _gather_blocks(lines: DataFrame, line_end: bytes, others: Sequence[str]) -> DataFrame:
@@ -264,7 +309,7 @@ def read_in_blocks(files: DataFrame, reader: DataFrameReader, header: Sequence[s
     """``read_in_ranges`` for a few large files in any store, at the price of a staged copy.
 
     ``reader`` has the options that give the files their own columns. The text is shuffled only if the ends of the
-    records that straddle blocks are too many to broadcast.
+    records that straddle blocks are too many to broadcast. The encoding's code units must be single bytes.
     """
     spark, others = files.sparkSession, [name for name in files.columns if name not in ("path", "length")]
     by_line_end: dict[bytes, list[str]] = {}

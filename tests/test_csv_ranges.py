@@ -139,7 +139,42 @@ def test_blocks_of_single_lines_in_files_of_mixed_sizes_and_line_ends(spark, tmp
     assert_rows(table, [(*row, number) for number, rows in enumerate(files.values()) for row in rows])
 
 
-def test_a_file_that_tasks_cannot_cut_is_read_whole_with_a_warning(spark, tmp_path, caplog):
+@pytest.mark.parametrize(
+    ("declared", "written", "line_end"),
+    [
+        ("UTF-16", [("\ufeff", "utf-16-le"), ("\ufeff", "utf-16-be"), ("", "utf-16-be")], "\r\n"),
+        ("UTF-16LE", [("", "utf-16-le")], "\r"),
+        ("UTF-32", [("\ufeff", "utf-32-le"), ("", "utf-32-be")], "\n"),
+    ],
+)
+def test_files_of_wide_code_units_are_shared_in_either_byte_order(spark, tmp_path, declared, written, line_end):
+    # The bytes of a quote, a comma and both line ends occur within and across these characters' code units.
+    lookalikes = "\u2222\u0a0a\u0100\u0a00\u0d2c\u2200\u010a\U0001f622"
+    rows = [(number, a + lookalikes, lookalikes + b) for number, a, b in random_rows(150)]
+    for number, (mark, encoding) in enumerate(written):
+        text = mark + csv_text([("id", "año", "b"), *rows], line_end)
+        (tmp_path / f"part-{number}.csv").write_bytes(text.encode(encoding))
+    with session_settings(spark, tasks_of(2999)):
+        table = read_csv_table(spark, str(tmp_path), encoding=declared)
+        assert table.groupBy(F.spark_partition_id()).count().count() > 2 * len(written)
+    assert table.columns == ["id", "año", "b"]
+    assert_rows(table, rows * len(written))
+
+
+def test_wide_code_units_stay_whole_when_no_value_is_said_to_span_lines(spark, tmp_path):
+    rows = [(1, "Peña"), (2, "\u010a")]
+    (tmp_path / "names.csv").write_text(csv_text([("id", "name"), *rows]), "utf-16")
+    assert_rows(read_csv_table(spark, str(tmp_path), encoding="UTF-16", spans_lines=False), rows)
+
+
+def test_a_byte_order_mark_does_not_hide_the_first_quote(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text(csv_text([("row\nid", "a", "b"), *random_rows(20)]), "utf-8-sig")
+    table = read_csv_table(spark, str(tmp_path))
+    assert table.columns == ["row\nid", "a", "b"]
+    assert_rows(table, random_rows(20))
+
+
+def test_a_file_that_tasks_cannot_cut_is_read_whole_with_a_warning(spark, tmp_path, closed_store, caplog):
     (tmp_path / "notes.csv").write_text(csv_text([("id", "a", "b"), *random_rows(20)]), "utf-16")
     assert_rows(read_csv_table(spark, str(tmp_path), encoding="UTF-16"), random_rows(20))
     assert "is read by one task" in caplog.text
