@@ -9,9 +9,10 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 
@@ -28,6 +29,9 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 2**21}
 # What the path of a file holds while it is being written, and until it is put in its place.
 DRAFT_PATTERN = "/_draft-[0-9a-f]{32}"
 
+# The folders that this thread has staged in its innermost ``scratch`` block.
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -149,18 +153,30 @@ def _store(df: DataFrame, partition_by: Sequence[str], **options: object) -> tup
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def _clear(spark: SparkSession, stored: str) -> None:
+    """Remove a folder that ``_store`` made, without waiting for the application's end."""
+    filesystem, located = _locate(spark, stored)
+    filesystem.delete(located, True)
+    filesystem.cancelDeleteOnExit(located)
+
+
+def _noted(table: DataFrame, path: str) -> DataFrame:
+    _SCRATCH.get([]).append(path)
+    return table
+
+
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a table now and keep it as Parquet until the application ends.
+    """Compute a table now and keep it as Parquet until the application, or a ``scratch`` block around it, ends.
 
     Unlike a checkpoint, later steps read only the columns and partitions that they need, and the planner
     knows the table's true size.
     """
-    return _store(df, partition_by)[0]
+    return _noted(*_store(df, partition_by))
 
 
 def stage_finely(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``stage`` rows that are costly to work on, so that any number of tasks can share them without a shuffle."""
-    return _store(df, partition_by, **_SMALL_ROW_GROUPS)[0]
+    return _noted(*_store(df, partition_by, **_SMALL_ROW_GROUPS))
 
 
 @contextmanager
@@ -170,9 +186,35 @@ def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFram
     try:
         yield table
     finally:
-        filesystem, located = _locate(df.sparkSession, path)
-        filesystem.delete(located, True)
-        filesystem.cancelDeleteOnExit(located)
+        _clear(df.sparkSession, path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages in a block when the block ends. Its results must be stored elsewhere by then."""
+    token = _SCRATCH.set(paths := [])
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for path in paths:
+            _clear(spark, path)
+
+
+def stage_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply some steps one after another, each to the staged result of the one before.
+
+    Once a result is stored, the one before it goes, as does whatever the step staged for itself. So a chain of any
+    length holds two results at most.
+    """
+    spark, earlier = df.sparkSession, None
+    for step in steps:
+        with scratch(spark):
+            df, path = _store(step(df), ())
+        if earlier:
+            _clear(spark, earlier)
+        earlier = path
+    return _noted(df, earlier) if earlier else df
 
 
 @contextmanager
