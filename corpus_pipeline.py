@@ -65,9 +65,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+def _apply(function: Callable[..., DataFrame], sf_dir: str, docs: DataFrame, **settings: str) -> DataFrame:
+    return function(docs.sparkSession, docs, sf_dir, **settings)
+
+
 def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The finished result in a folder, which is first computed if no earlier run left one."""
-    finished = last_versions(spark, folder) or [write_version(compute(), folder)]
+    with workspace.scratch(spark):
+        finished = last_versions(spark, folder) or [write_version(compute(), folder)]
     return spark.read.parquet(*finished)
 
 
@@ -86,15 +91,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     With ``output_dir`` the results stay there, a folder for each stage and one for the quality ledger, and a run
     that was stopped goes on after its last finished stage. Going on with other documents is an error. Without it
-    the results last as long as the application.
+    each result goes once the next is written, and the last one stays as long as the application.
     """
     docs = read_documents(spark, sf_dir)
-    if output_dir:
-        _hold_to_one_input(spark, sf_dir, output_dir)
+    if not output_dir:
+        return workspace.stage_in_turn(docs, [partial(_apply, function, sf_dir) for _, function in STAGES])
+    _hold_to_one_input(spark, sf_dir, output_dir)
     for name, function in STAGES:
         keeps_ledger = {"output_dir": output_dir} if function is apply_quality_rules else {}
-        compute = partial(function, spark, docs, sf_dir, **keeps_ledger)
-        docs = _stored_once(spark, f"{output_dir}/{name}", compute) if output_dir else workspace.stage(compute())
+        docs = _stored_once(spark, f"{output_dir}/{name}", partial(_apply, function, sf_dir, docs, **keeps_ledger))
     return docs
 
 
