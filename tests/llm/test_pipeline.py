@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dugout.llm import queries
-from dugout.workspace import stage
+from dugout.workspace import glob, shared_folder, stage
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_keeps, corpus, prose
 from tests.llm.test_packing import assert_packs
 from tests.support import assert_rows, frame, tuples
@@ -62,6 +62,18 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         run(fail_while_writing, fail_while_writing)
 
 
+@pytest.mark.parametrize("is_kept", [False, True])
+def test_a_run_leaves_nothing_staged_but_its_result(spark, tmp_path, is_kept):
+    def staged() -> set[str]:
+        return set(glob(spark, f"{shared_folder(spark)}/dugout/stage-*"))
+
+    rows, before = [(1, prose(54, 40)), (2, prose(55, 40))], staged()
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages") if is_kept else None)
+    assert len(staged() - before) == (0 if is_kept else 1)
+    assert_packs(pieces.collect(), rows)
+
+
 def test_masking_counts_the_characters_afresh(spark):
     docs = frame(spark, "doc_id bigint, text string, n_chars bigint", (1, "é 10.0.0.1", 10), (2, None, None))
     assert tuples(corpus_pipeline.hide_personal_data(spark, docs, "")) == [(1, "é [IP]", 6), (2, None, None)]
