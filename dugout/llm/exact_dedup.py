@@ -15,7 +15,7 @@ rows with the same id and text, exactly one is kept. An empty corpus gives an em
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dugout.functions.core import let
@@ -80,26 +80,43 @@ def _range_partition(rows: DataFrame, content: Column) -> DataFrame:
     return placed.repartitionById(len(splitters) + 1, "range")
 
 
-def _judge(docs: DataFrame, keep: Keep, normalise: Normaliser, with_rows: bool) -> DataFrame:
-    """The columns of ``find_copies``. With ``with_rows``, only the rows that lead a run, each with its ``row``."""
+def _content(normalise: Normaliser) -> Column:
+    return normalise(or_empty("row.text")).cast("binary")
+
+
+def _in_ranges(docs: DataFrame, content: Column) -> DataFrame:
+    return _range_partition(whole_rows(docs), content).select("*", content.alias("content"), "row.doc_id")
+
+
+def _preference(keep: Keep) -> list[Column]:
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    preferred = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id"), "tie"
-    content = normalise(or_empty("row.text")).cast("binary")
-    ranged = _range_partition(whole_rows(docs), content).select("*", content.alias("content"), "row.doc_id")
+    return [F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id"), F.asc("tie")]
+
+
+def _starts_run(in_order: WindowSpec) -> Column:
+    return ~F.lag("content").over(in_order).eqNullSafe(F.col("content"))
+
+
+def find_copies(docs: DataFrame, keep: Keep = "smallest", normalise: Normaliser = unchanged) -> DataFrame:
+    """One row per input row, describing the group of rows whose normalised texts equal its own.
+
+    The columns are ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``, whether this row is the one
+    ``kept``, and ``text_sha256`` of the normalised text.
+    """
+    preferred, content = _preference(keep), _content(normalise)
+    ranged = _in_ranges(ids_and_texts(docs), content)
 
     in_order = Window.partitionBy("range").orderBy("content", *preferred)
-    differs = ~F.lag("content").over(in_order).eqNullSafe(F.col("content"))
-    compared = ranged.withColumn("leads", differs).select(
+    compared = ranged.withColumn("leads", _starts_run(in_order)).select(
         *("range", "divides", "leads", "doc_id", "tie"),
         F.count_if("leads").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"),
         F.sha2("content", 256).alias("text_sha256"),
-        F.when(F.col("leads") & (F.col("divides") | F.lit(with_rows)), F.col("row")).alias("row"),
+        F.when(F.col("leads") & F.col("divides"), F.col("row")).alias("row"),
     )
     run = Window.partitionBy("range", "run")
     leader = F.max(F.when(F.col("leads"), F.col("doc_id")))
-    runs = compared.withColumns({"run_id": leader.over(run), "run_size": F.count("*").over(run)})
-    runs = stage(runs.where("leads") if with_rows else runs)
+    runs = stage(compared.withColumns({"run_id": leader.over(run), "run_size": F.count("*").over(run)}))
 
     # Each range has one such run at either end, so this table is as small as the list of splitters.
     divided = runs.where("leads AND divides").withColumn("content", content)
@@ -117,19 +134,21 @@ def _judge(docs: DataFrame, keep: Keep, normalise: Normaliser, with_rows: bool)
         "coalesce(united_size, run_size) AS group_size",
         "leads AND coalesce(wins, true) AS kept",
         "text_sha256",
-        "row",
     )
 
 
-def find_copies(docs: DataFrame, keep: Keep = "smallest", normalise: Normaliser = unchanged) -> DataFrame:
-    """One row per input row, describing the group of rows whose normalised texts equal its own.
+def drop_copies(docs: DataFrame, keep: Keep = "smallest", normalise: Normaliser = unchanged) -> DataFrame:
+    """One row of each group of equal texts, unchanged. The rows ride through the sort, and nothing is staged.
 
-    The columns are ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``, whether this row is the one
-    ``kept``, and ``text_sha256`` of the normalised text.
+    Whether a splitter divides a group depends on its text alone. So those few groups are picked out by a scan of
+    their own and united, while the leaders of all others go straight from the sort to the result.
     """
-    return _judge(ids_and_texts(docs), keep, normalise, with_rows=False).drop("row")
+    preferred = _preference(keep)
+    ranged = _in_ranges(docs, _content(normalise))
 
+    def leaders(rows: DataFrame, within: str) -> DataFrame:
+        in_order = Window.partitionBy(within).orderBy("content", *preferred)
+        return rows.withColumn("leads", _starts_run(in_order)).where("leads")
 
-def drop_copies(docs: DataFrame, keep: Keep = "smallest", normalise: Normaliser = unchanged) -> DataFrame:
-    """One row of each group of equal texts, unchanged. The rows ride through the sort, so they move only once."""
-    return _judge(docs, keep, normalise, with_rows=True).where("kept").select("row.*")
+    united = leaders(leaders(ranged.where("divides"), "range"), "content")
+    return leaders(ranged.where("NOT divides"), "range").union(united).select("row.*")

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -8,7 +9,7 @@ from dugout.llm import exact_dedup, queries, queries_sql
 from dugout.llm.corpus import or_empty, whole_rows
 from dugout.llm.exact_dedup import drop_copies, find_copies, fold_case_and_space
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_keeps, corpus, nulls_last
-from tests.support import assert_matches_sql, assert_rows, sample_dir, tuples
+from tests.support import assert_matches_sql, assert_rows, plan_of, sample_dir, tuples
 
 # A third of the rows are copies of one text, and the others begin as it does.
 CROWDED = [(i, "the same opening in every text" + ("" if i % 3 == 0 else f" {i // 2}")) for i in range(100, 1300)]
@@ -36,7 +37,9 @@ def test_texts_are_told_apart_even_if_all_their_hashes_collide(spark, monkeypatc
         return F.lpad(F.hex(F.xxhash64("row.doc_id")), 64, "0")
 
     monkeypatch.setattr(exact_dedup, "_sort_key", colliding_key)
-    assert_rows(find_copies(corpus(spark, ROWS)), brute_force(ROWS, "smallest"))
+    groups = brute_force(ROWS, "smallest")
+    assert_rows(find_copies(corpus(spark, ROWS)), groups)
+    assert_rows(drop_copies(corpus(spark, ROWS)).select("doc_id"), [row[:1] for row in groups if row[3]])
 
 
 def test_a_large_group_is_spread_over_ranges(spark):
@@ -51,13 +54,23 @@ def test_filter_keeps_exactly_one_whole_row_of_each_group(spark):
     assert_keeps(drop_copies(docs), docs, firsts.values())
 
 
+def test_filter_stages_nothing_and_parts_the_rows_before_it_moves_them(spark, tmp_path):
+    corpus(spark, ROWS).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    kept = drop_copies(docs, keep="largest")
+    assert set(kept.inputFiles()) == set(docs.inputFiles())
+    below_shuffles = re.split("Exchange shufflepartitionid", plan_of(kept))[1:]
+    assert [bool(re.search("Filter .*divides", part.partition("FileScan")[0])) for part in below_shuffles] == [True] * 2
+    assert_rows(kept.select("doc_id"), [row[:1] for row in brute_force(ROWS, "largest") if row[3]])
+
+
 def test_normaliser_decides_what_is_equal_but_changes_no_text(spark):
     docs = corpus(spark, [(1, " Two\tWords\n"), (2, "two words"), (3, "twowords")])
     assert_keeps(drop_copies(docs, normalise=fold_case_and_space), docs, [(1, " Two\tWords\n"), (3, "twowords")])
 
 
 def test_empty_corpus(spark):
-    assert find_copies(corpus(spark, [])).isEmpty()
+    assert find_copies(corpus(spark, [])).isEmpty() and drop_copies(corpus(spark, [])).isEmpty()
 
 
 def test_query_matches_its_statement(spark):
