@@ -40,6 +40,8 @@ def _infer_types(texts: DataFrame) -> DataFrame:
     Spark's own inference knows one spelling of null, so a single ``N/A`` would leave a column as text.
     """
     names = [name for name, kind in texts.dtypes if kind == "string"]
+    if not names:
+        return texts
     cleaned = parse_columns(texts, dict.fromkeys(names, "string"))
 
     def best_type(name: str) -> str:
@@ -75,6 +77,12 @@ def _based_at(spark: SparkSession, path: str) -> dict[str, str]:
     return {} if workspace.is_file(spark, path) else {"basePath": path}
 
 
+def _named_by_position(columns: Sequence[str]) -> bool:
+    """Whether Spark may have made up for a missing or repeated name. Its own check of the header then fails."""
+    stems = [name.lower().removesuffix(str(place)) for place, name in enumerate(columns) if name.endswith(str(place))]
+    return "_c" in stems or len(set(stems)) < len(stems)
+
+
 def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool | None) -> DataFrame:
     """A table's columns as text, followed by any that its folders' names give."""
     # Spark's line reader looks for single bytes, so it cuts wide code units apart.
@@ -84,8 +92,8 @@ def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool
     listing = {"pathGlobFilter": "*.csv"} | ({} if paths == [path] else {"basePath": path})
     # With enforceSchema off, a file whose header differs from the first one's fails the read.
     reader = spark.read.options(**CSV_OPTIONS, **listing, encoding=encoding, enforceSchema=False)
-    if not spans_lines:
-        return reader.csv(paths)
+    if not spans_lines and not _named_by_position((by_lines := reader.csv(paths)).columns):
+        return by_lines
     files = spark.read.load(paths, "binaryFile", **listing).drop("content", "modificationTime")
     # Where Spark looks for a header that may span lines, it takes the names of the files for patterns.
     has_plain_names = files.where(F.col("path").rlike(WILDCARD)).isEmpty()
@@ -98,8 +106,9 @@ def _read_texts(spark: SparkSession, path: str, encoding: str, spans_lines: bool
         log.warning("Each file of %s is read by one task, because of its encoding and its store", path)
         return texts
 
-    # Blocks cost a staged copy, which is worth making only of files that are too large for one task.
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    # Blocks cost a staged copy, which is made only of files that Spark refuses or that are too large for one task.
+    settings = spark._jsparkSession.sessionState().conf()
+    task_bytes = 0 if _named_by_position(header) else settings.filesMaxPartitionBytes()
     if (large := files.where(F.col("length") > task_bytes)).isEmpty():
         return texts
     small = texts.where(F.col("_metadata.file_size") <= task_bytes)
@@ -117,6 +126,9 @@ def read_csv_table(
 
     Files of any size are split over tasks. If a value ``spans_lines``, that takes a pass to find where records
     begin. Declaring it either way saves the scan that finds out whether one does.
+
+    A column without a name is called ``_c`` and its position from 0, and a repeated name gets that position too.
+    A file of only blank lines has no columns and no rows.
     """
     texts = _read_texts(spark, path, encoding, spans_lines)
     if layout is None:

@@ -19,6 +19,7 @@ In a store that only Spark's own readers can open, tasks cannot go back to a cho
 import codecs
 import csv
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count, starmap
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dugout.layouts import ddl
+from dugout.functions.core import quoted
 from dugout.operators.columns import summarise, union_all
 from dugout.sources.files import literal_path, locate
 from dugout.sources.storage import CSV_OPTIONS
@@ -213,10 +214,16 @@ def align_ranges(files: DataFrame, range_bytes: int, tasks: int, encoding: str =
     )
 
 
+def _column_names(header: Sequence[str]) -> list[str]:
+    """A header's names in lower case. As in Spark's reader, a missing or repeated one ends in its position."""
+    times = Counter(names := [name.lower() for name in header])
+    return [name if name and times[name] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(names)]
+
+
 def _without_header(records: pa.Array, path: str, header: Sequence[str], encoding: str) -> pa.Array:
     """A file's first records after its header, which must be the table's."""
     (found,) = csv.reader([records[0].as_py().removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")])
-    if [name.lower() for name in found] != [name.lower() for name in header]:
+    if _column_names(found) != _column_names(header):
         raise ValueError(f"The header of {path} is {found}, but that of the table is {list(header)}")
     return records[1:]
 
@@ -239,7 +246,7 @@ def _parse_runs(
     # Unlike decode, a cast lets malformed UTF-8 through, which the parser then replaces as it does in a file.
     is_utf8 = codecs.lookup(encoding).name == "utf-8"
     text = F.col("_record").cast("string") if is_utf8 else F.decode("_record", encoding)
-    fields = F.from_csv(text, ddl(dict.fromkeys(header, "string")), CSV_OPTIONS)
+    fields = F.from_csv(text, ", ".join(f"{quoted(name)} string" for name in header), CSV_OPTIONS)
     return records.select(F.inline(F.array(fields)), *others)
 
 

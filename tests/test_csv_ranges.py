@@ -111,9 +111,28 @@ def test_snapshots_keep_their_days_and_empty_files_add_nothing(spark, tmp_path,
     assert_rows(table, [(*row, day) for day in days for row in days[day]])
 
 
-def test_files_with_different_headers_are_an_error(spark, tmp_path):
-    for number, header in enumerate([("a", "b"), ("b", "a")]):
-        (tmp_path / f"part-{number}.csv").write_text(csv_text([header, ("two\nlines", "x")]))
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_missing_and_repeated_names_go_by_their_positions(spark, tmp_path, any_store, note):
+    rows = [(number, 0.25, note, 0.5, "x") for number in range(2)]
+    for row in rows:
+        (tmp_path / f"part-{row[0]}.csv").write_text(csv_text([("", "avg", "a.b `c`", "AVG", "path"), row]))
+    table = read_csv_table(spark, str(tmp_path))
+    assert table.columns == ["_c0", "avg1", "a.b `c`", "AVG3", "path"]
+    assert_rows(table, rows)
+
+
+def test_a_blank_file_does_not_stop_the_catalog(spark, tmp_path):
+    (tmp_path / "blank.csv").write_text("\n")
+    (tmp_path / "team_link.csv").write_text(",team_guru,team_park,team_weather\n0,hub,Hub Park,Hub City\n")
+    tables = scan_catalog(spark, str(tmp_path))
+    assert tables["blank"].columns == [] and tables["blank"].isEmpty()
+    assert_rows(tables["team_link"], [("hub", "Hub Park", "Hub City")])
+
+
+@pytest.mark.parametrize(("name", "note"), [("a", "two\nlines"), ("", "plain")])
+def test_files_with_different_headers_are_an_error(spark, tmp_path, name, note):
+    for number, header in enumerate([(name, "b"), ("b", name)]):
+        (tmp_path / f"part-{number}.csv").write_text(csv_text([header, (note, "x")]))
     with pytest.raises(PythonException, match="The header of .* is"):
         read_csv_table(spark, str(tmp_path)).collect()
 
