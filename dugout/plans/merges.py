@@ -23,6 +23,7 @@ from dugout.sources.page_index import PageIndex, page_index
 from dugout.sources.records import (
     IS_GOOD_RECORD,
     LINEAGE,
+    PAGE_STATUS,
     REJECT_LAYOUT,
     pages_of,
     read_records,
@@ -60,7 +61,7 @@ def merged_table(spark: SparkSession, output_dir: str, name: str) -> MergedTable
 
 
 def _merged_page_ids(table: MergedTable) -> DataFrame:
-    return table.notes("pages", "page_id bigint")
+    return table.notes("pages", "page_id bigint, status string")
 
 
 def merge_rejects(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -85,7 +86,7 @@ def _merge_new(new_pages: DataFrame, seed: DataFrame, name: str, table: MergedTa
     touched = [] if is_first else table.files_holding(incoming, keys)
     stored = _first_version(seed, incoming) if is_first else table.read(touched).drop("action", "commit")
     merged = replace_groups(stored, incoming, keys, list(version.values()))
-    page_ids = records.where("record_no = 0").select("page_id")
+    page_ids = records.where("record_no = 0").selectExpr("page_id", PAGE_STATUS)
     number = table.replace(touched, merged, pages=page_ids, rejects=rejects(records))
     return with_expressions(table.read(), {"action": f"if(commit = {number}, action, 'kept')"}).drop("commit")
 
@@ -100,7 +101,7 @@ def merge_pages(pages: DataFrame, seed: DataFrame, name: str, output_dir: str) -
 
 
 def merge_indexed_pages(index: PageIndex, seed: DataFrame, name: str, output_dir: str) -> DataFrame:
-    """``merge_pages`` that opens only the files which hold new pages."""
+    """``merge_pages`` that opens only the files which hold new pages, or broken ones that have been mended."""
     table = merged_table(seed.sparkSession, output_dir, name)
     return _merge_new(index.of(sources_named(name)).without(_merged_page_ids(table)).fetch(), seed, name, table)
 

@@ -22,6 +22,7 @@ from dugout.sources.commits import CommitFolder, finished_commits
 from dugout.sources.landing import unseen_pages
 from dugout.sources.records import (
     LINEAGE,
+    PAGE_STATUS,
     REJECT_LAYOUT,
     pages_of,
     read_records,
@@ -91,9 +92,7 @@ class PageHistory:
             return self._commit(records, number, on_stored)
 
     def _commit(self, records: DataFrame, number: int, on_stored: Callable[[str], None] | None) -> list[str]:
-        ledger = records.where("record_no = 0").selectExpr(
-            "page_id", "table_name", "division", "run_date", "if(reason IS NULL, 'sound', 'broken') AS status"
-        )
+        ledger = records.where("record_no = 0").selectExpr("page_id", "table_name", "division", "run_date", PAGE_STATUS)
         _, _, present = workspace.run_together(
             self.spark,
             [

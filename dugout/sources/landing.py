@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dugout import workspace
 from dugout.layouts import LANDED_PAGES, ddl
 from dugout.operators.rows import require
-from dugout.sources.files import data_files, origin, readable_path
+from dugout.sources.files import all_files, data_files, origin, readable_path, tasks_can_open
 
 LATIN_1 = "ISO-8859-1"
 
@@ -22,6 +22,7 @@ RECORD_AGE = (*PAGE_AGE, "record_no")
 _FETCHED_AT_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _FETCHED_AT_PARTS = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)"
 _LANDING_PATH = r"/table_name=([^/]*)/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
+_CHECKSUM_FILE = r"/\.[^/]+\.crc\z"
 
 
 def decode_pages(landed: DataFrame, encoding: str = LATIN_1, *more: Column) -> DataFrame:
@@ -66,6 +67,20 @@ def _page_columns() -> dict[str, Column]:
     }
 
 
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's ``path`` and ``size``, and its ``PAGE_COLUMNS``, of which some are null if it is no page.
+
+    Spark's own listing passes over empty and hidden files, so it serves only in a store that tasks cannot list.
+    """
+    if tasks_can_open(spark, root):
+        files = all_files(spark, root).where(~F.col("path").rlike(_CHECKSUM_FILE))
+    else:
+        files = spark.read.load(root, "binaryFile", recursiveFileLookup=True).withColumnRenamed("length", "size")
+    is_in_place = F.regexp_replace("path", _LANDING_PATH, "") == workspace.qualified(spark, root)
+    table_name = F.when(is_in_place, F.try_url_decode(F.regexp_extract("path", _LANDING_PATH, 1)))
+    return files.select("path", "size").withColumns({"table_name": table_name, **_page_columns()})
+
+
 @dataclass(frozen=True)
 class LandedTable:
     """Downloads as the rows of a Parquet file or folder, which may be partitioned."""
@@ -115,6 +130,11 @@ class LandingFolder:
         landed = require(found.withColumns(told | {"body": F.col("content")}), *told)
         return decode_pages(landed, self.encoding, *origin())
 
+    def empty_pages(self) -> DataFrame:
+        """The downloads that left an empty file, which ``pages`` cannot see, with the same columns."""
+        empty = require(_listing(self.spark, self.path).where("size = 0"), *PAGE_COLUMNS)
+        return empty.selectExpr(*PAGE_COLUMNS, "'' AS text", "replace(path, '%', '%25') AS file", "'' AS stamp")
+
 
 Landing = LandedTable | LandingFolder
 
@@ -136,11 +156,8 @@ def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1)
 
 def stray_files(spark: SparkSession, root: str, tables: Iterable[str]) -> DataFrame:
     """The ``path`` of each file in a landing folder that is no page of one of ``tables``. None is opened."""
-    told = _page_columns()
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).withColumns(told)
-    is_unknown = ~F.regexp_extract("path", _LANDING_PATH, 1).isin(list(tables))
-    is_elsewhere = F.regexp_replace("path", _LANDING_PATH, "") != workspace.qualified(spark, root)
-    return files.where(is_unknown | is_elsewhere | F.expr(" OR ".join(f"{n} IS NULL" for n in told))).select("path")
+    is_untold = F.expr(" OR ".join(f"{name} IS NULL" for name in PAGE_COLUMNS))
+    return _listing(spark, root).where(is_untold | ~F.col("table_name").isin(list(tables))).select("path")
 
 
 def unseen_pages(pages: DataFrame, seen: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from dugout.workspace import stage_finely
 
 RECORD_COLUMNS = (*PAGE_COLUMNS, "record_no")
 IS_GOOD_RECORD = "record_no > 0 AND reason IS NULL"
+PAGE_STATUS = "if(reason IS NULL, 'sound', 'broken') AS status"
 
 # Stored rows say where they came from in these leading columns.
 LINEAGE: Layout = {"page_id": "bigint", "run_date": "date", "record_no": "int"}
