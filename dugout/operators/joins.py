@@ -31,6 +31,15 @@ def splittable(df: DataFrame) -> DataFrame:
     return df.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Keep both sides of the next join off the driver, for tables that are far larger than they look.
+
+    Spark sizes a few columns of a wide Parquet table as their share of its compressed bytes, which makes
+    millions of rows look small enough to broadcast. Sorting and merging spills, and still splits hot keys.
+    """
+    return df.hint("merge")
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: Mapping[str, ColumnOrName], suffix: str = "", how: str = "left"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dugout.functions.text import normalize_code
 from dugout.operators.casting import date_of, with_date
 from dugout.operators.columns import summarise, union_all, union_tagged
-from dugout.operators.joins import splittable
+from dugout.operators.joins import never_broadcast, splittable
 from dugout.operators.rows import local_table, require, with_digest
 from dugout.plans import job
 from dugout.plans.games import dated_logs, hitter_rows, id_pairs, venue_parks, with_venue_and_hand
@@ -39,7 +39,7 @@ def matrix_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN
     feed = with_date(hitter_rows(spark, data_dir)).selectExpr(
         "count(*) AS hitters", "count_if(game_date IS NULL) AS bad_dates"
     )
-    logs = splittable(summarise(game_outcomes(tables), LABEL_KEYS, logs="count(*)"))
+    logs = never_broadcast(splittable(summarise(game_outcomes(tables), LABEL_KEYS, logs="count(*)")))
     is_today = f"game_date = DATE '{run_date}'"
     merged = merge_features(tables, run_date).games.join(logs, list(LABEL_KEYS), "left")
     matrix = merged.selectExpr(

@@ -11,6 +11,7 @@ from dugout.operators.joins import join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.plans.form import rolling_batter_form
+from dugout.plans.matrix_checks import matrix_stage_counts
 from dugout.sources.landing import read_pages
 from dugout.sources.records import parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
@@ -74,3 +75,7 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(rolling_batter_form(spark, sample_dir("sf0.001")))
     assert "EqualTo(p_h,H)" in plan
     assert re.findall(r"(\w+):\w+", plan.split("ReadSchema: ")[1]) == ["mlb_id", "p_h", "game_date", "dk_points"]
+
+
+def test_counting_the_matrix_gathers_no_player_days_on_the_driver(spark):
+    assert "Broadcast" not in plan_of(matrix_stage_counts(spark, sample_dir("sf0.001")))
