@@ -127,4 +127,4 @@ def join_current_conditions(
 
 def join_labels(facts: DataFrame, outcomes: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
     """Attach the outcomes with the same ``keys``, usually a player and a date. Other facts are dropped."""
-    return facts.join(suffix_columns(outcomes, suffix, keep=keys), list(keys))
+    return facts.join(never_broadcast(suffix_columns(outcomes, suffix, keep=keys)), list(keys))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.columns import summarise
 from dugout.operators.graph import send_along
-from dugout.operators.joins import join_null_safe, splittable
+from dugout.operators.joins import join_labels, join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.plans.form import rolling_batter_form
@@ -79,3 +79,9 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_counting_the_matrix_gathers_no_player_days_on_the_driver(spark):
     assert "Broadcast" not in plan_of(matrix_stage_counts(spark, sample_dir("sf0.001")))
+
+
+def test_neither_games_nor_labels_are_broadcast_however_small_they_look(spark):
+    labelled = join_labels(spark.range(3), spark.range(1, 9).selectExpr("id", "2 * id AS hr"), ["id"], "_bd")
+    assert sorted(tuples(labelled)) == [(1, 2), (2, 4)]
+    assert "Broadcast" not in plan_of(labelled)
