@@ -23,6 +23,7 @@ from dugout.operators.joins import (
     join_role,
     join_split,
     lookup,
+    never_broadcast,
 )
 from dugout.operators.rows import distinct_rows
 from dugout.operators.vectors import pack_numbers, unpack
@@ -47,7 +48,7 @@ def with_situation(games: DataFrame) -> DataFrame:
 
 
 def _splits(table: DataFrame, situations: tuple[str, str], stats: Sequence[str], keep_sign: bool) -> DataFrame:
-    return pack_numbers(table.where(f"split IN {situations}"), ["fg_id", "split"], stats, keep_sign)
+    return never_broadcast(pack_numbers(table.where(f"split IN {situations}"), ["fg_id", "split"], stats, keep_sign))
 
 
 def batter_situations(games: DataFrame, tables: Tables, stats: Sequence[str], keep_sign: bool = True) -> DataFrame:

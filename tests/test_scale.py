@@ -10,11 +10,13 @@ from dugout.operators.graph import send_along
 from dugout.operators.joins import join_labels, join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
+from dugout.plans.context import batter_situations, pitcher_situations, with_situation
 from dugout.plans.form import rolling_batter_form
 from dugout.plans.matrix_checks import matrix_stage_counts
 from dugout.sources.landing import read_pages
 from dugout.sources.records import parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
+from dugout.sources.tables import StoredTables
 from dugout.workspace import stage_finely
 from tests.support import plan_of, sample_dir, session_settings, tuples
 
@@ -85,3 +87,10 @@ def test_neither_games_nor_labels_are_broadcast_however_small_they_look(spark):
     labelled = join_labels(spark.range(3), spark.range(1, 9).selectExpr("id", "2 * id AS hr"), ["id"], "_bd")
     assert sorted(tuples(labelled)) == [(1, 2), (2, 4)]
     assert "Broadcast" not in plan_of(labelled)
+
+
+@pytest.mark.parametrize("situations", [batter_situations, pitcher_situations])
+def test_split_statistics_are_not_broadcast(spark, situations):
+    tables = StoredTables(spark, sample_dir("sf0.001"))
+    plan = plan_of(situations(with_situation(tables["player_games"]), tables, ["obp"]))
+    assert set(re.findall(r"(\w+Join) \[fg_id", plan)) == {"SortMergeJoin"}
