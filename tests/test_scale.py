@@ -12,7 +12,9 @@ from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.plans.context import batter_situations, pitcher_situations, with_situation
 from dugout.plans.form import rolling_batter_form
+from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_checks import matrix_stage_counts
+from dugout.settings import RUN_DATE
 from dugout.sources.landing import read_pages
 from dugout.sources.records import parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
@@ -94,3 +96,9 @@ def test_split_statistics_are_not_broadcast(spark, situations):
     tables = StoredTables(spark, sample_dir("sf0.001"))
     plan = plan_of(situations(with_situation(tables["player_games"]), tables, ["obp"]))
     assert set(re.findall(r"(\w+Join) \[fg_id", plan)) == {"SortMergeJoin"}
+
+
+def test_training_on_points_alone_does_not_broadcast_the_game_logs(spark):
+    tables = StoredTables(spark, sample_dir("sf0.001"))
+    train, _ = label_games(merge_features(tables, RUN_DATE), tables, RUN_DATE)
+    assert "Broadcast" not in plan_of(train.select("dk_points", "fd_points"))
