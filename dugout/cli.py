@@ -53,7 +53,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif get_origin(kind) is Sequence:
         settings["nargs"] = "*"
     else:
-        settings["type"] = {date: date.fromisoformat, int: int, float: float}.get(kind, str)
+        settings["type"] = {date: date.fromisoformat, int: int, int | None: int, float: float}.get(kind, str)
     parser.add_argument(flag, **settings)
 
 

@@ -3,18 +3,26 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dugout.functions.baseball import BOX_SCORE
 from dugout.functions.dates import week_start
+from dugout.layouts import ddl
 from dugout.operators.casting import validly_dated, with_date
-from dugout.operators.columns import project_columns, summarise
+from dugout.operators.columns import project_columns, summarise, union_all, union_tagged
 from dugout.operators.joins import join_labels
 from dugout.operators.linking import find_unlinked
 from dugout.operators.rows import filter_role, require, with_digest
 from dugout.plans.matrix import LABEL_KEYS
 from dugout.plans.matrix_columns import POINT_TARGETS, TARGETS
+from dugout.sources.commits import CommitFolder
 from dugout.streaming.sinks import StreamJob, keep_appending, keep_updated
 
+_GAME = ("guru_id", "game_id", "mlb_id", *LABEL_KEYS)
+
+# The salts of a side that is given none, where the other side is.
+_USUAL_SALTS = 4
+
 
 def team_week_totals(games: DataFrame, output_dir: str) -> StreamJob:
     """Keep each club's batting totals per week. A row that the feed repeats exactly counts once."""
@@ -54,26 +62,70 @@ def _salted(rows: DataFrame, own: str, other: str, salts: dict[str, int]) -> Dat
     )
 
 
+def _hitters(games: DataFrame, player_link: DataFrame, *salts: str) -> DataFrame:
+    linked = validly_dated(filter_role(games)).join(require(player_link, "fg_id"), "mlb_id")
+    return project_columns(linked, [*_GAME, *salts, *POINT_TARGETS])
+
+
+def _outcomes(logs: DataFrame, *salts: str) -> DataFrame:
+    return project_columns(validly_dated(require(logs, "fg_id")), [*LABEL_KEYS, *salts, *BOX_SCORE])
+
+
+def _labelled(hitters: DataFrame, outcomes: DataFrame, *salts: str) -> DataFrame:
+    return project_columns(join_labels(hitters, outcomes, [*LABEL_KEYS, *salts], "_bd"), [*_GAME, *TARGETS])
+
+
+def _label_from_arrivals(hitters: DataFrame, outcomes: DataFrame, output_dir: str) -> StreamJob:
+    """Commit each batch's rows to ``arrivals``, then commit the pairs whose later half is among them."""
+    spark, sides = hitters.sparkSession, {"game": hitters, "log": outcomes}
+    rows = union_tagged(sides, "side")
+    arrivals, results = (CommitFolder(spark, f"{output_dir}/{name}") for name in ("arrivals", "labelled_games"))
+    arrival_schema, result_schema = (ddl(dict(df.dtypes)) for df in (rows, _labelled(hitters, outcomes)))
+
+    def arrived(side: str, batches: list[int]) -> DataFrame:
+        return arrivals.read(batches, arrival_schema).where(F.col("side") == side).select(*sides[side].columns)
+
+    def on_days_of(new: DataFrame, kept: DataFrame) -> DataFrame:
+        return kept.where(F.col("game_date").isin([day for (day,) in new.select("game_date").distinct().collect()]))
+
+    def store(new: DataFrame, batch: int) -> None:
+        # Spark splits a hot key only between the tasks that read it, so no day may sit in one file.
+        arrivals.write(new.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))), batch)
+        earlier = [number for number in arrivals.numbers() if number < batch]
+        games, logs = arrived("game", [batch]), arrived("log", [batch])
+        pairs = [
+            _labelled(games, on_days_of(games, arrived("log", [*earlier, batch]))),
+            _labelled(on_days_of(logs, arrived("game", earlier)), logs),
+        ]
+        results.write(union_all(pairs), batch)
+
+    return StreamJob(rows, "append", output_dir, store, lambda: results.read(schema=result_schema).drop("commit"))
+
+
 def labelled_games(
-    games: DataFrame, logs: DataFrame, player_link: DataFrame, output_dir: str, game_salts: int = 4, log_salts: int = 4
+    games: DataFrame,
+    logs: DataFrame,
+    player_link: DataFrame,
+    output_dir: str,
+    game_salts: int | None = None,
+    log_salts: int | None = None,
 ) -> StreamJob:
     """Label each hitter game with its box score as soon as both have arrived, in whichever order.
 
-    Spark cannot split a hot key of a stream join, so each player-day is spread over a grid of salts in which a
-    game and a log meet exactly once. A task gets one in ``game_salts`` of a hot day's games, and the state holds each
-    log that many times; likewise for ``log_salts``. So give many salts to a side that can be hot and 1 to one that
-    cannot. Both are recorded with the stream's progress, and cannot change afterwards.
+    No row is ever too late, so all are kept: once each, in the Parquet table ``<output_dir>/arrivals``. A batch is
+    joined to the kept rows of its own days as in a batch job, where Spark splits hot keys by itself.
+
+    Giving salts keeps the rows in Spark's state store instead, which costs far more per row, and is how a stream
+    that began so is resumed. There each player-day is spread over a grid of salts in which a game and a log meet
+    exactly once. A task gets one in ``game_salts`` of a hot day's games, and the state holds each log that many
+    times; likewise for ``log_salts``. Both are recorded with the stream's progress, and cannot change afterwards.
     """
-    if min(game_salts, log_salts) < 1:
+    salts = {"game_salts": game_salts, "log_salts": log_salts}
+    if game_salts is None and log_salts is None:
+        return replace(_label_from_arrivals(_hitters(games, player_link), _outcomes(logs), output_dir), settings=salts)
+    salts = {side: _USUAL_SALTS if count is None else count for side, count in salts.items()}
+    if min(salts.values()) < 1:
         raise ValueError("Each side needs at least one salt")
-    game, salts = ["guru_id", "game_id", "mlb_id", *LABEL_KEYS], {"game_salts": game_salts, "log_salts": log_salts}
-    hitters = validly_dated(_salted(filter_role(games), *salts, salts)).join(require(player_link, "fg_id"), "mlb_id")
-    outcomes = validly_dated(_salted(require(logs, "fg_id"), *reversed(salts), salts))
-    labelled = join_labels(
-        project_columns(hitters, [*game, *salts, *POINT_TARGETS]),
-        project_columns(outcomes, [*LABEL_KEYS, *salts, *BOX_SCORE]),
-        [*LABEL_KEYS, *salts],
-        "_bd",
-    )
-    stream = keep_appending(project_columns(labelled, [*game, *TARGETS]), output_dir, "labelled_games")
-    return replace(stream, settings=salts)
+    hitters = _hitters(_salted(games, *salts, salts), player_link, *salts)
+    outcomes = _outcomes(_salted(logs, *reversed(salts), salts), *salts)
+    return replace(keep_appending(_labelled(hitters, outcomes, *salts), output_dir, "labelled_games"), settings=salts)

@@ -28,7 +28,7 @@ class StreamJob:
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     # What the saved state depends on, and a restart must therefore repeat.
-    settings: Mapping[str, int] = field(default_factory=dict)
+    settings: Mapping[str, int | None] = field(default_factory=dict)
 
     def _hold_to_settings(self, progress: str) -> None:
         spark, path = self.rows.sparkSession, f"{progress}/settings.json"

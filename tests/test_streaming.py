@@ -137,6 +137,18 @@ def test_a_hot_player_day_is_spread_over_state_partitions_and_survives_a_restart
     job = games.labelled_games(desk.inbox.games(), desk.inbox.logs(), link, desk.output)
     played = [{"p_h": "H", "mlb_id": 1, "game_date": 20180616, "guru_id": number} for number in range(200)]
     desk.deliver(job, "player_games", *played)
+    kept = CommitFolder(spark, f"{desk.output}/arrivals").read()
+    sizes = [size for _, size in kept.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 8 and sum(sizes) == len(played) and max(sizes) == 25
+    desk.deliver(job, "fg_batters_daily", *[{"fg_id": "a", "game_date": "2018-6-16", "hr": hr} for hr in range(5)])
+    assert_rows(job.read().select("guru_id", "hr_bd"), [(number, hr) for number in range(200) for hr in range(5)])
+
+
+def test_salts_spread_a_hot_player_day_over_a_grid_in_the_state_store(spark, desk):
+    link = frame(spark, "mlb_id bigint, fg_id string", (1, "a"))
+    job = games.labelled_games(desk.inbox.games(), desk.inbox.logs(), link, desk.output, game_salts=4, log_salts=4)
+    played = [{"p_h": "H", "mlb_id": 1, "game_date": 20180616, "guru_id": number} for number in range(200)]
+    desk.deliver(job, "player_games", *played)
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{desk.output}/progress")
     partitions, _, sizes = zip(*state.groupBy("partition_id", "key").count().collect(), strict=True)
     assert len(set(partitions)) >= 4 and len(sizes) == 16 and max(sizes) < 0.1 * sum(sizes)
