@@ -125,6 +125,8 @@ def join_current_conditions(
     return lookup(facts, forecast.drop(day), {key: foreign_key}, suffix)
 
 
-def join_labels(facts: DataFrame, outcomes: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
-    """Attach the outcomes with the same ``keys``, usually a player and a date. Other facts are dropped."""
-    return facts.join(never_broadcast(suffix_columns(outcomes, suffix, keep=keys)), list(keys))
+def join_labels(
+    facts: DataFrame, outcomes: DataFrame, keys: Sequence[str], suffix: str, how: str = "inner"
+) -> DataFrame:
+    """Attach the outcomes with the same ``keys``, usually a player and a date. By default other facts are dropped."""
+    return facts.join(never_broadcast(suffix_columns(outcomes, suffix, keep=keys)), list(keys), how)

@@ -1,7 +1,8 @@
 """What was known before a given moment.
 
 A window over a raw key puts all of a hot key's rows in one task. These operators first reduce each key
-to a row per day, or split it by time, so that the calendar bounds every window.
+to a row per day, or split it by time, so that the calendar bounds every window. ``interleave``
+instead deals a hot key's facts out to several windows.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,50 @@ from pyspark.sql import functions as F
 
 from dugout.functions.core import quoted
 from dugout.operators.columns import summarise, union_all, with_expressions
+from dugout.operators.joins import join_null_safe
+
+SHARE = "_share"
+
+_FACTS_PER_SHARE = 50_000
+
+
+def crowded_keys(facts: DataFrame, keys: Sequence[str], per_share: int = _FACTS_PER_SHARE) -> DataFrame:
+    """The keys, null included, that have more than ``per_share`` facts, and how many ``_shares`` each needs."""
+    return summarise(facts, keys, _shares=f"int(ceil(count(*) / {per_share}))").where("_shares > 1")
+
+
+def interleave(facts: DataFrame, events: DataFrame, keys: Sequence[str], day: str, crowded: DataFrame) -> DataFrame:
+    """Stack facts and events, so that a window over ``keys`` and ``SHARE`` shows each fact all its key's events.
+
+    A fact's whole row is in the struct ``fact``, which is null for events. Whatever the windows add to a fact is
+    made where the fact already is, whereas a join would shuffle it. The facts of ``crowded_keys`` are dealt into
+    shares, each with its own copy of the key's events.
+    """
+    place = [*map(quoted, keys), quoted(day)]
+    packed = facts.selectExpr(*place, "struct(*) AS fact")
+    shares = [
+        (packed, "if(_shares IS NULL, 0, int(pmod(xxhash64(fact), _shares)))"),
+        (events, "explode(sequence(0, coalesce(_shares, 1) - 1))"),
+    ]
+    return union_all(
+        join_null_safe(rows, F.broadcast(crowded), keys, "left").selectExpr("* EXCEPT (_shares)", f"{sql} AS {SHARE}")
+        for rows, sql in shares
+    ).repartition(*keys, SHARE)
+
+
+def over_days(keys: Sequence[str], day: str, first: str = "UNBOUNDED PRECEDING", last: str = "CURRENT ROW") -> str:
+    """SQL for a window of a key's whole days, by default all up to and including each row's own."""
+    return f"OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(day)} RANGE BETWEEN {first} AND {last})"
+
+
+def newest_so_far(version: str, keys: Sequence[str], day: str) -> str:
+    """SQL for the key's greatest ``version``, a struct that begins with its age, known on each row's day."""
+    return f"max({quoted(version)}) {over_days(keys, day)}"
 
 
 def sum_before(column: str, keys: Sequence[str], day: str) -> str:
     """SQL for a column's sum over the key's strictly earlier days, on a table with few rows per key and day."""
-    earlier = f"ORDER BY {quoted(day)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"coalesce(sum({quoted(column)}) OVER (PARTITION BY {', '.join(map(quoted, keys))} {earlier}), 0)"
+    return f"coalesce(sum({quoted(column)}) {over_days(keys, day, last='1 PRECEDING')}, 0)"
 
 
 def totals_before(df: DataFrame, keys: Sequence[str], day: str, /, **amounts: str) -> DataFrame:
@@ -41,8 +80,7 @@ def latest_as_of(
     events = union_all(
         [summarise(versions, [*keys, F.col(since).alias(day)], _version=newest), days.select(*keys, day).distinct()]
     )
-    so_far = Window.partitionBy(*keys).orderBy(day)
-    known = events.withColumn("_known", F.max("_version").over(so_far)).where("_version IS NULL")
+    known = events.withColumn("_known", F.expr(newest_so_far("_version", keys, day))).where("_version IS NULL")
     return known.selectExpr(*map(quoted, [*keys, day]), *[f"_known.{quoted(name)}" for name in values])
 
 

@@ -14,7 +14,6 @@ while nothing at all is known.
 
 import logging
 from collections import ChainMap
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -22,17 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
+from dugout.functions.baseball import BOX_SCORE
 from dugout.functions.weather import encode_wind
 from dugout.operators.casting import date_of, select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all
 from dugout.operators.features import blank_targets, earlier_means, impute_by_day, impute_mean
-from dugout.operators.joins import join_crosswalk, join_labels, join_role, lookup, splittable
-from dugout.operators.rows import filter_role, require, split_by_date
-from dugout.operators.timeline import latest_as_of
+from dugout.operators.joins import join_crosswalk, join_labels, join_role, splittable
+from dugout.operators.rows import distinct_rows, filter_role, require, split_by_date
+from dugout.operators.timeline import SHARE, crowded_keys, interleave, newest_so_far, over_days
 from dugout.operators.vectors import or_gaps, vector_of
 from dugout.plans import job
 from dugout.plans.context import attach_ballpark, venue_sides, with_situation
-from dugout.plans.games import id_pairs
 from dugout.plans.matrix import LABEL_KEYS, as_matrix, game_outcomes, merge_features, store_matrix
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
@@ -60,25 +59,17 @@ _POOLED_STATS = [name for name in SEASON_STATS if name in BATTING.rates()]
 _EXPORTED_STATS = [name for name in SEASON_STATS if name not in _POOLED_STATS]
 _CONDITIONS = (*WEATHER, "prior_adi")
 
-# Each hitter row once for the starter's hand and once for the venue.
-_BY_SPLIT = "explode(array(hand_split, venue_split)) AS split"
+_BATTER, _PITCHER = ("mlb_id", "fg_id"), ("fg_id_pl", "side_split")
 
+# For each suffix, the column that tells a game's split and the splits that it can name.
+_SPLITS = {"_bh": ("hand_split", ("lhp", "rhp")), "_ha": ("venue_split", ("home", "away"))}
 
-def _batting_splits(games: DataFrame, hitters: DataFrame, batted: DataFrame, tables: Tables) -> DataFrame:
-    """Per pair of ids, split and day: the rates over the earlier days on which the feed has the batter so placed."""
-    situations = require(hitters.selectExpr("mlb_id", "game_date", _BY_SPLIT), "split").distinct()
-    daily = splittable(situations).join(id_pairs(tables["player_link"]), "mlb_id").join(batted, list(LABEL_KEYS))
-    return BATTING.before(games.selectExpr("*", _BY_SPLIT), daily, ["mlb_id", "fg_id", "split"], BATTING_SPLIT_STATS)
+# The columns of a game that serve only to find and make its features.
+_SETTING = ("mlb_id", *_PITCHER, "hand_split", "venue_split", *features_from("_pf"), *_CONDITIONS)
 
 
-def _pitching_splits(games: DataFrame, tables: Tables) -> DataFrame:
-    keys, days = ["fg_id", "split"], games.selectExpr("fg_id_pl AS fg_id", "side_split AS split", "game_date")
-    return PITCHING.before(days, PITCHING.daily(tables["fg_pitcher_splits_daily"], keys), keys, PITCHING_SPLIT_STATS)
-
-
-def _as_of(games: DataFrame, versions: DataFrame, key: str, age: Sequence[str] = ()) -> DataFrame:
-    known = latest_as_of(require(games, key), require(versions, key), [key], "game_date", "run_date", age)
-    return known.select(key, "game_date", "rates")
+def _hitters(tables: Tables) -> DataFrame:
+    return with_situation(validly_dated(filter_role(tables["player_games"])))
 
 
 def _season_exports(pages: DataFrame) -> DataFrame:
@@ -91,6 +82,52 @@ def _boards(tables: Tables) -> DataFrame:
     return summarise(boards, ["mlb_id", "run_date"], rates=vector_of(f"avg({name})" for name in BATTED_BALL_STATS))
 
 
+def _with_pitching(games: DataFrame, tables: Tables) -> DataFrame:
+    """Add the opposing starter's ``rates_ph``."""
+    logs = PITCHING.events(tables["fg_pitcher_splits_daily"], ["fg_id", "split"]).toDF(*_PITCHER, "game_date", "log")
+    timeline = interleave(games, logs, _PITCHER, "game_date", crowded_keys(games, _PITCHER))
+    keys = [*_PITCHER, SHARE]
+    rated = PITCHING.with_rates(PITCHING.sum_days(timeline, keys), keys, PITCHING_SPLIT_STATS, "rates_ph")
+    return require(rated, "fact").select("fact.*", "rates_ph")
+
+
+def _batting_events(batters: DataFrame, tables: Tables, pages: DataFrame) -> DataFrame:
+    """Per pair of ids and day: a ``log``, an ``export``, a ``board`` or the ``splits`` that the feed tells."""
+    splits = "array_union(collect_set(hand_split), collect_set(venue_split))"
+    dated, export = "run_date AS game_date", f"struct({', '.join(RECORD_AGE)}, rates) AS export"
+    events = {
+        "fg_id": [
+            BATTING.events(tables["fg_batters_daily"], ["fg_id"]),
+            _season_exports(pages).selectExpr("fg_id", dated, export),
+        ],
+        "mlb_id": [
+            _boards(tables).selectExpr("mlb_id", dated, "struct(run_date, rates) AS board"),
+            summarise(_hitters(tables), ["mlb_id", "game_date"], splits=splits),
+        ],
+    }
+    return union_all(union_all(kinds).join(batters, key) for key, kinds in events.items())
+
+
+def _with_batting(games: DataFrame, events: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add all five vectors of the batter, from one shuffle and one sort."""
+    keys = [*_BATTER, SHARE]
+    that_day = over_days(keys, "game_date", first="CURRENT ROW")
+    timeline = interleave(games, events, _BATTER, "game_date", crowded).selectExpr(
+        "* EXCEPT (splits, board, export)",
+        f"first(splits, true) {that_day} AS splits",
+        f"({newest_so_far('board', keys, 'game_date')}).rates AS rates_sc",
+        f"({newest_so_far('export', keys, 'game_date')}).rates AS rates_export",
+    )
+    timeline = BATTING.sum_days(timeline, keys)
+    timeline, chosen = BATTING.with_rates(timeline, keys, _POOLED_STATS, "rates_b"), []
+    for suffix, (column, splits) in _SPLITS.items():
+        for split in splits:
+            days, facts = f"array_contains(splits, '{split}')", f"fact.{column} = '{split}'"
+            timeline = BATTING.with_rates(timeline, keys, BATTING_SPLIT_STATS, split, days, facts)
+        chosen.append(f"coalesce({', '.join(splits)}) AS rates{suffix}")
+    return require(timeline, "fact").selectExpr("fact.*", "rates_sc", "rates_export", "rates_b", *chosen)
+
+
 def _feature_vector() -> str:
     """SQL for ``FEATURES``, from the attached vectors and the game's own columns."""
     season = {name: f"rates_b[{index}]" for index, name in enumerate(_POOLED_STATS)}
@@ -100,48 +137,50 @@ def _feature_vector() -> str:
     return f"concat({', '.join(parts.values())}, {vector_of(_CONDITIONS)})"
 
 
+def _narrow_games(tables: Tables, run_date: date, wanted: str, *more: str) -> DataFrame:
+    link = tables["player_link"].select("mlb_id", "fg_id")
+    hitters = _hitters(tables).where(wanted)
+    linked = join_role(join_crosswalk(hitters, link, "mlb_id"), link, "oppt_pitch_mlb_id", "mlb_id", "_pl")
+    located = attach_ballpark(linked, venue_sides(tables, run_date), run_date).withColumn("w_dir", encode_wind())
+    return project_columns(located, [*IDS, "fg_id", *POINT_TARGETS, *more, *_SETTING])
+
+
+def _with_known_features(games: DataFrame, tables: Tables, pages: DataFrame) -> DataFrame:
+    """Replace the ``_SETTING`` of narrow games by ``features``. They become wide only after their last shuffle."""
+    games = workspace.stage(games)
+    events = _batting_events(workspace.stage(distinct_rows(games, *_BATTER)), tables, pages)
+    known = _with_batting(_with_pitching(games, tables), events, crowded_keys(games, _BATTER))
+    kept = [name for name in games.columns if name not in _SETTING]
+    return known.selectExpr(*kept, f"{_feature_vector()} AS features")
+
+
 def rebuilt_games(tables: Tables, pages: DataFrame, run_date: date, wanted: str, *more: str) -> DataFrame:
     """The merged hitter games that meet the SQL condition ``wanted``, with what was known before each.
 
     Gives ``IDS``, ``fg_id``, ``POINT_TARGETS``, ``more`` of the feed's columns and a vector ``features`` with gaps.
     """
-    hitters = with_situation(validly_dated(filter_role(tables["player_games"])))
-    link = tables["player_link"].select("mlb_id", "fg_id")
-    located = attach_ballpark(hitters.where(wanted), venue_sides(tables, run_date), run_date)
-    linked = join_role(join_crosswalk(located, link, "mlb_id"), link, "oppt_pitch_mlb_id", "mlb_id", "_pl")
-    kept = [*IDS, "fg_id", *POINT_TARGETS, *more]
-    needed = ["mlb_id", "fg_id_pl", "hand_split", "venue_split", "side_split", *features_from("_pf"), *_CONDITIONS]
-    games, batted = workspace.stage_all(
-        project_columns(linked.withColumn("w_dir", encode_wind()), [*kept, *needed]),
-        BATTING.daily(tables["fg_batters_daily"], ["fg_id"]),
-    )
+    return _with_known_features(_narrow_games(tables, run_date, wanted, *more), tables, pages)
 
-    boards, exports, pitching, seasons, splits = workspace.stage_all(
-        _as_of(games, _boards(tables), "mlb_id"),
-        _as_of(games, _season_exports(pages), "fg_id", RECORD_AGE),
-        _pitching_splits(games, tables),
-        BATTING.before(games, batted, ["fg_id"], _POOLED_STATS),
-        _batting_splits(games, hitters, batted, tables),
-    )
-    batter = {"mlb_id": "mlb_id", "fg_id": "fg_id"}
-    lookups = {
-        "_sc": (boards, {"mlb_id": "mlb_id"}),
-        "_export": (exports, {"fg_id": "fg_id"}),
-        "_b": (seasons, {"fg_id": "fg_id"}),
-        "_bh": (splits, batter | {"split": "hand_split"}),
-        "_ha": (splits, batter | {"split": "venue_split"}),
-        "_ph": (pitching, {"fg_id": "fg_id_pl", "split": "side_split"}),
-    }
-    for suffix, (known, keys) in lookups.items():
-        games = splittable(lookup(games, known, keys | {"game_date": "game_date"}, suffix))
-    return games.selectExpr(*kept, f"{_feature_vector()} AS features")
+
+def _with_logs(games: DataFrame, tables: Tables, run_date: date) -> DataFrame:
+    """Each game once per log that labels it, counted in ``log_no_bd``, or once with nulls if none does."""
+    outcomes, _ = split_by_date(game_outcomes(tables), "game_date", run_date)
+    number = f"row_number() OVER (PARTITION BY {', '.join(LABEL_KEYS)} ORDER BY {', '.join(BOX_SCORE)}) AS log_no"
+    return join_labels(games, splittable(outcomes.selectExpr("*", number)), LABEL_KEYS, "_bd", how="left")
+
+
+def _earlier_games(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
+    """The games before the run date, labelled while they are narrow, with what was known before each."""
+    games = _narrow_games(tables, run_date, f"game_date < DATE '{run_date}'")
+    return _with_known_features(_with_logs(games, tables, run_date), tables, pages)
 
 
 def _current_games(tables: Tables, run_date: date) -> DataFrame:
     """The same for the games from the run date on, of which the season tables know nothing yet."""
     feed = tables["player_games"]
     merged = merge_features(ChainMap({"player_games": feed.where(date_of(feed) >= run_date)}, tables), run_date)
-    return merged.with_features(merged.games, means={}).select(*IDS, "fg_id", *POINT_TARGETS, "features")
+    games = merged.with_features(_with_logs(merged.games, tables, run_date), means={})
+    return games.select(*IDS, *TARGETS, "log_no_bd", "features")
 
 
 def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
@@ -149,16 +188,17 @@ def point_in_time_rows(tables: Tables, pages: DataFrame, run_date: date) -> tupl
 
     A warning names any features of which no game before the run date has a value.
     """
-    earlier = partial(rebuilt_games, tables, pages, run_date, f"game_date < DATE '{run_date}'")
+    earlier = partial(_earlier_games, tables, pages, run_date)
     parts = workspace.run_together(pages.sparkSession, [earlier, partial(_current_games, tables, run_date)])
-    merged = workspace.stage_finely(union_all(parts))
-    means = earlier_means(merged, "features", "game_date")
+    merged = workspace.stage_finely(union_all(parts).drop("fg_id"))
+    # A game counts once in the means, however many logs it has.
+    means = earlier_means(merged.where("coalesce(log_no_bd, 1) = 1"), "features", "game_date")
     for (known,) in means.where(F.col("game_date") == run_date).select("means").collect():
         if unknown := [name for name, mean in zip(FEATURES, known, strict=True) if mean is None]:
             log.warning("No earlier game has a value for %s", ", ".join(unknown))
 
     history, today = split_by_date(impute_by_day(merged, "features", means), "game_date", run_date)
-    train = join_labels(history, game_outcomes(tables), LABEL_KEYS, "_bd")
+    train = require(history, "log_no_bd")
     return as_matrix(impute_mean(train, TARGETS)), as_matrix(blank_targets(today, TARGETS))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import summarise, union_all
 from dugout.operators.rows import require
-from dugout.operators.timeline import sum_before
+from dugout.operators.timeline import over_days, sum_before
 from dugout.operators.vectors import vector_of
 from dugout.plans.matrix_columns import PITCHING_SPLIT_STATS
 
@@ -56,8 +56,44 @@ class Pooling:
         wanted = require(days, *keys).select(*keys, "game_date").distinct().selectExpr("*", "true AS is_wanted")
         earlier = [f"{sum_before(name, keys, 'game_date')} AS {name}" for name in self._amounts()]
         sums = union_all([wanted, daily]).selectExpr(*keys, "game_date", "is_wanted", *earlier).where("is_wanted")
-        rates = f"transform({vector_of(map(self.rates().get, stats))}, rate -> if(abs(rate) <= {_NOISE}, 0, rate))"
-        return sums.selectExpr(*keys, "game_date", f"{rates} AS rates")
+        return sums.selectExpr(*keys, "game_date", f"{self._vector(stats)} AS rates")
+
+    def _vector(self, stats: Sequence[str]) -> str:
+        return f"transform({vector_of(map(self.rates().get, stats))}, rate -> if(abs(rate) <= {_NOISE}, 0, rate))"
+
+    def events(self, logs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each validly dated log's keys and ``game_date``, with its numbers in the struct ``log``."""
+        day, names = [*keys, "game_date"], [*self.counts, *self.weights]
+        numbers = select_numbers(validly_dated(require(logs, *keys)), day, names)
+        return numbers.selectExpr(*day, f"struct({', '.join(names)}) AS log")
+
+    def sum_days(self, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace the ``events`` that are interleaved with facts by ``amounts``, which each day's first row holds."""
+        kept, that_day = timeline.drop("log").columns, over_days(keys, "game_date", first="CURRENT ROW")
+        in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY game_date)"
+        sums = ", ".join(f"sum({sql}) {that_day} AS {name}" for name, sql in self._amounts().items())
+        amounts = f"if(row_number() {in_order} = rank() {in_order}, struct({sums}), NULL) AS amounts"
+        rows = timeline.where("fact IS NOT NULL OR log IS NOT NULL").selectExpr(*kept, "log.*")
+        return rows.selectExpr(*kept, amounts).where("fact IS NOT NULL OR amounts IS NOT NULL")
+
+    def with_rates(
+        self,
+        timeline: DataFrame,
+        keys: Sequence[str],
+        stats: Sequence[str],
+        name: str,
+        days: str = "true",
+        facts: str = "fact IS NOT NULL",
+    ) -> DataFrame:
+        """Add the vector ``name`` to the result of ``sum_days``, with the rates over strictly earlier days.
+
+        SQL conditions choose the ``days`` that count and the ``facts`` that get a vector.
+        """
+        kept, amounts = timeline.columns, self._amounts()
+        added = [f"if({days}, amounts.{amount}, NULL) AS {amount}" for amount in amounts]
+        earlier = [f"{sum_before(amount, keys, 'game_date')} AS {amount}" for amount in amounts]
+        sums = timeline.selectExpr(*kept, *added).selectExpr(*kept, *earlier)
+        return sums.selectExpr(*kept, f"if({facts}, {self._vector(stats)}, NULL) AS {name}")
 
 
 _BATTED_BALL_SHARES = PITCHING_SPLIT_STATS[PITCHING_SPLIT_STATS.index("ld_perc") :]

@@ -10,10 +10,12 @@ from dugout.operators.graph import send_along
 from dugout.operators.joins import join_labels, join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
+from dugout.operators.timeline import SHARE, crowded_keys, interleave, sum_before
 from dugout.plans.context import batter_situations, pitcher_situations, with_situation
 from dugout.plans.form import rolling_batter_form
 from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_checks import matrix_stage_counts
+from dugout.plans.point_in_time import point_in_time_rows
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import read_pages
 from dugout.sources.records import parse_pages, read_records
@@ -102,3 +104,21 @@ def test_training_on_points_alone_does_not_broadcast_the_game_logs(spark):
     tables = StoredTables(spark, sample_dir("sf0.001"))
     train, _ = label_games(merge_features(tables, RUN_DATE), tables, RUN_DATE)
     assert "Broadcast" not in plan_of(train.select("dk_points", "fd_points"))
+
+
+def test_the_wide_rows_of_the_leak_free_matrix_are_not_shuffled_for_their_labels(spark):
+    data_dir = sample_dir("sf0.001")
+    with session_settings(spark, AS_IF_LARGE):
+        train, _ = point_in_time_rows(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE)
+        assert "hashpartitioning" not in plan_of(train)
+
+
+def test_a_crowded_keys_facts_are_dealt_into_shares_that_each_see_all_its_events(spark):
+    key = "CASE WHEN id < 200 THEN 1 WHEN id = 200 THEN 2 END AS key"
+    facts = spark.range(300).selectExpr("id", key, "id % 3 AS day")
+    events = spark.range(6).selectExpr("int(1 + id % 2) AS key", "id DIV 2 AS day", "10 AS amount")
+    timeline = interleave(facts, events, ["key"], "day", crowded_keys(facts, ["key"], per_share=50))
+    total = sum_before("amount", ["key", SHARE], "day")
+    known = timeline.selectExpr("*", f"{total} AS total").where("fact IS NOT NULL")
+    assert sorted(tuples(known.select("fact.id", "total"))) == [(n, 10 * (n % 3) * (n <= 200)) for n in range(300)]
+    assert dict(tuples(summarise(known, ["key"], shares=f"count(DISTINCT {SHARE})"))) == {1: 4, 2: 1, None: 2}
