@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,8 @@ def test_a_crowded_keys_facts_are_dealt_into_shares_that_each_see_all_its_events
     known = timeline.selectExpr("*", f"{total} AS total").where("fact IS NOT NULL")
     assert sorted(tuples(known.select("fact.id", "total"))) == [(n, 10 * (n % 3) * (n <= 200)) for n in range(300)]
     assert dict(tuples(summarise(known, ["key"], shares=f"count(DISTINCT {SHARE})"))) == {1: 4, 2: 1, None: 2}
+
+
+def test_costly_rows_are_staged_tightly(spark):
+    (file,) = stage_finely(spark.range(9, numPartitions=1)).inputFiles()
+    assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
