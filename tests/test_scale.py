@@ -16,7 +16,7 @@ from dugout.plans.context import batter_situations, pitcher_situations, with_sit
 from dugout.plans.form import rolling_batter_form
 from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_checks import matrix_stage_counts
-from dugout.plans.point_in_time import point_in_time_rows
+from dugout.plans.point_in_time import point_in_time_rows, rebuilt_games
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import read_pages
 from dugout.sources.records import parse_pages, read_records
@@ -128,3 +128,11 @@ def test_a_crowded_keys_facts_are_dealt_into_shares_that_each_see_all_its_events
 def test_costly_rows_are_staged_tightly(spark):
     (file,) = stage_finely(spark.range(9, numPartitions=1)).inputFiles()
     assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_batters_features_are_made_after_the_last_join_and_shuffle(spark):
+    data_dir = sample_dir("sf0.001")
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(rebuilt_games(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE, "gs = 1"))
+    last_stage = plan.partition("Exchange")[0]
+    assert "Window" in last_stage and "Join" not in last_stage and last_stage.count("Sort [") == 1
