@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from dugout import workspace
 
@@ -97,15 +97,23 @@ def all_files(spark: SparkSession, root: str) -> DataFrame:
     return entries
 
 
-def file_text(path: Column) -> Column:
-    """The content of the small UTF-8 file at a path, even a hidden one."""
-
+def _file_content(path: Column, kind: pa.DataType) -> Column:
     def read(one: str) -> bytes:
         filesystem, located = locate(one)
         with filesystem.open_input_file(located) as file:
             return file.read()
 
     def read_all(paths: pa.Array) -> pa.Array:
-        return pa.array([read(one) for one in paths.to_pylist()], pa.string())
+        return pa.array([read(one) for one in paths.to_pylist()], kind)
+
+    return F.arrow_udf(read_all, from_arrow_type(kind))(path)
+
+
+def file_text(path: Column) -> Column:
+    """The content of the small UTF-8 file at a path, even a hidden one."""
+    return _file_content(path, pa.string())
+
 
-    return F.arrow_udf(read_all, "string")(path)
+def file_bytes(path: Column) -> Column:
+    """The content of the file at a path. A task holds a whole batch of files, so deal them out by their size."""
+    return _file_content(path, pa.binary())

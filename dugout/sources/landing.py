@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dugout import workspace
 from dugout.layouts import LANDED_PAGES, ddl
 from dugout.operators.rows import require
-from dugout.sources.files import all_files, data_files, origin, readable_path, tasks_can_open
+from dugout.sources.files import all_files, data_files, file_bytes, origin, readable_path, tasks_can_open
 
 LATIN_1 = "ISO-8859-1"
 
@@ -24,6 +24,8 @@ _FETCHED_AT_PARTS = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)"
 _LANDING_PATH = r"/table_name=([^/]*)/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)_([\dT.]+)_([^/]*)\.page\z"
 _CHECKSUM_FILE = r"/\.[^/]+\.crc\z"
 
+_BYTES_PER_TASK = 2**25
+
 
 def decode_pages(landed: DataFrame, encoding: str = LATIN_1, *more: Column) -> DataFrame:
     """Turn downloads with a binary ``body`` into pages, followed by ``more`` columns."""
@@ -146,12 +148,24 @@ def open_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = N
 
 def read_pages(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """All pages of ``open_landing``."""
-    return open_landing(spark, data_dir, landing_dir).pages().drop("file", "stamp")
+    if landing_dir:
+        return read_landing_folder(spark, landing_dir)
+    return open_landing(spark, data_dir).pages().drop("file", "stamp")
 
 
 def read_landing_folder(spark: SparkSession, root: str, encoding: str = LATIN_1) -> DataFrame:
-    """All pages of a ``LandingFolder``."""
-    return LandingFolder(spark, root, encoding).pages().drop("file", "stamp")
+    """All pages of a ``LandingFolder``. A filter on ``table_name`` leaves the other tables' files unread.
+
+    Tasks list the files into a staged table, and others read them from that. Spark's own reader gathers an entry
+    for every file on the driver, so it serves only in a store that tasks cannot list.
+    """
+    if not tasks_can_open(spark, root) or not workspace.exists(spark, root):
+        return LandingFolder(spark, root, encoding).pages().drop("file", "stamp")
+    pages = require(_listing(spark, root), *PAGE_COLUMNS).where("size > 0 AND table_name != ''")
+    files = workspace.stage(pages, partition_by=["table_name"])
+    (size,) = files.selectExpr("coalesce(sum(size), 0)").first()
+    dealt = files.repartition(max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK + 1), "path")
+    return decode_pages(dealt.withColumn("body", file_bytes(F.col("path"))), encoding)
 
 
 def stray_files(spark: SparkSession, root: str, tables: Iterable[str]) -> DataFrame:

@@ -196,3 +196,11 @@ def test_a_failed_action_keeps_waiting_ones_from_starting(spark):
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, [lambda: 1 / 0, *[slow] * 40])
     assert len(started) < 8
+
+
+def test_tasks_list_and_read_a_landing_folder_without_the_driver_holding_its_files(spark, tmp_path):
+    for number in range(40):
+        put(tmp_path / f"table_name=odds/run_date=2018-06-16/{number}_20180616T090000.000000_east.page", "x" * number)
+    pages = read_landing_folder(spark, str(tmp_path))
+    assert not any(file.endswith(".page") for file in pages.inputFiles())
+    assert_rows(pages.select("page_id", "text"), [(number, "x" * number) for number in range(1, 40)])
