@@ -11,9 +11,10 @@ from dugout.functions.core import quoted
 from dugout.layouts import Layout
 from dugout.operators.casting import parse_columns
 from dugout.operators.columns import summarise, union_all
+from dugout.operators.joins import never_broadcast
 from dugout.plans import job
 from dugout.sources.csv_files import ingest_csv_export
-from dugout.sources.landing import LATIN_1, LandingFolder, landing_path, stray_files
+from dugout.sources.landing import LATIN_1, LandingFolder, landing_path, read_landing_folder, stray_files
 from dugout.sources.records import PAGE_STATUS, read_records, rejects, stage_by_table, stored_rows
 from dugout.sources.registry import EXPORTS, SOURCES, sources_named
 from dugout.sources.storage import FileFormat, write_current
@@ -46,8 +47,8 @@ def load_downloaded_files(
     and a hidden file other than a checksum is stray.
     """
     root, sources = output_dir or workspace.fresh_folder(spark, "downloads"), sources_named(*tables)
-    folder = LandingFolder(spark, landing_dir, encoding)
-    landed = folder.pages().unionByName(folder.empty_pages()).drop("file", "stamp")
+    filled = read_landing_folder(spark, landing_dir, encoding)
+    landed = filled.unionByName(LandingFolder(spark, landing_dir, encoding).empty_pages().drop("file", "stamp"))
     records = stage_by_table(read_records(landed, sources))
     located = records.withColumn("path", F.concat(F.lit(f"{workspace.qualified(spark, landing_dir)}/"), landing_path()))
     strays = stray_files(spark, landing_dir, SOURCES).selectExpr("path", "'file' AS level", "'stray file' AS reason")
@@ -63,7 +64,8 @@ def load_downloaded_files(
     bad_records = refused.where("level = 'record'").selectExpr("page_id", "1 AS bad_records")
     counts = summarise(union_all([bad_records, *profiles]), ["page_id"], **{name: f"sum({name})" for name in _COUNTS})
     pages = records.where("record_no = 0").selectExpr("page_id", "table_name", "run_date", PAGE_STATUS)
-    files = [pages.join(counts, "page_id", "left"), refused.where("level = 'file'").selectExpr("'stray' AS status")]
+    counted = pages.join(never_broadcast(counts), "page_id", "left")
+    files = [counted, refused.where("level = 'file'").selectExpr("'stray' AS status")]
     return union_all(files).fillna(0, _COUNTS)
 
 

@@ -13,6 +13,7 @@ from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.operators.timeline import SHARE, crowded_keys, interleave, sum_before
 from dugout.plans.context import batter_situations, pitcher_situations, with_situation
+from dugout.plans.downloads import load_downloaded_files
 from dugout.plans.form import rolling_batter_form
 from dugout.plans.matrix import label_games, merge_features
 from dugout.plans.matrix_checks import matrix_stage_counts
@@ -23,7 +24,7 @@ from dugout.sources.records import parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
 from dugout.sources.tables import StoredTables
 from dugout.workspace import stage_finely
-from tests.support import plan_of, sample_dir, session_settings, tuples
+from tests.support import plan_of, put, sample_dir, session_settings, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -136,3 +137,10 @@ def test_a_batters_features_are_made_after_the_last_join_and_shuffle(spark):
         plan = plan_of(rebuilt_games(StoredTables(spark, data_dir), read_pages(spark, data_dir), RUN_DATE, "gs = 1"))
     last_stage = plan.partition("Exchange")[0]
     assert "Window" in last_stage and "Join" not in last_stage and last_stage.count("Sort [") == 1
+
+
+def test_the_account_of_downloaded_files_is_not_broadcast(spark, tmp_path):
+    put(tmp_path / "table_name=fg_batters/run_date=2018-06-16/1_20180616T090000.000000_east.page", "no export")
+    account = load_downloaded_files(spark, str(tmp_path), tables=["fg_batters"])
+    assert tuples(account.select("page_id", "status")) == [(1, "broken")]
+    assert "Broadcast" not in plan_of(account)
