@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
@@ -82,6 +82,12 @@ class MergedTable:
         holding = self.read(near).selectExpr(*keys, _FILE).join(rows, list(keys), "left_semi")
         return [path for (path,) in holding.select("path").distinct().collect()]
 
+    def within_reach(self, rows: DataFrame) -> Column:
+        """Whether a row's ``range_key`` lies in the range of one of some rows' days. No other can share their keys."""
+        spans = [[span["low"], span["high"]] for span in self._ranges(require(rows, self.range_key), self.day)]
+        key, ranges = F.col(self.range_key).cast("string"), F.lit(spans).cast("array<array<string>>")
+        return key.isNotNull() & F.exists(ranges, lambda span: key.between(span[0], span[1]))
+
     def notes(self, name: str, schema: str) -> DataFrame:
         """What all finished merges noted under a name."""
         return CommitFolder(self.spark, f"{self.path}/{name}").read(self.merges(), schema).drop("commit")

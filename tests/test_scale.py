@@ -1,6 +1,7 @@
 """The properties of plans that small data hides."""
 
 import re
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from dugout.operators.joins import join_labels, join_null_safe, splittable
 from dugout.operators.linking import find_unlinked
 from dugout.operators.ranking import first_per_key, top_per_key
 from dugout.operators.timeline import SHARE, crowded_keys, interleave, sum_before
+from dugout.plans import merges
 from dugout.plans.context import batter_situations, pitcher_situations, with_situation
 from dugout.plans.downloads import load_downloaded_files
 from dugout.plans.form import rolling_batter_form
@@ -24,7 +26,8 @@ from dugout.sources.records import parse_pages, read_records
 from dugout.sources.registry import SOURCES, sources_named
 from dugout.sources.tables import StoredTables
 from dugout.workspace import stage_finely
-from tests.support import plan_of, put, sample_dir, session_settings, tuples
+from tests.pages import feed_text
+from tests.support import assert_rows, page, plan_of, put, sample_dir, session_settings, tuples, write_data_dir
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -144,3 +147,13 @@ def test_the_account_of_downloaded_files_is_not_broadcast(spark, tmp_path):
     account = load_downloaded_files(spark, str(tmp_path), tables=["fg_batters"])
     assert tuples(account.select("page_id", "status")) == [(1, "broken")]
     assert "Broadcast" not in plan_of(account)
+
+
+def test_a_first_merge_joins_only_the_rows_that_its_pages_can_touch(spark, tmp_path):
+    stored = [{"guru_id": 1, "game_id": game, "pa": 1} for game in ("a", "m", "z", None)]
+    pages = [page(1, "player_games", feed_text({"guru_id": 1, "game_id": "m", "pa": 2}))]
+    with patch.object(merges, "replace_groups", wraps=merges.replace_groups) as replacing:
+        merged = merges.upsert_game_feed(spark, write_data_dir(tmp_path, player_games=stored, landed_pages=pages))
+    assert tuples(replacing.call_args.args[0].select("game_id")) == [("m",)]
+    kept = [(game, 1, "kept") for game in ("a", "z", None)]
+    assert_rows(merged.select("game_id", "pa", "action"), [("m", 2, "updated"), *kept])
