@@ -57,7 +57,7 @@ def batter_situations(games: DataFrame, tables: Tables, stats: Sequence[str], ke
     A batter has a few situations however many games there are. Making the lookups on those keeps hot
     players out of them, and the games themselves then need one join instead of one per table.
     """
-    link, splits = tables["player_link"].select("mlb_id", "fg_id"), tables["fg_batter_splits"]
+    link, splits = never_broadcast(tables["player_link"].select("mlb_id", "fg_id")), tables["fg_batter_splits"]
     batters = join_crosswalk(distinct_rows(games, *BATTER_SITUATION), link, "mlb_id")
     batters = join_split(batters, _splits(splits, ("lhp", "rhp"), stats, keep_sign), "fg_id", "hand_split", "_bh")
     return join_split(batters, _splits(splits, ("home", "away"), stats, keep_sign), "fg_id", "venue_split", "_ha")
@@ -65,7 +65,7 @@ def batter_situations(games: DataFrame, tables: Tables, stats: Sequence[str], ke
 
 def pitcher_situations(games: DataFrame, tables: Tables, stats: Sequence[str], keep_sign: bool = True) -> DataFrame:
     """For each ``PITCHER_SITUATION`` in ``games``: the starter's vector ``stats_ph`` against that side."""
-    link = tables["player_link"].select("mlb_id", "fg_id")
+    link = never_broadcast(tables["player_link"].select("mlb_id", "fg_id"))
     pitchers = join_role(distinct_rows(games, *PITCHER_SITUATION), link, "oppt_pitch_mlb_id", "mlb_id", "_pl")
     splits = _splits(tables["fg_pitcher_splits"], ("lhb", "rhb"), stats, keep_sign)
     return join_split(pitchers, splits, "fg_id", "side_split", "_ph", foreign_key="fg_id_pl")

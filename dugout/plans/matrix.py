@@ -2,7 +2,8 @@
 
 Of the 122 features, 109 describe a player's situation and are shared by all games in it. They stay in two
 tables of situations while the games are joined, counted, imputed and labelled as narrow rows, and the wide
-rows are put together once, on their way out. No wide row is ever shuffled.
+rows are put together once, on their way out. No wide row is ever shuffled. No table of players is broadcast
+either: Spark counts a vector as a single number, so they look many times smaller than they are.
 
 Past games carry the *latest* season totals, which include the game itself, so a model that is judged on
 them looks better than it is. ``dugout.plans.point_in_time`` builds the same columns without that leak.
@@ -21,7 +22,7 @@ from dugout.functions.weather import encode_wind
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, union_tagged, with_expressions
 from dugout.operators.features import blank_targets, impute_mean
-from dugout.operators.joins import join_labels, join_profile
+from dugout.operators.joins import join_labels, join_profile, never_broadcast
 from dugout.operators.rows import filter_role, split_by_date
 from dugout.operators.vectors import filled, or_gaps, pack_numbers, unpack, vector_of
 from dugout.plans import job
@@ -87,7 +88,7 @@ class MergedGames:
         holders = {"game": self.games.selectExpr("game", *[f"bigint({sql}) AS {name}" for name, sql in counts.items()])}
         for role, situations in {"batter": self.batters, "pitcher": self.pitchers}.items():
             uses = summarise(self.games, [f"{role}_row"], **{name: f"count_if({sql})" for name, sql in counts.items()})
-            holders[role] = situations.join(uses, f"{role}_row")
+            holders[role] = situations.join(never_broadcast(uses), f"{role}_row")
         return union_all(
             holders[vector]
             .selectExpr(*counts, f"posexplode({vector}) AS (index, value)")
@@ -107,8 +108,8 @@ class MergedGames:
         def fill(df: DataFrame, vector: str) -> DataFrame:
             return with_expressions(df, {vector: filled(vector, vector_of(map(means.get, _VECTORS[vector])))})
 
-        with_pitcher = fill(rows, "game").join(fill(self.pitchers, "pitcher"), "pitcher_row", "left")
-        joined = with_pitcher.join(fill(self.batters, "batter"), "batter_row", "left")
+        with_pitcher = fill(rows, "game").join(never_broadcast(fill(self.pitchers, "pitcher")), "pitcher_row", "left")
+        joined = with_pitcher.join(never_broadcast(fill(self.batters, "batter")), "batter_row", "left")
         # In FEATURES, the pitcher's features stand between the park's and the weather.
         parks, own = len(PARK_FACTORS), len(_VECTORS["game"])
         features = f"concat(batter, slice(game, 1, {parks}), pitcher, slice(game, {parks + 1}, {own - parks}))"
@@ -123,8 +124,8 @@ def _stage_numbered(situations: DataFrame, role: str, keys: Sequence[str], suffi
 
 
 def _stage_batters(hitters: DataFrame, tables: Tables, keep_sign: bool) -> DataFrame:
-    seasons = pack_numbers(tables["fg_batters"], ["fg_id"], SEASON_STATS, keep_sign)
-    batted_balls = pack_numbers(tables["statcast_batters"], ["mlb_id"], BATTED_BALL_STATS, keep_sign)
+    seasons = never_broadcast(pack_numbers(tables["fg_batters"], ["fg_id"], SEASON_STATS, keep_sign))
+    batted_balls = never_broadcast(pack_numbers(tables["statcast_batters"], ["mlb_id"], BATTED_BALL_STATS, keep_sign))
     situations = batter_situations(hitters, tables, BATTING_SPLIT_STATS, keep_sign)
     situations = join_profile(join_profile(situations, batted_balls, "mlb_id", "_sc"), seasons, "fg_id", "_b")
     return _stage_numbered(situations, "batter", [*BATTER_SITUATION, "fg_id"], _BATTER_SUFFIXES)
@@ -149,8 +150,10 @@ def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, curre
             partial(venue_sides, tables, run_date, current_only),
         ],
     )
-    located = attach_ballpark(validly_dated(hitters), sides, run_date).withColumn("w_dir", encode_wind())
-    merged = attach_players(located, batters.drop("batter"), pitchers.drop("pitcher"))
+    numbered = never_broadcast(batters.drop("batter")), never_broadcast(pitchers.drop("pitcher"))
+    # The park comes last, so that its factors stay out of the players' shuffles.
+    matched = attach_players(validly_dated(hitters), *numbered)
+    merged = attach_ballpark(matched, sides, run_date).withColumn("w_dir", encode_wind())
     keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]
     numbers = select_numbers(merged, keys, [*_VECTORS["game"], *POINT_TARGETS], keep_sign)
     narrow = numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game")
