@@ -3,12 +3,13 @@
 Ridge regression fits many targets, or many periods, from one pass in which executors sum the products of
 every pair of values. Those sums hold all that least squares needs, their size depends only on the number
 of features, and the sums of two sets of rows simply add up. Logistic regression takes a few such passes.
-A null feature counts as 0.
+A null feature counts as 0, except in ``predict_day``.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.columns import summarise
-from dugout.operators.vectors import vector_of
-from dugout.workspace import cached, ship_with_tasks
+from dugout.operators.features import vector_means
+from dugout.operators.vectors import filled, vector_of
+from dugout.workspace import cached, ship_with_tasks, stage_finely
 
 ship_with_tasks(__name__)
 
@@ -27,6 +29,9 @@ _PENALTIES = (0.001, 0.01, 0.1, 0.3, 1.0, 3.0, 10.0, 100.0)
 _DEFAULT_PENALTY = 1.0
 _FOLDS = 3
 
+# Parts beside the folds: rows that lack a target and count only in the means, and rows that are to be predicted.
+_UNLABELLED, _WANTED = -1, -2
+
 # A variance this small beside the squared mean is arithmetic error: the feature is constant.
 _ARITHMETIC_NOISE = 1e-12
 
@@ -40,8 +45,9 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().fill_null(0.0).to_numpy().reshape(len(vectors), -1)
 
 
-def _examples(df: DataFrame, targets: Sequence[str], group: str = "0") -> DataFrame:
-    return df.selectExpr(f"int({group}) AS part", f"concat(array(1D), features, {vector_of(targets)}) AS example")
+def _examples(df: DataFrame, targets: Sequence[str], group: str = "0", *more: str) -> DataFrame:
+    example = f"concat(array(1D), features, {vector_of(targets)}) AS example"
+    return df.selectExpr(f"int({group}) AS part", example, *more)
 
 
 def _sum_by_part(examples: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
@@ -162,15 +168,80 @@ def cross_validated_ridge(folds: Sequence[np.ndarray], features: Sequence[str],
     return solve_ridge(total, features, targets, np.array(_PENALTIES)[np.argmin(errors, axis=0)])
 
 
+def _fold(day: str) -> str:
+    return f"pmod(weekofyear({day}), {_FOLDS})"
+
+
 def fit_ridge(df: DataFrame, features: Sequence[str], targets: Sequence[str], day: str) -> LinearModel | None:
     """A ``cross_validated_ridge`` on all rows of ``df``; None if it has none.
 
     Folds are made of whole weeks of ``day``, so that a game and its copies never vouch for each other.
     """
-    folds = product_sums(df, targets, group=f"pmod(weekofyear({day}), {_FOLDS})")
+    folds = product_sums(df, targets, group=_fold(day))
     return cross_validated_ridge(list(folds.values()), features, targets) if folds else None
 
 
+def _condensed(examples: DataFrame, width: int) -> DataFrame:
+    """The ``_WANTED`` rows as they are, and all others as one row per task and part.
+
+    Such a row holds the summed products of the examples, each extended by whether its ``width`` features are known.
+    """
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            parts, values = batch["part"].to_numpy(), _as_matrix(batch["example"])
+            known = batch["example"].flatten().is_valid().to_numpy(zero_copy_only=False).reshape(values.shape)
+            extended = np.hstack([values, known[:, 1 : width + 1]])
+            for part in np.unique(parts[parts != _WANTED]).tolist():
+                rows = extended[parts == part]
+                sums[part] += rows.T @ rows
+            yield batch.filter(parts == _WANTED)
+        for part, total in sums.items():
+            yield pa.RecordBatch.from_pylist([{"part": part, "example": total.ravel()}], batch.schema)
+
+    return examples.mapInArrow(condense, examples.schema.toNullable())
+
+
+def _gap_filling(means: Sequence[float], targets: int) -> np.ndarray:
+    """The matrix that turns an extended example into a plain one: a feature is ``value + mean * (1 - known)``."""
+    width, size = len(means), 1 + len(means) + targets
+    filling = np.eye(size + width, size)
+    filling[0, 1 : width + 1] = means
+    filling[size:, 1 : width + 1] = -np.diag(means)
+    return filling
+
+
+def predict_day(
+    df: DataFrame, key: str, features: Sequence[str], targets: Sequence[str], day: str, today: date
+) -> DataFrame:
+    """The ``key`` of each row of ``today``, and the vector ``predicted`` by ``fit_ridge``'s model of the earlier rows.
+
+    A null feature takes its mean over all earlier rows. The model learns from those that have every target, and
+    without any it predicts nulls. Filling a gap is linear, so it can be done on the summed products afterwards:
+    ``df`` is computed once, and its earlier rows are never stored.
+    """
+    width, size = len(features), 1 + len(features) + len(targets)
+    labelled = " AND ".join(f"{target} IS NOT NULL" for target in targets)
+    part = f"CASE WHEN {day} = DATE '{today}' THEN {_WANTED} WHEN {labelled} THEN {_fold(day)} ELSE {_UNLABELLED} END"
+    condensed = stage_finely(_condensed(_examples(df.where(F.col(day) <= today), targets, part, key), width))
+
+    # The products with the constant 1 come first, and are the sums of the values and of the known ones.
+    totals = condensed.where(f"part != {_WANTED}").selectExpr(f"slice(example, 1, {size + width}) AS totals")
+    totals = vector_means(totals, "totals", size + width)
+    means = [total / known if known else 0.0 for total, known in zip(totals[1 : width + 1], totals[size:], strict=True)]
+    filling = _gap_filling(means, len(targets))
+
+    def without_gaps(sums: np.ndarray) -> np.ndarray:
+        return filling.T @ sums.sum(axis=0).reshape(size + width, -1) @ filling
+
+    folds = list(_sum_by_part(condensed.where("part >= 0"), without_gaps).values())
+    model = cross_validated_ridge(folds, features, targets) if folds else None
+    predicted = model.predictions() if model else F.expr(vector_of([None] * len(targets)))
+    vector = f"{filled(f'slice(example, 2, {width})', vector_of(means))} AS features"
+    return condensed.where(f"part = {_WANTED}").selectExpr(key, vector).select(key, predicted.alias("predicted"))
+
+
 def _newton_step(examples: DataFrame, rows: float, model: LinearModel, penalty: float) -> np.ndarray:
     """The change to ``[base, *weights]`` that Newton's method makes on the penalised log-loss."""
     coefficients = np.vstack(model.coefficients()).ravel()

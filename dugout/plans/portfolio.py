@@ -12,13 +12,12 @@ from dugout import workspace
 from dugout.functions.baseball import eligible_positions, primary_position
 from dugout.operators.casting import validly_dated
 from dugout.operators.columns import summarise, union_all, with_expressions
-from dugout.operators.features import vector_means
 from dugout.operators.joins import lookup, splittable
 from dugout.operators.portfolios import Variety, varied_rosters
 from dugout.operators.ranking import descending, first_per_key
-from dugout.operators.regression import fit_ridge
+from dugout.operators.regression import predict_day
 from dugout.operators.rows import filter_role, require
-from dugout.operators.vectors import filled, or_gaps, vector_of
+from dugout.operators.vectors import or_gaps, vector_of
 from dugout.plans import job
 from dugout.plans.games import id_pairs, priced_by_site
 from dugout.plans.lineups import ANY_HITTER, SITE_RULES
@@ -44,17 +43,10 @@ _CANDIDATE = ("site", "guru_id", "team", "position", "salary", "projected")
 
 def _project(starts: DataFrame, features: Sequence[str], run_date: date) -> DataFrame:
     """Per site and starter of the run date, the points ``modelled`` by a ridge regression over the earlier starts."""
-    names, is_earlier = [*features, *_ANNOUNCED], F.col("game_date") < run_date
-    vector = f"concat(features, {vector_of(_ANNOUNCED)}) AS features"
-    starts = workspace.stage_finely(starts.selectExpr("guru_id", "game_date", *POINT_TARGETS, vector))
+    starts = with_expressions(starts, {"features": f"concat(features, {vector_of(_ANNOUNCED)})"})
     # The season's first games have no earlier values, and would be outliers if their gaps counted as zeros.
-    means = vector_means(starts.where(is_earlier), "features", len(names))
-    starts = with_expressions(starts, {"features": filled("features", vector_of(means))})
-
-    model = fit_ridge(require(starts.where(is_earlier), *POINT_TARGETS), names, POINT_TARGETS, "game_date")
-    points = model.predictions() if model else F.expr(vector_of([None] * len(POINT_TARGETS)))
-    by_site = F.map_from_arrays(F.lit([target.removesuffix("_points") for target in POINT_TARGETS]), points)
-    today = starts.where(F.col("game_date") == run_date)
+    today = predict_day(starts, "guru_id", [*features, *_ANNOUNCED], POINT_TARGETS, "game_date", run_date)
+    by_site = F.map_from_arrays(F.lit([target.removesuffix("_points") for target in POINT_TARGETS]), "predicted")
     return today.select("guru_id", F.explode(by_site).alias("site", "modelled"))
 
 
