@@ -18,19 +18,28 @@ SHARE = "_share"
 
 _FACTS_PER_SHARE = 50_000
 
+# At a few hundred bytes each, a task sorts this many rows in memory.
+_ROWS_PER_TASK = 400_000
+
 
 def crowded_keys(facts: DataFrame, keys: Sequence[str], per_share: int = _FACTS_PER_SHARE) -> DataFrame:
     """The keys, null included, that have more than ``per_share`` facts, and how many ``_shares`` each needs."""
     return summarise(facts, keys, _shares=f"int(ceil(count(*) / {per_share}))").where("_shares > 1")
 
 
-def interleave(facts: DataFrame, events: DataFrame, keys: Sequence[str], day: str, crowded: DataFrame) -> DataFrame:
+def interleave(
+    facts: DataFrame, events: DataFrame, keys: Sequence[str], day: str, crowded: DataFrame, total_rows: int = 0
+) -> DataFrame:
     """Stack facts and events, so that a window over ``keys`` and ``SHARE`` shows each fact all its key's events.
 
     A fact's whole row is in the struct ``fact``, which is null for events. Whatever the windows add to a fact is
     made where the fact already is, whereas a join would shuffle it. The facts of ``crowded_keys`` are dealt into
     shares, each with its own copy of the key's events.
+
+    Given roughly the ``total_rows`` of both tables, the number of tasks grows with them, so that no sort spills.
     """
+    tasks = max(total_rows // _ROWS_PER_TASK + 1, facts.sparkSession.sparkContext.defaultParallelism)
+    partitioning = [tasks, *keys] if total_rows > _ROWS_PER_TASK else keys
     place = [*map(quoted, keys), quoted(day)]
     packed = facts.selectExpr(*place, "struct(*) AS fact")
     shares = [
@@ -40,7 +49,7 @@ def interleave(facts: DataFrame, events: DataFrame, keys: Sequence[str], day: st
     return union_all(
         join_null_safe(rows, F.broadcast(crowded), keys, "left").selectExpr("* EXCEPT (_shares)", f"{sql} AS {SHARE}")
         for rows, sql in shares
-    ).repartition(*keys, SHARE)
+    ).repartition(*partitioning, SHARE)
 
 
 def over_days(keys: Sequence[str], day: str, first: str = "UNBOUNDED PRECEDING", last: str = "CURRENT ROW") -> str:

@@ -64,6 +64,9 @@ _BATTER, _PITCHER = ("mlb_id", "fg_id"), ("fg_id_pl", "side_split")
 # For each suffix, the column that tells a game's split and the splits that it can name.
 _SPLITS = {"_bh": ("hand_split", ("lhp", "rhp")), "_ha": ("venue_split", ("home", "away"))}
 
+# A batter's splits of one day are kept as the bits of one number.
+_SPLIT_BITS = {"lhp": 1, "rhp": 2, "home": 4, "away": 8}
+
 # The columns of a game that serve only to find and make its features.
 _SETTING = ("mlb_id", *_PITCHER, "hand_split", "venue_split", *features_from("_pf"), *_CONDITIONS)
 
@@ -82,10 +85,16 @@ def _boards(tables: Tables) -> DataFrame:
     return summarise(boards, ["mlb_id", "run_date"], rates=vector_of(f"avg({name})" for name in BATTED_BALL_STATS))
 
 
+def _total_rows(games: DataFrame, tables: Tables, *names: str) -> int:
+    """The rows of the staged games and the named tables together. Counting them reads no column."""
+    return union_all(df.select() for df in [games, *map(tables.get, names)]).count()
+
+
 def _with_pitching(games: DataFrame, tables: Tables) -> DataFrame:
     """Add the opposing starter's ``rates_ph``."""
     logs = PITCHING.events(tables["fg_pitcher_splits_daily"], ["fg_id", "split"]).toDF(*_PITCHER, "game_date", "log")
-    timeline = interleave(games, logs, _PITCHER, "game_date", crowded_keys(games, _PITCHER))
+    total_rows = _total_rows(games, tables, "fg_pitcher_splits_daily")
+    timeline = interleave(games, logs, _PITCHER, "game_date", crowded_keys(games, _PITCHER), total_rows)
     keys = [*_PITCHER, SHARE]
     rated = PITCHING.with_rates(PITCHING.sum_days(timeline, keys), keys, PITCHING_SPLIT_STATS, "rates_ph")
     return require(rated, "fact").select("fact.*", "rates_ph")
@@ -93,7 +102,7 @@ def _with_pitching(games: DataFrame, tables: Tables) -> DataFrame:
 
 def _batting_events(batters: DataFrame, tables: Tables, pages: DataFrame) -> DataFrame:
     """Per pair of ids and day: a ``log``, an ``export``, a ``board`` or the ``splits`` that the feed tells."""
-    splits = "array_union(collect_set(hand_split), collect_set(venue_split))"
+    bits = [f"if({column} = '{name}', {_SPLIT_BITS[name]}, 0)" for column, names in _SPLITS.values() for name in names]
     dated, export = "run_date AS game_date", f"struct({', '.join(RECORD_AGE)}, rates) AS export"
     events = {
         "fg_id": [
@@ -102,17 +111,17 @@ def _batting_events(batters: DataFrame, tables: Tables, pages: DataFrame) -> Dat
         ],
         "mlb_id": [
             _boards(tables).selectExpr("mlb_id", dated, "struct(run_date, rates) AS board"),
-            summarise(_hitters(tables), ["mlb_id", "game_date"], splits=splits),
+            summarise(_hitters(tables), ["mlb_id", "game_date"], splits=f"bit_or({' + '.join(bits)})"),
         ],
     }
     return union_all(union_all(kinds).join(batters, key) for key, kinds in events.items())
 
 
-def _with_batting(games: DataFrame, events: DataFrame, crowded: DataFrame) -> DataFrame:
+def _with_batting(games: DataFrame, events: DataFrame, crowded: DataFrame, total_rows: int) -> DataFrame:
     """Add all five vectors of the batter, from one shuffle and one sort."""
     keys = [*_BATTER, SHARE]
     that_day = over_days(keys, "game_date", first="CURRENT ROW")
-    timeline = interleave(games, events, _BATTER, "game_date", crowded).selectExpr(
+    timeline = interleave(games, events, _BATTER, "game_date", crowded, total_rows).selectExpr(
         "* EXCEPT (splits, board, export)",
         f"first(splits, true) {that_day} AS splits",
         f"({newest_so_far('board', keys, 'game_date')}).rates AS rates_sc",
@@ -122,7 +131,7 @@ def _with_batting(games: DataFrame, events: DataFrame, crowded: DataFrame) -> Da
     timeline, chosen = BATTING.with_rates(timeline, keys, _POOLED_STATS, "rates_b"), []
     for suffix, (column, splits) in _SPLITS.items():
         for split in splits:
-            days, facts = f"array_contains(splits, '{split}')", f"fact.{column} = '{split}'"
+            days, facts = f"(splits & {_SPLIT_BITS[split]}) > 0", f"fact.{column} = '{split}'"
             timeline = BATTING.with_rates(timeline, keys, BATTING_SPLIT_STATS, split, days, facts)
         chosen.append(f"coalesce({', '.join(splits)}) AS rates{suffix}")
     return require(timeline, "fact").selectExpr("fact.*", "rates_sc", "rates_export", "rates_b", *chosen)
@@ -149,7 +158,8 @@ def _with_known_features(games: DataFrame, tables: Tables, pages: DataFrame) ->
     """Replace the ``_SETTING`` of narrow games by ``features``. They become wide only after their last shuffle."""
     games = workspace.stage(games)
     events = _batting_events(workspace.stage(distinct_rows(games, *_BATTER)), tables, pages)
-    known = _with_batting(_with_pitching(games, tables), events, crowded_keys(games, _BATTER))
+    total_rows = _total_rows(games, tables, "fg_batters_daily", "statcast_history", "player_games")
+    known = _with_batting(_with_pitching(games, tables), events, crowded_keys(games, _BATTER), total_rows)
     kept = [name for name in games.columns if name not in _SETTING]
     return known.selectExpr(*kept, f"{_feature_vector()} AS features")
 

@@ -157,3 +157,9 @@ def test_a_first_merge_joins_only_the_rows_that_its_pages_can_touch(spark, tmp_p
     assert tuples(replacing.call_args.args[0].select("game_id")) == [("m",)]
     kept = [(game, 1, "kept") for game in ("a", "z", None)]
     assert_rows(merged.select("game_id", "pa", "action"), [("m", 2, "updated"), *kept])
+
+
+def test_a_long_timeline_is_sorted_by_more_tasks_than_the_session_would_give_it(spark):
+    facts = spark.range(3).selectExpr("id AS key", "0 AS day")
+    timeline = interleave(facts, facts, ["key"], "day", crowded_keys(facts, ["key"]), total_rows=400_000_000)
+    assert re.search(r"hashpartitioning\(.*, 1001\), REPARTITION_BY_NUM", plan_of(timeline))
