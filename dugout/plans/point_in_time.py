@@ -14,6 +14,7 @@ while nothing at all is known.
 
 import logging
 from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -164,12 +165,15 @@ def _with_known_features(games: DataFrame, tables: Tables, pages: DataFrame) ->
     return known.selectExpr(*kept, f"{_feature_vector()} AS features")
 
 
-def rebuilt_games(tables: Tables, pages: DataFrame, run_date: date, wanted: str, *more: str) -> DataFrame:
+def rebuilt_games(
+    tables: Tables, pages: DataFrame, run_date: date, wanted: str, *more: str, without: Sequence[str] = ()
+) -> DataFrame:
     """The merged hitter games that meet the SQL condition ``wanted``, with what was known before each.
 
     Gives ``IDS``, ``fg_id``, ``POINT_TARGETS``, ``more`` of the feed's columns and a vector ``features`` with gaps.
+    Those of ``IDS`` that the caller can do ``without`` are never read, shuffled or staged.
     """
-    return _with_known_features(_narrow_games(tables, run_date, wanted, *more), tables, pages)
+    return _with_known_features(_narrow_games(tables, run_date, wanted, *more).drop(*without), tables, pages)
 
 
 def _with_logs(games: DataFrame, tables: Tables, run_date: date) -> DataFrame:

@@ -51,8 +51,9 @@ def _project(starts: DataFrame, features: Sequence[str], run_date: date) -> Data
 
 
 def _project_hitters(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
-    wanted = f"gs = 1 AND game_date <= DATE '{run_date}'"
-    return _project(rebuilt_games(tables, pages, run_date, wanted, "guru_id", "bat_order"), FEATURES, run_date)
+    wanted, unused = f"gs = 1 AND game_date <= DATE '{run_date}'", ("name_first_last", "team", "dk_pos", "fd_pos")
+    starts = rebuilt_games(tables, pages, run_date, wanted, "guru_id", "bat_order", without=unused)
+    return _project(starts, FEATURES, run_date)
 
 
 def _project_pitchers(tables: Tables, run_date: date) -> DataFrame:

@@ -4,7 +4,9 @@ from unittest.mock import patch
 
 from dugout import workspace
 from dugout.plans.matrix import merge_features
+from dugout.plans.portfolio import projected_players
 from dugout.settings import RUN_DATE
+from dugout.sources.landing import read_pages
 from dugout.sources.tables import StoredTables
 from tests.support import plan_of, write_data_dir
 
@@ -29,3 +31,10 @@ def test_no_table_of_players_is_broadcast(spark, tmp_path):
     plans = "".join(map(plan_of, [*staged, merged.feature_values(), merged.with_features(merged.games, {})]))
     broadcasts = [line for line in plans.splitlines() if "BroadcastHashJoin" in line]
     assert broadcasts and not [line for line in broadcasts if "_id#" in line or "_row#" in line]
+
+
+def test_projections_carry_no_names_or_positions_through_their_shuffles(spark, tmp_path):
+    with patch.object(workspace, "_store", wraps=workspace._store) as storing:
+        projected_players(one_game(spark, tmp_path), read_pages(spark, str(tmp_path)), RUN_DATE)
+    staged = {name for call in storing.call_args_list for name in call.args[0].columns}
+    assert "dk_salary" in staged and not staged & {"name_first_last", "team", "dk_pos", "fd_pos", "features"}
