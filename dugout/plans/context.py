@@ -4,7 +4,7 @@ The first functions are the steps of the batter matrix. The jobs below them show
 its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,10 +71,15 @@ def pitcher_situations(games: DataFrame, tables: Tables, stats: Sequence[str], k
     return join_split(pitchers, splits, "fg_id", "side_split", "_ph", foreign_key="fg_id_pl")
 
 
-def attach_players(games: DataFrame, batters: DataFrame, pitchers: DataFrame) -> DataFrame:
-    """Attach both players' staged situations to their games, which are not shuffled if those are small."""
-    with_pitcher = join_null_safe(games, pitchers, PITCHER_SITUATION, "left")
-    return join_null_safe(with_pitcher, batters, BATTER_SITUATION, "left")
+def attach_players(
+    games: DataFrame, batters: DataFrame, pitchers: DataFrame, between: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Attach both players' staged situations to their games.
+
+    A step ``between`` the two joins knows the batter, and need not yet carry the pitcher's statistics.
+    """
+    with_batter = join_null_safe(games, batters, BATTER_SITUATION, "left")
+    return join_null_safe(between(with_batter) if between else with_batter, pitchers, PITCHER_SITUATION, "left")
 
 
 def venue_sides(tables: Tables, run_date: date, current_only: bool = True) -> DataFrame:

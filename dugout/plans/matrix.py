@@ -1,9 +1,9 @@
 """The batter matrix: one wide row per hitter game, split into labelled history and today's games.
 
 Of the 122 features, 109 describe a player's situation and are shared by all games in it. They stay in two
-tables of situations while the games are joined, counted, imputed and labelled as narrow rows, and the wide
-rows are put together once, on their way out. No wide row is ever shuffled. No table of players is broadcast
-either: Spark counts a vector as a single number, so they look many times smaller than they are.
+tables of situations while the games are joined and labelled as narrow rows. The last of those joins brings the
+pitcher's 24, and the batter's 85 are added on the way out, so no wide row is ever shuffled. No table of players
+is broadcast either: Spark counts a vector as a single number, so they look many times smaller than they are.
 
 Past games carry the *latest* season totals, which include the game itself, so a model that is judged on
 them looks better than it is. ``dugout.plans.point_in_time`` builds the same columns without that leak.
@@ -22,8 +22,8 @@ from dugout.functions.weather import encode_wind
 from dugout.operators.casting import select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all, union_tagged, with_expressions
 from dugout.operators.features import blank_targets, impute_mean
-from dugout.operators.joins import join_labels, join_profile, never_broadcast
-from dugout.operators.rows import filter_role, split_by_date
+from dugout.operators.joins import join_labels, join_profile, never_broadcast, splittable
+from dugout.operators.rows import filter_role, require, split_by_date
 from dugout.operators.vectors import filled, or_gaps, pack_numbers, unpack, vector_of
 from dugout.plans import job
 from dugout.plans.context import (
@@ -39,6 +39,7 @@ from dugout.plans.context import (
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
     BATTING_SPLIT_STATS,
+    COUNT_TARGETS,
     FEATURES,
     IDS,
     MATRIX_COLUMNS,
@@ -72,12 +73,15 @@ class MergedGames:
     """The matrix's rows before they are widened.
 
     ``games`` has a row per merged row, with its own features in the vector ``game``. Its ``batter_row`` and
-    ``pitcher_row`` each name one row of ``batters`` and ``pitchers``, which hold the other two vectors.
+    ``pitcher_row`` each name one row of ``batters`` and ``pitchers``, which hold the other two vectors. The games
+    have their own copy of ``pitcher``, which spares them a shuffle. If they were labelled as they were merged,
+    ``labelled`` has each once per game log.
     """
 
     games: DataFrame
     batters: DataFrame
     pitchers: DataFrame
+    labelled: DataFrame | None = None
 
     def feature_values(self, **counts: str) -> DataFrame:
         """Rows of a feature's ``position`` in ``FEATURES``, a ``value`` of it, and how many games have that.
@@ -108,7 +112,7 @@ class MergedGames:
         def fill(df: DataFrame, vector: str) -> DataFrame:
             return with_expressions(df, {vector: filled(vector, vector_of(map(means.get, _VECTORS[vector])))})
 
-        with_pitcher = fill(rows, "game").join(never_broadcast(fill(self.pitchers, "pitcher")), "pitcher_row", "left")
+        with_pitcher = fill(fill(rows, "game"), "pitcher")
         joined = with_pitcher.join(never_broadcast(fill(self.batters, "batter")), "batter_row", "left")
         # In FEATURES, the pitcher's features stand between the park's and the weather.
         parks, own = len(PARK_FACTORS), len(_VECTORS["game"])
@@ -136,10 +140,13 @@ def _stage_pitchers(hitters: DataFrame, tables: Tables, keep_sign: bool) -> Data
     return _stage_numbered(situations, "pitcher", PITCHER_SITUATION, ["_ph"])
 
 
-def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, current_only: bool = True) -> MergedGames:
+def merge_features(
+    tables: Tables, run_date: date, keep_sign: bool = True, current_only: bool = True, labelled: bool = False
+) -> MergedGames:
     """Every validly dated hitter game that has a park, with its features as numbers but not yet imputed.
 
-    A key that a table repeats gives one row per match.
+    A key that a table repeats gives one row per match. With ``labelled``, the game logs are joined on the way, while
+    the games are narrowest, and ``label_games`` has nothing left to shuffle.
     """
     hitters = with_situation(filter_role(tables["player_games"]))
     batters, pitchers, sides = workspace.run_together(
@@ -150,15 +157,21 @@ def merge_features(tables: Tables, run_date: date, keep_sign: bool = True, curre
             partial(venue_sides, tables, run_date, current_only),
         ],
     )
-    numbered = never_broadcast(batters.drop("batter")), never_broadcast(pitchers.drop("pitcher"))
+    numbered = never_broadcast(batters.drop("batter")), never_broadcast(pitchers)
+    label = partial(with_logs, tables=tables, run_date=run_date, keep_sign=keep_sign) if labelled else None
+    labels = [*COUNT_TARGETS, "log_no_bd"] if labelled else []
     # The park comes last, so that its factors stay out of the players' shuffles.
-    matched = attach_players(validly_dated(hitters), *numbered)
+    matched = attach_players(validly_dated(hitters), *numbered, label)
     merged = attach_ballpark(matched, sides, run_date).withColumn("w_dir", encode_wind())
-    keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row"]
+    keys = [*IDS, "guru_id", "fg_id", "batter_row", "pitcher_row", "pitcher", *labels]
     numbers = select_numbers(merged, keys, [*_VECTORS["game"], *POINT_TARGETS], keep_sign)
     narrow = numbers.selectExpr(*keys, *POINT_TARGETS, f"{vector_of(_VECTORS['game'])} AS game")
     games = workspace.stage_finely(narrow)
-    return MergedGames(games, batters.select("batter_row", "batter"), pitchers.select("pitcher_row", "pitcher"))
+    players = batters.select("batter_row", "batter"), pitchers.select("pitcher_row", "pitcher")
+    if not labelled:
+        return MergedGames(games, *players)
+    once = games.where("coalesce(log_no_bd, 1) = 1").drop(*labels)
+    return MergedGames(once, *players, require(games, "log_no_bd").drop("log_no_bd"))
 
 
 def game_outcomes(tables: Tables, keep_sign: bool = True) -> DataFrame:
@@ -166,12 +179,21 @@ def game_outcomes(tables: Tables, keep_sign: bool = True) -> DataFrame:
     return select_numbers(validly_dated(tables["fg_batters_daily"]), LABEL_KEYS, BOX_SCORE, keep_sign)
 
 
+def with_logs(games: DataFrame, tables: Tables, run_date: date, keep_sign: bool = True) -> DataFrame:
+    """Each game once per log that labels it, counted in ``log_no_bd``, or once with nulls if none does."""
+    outcomes, _ = split_by_date(game_outcomes(tables, keep_sign), "game_date", run_date)
+    number = f"row_number() OVER (PARTITION BY {', '.join(LABEL_KEYS)} ORDER BY {', '.join(BOX_SCORE)}) AS log_no"
+    return join_labels(games, splittable(outcomes.selectExpr("*", number)), LABEL_KEYS, "_bd", how="left")
+
+
 def label_games(
     merged: MergedGames, tables: Tables, run_date: date, keep_sign: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The narrow games as (train, valid). Training games need a game log; their targets are not imputed."""
     history, today = split_by_date(merged.games, "game_date", run_date)
-    return join_labels(history, game_outcomes(tables, keep_sign), LABEL_KEYS, "_bd"), blank_targets(today, TARGETS)
+    if (train := merged.labelled) is None:
+        train = join_labels(history, game_outcomes(tables, keep_sign), LABEL_KEYS, "_bd")
+    return train, blank_targets(today, TARGETS)
 
 
 def as_matrix(rows: DataFrame) -> DataFrame:
@@ -189,9 +211,9 @@ def build_feature_table(
     Two switches serve models that were fitted on an older form of the matrix: ``keep_sign=False`` drops
     all minus signs, and ``current_only=False`` lets every stored forecast of a venue match.
     """
-    merged = merge_features(tables, run_date, keep_sign, current_only)
+    merged = merge_features(tables, run_date, keep_sign, current_only, labelled=True)
     labelled, valid = label_games(merged, tables, run_date, keep_sign)
-    actions = [merged.feature_means, lambda: impute_mean(workspace.stage_finely(labelled), TARGETS)]
+    actions = [merged.feature_means, partial(impute_mean, labelled, TARGETS)]
     means, train = workspace.run_together(valid.sparkSession, actions)
     return as_matrix(merged.with_features(train, means)), as_matrix(merged.with_features(valid, means))
 

@@ -22,18 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
-from dugout.functions.baseball import BOX_SCORE
 from dugout.functions.weather import encode_wind
 from dugout.operators.casting import date_of, select_numbers, validly_dated
 from dugout.operators.columns import project_columns, summarise, union_all
 from dugout.operators.features import blank_targets, earlier_means, impute_by_day, impute_mean
-from dugout.operators.joins import join_crosswalk, join_labels, join_role, splittable
+from dugout.operators.joins import join_crosswalk, join_role
 from dugout.operators.rows import distinct_rows, filter_role, require, split_by_date
 from dugout.operators.timeline import SHARE, crowded_keys, interleave, newest_so_far, over_days
 from dugout.operators.vectors import or_gaps, vector_of
 from dugout.plans import job
 from dugout.plans.context import attach_ballpark, venue_sides, with_situation
-from dugout.plans.matrix import LABEL_KEYS, as_matrix, game_outcomes, merge_features, store_matrix
+from dugout.plans.matrix import as_matrix, merge_features, store_matrix, with_logs
 from dugout.plans.matrix_columns import (
     BATTED_BALL_STATS,
     BATTING_SPLIT_STATS,
@@ -176,24 +175,17 @@ def rebuilt_games(
     return _with_known_features(_narrow_games(tables, run_date, wanted, *more).drop(*without), tables, pages)
 
 
-def _with_logs(games: DataFrame, tables: Tables, run_date: date) -> DataFrame:
-    """Each game once per log that labels it, counted in ``log_no_bd``, or once with nulls if none does."""
-    outcomes, _ = split_by_date(game_outcomes(tables), "game_date", run_date)
-    number = f"row_number() OVER (PARTITION BY {', '.join(LABEL_KEYS)} ORDER BY {', '.join(BOX_SCORE)}) AS log_no"
-    return join_labels(games, splittable(outcomes.selectExpr("*", number)), LABEL_KEYS, "_bd", how="left")
-
-
 def _earlier_games(tables: Tables, pages: DataFrame, run_date: date) -> DataFrame:
     """The games before the run date, labelled while they are narrow, with what was known before each."""
     games = _narrow_games(tables, run_date, f"game_date < DATE '{run_date}'")
-    return _with_known_features(_with_logs(games, tables, run_date), tables, pages)
+    return _with_known_features(with_logs(games, tables, run_date), tables, pages)
 
 
 def _current_games(tables: Tables, run_date: date) -> DataFrame:
     """The same for the games from the run date on, of which the season tables know nothing yet."""
     feed = tables["player_games"]
     merged = merge_features(ChainMap({"player_games": feed.where(date_of(feed) >= run_date)}, tables), run_date)
-    games = merged.with_features(_with_logs(merged.games, tables, run_date), means={})
+    games = merged.with_features(with_logs(merged.games, tables, run_date), means={})
     return games.select(*IDS, *TARGETS, "log_no_bd", "features")
 
 

@@ -28,7 +28,7 @@ def _model_rows(
     tables: Tables, targets: Sequence[str], run_date: date, holdout_start: date
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that a model is fitted on, and the ``holdout`` and ``valid`` rows that it scores."""
-    merged = merge_features(tables, run_date)
+    merged = merge_features(tables, run_date, labelled=True)
     (train, valid), is_early = label_games(merged, tables, run_date), F.col("game_date") < holdout_start
     # The matrix fills a missing target with a mean that includes the holdout; fitting rows get their own.
     fills = [partial(impute_mean, rows, targets) for rows in (train.where(is_early), train)]

@@ -1,14 +1,15 @@
 """What building the matrix sends to the driver and through shuffles."""
 
+import re
 from unittest.mock import patch
 
 from dugout import workspace
-from dugout.plans.matrix import merge_features
+from dugout.plans.matrix import build_feature_table, merge_features
 from dugout.plans.portfolio import projected_players
 from dugout.settings import RUN_DATE
 from dugout.sources.landing import read_pages
 from dugout.sources.tables import StoredTables
-from tests.support import plan_of, write_data_dir
+from tests.support import NO_BROADCASTS, assert_rows, plan_of, session_settings, write_data_dir
 
 
 def one_game(spark, folder) -> StoredTables:
@@ -33,6 +34,14 @@ def test_no_table_of_players_is_broadcast(spark, tmp_path):
     assert broadcasts and not [line for line in broadcasts if "_id#" in line or "_row#" in line]
 
 
+def test_games_are_staged_once_and_then_shuffled_only_for_their_batters(spark, tmp_path):
+    with session_settings(spark, NO_BROADCASTS), patch.object(workspace, "_store", wraps=workspace._store) as storing:
+        train, _ = build_feature_table(one_game(spark, tmp_path), RUN_DATE)
+        assert set(re.findall(r"hashpartitioning\((\w+)", plan_of(train))) == {"batter_row"}
+    assert sum("dk_points" in call.args[0].columns for call in storing.call_args_list) == 1
+    assert_rows(train.select("hr_bd"), [(1.0,), (2.0,)])
+
+
 def test_projections_carry_no_names_or_positions_through_their_shuffles(spark, tmp_path):
     with patch.object(workspace, "_store", wraps=workspace._store) as storing:
         projected_players(one_game(spark, tmp_path), read_pages(spark, str(tmp_path)), RUN_DATE)
