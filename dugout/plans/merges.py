@@ -15,7 +15,7 @@ from dugout import workspace
 from dugout.functions.baseball import BOX_SCORE
 from dugout.layouts import GAME_FEED, LANDED_PAGES, ddl
 from dugout.operators.casting import parse_columns, with_date
-from dugout.operators.columns import project_columns, union_all, with_expressions
+from dugout.operators.columns import project_columns, with_expressions
 from dugout.operators.merging import replace_groups
 from dugout.plans import job
 from dugout.sources.landing import PAGE_AGE, RECORD_AGE, open_landing, read_pages, unseen_pages
@@ -86,12 +86,12 @@ def _merge_new(new_pages: DataFrame, seed: DataFrame, name: str, table: MergedTa
 
     touched = [] if is_first else table.files_holding(incoming, keys)
     stored = _first_version(seed, incoming) if is_first else table.read(touched).drop("action", "commit")
-    # A first merge reads the whole season, most of which no page can touch and no join need shuffle.
+    # A first merge reads the whole season, most of which no page can touch and nothing need shuffle.
     is_near = table.within_reach(incoming) if is_first else F.lit(True)
     replaced = replace_groups(stored.where(is_near), incoming, keys, list(version.values()))
-    merged = union_all([replaced, stored.where(~is_near).withColumn("action", F.lit("kept"))])
+    untouched = stored.where(~is_near).withColumn("action", F.lit("kept")) if is_first else None
     page_ids = records.where("record_no = 0").selectExpr("page_id", PAGE_STATUS)
-    number = table.replace(touched, merged, pages=page_ids, rejects=rejects(records))
+    number = table.replace(touched, replaced, untouched, pages=page_ids, rejects=rejects(records))
     return with_expressions(table.read(), {"action": f"if(commit = {number}, action, 'kept')"}).drop("commit")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import workspace
-from dugout.operators.columns import summarise
+from dugout.operators.columns import summarise, union_all
 from dugout.operators.rows import require
 from dugout.sources.commits import CommitFolder
 from dugout.sources.storage import write_version
@@ -28,6 +28,9 @@ MANIFEST_SCHEMA = "merges array<bigint>, files array<struct<path: string, low: s
 
 _FILE = f"substring_index(_metadata.file_path, '/{ROWS}/', -1) AS path"
 
+# A split of a Parquet table can unpack to over a gigabyte. This many tasks share its days, and sort them in memory.
+_TASKS_PER_SPLIT = 4
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -84,26 +87,38 @@ class MergedTable:
 
     def within_reach(self, rows: DataFrame) -> Column:
         """Whether a row's ``range_key`` lies in the range of one of some rows' days. No other can share their keys."""
-        spans = [[span["low"], span["high"]] for span in self._ranges(require(rows, self.range_key), self.day)]
-        key, ranges = F.col(self.range_key).cast("string"), F.lit(spans).cast("array<array<string>>")
-        return key.isNotNull() & F.exists(ranges, lambda span: key.between(span[0], span[1]))
+        spans, key = self._ranges(require(rows, self.range_key), self.day), F.col(self.range_key).cast("string")
+        # Plain comparisons are compiled into the scan, where a lambda would have every row built and interpreted.
+        within = F.array(F.lit(False), *[key.between(span["low"], span["high"]) for span in spans])
+        return key.isNotNull() & F.array_contains(within, True)
 
     def notes(self, name: str, schema: str) -> DataFrame:
         """What all finished merges noted under a name."""
         return CommitFolder(self.spark, f"{self.path}/{name}").read(self.merges(), schema).drop("commit")
 
-    def _write_rows(self, rows: DataFrame, number: int) -> list[dict]:
+    def _write_rows(self, rows: DataFrame, untouched: DataFrame | None, number: int) -> list[dict]:
         """Write a commit's rows by day, and describe its files. Rebalancing splits a day that is too large."""
-        filed = rows.selectExpr("*", f"{number} AS commit", f"{self.day} AS day").hint("rebalance", "day")
-        folder = write_version(filed, f"{self.path}/{ROWS}/commit={number}", partition_by=["day"])
+        if untouched is None:
+            parts = [rows.hint("rebalance", self.day)]
+        else:
+            task = f"pmod(coalesce(unix_date({self.day}), 0), {_TASKS_PER_SPLIT})"
+            parts = [rows, *[untouched.where(f"{task} = {own}") for own in range(_TASKS_PER_SPLIT)]]
+        filed = union_all(parts).selectExpr("*", f"{number} AS commit", f"{self.day} AS day")
+        folder = write_version(filed, f"{self.path}/{ROWS}/commit={number}", partition_by=["day"], compression="zstd")
         return self._ranges(self.spark.read.schema(self.schema).parquet(folder), _FILE)
 
-    def replace(self, files: Sequence[str], rows: DataFrame, **notes: DataFrame) -> int:
-        """Put ``rows`` in the place of some files, and return the number of this merge."""
+    def replace(
+        self, files: Sequence[str], rows: DataFrame, untouched: DataFrame | None = None, **notes: DataFrame
+    ) -> int:
+        """Put ``rows`` in the place of some files, and return the number of this merge.
+
+        A first merge also brings the ``untouched`` rest of a whole season. Then each task files its own rows by day,
+        without a shuffle, so a day may have several files.
+        """
         before, replaced = self._manifest(), set(files)
         number = max([self._last_number("*/commit=*"), *before["merges"]]) + 1
         noting = [partial(CommitFolder(self.spark, f"{self.path}/{name}").write, notes[name], number) for name in notes]
-        written, *_ = workspace.run_together(self.spark, [partial(self._write_rows, rows, number), *noting])
+        written, *_ = workspace.run_together(self.spark, [partial(self._write_rows, rows, untouched, number), *noting])
         kept = [file for file in before["files"] if file["path"] not in replaced]
         manifest = {"merges": [*before["merges"], number], "files": kept + written}
         workspace.publish_text(self.spark, f"{self.path}/{MANIFESTS}/{number}.json", json.dumps(manifest))

@@ -71,12 +71,12 @@ def _read(spark: SparkSession, path: str, layout: Layout | None, file_format: Fi
 
 
 def write_version(
-    df: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Iterable[str] = ()
+    df: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Iterable[str] = (), **options: str
 ) -> str:
     """Write the next version in a folder, and return its path."""
     tried = workspace.glob(df.sparkSession, f"{path}/{VERSIONS}/[0-9]*")
     version = f"{path}/{VERSIONS}/{max(map(_number, tried), default=0) + 1}"
-    options = _MARK_SUCCESS | (CSV_OPTIONS if file_format == "csv" else {})
+    options |= _MARK_SUCCESS | (CSV_OPTIONS if file_format == "csv" else {})
     df.write.partitionBy(*partition_by).save(version, format=file_format, **options)
     return version
 
